@@ -34,17 +34,16 @@ SELECT *, count(*) AS orphan_rows FROM pointers WHERE purged_doc_id IN ({EXPIRED
 """
 
 GUARD_BATCH_LEFTOVERS = f"""
-WITH batched AS (
-    SELECT batch_size, doc_id,
-           (row_number() OVER (PARTITION BY batch_size ORDER BY doc_id) - 1) // batch_size AS number
-    FROM (SELECT doc_id, unnest([1, 100, 1000]) AS batch_size FROM ({EXPIRED}))
+WITH placed AS (SELECT doc_id, row_number() OVER (ORDER BY doc_id) - 1 AS place FROM ({EXPIRED})),
+guarded AS (
+    SELECT unnest([1, 100, 1000]) AS batch_size, i.icd_code_id, i.doc_id, own.place,
+           guard.place AS guard_place
+    FROM doc_icd i JOIN doc_cpt c USING (cpt_code_id)
+    JOIN placed own ON own.doc_id = i.doc_id JOIN placed guard ON guard.doc_id = c.doc_id
 )
-SELECT own.batch_size, i.icd_code_id, i.doc_id, own.number AS batch_no,
-       guard.number AS guard_batch_no
-FROM doc_icd i JOIN doc_cpt c USING (cpt_code_id)
-JOIN batched own ON own.doc_id = i.doc_id
-JOIN batched guard ON guard.doc_id = c.doc_id AND guard.batch_size = own.batch_size
-WHERE guard.number < own.number
+SELECT batch_size, icd_code_id, doc_id, place // batch_size AS batch_no,
+       guard_place // batch_size AS guard_batch_no
+FROM guarded WHERE guard_batch_no < batch_no
 """
 
 PURGE_GROUP_COLLATERAL = f"""
