@@ -12,7 +12,6 @@ on the same key does not. ``_detached`` gives that side a shuffle of its own.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

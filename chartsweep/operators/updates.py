@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType, IntegralType, StructType
 
 from chartsweep.functions.times import run_time
 from chartsweep.operators.joins import drop_matching, key_set, look_up
@@ -47,12 +47,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         raise ValueError(f"The table has no columns {unknown}")
     columns, faults = [], []
     for field in schema:
-        value = rows[f"`{field.name}`"] if field.name.lower() in given else F.lit(None)
+        source = given.get(field.name.lower())
+        value = F.lit(None) if source is None else rows[f"`{field.name}`"]
         converted = value.try_cast(field.dataType)
         columns.append(converted.alias(field.name))
-        if given.get(field.name.lower(), field.dataType) != field.dataType:
+        if source not in (None, field.dataType):
             fault = F.concat(F.lit(f"{field.name} cannot hold "), value.cast("string"))
             faults.append(F.when(converted.isNull(), fault))
+            if isinstance(source, FractionalType) and isinstance(field.dataType, IntegralType):
+                faults.append(F.when(converted != value, fault))
     if faults and (found := rows.select(F.coalesce(*faults)).dropna().first()):
         raise ValueError(f"Column {found[0]}")
     return rows.select(*columns)

@@ -8,7 +8,7 @@ worked on at the same time.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Any
@@ -18,7 +18,6 @@ from pyspark.sql.types import DataType, IntegralType
 
 from chartsweep.operators.joins import drop_matching, keep_matching_any
 from chartsweep.plans.rules import Child, ColumnName, Guarded, Link, Membership, Owner, Pair, Rule
-from chartsweep.sources.scratch import pin
 from chartsweep.sources.tables import Tables
 
 _RULE_KINDS = {kind.__name__.lower(): kind for kind in (Child, Guarded, Pair, Owner, Membership)}
@@ -99,18 +98,18 @@ class Cascade:
         tables: Tables,
         keys: DataFrame,
         audit_keys: DataFrame | None = None,
-        pinned: bool = False,
+        pin: Callable[[DataFrame], DataFrame] | None = None,
     ) -> list[DataFrame]:
         """The key sets of the rows that ``table`` loses; audit rules go by ``audit_keys``.
 
-        With ``pinned``, the sets that take joins to find are computed now, and only once.
+        The sets that take joins to find go through ``pin``, if given, to be computed only once.
         """
         key_sets = []
         for rule in self._rules_of(table):
             purged = audit_keys if rule.audit else keys
             found = None if purged is None else rule.doomed(tables, purged)
             if found is not None:
-                key_sets.append(pin(found) if pinned and not rule.is_direct else found)
+                key_sets.append(pin(found) if pin and not rule.is_direct else found)
         return key_sets
 
     def survivors(
@@ -155,7 +154,7 @@ class Cascade:
             types[table, column] = fields[column.lower()]
         if _comparable(types[near], types[far]):
             return None
-        return " but ".join(f"{'.'.join(end)} is {types[end].simpleString()}" for end in (near, far))
+        return " but ".join(f"{'.'.join(end)} is {types[end].simpleString()}" for end in types)
 
 
 def _comparable(one: DataType, other: DataType) -> bool:

@@ -17,7 +17,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import partial
-from itertools import chain
+from itertools import chain, count
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -38,7 +38,7 @@ from chartsweep.purge.options import ARCHIVE, MODES, PurgeOptions, marked_mode
 from chartsweep.purge.summary import change_summary
 from chartsweep.session import attempt_all, run_all
 from chartsweep.sources.rewrites import stage_delete
-from chartsweep.sources.scratch import scratch_scope
+from chartsweep.sources.scratch import SharedPins, scratch_scope
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
@@ -67,13 +67,19 @@ def require_finished(snapshot: Snapshot) -> None:
 
 @dataclass(frozen=True)
 class _Position:
-    """What a restart needs to know beside the work list; kept in the store's notes."""
+    """What a restart needs to know beside the work list; kept in the store's notes.
+
+    Between steps 3 and 4, ``deleted`` counts the pending keys whose rows are gone already, and
+    ``judged_on`` is the version in which those rows were looked for.
+    """
 
     options: PurgeOptions
     total: int
     pending: int
     any_audit: bool
     any_archive: bool
+    deleted: int = 0
+    judged_on: int | None = None
 
     @classmethod
     def of(cls, snapshot: Snapshot) -> _Position | None:
@@ -193,18 +199,21 @@ class Purge:
         """
         if limit is not None and limit < 0:
             raise ValueError(f"The limit must not be negative, but is {limit}")
-        before = self.store.snapshot()
-        position = _Position.of(before)
-        found = position.pending if position else 0
-        cleaned = found if limit is None else min(found, limit)
-        if not cleaned:
-            return PurgeResult(self.cascade, before, before, found, cleaned)
-        with scratch_scope(self.store.spark):
-            after = _Attempt(self, before, position, cleaned).run()
-        if position.options.messages == 1:
-            done = position.total - found + cleaned
-            self.report(render_message(messages.CLOSING, done, position.total))
-        return PurgeResult(self.cascade, before, after, found, cleaned)
+        before = after = self.store.snapshot()
+        start = _Position.of(before)
+        if start is None:
+            return PurgeResult(self.cascade, before, after, found=0, cleaned=0)
+        cleaned, goal = 0, start.pending if limit is None else min(start.pending, limit)
+        while cleaned < goal:
+            position = _Position.of(after)
+            size = position.deleted or goal - cleaned
+            with scratch_scope(self.store.spark):
+                after = _Attempt(self, after, position, size).run()
+            cleaned += size
+        if start.options.messages == 1:
+            done = start.total - start.pending + cleaned
+            self.report(render_message(messages.CLOSING, done, start.total))
+        return PurgeResult(self.cascade, before, after, start.pending, cleaned)
 
     def _finish(self, options: PurgeOptions) -> PurgeResult:
         result = self.resume()
@@ -229,13 +238,19 @@ class _Attempt:
             self._work = ranked.where(F.col("rank") < size).drop("rank")
             self._rest = ranked.where(F.col("rank") >= size).drop("rank")
         self._keys = self._work.select(self._cascade.key)
+        self._pins = SharedPins()
         self._unpublished: dict[str, list[Edit]] = {}
 
     def run(self) -> Snapshot:
         """Purge, and return the version in which the keys are off the work list."""
         try:
-            base = self._publish_mark()
-            purged = self._publish_survivors(base)
+            if self._position.deleted:
+                base = self._store.snapshot(self._position.judged_on)
+                later = map(self._store.snapshot, count(base.version + 1))
+                purged = next(version for version in later if _Position.of(version).deleted)
+            else:
+                base = self._publish_mark()
+                purged = self._publish_survivors(base)
             return self._publish_finish(base, purged)
         except Exception as error:
             try:
@@ -262,7 +277,9 @@ class _Attempt:
             if outcome.exception() is None
         }
         edits = [edit for outcome in outcomes for edit in outcome.result()]
-        purged = self._store.publish(base, edits + self._stage_table(root, base, base))
+        edits += self._stage_table(root, base, base)
+        position = replace(self._position, deleted=self._size, judged_on=base.version)
+        purged = self._store.publish(base, edits, position.as_notes())
         self._unpublished = {}
         return purged
 
@@ -272,26 +289,28 @@ class _Attempt:
         The version just before ``purged`` has both the arrivals and their parents, so that is
         what they are judged on.
         """
-        cascade, judged = self._cascade, self._store.snapshot(purged.version - 1)
+        cascade, current = self._cascade, self._store.snapshot()
+        judged = self._store.snapshot(purged.version - 1)
         grown = {name for name in base if judged.files(name) != base.files(name)}
         late = [name for name in cascade.tables if grown & {name, *cascade.sources_of(name)}]
-        catch_ups = [partial(self._stage_table, name, judged, purged) for name in late]
+        catch_ups = [partial(self._stage_table, name, judged, current) for name in late]
         if cascade.archive and cascade.archive.table in grown:
-            catch_ups.append(partial(self._stage_stamps, purged))
+            catch_ups.append(partial(self._stage_stamps, current))
         edits = list(chain.from_iterable(run_all(self._store.spark, catch_ups)))
         if self._rest is None:
             edits.append(Edit(PENDING, base.schema(PENDING), removed=base.files(PENDING)))
         else:
             edits.append(self._store.stage(PENDING, self._rest, replacing=base.files(PENDING)))
-        position = replace(self._position, pending=self._position.pending - self._size)
-        return self._store.publish(base, edits, position.as_notes())
+        pending = self._position.pending - self._size
+        position = replace(self._position, pending=pending, deleted=0, judged_on=None)
+        return self._store.publish(purged, edits, position.as_notes())
 
     def _stage_table(self, name: str, judged: Snapshot, target: Snapshot) -> list[Edit]:
         """Stage ``target``'s table without the rows that the rules find when run on ``judged``."""
         audit_keys = None
         if self._position.any_audit:
             audit_keys = self._work.where("with_audit").select(self._cascade.key)
-        doomed = self._cascade.doomed(name, judged, self._keys, audit_keys, pinned=True)
+        doomed = self._cascade.doomed(name, judged, self._keys, audit_keys, self._pins.pin)
         if not doomed:
             return []
         saved = []

@@ -53,23 +53,27 @@ class QueueResult:
 
 
 def run_queue(purge: Purge, requests: DataFrame) -> QueueResult:
-    """Purge all that the accepted requests cover, and store the accounts and the refusals."""
+    """Purge all that the accepted requests cover, and store the accounts and the refusals.
+
+    Both are stored even if the purge then fails, as they cannot be worked out after its resume.
+    """
     store = purge.store
     base = store.snapshot()
     require_finished(base)
     with scratch_scope(store.spark):
         resolved = pin(resolve_requests(requests))
         owners = pin(first_requests(resolved, base["doc_master"].select("doc_id")))
-        result, accounts, refusals = run_all(
-            store.spark,
-            [
-                partial(purge.run, owners, QUEUE_OPTIONS),
-                partial(store.stage, ACCOUNTS, request_accounts(resolved, owners, base)),
-                partial(stage_refusals, store, base, resolved),
-            ],
-        )
-    store.publish(base, [accounts, refusals])
-    return QueueResult(result, accounts.written)
+        purge.submit(owners, QUEUE_OPTIONS)
+        account = partial(_publish_accounts, store, base, resolved, owners)
+        return QueueResult(*run_all(store.spark, [purge.resume, account]))
+
+
+def _publish_accounts(
+    store: TableStore, base: Snapshot, resolved: DataFrame, owners: DataFrame
+) -> DataFrame:
+    accounts = store.stage(ACCOUNTS, request_accounts(resolved, owners, base))
+    store.publish(base, [accounts, stage_refusals(store, base, resolved)])
+    return accounts.written
 
 
 def stage_refusals(store: TableStore, base: Snapshot, resolved: DataFrame) -> Edit:

@@ -12,7 +12,7 @@ from chartsweep.operators.keys import drain_keys
 from chartsweep.plans.cascade import Cascade
 from chartsweep.purge.job import PENDING, require_finished, saved_name
 from chartsweep.session import run_all
-from chartsweep.sources.scratch import scratch_scope
+from chartsweep.sources.scratch import pin, scratch_scope
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
 
@@ -37,7 +37,7 @@ def restore(store: TableStore, cascade: Cascade, keys: DataFrame) -> Snapshot:
 
     def move_back(name: str) -> list[Edit]:
         saved = saved_name(name)
-        doomed = cascade.doomed(name, whole, purged, audited, pinned=True)
+        doomed = cascade.doomed(name, whole, purged, audited, pin)
         return [
             store.stage(name, reduce(drop_matching, doomed, base[saved])),
             store.stage(saved, keep_matching_any(base[saved], doomed), base.files(saved)),

@@ -1,7 +1,8 @@
-"""Ready-made runs of the library on a plain database, each a function of (spark, location).
+"""Ready-made runs of the library, each a function of (spark, location).
 
-A query chooses the tables and the dates and leaves the work to the rest of the package. One that
-writes does so into a new store in the shared scratch folder, never into ``location``.
+``location`` is a plain database or a store. A query chooses the tables and the dates and leaves
+the work to the rest of the package. One that writes does so into a new store in the shared scratch
+folder, never into ``location``, so it also serves as a rehearsal on real data.
 
 Beside each module ``x`` lies ``x_sql``, which states in DuckDB's SQL what its queries return. That
 SQL is written for clarity rather than speed, and the tests hold the queries against it.

@@ -7,52 +7,57 @@ from pyspark.sql import DataFrame, SparkSession
 from chartsweep.codes import claims
 from chartsweep.codes.changes import unreleased
 from chartsweep.codes.lookup import CODE
+from chartsweep.codes.notices import parse_code_notice
 from chartsweep.codes.suggestions import suggest_codes
 from chartsweep.operators.joins import key_set
-from chartsweep.queries.code_sets import LOOKUP, RELEASE_EFFECTIVE, RELEASE_START, parse_code_notice
-from chartsweep.sources.tables import scan_table, scan_tables
-
-_CLAIM_TABLES = ("doc_master", "doc_icd", LOOKUP)
+from chartsweep.queries.code_sets import LOOKUP, RELEASE_EFFECTIVE, RELEASE_START, file_lines
+from chartsweep.sources.database import open_database
 
 
 def validate_codes_asof(spark: SparkSession, location: str) -> DataFrame:
     """Every diagnosis with its verdict under the code set in effect on its discharge date."""
-    documents, lines, codes = scan_tables(spark, location, *_CLAIM_TABLES).values()
-    dated = claims.dated_lines(lines, documents)
-    judged = claims.validate_codes_asof(dated, codes, "discharge_date")
+    tables = open_database(spark, location)
+    dated = claims.dated_lines(tables["doc_icd"], tables["doc_master"])
+    judged = claims.validate_codes_asof(dated, tables[LOOKUP], "discharge_date")
     return judged.select("icd_code_id", CODE, "discharge_date", "verdict")
 
 
 def describe_diagnoses(spark: SparkSession, location: str) -> DataFrame:
     """Every diagnosis with the description that its code had on the discharge date."""
-    documents, lines, codes = scan_tables(spark, location, *_CLAIM_TABLES).values()
-    dated = claims.dated_lines(lines, documents)
-    described = claims.describe_codes_asof(dated, codes, "discharge_date")
+    tables = open_database(spark, location)
+    dated = claims.dated_lines(tables["doc_icd"], tables["doc_master"])
+    described = claims.describe_codes_asof(dated, tables[LOOKUP], "discharge_date")
     return described.select("icd_code_id", CODE, "start_date", "description")
 
 
 def claim_edits(spark: SparkSession, location: str) -> DataFrame:
     """Whether each claim is accepted or returned for its diagnosis codes."""
-    return claims.claim_edits(*scan_tables(spark, location, *_CLAIM_TABLES).values())
+    tables = open_database(spark, location)
+    return claims.claim_edits(tables["doc_master"], tables["doc_icd"], tables[LOOKUP])
 
 
 def release_impact(spark: SparkSession, location: str) -> DataFrame:
     """The claim lines that the pending release would make valid, and those it takes too early."""
-    documents, lines, codes = scan_tables(spark, location, *_CLAIM_TABLES).values()
-    new_codes = unreleased(key_set(parse_code_notice(spark, location), CODE), codes)
+    tables = open_database(spark, location)
+    announced = key_set(parse_code_notice(file_lines(tables, "notice")), CODE)
+    new_codes = unreleased(announced, tables[LOOKUP])
+    lines, documents = tables["doc_icd"], tables["doc_master"]
     return claims.release_impact(new_codes, lines, documents, RELEASE_START, RELEASE_EFFECTIVE)
 
 
 def code_usage_rollup(spark: SparkSession, location: str) -> DataFrame:
     """How much of the valid code set the claims use, by category, by chapter and overall."""
-    return claims.usage_rollup(*scan_tables(spark, location, LOOKUP, "doc_icd").values())
+    tables = open_database(spark, location)
+    return claims.usage_rollup(tables[LOOKUP], tables["doc_icd"])
 
 
 def unknown_code_suggestions(spark: SparkSession, location: str) -> DataFrame:
     """The codes on claims that the lookup lacks, each with the closest valid code."""
-    return suggest_codes(*scan_tables(spark, location, "doc_icd", LOOKUP).values())
+    tables = open_database(spark, location)
+    return suggest_codes(tables["doc_icd"], tables[LOOKUP])
 
 
 def approx_documents_per_code(spark: SparkSession, location: str) -> DataFrame:
     """An estimate of how many documents use each code."""
-    return claims.documents_per_code(scan_table(spark, location, "doc_icd"))
+    tables = open_database(spark, location)
+    return claims.documents_per_code(tables["doc_icd"])

@@ -16,8 +16,9 @@ from chartsweep.operators.updates import conform
 from chartsweep.queries.common import working_store
 from chartsweep.session import run_all
 from chartsweep.sources import text_files
+from chartsweep.sources.database import open_database
 from chartsweep.sources.scratch import scratch_path
-from chartsweep.sources.tables import scan_table
+from chartsweep.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -31,73 +32,84 @@ PREVIOUS_RELEASE = date(2021, 4, 1)
 REVISION_DAY = date(2024, 4, 1)
 
 
-def file_lines(spark: SparkSession, location: str, kind: str) -> DataFrame:
+def file_lines(tables: Tables, kind: str) -> DataFrame:
     """The stored lines of the ``notice`` files or of the ``descriptions`` files."""
-    return scan_table(spark, location, "code_file_lines").where(F.col("file_kind") == kind)
+    return tables["code_file_lines"].where(F.col("file_kind") == kind)
 
 
 def active_codes(spark: SparkSession, location: str) -> DataFrame:
     """The valid set of diagnosis codes."""
-    return lookup.active_codes(scan_table(spark, location, LOOKUP))
+    tables = open_database(spark, location)
+    return lookup.active_codes(tables[LOOKUP])
 
 
 def code_period_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """The codes whose periods overlap, leave gaps or cannot be used."""
-    return lookup.period_conflicts(scan_table(spark, location, LOOKUP))
+    tables = open_database(spark, location)
+    return lookup.period_conflicts(tables[LOOKUP])
 
 
 def code_set_diff(spark: SparkSession, location: str) -> DataFrame:
     """The codes added, removed and reworded from the previous release day to the pending one."""
-    codes = scan_table(spark, location, LOOKUP)
+    tables = open_database(spark, location)
+    codes = tables[LOOKUP]
     return lookup.code_set_changes(codes, PREVIOUS_RELEASE, RELEASE_EFFECTIVE)
 
 
 def parse_code_notice(spark: SparkSession, location: str) -> DataFrame:
     """The code and description in every code line of the notices."""
-    return notices.parse_code_notice(file_lines(spark, location, "notice"))
+    tables = open_database(spark, location)
+    return notices.parse_code_notice(file_lines(tables, "notice"))
 
 
 def notice_dates(spark: SparkSession, location: str) -> DataFrame:
     """The effective date that each notice states in its prose, converted from text."""
-    return notices.effective_dates(file_lines(spark, location, "notice"))
+    tables = open_database(spark, location)
+    return notices.effective_dates(file_lines(tables, "notice"))
 
 
 def notice_start_mismatch(spark: SparkSession, location: str) -> DataFrame:
     """Each announced code's start date in the lookup against its notice's effective date."""
-    lines = file_lines(spark, location, "notice")
-    return notices.start_mismatches(lines, scan_table(spark, location, LOOKUP))
+    tables = open_database(spark, location)
+    lines = file_lines(tables, "notice")
+    return notices.start_mismatches(lines, tables[LOOKUP])
 
 
 def append_code_rows(spark: SparkSession, location: str) -> DataFrame:
     """Insert a row for every code line, existing or not; return the stored lookup."""
-    store = working_store(spark, location, LOOKUP)
-    rows = changes.code_rows(parse_code_notice(spark, location), RELEASE_START.isoformat())
+    tables = open_database(spark, location)
+    store = working_store(spark, tables, LOOKUP)
+    code_lines = notices.parse_code_notice(file_lines(tables, "notice"))
+    rows = changes.code_rows(code_lines, RELEASE_START.isoformat())
     return store.append(LOOKUP, conform(rows, store.snapshot().schema(LOOKUP)))[LOOKUP]
 
 
 def upsert_code_descriptions(spark: SparkSession, location: str) -> DataFrame:
     """Merge the notices into the lookup; return it as stored, with the action on each row."""
-    store = working_store(spark, location, LOOKUP)
+    tables = open_database(spark, location)
+    store = working_store(spark, tables, LOOKUP)
     base = store.snapshot()
-    announced = notices.announced_codes(file_lines(spark, location, "notice"))
+    announced = notices.announced_codes(file_lines(tables, "notice"))
     merged = changes.upsert_descriptions(base[LOOKUP], announced, RELEASE_START)
     return store.replace_labelled(base, LOOKUP, merged, "action")
 
 
 def revise_code_versions(spark: SparkSession, location: str) -> DataFrame:
     """Apply the notices as a dated release; return the stored lookup with each row's action."""
-    store = working_store(spark, location, LOOKUP)
+    tables = open_database(spark, location)
+    store = working_store(spark, tables, LOOKUP)
     base = store.snapshot()
-    announced = notices.announced_codes(file_lines(spark, location, "notice"))
+    announced = notices.announced_codes(file_lines(tables, "notice"))
     revised = changes.revise_versions(base[LOOKUP], announced, REVISION_DAY)
     return store.replace_labelled(base, LOOKUP, revised, "action")
 
 
 def release_codes(spark: SparkSession, location: str) -> DataFrame:
     """Release the new codes into the lookup and the description files; return the stored lookup."""
-    store = working_store(spark, location, LOOKUP)
+    tables = open_database(spark, location)
+    store = working_store(spark, tables, LOOKUP)
     old_rows = store.snapshot()[LOOKUP]
-    unpack = [partial(step, spark, location) for step in (_unpack_notices, _unpack_descriptions)]
+    unpack = [partial(step, spark, tables) for step in (_unpack_notices, _unpack_descriptions)]
     notice_text, description_files = run_all(spark, unpack)
     output = scratch_path(spark, "release")
     (new_rows,) = release.release_codes(
@@ -110,16 +122,18 @@ def release_codes(spark: SparkSession, location: str) -> DataFrame:
 
 def export_descriptions(spark: SparkSession, location: str) -> DataFrame:
     """Write the valid codes as a description file; return its lines as read back."""
+    tables = open_database(spark, location)
     path = scratch_path(spark, "descriptions")
-    lines = descriptions.export_descriptions(scan_table(spark, location, LOOKUP))
+    lines = descriptions.export_descriptions(tables[LOOKUP])
     text_files.write_lines(lines, path)
     return text_files.read_lines(spark, [path]).select("line_text")
 
 
 def merge_descriptions(spark: SparkSession, location: str) -> DataFrame:
     """Merge the notices into every description file; return the written lines and their action."""
-    announced = notices.announced_codes(file_lines(spark, location, "notice"))
-    paths = [_unpack_descriptions(spark, location)]
+    tables = open_database(spark, location)
+    announced = notices.announced_codes(file_lines(tables, "notice"))
+    paths = [_unpack_descriptions(spark, tables)]
     merged = descriptions.merge_files(paths, announced, scratch_path(spark, "merge"))
     lines = merged.read().join(merged.changes, descriptions.ENTRY, "left")
     return lines.fillna("kept", ["action"])
@@ -127,14 +141,16 @@ def merge_descriptions(spark: SparkSession, location: str) -> DataFrame:
 
 def description_drift(spark: SparkSession, location: str) -> DataFrame:
     """Where the description files and the lookup's valid codes disagree."""
-    lines = file_lines(spark, location, "descriptions")
-    return descriptions.description_drift(lines, scan_table(spark, location, LOOKUP))
+    tables = open_database(spark, location)
+    lines = file_lines(tables, "descriptions")
+    return descriptions.description_drift(lines, tables[LOOKUP])
 
 
 def suggest_cc_type(spark: SparkSession, location: str) -> DataFrame:
     """A learnt complication class for the codes without one, and for a held-out fifth."""
+    tables = open_database(spark, location)
     held_out = F.substring(CODE, 3, 1).isin("0", "5")
-    suggested = suggest_classes(scan_table(spark, location, LOOKUP), held_out)
+    suggested = suggest_classes(tables[LOOKUP], held_out)
     log.info(
         "Held-out accuracy %s; the commonest class alone reaches %s",
         suggested.accuracy,
@@ -143,15 +159,15 @@ def suggest_cc_type(spark: SparkSession, location: str) -> DataFrame:
     return suggested.rows
 
 
-def _unpack_notices(spark: SparkSession, location: str) -> str:
+def _unpack_notices(spark: SparkSession, tables: Tables) -> str:
     """Write the stored notices out as text, one after the other, and return the folder."""
     path = scratch_path(spark, "notices")
-    text_files.write_lines(file_lines(spark, location, "notice"), path, order="line_id")
+    text_files.write_lines(file_lines(tables, "notice"), path, order="line_id")
     return path
 
 
-def _unpack_descriptions(spark: SparkSession, location: str) -> str:
+def _unpack_descriptions(spark: SparkSession, tables: Tables) -> str:
     """Write the stored description files out as text, and return the folder."""
     path = scratch_path(spark, "descriptions")
-    text_files.write_files(file_lines(spark, location, "descriptions"), path, order="line_id")
+    text_files.write_files(file_lines(tables, "descriptions"), path, order="line_id")
     return path

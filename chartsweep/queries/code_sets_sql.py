@@ -75,7 +75,8 @@ FROM ({PARSE_CODE_NOTICE}) GROUP BY diagnosis_code
 """
 
 NEW_CODES = f"""
-SELECT * FROM ({_ANNOUNCED}) WHERE diagnosis_code NOT IN (SELECT diagnosis_code FROM diagnosis_codes)
+SELECT * FROM ({_ANNOUNCED})
+WHERE diagnosis_code NOT IN (SELECT diagnosis_code FROM diagnosis_codes)
 """
 
 NOTICE_DATES = f"""

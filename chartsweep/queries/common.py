@@ -12,7 +12,7 @@ from chartsweep.purge.job import Purge
 from chartsweep.purge.requests import resolve_requests
 from chartsweep.sources.scratch import scratch_path
 from chartsweep.sources.store import TableStore
-from chartsweep.sources.tables import scan_table
+from chartsweep.sources.tables import Tables, only
 
 # Documents discharged before this day are "expired", and are what most queries purge.
 EXPIRY = date(2020, 1, 1)
@@ -29,28 +29,28 @@ def discharged_before(documents: DataFrame, day: date) -> DataFrame:
     return documents.where(F.col("discharge_date") < day).select("doc_id")
 
 
-def expired_ids(spark: SparkSession, location: str) -> DataFrame:
+def expired_ids(tables: Tables) -> DataFrame:
     """The ids of the expired documents."""
-    return discharged_before(scan_table(spark, location, "doc_master"), EXPIRY)
+    return discharged_before(tables["doc_master"], EXPIRY)
 
 
-def document_ids(spark: SparkSession, location: str) -> DataFrame:
+def document_ids(tables: Tables) -> DataFrame:
     """The ids of all documents."""
-    return scan_table(spark, location, "doc_master", ["doc_id"])
+    return tables["doc_master"].select("doc_id")
 
 
-def resolved_requests(spark: SparkSession, location: str) -> DataFrame:
+def resolved_requests(tables: Tables) -> DataFrame:
     """The purge requests, each once, with their verdicts and settings."""
-    return resolve_requests(scan_table(spark, location, "purge_requests"))
+    return resolve_requests(tables["purge_requests"])
 
 
-def working_store(spark: SparkSession, location: str, *names: str) -> TableStore:
+def working_store(spark: SparkSession, tables: Tables, *names: str) -> TableStore:
     """A new store in the scratch folder whose version 0 is the named tables."""
-    return TableStore.over(spark, scratch_path(spark, "store"), location, names)
+    return TableStore.create(spark, scratch_path(spark, "store"), only(tables, names))
 
 
-def working_purge(spark: SparkSession, location: str, *more_tables: str) -> Purge:
-    """The document purge on a working store of the core tables and ``more_tables``."""
-    names = (*CORE_TABLES, *more_tables)
-    store = working_store(spark, location, *names)
+def working_purge(spark: SparkSession, tables: Tables, *more_names: str) -> Purge:
+    """The document purge on a working store of the core tables and any others named."""
+    names = (*CORE_TABLES, *more_names)
+    store = working_store(spark, tables, *names)
     return Purge(store, DOCUMENTS.restricted_to(names), clock=lambda: RUN_TIME)

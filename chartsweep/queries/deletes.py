@@ -18,82 +18,89 @@ from chartsweep.plans.documents import (
     current_memberships,
 )
 from chartsweep.queries.common import expired_ids
-from chartsweep.sources.tables import scan_table, scan_tables
+from chartsweep.sources.database import open_database
+from chartsweep.sources.tables import Tables
 
 
 def delete_by_key(spark: SparkSession, location: str) -> DataFrame:
     """The diagnoses left after a delete by document id."""
-    diagnoses = scan_table(spark, location, "doc_icd")
-    return deletes.delete_by_key(diagnoses, expired_ids(spark, location), "doc_id")
+    tables = open_database(spark, location)
+    return deletes.delete_by_key(tables["doc_icd"], expired_ids(tables), "doc_id")
 
 
 def delete_via_parent(spark: SparkSession, location: str) -> DataFrame:
     """The links left when they go with their procedure."""
-    tables = scan_tables(spark, location, "doc_code_map", "doc_cpt")
+    tables = open_database(spark, location)
     path = [PROCEDURE.hop(tables)]
-    return deletes.delete_via_parent(tables["doc_code_map"], path, expired_ids(spark, location))
+    return deletes.delete_via_parent(tables["doc_code_map"], path, expired_ids(tables))
 
 
 def delete_via_pair(spark: SparkSession, location: str) -> DataFrame:
     """The links left when they go only if procedure and diagnosis share one purged document."""
-    tables = scan_tables(spark, location, "doc_code_map", "doc_cpt", "doc_icd")
+    tables = open_database(spark, location)
     parents = PROCEDURE.hop(tables), DIAGNOSIS.hop(tables)
-    return deletes.delete_via_pair(tables["doc_code_map"], *parents, expired_ids(spark, location))
+    return deletes.delete_via_pair(tables["doc_code_map"], *parents, expired_ids(tables))
 
 
 def delete_via_any(spark: SparkSession, location: str) -> DataFrame:
     """The links left when they go with either their procedure or their diagnosis."""
-    tables = scan_tables(spark, location, "doc_code_map", "doc_cpt", "doc_icd")
+    tables = open_database(spark, location)
     ways = [[PROCEDURE.hop(tables)], [DIAGNOSIS.hop(tables)]]
-    return deletes.delete_via_any(tables["doc_code_map"], ways, expired_ids(spark, location))
+    return deletes.delete_via_any(tables["doc_code_map"], ways, expired_ids(tables))
 
 
 def delete_guarded(spark: SparkSession, location: str) -> DataFrame:
     """The diagnoses left when they go only if the procedure they were reconciled with exists."""
-    tables = scan_tables(spark, location, "doc_icd", "doc_cpt")
+    tables = open_database(spark, location)
     guards = [PROCEDURE.hop(tables)]
-    return deletes.delete_guarded(tables["doc_icd"], expired_ids(spark, location), "doc_id", guards)
+    return deletes.delete_guarded(tables["doc_icd"], expired_ids(tables), "doc_id", guards)
 
 
 def delete_guarded_twice(spark: SparkSession, location: str) -> DataFrame:
     """The charges left when they go only if their document has a diagnosis and an archive copy."""
-    tables = scan_tables(spark, location, "doc_cpt", "doc_icd", "archive_log")
+    tables = open_database(spark, location)
     guards = [Hop(tables["archive_log"], "doc_id"), Hop(tables["doc_icd"], "doc_id")]
-    return deletes.delete_guarded(tables["doc_cpt"], expired_ids(spark, location), "doc_id", guards)
+    return deletes.delete_guarded(tables["doc_cpt"], expired_ids(tables), "doc_id", guards)
 
 
 def delete_via_composite(spark: SparkSession, location: str) -> DataFrame:
     """The diagnoses left when they go only with a procedure of their own purged document."""
-    diagnoses, procedures = scan_tables(spark, location, "doc_icd", "doc_cpt").values()
+    tables = open_database(spark, location)
+    diagnoses, procedures = tables["doc_icd"], tables["doc_cpt"]
     on = ["doc_id", "cpt_code_id"]
-    return deletes.delete_via_composite(diagnoses, procedures, on, expired_ids(spark, location))
+    return deletes.delete_via_composite(diagnoses, procedures, on, expired_ids(tables))
 
 
 def delete_owner(spark: SparkSession, location: str) -> DataFrame:
     """The audits left under each owner policy."""
-    tables = scan_tables(spark, location, "audit_batch", "audit_result")
+    tables = open_database(spark, location)
     path = [AUDIT_RESULTS.hop(tables)]
-    return _under_each_policy(tables["audit_batch"], path, expired_ids(spark, location))
+    return _under_each_policy(tables["audit_batch"], path, expired_ids(tables))
 
 
 def delete_owner_params(spark: SparkSession, location: str) -> DataFrame:
     """The audit parameter sets, three joins from the documents, left under each owner policy."""
-    tables = scan_tables(spark, location, "audit_batch", "audit_result")
+    tables = open_database(spark, location)
     path = [Hop(tables["audit_batch"], "batch_params_id"), AUDIT_RESULTS.hop(tables)]
     parameter_sets = key_set(tables["audit_batch"], "batch_params_id")
-    return _under_each_policy(parameter_sets, path, expired_ids(spark, location))
+    return _under_each_policy(parameter_sets, path, expired_ids(tables))
 
 
 def expand_group_keys(spark: SparkSession, location: str) -> DataFrame:
     """The memberships whose current member or lead is purged."""
-    current = current_memberships(scan_table(spark, location, "doc_gsp"))
-    return paths.expand_group_keys(current, expired_ids(spark, location), "gsp_id", GROUP_COLUMNS)
+    tables = open_database(spark, location)
+    return _hit_memberships(tables)
 
 
 def delete_group_members(spark: SparkSession, location: str) -> DataFrame:
     """The membership rows left when those memberships go with all their history."""
-    memberships = scan_table(spark, location, "doc_gsp")
-    return deletes.delete_group_members(memberships, expand_group_keys(spark, location), "gsp_id")
+    tables = open_database(spark, location)
+    return deletes.delete_group_members(tables["doc_gsp"], _hit_memberships(tables), "gsp_id")
+
+
+def _hit_memberships(tables: Tables) -> DataFrame:
+    current = current_memberships(tables["doc_gsp"])
+    return paths.expand_group_keys(current, expired_ids(tables), "gsp_id", GROUP_COLUMNS)
 
 
 def _under_each_policy(owner: DataFrame, path: Sequence[Hop], keys: DataFrame) -> DataFrame:

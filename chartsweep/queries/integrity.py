@@ -10,39 +10,43 @@ from chartsweep.operators import bloom
 from chartsweep.plans.documents import FOREIGN_KEYS, PRIMARY_KEYS
 from chartsweep.purge.summary import change_summary
 from chartsweep.queries.common import CORE_TABLES, working_store
+from chartsweep.sources.database import open_database
 from chartsweep.sources.scratch import scratch_path, write_and_read
-from chartsweep.sources.tables import scan_tables
+from chartsweep.sources.tables import only
 
-_RELATED_TABLES = (*CORE_TABLES, "audit_result", "audit_batch")
+SEARCHED_TABLES = (*CORE_TABLES, "audit_result", "audit_batch", "archive_log")
 
 
 def orphan_report(spark: SparkSession, location: str) -> DataFrame:
     """The null and dangling values of every declared foreign key."""
-    return orphans.orphan_counts(scan_tables(spark, location, *_RELATED_TABLES), FOREIGN_KEYS)
+    tables = open_database(spark, location)
+    return orphans.orphan_counts(tables, FOREIGN_KEYS)
 
 
 def orphan_sweep(spark: SparkSession, location: str) -> DataFrame:
     """Remove the orphans and what depends on them; return the totals of the swept tables."""
-    store = working_store(spark, location, *CORE_TABLES)
+    tables = open_database(spark, location)
+    store = working_store(spark, tables, *CORE_TABLES)
     before = store.snapshot()
     return change_summary(before, orphans.sweep_orphans(store), orphans.SWEPT_TABLES)
 
 
 def discover_relationships(spark: SparkSession, location: str) -> DataFrame:
     """How well each id column matches each primary key, as proposals for cascade rules."""
-    tables = scan_tables(spark, location, *_RELATED_TABLES, "archive_log")
-    return discovery.discover_relationships(tables, PRIMARY_KEYS)
+    tables = open_database(spark, location)
+    return discovery.discover_relationships(only(tables, SEARCHED_TABLES), PRIMARY_KEYS)
 
 
 def purge_verify(spark: SparkSession, location: str) -> DataFrame:
     """Whatever is left of the documents that the archive log records as deleted."""
-    tables = scan_tables(spark, location, *CORE_TABLES, "audit_result", "archive_log")
+    tables = open_database(spark, location)
     return archive.remains(tables)
 
 
 def screen_deleted_ids(spark: SparkSession, location: str) -> DataFrame:
     """Store a compact summary of the deleted ids, and screen the diagnoses' documents with it."""
-    log, diagnoses = scan_tables(spark, location, "archive_log", "doc_icd").values()
+    tables = open_database(spark, location)
+    log, diagnoses = tables["archive_log"], tables["doc_icd"]
     built = bloom.build_filter(archive.deleted_ids(log))
     summary = write_and_read(built, scratch_path(spark, "deleted-ids"))
     documents = diagnoses.groupBy("doc_id").agg(F.count("*").alias("icd_rows")).dropna()

@@ -14,47 +14,53 @@ from chartsweep.purge import failures
 from chartsweep.purge.marks import stage_stamps
 from chartsweep.purge.options import MODES
 from chartsweep.queries.common import RUN_TIME, expired_ids, working_store
-from chartsweep.sources.tables import scan_table, scan_tables
+from chartsweep.sources.database import open_database
 
 LEFT_MARKED = "Left marked by an earlier purge"
 
 
 def log_expired_as_archived(spark: SparkSession, location: str) -> DataFrame:
     """The archive log with a new, unstamped row for each expired document that it lacks."""
-    copies = expired_ids(spark, location).withColumn("archived_at", run_time(RUN_TIME))
-    log = scan_table(spark, location, "archive_log")
+    tables = open_database(spark, location)
+    copies = expired_ids(tables).withColumn("archived_at", run_time(RUN_TIME))
+    log = tables["archive_log"]
     return append_rows(log, copies, skip_existing_on=["doc_id"])
 
 
 def stamp_deleted(spark: SparkSession, location: str) -> DataFrame:
     """Stamp the run time on the log rows of the expired documents; return the stored log."""
-    store = working_store(spark, location, "archive_log")
+    tables = open_database(spark, location)
+    store = working_store(spark, tables, "archive_log")
     base = store.snapshot()
-    stamps = stage_stamps(store, base, DOCUMENTS.archive, expired_ids(spark, location), RUN_TIME)
+    stamps = stage_stamps(store, base, DOCUMENTS.archive, expired_ids(tables), RUN_TIME)
     return store.publish(base, [stamps])["archive_log"]
 
 
 def archive_repair_stamps(spark: SparkSession, location: str) -> DataFrame:
     """Add the stamps that purges failed to set; return the stored log with each row's finding."""
-    store = working_store(spark, location, "archive_log", "doc_master")
+    tables = open_database(spark, location)
+    store = working_store(spark, tables, "archive_log", "doc_master")
     return archive.repair_stamps(store, RUN_TIME)
 
 
 def archive_backlog(spark: SparkSession, location: str) -> DataFrame:
     """Per day, how many archived documents await their purge and how long the purged waited."""
-    return archive.daily_backlog(scan_table(spark, location, "archive_log"))
+    tables = open_database(spark, location)
+    return archive.daily_backlog(tables["archive_log"])
 
 
 def finished_waits(spark: SparkSession, location: str) -> DataFrame:
     """The seconds from copy to deletion on each stamped log row; a negative one is suspect."""
-    stamped = scan_table(spark, location, "archive_log").where("deleted_date IS NOT NULL")
+    tables = open_database(spark, location)
+    stamped = tables["archive_log"].where("deleted_date IS NOT NULL")
     wait = elapsed_seconds(F.col("archived_at"), F.col("deleted_date"))
     return stamped.withColumn("wait_seconds", wait)
 
 
 def open_waits(spark: SparkSession, location: str) -> DataFrame:
     """The seconds that each unstamped log row has been waiting at the run time."""
-    waiting = scan_table(spark, location, "archive_log").where("deleted_date IS NULL")
+    tables = open_database(spark, location)
+    waiting = tables["archive_log"].where("deleted_date IS NULL")
     now = run_time(RUN_TIME)
     wait = elapsed_seconds(F.col("archived_at"), now)
     return waiting.select("doc_id", now.alias("checked_at"), wait.alias("wait_seconds"))
@@ -62,7 +68,8 @@ def open_waits(spark: SparkSession, location: str) -> DataFrame:
 
 def log_marked_as_failed(spark: SparkSession, location: str) -> DataFrame:
     """The failure log with one more row per mode for the documents found marked in that mode."""
-    log, documents = scan_tables(spark, location, failures.FAILURE_LOG, "doc_master").values()
+    tables = open_database(spark, location)
+    log, documents = tables[failures.FAILURE_LOG], tables["doc_master"]
     for mode in MODES.values():
         marked = documents.where(F.col("status") == mode.mark).select("doc_id")
         log = failures.log_failure(log, marked, mode, RUN_TIME, RUN_TIME, LEFT_MARKED)
@@ -71,17 +78,20 @@ def log_marked_as_failed(spark: SparkSession, location: str) -> DataFrame:
 
 def failure_messages(spark: SparkSession, location: str) -> DataFrame:
     """The message that was reported for each failed attempt, with its time."""
+    tables = open_database(spark, location)
     parts = map(F.col, ("min_doc_id", "max_doc_id", "info_message"))
     message = messages.format_message(messages.FAILURE, *parts).alias("message")
-    return scan_table(spark, location, failures.FAILURE_LOG).select("action_date", message)
+    return tables[failures.FAILURE_LOG].select("action_date", message)
 
 
 def failed_batch_status(spark: SparkSession, location: str) -> DataFrame:
     """One row per failed batch, telling whether it still needs a retry."""
-    log, documents = scan_tables(spark, location, failures.FAILURE_LOG, "doc_master").values()
+    tables = open_database(spark, location)
+    log, documents = tables[failures.FAILURE_LOG], tables["doc_master"]
     return failures.failed_batches(log, documents, DOCUMENTS.key, DOCUMENTS.status)
 
 
 def failure_duration_fit(spark: SparkSession, location: str) -> DataFrame:
     """Per mode, how the time lost in a failed attempt grows with the batch size."""
-    return failures.duration_fit(scan_table(spark, location, failures.FAILURE_LOG))
+    tables = open_database(spark, location)
+    return failures.duration_fit(tables[failures.FAILURE_LOG])

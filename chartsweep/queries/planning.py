@@ -8,7 +8,7 @@ from chartsweep.plans.documents import DOCUMENTS, FOREIGN_KEYS
 from chartsweep.purge import footprint, groups, side_effects
 from chartsweep.purge.estimate import estimate_removed
 from chartsweep.queries.common import expired_ids
-from chartsweep.sources.tables import scan_tables
+from chartsweep.sources.database import open_database
 
 HEAVIEST = 100
 FANOUT_PERCENTS = (50, 90, 99, 100)
@@ -20,52 +20,55 @@ UNFOLLOWED = ("doc_icd.cpt_code_id", "doc_code_map.icd_code_id", "audit_result.d
 
 def heaviest_documents(spark: SparkSession, location: str) -> DataFrame:
     """The documents with the most dependent rows, which make their batches slow."""
-    tables = scan_tables(spark, location, "doc_master", *footprint.ROW_COUNTS)
+    tables = open_database(spark, location)
     return footprint.heaviest_documents(tables, HEAVIEST)
 
 
 def approx_fanout_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Percentiles of the rows per document in each child table."""
+    tables = open_database(spark, location)
     children = ("doc_icd", "doc_cpt", "audit_result")
-    tables = scan_tables(spark, location, "doc_master", *children)
     return footprint.fanout_quantiles(tables, children, FANOUT_PERCENTS)
 
 
 def estimate_purge_size(spark: SparkSession, location: str) -> DataFrame:
     """A sampled estimate of the rows that each table would lose."""
-    tables = scan_tables(spark, location, "doc_master", "doc_icd", "doc_cpt", "doc_code_map")
-    return estimate_removed(tables, DOCUMENTS.restricted_to(tables), expired_ids(spark, location))
+    tables = open_database(spark, location)
+    cascade = DOCUMENTS.restricted_to(("doc_icd", "doc_cpt", "doc_code_map"))
+    return estimate_removed(tables, cascade, expired_ids(tables))
 
 
 def purge_new_orphans(spark: SparkSession, location: str) -> DataFrame:
     """The removed rows that surviving rows would still point at."""
-    tables = scan_tables(spark, location, "doc_master", *footprint.ROW_COUNTS)
+    tables = open_database(spark, location)
     foreign_keys = [foreign for foreign in FOREIGN_KEYS if foreign.name in UNFOLLOWED]
-    cascade = DOCUMENTS.restricted_to(tables)
-    return side_effects.new_orphans(tables, cascade, expired_ids(spark, location), foreign_keys)
+    cascade = DOCUMENTS.restricted_to(footprint.ROW_COUNTS)
+    return side_effects.new_orphans(tables, cascade, expired_ids(tables), foreign_keys)
 
 
 def guard_batch_leftovers(spark: SparkSession, location: str) -> DataFrame:
     """The diagnoses that a batch-by-batch guarded delete would miss, for three batch sizes."""
-    diagnoses, procedures = scan_tables(spark, location, "doc_icd", "doc_cpt").values()
+    tables = open_database(spark, location)
+    diagnoses, procedures = tables["doc_icd"], tables["doc_cpt"]
     leftovers = side_effects.guard_leftovers(
-        diagnoses, procedures, "cpt_code_id", expired_ids(spark, location), COMPARED_BATCH_SIZES
+        diagnoses, procedures, "cpt_code_id", expired_ids(tables), COMPARED_BATCH_SIZES
     )
     return leftovers.select("batch_size", "icd_code_id", "doc_id", "batch_no", "guard_batch_no")
 
 
 def purge_group_collateral(spark: SparkSession, location: str) -> DataFrame:
     """The surviving documents that would lose a group membership."""
-    tables = scan_tables(spark, location, "doc_master", "doc_gsp")
-    return groups.group_collateral(tables, expired_ids(spark, location))
+    tables = open_database(spark, location)
+    return groups.group_collateral(tables, expired_ids(tables))
 
 
 def purge_group_closure(spark: SparkSession, location: str) -> DataFrame:
     """The work list extended until no surviving document is led by a purged one."""
-    tables = scan_tables(spark, location, "doc_master", "doc_gsp")
-    return groups.group_closure(tables, expired_ids(spark, location))
+    tables = open_database(spark, location)
+    return groups.group_closure(tables, expired_ids(tables))
 
 
 def group_components(spark: SparkSession, location: str) -> DataFrame:
     """Every document's cluster of documents tied together by memberships."""
-    return groups.group_clusters(scan_tables(spark, location, "doc_master", "doc_gsp"))
+    tables = open_database(spark, location)
+    return groups.group_clusters(tables)

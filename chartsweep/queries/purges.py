@@ -31,9 +31,10 @@ from chartsweep.queries.common import (
     working_store,
 )
 from chartsweep.queries.work_lists import SECOND_QUARTER
+from chartsweep.sources.database import open_database
 from chartsweep.sources.scratch import pin, scratch_path
 from chartsweep.sources.store import TableStore
-from chartsweep.sources.tables import scan_table, scan_tables, write_tables
+from chartsweep.sources.tables import write_tables
 
 RETENTION_CUTOFF = datetime(2020, 2, 15)
 EXTRACTED_CASE_SET = "urgent-2021"
@@ -43,63 +44,70 @@ _CORE = DOCUMENTS.restricted_to(CORE_TABLES)
 
 def purge_range(spark: SparkSession, location: str) -> DataFrame:
     """Purge the id range that holds the second quarter of the documents."""
-    lo, hi = keys_at(document_ids(spark, location), SECOND_QUARTER)
-    return working_purge(spark, location).purge_range(lo, hi).summary()
+    tables = open_database(spark, location)
+    lo, hi = keys_at(document_ids(tables), SECOND_QUARTER)
+    return working_purge(spark, tables).purge_range(lo, hi).summary()
 
 
 def purge_one(spark: SparkSession, location: str) -> DataFrame:
     """Purge one troublesome case: the document with the most diagnoses."""
-    tables = scan_tables(spark, location, "doc_master", "doc_icd")
+    tables = open_database(spark, location)
     sizes = document_rows(tables, {"doc_icd": "icd_rows"})
     heaviest = sizes.orderBy(F.desc("icd_rows"), "doc_id").first()
-    purge = working_purge(spark, location)
+    purge = working_purge(spark, tables)
     result = purge.purge_one(heaviest["doc_id"]) if heaviest else purge.purge_range(None, None)
     return result.summary()
 
 
 def purge_keys(spark: SparkSession, location: str) -> DataFrame:
     """Purge a stored list of ids: those that wait in the archive log."""
-    listed = waiting_ids(scan_table(spark, location, "archive_log"))
-    return working_purge(spark, location).purge_keys(listed).summary()
+    tables = open_database(spark, location)
+    listed = waiting_ids(tables["archive_log"])
+    return working_purge(spark, tables).purge_keys(listed).summary()
 
 
 def purge_with_audit(spark: SparkSession, location: str) -> DataFrame:
     """Purge, audit results included, what the normal requests with the audit switch cover."""
-    resolved = resolved_requests(spark, location)
+    tables = open_database(spark, location)
+    resolved = resolved_requests(tables)
     chosen = resolved.where((F.col("mode") == NORMAL.name) & F.col("with_audit"))
-    keys = first_requests(chosen, document_ids(spark, location)).select("doc_id")
-    purge = working_purge(spark, location, "audit_result", "audit_batch")
+    keys = first_requests(chosen, document_ids(tables)).select("doc_id")
+    purge = working_purge(spark, tables, "audit_result", "audit_batch")
     return purge.run(keys, PurgeOptions(delete_audit=True)).summary()
 
 
 def purge_archive(spark: SparkSession, location: str) -> DataFrame:
     """Purge what the archive requests cover, and stamp the deletion time on the archive log."""
-    chosen = resolved_requests(spark, location).where(F.col("mode") == ARCHIVE.name)
-    keys = first_requests(chosen, document_ids(spark, location)).select("doc_id")
-    purge = working_purge(spark, location, "archive_log")
+    tables = open_database(spark, location)
+    chosen = resolved_requests(tables).where(F.col("mode") == ARCHIVE.name)
+    keys = first_requests(chosen, document_ids(tables)).select("doc_id")
+    purge = working_purge(spark, tables, "archive_log")
     return purge.run(keys, PurgeOptions(mode=ARCHIVE.name)).summary()
 
 
 def purge_declared_rules(spark: SparkSession, location: str) -> DataFrame:
     """Purge the expired documents by rules read from JSON, with guards, a pair and an owner."""
+    tables = open_database(spark, location)
     cascade = declared_cascade("strict_documents")
-    store = working_store(spark, location, *cascade.tables)
-    return Purge(store, cascade).run(expired_ids(spark, location)).summary()
+    store = working_store(spark, tables, *cascade.tables)
+    return Purge(store, cascade).run(expired_ids(tables)).summary()
 
 
 def purge_customers(spark: SparkSession, location: str) -> DataFrame:
     """The same job on another schema: purge the customers in debt, with orders and events."""
+    tables = open_database(spark, location)
     cascade = declared_cascade("customers")
-    store = working_store(spark, location, *cascade.tables)
+    store = working_store(spark, tables, *cascade.tables)
     in_debt = store.snapshot()["customer"].where("c_acctbal < 0").select("c_custkey")
     return Purge(store, cascade).run(in_debt, PurgeOptions(delete_audit=True)).summary()
 
 
 def purge_retention_months(spark: SparkSession, location: str) -> DataFrame:
     """File the documents by month, expire the old ones, and tell what became of each month."""
+    tables = open_database(spark, location)
     layout = MonthlyLayout("doc_master", "doc_id", "received_at", children=("doc_icd", "doc_cpt"))
     store = TableStore.create(spark, scratch_path(spark, "store"))
-    before = layout.load(store, scan_tables(spark, location, *layout.tables))
+    before = layout.load(store, tables)
     changes = pin(layout.changes(before, layout.expire(store, RETENTION_CUTOFF)))
     store.discard_own_superseded()
     return changes
@@ -107,16 +115,18 @@ def purge_retention_months(spark: SparkSession, location: str) -> DataFrame:
 
 def write_survivors(spark: SparkSession, location: str) -> DataFrame:
     """Write a plain copy of the database that lacks the expired documents."""
-    tables, copy = scan_tables(spark, location, *CORE_TABLES), scratch_path(spark, "survivors")
-    write_tables(_CORE.survivors(tables, pin(expired_ids(spark, location))), copy)
-    return change_summary(tables, scan_tables(spark, copy, *CORE_TABLES), CORE_TABLES)
+    tables = open_database(spark, location)
+    copy = scratch_path(spark, "survivors")
+    write_tables(_CORE.survivors(tables, pin(expired_ids(tables))), copy)
+    return change_summary(tables, open_database(spark, copy), CORE_TABLES)
 
 
 def extract_case_set(spark: SparkSession, location: str) -> DataFrame:
     """Copy out all that a purge of one regression set would remove; return the copy's totals."""
-    tables, copy = scan_tables(spark, location, *CORE_TABLES), scratch_path(spark, "case-set")
+    tables = open_database(spark, location)
+    copy = scratch_path(spark, "case-set")
     in_set = ascii_upper(F.trim("case_set")) == EXTRACTED_CASE_SET.upper()
     chosen = pin(tables["doc_master"].where(in_set).select("doc_id"))
     write_tables(_CORE.removed(tables, chosen), copy)
-    totals = table_totals(scan_tables(spark, copy, *CORE_TABLES), CORE_TABLES)
+    totals = table_totals(open_database(spark, copy), CORE_TABLES)
     return totals.withColumnRenamed("row_count", "rows_copied")

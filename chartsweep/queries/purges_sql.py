@@ -64,7 +64,8 @@ PURGE_CUSTOMERS = summary(
     {
         "customer": f"c_custkey IN ({_IN_DEBT})",
         "orders": f"o_custkey IN ({_IN_DEBT})",
-        "lineitem": f"l_orderkey IN (SELECT o_orderkey FROM orders WHERE o_custkey IN ({_IN_DEBT}))",
+        "lineitem": f"""l_orderkey IN (
+            SELECT o_orderkey FROM orders WHERE o_custkey IN ({_IN_DEBT}))""",
         "events": f"user_id IN ({_IN_DEBT})",
     }
 )

@@ -27,6 +27,7 @@ from chartsweep.queries.common import (
     working_purge,
     working_store,
 )
+from chartsweep.sources.database import open_database
 from chartsweep.sources.store import TableStore, WriteRefused
 
 log = logging.getLogger(__name__)
@@ -41,13 +42,15 @@ VERSION_CUTOFFS = (EXPIRY, date(2021, 1, 1))
 
 def purge_finish_marked(spark: SparkSession, location: str) -> DataFrame:
     """Finish the documents that failed runs left marked, stamping those of archive runs."""
-    return working_purge(spark, location, "archive_log").purge_marked().summary()
+    tables = open_database(spark, location)
+    return working_purge(spark, tables, "archive_log").purge_marked().summary()
 
 
 def purge_restore(spark: SparkSession, location: str) -> DataFrame:
     """Purge the expired documents keeping their rows, then bring one regression set back."""
-    purge = working_purge(spark, location)
-    result = purge.run(expired_ids(spark, location), PurgeOptions(keep_removed=True))
+    tables = open_database(spark, location)
+    purge = working_purge(spark, tables)
+    result = purge.run(expired_ids(tables), PurgeOptions(keep_removed=True))
     mistaken = result.after[saved_name("doc_master")].where(F.col("case_set") == RESTORED_CASE_SET)
     restored = restore(purge.store, purge.cascade, mistaken.select("doc_id"))
     totals = table_totals(restored, CORE_TABLES, at_first=result.before, purged=result.after)
@@ -62,9 +65,10 @@ def purge_restore(spark: SparkSession, location: str) -> DataFrame:
 
 def purge_resume(spark: SparkSession, location: str) -> DataFrame:
     """Drill: purge half of the expired documents, break off amid the rest, and restart."""
-    first = working_purge(spark, location)
+    tables = open_database(spark, location)
+    first = working_purge(spark, tables)
     root, cascade, original = first.store.root, first.cascade, first.store.snapshot()
-    first.resume(limit=first.submit(expired_ids(spark, location)) // 2)
+    first.resume(limit=first.submit(expired_ids(tables)) // 2)
     with suppress(WriteRefused):
         Purge(TableStore(spark, root, protected={"doc_cpt", "doc_gsp"}), cascade).resume()
     restart = Purge(TableStore(spark, root), cascade).resume()
@@ -74,19 +78,22 @@ def purge_resume(spark: SparkSession, location: str) -> DataFrame:
 
 def purge_log_failure(spark: SparkSession, location: str) -> DataFrame:
     """Drill: let a purge fail at its first write, and return the failure log as stored then."""
+    tables = open_database(spark, location)
     names = ("doc_master", FAILURE_LOG)
-    store = TableStore(spark, working_store(spark, location, *names).root, protected={"doc_master"})
+    root = working_store(spark, tables, *names).root
+    store = TableStore(spark, root, protected={"doc_master"})
     readings = iter((ATTEMPT_STARTED, ATTEMPT_FAILED))
     purge = Purge(store, DOCUMENTS.restricted_to(names), clock=lambda: next(readings))
     with suppress(WriteRefused):
-        purge.run(expired_ids(spark, location))
+        purge.run(expired_ids(tables))
     return store.snapshot()[FAILURE_LOG]
 
 
 def write_table_versions(spark: SparkSession, location: str) -> DataFrame:
     """Drill: publish two purges as versions, let a third fail halfway, and total every version."""
+    tables = open_database(spark, location)
     cascade = DOCUMENTS.restricted_to(("doc_master", "doc_icd", "doc_cpt"))
-    store = working_store(spark, location, *cascade.tables)
+    store = working_store(spark, tables, *cascade.tables)
     current = store.snapshot()
     for cutoff in VERSION_CUTOFFS:
         keys = discharged_before(current["doc_master"], cutoff)

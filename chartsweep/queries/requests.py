@@ -11,73 +11,76 @@ from chartsweep.purge import requests
 from chartsweep.purge.footprint import dry_run
 from chartsweep.purge.marks import stage_marks
 from chartsweep.purge.queue import run_queue
-from chartsweep.queries.common import (
-    CORE_TABLES,
-    document_ids,
-    resolved_requests,
-    working_purge,
-    working_store,
-)
+from chartsweep.queries.common import document_ids, resolved_requests, working_purge, working_store
+from chartsweep.sources.database import open_database
 from chartsweep.sources.scratch import pin
-from chartsweep.sources.tables import scan_table, scan_tables
 
 
 def validate_requests(spark: SparkSession, location: str) -> DataFrame:
     """Each request's verdict and the settings it would run with."""
-    resolved = resolved_requests(spark, location)
+    tables = open_database(spark, location)
+    resolved = resolved_requests(tables)
     return resolved.select("request_id", "verdict", *requests.SETTINGS, "message")
 
 
 def requests_per_script(spark: SparkSession, location: str) -> DataFrame:
     """How many requests name each mode number, a missing one counting as 0."""
-    return resolved_requests(spark, location).groupBy("script").agg(F.count("*").alias("requests"))
+    tables = open_database(spark, location)
+    return resolved_requests(tables).groupBy("script").agg(F.count("*").alias("requests"))
 
 
 def request_start_times(spark: SparkSession, location: str) -> DataFrame:
     """Each request's time as its progress messages write it, for finding them in a log."""
+    tables = open_database(spark, location)
     start_time = format_datetime(F.col("requested_at")).alias("start_time")
-    return resolved_requests(spark, location).select("request_id", start_time)
+    return resolved_requests(tables).select("request_id", start_time)
 
 
 def select_key_ranges(spark: SparkSession, location: str) -> DataFrame:
     """The documents in any requested range, with the number of requests and the first of them."""
-    resolved = resolved_requests(spark, location)
-    return requests.request_coverage(resolved, document_ids(spark, location))
+    tables = open_database(spark, location)
+    resolved = resolved_requests(tables)
+    return requests.request_coverage(resolved, document_ids(tables))
 
 
 def count_request_keys(spark: SparkSession, location: str) -> DataFrame:
     """The number of documents in each requested range, and the opening message of its purge."""
-    resolved = resolved_requests(spark, location)
-    return requests.request_totals(resolved, document_ids(spark, location))
+    tables = open_database(spark, location)
+    resolved = resolved_requests(tables)
+    return requests.request_totals(resolved, document_ids(tables))
 
 
 def batch_progress(spark: SparkSession, location: str) -> DataFrame:
     """Each accepted request's batches with their bounds, running count and progress message."""
-    resolved = resolved_requests(spark, location)
-    return requests.request_batches(resolved, document_ids(spark, location))
+    tables = open_database(spark, location)
+    resolved = resolved_requests(tables)
+    return requests.request_batches(resolved, document_ids(tables))
 
 
 def merge_request_ranges(spark: SparkSession, location: str) -> DataFrame:
     """The accepted requests combined into the fewest equivalent ranges."""
-    return requests.merged_requests(resolved_requests(spark, location))
+    tables = open_database(spark, location)
+    return requests.merged_requests(resolved_requests(tables))
 
 
 def purge_dry_run(spark: SparkSession, location: str) -> DataFrame:
     """The rows that each accepted request would remove on its own; nothing is changed."""
-    tables = scan_tables(spark, location, *CORE_TABLES, "audit_result")
-    return dry_run(resolved_requests(spark, location), tables)
+    tables = open_database(spark, location)
+    return dry_run(resolved_requests(tables), tables)
 
 
 def mark_status(spark: SparkSession, location: str) -> DataFrame:
     """Publish on every requested document the mark of its first request; return the documents."""
-    store = working_store(spark, location, "doc_master")
+    tables = open_database(spark, location)
+    store = working_store(spark, tables, "doc_master")
     base = store.snapshot()
     keys = base["doc_master"].select("doc_id")
-    work = pin(requests.first_requests(resolved_requests(spark, location), keys))
+    work = pin(requests.first_requests(resolved_requests(tables), keys))
     return store.publish(base, [stage_marks(store, base, DOCUMENTS, work)])["doc_master"]
 
 
 def purge_request_queue(spark: SparkSession, location: str) -> DataFrame:
     """Run the whole queue, and return the account of what each request removed."""
-    purge = working_purge(spark, location, "audit_result", "archive_log")
-    return run_queue(purge, scan_table(spark, location, "purge_requests")).accounts
+    tables = open_database(spark, location)
+    purge = working_purge(spark, tables, "audit_result", "archive_log")
+    return run_queue(purge, tables["purge_requests"]).accounts

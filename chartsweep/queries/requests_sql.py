@@ -10,7 +10,8 @@ from chartsweep.queries.common_sql import (
 
 VALIDATE_REQUESTS = f"""
 SELECT request_id,
-       CASE WHEN ok THEN 'ok' WHEN script = 1 THEN 'bad_batch_size' ELSE 'bad_script' END AS verdict,
+       CASE WHEN ok THEN 'ok' WHEN script = 1 THEN 'bad_batch_size'
+            ELSE 'bad_script' END AS verdict,
        CASE WHEN ok THEN if(script = 1, 'normal', 'archive') END AS mode,
        CASE WHEN ok THEN if(script = 1, -28, -25) END AS mark,
        CASE WHEN ok THEN if(script = 1, coalesce(iteration, 100), 1) END AS batch_size,

@@ -9,45 +9,51 @@ from pyspark.sql import functions as F
 
 from chartsweep.purge.summary import change_summary
 from chartsweep.queries.common import CORE_TABLES, working_purge, working_store
+from chartsweep.sources.database import open_database
 from chartsweep.streaming import codes, purges
 from chartsweep.streaming.replay import replay
 
 
 def stream_purge_requests(spark: SparkSession, location: str) -> DataFrame:
     """Apply the purge requests as they arrive; return the totals of the tables in the end."""
-    purge = working_purge(spark, location)
+    tables = open_database(spark, location)
+    purge = working_purge(spark, tables)
     before = purge.store.snapshot()
-    replay(spark, location, "purge_requests", partial(purges.stream_purge_requests, purge=purge))
+    replay(tables["purge_requests"], partial(purges.stream_purge_requests, purge=purge))
     return change_summary(before, purge.store.snapshot(), CORE_TABLES)
 
 
 def stream_late_row_filter(spark: SparkSession, location: str) -> DataFrame:
     """Load arriving diagnoses unless their document is gone or going; return each one's route."""
-    store = working_store(spark, location, "doc_master", "archive_log")
+    tables = open_database(spark, location)
+    store = working_store(spark, tables, "doc_master", "archive_log")
     job = partial(purges.stream_late_row_filter, store=store, table="doc_icd")
-    replay(spark, location, "doc_icd", job)
-    tables = store.snapshot()
-    loaded = tables["doc_icd"].withColumn("route", F.lit("loaded"))
-    routed = loaded.unionByName(tables[purges.quarantine_name("doc_icd")])
+    replay(tables["doc_icd"], job)
+    stored = store.snapshot()
+    loaded = stored["doc_icd"].withColumn("route", F.lit("loaded"))
+    routed = loaded.unionByName(stored[purges.quarantine_name("doc_icd")])
     return routed.select("icd_code_id", "doc_id", "route")
 
 
 def stream_failure_bursts(spark: SparkSession, location: str) -> DataFrame:
     """Watch the failure log for batches that keep failing; return the stored bursts."""
-    store = working_store(spark, location)
-    replay(spark, location, "failure_log", partial(purges.stream_failure_bursts, store=store))
+    tables = open_database(spark, location)
+    store = working_store(spark, tables)
+    replay(tables["failure_log"], partial(purges.stream_failure_bursts, store=store))
     return store.snapshot()[purges.BURSTS]
 
 
 def stream_code_notices(spark: SparkSession, location: str) -> DataFrame:
     """Follow the arriving notice lines; return the stored table of announced codes."""
-    store = working_store(spark, location, "diagnosis_codes")
-    replay(spark, location, "code_file_lines", partial(codes.stream_code_notices, store=store))
+    tables = open_database(spark, location)
+    store = working_store(spark, tables, "diagnosis_codes")
+    replay(tables["code_file_lines"], partial(codes.stream_code_notices, store=store))
     return store.snapshot()[codes.ANNOUNCED]
 
 
 def stream_claim_validation(spark: SparkSession, location: str) -> DataFrame:
     """Validate diagnoses as they are coded; return the stored counts per day and verdict."""
-    store = working_store(spark, location, "doc_master", "diagnosis_codes")
-    replay(spark, location, "doc_icd", partial(codes.stream_claim_validation, store=store))
+    tables = open_database(spark, location)
+    store = working_store(spark, tables, "doc_master", "diagnosis_codes")
+    replay(tables["doc_icd"], partial(codes.stream_claim_validation, store=store))
     return store.snapshot()[codes.VERDICT_COUNTS]

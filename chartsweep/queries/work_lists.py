@@ -15,8 +15,9 @@ from chartsweep.operators.ranges import runs_as_ranges
 from chartsweep.purge.footprint import document_rows
 from chartsweep.purge.options import DEFAULT_BATCH_SIZE
 from chartsweep.queries.common import discharged_before, document_ids, expired_ids, working_store
+from chartsweep.sources.database import open_database
 from chartsweep.sources.scratch import scratch_path
-from chartsweep.sources.tables import scan_table, scan_tables
+from chartsweep.sources.tables import only
 
 # The large work list holds the documents discharged before this day.
 LARGE_LIST_CUTOFF = date(2022, 1, 1)
@@ -27,23 +28,27 @@ SECOND_QUARTER = (Fraction(1, 4), Fraction(1, 2))
 
 def document_statuses(spark: SparkSession, location: str) -> DataFrame:
     """Every document's id and workflow status, read without its other columns."""
-    return scan_table(spark, location, "doc_master", ["doc_id", "status"])
+    tables = open_database(spark, location)
+    return tables["doc_master"].select("doc_id", "status")
 
 
 def select_key_range(spark: SparkSession, location: str) -> DataFrame:
     """The work list of a range purge over the second quarter of the documents."""
-    documents = document_ids(spark, location)
+    tables = open_database(spark, location)
+    documents = document_ids(tables)
     return keys.select_key_range(documents, "doc_id", *keys.keys_at(documents, SECOND_QUARTER))
 
 
 def count_keys(spark: SparkSession, location: str) -> DataFrame:
     """The number of expired documents."""
-    return keys.count_keys(expired_ids(spark, location))
+    tables = open_database(spark, location)
+    return keys.count_keys(expired_ids(tables))
 
 
 def materialize_keys(spark: SparkSession, location: str) -> DataFrame:
     """Freeze the ids that wait in the archive log; they outlast the removal of their log rows."""
-    store = working_store(spark, location, "archive_log")
+    tables = open_database(spark, location)
+    store = working_store(spark, tables, "archive_log")
     base = store.snapshot()
     log = base["archive_log"]
     frozen = keys.materialize_keys(waiting_ids(log), scratch_path(spark, "work-list"))
@@ -53,8 +58,9 @@ def materialize_keys(spark: SparkSession, location: str) -> DataFrame:
 
 def drain_keys(spark: SparkSession, location: str) -> DataFrame:
     """The expired documents that the archive log does not record as deleted yet."""
-    done = deleted_ids(scan_table(spark, location, "archive_log"))
-    return keys.drain_keys(expired_ids(spark, location), done)
+    tables = open_database(spark, location)
+    done = deleted_ids(tables["archive_log"])
+    return keys.drain_keys(expired_ids(tables), done)
 
 
 def next_batch(spark: SparkSession, location: str) -> DataFrame:
@@ -66,7 +72,8 @@ def next_batch(spark: SparkSession, location: str) -> DataFrame:
 
 def assign_batches(spark: SparkSession, location: str) -> DataFrame:
     """The batch of each document on the large work list."""
-    listed = discharged_before(scan_table(spark, location, "doc_master"), LARGE_LIST_CUTOFF)
+    tables = open_database(spark, location)
+    listed = discharged_before(tables["doc_master"], LARGE_LIST_CUTOFF)
     return batches.assign_batches(listed, DEFAULT_BATCH_SIZE)
 
 
@@ -77,15 +84,18 @@ def batch_bounds(spark: SparkSession, location: str) -> DataFrame:
 
 def balanced_batches(spark: SparkSession, location: str) -> DataFrame:
     """The large work list cut into id ranges that hold about equally many rows."""
-    tables = scan_tables(spark, location, "doc_master", "doc_icd", "doc_cpt")
-    tables["doc_master"] = discharged_before(tables["doc_master"], LARGE_LIST_CUTOFF)
-    rows = document_rows(tables, {"doc_icd": "icd_rows", "doc_cpt": "cpt_rows"})
+    tables = open_database(spark, location)
+    listed = discharged_before(tables["doc_master"], LARGE_LIST_CUTOFF)
+    counts = {"doc_icd": "icd_rows", "doc_cpt": "cpt_rows"}
+    rows = document_rows({"doc_master": listed, **only(tables, counts)}, counts)
     weighted = rows.select("doc_id", F.expr("documents + icd_rows + cpt_rows AS row_count"))
     return batches.balanced_batches(weighted, "doc_id", "row_count", ROWS_PER_BATCH)
 
 
 def keys_to_ranges(spark: SparkSession, location: str) -> DataFrame:
     """The fewest id ranges that hold the documents waiting in the archive log and no others."""
-    waiting = key_set(waiting_ids(scan_table(spark, location, "archive_log")), "doc_id")
-    documents = flag_matching(document_ids(spark, location), waiting, "waits")
-    return runs_as_ranges(documents, "doc_id", "waits").toDF("min_doc_id", "max_doc_id", "documents")
+    tables = open_database(spark, location)
+    waiting = key_set(waiting_ids(tables["archive_log"]), "doc_id")
+    documents = flag_matching(document_ids(tables), waiting, "waits")
+    runs = runs_as_ranges(documents, "doc_id", "waits")
+    return runs.toDF("min_doc_id", "max_doc_id", "documents")

@@ -45,6 +45,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries of a small folder."""
+    system, location = _locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
 def require_fresh(spark: SparkSession, output: str, inputs: Iterable[str] = ()) -> None:
     """Refuse an output location that exists, or that lies inside one of ``inputs``.
 

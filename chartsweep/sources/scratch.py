@@ -8,9 +8,11 @@ broadcast without first shuffling the table it is joined to.
 from __future__ import annotations
 
 import tempfile
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -76,3 +78,22 @@ def pin_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dic
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     return pin(rows.observe(observation, *named)), observation.get
+
+
+class SharedPins:
+    """Pins for the threads of one job, where a plan that several of them need is computed once."""
+
+    def __init__(self) -> None:
+        self._locks: dict[int, Lock] = {}
+        self._pins: dict[int, list[tuple[DataFrame, DataFrame]]] = defaultdict(list)
+
+    def pin(self, rows: DataFrame) -> DataFrame:
+        """Like the function ``pin``, but reusing the pin of an equal plan."""
+        digest = rows.semanticHash()
+        with self._locks.setdefault(digest, Lock()):
+            for plan, pinned in self._pins[digest]:
+                if plan.sameSemantics(rows):
+                    return pinned.toDF(*rows.columns)
+            pinned = pin(rows)
+            self._pins[digest].append((rows, pinned))
+            return pinned

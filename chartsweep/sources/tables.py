@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +13,12 @@ from chartsweep.sources.schemas import SCHEMAS
 
 Tables = Mapping[str, DataFrame]
 
+_SUFFIX = ".parquet"
+
 
 def table_path(location: str, name: str) -> str:
     """Where the table ``name`` lies in the database at ``location``."""
-    return f"{location.rstrip('/')}/{name}.parquet"
+    return f"{location.rstrip('/')}/{name}{_SUFFIX}"
 
 
 def scan_table(
@@ -28,9 +30,34 @@ def scan_table(
     return table.select(*columns) if columns else table
 
 
-def scan_tables(spark: SparkSession, location: str, *names: str) -> dict[str, DataFrame]:
-    """Read several tables of one database."""
-    return {name: scan_table(spark, location, name) for name in names}
+class PlainDatabase(Mapping[str, DataFrame]):
+    """The tables in a folder, each read when it is first asked for."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark, self._location = spark, location
+        self._scan = cache(partial(scan_table, spark, location))
+
+    @cached_property
+    def _names(self) -> list[str]:
+        entries = files.names_in(self._spark, self._location)
+        return [name.removesuffix(_SUFFIX) for name in entries if name.endswith(_SUFFIX)]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._scan(name)
+
+    def __contains__(self, name: object) -> bool:
+        return name in self._names
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def only(tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The tables with the given names."""
+    return {name: tables[name] for name in names}
 
 
 def write_tables(tables: Tables, location: str) -> dict[str, str]:
@@ -50,5 +77,5 @@ def write_tables(tables: Tables, location: str) -> dict[str, str]:
 
 def _table_of(path: str) -> str:
     """The table that a data file belongs to: its ``.parquet`` folder, or else the file itself."""
-    folder, suffix, _ = path.rpartition(".parquet/")
+    folder, suffix, _ = path.rpartition(f"{_SUFFIX}/")
     return folder + suffix if suffix else path

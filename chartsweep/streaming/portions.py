@@ -11,11 +11,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from chartsweep.operators.joins import drop_matching, keep_matching, key_set
 from chartsweep.sources import files
 from chartsweep.sources.rewrites import touched_files
-from chartsweep.sources.schemas import SCHEMAS
 from chartsweep.sources.scratch import pin, scratch_scope
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
@@ -23,10 +23,10 @@ StagePortion = Callable[[DataFrame, Snapshot], Sequence[Edit]]
 
 
 def read_inbox(
-    spark: SparkSession, folder: str, table: str, files_per_portion: int | None = None
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_portion: int | None = None
 ) -> DataFrame:
-    """The stream of Parquet files with rows of ``table`` that arrive anywhere below ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    """The stream of rows in the Parquet files that arrive anywhere below ``folder``."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_portion:
         reader = reader.option("maxFilesPerTrigger", files_per_portion)
     return reader.parquet(files.literal(folder))

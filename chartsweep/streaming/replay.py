@@ -4,29 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartsweep.sources import files
 from chartsweep.sources.scratch import scratch_path, scratch_scope
-from chartsweep.sources.tables import scan_table
 from chartsweep.streaming.portions import read_inbox
 
 
 def replay(
-    spark: SparkSession,
-    location: str,
-    table: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    portions: int = 3,
+    scan: DataFrame, start: Callable[[DataFrame], StreamingQuery], portions: int = 3
 ) -> None:
-    """Deliver a table of a plain database to a job in ``portions``, restarting it for each.
+    """Deliver all rows of a file scan to a job in ``portions``, restarting it for each.
 
     Rows are dealt out by a hash of their place in their file, so every portion spans the whole
     history, and the copies of a repeated row can arrive apart.
     """
-    scan = scan_table(spark, location, table)
+    spark = scan.sparkSession
     with scratch_scope(spark):
         dealt, inbox = scratch_path(spark, "portions"), scratch_path(spark, "inbox")
         portion = F.pmod(F.xxhash64("_metadata.row_index"), F.lit(portions))
@@ -37,4 +32,4 @@ def replay(
                 scan.limit(0).write.parquet(f"{inbox}/{number}")
             elif not files.move(spark, f"{dealt}/portion={number}", f"{inbox}/{number}"):
                 raise OSError(f"Cannot deliver portion {number} to {inbox}")
-            start(read_inbox(spark, inbox, table)).awaitTermination()
+            start(read_inbox(spark, inbox, scan.schema)).awaitTermination()

@@ -4,11 +4,23 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 
 from chartsweep import build_session
 from tests import databases
 from tests.support import write_database
 
+# Every example runs Spark jobs, so there are few of them, always the same, and no shrinking.
+settings.register_profile(
+    "spark",
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():

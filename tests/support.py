@@ -31,7 +31,8 @@ def arrow_table(schema, rows):
     """A table of ``rows``: tuples that may stop short of the last columns, or single values."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     tuples = (row if isinstance(row, tuple) else (row,) for row in rows)
-    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in tuples], arrow_schema)
+    records = [dict(zip(arrow_schema.names, row)) for row in tuples]
+    return pa.Table.from_pylist(records, arrow_schema)
 
 
 def frame(spark, schema, rows):
@@ -113,3 +114,8 @@ def final_plan(rows):
     rows.collect()
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return plan.split("== Initial Plan ==")[0]
+
+
+def local(path):
+    """A location on the local file system, as a ``Path``."""
+    return Path(path.removeprefix("file://"))
