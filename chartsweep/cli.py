@@ -74,7 +74,8 @@ def _status(spark: SparkSession, args: Namespace) -> None:
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the files that only earlier versions use; they still hold purged rows."""
-    for path in TableStore(spark, args.store).superseded_files():
+    store = TableStore(spark, args.store)
+    for path in store.unpublished_files() if args.unpublished else store.superseded_files():
         print(path)
 
 
@@ -229,7 +230,8 @@ def _parser() -> ArgumentParser:
     argument("database", help="a folder of <table>.parquet")
     argument("--tables", nargs="+", help="default: all")
     command(_status)
-    command(_superseded)
+    argument = command(_superseded)
+    argument("--unpublished", action="store_true", help="instead, files of failed or running jobs")
     argument = command(_purge_range, options)
     argument("lo", type=int)
     argument("hi", type=int)

@@ -3,6 +3,9 @@
 Survivors keep all their columns and their repeats. A null or dangling id matches nothing, so
 its row survives. Where a delete takes a path, ``keys`` is named like the column that holds the
 purged key in the path's last table.
+
+These functions only build a plan. The purge job pins each key set from ``paths`` before the last
+join, so that Spark knows its size and shuffles the wide rows only if it has to.
 """
 
 from __future__ import annotations

@@ -5,21 +5,33 @@ table that it is matched against. Nulls never match.
 
 No join is forced to broadcast. Spark broadcasts a side that it has measured as small; otherwise
 adaptive execution splits the partition of a hot key (or of null) among many tasks. It only does
-so when both sides come straight from a shuffle, which a side that was just aggregated or joined
-on the same key does not. ``_detached`` gives that side a shuffle of its own.
+so if both sides come straight from a shuffle and the next step does not count on their
+partitioning, which is not the case next to an aggregate on the same key. ``detached`` hides from
+Spark that the keys are the same, so that the join and the aggregate each get their own shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The smallest and the largest of some whole-number keys, where they are known.
+Span = tuple[int, int] | None
+
+
+def detached(column: str, name: str | None = None) -> Column:
+    """The value of ``column``, as an expression that carries no known partitioning."""
+    return F.expr(f"greatest(`{column}`, `{column}`) AS `{name or column}`")
+
 
 def key_set(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """The distinct values of ``columns`` that hold no null."""
-    return rows.select(*columns).dropna().distinct()
+    values = rows.select(*columns)
+    filled = " AND ".join(f"`{column}` IS NOT NULL" for column in values.columns)
+    return values.where(filled).select(*map(detached, values.columns)).distinct()
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -34,11 +46,11 @@ def drop_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def keep_matching_any(rows: DataFrame, key_sets: Sequence[DataFrame]) -> DataFrame:
     """The rows that match at least one key set, each as often as in the input."""
-    found = [rows.limit(0)]
-    for keys in key_sets:
-        found.append(keep_matching(rows, keys))
-        rows = drop_matching(rows, keys)
-    return union_all(found)
+    found = [
+        reduce(drop_matching, key_sets[:place], keep_matching(rows, keys))
+        for place, keys in enumerate(key_sets)
+    ]
+    return union_all(found) if found else rows.limit(0)
 
 
 def look_up(
@@ -58,6 +70,16 @@ def flag_matching(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return flagged.withColumn(flag, F.col(flag).isNotNull())
 
 
+def span_of(smallest: object, largest: object) -> Span:
+    """The span between two keys. Only whole numbers pass through Python unchanged for certain."""
+    return (smallest, largest) if type(smallest) is type(largest) is int else None
+
+
+def within(rows: DataFrame, column: str, span: Span) -> DataFrame:
+    """The rows that keys in ``span`` could match. Unlike a join, this filter reaches the scan."""
+    return rows.where(f"`{column}` >= {span[0]} AND `{column}` <= {span[1]}") if span else rows
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, matched by column name; a column that a part lacks is null there."""
     parts = list(parts)
@@ -69,20 +91,14 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=True)
 
 
-def _detached(column: str) -> Column:
-    """The value of ``column``, as an expression that carries no known partitioning."""
-    return F.greatest(column, column)
-
-
 def _join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, where: Column | None = None
 ) -> DataFrame:
     probes = {column: f"_probe_{place}" for place, column in enumerate(on)}
     other = other.select(
-        *(_detached(column).alias(probe) for column, probe in probes.items()),
+        *(detached(column, probe) for column, probe in probes.items()),
         *(column for column in other.columns if column not in probes),
     )
-    conditions = [F.col(column) == F.col(probe) for column, probe in probes.items()]
-    if where is not None:
-        conditions.append(where)
-    return rows.join(other, conditions, how).drop(*probes.values())
+    equal = F.expr(" AND ".join(f"`{column}` = {probe}" for column, probe in probes.items()))
+    joined = rows.join(other, equal if where is None else equal & where, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*probes.values())

@@ -8,26 +8,26 @@ thing collected is one row per slice.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartsweep.sources.scratch import pin
 
 _SLICE = "_slice"
 
+# The low 33 bits of monotonically_increasing_id number the rows within a partition.
+_ROW_IN_SLICE = f"monotonically_increasing_id() & {2**33 - 1}"
+
 
 def rank_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``rank``, the number of rows that come earlier in ``order``, which must be unique."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    numbering = {_SLICE: F.spark_partition_id(), "rank": F.monotonically_increasing_id()}
-    sliced = pin(in_order.withColumns(numbering))
-    slices = _per_slice(sliced, F.count("*").alias("size"), F.min("rank").alias("first"))
-    starts = accumulate((row["size"] for row in slices), initial=0)
-    shift = _by_slice(slices, (start - row["first"] for row, start in zip(slices, starts)))
-    return sliced.withColumn("rank", F.col("rank") + shift).drop(_SLICE)
+    in_order = _sliced(rows, order).sortWithinPartitions(*order)
+    sliced = pin(in_order.selectExpr("*", f"{_ROW_IN_SLICE} AS rank"))
+    (earlier_slices,) = _totals_before_slice(sliced, ["count(*)"])
+    return sliced.withColumn("rank", F.col("rank") + earlier_slices).drop(_SLICE)
 
 
 def running_totals(rows: DataFrame, order: Sequence[str], weights: Sequence[str]) -> DataFrame:
@@ -35,14 +35,13 @@ def running_totals(rows: DataFrame, order: Sequence[str], weights: Sequence[str]
 
     ``order`` must be unique. A null weight counts as 0.
     """
-    sliced = pin(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
-    slices = _per_slice(sliced, *(F.sum(weight).alias(weight) for weight in weights))
+    sliced = pin(_sliced(rows, order))
+    starts = _totals_before_slice(sliced, [f"coalesce(sum({weight}), 0)" for weight in weights])
     earlier = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    totals = {}
-    for weight in weights:
-        starts = accumulate((row[weight] or 0 for row in slices), initial=0)
-        within = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-        totals[f"{weight}_before"] = within + _by_slice(slices, starts)
+    totals = {
+        f"{weight}_before": start + F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+        for weight, start in zip(weights, starts)
+    }
     return sliced.withColumns(totals).drop(_SLICE)
 
 
@@ -55,12 +54,17 @@ def top_rows(rows: DataFrame, order: Sequence[str | Column], size: int) -> DataF
     return rows.orderBy(*order).limit(size).withColumn("place", place)
 
 
-def _per_slice(sliced: DataFrame, *aggregates: Column) -> list[Row]:
-    return sorted(sliced.groupBy(_SLICE).agg(*aggregates).collect())
+def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
 
 
-def _by_slice(slices: Sequence[Row], values: Iterable[int]) -> Column:
-    """A column that gives each row the value of its slice."""
-    known = {row[_SLICE]: value for row, value in zip(slices, values)}
-    cells = ", ".join(f"{known.get(number, 0)}L" for number in range(max(known, default=0) + 1))
-    return F.expr(f"array({cells})[{_SLICE}]")
+def _totals_before_slice(sliced: DataFrame, totals: Sequence[str]) -> list[Column]:
+    """For each SQL aggregate, a column with its sum over the slices before the row's own."""
+    found = {}
+    # Every slice is written to files of its own, so a single file has no slice before it.
+    if len(sliced.inputFiles()) > 1:
+        per_slice = sliced.groupBy(_SLICE).agg(*map(F.expr, totals))
+        found = {number: values for number, *values in per_slice.collect()}
+    slices = (found.get(number, [0] * len(totals)) for number in range(max(found, default=0) + 1))
+    starts = (", ".join(f"{n}L" for n in accumulate(values, initial=0)) for values in zip(*slices))
+    return [F.expr(f"array({cells})[{_SLICE}]") for cells in starts]

@@ -18,7 +18,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import look_up, union_all
+from chartsweep.operators.joins import detached, look_up, union_all
 from chartsweep.operators.ordering import rank_rows, running_totals
 from chartsweep.sources.scratch import pin
 
@@ -90,7 +90,7 @@ def cover(
     values count. The aggregates are applied twice, so each must be able to combine its own
     results, as ``sum("n").alias("n")`` can.
     """
-    blocks = pin(_aligned_blocks(ranges).groupBy(*by, *_BLOCK).agg(*aggregates))
+    blocks = pin(_aligned_blocks(ranges).groupBy(*map(detached, by), *_BLOCK).agg(*aggregates))
     return _in_blocks(points.select(*by, key), key, blocks, by).groupBy(*by, key).agg(*aggregates)
 
 

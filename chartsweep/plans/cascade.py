@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, IntegralType
 
-from chartsweep.operators.joins import drop_matching, keep_matching_any
+from chartsweep.operators.joins import Span, drop_matching, keep_matching_any
 from chartsweep.plans.rules import Child, ColumnName, Guarded, Link, Membership, Owner, Pair, Rule
 from chartsweep.sources.tables import Tables
 
@@ -98,6 +98,8 @@ class Cascade:
         tables: Tables,
         keys: DataFrame,
         audit_keys: DataFrame | None = None,
+        *,
+        span: Span = None,
         pin: Callable[[DataFrame], DataFrame] | None = None,
     ) -> list[DataFrame]:
         """The key sets of the rows that ``table`` loses; audit rules go by ``audit_keys``.
@@ -107,7 +109,7 @@ class Cascade:
         key_sets = []
         for rule in self._rules_of(table):
             purged = audit_keys if rule.audit else keys
-            found = None if purged is None else rule.doomed(tables, purged)
+            found = None if purged is None else rule.doomed(tables, purged, span)
             if found is not None:
                 key_sets.append(pin(found) if pin and not rule.is_direct else found)
         return key_sets

@@ -9,6 +9,7 @@ from dataclasses import KW_ONLY, dataclass
 from pyspark.sql import DataFrame
 
 from chartsweep.operators import paths
+from chartsweep.operators.joins import Span, within
 from chartsweep.sources.tables import Tables
 
 # A table and one of its columns.
@@ -28,9 +29,9 @@ class Link:
         if not self.on:
             raise ValueError(f"The link to {self.table} names no columns")
 
-    def hop(self, tables: Tables) -> paths.Hop:
-        """This link over real tables."""
-        return paths.Hop(tables[self.table], self.on, self.unique)
+    def hop(self, tables: Tables, key: str = "", span: Span = None) -> paths.Hop:
+        """This link over real tables, of which it needs only the rows with ``key`` in ``span``."""
+        return paths.Hop(within(tables[self.table], key, span), self.on, self.unique)
 
     def comparisons(self, near_table: str) -> Iterator[Comparison]:
         """The columns that the link equates when it starts from ``near_table``."""
@@ -47,8 +48,11 @@ class Rule(ABC):
     audit: bool = False
 
     @abstractmethod
-    def doomed(self, tables: Tables, keys: DataFrame) -> DataFrame | None:
-        """The key set of the rows that go, or ``None`` if the rule never removes any."""
+    def doomed(self, tables: Tables, keys: DataFrame, span: Span = None) -> DataFrame | None:
+        """The key set of the rows that go, or ``None`` if the rule never removes any.
+
+        ``span``, the bounds of ``keys``, lets scans skip data; it does not change the result.
+        """
 
     @abstractmethod
     def comparisons(self, root: ColumnName) -> Iterator[Comparison]:
@@ -71,8 +75,10 @@ class Child(Rule):
     key: str
     path: Sequence[Link] = ()
 
-    def doomed(self, tables: Tables, keys: DataFrame) -> DataFrame:
-        return paths.keys_via_parent([link.hop(tables) for link in self.path], keys.toDF(self.key))
+    def doomed(self, tables: Tables, keys: DataFrame, span: Span = None) -> DataFrame:
+        path = [link.hop(tables) for link in self.path[:-1]]
+        path += [link.hop(tables, self.key, span) for link in self.path[-1:]]
+        return paths.keys_via_parent(path, keys.toDF(self.key))
 
     def comparisons(self, root: ColumnName) -> Iterator[Comparison]:
         return _along(self.table, self.path, self.key, root)
@@ -89,9 +95,10 @@ class Guarded(Rule):
     key: str
     guards: Sequence[Link]
 
-    def doomed(self, tables: Tables, keys: DataFrame) -> DataFrame:
+    def doomed(self, tables: Tables, keys: DataFrame, span: Span = None) -> DataFrame:
         guards = [guard.hop(tables) for guard in self.guards]
-        return paths.guarded_keys(tables[self.table], keys.toDF(self.key), guards)
+        rows = within(tables[self.table], self.key, span)
+        return paths.guarded_keys(rows, keys.toDF(self.key), guards)
 
     def comparisons(self, root: ColumnName) -> Iterator[Comparison]:
         yield (self.table, self.key), root
@@ -110,8 +117,8 @@ class Pair(Rule):
         if len(self.parents) != 2:
             raise ValueError(f"The pair rule of {self.table} needs exactly two parents")
 
-    def doomed(self, tables: Tables, keys: DataFrame) -> DataFrame:
-        left, right = (parent.hop(tables) for parent in self.parents)
+    def doomed(self, tables: Tables, keys: DataFrame, span: Span = None) -> DataFrame:
+        left, right = (parent.hop(tables, self.key, span) for parent in self.parents)
         return paths.keys_via_pair(tables[self.table], left, right, keys.toDF(self.key))
 
     def comparisons(self, root: ColumnName) -> Iterator[Comparison]:
@@ -131,7 +138,7 @@ class Owner(Rule):
         if self.policy not in paths.OWNER_POLICIES:
             raise ValueError(f"The owner rule of {self.table} has no policy {self.policy!r}")
 
-    def doomed(self, tables: Tables, keys: DataFrame) -> DataFrame | None:
+    def doomed(self, tables: Tables, keys: DataFrame, span: Span = None) -> DataFrame | None:
         path = [link.hop(tables) for link in self.path]
         return paths.owner_keys(path, keys.toDF(self.key), self.policy)
 
@@ -156,7 +163,7 @@ class Membership(Rule):
         if not self.via:
             raise ValueError(f"The membership rule of {self.table} names no key columns")
 
-    def doomed(self, tables: Tables, keys: DataFrame) -> DataFrame:
+    def doomed(self, tables: Tables, keys: DataFrame, span: Span = None) -> DataFrame:
         members = tables[self.source or self.table]
         if self.ended:
             members = members.where(members[self.ended].isNull())

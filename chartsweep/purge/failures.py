@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartsweep.functions.times import elapsed_seconds, moment
-from chartsweep.operators.joins import look_up
+from chartsweep.operators.joins import detached, look_up
 from chartsweep.operators.ranges import HI, LO, range_totals
 from chartsweep.operators.updates import append_rows
 from chartsweep.purge.options import Mode, marked_mode
@@ -78,7 +78,7 @@ def duration_fit(log: DataFrame) -> DataFrame:
     residual = F.expr("duration - base - coalesce(slope, 0) * document_count")
     return (
         look_up(timed, lines, "script_name")
-        .groupBy("script_name")
+        .groupBy(detached("script_name"))
         .agg(
             F.count("*").alias("attempts"),
             F.max("base").alias("base_seconds"),

@@ -27,7 +27,14 @@ from chartsweep.functions import messages
 from chartsweep.functions.messages import format_message, render_message
 from chartsweep.functions.times import format_datetime, moment
 from chartsweep.operators.batches import assign_batches, batch_bounds, batch_progress
-from chartsweep.operators.joins import drop_matching, keep_matching, keep_matching_any, key_set
+from chartsweep.operators.joins import (
+    Span,
+    drop_matching,
+    keep_matching,
+    keep_matching_any,
+    key_set,
+    span_of,
+)
 from chartsweep.operators.keys import next_batch, select_key_range
 from chartsweep.operators.ordering import rank_rows
 from chartsweep.operators.updates import conform
@@ -78,6 +85,7 @@ class _Position:
     pending: int
     any_audit: bool
     any_archive: bool
+    span: Span
     deleted: int = 0
     judged_on: int | None = None
 
@@ -177,11 +185,21 @@ class Purge:
         work = work.select(self.cascade.key, *settings).observe(
             observation,
             F.count("*").alias("total"),
-            (F.count_if("with_audit") > 0).alias("any_audit"),
-            (F.count_if(F.col("mode") == ARCHIVE.name) > 0).alias("any_archive"),
+            F.count_if("with_audit").alias("audited"),
+            F.count_if(F.col("mode") == ARCHIVE.name).alias("archived"),
+            F.min(self.cascade.key).alias("smallest"),
+            F.max(self.cascade.key).alias("largest"),
         )
         edits = [self.store.stage(PENDING, work, replacing=base.files(PENDING))]
-        position = _Position(options, pending=observation.get["total"], **observation.get)
+        measured = observation.get
+        position = _Position(
+            options,
+            total=measured["total"],
+            pending=measured["total"],
+            any_audit=measured["audited"] > 0,
+            any_archive=measured["archived"] > 0,
+            span=span_of(measured["smallest"], measured["largest"]),
+        )
         if options.keep_removed:
             # Root rows are saved now, while they still have their own status.
             root, listed = self.cascade.root, edits[0].written
@@ -310,7 +328,9 @@ class _Attempt:
         audit_keys = None
         if self._position.any_audit:
             audit_keys = self._work.where("with_audit").select(self._cascade.key)
-        doomed = self._cascade.doomed(name, judged, self._keys, audit_keys, self._pins.pin)
+        doomed = self._cascade.doomed(
+            name, judged, self._keys, audit_keys, span=self._position.span, pin=self._pins.pin
+        )
         if not doomed:
             return []
         saved = []

@@ -37,7 +37,7 @@ def restore(store: TableStore, cascade: Cascade, keys: DataFrame) -> Snapshot:
 
     def move_back(name: str) -> list[Edit]:
         saved = saved_name(name)
-        doomed = cascade.doomed(name, whole, purged, audited, pin)
+        doomed = cascade.doomed(name, whole, purged, audited, pin=pin)
         return [
             store.stage(name, reduce(drop_matching, doomed, base[saved])),
             store.stage(saved, keep_matching_any(base[saved], doomed), base.files(saved)),

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -12,17 +12,29 @@ from chartsweep.operators.joins import union_all
 from chartsweep.sources.tables import Tables
 
 
-def table_totals(tables: Tables, names: Iterable[str], **others: Tables) -> DataFrame:
+def table_totals(tables: Tables, names: Collection[str], **others: Tables) -> DataFrame:
     """Per ``table_name``, its ``row_count`` and ``id_sum``, the sum of its first column.
 
     A count alone would not show that the wrong rows went. Each of ``others`` adds a column with
     the row count of its table of that name, 0 if it has none.
     """
-    return union_all(_totals(name, tables[name], others) for name in names)
+    counted = {"row_count": tables, **others}
+    parts = [
+        _labelled(source[name], name, column)
+        for column, source in counted.items()
+        for name in names
+        if source is tables or name in source
+    ]
+    # One uncounted row per table keeps an empty table in the result.
+    each_name = F.explode(F.lit(list(names))).alias("table_name")
+    listed = parts[0].sparkSession.range(0, 1, numPartitions=1).select(each_name)
+    counts = (F.expr(f"count_if(counts_as = '{column}') AS {column}") for column in counted)
+    id_sum = F.expr("coalesce(sum(CAST(id AS decimal(38,0))), 0) AS id_sum")
+    return union_all([*parts, listed]).groupBy("table_name").agg(*counts, id_sum)
 
 
 def change_summary(
-    before: Tables, after: Tables, names: Iterable[str], **others: Tables
+    before: Tables, after: Tables, names: Collection[str], **others: Tables
 ) -> DataFrame:
     """Per ``table_name``: ``rows_deleted``, ``rows_after``, ``id_sum`` and counts of ``others``."""
     return table_totals(after, names, rows_before=before, **others).select(
@@ -34,18 +46,10 @@ def change_summary(
     )
 
 
-def _totals(name: str, rows: DataFrame, others: dict[str, Tables]) -> DataFrame:
-    parts = [rows.select(F.lit(0).alias("part"), _first_id(rows).alias("id"))]
-    totals = ["count_if(part = 0) AS row_count"]
-    for place, (column, tables) in enumerate(others.items(), start=1):
-        totals.append(f"count_if(part = {place}) AS {column}")
-        if name in tables:
-            parts.append(tables[name].selectExpr(f"{place} AS part"))
-    totals.append("coalesce(sum(CAST(id AS decimal(38,0))), 0) AS id_sum")
-    return union_all(parts).selectExpr(*totals).select(F.lit(name).alias("table_name"), "*")
-
-
-def _first_id(rows: DataFrame) -> Column:
-    """The first column as a number; keys of other types are hashed."""
-    is_number = isinstance(rows.schema[0].dataType, IntegralType)
-    return rows[0].cast("bigint") if is_number else F.xxhash64(rows[0])
+def _labelled(rows: DataFrame, name: str, counts_as: str) -> DataFrame:
+    """The rows reduced to what is totalled. A first column that is no number is hashed."""
+    first = rows.schema[0]
+    as_number = "bigint" if isinstance(first.dataType, IntegralType) else "xxhash64"
+    value = f"{as_number}(`{first.name}`)" if counts_as == "row_count" else "bigint(NULL)"
+    labels = f"{name!r} AS table_name", f"{counts_as!r} AS counts_as"
+    return rows.selectExpr(*labels, f"{value} AS id")

@@ -15,6 +15,7 @@ from chartsweep.operators.ranges import runs_as_ranges
 from chartsweep.purge.footprint import document_rows
 from chartsweep.purge.options import DEFAULT_BATCH_SIZE
 from chartsweep.queries.common import discharged_before, document_ids, expired_ids, working_store
+from chartsweep.sources import files
 from chartsweep.sources.database import open_database
 from chartsweep.sources.scratch import scratch_path
 from chartsweep.sources.tables import only
@@ -50,10 +51,10 @@ def materialize_keys(spark: SparkSession, location: str) -> DataFrame:
     tables = open_database(spark, location)
     store = working_store(spark, tables, "archive_log")
     base = store.snapshot()
-    log = base["archive_log"]
-    frozen = keys.materialize_keys(waiting_ids(log), scratch_path(spark, "work-list"))
+    log, path = base["archive_log"], scratch_path(spark, "work-list")
+    schema = keys.materialize_keys(waiting_ids(log), path).schema
     store.replace(base, {"archive_log": log.where("deleted_date IS NOT NULL")})
-    return frozen
+    return spark.read.schema(schema).parquet(files.literal(path))
 
 
 def drain_keys(spark: SparkSession, location: str) -> DataFrame:

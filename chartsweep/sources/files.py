@@ -11,6 +11,10 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# The end of a path inside a table's folder: partition folders, then a file that Spark has named
+# or that lies in a folder called <table>.parquet.
+_PART_OF_TABLE = re.compile(r"(/[^/=]+=[^/]*)*/part-[^/]*$|(?<=\.parquet)(/[^/=]+=[^/]*)*/[^/]+$")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -39,6 +43,12 @@ def input_files(rows: DataFrame) -> tuple[str, ...]:
     return tuple(sorted(map(from_uri, rows.inputFiles())))
 
 
+def input_locations(tables: Iterable[DataFrame]) -> set[str]:
+    """The tables that are read: the folders of those that have parts, else the single files."""
+    paths = (path for rows in tables for path in input_files(rows))
+    return {_PART_OF_TABLE.sub("", path) for path in paths}
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)

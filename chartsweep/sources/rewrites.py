@@ -1,7 +1,8 @@
 """Row-level changes to stored tables that rewrite only the files holding an affected row.
 
 Ids rise with time and rows are stored as they arrive, so most purges touch few files. Finding
-those reads only the key columns; all other files pass into the next version as they are.
+those reads only the key columns, and only in the row groups whose statistics overlap the keys.
+All other files pass into the next version as they are.
 """
 
 from __future__ import annotations
@@ -12,19 +13,25 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import drop_matching, keep_matching, union_all
+from chartsweep.operators.joins import drop_matching, keep_matching, span_of, union_all, within
 from chartsweep.sources import files
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
 
 def files_holding(scan: DataFrame, key_sets: Sequence[DataFrame]) -> tuple[str, ...]:
     """The files of ``scan`` with a row that matches a key set. One name per file is collected."""
-    path = F.col("_metadata.file_path").alias("_file")
-    matches = (keep_matching(scan.select(*keys.columns, path), keys) for keys in key_sets)
-    found = union_all(rows.select("_file") for rows in matches).distinct().collect()
+    found = union_all(_files_of_matches(scan, keys) for keys in key_sets).distinct().collect()
     return tuple(sorted(files.from_uri(row["_file"]) for row in found))
 
 
+def _files_of_matches(scan: DataFrame, keys: DataFrame) -> DataFrame:
+    leading = F.col(keys.columns[0])
+    smallest, largest = keys.agg(F.min(leading), F.max(leading)).first()
+    near = within(scan, keys.columns[0], span_of(smallest, largest))
+    located = near.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
+    return keep_matching(located, keys).select("_file")
+
+
 def touched_files(base: Snapshot, table: str, key_sets: Sequence[DataFrame]) -> tuple[str, ...]:
     """The files of ``table`` to rewrite. A table of one file is not searched first."""
     paths = base.files(table)

@@ -67,15 +67,8 @@ def write_tables(tables: Tables, location: str) -> dict[str, str]:
     in it once all tables are complete.
     """
     spark = next(iter(tables.values())).sparkSession
-    read = {_table_of(path) for rows in tables.values() for path in files.input_files(rows)}
-    files.require_fresh(spark, location, read)
+    files.require_fresh(spark, location, files.input_locations(tables.values()))
     paths = {name: table_path(location, name) for name in tables}
     run_all(spark, [partial(tables[name].write.parquet, path) for name, path in paths.items()])
     files.write_text(spark, f"{location}/_SUCCESS", "")
     return paths
-
-
-def _table_of(path: str) -> str:
-    """The table that a data file belongs to: its ``.parquet`` folder, or else the file itself."""
-    folder, suffix, _ = path.rpartition(f"{_SUFFIX}/")
-    return folder + suffix if suffix else path

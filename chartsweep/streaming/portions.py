@@ -17,10 +17,13 @@ from chartsweep.operators.joins import drop_matching, keep_matching, key_set
 from chartsweep.sources import files
 from chartsweep.sources.rewrites import touched_files
 from chartsweep.sources.scratch import pin, scratch_scope
-from chartsweep.sources.store import Edit, Snapshot, TableStore
+from chartsweep.sources.store import Edit, PublishConflict, Snapshot, TableStore
 
 StagePortion = Callable[[DataFrame, Snapshot], Sequence[Edit]]
 
+# How often a portion is staged afresh when other jobs keep changing what it was based on.
+_ATTEMPTS = 5
+
 
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_portion: int | None = None
@@ -43,10 +46,16 @@ def start_stream(
     note = f"stream {name}"
 
     def apply(portion: DataFrame, number: int) -> None:
-        base = store.snapshot()
-        if number > base.notes.get(note, -1):
-            with scratch_scope(store.spark):
-                store.publish(base, stage(portion, base), {note: number})
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            base = store.snapshot()
+            if number <= base.notes.get(note, -1):
+                return
+            try:
+                with scratch_scope(store.spark):
+                    store.publish(base, stage(portion, base), {note: number})
+            except PublishConflict:
+                if not attempts_left:
+                    raise
 
     return (
         rows.writeStream.foreachBatch(apply)

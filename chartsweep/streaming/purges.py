@@ -70,8 +70,9 @@ def stream_late_row_filter(
 ) -> StreamingQuery:
     """Append arriving child rows to ``table``, unless their document is purged or being purged.
 
-    Each portion is judged on the store's current version. The barred ids are found first, from
-    the id column alone; they are few, so the wide rows reach their table without a shuffle.
+    Each portion is judged on the store's current version, and judged again if a purge overtakes
+    it. The barred ids are found first, from the id column alone; they are few, so the wide rows
+    reach their table without a shuffle.
     """
 
     def stage(portion: DataFrame, base: Snapshot) -> list[Edit]:
@@ -81,7 +82,8 @@ def stream_late_row_filter(
         held = look_up(portion, barred, "doc_id", how="inner").unionByName(without_id)
         loaded = drop_matching(portion.where(has_id), barred.select("doc_id"))
         targets = ((table, loaded), (quarantine_name(table), held))
-        return run_all(store.spark, [partial(store.stage, *target) for target in targets])
+        edits = run_all(store.spark, [partial(store.stage, *target) for target in targets])
+        return [*edits, base.relying_on("doc_master")]
 
     return start_stream(rows, store, f"{table}_arrivals", stage, every)
 

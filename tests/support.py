@@ -109,11 +109,9 @@ def configured(spark, settings):
             spark.conf.set(name, value)
 
 
-def final_plan(rows):
-    """The physical plan as adaptive execution has left it after running ``rows``."""
-    rows.collect()
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return plan.split("== Initial Plan ==")[0]
+def plan_of(rows):
+    """The physical plan; once ``rows`` were collected, as adaptive execution has left it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def local(path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 from importlib import import_module
 
@@ -9,7 +10,7 @@ import pytest
 
 from chartsweep.queries.catalog import QUERIES
 from chartsweep.session import run_all
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 # These have no exact result; test_estimates checks them against their error bounds.
 ESTIMATES = {
@@ -27,7 +28,9 @@ def test_query_matches_its_sql(spark, data_dir, awkward_database, empty_database
     sql = getattr(import_module(f"{query.__module__}_sql"), name.upper())
 
     def check(database):
-        assert_matches_sql(query(spark, database), database, sql)
+        rows = query(spark, database)
+        assert_matches_sql(rows, database, sql)
+        assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(rows))
 
     databases = (str(data_dir / "sf0.01"), awkward_database, empty_database)
     run_all(spark, [partial(check, database) for database in databases])

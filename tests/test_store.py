@@ -53,6 +53,7 @@ def test_a_write_that_fails_publishes_nothing(spark, store):
         store.replace(base, {"t": base["t"].limit(1), "u": failing})
     current = TableStore(spark, store.root).snapshot()
     assert (current.version, current["t"].count()) == (0, 6)
+    assert [local(path).parts[-3] for path in store.unpublished_files()] == ["t"]
 
 
 def test_writers_that_race_lose_no_rows(spark, store):
@@ -112,6 +113,12 @@ def test_an_output_may_neither_exist_nor_lie_in_an_input(spark, store, folder, o
     assert scan_table(spark, f"{folder}/db", "t").count() == 6
 
 
+def test_an_output_may_not_lie_in_a_folder_that_spark_wrote(spark, tmp_path):
+    spark.range(4).selectExpr("id", "id % 2 AS odd").write.parquet(f"{tmp_path}/t", None, "odd")
+    with pytest.raises(ValueError, match="overlaps"):
+        write_tables({"t": spark.read.parquet(f"{tmp_path}/t")}, f"{tmp_path}/t/copy")
+
+
 def test_a_plain_database_and_a_store_open_alike(spark, store, folder):
     write_tables(store.snapshot(), f"{folder}/copy")
     for location in (store.root, f"{folder}/copy"):
