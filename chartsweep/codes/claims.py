@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartsweep.codes.lookup import CODE, active_codes, validity_timeline, wording_timeline
 from chartsweep.operators.asof import join_asof
-from chartsweep.operators.joins import keep_matching, key_set, look_up, union_all
+from chartsweep.operators.joins import detached, keep_matching, key_set, look_up, union_all
 
 
 def dated_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
@@ -39,30 +39,22 @@ def claim_edits(documents: DataFrame, lines: DataFrame, codes: DataFrame) -> Dat
     claims = documents.where("discharge_date IS NOT NULL").select("doc_id", "discharge_date")
     dated = look_up(lines, claims, "doc_id", how="inner")
     is_bad = F.col("verdict") != "valid"
-    # One number orders lines by seq_no, nulls last, then id; a struct would force a sort.
-    place = F.expr(f"decimal(coalesce(seq_no, {2**31})) * {2**64} + icd_code_id")
-    # Good lines collapse into one row per claim, so only distinct bad codes are ever gathered.
-    kinds = (
+    main_is_bad = F.min_by(is_bad, F.struct(F.isnull("seq_no"), "seq_no", "icd_code_id"))
+    outcome = F.when(main_is_bad, "bad_main").when(F.bool_or(is_bad), "bad_other")
+    judged = (
         validate_codes_asof(dated, codes, "discharge_date")
-        .groupBy("doc_id", is_bad.alias("is_bad"), F.when(is_bad, F.col(CODE)).alias("bad_code"))
-        .agg(F.count("*").alias("lines"), F.min(place).alias("place"))
-    )
-    outcome = (
-        F.when(F.count("lines") == 0, "uncoded")
-        .when(F.min_by("is_bad", "place"), "bad_main")
-        .when(F.bool_or("is_bad"), "bad_other")
-        .otherwise("accepted")
-    )
-    return (
-        union_all([kinds, claims.select("doc_id")])
-        .groupBy("doc_id")
+        .groupBy(detached("doc_id"))
         .agg(
-            F.expr("coalesce(sum(lines), 0) AS claim_lines"),
-            F.expr("sum(if(is_bad, lines, 0)) AS bad_lines"),
-            F.sort_array(F.collect_list("bad_code")).alias("bad_codes"),
-            outcome.alias("outcome"),
+            F.count("*").alias("claim_lines"),
+            F.count_if(is_bad).alias("bad_lines"),
+            # Only a claim's distinct bad codes are gathered, which is what the result lists.
+            F.sort_array(F.collect_set(F.when(is_bad, F.col(CODE)))).alias("bad_codes"),
+            outcome.otherwise("accepted").alias("outcome"),
         )
     )
+    uncoded = {"claim_lines": 0, "bad_lines": 0, "outcome": "uncoded"}
+    edited = claims.select("doc_id").join(judged, "doc_id", "left").fillna(uncoded)
+    return edited.withColumn("bad_codes", F.coalesce("bad_codes", F.array()))
 
 
 def release_impact(
@@ -103,11 +95,14 @@ def usage_rollup(codes: DataFrame, lines: DataFrame) -> DataFrame:
             F.sum("count").alias("claim_lines"),
         )
     )
+    # Neighbouring documents share one 64-bit word, so far fewer rows are shuffled to count them.
     by_document = (
         keep_matching(lines, active)
         .selectExpr(CODE, "doc_id", widths)
-        .groupBy(*group)
-        .agg(F.count_distinct("doc_id").alias("documents"))
+        .groupBy(*group, F.shiftright("doc_id", 6))
+        .agg(F.expr("bit_or(shiftleft(1L, int(doc_id & 63))) AS present"))
+        .groupBy("width", "prefix")
+        .agg(F.sum(F.bit_count("present")).alias("documents"))
     )
     overall = codes.sparkSession.range(1).selectExpr("0 AS width", "'' AS prefix")
     grain = "CASE width WHEN 3 THEN 'category' WHEN 1 THEN 'chapter' ELSE 'all' END AS grain"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chartsweep.operators.asof import BEGINNING, FOREVER, SINCE
 from chartsweep.operators.joins import key_set, look_up
 from chartsweep.operators.ranges import HI, LO, cover
+from chartsweep.sources.scratch import pin
 
 CODE = "diagnosis_code"
 
@@ -67,21 +68,20 @@ def validity_timeline(codes: DataFrame) -> DataFrame:
 def wording_timeline(codes: DataFrame) -> DataFrame:
     """For ``join_asof``: per code, the ``start_date`` and ``description`` that apply over time.
 
-    The winner among overlapping rows can change only where a period starts or ends, so it is
-    worked out for those days alone.
+    The winner among overlapping rows can change only where a period starts or ends. So those
+    days are numbered, and each period competes for the range of numbers that it spans.
     """
     periods = _periods(codes).where("starts IS NOT NULL")
     days = key_set(periods, CODE, F.explode(F.array("starts", "ends")).alias(SINCE))
+    in_order = Window.partitionBy(CODE).orderBy(SINCE)
+    days = pin(days.withColumn("step", F.row_number().over(in_order)))
+    for day, bound, step in (("starts", LO, "step"), ("ends", HI, "step - 1")):
+        steps = days.selectExpr(CODE, f"{SINCE} AS {day}", f"{step} AS {bound}")
+        periods = look_up(periods, steps, CODE, day)
+    ranges = periods.select(CODE, LO, HI, _wording().alias("wording"))
     days = days.where(F.col(SINCE) < FOREVER)
-    last_days = days.groupBy(CODE).agg(F.max(SINCE).alias("last_day"))
-    ranges = look_up(periods, last_days, CODE).select(
-        CODE,
-        F.col("starts").alias(LO),
-        F.least(F.col("ends") - 1, "last_day").alias(HI),
-        _wording().alias("wording"),
-    )
-    winners = cover(days, SINCE, ranges, [F.max("wording").alias("wording")], by=[CODE])
-    return days.join(winners, [CODE, SINCE], "left").select(CODE, SINCE, "wording.*")
+    winners = cover(days, "step", ranges, [F.max("wording").alias("wording")], by=[CODE])
+    return days.join(winners, [CODE, "step"], "left").select(CODE, SINCE, "wording.*")
 
 
 def period_conflicts(codes: DataFrame) -> DataFrame:

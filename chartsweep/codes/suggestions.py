@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chartsweep.codes.changes import unreleased
 from chartsweep.codes.lookup import CODE, active_codes
 from chartsweep.functions.text import ascii_upper
-from chartsweep.operators.joins import key_set, look_up
+from chartsweep.operators.joins import key_set, look_up, spread
 
 
 def suggest_codes(lines: DataFrame, codes: DataFrame) -> DataFrame:
@@ -22,12 +22,13 @@ def suggest_codes(lines: DataFrame, codes: DataFrame) -> DataFrame:
     bare = ascii_upper(F.regexp_replace(CODE, "[^A-Za-z0-9]", ""))
     active = key_set(active_codes(codes), CODE).withColumn("bare", bare)
     used = lines.dropna(subset=[CODE]).groupBy(CODE).agg(F.count("*").alias("claim_lines"))
-    unknown = unreleased(used, codes).withColumn("bare", bare)
+    unknown = spread(unreleased(used, codes), CODE).withColumn("bare", bare)
 
     # A leading minus marks an active form that has lost a character.
     offered = f"concat(array(bare), {_variants('?')}, {_variants('', prefix='-')})"
     offers = (
-        active.selectExpr(CODE, f"explode({offered}) AS variant")
+        spread(active, CODE)
+        .selectExpr(CODE, f"explode({offered}) AS variant")
         .groupBy("variant")
         .agg(F.min(CODE).alias("candidate"), F.count("*").alias("candidates"))
     )

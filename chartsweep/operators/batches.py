@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import look_up
+from chartsweep.operators.joins import look_up, spread
 from chartsweep.operators.ordering import rank_rows, running_totals
 from chartsweep.operators.ranges import HI, LO, POINT, sweep
 from chartsweep.sources.scratch import pin
@@ -81,11 +81,5 @@ def _each_batch(ranges: DataFrame, size: str) -> DataFrame:
     last = f"(total - 1) div {size}"
     chunks = f"explode(sequence(0L, {last}, {_BATCHES_PER_CHUNK}L))"
     batches = f"explode(sequence(_chunk, least(_chunk + {_BATCHES_PER_CHUNK - 1}, {last})))"
-    # An explicit number, since the chunks are so small that Spark would merge their partitions.
-    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        ranges.withColumn("_chunk", F.expr(chunks))
-        .repartition(tasks, *ranges.columns, "_chunk")
-        .withColumn("batch_no", F.expr(batches))
-        .drop("_chunk")
-    )
+    chunked = spread(ranges.withColumn("_chunk", F.expr(chunks)), *ranges.columns, "_chunk")
+    return chunked.withColumn("batch_no", F.expr(batches)).drop("_chunk")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartsweep.operators.joins import drop_matching, flag_matching, look_up, union_all
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two id columns, and direction is ignored. This is randomised contraction
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): every node
-    merges into the neighbour with the lowest hash, until no edge is left.
+    merges into a nearby node with a low hash, until no edge is left.
     """
     edges = edges.toDF("a", "b")
     merges = []
@@ -51,18 +51,21 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Per ``node``, as its ``label``, where two moves to the lowest-hashed neighbour lead."""
+    """Per ``node``, as its ``label``, the lower of its lowest neighbour and that one's lowest.
 
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+    Looking two steps ahead gives all the members of a star one label, whatever its centre's hash.
+    """
+
+    def priority(node: str) -> str:
+        return f"xxhash64({seed}, {node})"
 
-    lower = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    targets = (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("label"))
+    lowest = (
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         .groupBy("node")
-        .agg(F.min_by("label", priority("label")).alias("label"))
+        .agg(F.expr(f"min_by(neighbour, {priority('neighbour')}) AS near"))
     )
-    return pin(_relabel(targets, "label", targets))
+    label = f"if({priority('near')} < {priority('far')}, near, far) AS label"
+    return pin(look_up(lowest, lowest.toDF("near", "far"), "near").selectExpr("node", label))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

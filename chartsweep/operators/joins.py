@@ -80,6 +80,12 @@ def within(rows: DataFrame, column: str, span: Span) -> DataFrame:
     return rows.where(f"`{column}` >= {span[0]} AND `{column}` <= {span[1]}") if span else rows
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal out rows that are about to multiply, which Spark would merge as too few for a task."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, F.xxhash64(*columns))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, matched by column name; a column that a part lacks is null there."""
     parts = list(parts)

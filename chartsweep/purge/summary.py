@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -20,17 +20,17 @@ def table_totals(tables: Tables, names: Collection[str], **others: Tables) -> Da
     """
     counted = {"row_count": tables, **others}
     parts = [
-        _labelled(source[name], name, column)
-        for column, source in counted.items()
-        for name in names
-        if source is tables or name in source
+        _labelled(source[name], number, place)
+        for place, source in enumerate(counted.values())
+        for number, name in enumerate(names)
+        if place == 0 or name in source
     ]
     # One uncounted row per table keeps an empty table in the result.
-    each_name = F.explode(F.lit(list(names))).alias("table_name")
-    listed = parts[0].sparkSession.range(0, 1, numPartitions=1).select(each_name)
-    counts = (F.expr(f"count_if(counts_as = '{column}') AS {column}") for column in counted)
-    id_sum = F.expr("coalesce(sum(CAST(id AS decimal(38,0))), 0) AS id_sum")
-    return union_all([*parts, listed]).groupBy("table_name").agg(*counts, id_sum)
+    listed = parts[0].sparkSession.range(0, len(names), numPartitions=1).toDF("number")
+    counts = (F.expr(f"count_if(place = {place}) AS {name}") for place, name in enumerate(counted))
+    totals = union_all([*parts, listed]).groupBy("number").agg(*counts, _exact_sum("id", "id_sum"))
+    table_name = F.lit(list(names))[F.col("number")].alias("table_name")
+    return totals.select(table_name, *counted, "id_sum")
 
 
 def change_summary(
@@ -46,10 +46,17 @@ def change_summary(
     )
 
 
-def _labelled(rows: DataFrame, name: str, counts_as: str) -> DataFrame:
+def _labelled(rows: DataFrame, number: int, place: int) -> DataFrame:
     """The rows reduced to what is totalled. A first column that is no number is hashed."""
     first = rows.schema[0]
     as_number = "bigint" if isinstance(first.dataType, IntegralType) else "xxhash64"
-    value = f"{as_number}(`{first.name}`)" if counts_as == "row_count" else "bigint(NULL)"
-    labels = f"{name!r} AS table_name", f"{counts_as!r} AS counts_as"
-    return rows.selectExpr(*labels, f"{value} AS id")
+    value = f"{as_number}(`{first.name}`)" if place == 0 else "bigint(NULL)"
+    return rows.selectExpr(f"{number}L AS number", f"{place} AS place", f"{value} AS id")
+
+
+def _exact_sum(column: str, name: str) -> Column:
+    """A sum of 64-bit values as a decimal, added 16 bits at a time since decimals add slowly."""
+    digits = {shift: f"shiftright({column}, {shift}) & 65535" for shift in (0, 16, 32)}
+    digits[48] = f"shiftright({column}, 48)"
+    terms = (f"CAST(sum({digits[shift]}) AS decimal(19,0)) * {2**shift}BD" for shift in digits)
+    return F.expr(f"CAST(coalesce({' + '.join(terms)}, 0) AS decimal(38,0)) AS {name}")

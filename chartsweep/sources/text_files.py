@@ -18,6 +18,9 @@ from chartsweep.sources import files
 
 _FOLDER_PREFIX = "file_name="
 
+# What Spark calls the folder of an empty name.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_lines(lines: DataFrame, path: str, order: str | None = None) -> None:
     """Write ``line_text`` as one text in a new folder, sorted by the column ``order`` if given."""
@@ -43,11 +46,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def file_names(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """The names of the text files at ``paths``, empty ones included; no name may occur twice."""
-    names = [
-        name
-        for path in paths
-        for name in {_folder_name(part) or part.rpartition("/")[2] for part in _parts(spark, path)}
-    ]
+    names = [name for path in paths for name in set(map(_file_name, _parts(spark, path)))]
     if len(set(names)) < len(names):
         raise ValueError(f"Text files must have distinct names, but these are {sorted(names)}")
     return sorted(names)
@@ -57,11 +56,11 @@ def _parts(spark: SparkSession, path: str) -> tuple[str, ...]:
     return files.input_files(spark.read.text(files.literal(path)))
 
 
-def _folder_name(part: str) -> str | None:
-    folder = part.rsplit("/", 2)[1]
+def _file_name(part: str) -> str:
+    _, folder, own_name = part.rsplit("/", 2)
     if not folder.startswith(_FOLDER_PREFIX):
-        return None
-    return unquote(folder.removeprefix(_FOLDER_PREFIX))
+        return own_name
+    return unquote(folder.removeprefix(_FOLDER_PREFIX).removeprefix(_NO_NAME))
 
 
 def _read_path(spark: SparkSession, path: str, place: int) -> DataFrame:
@@ -69,7 +68,8 @@ def _read_path(spark: SparkSession, path: str, place: int) -> DataFrame:
     if "file_name" in lines.columns:
         # Declared, because Spark would take a name like 007 for a number.
         reader = spark.read.schema("value string, file_name string")
-        lines, name = reader.text(files.literal(path), lineSep="\n"), F.col("file_name")
+        lines = reader.text(files.literal(path), lineSep="\n")
+        name = F.coalesce("file_name", F.lit(""))
     else:
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     line_id = F.struct(

@@ -129,7 +129,7 @@ def awkward(seed):
         for request in unique_ids(70)
     ]
     lines = [("notice", f"notice {rng.randrange(9)}.txt", notice_line()) for _ in range(70)]
-    for name in ("007", "codes+more 100%.txt", "a/b=c"):
+    for name in ("007", "codes+more 100%.txt", "a/b=c", ""):
         lines += [("descriptions", name, description_line()) for _ in range(16)]
     lines += [("descriptions", "rejects only", "no pipe"), ("other", "x", "A00 elsewhere")]
     case_sets = ("urgent-2021", " URGENT-2021 ", "urgent-2021\t", "imaging-2019", "IMAGING-2019")

@@ -81,3 +81,10 @@ def test_a_long_chain_is_clustered_in_few_passes(spark, passes):
     found = graph.connected_components(frame(spark, EDGES, list(pairwise(range(2000)))))
     assert bag(found) == Counter((node, 0, 2000) for node in range(2000))
     assert len(passes) <= 13
+
+
+def test_stars_collapse_at_once(spark, passes):
+    stars = frame(spark, EDGES, [(node % 5, node) for node in range(5000)])
+    found = graph.connected_components(stars)
+    assert bag(found) == Counter((node, node % 5, 1000) for node in range(5000))
+    assert len(passes) == 2
