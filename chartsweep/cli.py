@@ -15,10 +15,11 @@ from chartsweep.codes import changes, descriptions, notices, release
 from chartsweep.integrity import archive, orphans
 from chartsweep.plans.cascade import Cascade
 from chartsweep.plans.documents import DOCUMENTS
-from chartsweep.purge.job import Purge, UnfinishedPurge
+from chartsweep.purge.job import Purge
 from chartsweep.purge.options import DEFAULT_BATCH_SIZE, MODES, NORMAL, PurgeOptions
 from chartsweep.purge.queue import run_queue
 from chartsweep.purge.restore import restore
+from chartsweep.purge.state import PurgeState, UnfinishedPurge
 from chartsweep.purge.summary import change_summary, table_totals
 from chartsweep.queries.catalog import QUERIES
 from chartsweep.session import build_session
@@ -66,9 +67,10 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:
-    """Show the current version, the position of unfinished jobs and each table's totals."""
+    """Show the current version, how many keys await their purge, and each table's totals."""
     current = TableStore(spark, args.store).snapshot()
-    print(f"Version {current.version}; notes: {current.notes}")
+    state = PurgeState.of(current)
+    print(f"Version {current.version}, with {state.pending if state else 0} pending key(s)")
     _show(table_totals(current, current))
 
 
@@ -106,8 +108,11 @@ def _purge_queue(spark: SparkSession, args: Namespace) -> None:
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
-    """Finish a purge that broke off."""
-    _show(_purge(spark, args).resume(args.limit).summary())
+    """Finish a purge that broke off, by the rules and options it was started with."""
+    if state := PurgeState.of(TableStore(spark, args.store).snapshot()):
+        _show(_purge(spark, args, state.cascade).resume(args.limit).summary())
+    else:
+        print("No purge is pending")
 
 
 def _restore(spark: SparkSession, args: Namespace) -> None:
@@ -186,9 +191,9 @@ def _cascade(args: Namespace) -> Cascade:
     return Cascade.from_json(args.rules.read_text("utf-8")) if args.rules else DOCUMENTS
 
 
-def _purge(spark: SparkSession, args: Namespace) -> Purge:
-    store = TableStore(spark, args.store)
-    return Purge(store, _cascade(args), clock=lambda: args.now or datetime.now(), report=print)
+def _purge(spark: SparkSession, args: Namespace, cascade: Cascade | None = None) -> Purge:
+    store, cascade = TableStore(spark, args.store), cascade or _cascade(args)
+    return Purge(store, cascade, clock=lambda: args.now or datetime.now(), report=print)
 
 
 def _options(args: Namespace) -> PurgeOptions:
@@ -239,7 +244,7 @@ def _parser() -> ArgumentParser:
     command(_purge_keys, options)("keys", help="Parquet with one column of ids")
     command(_purge_marked, options)
     command(_purge_queue, clock, rules)("requests", help="Parquet with purge requests")
-    command(_resume, clock, rules)("--limit", type=int, help="only this many, the smallest first")
+    command(_resume, clock)("--limit", type=int, help="only this many, the smallest first")
     command(_restore, rules)("keys", help="Parquet with one column of ids")
     command(_sweep_orphans)
     command(_repair_stamps, clock)

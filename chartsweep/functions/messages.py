@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Message formats. Log monitors match on them, so the odd spacing is deliberate.
 RANGE_TOTAL = "Total number of documents in range (%s - %s) to delete:   %s "
+LIST_TOTAL = "Total number of documents to delete:   %s "
 PROGRESS = "CLEANED %s out of %s document(s) StartTime= %s"
 CLOSING = "CLEANED %s out of %s document(s) "
 FAILURE = "Error deleting MinDocID = %s - MaxDocID = %s.  Error message - %s"

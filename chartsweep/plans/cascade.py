@@ -51,7 +51,7 @@ class Cascade:
     def from_json(cls, text: str) -> Cascade:
         """Read a cascade in the form that ``to_json`` writes; defaults may be left out."""
         try:
-            declared = json.loads(text)
+            declared = dict(json.loads(text))
             rules = tuple(map(_read_rule, declared.pop("rules", ())))
             archive = declared.pop("archive", None)
             return cls(**declared, rules=rules, archive=archive and ArchiveLog(**archive))

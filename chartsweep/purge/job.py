@@ -2,7 +2,7 @@
 
 A purge publishes these versions of its store, and can be resumed from any of them:
 
-1. the work list, as the table ``purge_pending``;
+1. the work list, with the rules and the options;
 2. the root with the status mark on the listed keys;
 3. all tables without the purged rows, with the stamped archive log and the progress rows;
 4. the work list without the finished keys.
@@ -13,91 +13,37 @@ All batches go through a table together, so their number has no bearing on the c
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
-from itertools import chain, count
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chartsweep.functions import messages
-from chartsweep.functions.messages import format_message, render_message
-from chartsweep.functions.times import format_datetime, moment
-from chartsweep.operators.batches import assign_batches, batch_bounds, batch_progress
-from chartsweep.operators.joins import (
-    Span,
-    drop_matching,
-    keep_matching,
-    keep_matching_any,
-    key_set,
-    span_of,
-)
-from chartsweep.operators.keys import next_batch, select_key_range
-from chartsweep.operators.ordering import rank_rows
-from chartsweep.operators.updates import conform
+from chartsweep.functions.messages import render_message
+from chartsweep.operators.joins import drop_matching, keep_matching, key_set, span_of, within
+from chartsweep.operators.keys import select_key_range
 from chartsweep.plans.cascade import Cascade
-from chartsweep.purge.failures import FAILURE_LOG, failure_entry
-from chartsweep.purge.marks import stage_marks, stage_stamps
+from chartsweep.purge.attempt import Attempt
 from chartsweep.purge.options import ARCHIVE, MODES, PurgeOptions, marked_mode
+from chartsweep.purge.state import (
+    PurgeState,
+    UnfinishedPurge,
+    pending_name,
+    require_finished,
+    saved_name,
+)
 from chartsweep.purge.summary import change_summary
-from chartsweep.session import attempt_all, run_all
-from chartsweep.sources.rewrites import stage_delete
-from chartsweep.sources.scratch import SharedPins, scratch_scope
+from chartsweep.sources.scratch import scratch_scope
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
-PENDING = "purge_pending"
-PROGRESS = "purge_progress"
-
-_NOTE = "purge"
 _DEFAULTS = PurgeOptions()
 
 
-class UnfinishedPurge(RuntimeError):
-    """The store has pending keys; ``Purge.resume`` must finish them first."""
-
-
-def saved_name(table: str) -> str:
-    """The table that keeps the rows removed from ``table``."""
-    return f"{table}_removed"
-
-
-def require_finished(snapshot: Snapshot) -> None:
-    """Refuse to go on while a purge of this store is running or has broken off."""
-    if snapshot.notes.get(_NOTE):
-        raise UnfinishedPurge("An earlier purge still has pending keys; resume it first")
-
-
-@dataclass(frozen=True)
-class _Position:
-    """What a restart needs to know beside the work list; kept in the store's notes.
-
-    Between steps 3 and 4, ``deleted`` counts the pending keys whose rows are gone already, and
-    ``judged_on`` is the version in which those rows were looked for.
-    """
-
-    options: PurgeOptions
-    total: int
-    pending: int
-    any_audit: bool
-    any_archive: bool
-    span: Span
-    deleted: int = 0
-    judged_on: int | None = None
-
-    @classmethod
-    def of(cls, snapshot: Snapshot) -> _Position | None:
-        note = snapshot.notes.get(_NOTE)
-        return cls(**{**note, "options": PurgeOptions(**note["options"])}) if note else None
-
-    def as_notes(self) -> dict[str, Any]:
-        return {_NOTE: asdict(self) if self.pending else None}
-
-
 @dataclass(frozen=True)
 class PurgeResult:
     """The versions around a run, the keys it ``found`` pending and how many it ``cleaned``."""
@@ -115,8 +61,8 @@ class PurgeResult:
             return change_summary(self.before, self.after, self.cascade.tables)
         stamped = {}
         if self.cleaned:
-            key = self.cascade.key
-            done = drop_matching(self.before[PENDING], self.after[PENDING].select(key))
+            key, pending = self.cascade.key, pending_name(self.cascade)
+            done = drop_matching(self.before[pending], self.after[pending].select(key))
             keys = done.where(F.col("mode") == ARCHIVE.name).select(F.col(key).alias(archive.key))
             stamped[archive.table] = keep_matching(self.after[archive.table], keys)
         names = dict.fromkeys([*self.cascade.tables, archive.table])
@@ -141,8 +87,7 @@ class Purge:
 
     def purge_range(self, lo: Any, hi: Any, options: PurgeOptions = _DEFAULTS) -> PurgeResult:
         """Purge the root keys between inclusive bounds; null or reversed bounds purge nothing."""
-        keys = select_key_range(self._root(), self.cascade.key, lo, hi)
-        total = self.submit(keys, options)
+        total = self.submit(select_key_range(self._root(), self.cascade.key, lo, hi), options)
         self.report(render_message(messages.RANGE_TOTAL, lo, hi, total))
         return self._finish(options)
 
@@ -166,7 +111,7 @@ class Purge:
 
     def run(self, work: DataFrame, options: PurgeOptions = _DEFAULTS) -> PurgeResult:
         """Submit a work list and purge all of it."""
-        self.submit(work, options)
+        self.report(render_message(messages.LIST_TOTAL, self.submit(work, options)))
         return self._finish(options)
 
     def submit(self, work: DataFrame, options: PurgeOptions = _DEFAULTS) -> int:
@@ -176,41 +121,19 @@ class Purge:
         """
         base = self.store.snapshot()
         require_finished(base)
-        defaults = {"mode": options.mode, "with_audit": options.delete_audit == 1}
-        settings = (
-            name if name in work.columns else F.lit(value).alias(name)
-            for name, value in defaults.items()
-        )
-        observation = Observation()
-        work = work.select(self.cascade.key, *settings).observe(
-            observation,
-            F.count("*").alias("total"),
-            F.count_if("with_audit").alias("audited"),
-            F.count_if(F.col("mode") == ARCHIVE.name).alias("archived"),
-            F.min(self.cascade.key).alias("smallest"),
-            F.max(self.cascade.key).alias("largest"),
-        )
-        edits = [self.store.stage(PENDING, work, replacing=base.files(PENDING))]
-        measured = observation.get
-        position = _Position(
-            options,
-            total=measured["total"],
-            pending=measured["total"],
-            any_audit=measured["audited"] > 0,
-            any_archive=measured["archived"] > 0,
-            span=span_of(measured["smallest"], measured["largest"]),
-        )
+        listing, state = self._stage_work_list(base, work, options)
+        edits = [listing]
         if options.keep_removed:
             # Root rows are saved now, while they still have their own status.
-            root, listed = self.cascade.root, edits[0].written
-            rows = keep_matching(base[root], listed.select(self.cascade.key))
+            root, key = self.cascade.root, self.cascade.key
+            rows = keep_matching(within(base[root], key, state.span), listing.written.select(key))
             edits.append(self.store.stage(saved_name(root), rows))
-            edits.append(self.store.stage(saved_name(PENDING), listed))
-        self.store.publish(base, edits, position.as_notes())
-        return position.total
+            edits.append(self.store.stage(saved_name(listing.table), listing.written))
+        self.store.publish(base, edits, state.as_notes())
+        return state.total
 
     def resume(self, limit: int | None = None) -> PurgeResult:
-        """Purge the pending keys, or only the ``limit`` smallest, from stored state alone.
+        """Purge the pending keys, or only the ``limit`` smallest as a purge of their own.
 
         A failure is logged once and raised, and its keys stay pending. Tables that were finished
         by then are published if no unfinished table is judged on them.
@@ -218,171 +141,75 @@ class Purge:
         if limit is not None and limit < 0:
             raise ValueError(f"The limit must not be negative, but is {limit}")
         before = after = self.store.snapshot()
-        start = _Position.of(before)
+        start = PurgeState.of(before)
         if start is None:
             return PurgeResult(self.cascade, before, after, found=0, cleaned=0)
+        if start.cascade.to_json() != self.cascade.to_json():
+            raise UnfinishedPurge("The pending keys were listed for a purge by other rules")
         cleaned, goal = 0, start.pending if limit is None else min(start.pending, limit)
         while cleaned < goal:
-            position = _Position.of(after)
-            size = position.deleted or goal - cleaned
+            size = PurgeState.of(after).deleted or goal - cleaned
             with scratch_scope(self.store.spark):
-                after = _Attempt(self, after, position, size).run()
+                after = self._attempt(after, size)
             cleaned += size
         if start.options.messages == 1:
             done = start.total - start.pending + cleaned
             self.report(render_message(messages.CLOSING, done, start.total))
         return PurgeResult(self.cascade, before, after, start.pending, cleaned)
 
-    def _finish(self, options: PurgeOptions) -> PurgeResult:
-        result = self.resume()
-        if not result.found and options.messages == 1:
-            self.report(render_message(messages.CLOSING, 0, 0))
-        return result
-
-    def _root(self) -> DataFrame:
-        return self.store.snapshot()[self.cascade.root]
-
-
-class _Attempt:
-    """One go at the ``size`` smallest pending keys."""
-
-    def __init__(self, purge: Purge, before: Snapshot, position: _Position, size: int):
-        self._purge, self._store, self._cascade = purge, purge.store, purge.cascade
-        self._before, self._position, self._size = before, position, size
-        self._started = purge.clock()
-        self._work, self._rest = before[PENDING], None
-        if size < position.pending:
-            ranked = rank_rows(self._work, [self._cascade.key])
-            self._work = ranked.where(F.col("rank") < size).drop("rank")
-            self._rest = ranked.where(F.col("rank") >= size).drop("rank")
-        self._keys = self._work.select(self._cascade.key)
-        self._pins = SharedPins()
-        self._unpublished: dict[str, list[Edit]] = {}
+    def _stage_work_list(
+        self, base: Snapshot, work: DataFrame, options: PurgeOptions
+    ) -> tuple[Edit, PurgeState]:
+        key, name = self.cascade.key, pending_name(self.cascade)
+        key_type = base[self.cascade.root].select(key).schema[0].dataType
+        defaults = {"mode": options.mode, "with_audit": options.delete_audit == 1}
+        settings = (
+            setting if setting in work.columns else F.lit(value).alias(setting)
+            for setting, value in defaults.items()
+        )
+        observation = Observation()
+        work = work.select(F.col(key).cast(key_type), *settings).observe(
+            observation,
+            F.count("*").alias("total"),
+            F.count_if(F.isnotnull(key) & F.col("mode").isin(*MODES)).alias("sound"),
+            F.count_if("with_audit").alias("audited"),
+            F.count_if(F.col("mode") == ARCHIVE.name).alias("archived"),
+            F.min(key).alias("smallest"),
+            F.max(key).alias("largest"),
+        )
+        listing = self.store.stage(name, work, replacing=base.files(name))
+        measured = observation.get
+        if measured["sound"] < measured["total"]:
+            raise ValueError("The work list has a null key or an unknown mode")
+        return listing, PurgeState(
+            self.cascade,
+            options,
+            total=measured["total"],
+            pending=measured["total"],
+            any_audit=measured["audited"] > 0,
+            any_archive=measured["archived"] > 0,
+            span=span_of(measured["smallest"], measured["largest"]),
+        )
 
-    def run(self) -> Snapshot:
-        """Purge, and return the version in which the keys are off the work list."""
+    def _attempt(self, before: Snapshot, size: int) -> Snapshot:
+        attempt = Attempt(self.store, before, size, started=self.clock())
         try:
-            if self._position.deleted:
-                base = self._store.snapshot(self._position.judged_on)
-                later = map(self._store.snapshot, count(base.version + 1))
-                purged = next(version for version in later if _Position.of(version).deleted)
-            else:
-                base = self._publish_mark()
-                purged = self._publish_survivors(base)
-            return self._publish_finish(base, purged)
+            return attempt.run()
         except Exception as error:
+            # A second failure must not hide the first from the caller.
             try:
-                self._publish_failure(error)
+                row = attempt.log_failure(self.clock(), str(error))
+                self.report(render_message(messages.FAILURE, row.min_doc_id, row.max_doc_id, error))
+                attempt.keep_finished_tables()
             except Exception:
                 log.exception("The failure of the purge could not be recorded in full")
             raise
 
-    def _publish_mark(self) -> Snapshot:
-        base = self._before
-        if self._cascade.status is None:
-            return base
-        marks = stage_marks(self._store, base, self._cascade, self._work)
-        return self._store.publish(base, [marks])
-
-    def _publish_survivors(self, base: Snapshot) -> Snapshot:
-        *dependents, root = self._cascade.tables
-        logs = [self._stage_progress, partial(self._stage_stamps, base)]
-        deletes = [partial(self._stage_table, name, base, base) for name in dependents]
-        outcomes = attempt_all(self._store.spark, [*logs, *deletes])
-        self._unpublished = {
-            name: outcome.result()
-            for name, outcome in zip(dependents, outcomes[len(logs) :])
-            if outcome.exception() is None
-        }
-        edits = [edit for outcome in outcomes for edit in outcome.result()]
-        edits += self._stage_table(root, base, base)
-        position = replace(self._position, deleted=self._size, judged_on=base.version)
-        purged = self._store.publish(base, edits, position.as_notes())
-        self._unpublished = {}
-        return purged
-
-    def _publish_finish(self, base: Snapshot, purged: Snapshot) -> Snapshot:
-        """Take the keys off the work list, along with any rows that arrived for them meanwhile.
-
-        The version just before ``purged`` has both the arrivals and their parents, so that is
-        what they are judged on.
-        """
-        cascade, current = self._cascade, self._store.snapshot()
-        judged = self._store.snapshot(purged.version - 1)
-        grown = {name for name in base if judged.files(name) != base.files(name)}
-        late = [name for name in cascade.tables if grown & {name, *cascade.sources_of(name)}]
-        catch_ups = [partial(self._stage_table, name, judged, current) for name in late]
-        if cascade.archive and cascade.archive.table in grown:
-            catch_ups.append(partial(self._stage_stamps, current))
-        edits = list(chain.from_iterable(run_all(self._store.spark, catch_ups)))
-        if self._rest is None:
-            edits.append(Edit(PENDING, base.schema(PENDING), removed=base.files(PENDING)))
-        else:
-            edits.append(self._store.stage(PENDING, self._rest, replacing=base.files(PENDING)))
-        pending = self._position.pending - self._size
-        position = replace(self._position, pending=pending, deleted=0, judged_on=None)
-        return self._store.publish(purged, edits, position.as_notes())
-
-    def _stage_table(self, name: str, judged: Snapshot, target: Snapshot) -> list[Edit]:
-        """Stage ``target``'s table without the rows that the rules find when run on ``judged``."""
-        audit_keys = None
-        if self._position.any_audit:
-            audit_keys = self._work.where("with_audit").select(self._cascade.key)
-        doomed = self._cascade.doomed(
-            name, judged, self._keys, audit_keys, span=self._position.span, pin=self._pins.pin
-        )
-        if not doomed:
-            return []
-        saved = []
-        if self._position.options.keep_removed and name != self._cascade.root:
-            removed = keep_matching_any(target[name], doomed)
-            saved.append(self._store.stage(saved_name(name), removed))
-        return [*saved, stage_delete(self._store, target, name, doomed)]
-
-    def _stage_stamps(self, base: Snapshot) -> list[Edit]:
-        archive = self._cascade.archive
-        if archive is None or not self._position.any_archive:
-            return []
-        keys = self._work.where(F.col("mode") == ARCHIVE.name).select(self._cascade.key)
-        return [stage_stamps(self._store, base, archive, keys, self._started)]
-
-    def _stage_progress(self) -> list[Edit]:
-        """Progress is a table, since there can be as many batches as keys."""
-        position, options = self._position, self._position.options
-        if options.messages != 1:
-            return []
-        size = options.batch_size_in(MODES[options.mode])
-        bounds = batch_bounds(assign_batches(self._keys, size), self._cascade.key)
-        total, started = F.lit(position.total).cast("bigint"), moment(self._started)
-        message = format_message(messages.PROGRESS, F.col("done"), total, format_datetime(started))
-        rows = batch_progress(bounds, size, position.total - position.pending).withColumns(
-            {"total": total, "started_at": started, "message": message}
-        )
-        return [self._store.stage(PROGRESS, rows)]
-
-    def _publish_failure(self, error: Exception) -> None:
-        """Log the first pending batch as failed, and keep what can be kept of the work done."""
-        failed, base = self._purge.clock(), self._store.snapshot()
-        mode = MODES[self._work.orderBy(self._cascade.key).first()["mode"]]
-        keys = self._work.where(F.col("mode") == mode.name).select(self._cascade.key)
-        batch = next_batch(keys, self._position.options.batch_size_in(mode)).drop("place")
-        entry = failure_entry(batch, mode, self._started, failed, str(error))
-        if FAILURE_LOG in base:
-            entry = conform(entry, base.schema(FAILURE_LOG))
-        logged = self._store.stage(FAILURE_LOG, entry)
-        self._store.publish(base, [logged])
-        row = logged.written.first()
-        self._purge.report(render_message(messages.FAILURE, row.min_doc_id, row.max_doc_id, error))
-        if finished := _independent(self._cascade, self._unpublished):
-            self._store.publish(base, finished)
-
+    def _finish(self, options: PurgeOptions) -> PurgeResult:
+        result = self.resume()
+        if not result.found and options.messages == 1:
+            self.report(render_message(messages.CLOSING, 0, 0))
+        return result
 
-def _independent(cascade: Cascade, finished: Mapping[str, Sequence[Edit]]) -> list[Edit]:
-    """The edits of the finished tables on which no table that is still to do is judged."""
-    ready = set(finished)
-    while True:
-        waiting = (name for name in cascade.tables if name not in ready)
-        needed = ready.intersection(chain.from_iterable(map(cascade.sources_of, waiting)))
-        if not needed:
-            return [edit for name in sorted(ready) for edit in finished[name]]
-        ready -= needed
+    def _root(self) -> DataFrame:
+        return self.store.snapshot()[self.cascade.root]

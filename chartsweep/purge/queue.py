@@ -19,9 +19,10 @@ from chartsweep.purge.footprint import (
     membership_documents,
     membership_sizes,
 )
-from chartsweep.purge.job import Purge, PurgeResult, require_finished
+from chartsweep.purge.job import Purge, PurgeResult
 from chartsweep.purge.options import ARCHIVE, PurgeOptions
 from chartsweep.purge.requests import ACCEPTED, first_requests, refused, resolve_requests
+from chartsweep.purge.state import require_finished
 from chartsweep.session import run_all
 from chartsweep.sources.scratch import pin, scratch_scope
 from chartsweep.sources.store import Edit, Snapshot, TableStore

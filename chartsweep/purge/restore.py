@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from chartsweep.operators.joins import drop_matching, keep_matching_any
 from chartsweep.operators.keys import drain_keys
 from chartsweep.plans.cascade import Cascade
-from chartsweep.purge.job import PENDING, require_finished, saved_name
+from chartsweep.purge.state import pending_name, require_finished, saved_name
 from chartsweep.session import run_all
 from chartsweep.sources.scratch import pin, scratch_scope
 from chartsweep.sources.store import Edit, Snapshot, TableStore
@@ -21,11 +21,12 @@ def restore(store: TableStore, cascade: Cascade, keys: DataFrame) -> Snapshot:
 
     The cascade is judged again for the keys that stay purged, and the saved rows that it no
     longer reaches move back. So a row shared with a key that stays purged stays removed,
-    survivors are not rewritten, and restoring twice adds nothing. Archive stamps are not undone.
+    survivors are not rewritten, and restoring twice adds nothing. Archive stamps are not undone,
+    and keys that were purged without ``keep_removed`` hold no saved row back.
     """
     base = store.snapshot()
     require_finished(base)
-    saved_list = saved_name(PENDING)
+    saved_list = saved_name(pending_name(cascade))
     if saved_list not in base:
         raise ValueError("No purge of this store has kept its removed rows")
     remaining = drain_keys(base[saved_list], keys.toDF(cascade.key))

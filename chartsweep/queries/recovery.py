@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from chartsweep.operators.joins import union_all
 from chartsweep.plans.documents import DOCUMENTS
 from chartsweep.purge.failures import FAILURE_LOG
-from chartsweep.purge.job import Purge, saved_name
+from chartsweep.purge.job import Purge
 from chartsweep.purge.options import PurgeOptions
 from chartsweep.purge.restore import restore
+from chartsweep.purge.state import saved_name
 from chartsweep.purge.summary import change_summary, table_totals
 from chartsweep.queries.common import (
     CORE_TABLES,

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from chartsweep import DOCUMENTS, TableStore
+from chartsweep import DOCUMENTS, Purge, TableStore
 from chartsweep.cli import main
 from tests.databases import SMALL, STAMP
 from tests.support import bag, write_database, write_file
@@ -54,13 +54,23 @@ def test_the_other_ways_to_purge(run, table, tmp_path):
     run("purge-queue", tmp_path / "queue.parquet")
     run("stream", "purge-requests", tmp_path / "inbox", rules)
     run("purge-marked", rules)
-    run("resume", rules)
+    assert "No purge is pending" in run("resume")
     assert table("doc_master", "doc_id") == Counter([7])
     assert table("doc_cpt", "doc_id") == Counter([1, 2, 6])
     run("sweep-orphans")
     assert not table("doc_cpt")
     assert "repaired" in run("repair-stamps")
-    assert "'purge': None" in run("status")
+    assert "0 pending" in run("status")
+
+
+def test_resume_goes_by_the_stored_rules(spark, run, table, tmp_path):
+    store = TableStore(spark, f"{tmp_path}/store")
+    Purge(store, DOCUMENTS.restricted_to(["doc_cpt"])).submit(spark.range(2, 4).toDF("doc_id"))
+    assert "2 pending" in run("status")
+    assert "resume it first" in run("purge-one", 1, status=1)
+    run("resume")
+    assert table("doc_cpt", "doc_id") == Counter([1, 6])
+    assert table("doc_icd").total() == len(SMALL["doc_icd"])
 
 
 def test_release_reword_and_export(spark, run, tmp_path):

@@ -8,15 +8,16 @@ from datetime import datetime
 import pytest
 
 from chartsweep import DOCUMENTS, Cascade, Child, Purge, PurgeOptions, TableStore
-from chartsweep.purge.job import PENDING, PROGRESS, UnfinishedPurge
 from chartsweep.purge.queue import ACCOUNTS, REFUSED, run_queue
 from chartsweep.purge.restore import restore
 from chartsweep.purge.retention import MonthlyLayout
+from chartsweep.purge.state import UnfinishedPurge, pending_name, progress_name
 from chartsweep.sources.store import WriteRefused
 from tests.databases import SMALL, STAMP
 from tests.support import bag, frame, local, store_of
 
 NOW = datetime(2023, 1, 5, 14, 4)
+PENDING, PROGRESS = pending_name(DOCUMENTS), progress_name(DOCUMENTS)
 
 # The first column of every table after a purge of documents 2 and 3 with the audit switch off.
 SURVIVORS = {
@@ -193,8 +194,21 @@ def test_rows_that_arrive_meanwhile_stay_or_go_with_their_document(
     assert first_columns(store.snapshot()) == expected
 
 
-def test_keys_need_not_be_numbers(spark, tmp_path):
-    store = TableStore.create(spark, f"{tmp_path}/store")
+def test_pending_keys_are_never_purged_by_other_rules(spark, purge, store):
+    purge.submit(frame(spark, "doc_id int", [2]))
+    with pytest.raises(UnfinishedPurge, match="other rules"):
+        Purge(store, DOCUMENTS.restricted_to(["doc_icd"])).resume()
+
+
+@pytest.mark.parametrize("entry", [(None, "normal"), (2, "quick"), (2, None)])
+def test_a_faulty_work_list_is_refused(spark, purge, store, entry):
+    with pytest.raises(ValueError, match="null key or an unknown mode"):
+        purge.submit(frame(spark, "doc_id bigint, mode string", [(3, "archive"), entry]))
+    assert store.snapshot().version == 0
+
+
+def test_one_store_serves_a_second_cascade_whose_keys_are_text(spark, purge, store):
+    purge.purge_one(99)
     for name in ("people", "visits"):
         store.append(name, frame(spark, "name string", ["a", "b", "c"]))
     cascade = Cascade("people", "name", (Child("visits", "name"),))
