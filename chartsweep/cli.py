@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from chartsweep.codes import changes, descriptions, notices, release
@@ -43,7 +44,14 @@ _STREAM_INPUTS = {
 }
 
 # Errors that a user can act on from their text alone.
-_REFUSALS = (ValueError, OSError, PublishConflict, UnfinishedPurge, release.ReleaseOutOfStep)
+_REFUSALS = (
+    ValueError,
+    OSError,
+    AnalysisException,
+    PublishConflict,
+    UnfinishedPurge,
+    release.ReleaseOutOfStep,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -133,6 +133,15 @@ def test_a_partitioned_table_keeps_its_partition_column(spark, tmp_path):
     assert bag(store.snapshot()["t"]) == Counter([(1, 2020)])
 
 
+def test_a_rewrite_keeps_columns_that_no_schema_foresaw(spark, tmp_path):
+    write_file(tmp_path / "db/doc_cpt.parquet/0.parquet", "cpt_code_id bigint", [1])
+    write_file(tmp_path / "db/doc_cpt.parquet/1.parquet", "cpt_code_id bigint, x int", [2, (3, 9)])
+    store = TableStore.over(spark, f"{tmp_path}/store", f"{tmp_path}/db", ["doc_cpt"])
+    base, keys = store.snapshot(), frame(spark, "cpt_code_id bigint", [2])
+    after = store.publish(base, [stage_delete(store, base, "doc_cpt", [keys])])
+    assert bag(after["doc_cpt"]) == Counter([(1, None), (3, 9)])
+
+
 def test_frozen_keys_outlast_a_change_of_their_source(spark, tmp_path):
     write_file(tmp_path / "t.parquet", IDS, [1, 1, None, 2])
     frozen = materialize_keys(scan_table(spark, str(tmp_path), "t", ["id"]), f"{tmp_path}/keys")
