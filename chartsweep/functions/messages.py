@@ -16,7 +16,7 @@ NULL_TEXT = "(null)"
 
 
 def format_message(template: str, *values: Column) -> Column:
-    """Fill ``template`` from columns of any type, writing a null as ``(null)``."""
+    """Fill each ``%s`` of ``template`` from a column of any type, writing a null as ``(null)``."""
     texts = (F.coalesce(value.cast("string"), F.lit(NULL_TEXT)) for value in values)
     return F.format_string(template, *texts)
 

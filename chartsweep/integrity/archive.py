@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartsweep.functions.times import elapsed_seconds, run_time
 from chartsweep.operators.joins import flag_matching, look_up, union_all
 from chartsweep.sources.store import TableStore
-from chartsweep.sources.tables import Tables
+from chartsweep.sources.tables import Tables, only
 
 
 def waiting_ids(archive_log: DataFrame) -> DataFrame:
@@ -82,18 +82,19 @@ def remains(tables: Tables) -> DataFrame:
     def of_deleted(rows: DataFrame) -> DataFrame:
         return look_up(rows, deleted, "doc_id", how="inner")
 
-    direct = ("doc_master", "doc_icd", "doc_cpt", "audit_result")
-    left = {name: of_deleted(tables[name]) for name in direct}
-    left["doc_code_map"] = look_up(
-        tables["doc_code_map"], left["doc_cpt"], "cpt_code_id", how="inner"
-    )
     named = "explode(array(doc_id, nullif(gsp_group_id, doc_id))) AS doc_id"
-    left["doc_gsp"] = of_deleted(tables["doc_gsp"].selectExpr(named))
+    owned = {
+        **only(tables, ("doc_master", "doc_icd", "doc_cpt", "audit_result")),
+        "doc_gsp": tables["doc_gsp"].selectExpr(named),
+    }
+    left = {name: of_deleted(rows).withColumn("count", F.lit(1)) for name, rows in owned.items()}
+    links = tables["doc_code_map"].groupBy("cpt_code_id").count()
+    left["doc_code_map"] = links.join(of_deleted(tables["doc_cpt"]), "cpt_code_id")
     return (
         union_all(
-            rows.select("doc_id", F.lit(name).alias("table_name"), "deleted_date")
+            rows.select("doc_id", F.lit(name).alias("table_name"), "count", "deleted_date")
             for name, rows in left.items()
         )
         .groupBy("doc_id", "table_name")
-        .agg(F.count("*").alias("rows_left"), F.max("deleted_date").alias("deleted_date"))
+        .agg(F.sum("count").alias("rows_left"), F.max("deleted_date").alias("deleted_date"))
     )

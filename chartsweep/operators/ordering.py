@@ -26,8 +26,8 @@ def rank_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``rank``, the number of rows that come earlier in ``order``, which must be unique."""
     in_order = _sliced(rows, order).sortWithinPartitions(*order)
     sliced = pin(in_order.selectExpr("*", f"{_ROW_IN_SLICE} AS rank"))
-    (earlier_slices,) = _totals_before_slice(sliced, ["count(*)"])
-    return sliced.withColumn("rank", F.col("rank") + earlier_slices).drop(_SLICE)
+    (sizes,) = _per_slice(sliced, ["count(*)"])
+    return sliced.withColumn("rank", F.col("rank") + _sum_of_earlier(sizes)).drop(_SLICE)
 
 
 def running_totals(rows: DataFrame, order: Sequence[str], weights: Sequence[str]) -> DataFrame:
@@ -36,12 +36,15 @@ def running_totals(rows: DataFrame, order: Sequence[str], weights: Sequence[str]
     ``order`` must be unique. A null weight counts as 0.
     """
     sliced = pin(_sliced(rows, order))
-    starts = _totals_before_slice(sliced, [f"coalesce(sum({weight}), 0)" for weight in weights])
+    sums = _per_slice(sliced, [f"coalesce(sum({weight}), 0)" for weight in weights])
     earlier = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     totals = {
-        f"{weight}_before": start + F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-        for weight, start in zip(weights, starts)
+        f"{weight}_before": _sum_of_earlier(each) + F.zeroifnull(F.sum(weight).over(earlier))
+        for weight, each in zip(weights, sums)
     }
+    if len(sums[0]) > 1:
+        # One task per slice; by a hash of their numbers some tasks would get several.
+        sliced = sliced.repartitionById(len(sums[0]), _SLICE)
     return sliced.withColumns(totals).drop(_SLICE)
 
 
@@ -58,13 +61,18 @@ def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
 
 
-def _totals_before_slice(sliced: DataFrame, totals: Sequence[str]) -> list[Column]:
-    """For each SQL aggregate, a column with its sum over the slices before the row's own."""
+def _per_slice(sliced: DataFrame, totals: Sequence[str]) -> list[tuple[int, ...]]:
+    """For each SQL aggregate, its values on the slices in their order."""
     found = {}
-    # Every slice is written to files of its own, so a single file has no slice before it.
+    # Every slice is written to files of its own, and the totals of a lone slice shift nothing.
     if len(sliced.inputFiles()) > 1:
-        per_slice = sliced.groupBy(_SLICE).agg(*map(F.expr, totals))
-        found = {number: values for number, *values in per_slice.collect()}
-    slices = (found.get(number, [0] * len(totals)) for number in range(max(found, default=0) + 1))
-    starts = (", ".join(f"{n}L" for n in accumulate(values, initial=0)) for values in zip(*slices))
-    return [F.expr(f"array({cells})[{_SLICE}]") for cells in starts]
+        aggregated = sliced.groupBy(_SLICE).agg(*map(F.expr, totals))
+        found = {number: values for number, *values in aggregated.collect()}
+    numbers = range(max(found, default=0) + 1)
+    return list(zip(*(found.get(number, [0] * len(totals)) for number in numbers)))
+
+
+def _sum_of_earlier(values: Sequence[int]) -> Column:
+    """A column with the sum of the per-slice ``values`` over the slices before the row's own."""
+    cells = ", ".join(f"{total}L" for total in accumulate(values, initial=0))
+    return F.expr(f"array({cells})[{_SLICE}]")

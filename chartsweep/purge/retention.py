@@ -92,11 +92,10 @@ class MonthlyLayout:
 
     def changes(self, before: Snapshot, after: Snapshot) -> DataFrame:
         """Per table and month, the rows in both versions and the ``action`` that explains them."""
+        month = f"substring_index(substring_index(_metadata.file_path, '/{MONTH}=', -1), '/', 1)"
         rows = union_all(
-            snapshot[name].select(
-                F.lit(name).alias("table_name"),
-                F.col("_metadata.file_path").alias("file"),
-                F.lit(is_after).alias("is_after"),
+            snapshot[name].selectExpr(
+                f"{name!r} AS table_name", f"{month} AS {MONTH}", f"{is_after} AS is_after"
             )
             for is_after, snapshot in ((False, before), (True, after))
             for name in self.tables
@@ -106,15 +105,15 @@ class MonthlyLayout:
             .when(F.col("rows_after") == F.col("rows_before"), "kept")
             .otherwise("rewritten")
         )
+        # Of a path without a month folder only the scheme is left, as in "hdfs:".
+        filed = F.when(~F.col(MONTH).endswith(":"), F.col(MONTH))
         return (
-            rows.groupBy(*rows.columns)
-            .count()
-            .groupBy("table_name", F.regexp_extract("file", _MONTH_IN_PATH, 1).alias(MONTH))
+            rows.groupBy("table_name", MONTH)
             .agg(
-                F.expr("sum(if(is_after, 0, count)) AS rows_before"),
-                F.expr("sum(if(is_after, count, 0)) AS rows_after"),
+                F.count_if(~F.col("is_after")).alias("rows_before"),
+                F.count_if("is_after").alias("rows_after"),
             )
-            .withColumn("action", action)
+            .withColumns({MONTH: filed, "action": action})
         )
 
 

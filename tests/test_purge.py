@@ -256,8 +256,12 @@ def test_retention_drops_rewrites_and_keeps_months(spark, tmp_path):
     layout = MonthlyLayout("doc_master", "doc_id", "received_at", ["doc_cpt"])
     store = TableStore.create(spark, f"{tmp_path}/store")
     loaded = layout.load(store, tables).files("doc_cpt")
-    store.append("doc_cpt", frame(spark, "doc_cpt", [(11, 1), (41, 4)]))
+    before = store.append("doc_cpt", frame(spark, "doc_cpt", [(11, 1), (41, 4)]))
     after = layout.expire(store, datetime(2020, 2, 15))
+    changes = layout.changes(before, after).where("table_name = 'doc_cpt' AND action != 'kept'")
+    assert bag(changes.drop("table_name")) == Counter(
+        [("2020-01", 1, 0, "dropped"), ("2020-02", 2, 1, "rewritten"), (None, 2, 1, "rewritten")]
+    )
     assert store.discard_own_superseded() == []
 
     def months(paths):
