@@ -18,7 +18,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import detached, look_up, union_all
+from chartsweep.operators.joins import detached, look_up, span_of, union_all, within
 from chartsweep.operators.ordering import rank_rows, running_totals
 from chartsweep.sources.scratch import pin
 
@@ -178,13 +178,17 @@ def _in_blocks(points: DataFrame, key: str, blocks: DataFrame, by: Sequence[str]
     Only long ranges have large blocks, so most sizes have few. Those sizes are pinned apart,
     where Spark finds them small enough to broadcast, and the points are shuffled for the rest.
     """
+    sizes = blocks.groupBy("_shift").agg(F.count("*"), F.min("_block"), F.max("_block")).collect()
+    counts = {shift: count for shift, count, _, _ in sizes}
+    lowest = min((first << shift for shift, _, first, _ in sizes), default=None)
+    highest = max((((last + 1) << shift) - 1 for shift, _, _, last in sizes), default=None)
+    near = within(points, key, span_of(lowest, highest))
 
     def probe(some_blocks: DataFrame, shifts: Sequence[int]) -> DataFrame:
         block = F.expr(f"shiftright(bigint({key}), _shift)")
-        probes = points.withColumn("_shift", _each_of(shifts)).withColumn("_block", block)
+        probes = near.withColumn("_shift", _each_of(shifts)).withColumn("_block", block)
         return look_up(probes, some_blocks, *by, *_BLOCK, how="inner")
 
-    counts = dict(blocks.groupBy("_shift").count().collect())
     shifts = sorted(counts, key=counts.get)
     rare = sum(total <= _FEW_BLOCKS for total in accumulate(map(counts.get, shifts)))
     if rare in (0, len(shifts)):

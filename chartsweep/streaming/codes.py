@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from chartsweep.codes.claims import dated_lines, validate_codes_asof
 from chartsweep.codes.lookup import CODE
 from chartsweep.codes.notices import parse_code_notice
-from chartsweep.operators.joins import flag_matching, key_set
+from chartsweep.operators.joins import flag_matching, keep_matching, key_set
 from chartsweep.sources.store import Edit, Snapshot, TableStore
-from chartsweep.streaming.portions import stage_fold, start_stream
+from chartsweep.streaming.portions import concerning, stage_fold, start_stream
 
 ANNOUNCED = "announced_codes"
 VERDICT_COUNTS = "daily_verdicts"
@@ -39,7 +39,8 @@ def stream_code_notices(
 
     def stage(portion: DataFrame, base: Snapshot) -> list[Edit]:
         parsed = parse_code_notice(portion.where("file_kind = 'notice'"))
-        rows = flag_matching(parsed, key_set(base["diagnosis_codes"], CODE), "known").withColumns(
+        codes = keep_matching(base["diagnosis_codes"], key_set(parsed, CODE))
+        rows = flag_matching(parsed, key_set(codes, CODE), "known").withColumns(
             {"announcements": F.lit(1), "is_new": ~F.col("known")}
         )
         return [stage_fold(store, base, ANNOUNCED, [CODE], rows, combine)]
@@ -61,8 +62,10 @@ def stream_claim_validation(
         return rows.groupBy(*key).agg(F.sum("claim_lines").alias("claim_lines"))
 
     def stage(portion: DataFrame, base: Snapshot) -> list[Edit]:
-        dated = dated_lines(portion.where("coded_at IS NOT NULL"), base["doc_master"])
-        rows = validate_codes_asof(dated, base["diagnosis_codes"], "discharge_date").selectExpr(
+        (documents,) = concerning(portion, "doc_id", base["doc_master"])
+        codes = keep_matching(base["diagnosis_codes"], key_set(portion, CODE))
+        dated = dated_lines(portion.where("coded_at IS NOT NULL"), documents)
+        rows = validate_codes_asof(dated, codes, "discharge_date").selectExpr(
             "date(coded_at) AS coded_day", "verdict", "1 AS claim_lines"
         )
         return [stage_fold(store, base, VERDICT_COUNTS, key, rows, combine)]

@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from chartsweep.operators.joins import drop_matching, keep_matching, key_set
+from chartsweep.operators.joins import drop_matching, keep_matching, key_set, span_of, within
 from chartsweep.sources import files
 from chartsweep.sources.rewrites import touched_files
-from chartsweep.sources.scratch import pin, scratch_scope
+from chartsweep.sources.scratch import pin, pin_and_measure, scratch_scope
 from chartsweep.sources.store import Edit, PublishConflict, Snapshot, TableStore
 
 StagePortion = Callable[[DataFrame, Snapshot], Sequence[Edit]]
@@ -65,6 +66,16 @@ def start_stream(
     )
 
 
+def concerning(portion: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:
+    """Of each stored table, the rows with a ``key`` that occurs in ``portion``.
+
+    An outer join from a portion would shuffle the whole stored table every time, however small
+    the portion. Narrowed first, the table is only filtered, and mostly not even read.
+    """
+    keys, ends = pin_and_measure(key_set(portion, key), smallest=F.min(key), largest=F.max(key))
+    return [keep_matching(within(table, key, span_of(**ends)), keys) for table in tables]
+
+
 def stage_fold(
     store: TableStore,
     base: Snapshot,

@@ -19,8 +19,7 @@ from chartsweep.purge.requests import first_requests, resolve_requests
 from chartsweep.session import run_all
 from chartsweep.sources.scratch import pin
 from chartsweep.sources.store import Edit, Snapshot, TableStore
-from chartsweep.sources.tables import Tables
-from chartsweep.streaming.portions import stage_fold, start_stream
+from chartsweep.streaming.portions import concerning, stage_fold, start_stream
 
 BURSTS = "failure_bursts"
 BURST_GAP_SECONDS = 600
@@ -55,11 +54,11 @@ def quarantine_name(table: str) -> str:
     return f"{table}_quarantine"
 
 
-def barred_documents(doc_ids: DataFrame, tables: Tables) -> DataFrame:
+def barred_documents(doc_ids: DataFrame, documents: DataFrame, archive_log: DataFrame) -> DataFrame:
     """The ids that may get no more rows; ``route`` is ``purging``, ``deleted`` or ``unknown``."""
     is_marked = marked_mode(F.col("status")).isNotNull().alias("marked")
-    known = look_up(doc_ids, tables["doc_master"].select("doc_id", is_marked), "doc_id")
-    deleted = key_set(deleted_ids(tables["archive_log"]), "doc_id")
+    known = look_up(doc_ids, documents.select("doc_id", is_marked), "doc_id")
+    deleted = key_set(deleted_ids(archive_log), "doc_id")
     route = "CASE WHEN marked THEN 'purging' WHEN deleted THEN 'deleted' ELSE 'unknown' END"
     barred = flag_matching(known.where("marked IS NOT FALSE"), deleted, "deleted")
     return barred.select("doc_id", F.expr(route).alias("route"))
@@ -76,7 +75,8 @@ def stream_late_row_filter(
     """
 
     def stage(portion: DataFrame, base: Snapshot) -> list[Edit]:
-        barred = pin(barred_documents(key_set(portion, "doc_id"), base))
+        stored = concerning(portion, "doc_id", base["doc_master"], base["archive_log"])
+        barred = pin(barred_documents(key_set(portion, "doc_id"), *stored))
         has_id = F.col("doc_id").isNotNull()
         without_id = portion.where(~has_id).withColumn("route", F.lit("unknown"))
         held = look_up(portion, barred, "doc_id", how="inner").unionByName(without_id)

@@ -133,6 +133,11 @@ def test_a_partitioned_table_keeps_its_partition_column(spark, tmp_path):
     assert bag(store.snapshot()["t"]) == Counter([(1, 2020)])
 
 
+def test_rows_without_files_are_copied_into_a_new_store(spark, tmp_path):
+    store = TableStore.create(spark, f"{tmp_path}/store", {"t": frame(spark, IDS, [1])})
+    assert bag(store.snapshot()["t"]) == Counter([1])
+
+
 def test_a_rewrite_keeps_columns_that_no_schema_foresaw(spark, tmp_path):
     write_file(tmp_path / "db/doc_cpt.parquet/0.parquet", "cpt_code_id bigint", [1])
     write_file(tmp_path / "db/doc_cpt.parquet/1.parquet", "cpt_code_id bigint, x int", [2, (3, 9)])
