@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartsweep.functions import messages
@@ -10,7 +10,7 @@ from chartsweep.functions.messages import format_message
 from chartsweep.functions.times import format_datetime
 from chartsweep.operators.batches import batch_progress, range_batches
 from chartsweep.operators.ranges import HI, LO, cover, merge_ranges, range_totals
-from chartsweep.purge.options import DEFAULT_BATCH_SIZE, mark_of, per_mode, scripted_mode
+from chartsweep.purge.options import ARCHIVE, DEFAULT_BATCH_SIZE, mark_of, per_mode, scripted_mode
 
 ACCEPTED = "ok"
 SETTINGS = ("mode", "mark", "batch_size", "with_audit", "with_messages")
@@ -71,16 +71,36 @@ def request_coverage(resolved: DataFrame, keys: DataFrame) -> DataFrame:
     return cover(keys, keys.columns[0], ranges, aggregates)
 
 
-def first_requests(resolved: DataFrame, keys: DataFrame) -> DataFrame:
-    """Per key, the ``request_id``, ``mode`` and ``with_audit`` of its first accepted request."""
+def first_requests(resolved: DataFrame, keys: DataFrame, *more: Column) -> DataFrame:
+    """Per key, the ``request_id``, ``mode`` and ``with_audit`` of its first accepted request.
+
+    ``more`` are further aggregates over all accepted requests of a key, as ``cover`` takes them.
+    """
     aggregates = [
         F.min("request_id").alias("request_id"),
         *(F.min_by(setting, "request_id").alias(setting) for setting in ("script", "with_audit")),
+        *more,
     ]
     covered = cover(keys, keys.columns[0], accepted(resolved), aggregates)
     return covered.withColumn("mode", scripted_mode(F.col("script"))).drop("script")
 
 
+def request_conflicts(resolved: DataFrame, keys: DataFrame) -> DataFrame:
+    """The keys whose first request does less than a later one asks, which then finds them gone.
+
+    ``audit_missed`` means that their audit rows stay, ``stamp_missed`` that they get no stamp.
+    """
+    wishes = {"audit_asked": F.col("with_audit"), "stamp_asked": F.col("mode") == ARCHIVE.name}
+    asked = (F.bool_or(wish).alias(wish) for wish in wishes)
+    judged = first_requests(resolved.withColumns(wishes), keys, *asked).select(
+        *keys.columns,
+        "request_id",
+        (F.col("audit_asked") & ~wishes["audit_asked"]).alias("audit_missed"),
+        (F.col("stamp_asked") & ~wishes["stamp_asked"]).alias("stamp_missed"),
+    )
+    return judged.where("audit_missed OR stamp_missed")
+
+
 def request_totals(resolved: DataFrame, keys: DataFrame) -> DataFrame:
     """Per request, the ``total`` of keys in its range and the opening ``message`` of its purge."""
     counted = range_totals(resolved, keys.withColumn("total", F.lit(1)), keys.columns[0], ["total"])

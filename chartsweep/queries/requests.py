@@ -63,6 +63,12 @@ def merge_request_ranges(spark: SparkSession, location: str) -> DataFrame:
     return requests.merged_requests(resolved_requests(tables))
 
 
+def purge_request_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    """The documents that would keep audit rows or miss a stamp because of the requests' order."""
+    tables = open_database(spark, location)
+    return requests.request_conflicts(resolved_requests(tables), document_ids(tables))
+
+
 def purge_dry_run(spark: SparkSession, location: str) -> DataFrame:
     """The rows that each accepted request would remove on its own; nothing is changed."""
     tables = open_database(spark, location)

@@ -64,6 +64,14 @@ SELECT request_id, (place - 1) // if(script = 2, 1, coalesce(iteration, 100)) AS
 FROM placed GROUP BY request_id, batch_no, total, display_msg, requested_at
 """
 
+PURGE_REQUEST_CONFLICTS = f"""
+SELECT f.doc_id, f.request_id,
+       bool_or(c.delete_audit = 1) IS TRUE AND f.delete_audit IS DISTINCT FROM 1 AS audit_missed,
+       bool_or(c.script = 2) AND f.script != 2 AS stamp_missed
+FROM ({FIRST_REQUESTS}) f JOIN ({_COVERED}) c USING (doc_id)
+GROUP BY f.doc_id, f.request_id, f.delete_audit, f.script HAVING audit_missed OR stamp_missed
+"""
+
 MERGE_REQUEST_RANGES = f"""
 WITH ranges AS (
     SELECT *, coalesce(delete_audit = 1, false) AS with_audit
