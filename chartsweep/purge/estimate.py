@@ -1,11 +1,14 @@
 """A cheap estimate of the rows that a purge would remove from each table.
 
 Rows are sampled one by one, not document by document, so a few huge documents do not widen the
-error. The sample is a hash of each row's place in its file: equal input gives equal estimates.
+error. The sample goes by a hash of each row's primary key, so the same rows give the same estimate
+however they are stored. A table without such a key is counted in full: any number of its rows may
+be alike, and would be drawn or missed together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,12 +25,12 @@ ENOUGH_HITS = 2_500
 
 
 def estimate_removed(
-    tables: Tables, cascade: Cascade, keys: DataFrame, enough_hits: int = ENOUGH_HITS
+    tables: Tables, cascade: Cascade, keys: DataFrame, primary_keys: Mapping[str, str]
 ) -> DataFrame:
     """Per ``table_name``, its exact ``total_rows`` and the ``estimated_rows`` that ``keys`` take.
 
-    ``tables`` must be file scans. Where a sample has too few hits, a denser one is drawn, up to
-    the whole table; so small purges are counted exactly.
+    Where a sample has too few hits, a denser one is drawn, up to the whole table; so small purges
+    are counted exactly.
     """
     spark = keys.sparkSession
     with scratch_scope(spark):
@@ -38,10 +41,13 @@ def estimate_removed(
                 return measured["keys"]
             doomed, expected = cascade.doomed(name, tables, keys), measured["keys"]
             while True:
-                one_in = max(1, expected // (2 * enough_hits))
-                hits = keep_matching_any(_sample(tables[name], one_in), doomed).count()
+                one_in = max(1, expected // (2 * ENOUGH_HITS)) if name in primary_keys else 1
+                rows = tables[name]
+                if one_in > 1:
+                    rows = rows.where(F.xxhash64(primary_keys[name]) < 2**64 // one_in - 2**63)
+                hits = keep_matching_any(rows, doomed).count()
                 expected = hits * one_in
-                if hits >= enough_hits or one_in == 1:
+                if hits >= ENOUGH_HITS or one_in == 1:
                     return expected
 
         estimates = run_all(spark, [partial(estimate, name) for name in cascade.tables])
@@ -53,8 +59,3 @@ def estimate_removed(
         )
         for name, rows in zip(cascade.tables, estimates)
     )
-
-
-def _sample(scan: DataFrame, one_in: int) -> DataFrame:
-    place = F.xxhash64("_metadata.file_size", "_metadata.row_index")
-    return scan if one_in == 1 else scan.where(F.pmod(place, F.lit(one_in)) == 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartsweep.plans.documents import DOCUMENTS, FOREIGN_KEYS
+from chartsweep.plans.documents import DOCUMENTS, FOREIGN_KEYS, PRIMARY_KEYS
 from chartsweep.purge import footprint, groups, side_effects
 from chartsweep.purge.estimate import estimate_removed
 from chartsweep.queries.common import expired_ids
@@ -35,7 +35,7 @@ def estimate_purge_size(spark: SparkSession, location: str) -> DataFrame:
     """A sampled estimate of the rows that each table would lose."""
     tables = open_database(spark, location)
     cascade = DOCUMENTS.restricted_to(("doc_icd", "doc_cpt", "doc_code_map"))
-    return estimate_removed(tables, cascade, expired_ids(tables))
+    return estimate_removed(tables, cascade, expired_ids(tables), PRIMARY_KEYS)
 
 
 def purge_new_orphans(spark: SparkSession, location: str) -> DataFrame:

@@ -11,7 +11,7 @@ from chartsweep.codes.lookup import CODE
 from chartsweep.codes.notices import parse_code_notice
 from chartsweep.operators.joins import flag_matching, keep_matching, key_set
 from chartsweep.sources.store import Edit, Snapshot, TableStore
-from chartsweep.streaming.portions import concerning, stage_fold, start_stream
+from chartsweep.streaming.portions import PortionKeys, stage_fold, start_stream
 
 ANNOUNCED = "announced_codes"
 VERDICT_COUNTS = "daily_verdicts"
@@ -62,7 +62,7 @@ def stream_claim_validation(
         return rows.groupBy(*key).agg(F.sum("claim_lines").alias("claim_lines"))
 
     def stage(portion: DataFrame, base: Snapshot) -> list[Edit]:
-        (documents,) = concerning(portion, "doc_id", base["doc_master"])
+        documents = PortionKeys(portion, "doc_id").rows_of(base["doc_master"])
         codes = keep_matching(base["diagnosis_codes"], key_set(portion, CODE))
         dated = dated_lines(portion.where("coded_at IS NOT NULL"), documents)
         rows = validate_codes_asof(dated, codes, "discharge_date").selectExpr(

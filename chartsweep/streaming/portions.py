@@ -66,14 +66,22 @@ def start_stream(
     )
 
 
-def concerning(portion: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:
-    """Of each stored table, the rows with a ``key`` that occurs in ``portion``.
+class PortionKeys:
+    """The distinct ``keys`` in one column of a portion, for narrowing stored tables to them.
 
     An outer join from a portion would shuffle the whole stored table every time, however small
     the portion. Narrowed first, the table is only filtered, and mostly not even read.
     """
-    keys, ends = pin_and_measure(key_set(portion, key), smallest=F.min(key), largest=F.max(key))
-    return [keep_matching(within(table, key, span_of(**ends)), keys) for table in tables]
+
+    def __init__(self, portion: DataFrame, key: str):
+        self.keys, ends = pin_and_measure(
+            key_set(portion, key), smallest=F.min(key), largest=F.max(key)
+        )
+        self._key, self._span = key, span_of(**ends)
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that have one of the keys."""
+        return keep_matching(within(table, self._key, self._span), self.keys)
 
 
 def stage_fold(

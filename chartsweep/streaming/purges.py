@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartsweep.functions.times import whole_seconds
 from chartsweep.integrity.archive import deleted_ids
-from chartsweep.operators.joins import drop_matching, flag_matching, key_set, look_up
+from chartsweep.operators.joins import drop_matching, look_up, union_all
 from chartsweep.purge.failures import BATCH
 from chartsweep.purge.job import Purge
 from chartsweep.purge.options import marked_mode
@@ -19,7 +19,8 @@ from chartsweep.purge.requests import first_requests, resolve_requests
 from chartsweep.session import run_all
 from chartsweep.sources.scratch import pin
 from chartsweep.sources.store import Edit, Snapshot, TableStore
-from chartsweep.streaming.portions import concerning, stage_fold, start_stream
+from chartsweep.sources.tables import Tables
+from chartsweep.streaming.portions import PortionKeys, stage_fold, start_stream
 
 BURSTS = "failure_bursts"
 BURST_GAP_SECONDS = 600
@@ -54,14 +55,20 @@ def quarantine_name(table: str) -> str:
     return f"{table}_quarantine"
 
 
-def barred_documents(doc_ids: DataFrame, documents: DataFrame, archive_log: DataFrame) -> DataFrame:
-    """The ids that may get no more rows; ``route`` is ``purging``, ``deleted`` or ``unknown``."""
-    is_marked = marked_mode(F.col("status")).isNotNull().alias("marked")
-    known = look_up(doc_ids, documents.select("doc_id", is_marked), "doc_id")
-    deleted = key_set(deleted_ids(archive_log), "doc_id")
+def barred_documents(rows: DataFrame, tables: Tables) -> DataFrame:
+    """The ids in ``rows`` to keep out; ``route`` is ``purging``, ``deleted`` or ``unknown``."""
+    named = PortionKeys(rows, "doc_id")
+    is_marked = marked_mode(F.col("status")).isNotNull()
+    documents = named.rows_of(tables["doc_master"]).select("doc_id", is_marked.alias("marked"))
+    deleted = named.rows_of(deleted_ids(tables["archive_log"])).withColumn("deleted", F.lit(True))
     route = "CASE WHEN marked THEN 'purging' WHEN deleted THEN 'deleted' ELSE 'unknown' END"
-    barred = flag_matching(known.where("marked IS NOT FALSE"), deleted, "deleted")
-    return barred.select("doc_id", F.expr(route).alias("route"))
+    return (
+        union_all([named.keys, documents, deleted])
+        .groupBy("doc_id")
+        .agg(F.max("marked").alias("marked"), F.max("deleted").alias("deleted"))
+        .where("marked IS NOT FALSE")
+        .select("doc_id", F.expr(route).alias("route"))
+    )
 
 
 def stream_late_row_filter(
@@ -75,8 +82,7 @@ def stream_late_row_filter(
     """
 
     def stage(portion: DataFrame, base: Snapshot) -> list[Edit]:
-        stored = concerning(portion, "doc_id", base["doc_master"], base["archive_log"])
-        barred = pin(barred_documents(key_set(portion, "doc_id"), *stored))
+        barred = pin(barred_documents(portion, base))
         has_id = F.col("doc_id").isNotNull()
         without_id = portion.where(~has_id).withColumn("route", F.lit("unknown"))
         held = look_up(portion, barred, "doc_id", how="inner").unionByName(without_id)

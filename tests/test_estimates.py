@@ -11,6 +11,7 @@ from chartsweep import DOCUMENTS
 from chartsweep.codes.complication_class import suggest_classes
 from chartsweep.codes.lookup import CODE
 from chartsweep.operators import bloom
+from chartsweep.plans.documents import PRIMARY_KEYS
 from chartsweep.purge.estimate import estimate_removed
 from chartsweep.queries import claims, code_sets, integrity, planning, purges_sql
 from chartsweep.sources import files
@@ -43,11 +44,18 @@ def test_purge_size_is_within_a_tenth_and_repeatable(spark, database):
 
 @pytest.mark.parametrize("owned_rows", [0, 700, 100_000])
 def test_purge_size_holds_when_one_document_has_all_the_removed_rows(spark, owned_rows):
-    lines = spark.range(300_000).selectExpr(f"if(id < {owned_rows}, 5L, -1L) AS doc_id")
-    tables = {"doc_master": pin(spark.range(200_000).toDF("doc_id")), "doc_icd": pin(lines)}
-    found = estimate_removed(tables, DOCUMENTS.restricted_to(tables), tables["doc_master"])
-    estimate = found.where("table_name = 'doc_icd'").first().estimated_rows
-    assert abs(estimate - owned_rows) <= owned_rows / 10
+    owner = f"if(id < {owned_rows}, 5L, -1L) AS doc_id"
+    lines = spark.range(300_000).selectExpr("id AS icd_code_id", owner)
+    documents = spark.range(200_000).toDF("doc_id")
+
+    def estimate(stored_lines):
+        tables = {"doc_master": documents, "doc_icd": stored_lines}
+        found = estimate_removed(tables, DOCUMENTS.restricted_to(tables), documents, PRIMARY_KEYS)
+        return found.where("table_name = 'doc_icd'").first().estimated_rows
+
+    in_order, reordered = estimate(lines), estimate(pin(lines.repartition(3, "icd_code_id")))
+    assert in_order == reordered
+    assert abs(in_order - owned_rows) <= owned_rows / 10
 
 
 def test_documents_per_code_are_within_five_percent(spark, database):
