@@ -15,6 +15,7 @@ from chartsweep.codes.changes import unreleased
 from chartsweep.codes.lookup import CODE, active_codes
 from chartsweep.functions.text import ascii_upper
 from chartsweep.operators.joins import key_set, look_up, spread
+from chartsweep.sources.scratch import pin
 
 
 def suggest_codes(lines: DataFrame, codes: DataFrame) -> DataFrame:
@@ -26,7 +27,8 @@ def suggest_codes(lines: DataFrame, codes: DataFrame) -> DataFrame:
 
     # A leading minus marks an active form that has lost a character.
     offered = f"concat(array(bare), {_variants('?')}, {_variants('', prefix='-')})"
-    offers = (
+    # Pinned, or Spark would size the variants like the far fewer codes and broadcast them.
+    offers = pin(
         spread(active, CODE)
         .selectExpr(CODE, f"explode({offered}) AS variant")
         .groupBy("variant")

@@ -30,6 +30,8 @@ START, POINT, END = -1, 0, 1
 _RADIX_BITS = 4
 _SHIFTS = range(0, 64, _RADIX_BITS)
 _BLOCK = ("_shift", "_block")
+
+# Up to this many blocks are worth offering to Spark for a broadcast.
 _FEW_BLOCKS = 500_000
 
 
@@ -187,7 +189,10 @@ def _in_blocks(points: DataFrame, key: str, blocks: DataFrame, by: Sequence[str]
     def probe(some_blocks: DataFrame, shifts: Sequence[int]) -> DataFrame:
         block = F.expr(f"shiftright(bigint({key}), _shift)")
         probes = near.withColumn("_shift", _each_of(shifts)).withColumn("_block", block)
-        return look_up(probes, some_blocks, *by, *_BLOCK, how="inner")
+        # Spark sizes the probes as if they had not multiplied. In an outer join, which the
+        # null-safe filter keeps it, they can never be the side that is broadcast.
+        found = look_up(probes, some_blocks.withColumn("_found", F.col("_shift")), *by, *_BLOCK)
+        return found.where("_found <=> _shift").drop("_found")
 
     shifts = sorted(counts, key=counts.get)
     rare = sum(total <= _FEW_BLOCKS for total in accumulate(map(counts.get, shifts)))

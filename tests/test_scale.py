@@ -70,6 +70,13 @@ def test_ranges_that_all_overlap_are_never_paired_with_their_points(spark):
     assert [rows.agg(F.sum("n")).first()[0] for rows in (totals, covered)] == [10**10] * 2
 
 
+def test_multiplied_points_are_not_broadcast_however_few_they_look(spark):
+    points = spark.range(5).toDF("point")
+    spans = spark.range(5_000).selectExpr("id * 999 AS lo", "lo + 700 AS hi", "id")
+    plan = plan_of(ranges.cover(points, "point", spans, [F.min("id").alias("id")]))
+    assert "LeftOuter, BuildRight" in plan
+
+
 def test_filters_and_columns_reach_the_scans(spark, data_dir):
     location = str(data_dir / "sf0.001")
     tables = PlainDatabase(spark, location)
