@@ -20,6 +20,7 @@ from chartsweep.purge.job import Purge
 from chartsweep.purge.options import DEFAULT_BATCH_SIZE, MODES, NORMAL, PurgeOptions
 from chartsweep.purge.queue import run_queue
 from chartsweep.purge.restore import restore
+from chartsweep.purge.retention import DOCUMENTS_BY_MONTH
 from chartsweep.purge.state import PurgeState, UnfinishedPurge
 from chartsweep.purge.summary import change_summary, table_totals
 from chartsweep.queries.catalog import QUERIES
@@ -129,6 +130,23 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
     _show(table_totals(restore(store, cascade, spark.read.parquet(args.keys)), cascade.tables))
 
 
+def _load_months(spark: SparkSession, args: Namespace) -> None:
+    """Add documents, diagnoses and procedures to a store, new or not, in monthly folders."""
+    store = TableStore(spark, args.store)
+    if not store.exists():
+        store = TableStore.create(spark, args.store)
+    loaded = DOCUMENTS_BY_MONTH.load(store, PlainDatabase(spark, args.database))
+    _show(table_totals(loaded, DOCUMENTS_BY_MONTH.tables))
+
+
+def _expire_months(spark: SparkSession, args: Namespace) -> None:
+    """Purge from a store of monthly folders what was received before a time."""
+    store = TableStore(spark, args.store)
+    before = store.snapshot()
+    months = DOCUMENTS_BY_MONTH.changes(before, DOCUMENTS_BY_MONTH.expire(store, args.cutoff))
+    _show(months.where("action != 'kept'").orderBy(*months.columns))
+
+
 def _sweep_orphans(spark: SparkSession, args: Namespace) -> None:
     """Remove the rows whose parent is gone, and the rows that depend on them."""
     store = TableStore(spark, args.store)
@@ -162,6 +180,13 @@ def _reword_codes(spark: SparkSession, args: Namespace) -> None:
     _show(store.replace_labelled(base, LOOKUP, changed, "action").groupBy("action").count())
 
 
+def _merge_descriptions(spark: SparkSession, args: Namespace) -> None:
+    """Write new description files with all codes of some notices merged in."""
+    announced = notices.announced_codes(text_files.read_lines(spark, args.notices))
+    merged = descriptions.merge_files(args.descriptions, announced, args.output)
+    _show(merged.changes.groupBy("file_name", "action").count())
+
+
 def _export_descriptions(spark: SparkSession, args: Namespace) -> None:
     """Write the valid codes as a description file."""
     codes = TableStore(spark, args.store).snapshot()[LOOKUP]
@@ -188,7 +213,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a store or a plain database, which stays as it is."""
-    rows = QUERIES[args.name](spark, args.store)
+    rows = QUERIES[args.name](spark, args.location)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -222,53 +247,64 @@ def _parser() -> ArgumentParser:
         added = commands.add_parser(name, parents=parents, help=run.__doc__)
         added.description = run.__doc__
         added.set_defaults(run=run)
-        added.add_argument("store", help="the store's folder")
         return added.add_argument
 
+    store = ArgumentParser(add_help=False)
+    store.add_argument("store", help="the store's folder")
     clock = ArgumentParser(add_help=False)
     clock.add_argument("--now", type=datetime.fromisoformat, help="run time (default: the present)")
     rules = ArgumentParser(add_help=False)
     rules.add_argument("--rules", type=Path, help="cascade as JSON (default: the document tables)")
-    options = ArgumentParser(add_help=False, parents=[clock, rules])
-    options.add_argument("--mode", choices=MODES, default=NORMAL.name)
-    options.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
-    options.add_argument("--audit", action="store_true", help="also apply the audit rules")
-    options.add_argument("--quiet", action="store_true", help="no progress and no closing count")
-    options.add_argument("--keep-removed", action="store_true", help="save the rows for a restore")
+    purge = ArgumentParser(add_help=False, parents=[store, clock, rules])
+    purge.add_argument("--mode", choices=MODES, default=NORMAL.name)
+    purge.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
+    purge.add_argument("--audit", action="store_true", help="also apply the audit rules")
+    purge.add_argument("--quiet", action="store_true", help="no progress and no closing count")
+    purge.add_argument("--keep-removed", action="store_true", help="save the rows for a restore")
     noticed = ArgumentParser(add_help=False)
     noticed.add_argument("--notices", nargs="+", required=True, help="text files, oldest first")
-    noticed.add_argument("--date", type=date.fromisoformat, required=True, help="start of new rows")
+    dated = ArgumentParser(add_help=False, parents=[store, noticed])
+    dated.add_argument("--date", type=date.fromisoformat, required=True, help="start of new rows")
 
-    argument = command(_init)
+    argument = command(_init, store)
     argument("database", help="a folder of <table>.parquet")
     argument("--tables", nargs="+", help="default: all")
-    command(_status)
-    argument = command(_superseded)
+    command(_status, store)
+    argument = command(_superseded, store)
     argument("--unpublished", action="store_true", help="instead, files of failed or running jobs")
-    argument = command(_purge_range, options)
+
+    argument = command(_purge_range, purge)
     argument("lo", type=int)
     argument("hi", type=int)
-    command(_purge_one, options)("id", type=int)
-    command(_purge_keys, options)("keys", help="Parquet with one column of ids")
-    command(_purge_marked, options)
-    command(_purge_queue, clock, rules)("requests", help="Parquet with purge requests")
-    command(_resume, clock)("--limit", type=int, help="only this many, the smallest first")
-    command(_restore, rules)("keys", help="Parquet with one column of ids")
-    command(_sweep_orphans)
-    command(_repair_stamps, clock)
-    argument = command(_release_codes, noticed)
+    command(_purge_one, purge)("id", type=int)
+    command(_purge_keys, purge)("keys", help="Parquet with one column of ids")
+    command(_purge_marked, purge)
+    command(_purge_queue, store, clock, rules)("requests", help="Parquet with purge requests")
+    command(_resume, store, clock)("--limit", type=int, help="only this many, the smallest first")
+    command(_restore, store, rules)("keys", help="Parquet with one column of ids")
+    command(_load_months, store)("database", help="a folder of <table>.parquet")
+    command(_expire_months, store)("cutoff", type=datetime.fromisoformat)
+    command(_sweep_orphans, store)
+    command(_repair_stamps, store, clock)
+
+    argument = command(_release_codes, dated)
     argument("output", help="a new folder for the description files")
     argument("--descriptions", nargs="+", default=[], help="the current description files")
     argument("--also", nargs="+", default=[], metavar="STORE", help="more stores with a lookup")
-    argument = command(_reword_codes, noticed)
+    argument = command(_reword_codes, dated)
     argument("--keep-history", action="store_true", help="end old rows instead of changing them")
-    command(_export_descriptions)("output", help="a new folder")
-    argument = command(_stream, clock, rules)
+    argument = command(_merge_descriptions, noticed)
+    argument("output", help="a new folder")
+    argument("--descriptions", nargs="+", required=True, help="the current description files")
+    command(_export_descriptions, store)("output", help="a new folder")
+
+    argument = command(_stream, store, clock, rules)
     argument("job", choices=_STREAM_INPUTS)
     argument("inbox", help="the folder where files arrive")
     argument("--every", help="keep running at this interval, such as '1 minute'")
     argument("--files-per-portion", type=int)
     argument = command(_query)
+    argument("location", help="a store or a folder of <table>.parquet")
     argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
     argument("--output", help="write the result as Parquet instead of showing its first rows")
     return parser

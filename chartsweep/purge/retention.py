@@ -117,6 +117,9 @@ class MonthlyLayout:
         )
 
 
+DOCUMENTS_BY_MONTH = MonthlyLayout("doc_master", "doc_id", "received_at", ("doc_icd", "doc_cpt"))
+
+
 def _files_by_month(paths: Sequence[str]) -> dict[str | None, list[str]]:
     months = defaultdict(list)
     for path in paths:

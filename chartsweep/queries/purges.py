@@ -20,7 +20,7 @@ from chartsweep.purge.footprint import document_rows
 from chartsweep.purge.job import Purge
 from chartsweep.purge.options import ARCHIVE, NORMAL, PurgeOptions
 from chartsweep.purge.requests import first_requests
-from chartsweep.purge.retention import MonthlyLayout
+from chartsweep.purge.retention import DOCUMENTS_BY_MONTH
 from chartsweep.purge.summary import change_summary, table_totals
 from chartsweep.queries.common import (
     CORE_TABLES,
@@ -105,10 +105,10 @@ def purge_customers(spark: SparkSession, location: str) -> DataFrame:
 def purge_retention_months(spark: SparkSession, location: str) -> DataFrame:
     """File the documents by month, expire the old ones, and tell what became of each month."""
     tables = open_database(spark, location)
-    layout = MonthlyLayout("doc_master", "doc_id", "received_at", children=("doc_icd", "doc_cpt"))
     store = TableStore.create(spark, scratch_path(spark, "store"))
-    before = layout.load(store, tables)
-    changes = pin(layout.changes(before, layout.expire(store, RETENTION_CUTOFF)))
+    before = DOCUMENTS_BY_MONTH.load(store, tables)
+    after = DOCUMENTS_BY_MONTH.expire(store, RETENTION_CUTOFF)
+    changes = pin(DOCUMENTS_BY_MONTH.changes(before, after))
     store.discard_own_superseded()
     return changes
 

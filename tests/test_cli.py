@@ -84,6 +84,24 @@ def test_release_reword_and_export(spark, run, tmp_path):
     assert bag(spark.read.text(f"{tmp_path}/export")) == Counter(["A00|NEW WORDING", "B00|OTHER"])
 
 
+def test_monthly_retention(spark, tmp_path, capsys):
+    documents = [(1, 1, None, datetime(2020, 1, 9)), (2, 1, None, datetime(2020, 3, 9))]
+    database = write_database(tmp_path / "database", {"doc_master": documents})
+    assert main(["load-months", f"{tmp_path}/store", database]) == 0
+    assert main(["expire-months", f"{tmp_path}/store", "2020-02-15"]) == 0
+    assert "dropped" in capsys.readouterr().out
+    assert bag(TableStore(spark, f"{tmp_path}/store").snapshot()["doc_master"], "doc_id") == {2: 1}
+
+
+def test_description_files_merge_without_a_store(spark, tmp_path):
+    # A made-up notice and description file.
+    (tmp_path / "notice.txt").write_text("A00 New wording\n")
+    (tmp_path / "codes.txt").write_text("A00|OLD WORDING\n")
+    inputs = [f"--notices={tmp_path}/notice.txt", f"--descriptions={tmp_path}/codes.txt"]
+    assert main(["merge-descriptions", f"{tmp_path}/out", *inputs]) == 0
+    assert bag(spark.read.text(f"{tmp_path}/out/merged")) == {("A00|NEW WORDING", "codes.txt"): 1}
+
+
 def test_refusals_are_explained_without_a_traceback(run, tmp_path):
     assert "at least 1" in run("purge-range", 2, 3, "--batch-size=0", status=1)
     assert "exists" in run("init", tmp_path / "database", status=1)
