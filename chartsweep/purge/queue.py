@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import drop_matching, look_up, union_all
+from chartsweep.operators.joins import drop_matching, keep_matching, key_set, look_up, union_all
 from chartsweep.purge.footprint import (
     ROW_COUNTS,
     document_rows,
@@ -21,7 +21,7 @@ from chartsweep.purge.footprint import (
 )
 from chartsweep.purge.job import Purge, PurgeResult
 from chartsweep.purge.options import ARCHIVE, PurgeOptions
-from chartsweep.purge.requests import ACCEPTED, first_requests, refused, resolve_requests
+from chartsweep.purge.requests import ACCEPTED, accepted, first_requests, refused, resolve_requests
 from chartsweep.purge.state import require_finished
 from chartsweep.session import run_all
 from chartsweep.sources.scratch import pin, scratch_scope
@@ -29,6 +29,7 @@ from chartsweep.sources.store import Edit, Snapshot, TableStore
 from chartsweep.sources.tables import Tables
 
 ACCOUNTS = "request_accounts"
+GRANTED = "accepted_requests"
 REFUSED = "refused_requests"
 
 # Batches belong to single requests, so a pass over many has no progress rows of its own.
@@ -54,15 +55,15 @@ class QueueResult:
 
 
 def run_queue(purge: Purge, requests: DataFrame) -> QueueResult:
-    """Purge all that the accepted requests cover, and store the accounts and the refusals.
+    """Purge all that the new, accepted requests cover, and store their accounts and verdicts.
 
-    Both are stored even if the purge then fails, as they cannot be worked out after its resume.
+    These are stored even if the purge then fails, as they cannot be worked out after its resume.
     """
     store = purge.store
     base = store.snapshot()
     require_finished(base)
     with scratch_scope(store.spark):
-        resolved = pin(resolve_requests(requests))
+        resolved = new_requests(requests, base)
         owners = pin(first_requests(resolved, base["doc_master"].select("doc_id")))
         purge.submit(owners, QUEUE_OPTIONS)
         account = partial(_publish_accounts, store, base, resolved, owners)
@@ -73,16 +74,25 @@ def _publish_accounts(
     store: TableStore, base: Snapshot, resolved: DataFrame, owners: DataFrame
 ) -> DataFrame:
     accounts = store.stage(ACCOUNTS, request_accounts(resolved, owners, base))
-    store.publish(base, [accounts, stage_refusals(store, base, resolved)])
+    store.publish(base, [accounts, *stage_verdicts(store, resolved)])
     return accounts.written
 
 
-def stage_refusals(store: TableStore, base: Snapshot, resolved: DataFrame) -> Edit:
-    """Stage the refused requests that have not been set aside before."""
-    rows = refused(resolved)
-    if REFUSED in base:
-        rows = drop_matching(rows, base[REFUSED].select("request_id"))
-    return store.stage(REFUSED, rows)
+def new_requests(requests: DataFrame, base: Snapshot) -> DataFrame:
+    """The requests that have no stored verdict yet, resolved and pinned.
+
+    Run a second time, a request would take the documents that have come into its range since.
+    """
+    resolved = resolve_requests(requests)
+    if handled := [base[name].select("request_id") for name in (GRANTED, REFUSED) if name in base]:
+        repeated = keep_matching(union_all(handled), key_set(requests, "request_id"))
+        resolved = drop_matching(resolved, repeated)
+    return pin(resolved)
+
+
+def stage_verdicts(store: TableStore, resolved: DataFrame) -> list[Edit]:
+    """Stage the accepted requests, and apart from them the refused ones with their reason."""
+    return [store.stage(GRANTED, accepted(resolved)), store.stage(REFUSED, refused(resolved))]
 
 
 def request_accounts(resolved: DataFrame, owners: DataFrame, tables: Tables) -> DataFrame:

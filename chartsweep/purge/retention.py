@@ -48,18 +48,19 @@ class MonthlyLayout:
         return [*self.children, self.root]
 
     def load(self, store: TableStore, tables: Tables) -> Snapshot:
-        """Add the rows of ``tables`` to ``store``; those without a dated root go under ``none``."""
+        """Add new rows to ``store``; those without a dated root row go under ``none``."""
         month = F.date_format(F.col(self.received).cast("date"), "yyyy-MM")
-        root = tables[self.root].withColumn(MONTH, month)
+        base, root = store.snapshot(), tables[self.root].withColumn(MONTH, month)
+        # A late child row belongs to the month of a root row that was loaded earlier.
+        roots = (source[self.root] for source in (base, tables) if self.root in source)
+        months = union_all(rows.select(self.key, month.alias(MONTH)) for rows in roots)
 
         def stage(name: str) -> Edit:
-            months = root.select(self.key, MONTH)
             rows = root if name == self.root else look_up(tables[name], months, self.key)
             # Rebalancing gives a small month one file and spreads a large one over many tasks.
             rows = rows.fillna(NO_MONTH, [MONTH]).hint("rebalance", MONTH)
             return store.stage(name, rows, folder_by=MONTH)
 
-        base = store.snapshot()
         writes = [partial(stage, name) for name in self.tables]
         return store.publish(base, run_all(store.spark, writes))
 

@@ -14,8 +14,8 @@ from chartsweep.operators.joins import drop_matching, look_up, union_all
 from chartsweep.purge.failures import BATCH
 from chartsweep.purge.job import Purge
 from chartsweep.purge.options import marked_mode
-from chartsweep.purge.queue import QUEUE_OPTIONS, stage_refusals
-from chartsweep.purge.requests import first_requests, resolve_requests
+from chartsweep.purge.queue import QUEUE_OPTIONS, new_requests, stage_verdicts
+from chartsweep.purge.requests import first_requests
 from chartsweep.session import run_all
 from chartsweep.sources.scratch import pin
 from chartsweep.sources.store import Edit, Snapshot, TableStore
@@ -30,10 +30,7 @@ LOOPING_ATTEMPTS = 5
 def stream_purge_requests(
     requests: DataFrame, purge: Purge, every: str | None = None
 ) -> StreamingQuery:
-    """Purge what each portion of requests covers, and set the refused requests aside.
-
-    A request that is delivered again finds its documents gone, so it needs no memory of its own.
-    """
+    """Purge what the new requests of each portion cover, and set the refused ones aside."""
     store, cascade = purge.store, purge.cascade
 
     def purge_covered(resolved: DataFrame) -> None:
@@ -42,10 +39,10 @@ def stream_purge_requests(
         purge.run(first_requests(resolved, keys), QUEUE_OPTIONS)
 
     def stage(portion: DataFrame, base: Snapshot) -> list[Edit]:
-        resolved = resolve_requests(portion)
-        steps = [partial(stage_refusals, store, base, resolved), partial(purge_covered, resolved)]
-        refusals, _ = run_all(store.spark, steps)
-        return [refusals]
+        resolved = new_requests(portion, base)
+        steps = [partial(stage_verdicts, store, resolved), partial(purge_covered, resolved)]
+        verdicts, _ = run_all(store.spark, steps)
+        return verdicts
 
     return start_stream(requests, store, "purge_requests", stage, every)
 

@@ -272,3 +272,12 @@ def test_retention_drops_rewrites_and_keeps_months(spark, tmp_path):
     on_disk = spark.read.parquet(f"{store.root}/tables/doc_cpt", recursiveFileLookup=True)
     assert bag(on_disk) == bag(after["doc_cpt"])
     assert bag(on_disk, "cpt_code_id") == Counter([30, 40, 41, 50, 60])
+
+
+def test_a_late_child_row_expires_with_its_document(spark, tmp_path):
+    layout = MonthlyLayout("doc_master", "doc_id", "received_at", ["doc_cpt"])
+    store = TableStore.create(spark, f"{tmp_path}/store")
+    for delivery in ({"doc_master": [(1, 1, None, STAMP)]}, {"doc_cpt": [(10, 1), (20, 2)]}):
+        tables = {name: frame(spark, name, delivery.get(name, [])) for name in layout.tables}
+        layout.load(store, tables)
+    assert bag(layout.expire(store, NOW)["doc_cpt"], "cpt_code_id") == Counter([20])
