@@ -1,8 +1,8 @@
 """UTF-8 text files as DataFrames of ``file_name``, ``line_id`` and ``line_text``.
 
 A text file is either a plain file or a folder ``file_name=<name>`` of parts that follow each
-other in name order. Files are always written in the second form, so that no single task has to
-hold a whole one.
+other in name order. Text is always written as a folder of parts, so that no single task has to
+hold a whole file.
 """
 
 from __future__ import annotations
