@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartsweep.operators.joins import drop_matching, flag_matching, look_up, union_all
-from chartsweep.sources.scratch import pin, pin_and_measure
+from chartsweep.sources.scratch import pin, pin_and_measure, pin_result
 
 # Routes around a ring that no seed reaches would double in length until they overflow. Past
 # this length a route keeps asking the same node, which is slower but just as exact.
@@ -27,7 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): every node
     merges into a nearby node with a low hash, until no edge is left.
     """
-    edges = edges.toDF("a", "b")
+    return pin_result(edges.sparkSession, lambda: _contract(edges.toDF("a", "b")))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     merges = []
     for seed in count():
         edges, measured = pin_and_measure(_simple(edges), edges=F.count("*"))
@@ -83,7 +86,10 @@ def reachable(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     names the node that it leads back to ``via``, and asks that node for its best finished route
     in each pass. When no answer improves on what is known, all depths are final.
     """
-    seeds = seeds.toDF("node")
+    return pin_result(seeds.sparkSession, lambda: _follow_routes(seeds.toDF("node"), edges))
+
+
+def _follow_routes(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     edges = drop_matching(edges.toDF("via", "node"), seeds)
     routes = flag_matching(edges, seeds.toDF("via"), "fresh").select(
         "node",

@@ -84,9 +84,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file; fails if it exists."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fails if it exists."""
     system, location = _locate(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -80,6 +80,13 @@ def pin_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dic
     return pin(rows.observe(observation, *named)), observation.get
 
 
+def pin_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Pin the rows that ``build`` returns, and remove the intermediates it wrote on the way."""
+    path = scratch_path(spark, "pin")
+    with scratch_scope(spark):
+        return write_and_read(build(), path)
+
+
 class SharedPins:
     """Pins for the threads of one job, where a plan that several of them need is computed once."""
 
