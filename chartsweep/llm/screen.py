@@ -1,0 +1,50 @@
+"""Picking out the few wide rows that need more work, without shuffling the others."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chartsweep.sources.scratch import pin
+
+# The filter has at most 2**20 rows of two numbers, whatever the number of keys.
+_ADDRESS_BITS = 20
+_BITS_PER_KEY = 3
+
+
+class Screen:
+    """A blocked Bloom filter over the values of ``key`` in ``rows``, of a fixed greatest size.
+
+    It never misses one of those values. Of the others it lets through about 6% when it holds ten
+    million keys, and ever more beyond that, so callers must treat a hit as a mere suspicion.
+    """
+
+    def __init__(self, rows: DataFrame, key: Column):
+        word, bits = _address(key)
+        self._words = pin(rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+
+    def hits(self, rows: DataFrame, key: Column) -> DataFrame:
+        """The rows whose ``key`` may be among the screen's values."""
+        return self._probe(rows, key, "left_semi")
+
+    def misses(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Exactly the rows that ``hits`` leaves out."""
+        return self._probe(rows, key, "left_anti")
+
+    def _probe(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
+        word, bits = _address(F.col("key"))
+        present = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
+        wrapped = rows.select(key.alias("key"), F.struct("*").alias("row"))
+        return wrapped.join(F.broadcast(self._words), present, how).select("row.*")
+
+
+def _address(key: Column) -> tuple[Column, Column]:
+    digest, one = F.xxhash64(key), F.lit(1).cast("long")
+    places = (
+        F.shiftright(digest, _ADDRESS_BITS + 6 * number).bitwiseAND(63).cast("int")
+        for number in range(_BITS_PER_KEY)
+    )
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    return digest.bitwiseAND(2**_ADDRESS_BITS - 1), reduce(Column.bitwiseOR, bits)
