@@ -39,8 +39,9 @@ def test_crowds_larger_than_any_window_keep_all_their_links(spark):
     parts = [tight, fringe, cloud(random, 200, 0.25), cloud(random, 40, 0), cloud(random, 400, 50)]
     vectors = random.permutation(np.concatenate(parts)).astype(np.float32)
     labels = (random.random(len(vectors)) < 0.2).astype(int)
+    table = table_of(spark, vectors, labels)
     with configured(spark, NO_BROADCAST):
-        found = similar_vectors(table_of(spark, vectors, labels), window=16, block=64, recall=1 - 1e-8)
+        found = similar_vectors(table, window=16, block=64, recall=1 - 1e-8)
     assert bag(found) == brute_force(vectors, labels)
 
 
@@ -76,7 +77,7 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     rows = [(place, vector, 1) for place, vector in enumerate(lonely)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 1)]
     rows += [(23, [1.0, 2.0], 2), (None, None, None)]
-    linked = [(31, [1.0, 2.0], 1), (31, [1.0, 2.0], 1), (None, [1.0, 2.0], 1), (30, [1e30, 2e30], 1)]
+    linked = [(number, [1.0, 2.0], 1) for number in (31, 31, None)] + [(30, [1e30, 2e30], 1)]
     expected = [(row[0], 0, row[0], True) for row in rows]
     expected += [(row[0], 3, 30, row[0] == 30) for row in linked]
     assert bag(similar_vectors(frame(spark, SCHEMA, rows + linked))) == Counter(expected)

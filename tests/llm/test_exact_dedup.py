@@ -56,8 +56,8 @@ def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark):
     rows += [(4, "same start, then one"), (5, "same start, then two")]
     verdicts = exact_duplicates(documents(spark, rows), prefix_bytes=4)
     parts = (spark.read.parquet(path) for path in verdicts.inputFiles())
-    hashed = sum((bag(part, "report.doc_id") for part in parts if "digest" in part.columns), Counter())
-    assert hashed == Counter([4, 5])
+    hashed = (bag(part, "report.doc_id") for part in parts if "digest" in part.columns)
+    assert sum(hashed, Counter()) == Counter([4, 5])
     assert bag(verdicts, "kept") == {True: 5}
 
 

@@ -48,7 +48,7 @@ def plain_search(text):
 
 def test_base_spans_equal_a_plain_search():
     random, kinds = Random(0), Counter()
-    pieces = [*"@@...+- ()%é٣", "a", "b.c", "0", "7", "1.2.", "255", "256", "0099", "4111 1111", "+4"]
+    pieces = [*"@@...+- ()%é٣a", "b.c", *"07", "1.2.", "255", "256", "0099", "4111 1111", "+4"]
     for _ in range(30_000):
         text = "".join(random.choices(pieces, k=random.randrange(25)))
         found = list(base_spans(text))

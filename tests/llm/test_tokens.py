@@ -83,8 +83,8 @@ def test_counts_equal_the_library(spark, data_dir, name):
 
 def merged_one_by_one(tokens, merges):
     ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-    while ranked := [(ranks[pair], at) for at, pair in enumerate(pairwise(tokens)) if pair in ranks]:
-        rank, at = min(ranked)
+    while due := [(ranks[pair], at) for at, pair in enumerate(pairwise(tokens)) if pair in ranks]:
+        rank, at = min(due)
         tokens[at : at + 2] = [merges[rank][2]]
     return tokens
 

@@ -22,8 +22,8 @@ def record(block):
 def deceptive_blocks():
     """Made-up payloads that quote whole records, in chains that even rejoin the true one."""
     random = Random(0)
-    quoted = record(b"inner") * 20
-    blocks = [quoted, record(quoted)[:-4], b"WARC/1.1\r\n" * 50, b"", gzip.compress(record(b"x")) * 9]
+    quoted, zipped = record(b"inner") * 20, gzip.compress(record(b"x")) * 9
+    blocks = [quoted, record(quoted)[:-4], b"WARC/1.1\r\n" * 50, b"", zipped]
     return [*blocks, *(random.randbytes(random.randrange(900)) for _ in range(30)), *blocks]
 
 
