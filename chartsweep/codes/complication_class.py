@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chartsweep.codes.lookup import CODE
 from chartsweep.functions.text import ascii_upper
 from chartsweep.operators.joins import look_up, union_all
-from chartsweep.sources.scratch import pin, pin_and_measure
+from chartsweep.sources.scratch import pin, pin_and_measure, pin_lookup
 
 # Each word starts out as if seen this often with the classes in their overall shares. That
 # keeps the many words that occur only once or twice from deciding anything.
@@ -47,7 +47,7 @@ def suggest_classes(codes: DataFrame, held_out: Column) -> SuggestedClasses:
     is_asked = held_out | F.isnull("cc_type")
     asked = examples.where(is_asked)
     training = examples.where(~is_asked).selectExpr("long_desc", "cc_type AS label")
-    counts = training.groupBy("label").agg(F.count("*").alias("examples"))
+    counts = pin_lookup(training.groupBy("label").agg(F.count("*").alias("examples")))
     total, commonest = counts.agg(F.sum("examples"), _best_label("examples")).first()
     classes = counts.select("label", (F.col("examples") / F.lit(total)).alias("share"))
     sightings = training.select("label", _words()).groupBy("word", "label").count()

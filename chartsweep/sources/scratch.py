@@ -16,11 +16,14 @@ from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from chartsweep.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_LOOKUP_ROWS = 10_000
+
 _scope: ContextVar[files.OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -80,6 +83,12 @@ def pin_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dic
     return pin(rows.observe(observation, *named)), observation.get
 
 
+def pin_lookup(rows: DataFrame) -> DataFrame:
+    """Pin a narrow table that is meant to be tiny, and have it broadcast if it really is."""
+    pinned, measured = pin_and_measure(rows, size=F.count("*"))
+    return F.broadcast(pinned) if measured["size"] <= _LOOKUP_ROWS else pinned
+
+
 def pin_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Pin the rows that ``build`` returns, and remove the intermediates it wrote on the way."""
     path = scratch_path(spark, "pin")
