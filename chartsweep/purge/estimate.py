@@ -1,23 +1,36 @@
 """A cheap estimate of the rows that a purge would remove from each table.
 
-Rows are sampled one by one, not document by document, so a few huge documents do not widen the
-error. The sample goes by a hash of each row's primary key, so the same rows give the same estimate
-however they are stored. A table without such a key is counted in full: any number of its rows may
-be alike, and would be drawn or missed together.
+What makes the exact count dear is joining every row to the keys. Here only a sample of some ten
+thousand rows per table is followed to its root key, for all tables in one query, which also takes
+the totals without reading a column. Scans skip the row groups outside the keys' span.
+
+Rows are drawn one by one, not document by document, so a few huge documents do not widen the
+error. They are drawn by a hash of their primary key, so the same rows give the same estimate
+however they are stored. Rows without such a key are first counted per parent, and a parent is
+drawn with a chance that grows with its count. Tables under rules other than one plain path of
+unique parents are counted exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import keep_matching_any, union_all
+from chartsweep.operators.joins import (
+    Span,
+    keep_matching,
+    keep_matching_any,
+    look_up,
+    span_of,
+    union_all,
+    within,
+)
+from chartsweep.operators.paths import column_pairs
 from chartsweep.plans.cascade import Cascade
-from chartsweep.session import run_all
-from chartsweep.sources.scratch import pin_and_measure, scratch_scope
+from chartsweep.plans.rules import Child
 from chartsweep.sources.tables import Tables
 
 # With this many removed rows in a sample the standard error is at most 2%.
@@ -29,33 +42,73 @@ def estimate_removed(
 ) -> DataFrame:
     """Per ``table_name``, its exact ``total_rows`` and the ``estimated_rows`` that ``keys`` take.
 
-    Where a sample has too few hits, a denser one is drawn, up to the whole table; so small purges
+    Where a sample proves too thin, a denser one is drawn, up to the whole table; so small purges
     are counted exactly.
     """
-    spark = keys.sparkSession
-    with scratch_scope(spark):
-        keys, measured = pin_and_measure(keys, keys=F.count("*"))
-
-        def estimate(name: str) -> int:
-            if name == cascade.root:
-                return measured["keys"]
-            doomed, expected = cascade.doomed(name, tables, keys), measured["keys"]
-            while True:
-                one_in = max(1, expected // (2 * ENOUGH_HITS)) if name in primary_keys else 1
-                rows = tables[name]
-                if one_in > 1:
-                    rows = rows.where(F.xxhash64(primary_keys[name]) < 2**64 // one_in - 2**63)
-                hits = keep_matching_any(rows, doomed).count()
-                expected = hits * one_in
-                if hits >= ENOUGH_HITS or one_in == 1:
-                    return expected
-
-        estimates = run_all(spark, [partial(estimate, name) for name in cascade.tables])
-    return union_all(
-        tables[name].agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("total_rows"),
-            F.least(F.count("*"), F.lit(rows)).alias("estimated_rows"),
-        )
-        for name, rows in zip(cascade.tables, estimates)
+    size, *ends = keys.toDF("key").selectExpr("count(*)", "min(key)", "max(key)").first()
+    sampler = _Sampler(tables, cascade, keys, span_of(*ends), primary_keys)
+    totals, estimates = {}, dict.fromkeys(cascade.tables, size)
+    unsettled = cascade.tables
+    while unsettled:
+        rates = {name: max(1, estimates[name] // (2 * ENOUGH_HITS)) for name in unsettled}
+        measured = sampler.measure(rates)
+        for name in rates:
+            totals[name], estimates[name] = measured.get(name, (0, 0))
+        thin = (name for name, one_in in rates.items() if estimates[name] < ENOUGH_HITS * one_in)
+        unsettled = [name for name in thin if rates[name] > 1 and sampler.plain_rule(name)]
+    estimates[cascade.root] = size
+    rows = ", ".join(
+        f"({name!r}, {total}L, {min(total, estimates[name])}L)" for name, total in totals.items()
     )
+    columns = "table_name, total_rows, estimated_rows"
+    return keys.sparkSession.sql(f"VALUES {rows} AS estimates ({columns})")
+
+
+@dataclass(frozen=True)
+class _Sampler:
+    tables: Tables
+    cascade: Cascade
+    keys: DataFrame
+    span: Span
+    primary_keys: Mapping[str, str]
+
+    def plain_rule(self, name: str) -> Child | None:
+        """The table's only rule, if by it every row leads to at most one root key."""
+        match [rule for rule in self.cascade.rules if rule.table == name and not rule.audit]:
+            case [Child() as rule] if all(link.unique for link in rule.path):
+                return rule
+        return None
+
+    def measure(self, rates: Mapping[str, int]) -> dict[str, tuple[int, int]]:
+        """Per table with rows: their number, and an estimate from one in so many of them."""
+        tallies, samples = [], []
+        for name, one_in in rates.items():
+            label = f"{name!r} AS name"
+            tallies.append(self.tables[name].selectExpr(label, "1L AS total", "0L AS _weight"))
+            if rule := self.plain_rule(name):
+                samples.append(self._sample(rule, one_in).selectExpr(label, "*"))
+            elif name != self.cascade.root:
+                doomed = self.cascade.doomed(name, self.tables, self.keys, span=self.span)
+                removed = keep_matching_any(self.tables[name], doomed)
+                tallies.append(removed.selectExpr(label, "1L AS _weight"))
+        if samples:
+            tallies.append(keep_matching(union_all(samples), self.keys.toDF("_root")))
+        sums = union_all(tallies).groupBy("name").sum("total", "_weight")
+        return {name: (total, weight) for name, total, weight in sums.collect()}
+
+    def _sample(self, rule: Child, one_in: int) -> DataFrame:
+        """Drawn rows with their ``_root`` key, and the ``_weight`` of rows that each stands for."""
+        *earlier, last = (self.tables[each.table] for each in (rule, *rule.path))
+        rows, *parents = *earlier, within(last, rule.key, self.span)
+        if rule.table in self.primary_keys:
+            identity, rows = [self.primary_keys[rule.table]], rows.withColumn("_rows", F.lit(1))
+        else:
+            identity = list(column_pairs(rule.path[0].on if rule.path else rule.key))
+            rows = rows.groupBy(*identity).agg(F.count("*").alias("_rows"))
+        drawn = rows.where(F.pmod(F.xxhash64(*identity), F.lit(one_in)) < F.col("_rows"))
+        drawn = drawn.withColumn("_weight", F.greatest("_rows", F.lit(one_in)))
+        for link, parent in zip(rule.path, parents):
+            pairs = column_pairs(link.on)
+            pointers = drawn.select("_weight", *pairs).toDF("_weight", *pairs.values())
+            drawn = look_up(parent, pointers, *pairs.values(), how="inner")
+        return drawn.select("_weight", F.col(rule.key).alias("_root"))
