@@ -6,6 +6,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 from pathlib import Path
 
@@ -17,16 +18,19 @@ from chartsweep.integrity import archive, orphans
 from chartsweep.plans.cascade import Cascade
 from chartsweep.plans.documents import DOCUMENTS
 from chartsweep.purge.job import Purge
+from chartsweep.purge.journal import Journal
 from chartsweep.purge.options import DEFAULT_BATCH_SIZE, MODES, NORMAL, PurgeOptions
 from chartsweep.purge.queue import run_queue
 from chartsweep.purge.restore import restore
 from chartsweep.purge.retention import DOCUMENTS_BY_MONTH
-from chartsweep.purge.state import PurgeState, UnfinishedPurge
+from chartsweep.purge.state import PurgeState, UnfinishedPurge, require_finished
 from chartsweep.purge.summary import change_summary, table_totals
 from chartsweep.queries.catalog import QUERIES
 from chartsweep.session import build_session
 from chartsweep.sources import text_files
-from chartsweep.sources.schemas import SCHEMAS
+from chartsweep.sources.clustering import compact, file_ranges
+from chartsweep.sources.inventory import UnusedFiles, rows_on_storage, unused_files
+from chartsweep.sources.schemas import ID_COLUMNS, SCHEMAS
 from chartsweep.sources.store import PublishConflict, TableStore
 from chartsweep.sources.tables import PlainDatabase
 from chartsweep.streaming import codes as code_streams
@@ -77,19 +81,38 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 
 def _status(spark: SparkSession, args: Namespace) -> None:
     """Show the current version, how many keys await their purge, and each table's totals."""
-    current = TableStore(spark, args.store).snapshot()
+    store = TableStore(spark, args.store)
+    current = store.snapshot()
     state = PurgeState.of(current)
     print(f"Version {current.version}, with {state.pending if state else 0} pending key(s)")
-    _show(table_totals(current, current))
+    on_storage = {name: rows_on_storage(store, name) for name in current}
+    _show(table_totals(current, current, rows_on_storage=on_storage))
 
 
-def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the files that only earlier versions use; they still hold purged rows."""
+def _unused_files(spark: SparkSession, args: Namespace) -> None:
+    """List the files that the current tables do not use; deleting them makes purges final."""
     store = TableStore(spark, args.store)
-    for path in store.unpublished_files() if args.unpublished else store.superseded_files():
+    require_finished(store.snapshot())
+    for path in getattr(unused_files(store), args.kind):
         print(path)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge tables into few files with separate id ranges."""
+    store = TableStore(spark, args.store)
+    declared = {name: ID_COLUMNS[name] for name in store.snapshot() if name in ID_COLUMNS}
+    id_columns = dict(args.table) if args.table else declared
+    ranges = file_ranges(compact(store, id_columns, args.rows), id_columns)
+    _show(ranges.orderBy("table_name", "file_no"))
+
+
+def _journal(spark: SparkSession, args: Namespace) -> None:
+    """Show all that the latest purge has done so far, whether it is running or has ended."""
+    store = TableStore(spark, args.store)
+    journal = Journal(store, args.name) if args.name else Journal.latest(store)
+    _show(journal.entries().orderBy("recorded_at"))
+
+
 def _purge_range(spark: SparkSession, args: Namespace) -> None:
     """Purge the documents between two inclusive ids."""
     _show(_purge(spark, args).purge_range(args.lo, args.hi, _options(args)).summary())
@@ -226,15 +249,23 @@ def _cascade(args: Namespace) -> Cascade:
 
 def _purge(spark: SparkSession, args: Namespace, cascade: Cascade | None = None) -> Purge:
     store, cascade = TableStore(spark, args.store), cascade or _cascade(args)
-    return Purge(store, cascade, clock=lambda: args.now or datetime.now(), report=print)
+    return Purge(store, cascade, clock=lambda: args.now or datetime.now(), report=_say)
 
 
 def _options(args: Namespace) -> PurgeOptions:
     return PurgeOptions(args.mode, args.batch_size, args.audit, not args.quiet, args.keep_removed)
 
 
+def _say(message: str) -> None:
+    """Print at once and in one piece, since tables report from several threads."""
+    print(f"{message}\n", end="", flush=True)
+
+
 def _show(rows: DataFrame) -> None:
-    rows.show(100, truncate=False)
+    """Print all rows, tab-separated, holding one partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*("" if value is None else value for value in row), sep="\t")
 
 
 def _parser() -> ArgumentParser:
@@ -270,8 +301,12 @@ def _parser() -> ArgumentParser:
     argument("database", help="a folder of <table>.parquet")
     argument("--tables", nargs="+", help="default: all")
     command(_status, store)
-    argument = command(_superseded, store)
-    argument("--unpublished", action="store_true", help="instead, files of failed or running jobs")
+    kinds = [field.name for field in fields(UnusedFiles)]
+    command(_unused_files, store)("--kind", choices=kinds, default=kinds[0])
+    argument = command(_compact, store)
+    argument("rows", type=int, help="the target size of a file")
+    argument("--table", nargs=2, action="append", metavar=("NAME", "ID_COLUMN"))
+    command(_journal, store)("--name", help="an earlier run, as named in <store>/journal")
 
     argument = command(_purge_range, purge)
     argument("lo", type=int)
@@ -306,5 +341,5 @@ def _parser() -> ArgumentParser:
     argument = command(_query)
     argument("location", help="a store or a folder of <table>.parquet")
     argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
-    argument("--output", help="write the result as Parquet instead of showing its first rows")
+    argument("--output", help="write the result as Parquet instead of printing it")
     return parser

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartsweep.functions.times import moment
 from chartsweep.operators.joins import drop_matching, flag_matching, key_set, union_all
 from chartsweep.plans.documents import GROUP_COLUMNS, PRIMARY_KEYS, ForeignKey
 from chartsweep.session import run_all
@@ -18,6 +20,7 @@ from chartsweep.sources.tables import Tables
 
 _CODED_TABLES = ("doc_icd", "doc_cpt")
 SWEPT_TABLES = (*_CODED_TABLES, "doc_code_map", "doc_gsp")
+AUDIT_TABLES = ("audit_result", "audit_batch", "audit_params")
 
 
 def orphan_counts(tables: Tables, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
@@ -67,6 +70,32 @@ def sweep_orphans(store: TableStore) -> Snapshot:
     return store.publish(base, edits)
 
 
+def sweep_unused_audits(store: TableStore, cutoff: datetime) -> Snapshot:
+    """Publish the audit tables without what purges have left behind in them.
+
+    First the results of vanished documents go, then the audits without results, then the
+    parameter sets without audits. An owner that was not created before ``cutoff`` stays, as it may
+    still be in the making. If another job changes a table that this was judged on, the sweep is
+    refused with ``PublishConflict`` and can be repeated; so no row ever loses an owner it uses.
+    """
+    spark, base = store.spark, store.snapshot()
+
+    def unused(owners: str, key: str, members: DataFrame) -> DataFrame:
+        old = base[owners].where(F.col("created_at") < moment(cutoff)).select(key)
+        return pin(drop_matching(old, key_set(members, key)))
+
+    with scratch_scope(spark):
+        results, audits = base["audit_result"], base["audit_batch"]
+        vanished = pin(drop_matching(key_set(results, "doc_id"), base["doc_master"][["doc_id"]]))
+        empty = unused("audit_batch", "audit_id", drop_matching(results, vanished))
+        idle = unused("audit_params", "batch_params_id", drop_matching(audits, empty))
+        lost = zip(AUDIT_TABLES, (vanished, empty, idle))
+        edits = run_all(spark, [partial(stage_delete, store, base, t, [keys]) for t, keys in lost])
+    judged_on = ("doc_master", "audit_result", "audit_batch")
+    premises = (base.relying_on(name, may_grow=False) for name in judged_on)
+    return store.publish(base, [*edits, *premises])
+
+
 def _broken_memberships(doc_gsp: DataFrame, documents: DataFrame) -> DataFrame:
     """The memberships without a current row, or with one that names a missing document."""
     is_current = F.col("replaced_at").isNull()

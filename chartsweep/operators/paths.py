@@ -13,7 +13,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import flag_matching, keep_matching, key_set, look_up, union_all
+from chartsweep.operators.joins import (
+    Span,
+    flag_matching,
+    keep_matching,
+    key_set,
+    look_up,
+    union_all,
+    within,
+)
 
 OWNER_POLICIES = ("keep", "any", "orphaned")
 
@@ -104,8 +112,8 @@ def owner_keys(path: Sequence[Hop], keys: DataFrame, policy: str) -> DataFrame |
 
 
 def expand_group_keys(
-    members: DataFrame, keys: DataFrame, member_id: str, via: Sequence[str]
+    members: DataFrame, keys: DataFrame, member_id: str, via: Sequence[str], span: Span = None
 ) -> DataFrame:
     """The memberships that name a purged key in any of the ``via`` columns; one step only."""
     named = union_all(members.select(member_id, F.col(column).alias("_root")) for column in via)
-    return key_set(keep_matching(named, keys.toDF("_root")), member_id)
+    return key_set(keep_matching(within(named, "_root", span), keys.toDF("_root")), member_id)

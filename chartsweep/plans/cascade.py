@@ -80,6 +80,25 @@ class Cascade:
         compared = (pair for rule in self._rules_of(table) for pair in rule.comparisons(self._key))
         return {name for pair in compared for name, _ in pair} - {table}
 
+    @property
+    def evidence(self) -> set[str]:
+        """The tables whose rows decide the fate of other rows, as a membership's do its history."""
+        members = {rule.source or rule.table for rule in self.rules if isinstance(rule, Membership)}
+        return members.union(*map(self.sources_of, self.tables))
+
+    @property
+    def relenting_tables(self) -> set[str]:
+        """The tables in which a doomed row can be saved by a row that is added elsewhere."""
+        return {rule.table for rule in self.rules if rule.can_relent}
+
+    def is_direct(self, table: str) -> bool:
+        """Whether ``table`` loses just the rows that hold a purged key themselves."""
+        return all(rule.is_direct for rule in self._rules_of(table))
+
+    def widest(self) -> Cascade:
+        """The cascade that finds every row in whose removal a key could have a part."""
+        return replace(self, rules=tuple(rule.widest() for rule in self.rules))
+
     def check(self, tables: Tables) -> None:
         """Refuse unknown tables and columns, unlike key types and paths that miss the root."""
         compared = [pair for rule in self._all_rules for pair in rule.comparisons(self._key)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -63,6 +63,15 @@ class Rule(ABC):
         """Whether the rule's key set is the work list itself, with nothing to work out."""
         return False
 
+    @property
+    def can_relent(self) -> bool:
+        """Whether a row that is added elsewhere can save a row that the rule would remove."""
+        return False
+
+    def widest(self) -> Rule:
+        """The rule without its conditions: it finds every row that a key could have a part in."""
+        return self
+
 
 @dataclass(frozen=True)
 class Child(Rule):
@@ -105,6 +114,9 @@ class Guarded(Rule):
         for guard in self.guards:
             yield from guard.comparisons(self.table)
 
+    def widest(self) -> Rule:
+        return Child(self.table, self.key, audit=self.audit)
+
 
 @dataclass(frozen=True)
 class Pair(Rule):
@@ -145,6 +157,13 @@ class Owner(Rule):
     def comparisons(self, root: ColumnName) -> Iterator[Comparison]:
         return _along(self.table, self.path, self.key, root)
 
+    @property
+    def can_relent(self) -> bool:
+        return self.policy == "orphaned"
+
+    def widest(self) -> Rule:
+        return replace(self, policy="any") if self.can_relent else self
+
 
 @dataclass(frozen=True)
 class Membership(Rule):
@@ -167,7 +186,7 @@ class Membership(Rule):
         members = tables[self.source or self.table]
         if self.ended:
             members = members.where(members[self.ended].isNull())
-        return paths.expand_group_keys(members, keys, self.member_id, self.via)
+        return paths.expand_group_keys(members, keys, self.member_id, self.via, span)
 
     def comparisons(self, root: ColumnName) -> Iterator[Comparison]:
         source = self.source or self.table

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
 from functools import cached_property, partial
@@ -17,26 +20,41 @@ from chartsweep.operators.batches import assign_batches, batch_bounds, batch_pro
 from chartsweep.operators.joins import keep_matching_any
 from chartsweep.operators.keys import drain_keys, next_batch
 from chartsweep.operators.ordering import rank_rows
-from chartsweep.operators.updates import conform
-from chartsweep.purge.failures import FAILURE_LOG, failure_entry
+from chartsweep.purge.failures import failed_batch, log_failure
 from chartsweep.purge.marks import stage_marks, stage_stamps
 from chartsweep.purge.options import ARCHIVE, MODES
 from chartsweep.purge.state import PurgeState, pending_name, progress_name, saved_name
-from chartsweep.session import attempt_all, run_all
-from chartsweep.sources.rewrites import stage_delete
+from chartsweep.session import run_all
+from chartsweep.sources.clustering import keeping_order
+from chartsweep.sources.rewrites import id_column, stage_delete
 from chartsweep.sources.scratch import SharedPins
-from chartsweep.sources.store import Edit, Snapshot, TableStore
+from chartsweep.sources.store import Edit, PublishConflict, Snapshot, TableStore
 
+# How often shared owners are judged afresh when other jobs keep adding members.
+_JUDGEMENTS = 10
 
-class Attempt:
-    """The purge of the ``size`` smallest keys that are pending in ``before``."""
 
-    def __init__(self, store: TableStore, before: Snapshot, size: int, started: datetime):
+class Attempt:
+    """The purge of the ``size`` smallest keys that are pending in ``before``.
+
+    As soon as a table's survivors are written, ``table_done`` is told the rows it has lost in all.
+    """
+
+    def __init__(
+        self,
+        store: TableStore,
+        before: Snapshot,
+        size: int,
+        started: datetime,
+        table_done: Callable[[str, int], None],
+    ):
         self._store, self._before, self._size, self._started = store, before, size, started
+        self._table_done = table_done
         self._state = PurgeState.of(before)
         self._cascade = self._state.cascade
         self._pins = SharedPins()
         self._unpublished: dict[str, list[Edit]] = {}
+        self._failures: list[tuple[Exception, str]] = []
 
     def run(self) -> Snapshot:
         """Purge, and return the version in which the keys are off the work list."""
@@ -46,34 +64,35 @@ class Attempt:
             purged = next(version for version in later if PurgeState.of(version).deleted)
         else:
             base = self._publish_marks()
-            purged = self._publish_survivors(base)
+            purged = self._publish_survivors(base, self._stage_survivors(base))
+            self._state, self._unpublished = PurgeState.of(purged), {}
         edits = [*self._stage_catch_up(base, purged), self._stage_shorter_list()]
         pending = self._state.pending - self._size
-        state = replace(self._state, pending=pending, deleted=0, judged_on=None)
+        state = self._state_after(edits, pending=pending, deleted=0, judged_on=None)
         return self._store.publish(purged, edits, state.as_notes())
 
+    def table_of(self, error: Exception) -> str | None:
+        """The table whose work raised ``error``, if it was that of one table."""
+        return next((table for raised, table in self._failures if raised is error), None)
+
     def log_failure(self, failed: datetime, error: str) -> Row:
         """Append the first pending batch to the failure log, and return the new row."""
-        base = self._store.snapshot()
         mode = MODES[self._work.orderBy(self._cascade.key).first()["mode"]]
-        size = self._state.options.batch_size_in(mode)
-        batch = next_batch(self._keys(f"mode = '{mode.name}'"), size).drop("place")
-        entry = failure_entry(batch, mode, self._started, failed, error)
-        if FAILURE_LOG in base:
-            entry = conform(entry, base.schema(FAILURE_LOG))
-        logged = self._store.stage(FAILURE_LOG, entry)
-        self._store.publish(base, [logged])
-        return logged.written.first()
+        size, keys = self._state.options.batch_size_in(mode), self._keys(f"mode = '{mode.name}'")
+        batch = next_batch(keys, size).drop("place") if size < self._size else keys
+        logged = log_failure(self._store, failed_batch(batch, mode), self._started, failed, error)
+        return logged.first()
 
     def keep_finished_tables(self) -> None:
-        """After a failure, publish the finished tables that no table still to do is judged on."""
-        cascade, ready = self._cascade, set(self._unpublished)
-        while needed := ready.intersection(
-            source for name in set(cascade.tables) - ready for source in cascade.sources_of(name)
-        ):
-            ready -= needed
-        if edits := [edit for name in sorted(ready) for edit in self._unpublished[name]]:
-            self._store.publish(self._before, edits)
+        """After a failure, publish the finished tables that a later arrival cannot prove wrong.
+
+        A table that rules are judged on must wait: without its rows, the retry could not reach
+        the rows that other jobs have appended below them.
+        """
+        waiting = self._cascade.evidence | self._cascade.relenting_tables
+        ready = sorted(self._unpublished.keys() - waiting)
+        if edits := [edit for name in ready for edit in self._unpublished[name]]:
+            self._store.publish(self._before, edits, self._state_after(edits).as_notes())
 
     @cached_property
     def _work(self) -> DataFrame:
@@ -86,39 +105,70 @@ class Attempt:
     def _keys(self, condition: str = "true") -> DataFrame:
         return self._work.where(condition).select(self._cascade.key)
 
+    def _state_after(self, edits: Sequence[Edit], **changes: int | None) -> PurgeState:
+        removed = Counter(self._state.removed)
+        for edit in edits:
+            removed[edit.table] += edit.matched
+        return replace(self._state, removed=dict(+removed), **changes)
+
+    @contextmanager
+    def _working_on(self, table: str) -> Iterator[None]:
+        try:
+            yield
+        except Exception as error:
+            self._failures.append((error, table))
+            raise
+
     def _publish_marks(self) -> Snapshot:
-        base, work = self._before, self._work
-        if self._cascade.status is None:
+        base, cascade = self._before, self._cascade
+        if cascade.status is None:
             return base
-        return self._store.publish(base, [stage_marks(self._store, base, self._cascade, work)])
+        with self._working_on(cascade.root):
+            marks = stage_marks(self._store, base, cascade, self._work, self._state.span)
+        return self._store.publish(base, [marks])
 
-    def _publish_survivors(self, base: Snapshot) -> Snapshot:
+    def _stage_survivors(self, base: Snapshot) -> list[Edit]:
+        """Stage all tables, the root last, and return the edits to the logs that go with them."""
         *dependents, root = self._cascade.tables
+
+        def stage(name: str) -> None:
+            self._unpublished[name] = self._stage_table(name, base, base)
+
         logs = [self._stage_progress, partial(self._stage_stamps, base)]
-        deletes = [partial(self._stage_table, name, base, base) for name in dependents]
-        outcomes = attempt_all(self._store.spark, [*logs, *deletes])
-        self._unpublished = {
-            name: outcome.result()
-            for name, outcome in zip(dependents, outcomes[len(logs) :])
-            if outcome.exception() is None
-        }
-        edits = [edit for outcome in outcomes for edit in outcome.result()]
-        edits += self._stage_table(root, base, base)
-        state = replace(self._state, deleted=self._size, judged_on=base.version)
-        purged = self._store.publish(base, edits, state.as_notes())
-        self._unpublished = {}
-        return purged
+        deletes = [partial(stage, name) for name in dependents]
+        progress, stamps, *_ = run_all(self._store.spark, [*logs, *deletes])
+        stage(root)
+        return progress + stamps
+
+    def _publish_survivors(self, base: Snapshot, logs: list[Edit]) -> Snapshot:
+        """Publish, but only while no member has joined an owner that goes for want of members."""
+        cascade, judged = self._cascade, base
+        owners = sorted(name for name in cascade.relenting_tables if self._unpublished[name])
+        watched = set(owners).union(*map(cascade.sources_of, owners))
+        for judgement in count(1):
+            premises = [judged.relying_on(name, may_grow=False) for name in watched]
+            deletes = [edit for name in cascade.tables for edit in self._unpublished[name]]
+            state = self._state_after(deletes, deleted=self._size, judged_on=base.version)
+            try:
+                return self._store.publish(base, [*logs, *deletes, *premises], state.as_notes())
+            except PublishConflict:
+                judged = self._store.snapshot()
+                if judgement == _JUDGEMENTS or all(each.holds_in(judged) for each in premises):
+                    raise
+            for name in owners:
+                self._unpublished[name] = self._stage_table(name, judged, judged)
 
     def _stage_catch_up(self, base: Snapshot, purged: Snapshot) -> list[Edit]:
         """Stage the removal of the rows that other jobs added for these keys after ``base``.
 
         The version just before ``purged`` has both the arrivals and their parents, so that is
-        what they are judged on.
+        what they are judged on. Shared owners have been judged on it already.
         """
         cascade, current = self._cascade, self._store.snapshot()
         judged = self._store.snapshot(purged.version - 1)
-        grown = {name for name in base if set(judged.files(name)) - set(base.files(name))}
+        grown = {name for name, version in judged.last_changes.items() if version > base.version}
         late = [name for name in cascade.tables if grown & {name, *cascade.sources_of(name)}]
+        late = [name for name in late if name not in cascade.relenting_tables]
         steps = [partial(self._stage_table, name, judged, current) for name in late]
         if cascade.archive and cascade.archive.table in grown:
             steps.append(partial(self._stage_stamps, current))
@@ -127,29 +177,40 @@ class Attempt:
     def _stage_shorter_list(self) -> Edit:
         name, before = pending_name(self._cascade), self._before
         if self._size == self._state.pending:
-            return Edit(name, before.schema(name), removed=before.files(name))
-        return self._store.stage(name, drain_keys(before[name], self._keys()), before.files(name))
+            return Edit(name, before.schema(name), removed=before.parts(name))
+        return self._store.stage(name, drain_keys(before[name], self._keys()), before.parts(name))
 
     def _stage_table(self, name: str, judged: Snapshot, target: Snapshot) -> list[Edit]:
         """Stage ``target``'s table without the rows that the rules find when run on ``judged``."""
-        audit_keys = self._keys("with_audit") if self._state.any_audit else None
-        doomed = self._cascade.doomed(
-            name, judged, self._keys(), audit_keys, span=self._state.span, pin=self._pins.pin
-        )
-        if not doomed:
-            return []
-        saved = []
-        if self._state.options.keep_removed and name != self._cascade.root:
-            removed = keep_matching_any(target[name], doomed)
-            saved.append(self._store.stage(saved_name(name), removed))
-        return [*saved, stage_delete(self._store, target, name, doomed)]
+        cascade, state = self._cascade, self._state
+        audit_keys = self._keys("with_audit") if state.any_audit else None
+        with self._working_on(name):
+            doomed = cascade.doomed(
+                name, judged, self._keys(), audit_keys, span=state.span, pin=self._pins.pin
+            )
+            if not doomed:
+                return []
+            span = state.span if cascade.is_direct(name) else None
+            delete = stage_delete(self._store, target, name, doomed, span)
+            saves = state.options.keep_removed and name != cascade.root
+            saved = [self._stage_saved(target, delete, doomed)] if saves else []
+        self._table_done(name, state.removed.get(name, 0) + delete.matched)
+        return [*saved, delete]
+
+    def _stage_saved(self, target: Snapshot, delete: Edit, doomed: list[DataFrame]) -> Edit:
+        """Stage the rows that ``delete`` removes, read from just the files that it replaces."""
+        name = delete.table
+        removed = keep_matching_any(target.read(name, delete.removed), doomed)
+        in_order = keeping_order(removed, id_column(name, doomed), len(delete.removed))
+        return self._store.stage(saved_name(name), in_order)
 
     def _stage_stamps(self, base: Snapshot) -> list[Edit]:
         archive = self._cascade.archive
         if archive is None or not self._state.any_archive:
             return []
         keys = self._keys(f"mode = '{ARCHIVE.name}'")
-        return [stage_stamps(self._store, base, archive, keys, self._started)]
+        with self._working_on(archive.table):
+            return [stage_stamps(self._store, base, archive, keys, self._started)]
 
     def _stage_progress(self) -> list[Edit]:
         """Progress is a table, since there can be as many batches as keys."""

@@ -2,42 +2,72 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartsweep.functions.times import elapsed_seconds, moment
 from chartsweep.operators.joins import detached, look_up
+from chartsweep.operators.ordering import rank_rows
 from chartsweep.operators.ranges import HI, LO, range_totals
-from chartsweep.operators.updates import append_rows
-from chartsweep.purge.options import Mode, marked_mode
+from chartsweep.operators.updates import conform
+from chartsweep.purge.options import DEFAULT_BATCH_SIZE, Mode, marked_mode, per_mode
+from chartsweep.sources.scratch import pin_lookup
+from chartsweep.sources.store import TableStore
 
 FAILURE_LOG = "failure_log"
 BATCH = ("script_name", "min_doc_id", "max_doc_id")
 
 
-def failure_entry(
-    batch: DataFrame, mode: Mode, started: datetime, failed: datetime, error: str
+def log_failure(
+    store: TableStore, batches: DataFrame, started: datetime, failed: datetime, error: str
 ) -> DataFrame:
-    """The log row for a failed batch of keys; an empty batch cannot fail and gives none."""
-    (key,) = batch.columns
-    return batch.agg(
-        F.lit(mode.script_name).alias("script_name"),
-        F.count("*").alias("document_count"),
-        F.min(key).alias("min_doc_id"),
-        F.max(key).alias("max_doc_id"),
+    """Append one row for each of ``batches`` to the stored log, and return the rows as stored."""
+    base = store.snapshot()
+    entries = batches.select(
+        *("script_name", "document_count", "min_doc_id", "max_doc_id"),
         moment(failed).alias("action_date"),
         elapsed_seconds(moment(started), moment(failed)).alias("duration"),
         F.lit(error).alias("info_message"),
-    ).where("document_count > 0")
+    )
+    if FAILURE_LOG in base:
+        entries = conform(entries, base.schema(FAILURE_LOG))
+    logged = store.stage(FAILURE_LOG, entries)
+    store.publish(base, [logged])
+    return logged.written
 
 
-def log_failure(
-    log: DataFrame, batch: DataFrame, mode: Mode, started: datetime, failed: datetime, error: str
-) -> DataFrame:
-    """``log`` with the row for a failed batch of keys added."""
-    return append_rows(log, failure_entry(batch, mode, started, failed, error))
+def failed_batch(keys: DataFrame, mode: Mode) -> DataFrame:
+    """One batch of keys as the log describes it; an empty batch cannot fail and gives no row."""
+    (key,) = keys.columns
+    return keys.groupBy(F.lit(mode.script_name).alias("script_name")).agg(*_size_and_bounds(key))
+
+
+def marked_batches(root: DataFrame, key: str, status: str) -> DataFrame:
+    """The keys that broken-off purges have left marked, as batches that are safe to retry.
+
+    The keys of each mode are cut into batches of its size, and a batch is cut again wherever
+    another key lies in between. So a purge of a batch's range takes its own keys and no others.
+    """
+
+    def of_mode(value: Callable[[Mode], object]) -> Column:
+        return per_mode(lambda mode: F.col(status) == mode.mark, value)
+
+    placed = rank_rows(root.select(key, status), [key]).withColumnRenamed("rank", "place")
+    marked = rank_rows(placed.where(marked_mode(F.col(status)).isNotNull()), [status, key])
+    size = of_mode(lambda mode: mode.fixed_batch_size or DEFAULT_BATCH_SIZE)
+    return marked.groupBy(
+        of_mode(lambda mode: mode.script_name).alias("script_name"),
+        F.floor(F.col("rank") / size).alias("batch_no"),
+        (F.col("place") - F.col("rank")).alias("stretch"),
+    ).agg(*_size_and_bounds(key))
+
+
+def _size_and_bounds(key: str) -> tuple[Column, Column, Column]:
+    size = F.count("*").alias("document_count")
+    return size, F.min(key).alias("min_doc_id"), F.max(key).alias("max_doc_id")
 
 
 def failed_batches(log: DataFrame, root: DataFrame, key: str, status: str) -> DataFrame:
@@ -77,7 +107,7 @@ def duration_fit(log: DataFrame) -> DataFrame:
     # Residuals are summed in a second pass; derived from the moments, a close fit would be noise.
     residual = F.expr("duration - base - coalesce(slope, 0) * document_count")
     return (
-        look_up(timed, lines, "script_name")
+        look_up(timed, pin_lookup(lines), "script_name")
         .groupBy(detached("script_name"))
         .agg(
             F.count("*").alias("attempts"),

@@ -16,7 +16,7 @@ from chartsweep.operators.ranges import HI, LO, range_totals, span_totals
 from chartsweep.plans.documents import GROUP_COLUMNS, current_memberships
 from chartsweep.purge.requests import accepted
 from chartsweep.session import run_all
-from chartsweep.sources.scratch import pin
+from chartsweep.sources.scratch import pin, pin_result
 from chartsweep.sources.tables import Tables
 
 # The column that counts a document's rows in each dependent table.
@@ -96,6 +96,10 @@ def dry_run(resolved: DataFrame, tables: Tables) -> DataFrame:
     extra. A membership is first counted once for each of its documents in the range, and then
     taken off again for each pair of them that are neighbours in id order.
     """
+    return pin_result(resolved.sparkSession, lambda: _dry_run(resolved, tables))
+
+
+def _dry_run(resolved: DataFrame, tables: Tables) -> DataFrame:
     requests = accepted(resolved).select("request_id", "with_audit", LO, HI)
     doc_gsp = tables["doc_gsp"]
     existing = keep_matching(membership_documents(doc_gsp), tables["doc_master"].select("doc_id"))

@@ -7,15 +7,18 @@ A purge publishes these versions of its store, and can be resumed from any of th
 3. all tables without the purged rows, with the stamped archive log and the progress rows;
 4. the work list without the finished keys.
 
-All batches go through a table together, so their number has no bearing on the cost.
+All batches go through a table together, so their number has no bearing on the cost. The
+total, each finished table, any failure and the closing count are reported and put in the journal
+as they happen.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -27,6 +30,7 @@ from chartsweep.operators.joins import drop_matching, keep_matching, key_set, sp
 from chartsweep.operators.keys import select_key_range
 from chartsweep.plans.cascade import Cascade
 from chartsweep.purge.attempt import Attempt
+from chartsweep.purge.journal import FAILED, FINISHED, STARTED, TABLE_DONE, Journal, new_run
 from chartsweep.purge.options import ARCHIVE, MODES, PurgeOptions, marked_mode
 from chartsweep.purge.state import (
     PurgeState,
@@ -37,7 +41,7 @@ from chartsweep.purge.state import (
 )
 from chartsweep.purge.summary import change_summary
 from chartsweep.sources.scratch import scratch_scope
-from chartsweep.sources.store import Edit, Snapshot, TableStore
+from chartsweep.sources.store import Edit, Premise, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -114,15 +118,21 @@ class Purge:
         self.report(render_message(messages.LIST_TOTAL, self.submit(work, options)))
         return self._finish(options)
 
-    def submit(self, work: DataFrame, options: PurgeOptions = _DEFAULTS) -> int:
+    def submit(
+        self,
+        work: DataFrame,
+        options: PurgeOptions = _DEFAULTS,
+        alongside: Sequence[Edit | Premise] = (),
+    ) -> int:
         """Store a work list of distinct root keys, purging nothing yet, and return its length.
 
-        The optional columns ``mode`` and ``with_audit`` override ``options`` key by key.
+        The optional columns ``mode`` and ``with_audit`` override ``options`` key by key. The
+        edits ``alongside`` are published in the same version as the list, or not at all.
         """
         base = self.store.snapshot()
         require_finished(base)
         listing, state = self._stage_work_list(base, work, options)
-        edits = [listing]
+        edits = [listing, *alongside]
         if options.keep_removed:
             # Root rows are saved now, while they still have their own status.
             root, key = self.cascade.root, self.cascade.key
@@ -130,13 +140,14 @@ class Purge:
             edits.append(self.store.stage(saved_name(root), rows))
             edits.append(self.store.stage(saved_name(listing.table), listing.written))
         self.store.publish(base, edits, state.as_notes())
+        self._record_standing(state, state.pending)
         return state.total
 
     def resume(self, limit: int | None = None) -> PurgeResult:
         """Purge the pending keys, or only the ``limit`` smallest as a purge of their own.
 
         A failure is logged once and raised, and its keys stay pending. Tables that were finished
-        by then are published if no unfinished table is judged on them.
+        by then are published if no rule is judged on them.
         """
         if limit is not None and limit < 0:
             raise ValueError(f"The limit must not be negative, but is {limit}")
@@ -152,6 +163,7 @@ class Purge:
             with scratch_scope(self.store.spark):
                 after = self._attempt(after, size)
             cleaned += size
+        self._record_standing(start, start.pending - cleaned)
         if start.options.messages == 1:
             done = start.total - start.pending + cleaned
             self.report(render_message(messages.CLOSING, done, start.total))
@@ -189,22 +201,42 @@ class Purge:
             any_audit=measured["audited"] > 0,
             any_archive=measured["archived"] > 0,
             span=span_of(measured["smallest"], measured["largest"]),
+            run=new_run(base),
         )
 
     def _attempt(self, before: Snapshot, size: int) -> Snapshot:
-        attempt = Attempt(self.store, before, size, started=self.clock())
+        state = PurgeState.of(before)
+        attempt = Attempt(self.store, before, size, self.clock(), partial(self._table_done, state))
         try:
             return attempt.run()
         except Exception as error:
             # A second failure must not hide the first from the caller.
             try:
-                row = attempt.log_failure(self.clock(), str(error))
-                self.report(render_message(messages.FAILURE, row.min_doc_id, row.max_doc_id, error))
+                self._record_failure(state, attempt, error)
                 attempt.keep_finished_tables()
             except Exception:
                 log.exception("The failure of the purge could not be recorded in full")
             raise
 
+    def _record_standing(self, state: PurgeState, pending: int) -> None:
+        journal, root, total = Journal(self.store, state.run), self.cascade.root, state.total
+        journal.record(STARTED, root, total)
+        if not pending:
+            journal.record(FINISHED, root, total, render_message(messages.CLOSING, total, total))
+
+    def _table_done(self, state: PurgeState, table: str, rows: int) -> None:
+        Journal(self.store, state.run).record(TABLE_DONE, table, rows)
+        if state.options.messages == 1:
+            self.report(render_message(messages.TABLE_DONE, table, rows))
+
+    def _record_failure(self, state: PurgeState, attempt: Attempt, error: Exception) -> None:
+        row, table = attempt.log_failure(self.clock(), str(error)), attempt.table_of(error)
+        cause = f"{table}: {error}" if table else error
+        message = render_message(messages.FAILURE, row.min_doc_id, row.max_doc_id, cause)
+        self.report(message)
+        journal = Journal(self.store, state.run)
+        journal.record(FAILED, table or self.cascade.root, row.document_count, message)
+
     def _finish(self, options: PurgeOptions) -> PurgeResult:
         result = self.resume()
         if not result.found and options.messages == 1:

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartsweep.operators.joins import Span
 from chartsweep.operators.updates import mark_status, stamp_deleted
 from chartsweep.plans.cascade import ArchiveLog, Cascade
 from chartsweep.purge.options import mark_of
@@ -15,12 +16,14 @@ from chartsweep.sources.rewrites import stage_rewrite
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
 
-def stage_marks(store: TableStore, base: Snapshot, cascade: Cascade, work: DataFrame) -> Edit:
+def stage_marks(
+    store: TableStore, base: Snapshot, cascade: Cascade, work: DataFrame, span: Span = None
+) -> Edit:
     """Stage the root with each key of ``work`` marked as its column ``mode`` says."""
     mark = partial(
         mark_status, keys=work, on=cascade.key, column=cascade.status, value=mark_of(F.col("mode"))
     )
-    return stage_rewrite(store, base, cascade.root, [work.select(cascade.key)], mark)
+    return stage_rewrite(store, base, cascade.root, [work.select(cascade.key)], mark, span)
 
 
 def stage_stamps(

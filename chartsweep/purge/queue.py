@@ -22,10 +22,9 @@ from chartsweep.purge.footprint import (
 from chartsweep.purge.job import Purge, PurgeResult
 from chartsweep.purge.options import ARCHIVE, PurgeOptions
 from chartsweep.purge.requests import ACCEPTED, accepted, first_requests, refused, resolve_requests
-from chartsweep.purge.state import require_finished
 from chartsweep.session import run_all
 from chartsweep.sources.scratch import pin, scratch_scope
-from chartsweep.sources.store import Edit, Snapshot, TableStore
+from chartsweep.sources.store import Snapshot
 from chartsweep.sources.tables import Tables
 
 ACCOUNTS = "request_accounts"
@@ -57,25 +56,30 @@ class QueueResult:
 def run_queue(purge: Purge, requests: DataFrame) -> QueueResult:
     """Purge all that the new, accepted requests cover, and store their accounts and verdicts.
 
-    These are stored even if the purge then fails, as they cannot be worked out after its resume.
+    Running it again after any failure finishes the stored work and gives the same accounts.
     """
-    store = purge.store
-    base = store.snapshot()
-    require_finished(base)
-    with scratch_scope(store.spark):
-        resolved = new_requests(requests, base)
-        owners = pin(first_requests(resolved, base["doc_master"].select("doc_id")))
-        purge.submit(owners, QUEUE_OPTIONS)
-        account = partial(_publish_accounts, store, base, resolved, owners)
-        return QueueResult(*run_all(store.spark, [purge.resume, account]))
+    result = apply_requests(purge, requests, with_accounts=True)
+    accounts = keep_matching(result.after[ACCOUNTS], key_set(requests, "request_id"))
+    return QueueResult(result, accounts)
 
 
-def _publish_accounts(
-    store: TableStore, base: Snapshot, resolved: DataFrame, owners: DataFrame
-) -> DataFrame:
-    accounts = store.stage(ACCOUNTS, request_accounts(resolved, owners, base))
-    store.publish(base, [accounts, *stage_verdicts(store, resolved)])
-    return accounts.written
+def apply_requests(purge: Purge, requests: DataFrame, with_accounts: bool = False) -> PurgeResult:
+    """Finish any pending purge, and then purge what the requests not seen before cover.
+
+    The work list, the verdicts and the accounts become one version. So a request has either left
+    no trace, or its documents are fixed and it will never be taken up again.
+    """
+    store, cascade = purge.store, purge.cascade
+    base = purge.resume().after
+    with scratch_scope(store.spark):
+        resolved = new_requests(requests, base)
+        owners = pin(first_requests(resolved, base[cascade.root].select(cascade.key)))
+        records = {GRANTED: accepted(resolved), REFUSED: refused(resolved)}
+        if with_accounts:
+            records[ACCOUNTS] = request_accounts(resolved, owners, base)
+        staged = run_all(store.spark, [partial(store.stage, *each) for each in records.items()])
+        purge.submit(owners, QUEUE_OPTIONS, [*staged, base.relying_on(GRANTED, may_grow=False)])
+    return purge.resume()
 
 
 def new_requests(requests: DataFrame, base: Snapshot) -> DataFrame:
@@ -90,11 +94,6 @@ def new_requests(requests: DataFrame, base: Snapshot) -> DataFrame:
     return pin(resolved)
 
 
-def stage_verdicts(store: TableStore, resolved: DataFrame) -> list[Edit]:
-    """Stage the accepted requests, and apart from them the refused ones with their reason."""
-    return [store.stage(GRANTED, accepted(resolved)), store.stage(REFUSED, refused(resolved))]
-
-
 def request_accounts(resolved: DataFrame, owners: DataFrame, tables: Tables) -> DataFrame:
     """Per request, the rows that go with the documents it owns. No row counts for two requests."""
     sizes = document_rows(tables, {**ROW_COUNTS, "archive_log": "stamped_rows"})

@@ -2,48 +2,77 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from functools import partial, reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import drop_matching, keep_matching_any
-from chartsweep.operators.keys import drain_keys
+from chartsweep.operators.joins import (
+    Span,
+    drop_matching,
+    keep_matching,
+    keep_matching_any,
+    key_set,
+    span_of,
+)
 from chartsweep.plans.cascade import Cascade
 from chartsweep.purge.state import pending_name, require_finished, saved_name
 from chartsweep.session import run_all
-from chartsweep.sources.scratch import pin, scratch_scope
+from chartsweep.sources.clustering import keeping_order
+from chartsweep.sources.rewrites import files_holding, id_column, stage_delete
+from chartsweep.sources.scratch import pin, pin_and_measure, scratch_scope
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
 
 def restore(store: TableStore, cascade: Cascade, keys: DataFrame) -> Snapshot:
     """Publish the tables as they would be had the purges left out ``keys``.
 
-    The cascade is judged again for the keys that stay purged, and the saved rows that it no
-    longer reaches move back. So a row shared with a key that stays purged stays removed,
-    survivors are not rewritten, and restoring twice adds nothing. Archive stamps are not undone,
-    and keys that were purged without ``keep_removed`` hold no saved row back.
+    The saved rows that ``keys`` lead to move back, unless the cascade still reaches them from a
+    key that stays purged. Only the saved files that hold such rows are rewritten, survivors never
+    are, and restoring twice adds nothing. Archive stamps are not undone, and keys that were purged
+    without ``keep_removed`` hold no saved row back.
     """
     base = store.snapshot()
     require_finished(base)
-    saved_list = saved_name(pending_name(cascade))
-    if saved_list not in base:
+    if saved_name(pending_name(cascade)) not in base:
         raise ValueError("No purge of this store has kept its removed rows")
-    remaining = drain_keys(base[saved_list], keys.toDF(cascade.key))
-    shortened = store.stage(saved_list, remaining, replacing=base.files(saved_list))
-    purged = shortened.written.select(cascade.key)
-    audited = shortened.written.where("with_audit").select(cascade.key)
+    with scratch_scope(store.spark):
+        edits = _stage_restore(store, base, cascade, key_set(keys.toDF(cascade.key), cascade.key))
+    return store.publish(base, edits)
+
+
+def _stage_restore(
+    store: TableStore, base: Snapshot, cascade: Cascade, keys: DataFrame
+) -> list[Edit]:
+    key, saved_list = cascade.key, saved_name(pending_name(cascade))
+    wanted, wanted_span = _pin_with_span(key_set(keep_matching(base[saved_list], keys), key), key)
+    staying, staying_span = _pin_with_span(drop_matching(base[saved_list], wanted), key)
+    purged, audited = staying.select(key), staying.where("with_audit").select(key)
     names = [name for name in cascade.tables if saved_name(name) in base]
-    whole = {**base, **{name: base[name].unionByName(base[saved_name(name)]) for name in names}}
+    whole = ChainMap({name: base[name].unionByName(base[saved_name(name)]) for name in names}, base)
 
     def move_back(name: str) -> list[Edit]:
         saved = saved_name(name)
-        doomed = cascade.doomed(name, whole, purged, audited, pin=pin)
+        reached = cascade.widest().doomed(name, whole, wanted, wanted, span=wanted_span, pin=pin)
+        touched = reached and files_holding(base[saved], reached)
+        if not touched:
+            return []
+        held = cascade.doomed(name, whole, purged, audited, span=staying_span, pin=pin)
+        rows = base.read(saved, touched)
+        asked, unasked = keep_matching_any(rows, reached), reduce(drop_matching, reached, rows)
+        in_order = partial(keeping_order, column=id_column(name, reached), files=len(touched))
         return [
-            store.stage(name, reduce(drop_matching, doomed, base[saved])),
-            store.stage(saved, keep_matching_any(base[saved], doomed), base.files(saved)),
+            store.stage(name, in_order(reduce(drop_matching, held, asked))),
+            store.stage(saved, in_order(unasked.union(keep_matching_any(asked, held))), touched),
         ]
 
-    with scratch_scope(store.spark):
-        moved = run_all(store.spark, [partial(move_back, name) for name in names])
-    return store.publish(base, [shortened, *chain.from_iterable(moved)])
+    shorten = partial(stage_delete, store, base, saved_list, [wanted], wanted_span)
+    shortened, *moved = run_all(store.spark, [shorten, *(partial(move_back, n) for n in names)])
+    return [shortened, *chain.from_iterable(moved)]
+
+
+def _pin_with_span(rows: DataFrame, key: str) -> tuple[DataFrame, Span]:
+    pinned, ends = pin_and_measure(rows, smallest=F.min(key), largest=F.max(key))
+    return pinned, span_of(**ends)

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from chartsweep.functions.times import moment
 from chartsweep.operators.joins import drop_matching, look_up, union_all
 from chartsweep.session import run_all
+from chartsweep.sources.clustering import keeping_order
+from chartsweep.sources.parts import Part
 from chartsweep.sources.rewrites import files_holding
 from chartsweep.sources.scratch import pin, scratch_scope
 from chartsweep.sources.store import Edit, Snapshot, TableStore
@@ -30,7 +32,7 @@ MONTH = "received_month"
 # The folder for rows without a month. It sorts after every month, so it never expires.
 NO_MONTH = "none"
 
-_MONTH_IN_PATH = f"/{MONTH}=([^/]+)/[^/]+$"
+_MONTH_IN_PATH = f"/{MONTH}=([^/]+)$"
 
 
 @dataclass(frozen=True)
@@ -48,18 +50,28 @@ class MonthlyLayout:
         return [*self.children, self.root]
 
     def load(self, store: TableStore, tables: Tables) -> Snapshot:
-        """Add new rows to ``store``; those without a dated root row go under ``none``."""
+        """Add new rows to ``store``; those without a dated root row go under ``none``.
+
+        Child rows that wait there move to the month of their root row when that arrives.
+        """
         month = F.date_format(F.col(self.received).cast("date"), "yyyy-MM")
         base, root = store.snapshot(), tables[self.root].withColumn(MONTH, month)
         # A late child row belongs to the month of a root row that was loaded earlier.
         roots = (source[self.root] for source in (base, tables) if self.root in source)
         months = union_all(rows.select(self.key, month.alias(MONTH)) for rows in roots)
+        arrived = root.dropna(subset=[MONTH]).select(self.key)
 
         def stage(name: str) -> Edit:
-            rows = root if name == self.root else look_up(tables[name], months, self.key)
+            rows, refiled = root, {}
+            if name != self.root:
+                rows = tables[name]
+                if waiting := _parts_by_month(base.parts(name)).get(NO_MONTH):
+                    refiled = files_holding(base.read(name, waiting), [arrived])
+                    rows = rows.unionByName(base.read(name, refiled))
+                rows = look_up(rows, months, self.key)
             # Rebalancing gives a small month one file and spreads a large one over many tasks.
             rows = rows.fillna(NO_MONTH, [MONTH]).hint("rebalance", MONTH)
-            return store.stage(name, rows, folder_by=MONTH)
+            return store.stage(name, rows, refiled, folder_by=MONTH)
 
         writes = [partial(stage, name) for name in self.tables]
         return store.publish(base, run_all(store.spark, writes))
@@ -68,7 +80,7 @@ class MonthlyLayout:
         """Publish the tables without the keys received before ``cutoff`` and their child rows."""
         base = store.snapshot()
         last_month = f"{cutoff.year:04}-{cutoff.month:02}"
-        by_month = {name: _files_by_month(base.files(name)) for name in self.tables}
+        by_month = {name: _parts_by_month(base.parts(name)) for name in self.tables}
 
         def stage(name: str, keys: DataFrame) -> list[Edit]:
             months = by_month[name]
@@ -76,7 +88,8 @@ class MonthlyLayout:
             edits = [Edit(name, base.schema(name), removed=tuple(chain.from_iterable(expired)))]
             for month in months.keys() & {last_month, None}:
                 if touched := files_holding(base.read(name, months[month]), [keys]):
-                    rows = drop_matching(base.read(name, touched), keys)
+                    survivors = drop_matching(base.read(name, touched), keys)
+                    rows = keeping_order(survivors, self.key, len(touched))
                     rows = rows.withColumn(MONTH, F.lit(month)) if month else rows
                     edits.append(store.stage(name, rows, touched, MONTH if month else None))
             return edits
@@ -121,9 +134,9 @@ class MonthlyLayout:
 DOCUMENTS_BY_MONTH = MonthlyLayout("doc_master", "doc_id", "received_at", ("doc_icd", "doc_cpt"))
 
 
-def _files_by_month(paths: Sequence[str]) -> dict[str | None, list[str]]:
+def _parts_by_month(parts: Sequence[Part]) -> dict[str | None, list[Part]]:
     months = defaultdict(list)
-    for path in paths:
-        found = re.search(_MONTH_IN_PATH, path)
-        months[found[1] if found else None].append(path)
+    for part in parts:
+        found = re.search(_MONTH_IN_PATH, part.path)
+        months[found[1] if found else None].append(part)
     return dict(months)

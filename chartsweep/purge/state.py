@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from chartsweep.operators.joins import Span
@@ -37,7 +38,8 @@ class PurgeState:
     """All that a restart needs beside the work list. It lives in the store's notes.
 
     ``deleted`` counts the pending keys whose rows are gone already but that are not off the work
-    list yet, and ``judged_on`` is the version in which those rows were looked for.
+    list yet, and ``judged_on`` is the version in which those rows were looked for. ``run`` names
+    the journal, and ``removed`` counts the rows that each table has lost so far.
     """
 
     cascade: Cascade
@@ -47,6 +49,8 @@ class PurgeState:
     any_audit: bool
     any_archive: bool
     span: Span
+    run: str
+    removed: Mapping[str, int] = field(default_factory=dict)
     deleted: int = 0
     judged_on: int | None = None
 

@@ -14,6 +14,7 @@ from chartsweep.queries import (
     purges,
     recovery,
     requests,
+    storage,
     streams,
     work_lists,
 )
@@ -29,6 +30,7 @@ _AREAS = (
     logs,
     code_sets,
     claims,
+    storage,
     streams,
 )
 

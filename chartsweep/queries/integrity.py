@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from chartsweep.sources.tables import only
 
 SEARCHED_TABLES = (*CORE_TABLES, "audit_result", "audit_batch", "archive_log")
 
+# Audits and parameter sets created since then may still be in the making.
+AUDIT_CUTOFF = datetime(2022, 12, 1)
+
 
 def orphan_report(spark: SparkSession, location: str) -> DataFrame:
     """The null and dangling values of every declared foreign key."""
@@ -31,6 +36,15 @@ def orphan_sweep(spark: SparkSession, location: str) -> DataFrame:
     return change_summary(before, orphans.sweep_orphans(store), orphans.SWEPT_TABLES)
 
 
+def sweep_unused_audits(spark: SparkSession, location: str) -> DataFrame:
+    """Clear the audit tables of what no document needs any more; return their totals."""
+    tables = open_database(spark, location)
+    store = working_store(spark, tables, "doc_master", *orphans.AUDIT_TABLES)
+    before = store.snapshot()
+    after = orphans.sweep_unused_audits(store, AUDIT_CUTOFF)
+    return change_summary(before, after, orphans.AUDIT_TABLES)
+
+
 def discover_relationships(spark: SparkSession, location: str) -> DataFrame:
     """How well each id column matches each primary key, as proposals for cascade rules."""
     tables = open_database(spark, location)

@@ -78,3 +78,21 @@ WITH deleted AS (
 SELECT doc_id, table_name, count(*) AS rows_left, deleted_date
 FROM all_rows JOIN deleted USING (doc_id) GROUP BY ALL
 """
+
+_VANISHED = "doc_id IS NOT NULL AND doc_id NOT IN (SELECT doc_id FROM doc_master)"
+
+
+def _unused(key: str, members: str, member_goes: str) -> str:
+    return f"""created_at < TIMESTAMP '2022-12-01' AND {key} NOT IN (
+        SELECT {key} FROM {members} WHERE {key} IS NOT NULL AND ({member_goes}) IS NOT TRUE)"""
+
+
+_EMPTY_AUDIT = _unused("audit_id", "audit_result", _VANISHED)
+
+SWEEP_UNUSED_AUDITS = summary(
+    {
+        "audit_result": _VANISHED,
+        "audit_batch": _EMPTY_AUDIT,
+        "audit_params": _unused("batch_params_id", "audit_batch", _EMPTY_AUDIT),
+    }
+)

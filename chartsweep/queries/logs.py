@@ -12,9 +12,9 @@ from chartsweep.operators.updates import append_rows
 from chartsweep.plans.documents import DOCUMENTS
 from chartsweep.purge import failures
 from chartsweep.purge.marks import stage_stamps
-from chartsweep.purge.options import MODES
 from chartsweep.queries.common import RUN_TIME, expired_ids, working_store
 from chartsweep.sources.database import open_database
+from chartsweep.sources.scratch import scratch_scope
 
 LEFT_MARKED = "Left marked by an earlier purge"
 
@@ -67,13 +67,13 @@ def open_waits(spark: SparkSession, location: str) -> DataFrame:
 
 
 def log_marked_as_failed(spark: SparkSession, location: str) -> DataFrame:
-    """The failure log with one more row per mode for the documents found marked in that mode."""
+    """Log the batches that broken-off purges have left marked, and return the stored log."""
     tables = open_database(spark, location)
-    log, documents = tables[failures.FAILURE_LOG], tables["doc_master"]
-    for mode in MODES.values():
-        marked = documents.where(F.col("status") == mode.mark).select("doc_id")
-        log = failures.log_failure(log, marked, mode, RUN_TIME, RUN_TIME, LEFT_MARKED)
-    return log
+    store = working_store(spark, tables, failures.FAILURE_LOG)
+    with scratch_scope(spark):
+        batches = failures.marked_batches(tables["doc_master"], DOCUMENTS.key, DOCUMENTS.status)
+        failures.log_failure(store, batches, RUN_TIME, RUN_TIME, LEFT_MARKED)
+    return store.snapshot()[failures.FAILURE_LOG]
 
 
 def failure_messages(spark: SparkSession, location: str) -> DataFrame:

@@ -53,7 +53,11 @@ SELECT * FROM failure_log
 UNION ALL
 SELECT if(status = -28, 'Normal', 'Archive'), count(*), min(doc_id), max(doc_id), {RUN_TIME}, 0,
        'Left marked by an earlier purge'
-FROM doc_master WHERE status IN (-28, -25) GROUP BY status
+FROM (SELECT doc_id, status,
+             count(*) FILTER (status = -28) OVER by_id AS normal_so_far,
+             count(*) FILTER (status IS DISTINCT FROM -28) OVER by_id AS others_so_far
+      FROM doc_master WINDOW by_id AS (ORDER BY doc_id))
+WHERE status IN (-28, -25) GROUP BY status, others_so_far, (normal_so_far - 1) // 100
 """
 
 FAILURE_MESSAGES = """

@@ -109,7 +109,7 @@ def purge_retention_months(spark: SparkSession, location: str) -> DataFrame:
     before = DOCUMENTS_BY_MONTH.load(store, tables)
     after = DOCUMENTS_BY_MONTH.expire(store, RETENTION_CUTOFF)
     changes = pin(DOCUMENTS_BY_MONTH.changes(before, after))
-    store.discard_own_superseded()
+    store.discard_own_unused()
     return changes
 
 

@@ -16,6 +16,7 @@ from chartsweep.operators.joins import union_all
 from chartsweep.plans.documents import DOCUMENTS
 from chartsweep.purge.failures import FAILURE_LOG
 from chartsweep.purge.job import Purge
+from chartsweep.purge.journal import Journal
 from chartsweep.purge.options import PurgeOptions
 from chartsweep.purge.restore import restore
 from chartsweep.purge.state import saved_name
@@ -29,6 +30,7 @@ from chartsweep.queries.common import (
     working_store,
 )
 from chartsweep.sources.database import open_database
+from chartsweep.sources.inventory import unused_files
 from chartsweep.sources.store import TableStore, WriteRefused
 
 log = logging.getLogger(__name__)
@@ -90,6 +92,17 @@ def purge_log_failure(spark: SparkSession, location: str) -> DataFrame:
     return store.snapshot()[FAILURE_LOG]
 
 
+def purge_run_journal(spark: SparkSession, location: str) -> DataFrame:
+    """Drill: let a purge of one batch fail at a table, finish it, and return its journal."""
+    tables = open_database(spark, location)
+    retry, keys = working_purge(spark, tables), expired_ids(tables)
+    hampered = Purge(TableStore(spark, retry.store.root, protected={"doc_gsp"}), retry.cascade)
+    with suppress(WriteRefused):
+        hampered.run(keys, PurgeOptions(batch_size=max(1, keys.count())))
+    retry.resume()
+    return Journal.latest(retry.store).entries().drop("recorded_at")
+
+
 def write_table_versions(spark: SparkSession, location: str) -> DataFrame:
     """Drill: publish two purges as versions, let a third fail halfway, and total every version."""
     tables = open_database(spark, location)
@@ -102,7 +115,8 @@ def write_table_versions(spark: SparkSession, location: str) -> DataFrame:
     emptied = cascade.survivors(current, current["doc_master"].select("doc_id"))
     with suppress(WriteRefused):
         TableStore(spark, store.root, protected=cascade.tables[1:]).replace(current, emptied)
-    for path in store.superseded_files():
+    unused = unused_files(store)
+    for path in unused.outside + unused.superseded:
         log.info("Superseded, but still holding purged rows: %s", path)
     versions = list(store.history())
     return union_all(

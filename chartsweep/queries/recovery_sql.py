@@ -29,6 +29,20 @@ SELECT 'Normal', count(*), min(doc_id), max(doc_id), TIMESTAMP '2023-01-01 02:44
 FROM ({EXPIRED} ORDER BY doc_id LIMIT 100) HAVING count(*) > 0
 """
 
+PURGE_RUN_JOURNAL = f"""
+WITH batch AS (SELECT count(*) AS n, min(doc_id) AS lo, max(doc_id) AS hi FROM ({EXPIRED}))
+SELECT 'started' AS event, 'doc_master' AS table_name, n AS row_count, NULL::VARCHAR AS message
+FROM batch
+UNION ALL
+SELECT 'table_done', table_name, rows_deleted, NULL FROM ({purge_of(EXPIRED)}), batch WHERE n > 0
+UNION ALL
+SELECT 'failed', 'doc_gsp', n, 'Error deleting MinDocID = ' || lo || ' - MaxDocID = ' || hi
+                               || '.  Error message - doc_gsp: Write refused'
+FROM batch WHERE n > 0
+UNION ALL
+SELECT 'finished', 'doc_master', n, 'CLEANED ' || n || ' out of ' || n || ' document(s) ' FROM batch
+"""
+
 WRITE_TABLE_VERSIONS = " UNION ALL ".join(
     f"""
     SELECT {version} AS version_no, '{table}' AS table_name, count(*) AS row_count,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -36,21 +36,15 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def attempt_all(
-    spark: SparkSession, actions: Iterable[Callable[[], Result]]
-) -> list[Future[Result]]:
-    """Run ``actions`` side by side and return their outcomes once every one has ended.
+def run_all(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run ``actions`` side by side; when all have ended, return their results or raise an error.
 
     A cascade writes many tables of very different sizes. Submitted one after another, the
     small ones would leave the cluster idle.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        return [
+        outcomes = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions
         ]
-
-
-def run_all(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run ``actions`` side by side and return their results, or raise the first one's error."""
-    return [outcome.result() for outcome in attempt_all(spark, actions)]
+    return [outcome.result() for outcome in outcomes]

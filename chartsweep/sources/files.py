@@ -39,8 +39,21 @@ def literal(path: str) -> str:
 
 
 def input_files(rows: DataFrame) -> tuple[str, ...]:
-    """The files that ``rows`` reads."""
-    return tuple(sorted(map(from_uri, rows.inputFiles())))
+    """The files that ``rows`` reads. Their names leave the JVM in one call, not one by one."""
+    scala = getattr(rows.sparkSession._jvm, "scala.Predef")
+    listed = scala.genericWrapArray(rows._jdf.inputFiles()).mkString(" ")
+    return tuple(sorted(from_uri(uri) for uri in listed.split(" ") if uri))
+
+
+def files_below(spark: SparkSession, locations: Iterable[str]) -> tuple[str, ...]:
+    """The data files at any depth in those of ``locations`` that exist."""
+    present = [literal(location) for location in locations if exists(spark, location)]
+    return input_files(spark.read.schema("value string").text(present, recursiveFileLookup=True))
+
+
+def parent(path: str) -> str:
+    """The folder that holds ``path``."""
+    return path.rpartition("/")[0]
 
 
 def input_locations(tables: Iterable[DataFrame]) -> set[str]:
@@ -113,20 +126,14 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{parent}/{label}-{uuid4().hex}"
 
-    def holds(self, path: str) -> bool:
-        """Whether ``path`` lies inside this folder."""
-        return path.startswith(f"{self.path}/")
-
-    def remove(self) -> None:
-        """Remove the folder with all that was written into it."""
+    def remove(self) -> bool:
+        """Remove the folder with all that was written into it; false if there was none."""
         system, location = _locate(self._spark, self.path)
-        system.delete(location, True)
+        return system.delete(location, True)
 
-    def remove_file(self, path: str) -> None:
-        """Remove one file of this folder, and its subfolder if that is empty then."""
-        if not self.holds(path):
+    def remove_inside(self, path: str) -> bool:
+        """Remove one file or subfolder of this folder; false if it is gone already."""
+        if not path.startswith(f"{self.path}/") or ".." in path.split("/"):
             raise ValueError(f"{path} was not written into {self.path}")
         system, location = _locate(self._spark, path)
-        system.delete(location, False)
-        if not system.listStatus(location.getParent()):
-            system.delete(location.getParent(), False)
+        return system.delete(location, True)

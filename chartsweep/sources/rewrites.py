@@ -2,40 +2,43 @@
 
 Ids rise with time and rows are stored as they arrive, so most purges touch few files. Finding
 those reads only the key columns, and only in the row groups whose statistics overlap the keys.
-All other files pass into the next version as they are.
+All other files pass into the next version as they are, and the new ones keep the order of ids.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import drop_matching, keep_matching, span_of, union_all, within
+from chartsweep.operators.joins import Span, drop_matching, keep_matching, union_all, within
 from chartsweep.sources import files
+from chartsweep.sources.clustering import keeping_order
+from chartsweep.sources.schemas import ID_COLUMNS
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
+# The types whose values come back unchanged from the bytes of their text.
+_BOUNDED_TYPES = ("tinyint", "smallint", "int", "bigint", "date", "string")
 
-def files_holding(scan: DataFrame, key_sets: Sequence[DataFrame]) -> tuple[str, ...]:
-    """The files of ``scan`` with a row that matches a key set. One name per file is collected."""
-    found = union_all(_files_of_matches(scan, keys) for keys in key_sets).distinct().collect()
-    return tuple(sorted(files.from_uri(row["_file"]) for row in found))
 
+def files_holding(
+    scan: DataFrame, key_sets: Sequence[DataFrame], span: Span = None
+) -> dict[str, int]:
+    """The files of ``scan`` with rows that match a key set, and how many such rows each has.
 
-def _files_of_matches(scan: DataFrame, keys: DataFrame) -> DataFrame:
-    leading = F.col(keys.columns[0])
-    smallest, largest = keys.agg(F.min(leading), F.max(leading)).first()
-    near = within(scan, keys.columns[0], span_of(smallest, largest))
-    located = near.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-    return keep_matching(located, keys).select("_file")
-
-
-def touched_files(base: Snapshot, table: str, key_sets: Sequence[DataFrame]) -> tuple[str, ...]:
-    """The files of ``table`` to rewrite. A table of one file is not searched first."""
-    paths = base.files(table)
-    return files_holding(base[table], key_sets) if len(paths) > 1 else paths
+    ``span`` gives the bounds of one-column key sets if they are known already.
+    """
+    matches = []
+    for place, keys in enumerate(key_sets):
+        near = within(scan, keys.columns[0], span) if span else _within_bounds(scan, keys)
+        located = near.withColumn("_file", F.col("_metadata.file_path"))
+        found = reduce(drop_matching, key_sets[:place], keep_matching(located, keys))
+        matches.append(found.select("_file"))
+    counted = union_all(matches).groupBy("_file").count().collect()
+    return {files.from_uri(path): rows for path, rows in sorted(counted)}
 
 
 def stage_rewrite(
@@ -44,18 +47,39 @@ def stage_rewrite(
     table: str,
     key_sets: Sequence[DataFrame],
     change: Callable[[DataFrame], DataFrame],
+    span: Span = None,
 ) -> Edit:
     """Stage ``change``, which must leave alone every row that matches none of ``key_sets``."""
-    paths = touched_files(base, table, key_sets)
-    if not paths:
+    store.require_writable(table)
+    touched = files_holding(base[table], key_sets, span)
+    if not touched:
         return Edit(table, base.schema(table))
-    return store.stage(table, change(base.read(table, paths)), replacing=paths)
+    changed = change(base.read(table, touched))
+    rows = keeping_order(changed, id_column(table, key_sets), len(touched))
+    return replace(store.stage(table, rows, replacing=touched), matched=sum(touched.values()))
 
 
 def stage_delete(
-    store: TableStore, base: Snapshot, table: str, key_sets: Sequence[DataFrame]
+    store: TableStore, base: Snapshot, table: str, key_sets: Sequence[DataFrame], span: Span = None
 ) -> Edit:
     """Stage the removal of the rows that match any of ``key_sets``."""
     return stage_rewrite(
-        store, base, table, key_sets, lambda rows: reduce(drop_matching, key_sets, rows)
+        store, base, table, key_sets, lambda rows: reduce(drop_matching, key_sets, rows), span
     )
+
+
+def id_column(table: str, key_sets: Sequence[DataFrame]) -> str:
+    """The column that orders a table's files: the declared one, else the one it is changed by."""
+    return ID_COLUMNS.get(table, key_sets[0].columns[0])
+
+
+def _within_bounds(scan: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows between the smallest and the largest keys, by a filter that reaches the scan."""
+    kinds = {f"`{name}`": kind for name, kind in keys.dtypes if kind in _BOUNDED_TYPES}
+    if not kinds:
+        return scan
+    ends = (f"array(hex(string(min({name}))), hex(string(max({name}))))" for name in kinds)
+    for (name, kind), bounds in zip(kinds.items(), keys.selectExpr(*ends).first()):
+        low, high = (F.unhex(F.lit(bound)).cast("string").cast(kind) for bound in bounds)
+        scan = scan.where(F.col(name).between(low, high))
+    return scan

@@ -24,6 +24,9 @@ SCHEMAS = {
     "audit_batch": (
         "audit_id bigint, batch_params_id bigint, audit_kind string, created_at timestamp_ntz"
     ),
+    "audit_params": (
+        "batch_params_id bigint, sample_percent int, selection string, created_at timestamp_ntz"
+    ),
     "archive_log": "doc_id bigint, archived_at timestamp_ntz, deleted_date timestamp_ntz",
     "failure_log": (
         "script_name string, document_count bigint, min_doc_id bigint, max_doc_id bigint, "
@@ -39,4 +42,21 @@ SCHEMAS = {
         "cc_type int, start_date date, termination_date date, invalid int"
     ),
     "code_file_lines": "line_id bigint, file_kind string, file_name string, line_text string",
+    "doc_details": (
+        "row_id bigint, table_no int, doc_id bigint, parent_id bigint, other_id bigint, "
+        "audit_id bigint, quantity int, note string"
+    ),
+}
+
+# The column by which each table's files are kept in separate ranges: the one that purges go by.
+ID_COLUMNS = {
+    "doc_master": "doc_id",
+    "doc_icd": "doc_id",
+    "doc_cpt": "doc_id",
+    "doc_code_map": "cpt_code_id",
+    "doc_gsp": "gsp_id",
+    "audit_result": "doc_id",
+    "audit_batch": "audit_id",
+    "audit_params": "batch_params_id",
+    "archive_log": "doc_id",
 }

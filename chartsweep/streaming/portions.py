@@ -16,21 +16,25 @@ from pyspark.sql.types import StructType
 
 from chartsweep.operators.joins import drop_matching, keep_matching, key_set, span_of, within
 from chartsweep.sources import files
-from chartsweep.sources.rewrites import touched_files
+from chartsweep.sources.clustering import in_ranges
+from chartsweep.sources.rewrites import files_holding
 from chartsweep.sources.scratch import pin, pin_and_measure, scratch_scope
-from chartsweep.sources.store import Edit, PublishConflict, Snapshot, TableStore
+from chartsweep.sources.store import Edit, Premise, PublishConflict, Snapshot, TableStore
 
-StagePortion = Callable[[DataFrame, Snapshot], Sequence[Edit]]
+StagePortion = Callable[[DataFrame, Snapshot], Sequence[Edit | Premise]]
 
 # How often a portion is staged afresh when other jobs keep changing what it was based on.
 _ATTEMPTS = 5
 
+# Spark would skip files a week older than the newest, and a file that is moved keeps its age.
+_ANY_AGE = "36500d"
+
 
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_portion: int | None = None
 ) -> DataFrame:
     """The stream of rows in the Parquet files that arrive anywhere below ``folder``."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if files_per_portion:
         reader = reader.option("maxFilesPerTrigger", files_per_portion)
     return reader.parquet(files.literal(folder))
@@ -95,13 +99,15 @@ def stage_fold(
     """Stage an upsert: the stored rows of each ``key`` in ``rows`` are combined with the new ones.
 
     ``combine`` must accept its own output and not care about order, so that portions do not
-    matter. The key holds no nulls. Only the files that hold a touched key are rewritten.
+    matter. The key holds no nulls. The table is stored in ranges of its key, and only the files
+    that hold a touched key are rewritten.
     """
-    if table not in base:
-        return store.stage(table, combine(rows))
     news = pin(combine(rows))
+    if table not in base:
+        return store.stage(table, in_ranges(news, key))
     keys = key_set(news, *key)
-    paths = touched_files(base, table, [keys])
+    paths = files_holding(base[table], [keys])
     stored = base.read(table, paths)
     combined = combine(keep_matching(stored, keys).unionByName(news))
-    return store.stage(table, drop_matching(stored, keys).unionByName(combined), replacing=paths)
+    updated = drop_matching(stored, keys).unionByName(combined)
+    return store.stage(table, in_ranges(updated, key, len(paths)), replacing=paths)

@@ -14,11 +14,10 @@ from chartsweep.operators.joins import drop_matching, look_up, union_all
 from chartsweep.purge.failures import BATCH
 from chartsweep.purge.job import Purge
 from chartsweep.purge.options import marked_mode
-from chartsweep.purge.queue import QUEUE_OPTIONS, new_requests, stage_verdicts
-from chartsweep.purge.requests import first_requests
+from chartsweep.purge.queue import apply_requests
 from chartsweep.session import run_all
 from chartsweep.sources.scratch import pin
-from chartsweep.sources.store import Edit, Snapshot, TableStore
+from chartsweep.sources.store import Edit, Premise, Snapshot, TableStore
 from chartsweep.sources.tables import Tables
 from chartsweep.streaming.portions import PortionKeys, stage_fold, start_stream
 
@@ -31,20 +30,12 @@ def stream_purge_requests(
     requests: DataFrame, purge: Purge, every: str | None = None
 ) -> StreamingQuery:
     """Purge what the new requests of each portion cover, and set the refused ones aside."""
-    store, cascade = purge.store, purge.cascade
-
-    def purge_covered(resolved: DataFrame) -> None:
-        purge.resume()
-        keys = store.snapshot()[cascade.root].select(cascade.key)
-        purge.run(first_requests(resolved, keys), QUEUE_OPTIONS)
 
     def stage(portion: DataFrame, base: Snapshot) -> list[Edit]:
-        resolved = new_requests(portion, base)
-        steps = [partial(stage_verdicts, store, resolved), partial(purge_covered, resolved)]
-        verdicts, _ = run_all(store.spark, steps)
-        return verdicts
+        apply_requests(purge, portion)
+        return []
 
-    return start_stream(requests, store, "purge_requests", stage, every)
+    return start_stream(requests, purge.store, "purge_requests", stage, every)
 
 
 def quarantine_name(table: str) -> str:
@@ -78,7 +69,7 @@ def stream_late_row_filter(
     reach their table without a shuffle.
     """
 
-    def stage(portion: DataFrame, base: Snapshot) -> list[Edit]:
+    def stage(portion: DataFrame, base: Snapshot) -> list[Edit | Premise]:
         barred = pin(barred_documents(portion, base))
         has_id = F.col("doc_id").isNotNull()
         without_id = portion.where(~has_id).withColumn("route", F.lit("unknown"))

@@ -166,4 +166,10 @@ def awkward(seed):
         "orders": [(order, pointer(audits)) for order in groups],
         "lineitem": rows(99, lambda: (pointer(groups) or 0, 1)),
         "events": rows(40, lambda: (rng.randrange(30), pointer(audits))),
+        "audit_params": [(key, 10, "random", maybe(time())) for key in range(2, 20)],
+        "doc_details": [
+            (row, number, pointer(docs), pick(*range(12)), pick(*range(12)), pointer(audits))
+            for number in range(1, 78)
+            for row in range(10)
+        ],
     }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -109,6 +110,22 @@ def configured(spark, settings):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def dying_after(store, versions, error):
+    """Let ``store`` publish so many versions, and raise ``error`` at once and at any later try."""
+    publish, published = store.publish, []
+
+    def publish_or_die(*arguments):
+        if len(published) < versions:
+            published.append(publish(*arguments))
+        if len(published) == versions:
+            raise error
+        return published[-1]
+
+    with patch.object(store, "publish", publish_or_die):
+        yield
+
+
 def plan_of(rows):
     """The physical plan; once ``rows`` were collected, as adaptive execution has left it."""
     return rows._jdf.queryExecution().executedPlan().toString()

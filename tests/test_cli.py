@@ -10,7 +10,7 @@ import pytest
 from chartsweep import DOCUMENTS, Purge, TableStore
 from chartsweep.cli import main
 from tests.databases import SMALL, STAMP
-from tests.support import bag, write_database, write_file
+from tests.support import bag, local, write_database, write_file
 
 
 @pytest.fixture
@@ -37,12 +37,33 @@ def test_purge_check_and_restore(run, table, tmp_path):
     assert "CLEANED 2 out of 2 document(s)" in printed
     assert table("archive_log", "deleted_date")[datetime(2023, 1, 1)] == 2
     assert "audit_result" in run("query", "purge_verify")
-    assert "database/doc_icd.parquet" in run("superseded")
+    assert "database/doc_icd.parquet" in run("unused-files", "--kind=outside")
     write_file(tmp_path / "keys.parquet", "id bigint", [3])
     run("restore", tmp_path / "keys.parquet")
     assert table("doc_master", "doc_id") == Counter([1, 3, 4, 7])
 
 
+def test_deleting_the_listed_files_leaves_no_purged_row_in_the_store(spark, run, table, tmp_path):
+    source = {path: path.read_bytes() for path in (tmp_path / "database").iterdir()}
+    assert "doc_code_map" in run("compact", 2)
+    assert "Table doc_icd is done: 2 row(s) removed" in run("purge-range", 2, 3)
+    assert "table_done\tdoc_gsp\t4" in run("journal")
+    for path in run("unused-files").splitlines():
+        local(path).unlink()
+    assert run("unused-files") == run("unused-files", "--kind=unpublished") == ""
+    for name in SMALL:
+        folder = f"{tmp_path}/store/tables/{name}"
+        assert bag(spark.read.parquet(folder, recursiveFileLookup=True)) == table(name)
+    assert table("doc_master", "doc_id") == Counter([1, 4, 7])
+    assert source == {path: path.read_bytes() for path in (tmp_path / "database").iterdir()}
+
+
+def test_reports_are_printed_in_full(spark, tmp_path, capsys):
+    database = write_database(tmp_path, {"doc_master": range(250)})
+    assert main(["query", database, "document_statuses"]) == 0
+    assert len(capsys.readouterr().out.splitlines()) == 251
+
+
 def test_the_other_ways_to_purge(run, table, tmp_path):
     (tmp_path / "rules.json").write_text(DOCUMENTS.restricted_to(["doc_icd"]).to_json())
     write_file(tmp_path / "keys.parquet", "id bigint", [2])

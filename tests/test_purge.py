@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter
+from contextlib import suppress
 from datetime import datetime
 
 import pytest
 
 from chartsweep import DOCUMENTS, Cascade, Child, Purge, PurgeOptions, TableStore
+from chartsweep.plans.declared import declared_cascade
+from chartsweep.purge.journal import Journal
 from chartsweep.purge.queue import ACCOUNTS, REFUSED, run_queue
 from chartsweep.purge.restore import restore
 from chartsweep.purge.retention import MonthlyLayout
 from chartsweep.purge.state import UnfinishedPurge, pending_name, progress_name
 from chartsweep.sources.store import WriteRefused
 from tests.databases import SMALL, STAMP
-from tests.support import bag, frame, local, store_of
+from tests.support import bag, dying_after, frame, local, store_of
 
 NOW = datetime(2023, 1, 5, 14, 4)
 PENDING, PROGRESS = pending_name(DOCUMENTS), progress_name(DOCUMENTS)
@@ -73,8 +76,13 @@ def test_a_range_purge_lists_then_marks_then_deletes(purge, store, said):
     for name in ("audit_result", "audit_batch", "archive_log"):
         assert finished.files(name) == original.files(name)
     assert (result.found, result.cleaned) == (2, 2)
-    assert said == [
+    assert [said[0], *sorted(said[1:-2]), *said[-2:]] == [
         "Total number of documents in range (2 - 3) to delete:   2 ",
+        "Table doc_code_map is done: 3 row(s) removed",
+        "Table doc_cpt is done: 2 row(s) removed",
+        "Table doc_gsp is done: 4 row(s) removed",
+        "Table doc_icd is done: 2 row(s) removed",
+        "Table doc_master is done: 2 row(s) removed",
         "CLEANED 2 out of 2 document(s) ",
     ]
     assert bag(finished[PROGRESS], "message") == Counter(
@@ -123,7 +131,8 @@ def test_a_failure_is_logged_once_and_a_restart_finishes(purge, store, said, bro
         protecting(purge, broken).purge_range(2, 3, PurgeOptions(mode="archive"))
     stopped = store.snapshot()
     assert bag(stopped["failure_log"]) == Counter([("Archive", 1, 2, 2, NOW, 0, "Write refused")])
-    assert said[-1] == "Error deleting MinDocID = 2 - MaxDocID = 2.  Error message - Write refused"
+    cause = f"{broken}: Write refused"
+    assert said[-1] == f"Error deleting MinDocID = 2 - MaxDocID = 2.  Error message - {cause}"
     assert bag(stopped[PENDING], "doc_id") == Counter([2, 3])
     assert stopped["doc_master"].count() == 5
     with pytest.raises(UnfinishedPurge):
@@ -135,12 +144,62 @@ def test_a_failure_is_logged_once_and_a_restart_finishes(purge, store, said, bro
     assert purge.resume().after.version == finished.version
 
 
-def test_finished_tables_are_kept_unless_an_unfinished_one_is_judged_on_them(purge, store):
+def test_finished_tables_are_kept_unless_a_rule_is_judged_on_them(purge, store):
     with pytest.raises(WriteRefused):
-        protecting(purge, "doc_code_map").purge_range(2, 3)
-    left = first_columns(store.snapshot())
-    assert (left["doc_icd"], left["doc_gsp"]) == (survivors()["doc_icd"], survivors()["doc_gsp"])
-    assert left["doc_cpt"] == Counter([10, 20, 30, 60])
+        protecting(purge, "archive_log").purge_range(2, 3, PurgeOptions(mode="archive"))
+    kept = {name: survivors()[name] for name in ("doc_icd", "doc_code_map")}
+    assert first_columns(store.snapshot()) == first_columns(store.snapshot(0)) | kept
+
+
+@pytest.mark.parametrize("broken", ["doc_gsp", "doc_icd"])
+def test_append_fail_and_resume_end_like_a_purge_at_rest(spark, purge, store, broken):
+    writer = TableStore(spark, store.root)
+
+    def append_amid_the_attempt(message):
+        if "doc_cpt" in message:
+            writer.append("doc_code_map", frame(spark, "doc_code_map", [20, 10]))
+            writer.append("doc_gsp", frame(spark, "doc_gsp", [(1, 7, 7, None, STAMP)]))
+
+    hampered = TableStore(spark, store.root, protected=[broken])
+    with pytest.raises(WriteRefused):
+        Purge(hampered, DOCUMENTS, report=append_amid_the_attempt).purge_range(2, 3)
+    writer.append("doc_code_map", frame(spark, "doc_code_map", [30]))
+    expected = survivors(doc_code_map=[10, *SURVIVORS["doc_code_map"]])
+    assert first_columns(purge.resume().after) == expected
+
+
+@pytest.mark.parametrize("broken", [(), ("doc_code_map",)])
+def test_an_audit_that_gains_a_surviving_member_stays(spark, store, broken):
+    cascade, writer = declared_cascade("strict_documents"), TableStore(spark, store.root)
+    arrivals = [frame(spark, "audit_result", [(1, 50), (2, 52)])]
+
+    def append_amid_the_attempt(message):
+        if "audit_result" in message and arrivals:
+            writer.append("audit_result", arrivals.pop())
+
+    first = Purge(TableStore(spark, store.root, broken), cascade, report=append_amid_the_attempt)
+    with suppress(WriteRefused):
+        first.purge_range(2, 3)
+    after = Purge(store, cascade).resume().after
+    assert bag(after["audit_result"], "doc_id", "audit_id") == Counter([(4, 51), (1, 50)])
+    assert bag(after["audit_batch"], "audit_id") == Counter([50, 51])
+
+
+def test_others_can_read_the_journal_while_the_purge_runs(spark, store):
+    seen = []
+
+    def look(message):
+        watcher = TableStore(spark, store.root)
+        events = bag(Journal.latest(watcher).entries(), "event")
+        seen.append((sorted(events.elements()), watcher.snapshot()["doc_icd"].count()))
+
+    Purge(store, DOCUMENTS.restricted_to(["doc_icd"]), report=look).purge_one(2)
+    assert seen == [
+        (["started"], 6),
+        (["started", "table_done"], 6),
+        (["started", "table_done", "table_done"], 6),
+        (["finished", "started", "table_done", "table_done"], 4),
+    ]
 
 
 @pytest.mark.parametrize("versions_published", [1, 2, 3])
@@ -165,7 +224,12 @@ def test_a_limit_takes_the_smallest_keys_first(spark, purge, said):
     purge.submit(frame(spark, "doc_id bigint", [3, 2]))
     assert bag(purge.resume(limit=1).after[PENDING], "doc_id") == Counter([3])
     assert first_columns(purge.resume(limit=5).after) == survivors()
-    assert said == ["CLEANED 1 out of 2 document(s) ", "CLEANED 2 out of 2 document(s) "]
+    assert [message for message in said if "CLEANED" in message or "doc_cpt" in message] == [
+        "Table doc_cpt is done: 1 row(s) removed",
+        "CLEANED 1 out of 2 document(s) ",
+        "Table doc_cpt is done: 2 row(s) removed",
+        "CLEANED 2 out of 2 document(s) ",
+    ]
 
 
 @pytest.mark.parametrize("killed", [False, True])
@@ -235,6 +299,20 @@ def test_a_queue_gives_each_document_to_its_first_accepted_request(spark, purge,
     )
 
 
+@pytest.mark.parametrize("versions_published", range(5))
+def test_a_queue_killed_at_any_step_runs_each_request_once(spark, store, versions_published):
+    requests = frame(spark, "purge_requests", [(1, STAMP, 4, 6, 1), (2, STAMP, 1, 9, 3)])
+    dying = TableStore(spark, store.root)
+    with pytest.raises(SystemExit), dying_after(dying, versions_published, SystemExit):
+        run_queue(Purge(dying, DOCUMENTS), requests)
+    if versions_published:
+        store.append("doc_master", frame(spark, "doc_master", [5]))
+    result = run_queue(Purge(store, DOCUMENTS), requests)
+    assert bag(result.accounts) == Counter([(1, True, 1, 1, 0, 0, 3, 0, 0), (2, False, *[0] * 7)])
+    spared = [5] if versions_published else []
+    assert bag(result.purge.after["doc_master"], "doc_id") == Counter([1, 2, 3, 7, *spared])
+
+
 def test_a_restore_equals_a_purge_that_left_the_keys_out(spark, purge, store):
     original = store.snapshot()
     purge.purge_range(2, 3, PurgeOptions(delete_audit=True, keep_removed=True))
@@ -262,7 +340,7 @@ def test_retention_drops_rewrites_and_keeps_months(spark, tmp_path):
     assert bag(changes.drop("table_name")) == Counter(
         [("2020-01", 1, 0, "dropped"), ("2020-02", 2, 1, "rewritten"), (None, 2, 1, "rewritten")]
     )
-    assert store.discard_own_superseded() == []
+    store.discard_own_unused()
 
     def months(paths):
         return sorted(local(path).parent.name.partition("=")[2] for path in paths)
@@ -274,10 +352,12 @@ def test_retention_drops_rewrites_and_keeps_months(spark, tmp_path):
     assert bag(on_disk, "cpt_code_id") == Counter([30, 40, 41, 50, 60])
 
 
-def test_a_late_child_row_expires_with_its_document(spark, tmp_path):
+@pytest.mark.parametrize("order", [1, -1], ids=["child late", "child early"])
+def test_a_child_row_expires_with_its_document_whichever_came_first(spark, tmp_path, order):
     layout = MonthlyLayout("doc_master", "doc_id", "received_at", ["doc_cpt"])
     store = TableStore.create(spark, f"{tmp_path}/store")
-    for delivery in ({"doc_master": [(1, 1, None, STAMP)]}, {"doc_cpt": [(10, 1), (20, 2)]}):
+    deliveries = [{"doc_master": [(1, 1, None, STAMP)]}, {"doc_cpt": [(10, 1), (20, 2)]}]
+    for delivery in deliveries[::order]:
         tables = {name: frame(spark, name, delivery.get(name, [])) for name in layout.tables}
         layout.load(store, tables)
     assert bag(layout.expire(store, NOW)["doc_cpt"], "cpt_code_id") == Counter([20])

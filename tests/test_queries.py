@@ -12,17 +12,18 @@ from chartsweep.queries.catalog import QUERIES
 from chartsweep.session import run_all
 from tests.support import assert_matches_sql, plan_of
 
-# These have no exact result; test_estimates checks them against their error bounds.
-ESTIMATES = {
+# These have no exact result; test_estimates and test_layout check them against their bounds.
+INEXACT = {
     "approx_documents_per_code",
     "approx_fanout_quantiles",
+    "compact_tables",
     "estimate_purge_size",
     "screen_deleted_ids",
     "suggest_cc_type",
 }
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - ESTIMATES))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - INEXACT))
 def test_query_matches_its_sql(spark, data_dir, awkward_database, empty_database, name):
     query = QUERIES[name]
     sql = getattr(import_module(f"{query.__module__}_sql"), name.upper())

@@ -13,8 +13,10 @@ from chartsweep.operators import deletes, paths, ranges
 from chartsweep.operators.joins import key_set
 from chartsweep.operators.keys import select_key_range
 from chartsweep.operators.updates import stamp_deleted
+from chartsweep.queries.catalog import QUERIES
 from chartsweep.queries.code_sets import active_codes
-from chartsweep.sources.scratch import pin
+from chartsweep.sources import files
+from chartsweep.sources.scratch import pin, scratch_path, scratch_scope
 from chartsweep.sources.tables import PlainDatabase
 from tests.databases import SMALL
 from tests.support import NO_BROADCAST, configured, frame, plan_of, store_of
@@ -90,6 +92,28 @@ def test_filters_and_columns_reach_the_scans(spark, data_dir):
             assert re.search(f"{pushed}.*ReadSchema: struct<{columns}doc_id:bigint>", plan_of(rows))
 
 
+def test_the_span_reaches_both_scans_of_the_memberships(spark, data_dir):
+    tables, keys = PlainDatabase(spark, str(data_dir / "sf0.001")), spark.range(5, 10)
+    (memberships,) = DOCUMENTS.doomed("doc_gsp", tables, keys, span=(5, 9))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(memberships)
+    for column in ("doc_id", "gsp_group_id"):
+        assert f"GreaterThanOrEqual({column},5), LessThanOrEqual({column},9)" in plan
+
+
+def test_the_failure_log_is_never_shuffled_on_its_two_modes(spark, data_dir):
+    with configured(spark, NO_BROADCAST):
+        plan = plan_of(QUERIES["failure_duration_fit"](spark, str(data_dir / "sf0.001")))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["group_components", "purge_group_closure", "purge_dry_run"])
+def test_queries_with_many_passes_leave_only_their_result(spark, data_dir, name):
+    with scratch_scope(spark):
+        QUERIES[name](spark, str(data_dir / "sf0.001"))
+        assert len(files.names_in(spark, files.parent(scratch_path(spark, "probe")))) == 1
+
+
 def test_the_batch_size_does_not_change_the_number_of_jobs(spark, tmp_path):
     context, jobs = spark.sparkContext, []
     for size in (1, 100):

@@ -16,6 +16,7 @@ from chartsweep.operators.keys import materialize_keys
 from chartsweep.session import run_all
 from chartsweep.sources import files, scratch, text_files
 from chartsweep.sources.database import open_database
+from chartsweep.sources.inventory import unused_files
 from chartsweep.sources.rewrites import stage_delete
 from chartsweep.sources.store import PublishConflict
 from chartsweep.sources.tables import scan_table, write_tables
@@ -42,7 +43,7 @@ def test_a_delete_rewrites_only_the_files_it_touches(spark, store):
     base = store.snapshot()
     after = store.publish(base, [stage_delete(store, base, "t", [frame(spark, IDS, [10, 99])])])
     assert bag(after["t"]) == Counter([0, 1, 11, 20, 21])
-    assert [Path(path).name for path in store.superseded_files()] == ["1.parquet"]
+    assert [Path(path).name for path in unused_files(store).outside] == ["1.parquet"]
     assert store.snapshot(0)["t"].count() == 6
 
 
@@ -53,7 +54,7 @@ def test_a_write_that_fails_publishes_nothing(spark, store):
         store.replace(base, {"t": base["t"].limit(1), "u": failing})
     current = TableStore(spark, store.root).snapshot()
     assert (current.version, current["t"].count()) == (0, 6)
-    assert [local(path).parts[-3] for path in store.unpublished_files()] == ["t"]
+    assert [local(path).parts[-3] for path in unused_files(store).unpublished] == ["t"]
 
 
 def test_writers_that_race_lose_no_rows(spark, store):
@@ -95,13 +96,41 @@ def test_rows_of_another_schema_are_refused(spark, store):
 
 def test_only_files_that_the_store_object_staged_are_discarded(spark, store):
     first = store.replace(store.snapshot(), {"u": frame(spark, IDS, [1])})
+    superseded = first.files("u")
     store.replace(first, {"u": frame(spark, IDS, [2])})
-    assert len(TableStore(spark, store.root).discard_own_superseded()) == 2
-    assert store.discard_own_superseded() == list(store.snapshot(0).files("u"))
-    assert not any(local(path).exists() for path in first.files("u"))
+    abandoned = files.input_files(store.stage("u", frame(spark, IDS, [3])).written)
+    rival = files.input_files(TableStore(spark, store.root).stage("u", first["u"]).written)
+    assert TableStore(spark, store.root).discard_own_unused() == 0
+    assert unused_files(store).superseded == list(superseded)
+    assert [store.discard_own_unused(), store.discard_own_unused()] == [2, 0]
+    assert not any(local(path).exists() for path in superseded + abandoned)
+    left = unused_files(store)
+    assert (left.superseded, left.unpublished) == ([], list(rival))
+    assert left.outside == list(store.snapshot(0).files("u"))
     assert (bag(store.snapshot(0)["u"]), bag(store.snapshot()["u"])) == ({7: 1}, {2: 1})
 
 
+def test_a_table_of_one_file_keeps_it_if_it_loses_no_row(spark, store):
+    base = store.snapshot()
+    after = store.publish(base, [stage_delete(store, base, "u", [frame(spark, IDS, [6, 8])])])
+    assert after.files("u") == base.files("u")
+
+
+def test_a_replacement_cannot_undo_a_delete_that_overtook_it(spark, store):
+    base, keys = store.snapshot(), [frame(spark, IDS, [10])]
+    store.publish(base, [stage_delete(store, base, "t", keys)])
+    with pytest.raises(PublishConflict):
+        store.replace(base, {"t": base["t"]})
+    with pytest.raises(PublishConflict):
+        store.publish(base, [stage_delete(store, base, "t", keys)])
+
+
+def test_a_file_slipped_into_a_tables_folder_is_noticed(spark, store, folder):
+    write_file(folder / "db/t.parquet/later.parquet", IDS, [99])
+    with pytest.raises(OSError, match="3 file"):
+        TableStore(spark, store.root).snapshot()["t"]
+
+
 @pytest.mark.parametrize(
     ("output", "error"), [("db", FileExistsError), ("db/../db/t.parquet/new", ValueError)]
 )
