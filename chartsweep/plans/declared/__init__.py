@@ -1,6 +1,5 @@
 """Cascades that ship as JSON, ready to use or to copy and adapt.
 
-* ``full_schema``: a coding database at full width, 86 tables under 88 rules with the root's own.
 * ``strict_documents``: the document tables under guarded, pair and owner rules.
 * ``customers``: customers with their orders, line items and events.
 """

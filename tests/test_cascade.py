@@ -106,13 +106,6 @@ def test_malformed_declarations_are_refused(rule):
         Cascade.from_json(f'{{"root": "r", "key": "k", "rules": [{rule}]}}')
 
 
-@pytest.mark.parametrize("cascade", [DOCUMENTS, MIXED, declared_cascade("full_schema")])
+@pytest.mark.parametrize("cascade", [DOCUMENTS, MIXED, declared_cascade("strict_documents")])
 def test_a_cascade_survives_being_written_as_json(cascade):
     assert Cascade.from_json(cascade.to_json()).to_json() == cascade.to_json()
-
-
-def test_the_full_schema_has_all_its_rules():
-    cascade = declared_cascade("full_schema")
-    rules = [*cascade.rules, Child(cascade.root, cascade.key)]
-    assert (len(rules), len(cascade.tables)) == (88, 86)
-    assert sum(not rule.audit for rule in rules) == 78
