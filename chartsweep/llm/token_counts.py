@@ -3,12 +3,14 @@
 A batch of pre-tokens is one flat array of symbols, with a second that says whose each symbol is.
 In every step each pre-token merges all occurrences of its own lowest-ranked pair, and those with
 no pair left retire. A batch takes as many steps as its hardest pre-token has distinct merges, so
-never more than the vocabulary has. The table is read once and not shuffled.
+very long ones are first cut at places that are proven to be token boundaries. The table is read
+once and not shuffled.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,6 +24,10 @@ from chartsweep.llm.vocabulary import TextEncoder, Vocabulary, share_tokenizer
 
 _STALE = -1
 
+# Symbols from which a pre-token is cut into pieces, and how often its cuts are put to the proof.
+_LONG = 256
+_PROOFS = 3
+
 
 def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes`` in UTF-8, ``n_tokens`` and whether it is ``over_limit``.
@@ -50,9 +56,40 @@ class ArrayMerger:
         self._no_merge = len(merges)
         self._ids = np.zeros(max(map(ord, symbols)) + 1, np.int64)
         self._ids[list(map(ord, symbols))] = list(symbols.values())
+        self._width = dict.fromkeys(symbols.values(), 1)
+        for first, second, merged in merges:
+            self._width[merged] = self._width[first] + self._width[second]
 
     def surviving_symbols(self, words: list[str]) -> pa.ListArray:
         """What is left of each pre-token once no merge applies."""
+        pieces = [self._pieces(word) if len(word) > _LONG else (word,) for word in words]
+        merged = self._merge(list(chain.from_iterable(pieces)))
+        bounds = merged.offsets.take(offsets_of(list(map(len, pieces))))
+        return pa.ListArray.from_arrays(bounds, merged.values)
+
+    def _pieces(self, word: str) -> list[str]:
+        """Parts of a word that merge on their own just as they do together.
+
+        Boundaries in the middle of short stretches are proposed as cuts. They are true ones if the
+        two tokens at each cut, merged alone, come out as those two again.
+        """
+        starts = range(0, len(word), _LONG)
+        stretches = zip(starts, self._widths([word[start : start + _LONG] for start in starts]))
+        cuts = [start + sum(each[: len(each) // 2]) for start, each in stretches if len(each) > 1]
+        for _ in range(_PROOFS):
+            pieces = [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
+            seams = [[before[-1], after[0]] for before, after in pairwise(self._widths(pieces))]
+            pairs = [word[cut - left : cut + right] for cut, (left, right) in zip(cuts, seams)]
+            alone = self._widths(pairs) if pairs else []
+            if alone == seams:
+                return pieces
+            cuts = [cut for cut, seam, found in zip(cuts, seams, alone) if seam == found]
+        return [word]
+
+    def _widths(self, words: list[str]) -> list[list[int]]:
+        return [[self._width[token] for token in ids] for ids in self._merge(words).to_pylist()]
+
+    def _merge(self, words: list[str]) -> pa.ListArray:
         symbols = self._ids[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
         owners = np.repeat(np.arange(len(words), dtype=np.int32), list(map(len, words)))
         ranks = np.full(len(symbols), _STALE, np.int32)

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from chartsweep.llm import packing, words
+from chartsweep.llm import packing, token_counts, words
 from chartsweep.llm.bpe import Backtracker, decode_documents, encode_documents
 from chartsweep.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, packed_sequences
 from chartsweep.llm.token_counts import ArrayMerger, count_tokens
@@ -90,7 +90,8 @@ def merged_one_by_one(tokens, merges):
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_both_methods_agree_with_plain_merging_on_random_vocabularies(seed):
+def test_both_methods_agree_with_plain_merging_on_random_vocabularies(seed, monkeypatch):
+    monkeypatch.setattr(token_counts, "_LONG", 2 + 3 * seed)
     random, symbols, made = Random(seed), {"a": 0, "b": 1}, {}
     while len(made) < 40:
         pair = tuple(int((2 + len(made)) * random.random() ** 3) for _ in range(2))
