@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartsweep.llm.tasks import ship_library
-from chartsweep.llm.warc_files import open_range
+from chartsweep.llm.warc_files import ByteRange, open_range
 from chartsweep.operators.joins import spread
 from chartsweep.sources import files
 from chartsweep.sources.scratch import pin, pin_and_measure, pin_result
 
 RANGE_BYTES = 8 << 20
 
+_BATCH_BYTES = 4 << 20
 _OFFSETS = pa.list_(pa.int64())
 _RANGES = pa.schema(
     {"path": pa.string(), "start": pa.int64(), "end": pa.int64()}
@@ -121,12 +122,23 @@ def _fetch(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.Recor
             pointers = pointers[pointers]
         if strict and (stop := successors[reached].max(initial=entry)) < part["end"]:
             raise DamagedArchive(f"No whole record starts at offset {stop} of {path}")
-        records = []
         with open_range(path, entry, part["end"]) as content:
-            for offset, successor in zip(offsets[reached].tolist(), successors[reached].tolist()):
-                values = path, offset, successor - offset, *content.record(offset, successor)
-                records.append(dict(zip(_RECORDS.names, values)))
-        yield pa.RecordBatch.from_pylist(records, _RECORDS)
+            yield from _read(path, content, offsets[reached].tolist(), successors[reached].tolist())
+
+
+def _read(
+    path: str, content: ByteRange, offsets: list[int], successors: list[int]
+) -> Iterator[pa.RecordBatch]:
+    """The records at verified offsets, in batches that stay small however well they were packed."""
+    records, size = [], 0
+    for offset, successor in zip(offsets, successors):
+        fields, payload = content.record(offset, successor)
+        values = path, offset, successor - offset, fields, payload
+        records.append(dict(zip(_RECORDS.names, values)))
+        size += len(payload)
+        if size >= _BATCH_BYTES or offset == offsets[-1]:
+            yield pa.RecordBatch.from_pylist(records, _RECORDS)
+            records, size = [], 0
 
 
 def _pointers(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:

@@ -75,7 +75,9 @@ class Memo:
         return places
 
     def _forget_rare(self) -> None:
-        while len(self._use) > _MEMO_STRINGS or self._ids.nbytes > _MEMO_BYTES:
+        while (
+            len(self._use) > _MEMO_STRINGS or self._strings.nbytes + self._ids.nbytes > _MEMO_BYTES
+        ):
             rare = (len(self._use) + 3) // 4
             kept = np.argpartition(self._use, rare - 1)[rare:]
             self._strings, self._ids = self._strings.take(kept), self._ids.take(kept)
