@@ -177,6 +177,13 @@ def _sweep_orphans(spark: SparkSession, args: Namespace) -> None:
     _show(change_summary(before, orphans.sweep_orphans(store), orphans.SWEPT_TABLES))
 
 
+def _sweep_audits(spark: SparkSession, args: Namespace) -> None:
+    """Remove results of vanished documents, and unused audits and parameters older than a time."""
+    store = TableStore(spark, args.store)
+    before, after = store.snapshot(), orphans.sweep_unused_audits(store, args.cutoff)
+    _show(change_summary(before, after, orphans.AUDIT_TABLES))
+
+
 def _repair_stamps(spark: SparkSession, args: Namespace) -> None:
     """Stamp the archive log rows of documents that are gone."""
     repaired = archive.repair_stamps(TableStore(spark, args.store), args.now)
@@ -320,6 +327,7 @@ def _parser() -> ArgumentParser:
     command(_load_months, store)("database", help="a folder of <table>.parquet")
     command(_expire_months, store)("cutoff", type=datetime.fromisoformat)
     command(_sweep_orphans, store)
+    command(_sweep_audits, store)("cutoff", type=datetime.fromisoformat)
     command(_repair_stamps, store, clock)
 
     argument = command(_release_codes, dated)
