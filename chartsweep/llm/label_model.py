@@ -47,12 +47,13 @@ class Labeller:
         return F.when(informed & objects, BAD).when(informed & ~objects, GOOD).otherwise(ABSTAIN)
 
 
+# The two labellers that know only the habits of western languages abstain on other scripts.
 LABELLERS = (
-    Labeller("few_plain_words", "plain < 0.7", min_words=3),
+    Labeller("few_plain_words", "if(non_latin < 0.3, plain < 0.7, NULL)", min_words=3),
     Labeller("loose_symbols", "letterless > 0.2", min_words=3),
     Labeller("decorated_words", "decorated > 0.25", min_words=2),
     Labeller("shouting", "capitals > 0.5", min_words=5),
-    Labeller("no_function_words", "function_words < 0.04", min_words=30),
+    Labeller("no_function_words", "if(non_latin < 0.3, function_words < 0.04, NULL)", min_words=30),
     Labeller("one_word_dominates", "top_word > 0.25", min_words=25),
     Labeller("repeated_phrases", "repeated_pairs > 0.7", min_words=12),
     Labeller("stammering", "echoes > 0.35", min_words=8),

@@ -16,11 +16,13 @@ FEATURE_BITS = 16
 FEATURES = "array<struct<feature: int, value: float>>"
 MEASURES = (
     "words long, plain double, letterless double, decorated double, capitals double, "
-    "function_words double, top_word double, repeated_pairs double, echoes double"
+    "function_words double, non_latin double, top_word double, repeated_pairs double, "
+    "echoes double"
 )
 
 _PUNCTUATION = ".,;:!?\"'()[]«»“”„‘’¿¡…-–—"
 _MARKS = _PUNCTUATION + string.punctuation
+_AFTER_LATIN = "\u0370"
 
 # The commonest function words of English, German, French and Spanish.
 _FUNCTION_WORDS = pa.array(
@@ -56,12 +58,15 @@ class Words:
         """
         letters = _values(pc.utf8_is_alpha(self._cores))
         function_words = pc.is_in(pc.utf8_lower(self._cores), _FUNCTION_WORDS)
+        initials = pc.utf8_slice_codeunits(self._cores, 0, 1)
+        beyond_latin = pc.greater_equal(initials, _AFTER_LATIN)
         traits = {
             "plain": letters & (self._marks <= 1),
             "letterless": _values(pc.binary_length(self._cores)) == 0,
             "decorated": (self._marks >= 3) | (self._marks >= 2) & self._ends_doubled,
             "capitals": _values(pc.utf8_is_upper(self._cores)),
             "function_words": _values(function_words),
+            "non_latin": _values(pc.and_(pc.utf8_is_alpha(initials), beyond_latin)),
         }
         keys, uses = np.unique(self._owners << 32 | self._codes, return_counts=True)
         top_word = np.zeros(len(self._counts), np.int64)

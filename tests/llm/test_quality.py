@@ -41,6 +41,15 @@ def test_measures_do_not_reach_across_texts():
     assert Words(pa.array(texts)).features().to_pylist() == alone
 
 
+def test_no_labeller_objects_to_prose_in_other_scripts(spark):
+    russian = " ".join(f"слово{letter}{other}" for letter in "абвгдеж" for other in "зиклмно")
+    chinese = " ".join(f"第{number}句，很短。" for number in "一二三四五六七八九")
+    measures = Words(pa.array([russian, chinese])).measures()
+    table = spark.createDataFrame(pa.Table.from_struct_array(measures))
+    votes = table.select(*(labeller.vote() for labeller in LABELLERS)).collect()
+    assert [min(row) for row in votes] == [ABSTAIN, ABSTAIN]
+
+
 def test_unseen_documents_are_judged_like_their_true_labels(spark, data_dir, model):
     location = str(data_dir / "sf0.1")
     scores = score_quality(scan_table(spark, location, "documents"), model)
