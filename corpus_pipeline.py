@@ -3,10 +3,14 @@
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
 the last return the columns they were given. Null ids, repeated rows, further columns and empty
 tables are treated as the package ``chartsweep.llm`` describes.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <database> <output>
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +19,9 @@ from pyspark.sql import functions as F
 from chartsweep.llm import exact_dedup, packing, pii, quality, simhash
 from chartsweep.llm.queries import BYTE_TOKENIZER, PIECE_COLUMNS
 from chartsweep.llm.vocabulary import tokenizer_file
-from chartsweep.sources.scratch import pin_result
+from chartsweep.session import build_session
+from chartsweep.sources.files import require_fresh
+from chartsweep.sources.scratch import pin_result, scratch_scope
 from chartsweep.sources.tables import scan_table
 
 
@@ -63,12 +69,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet in the shared checkpoint folder and read again, so a lost
     executor costs part of one stage. Only the last result stays there.
     """
+    return pin_result(spark, partial(_apply_stages, spark, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the sequences of a corpus to a new folder, with one subfolder per bucket."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("database", help="a folder that holds documents.parquet")
+    parser.add_argument("output")
+    args, spark = parser.parse_args(argv), build_session()
+    require_fresh(spark, args.output)
+    with scratch_scope(spark):
+        packing.write_buckets(_apply_stages(spark, args.database), args.output)
+
+
+def _apply_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = scan_table(spark, sf_dir, "documents")
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
+        docs = pin_result(spark, partial(stage, spark, docs, sf_dir))
+    return last(spark, docs, sf_dir)
 
-    def apply_stages() -> DataFrame:
-        docs = scan_table(spark, sf_dir, "documents")
-        *earlier, (_, last) = STAGES
-        for _, stage in earlier:
-            docs = pin_result(spark, partial(stage, spark, docs, sf_dir))
-        return last(spark, docs, sf_dir)
 
-    return pin_result(spark, apply_stages)
+if __name__ == "__main__":
+    main()
