@@ -100,8 +100,9 @@ def test_the_pipeline_packs_only_what_all_stages_keep(spark, data_dir, tmp_path)
     planted = [original, original, original + " Again.", private, "BUY!! NOW!! " * 40]
     assert (fingerprint(original.encode()) ^ fingerprint(planted[2].encode())).bit_count() <= 3
     location = database(tmp_path, documents=[*rows, *enumerate(planted, start=1000)])
+    corpus_pipeline.main([location, f"{tmp_path}/sequences"])
     ids = {}
-    for piece in corpus_pipeline.run(spark, location).orderBy("start").collect():
+    for piece in spark.read.parquet(f"{tmp_path}/sequences").orderBy("start").collect():
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
     texts = {doc_id: tokenizer.decode(each[:-1]) for doc_id, each in ids.items()}
