@@ -91,10 +91,6 @@ class Cascade:
         """The tables in which a doomed row can be saved by a row that is added elsewhere."""
         return {rule.table for rule in self.rules if rule.can_relent}
 
-    def is_direct(self, table: str) -> bool:
-        """Whether ``table`` loses just the rows that hold a purged key themselves."""
-        return all(rule.is_direct for rule in self._rules_of(table))
-
     def widest(self) -> Cascade:
         """The cascade that finds every row in whose removal a key could have a part."""
         return replace(self, rules=tuple(rule.widest() for rule in self.rules))

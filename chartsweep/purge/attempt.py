@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
@@ -26,7 +26,7 @@ from chartsweep.purge.options import ARCHIVE, MODES
 from chartsweep.purge.state import PurgeState, pending_name, progress_name, saved_name
 from chartsweep.session import run_all
 from chartsweep.sources.clustering import keeping_order
-from chartsweep.sources.rewrites import id_column, stage_delete
+from chartsweep.sources.rewrites import files_holding, id_column, stage_delete
 from chartsweep.sources.scratch import SharedPins
 from chartsweep.sources.store import Edit, PublishConflict, Snapshot, TableStore
 
@@ -131,13 +131,17 @@ class Attempt:
         """Stage all tables, the root last, and return the edits to the logs that go with them."""
         *dependents, root = self._cascade.tables
 
-        def stage(name: str) -> None:
-            self._unpublished[name] = self._stage_table(name, base, base)
+        def stage(name: str, touched: Mapping[str, int] | None = None) -> None:
+            self._unpublished[name] = self._stage_table(name, base, base, touched)
 
-        logs = [self._stage_progress, partial(self._stage_stamps, base)]
-        deletes = [partial(stage, name) for name in dependents]
-        progress, stamps, *_ = run_all(self._store.spark, [*logs, *deletes])
-        stage(root)
+        def search_root() -> dict[str, int]:
+            with self._working_on(root):
+                return self._search(base[root], self._doomed(root, base))
+
+        steps = [search_root, self._stage_progress, partial(self._stage_stamps, base)]
+        steps += (partial(stage, name) for name in dependents)
+        touched, progress, stamps, *_ = run_all(self._store.spark, steps)
+        stage(root, touched)
         return progress + stamps
 
     def _publish_survivors(self, base: Snapshot, logs: list[Edit]) -> Snapshot:
@@ -180,18 +184,30 @@ class Attempt:
             return Edit(name, before.schema(name), removed=before.parts(name))
         return self._store.stage(name, drain_keys(before[name], self._keys()), before.parts(name))
 
-    def _stage_table(self, name: str, judged: Snapshot, target: Snapshot) -> list[Edit]:
+    def _doomed(self, name: str, judged: Snapshot) -> list[DataFrame]:
+        audit_keys = self._keys("with_audit") if self._state.any_audit else None
+        return self._cascade.doomed(
+            name, judged, self._keys(), audit_keys, span=self._state.span, pin=self._pins.pin
+        )
+
+    def _search(self, scan: DataFrame, doomed: list[DataFrame]) -> dict[str, int]:
+        """The files to rewrite. A key set that is no pin is the work list itself."""
+        spans = [self._pins.spans.get(keys, self._state.span) for keys in doomed]
+        return files_holding(scan, doomed, spans)
+
+    def _stage_table(
+        self,
+        name: str,
+        judged: Snapshot,
+        target: Snapshot,
+        touched: Mapping[str, int] | None = None,
+    ) -> list[Edit]:
         """Stage ``target``'s table without the rows that the rules find when run on ``judged``."""
         cascade, state = self._cascade, self._state
-        audit_keys = self._keys("with_audit") if state.any_audit else None
         with self._working_on(name):
-            doomed = cascade.doomed(
-                name, judged, self._keys(), audit_keys, span=state.span, pin=self._pins.pin
-            )
-            if not doomed:
+            if not (doomed := self._doomed(name, judged)):
                 return []
-            span = state.span if cascade.is_direct(name) else None
-            delete = stage_delete(self._store, target, name, doomed, span)
+            delete = stage_delete(self._store, target, name, doomed, touched)
             saves = state.options.keep_removed and name != cascade.root
             saved = [self._stage_saved(target, delete, doomed)] if saves else []
         self._table_done(name, state.removed.get(name, 0) + delete.matched)

@@ -12,7 +12,7 @@ from chartsweep.operators.joins import Span
 from chartsweep.operators.updates import mark_status, stamp_deleted
 from chartsweep.plans.cascade import ArchiveLog, Cascade
 from chartsweep.purge.options import mark_of
-from chartsweep.sources.rewrites import stage_rewrite
+from chartsweep.sources.rewrites import files_holding, stage_rewrite
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
 
@@ -23,7 +23,9 @@ def stage_marks(
     mark = partial(
         mark_status, keys=work, on=cascade.key, column=cascade.status, value=mark_of(F.col("mode"))
     )
-    return stage_rewrite(store, base, cascade.root, [work.select(cascade.key)], mark, span)
+    keys = [work.select(cascade.key)]
+    touched = files_holding(base[cascade.root], keys, [span])
+    return stage_rewrite(store, base, cascade.root, keys, mark, touched)
 
 
 def stage_stamps(

@@ -68,7 +68,7 @@ def _stage_restore(
             store.stage(saved, in_order(unasked.union(keep_matching_any(asked, held))), touched),
         ]
 
-    shorten = partial(stage_delete, store, base, saved_list, [wanted], wanted_span)
+    shorten = partial(stage_delete, store, base, saved_list, [wanted])
     shortened, *moved = run_all(store.spark, [shorten, *(partial(move_back, n) for n in names)])
     return [shortened, *chain.from_iterable(moved)]
 

@@ -7,9 +7,10 @@ All other files pass into the next version as they are, and the new ones keep th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +26,14 @@ _BOUNDED_TYPES = ("tinyint", "smallint", "int", "bigint", "date", "string")
 
 
 def files_holding(
-    scan: DataFrame, key_sets: Sequence[DataFrame], span: Span = None
+    scan: DataFrame, key_sets: Sequence[DataFrame], spans: Sequence[Span] = ()
 ) -> dict[str, int]:
     """The files of ``scan`` with rows that match a key set, and how many such rows each has.
 
-    ``span`` gives the bounds of one-column key sets if they are known already.
+    ``spans`` gives the bounds of each key set's first column, where they are known already.
     """
     matches = []
-    for place, keys in enumerate(key_sets):
+    for place, (keys, span) in enumerate(zip_longest(key_sets, spans)):
         near = within(scan, keys.columns[0], span) if span else _within_bounds(scan, keys)
         located = near.withColumn("_file", F.col("_metadata.file_path"))
         found = reduce(drop_matching, key_sets[:place], keep_matching(located, keys))
@@ -47,11 +48,15 @@ def stage_rewrite(
     table: str,
     key_sets: Sequence[DataFrame],
     change: Callable[[DataFrame], DataFrame],
-    span: Span = None,
+    touched: Mapping[str, int] | None = None,
 ) -> Edit:
-    """Stage ``change``, which must leave alone every row that matches none of ``key_sets``."""
+    """Stage ``change``, which must leave alone every row that matches none of ``key_sets``.
+
+    A caller that has run ``files_holding`` itself passes the result as ``touched``.
+    """
     store.require_writable(table)
-    touched = files_holding(base[table], key_sets, span)
+    if touched is None:
+        touched = files_holding(base[table], key_sets)
     if not touched:
         return Edit(table, base.schema(table))
     changed = change(base.read(table, touched))
@@ -60,11 +65,15 @@ def stage_rewrite(
 
 
 def stage_delete(
-    store: TableStore, base: Snapshot, table: str, key_sets: Sequence[DataFrame], span: Span = None
+    store: TableStore,
+    base: Snapshot,
+    table: str,
+    key_sets: Sequence[DataFrame],
+    touched: Mapping[str, int] | None = None,
 ) -> Edit:
     """Stage the removal of the rows that match any of ``key_sets``."""
     return stage_rewrite(
-        store, base, table, key_sets, lambda rows: reduce(drop_matching, key_sets, rows), span
+        store, base, table, key_sets, lambda rows: reduce(drop_matching, key_sets, rows), touched
     )
 
 

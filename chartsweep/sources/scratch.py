@@ -18,6 +18,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from chartsweep.operators.joins import Span, span_of
 from chartsweep.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -97,19 +98,26 @@ def pin_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame
 
 
 class SharedPins:
-    """Pins for the threads of one job, where a plan that several of them need is computed once."""
+    """Pins for the threads of one job, where a plan that several of them need is computed once.
+
+    ``spans`` gives the bounds of the first column of each pin that has been handed out.
+    """
 
     def __init__(self) -> None:
+        self.spans: dict[DataFrame, Span] = {}
         self._locks: dict[int, Lock] = {}
-        self._pins: dict[int, list[tuple[DataFrame, DataFrame]]] = defaultdict(list)
+        self._pins: dict[int, list[tuple[DataFrame, DataFrame, Span]]] = defaultdict(list)
 
     def pin(self, rows: DataFrame) -> DataFrame:
         """Like the function ``pin``, but reusing the pin of an equal plan."""
-        digest = rows.semanticHash()
+        digest, first = rows.semanticHash(), rows.columns[0]
         with self._locks.setdefault(digest, Lock()):
-            for plan, pinned in self._pins[digest]:
-                if plan.sameSemantics(rows):
-                    return pinned.toDF(*rows.columns)
-            pinned = pin(rows)
-            self._pins[digest].append((rows, pinned))
-            return pinned
+            known = next((each for each in self._pins[digest] if each[0].sameSemantics(rows)), None)
+            if known is None:
+                pinned, ends = pin_and_measure(rows, smallest=F.min(first), largest=F.max(first))
+                known = rows, pinned, span_of(**ends)
+                self._pins[digest].append(known)
+        _, pinned, span = known
+        renamed = pinned.toDF(*rows.columns)
+        self.spans[renamed] = span
+        return renamed
