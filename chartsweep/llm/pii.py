@@ -3,7 +3,7 @@
 Email addresses, IPv4 addresses, card numbers and international phone numbers are found by rule
 and always stay. All else that might be personal is proposed by generous generators and judged by
 boosted trees on its format and context. A candidate is taken if its calibrated probability
-reaches the threshold of its kind and no base span or likelier candidate overlaps it.
+reaches the threshold of its kind, no base span covers it, and no likelier candidate overlaps it.
 
 Applying a model is one pass without a shuffle, and a text's spans do not depend on other texts.
 """
@@ -146,13 +146,13 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _without_overlaps(spans: list[Span], certain: list[Span], length: int) -> list[Span]:
-    taken, chosen = np.zeros(length if spans else 0, bool), []
+    (covered, taken), chosen = np.zeros((2, length if spans else 0), bool), []
     for _, start, end, _ in certain:
-        taken[start:end] = True
-    for span in sorted(spans, key=lambda span: -span[3]):
-        if not taken[span[1] : span[2]].any():
-            taken[span[1] : span[2]] = True
-            chosen.append(span)
+        covered[start:end] = True
+    for kind, start, end, chance in sorted(spans, key=lambda span: -span[3]):
+        if not (covered[start:end].all() or taken[start:end].any()):
+            taken[start:end] = True
+            chosen.append((kind, start, end, chance))
     return sorted(chosen, key=lambda span: (LEARNED_KINDS.index(span[0]), span[1]))
 
 

@@ -1,6 +1,7 @@
 """Spans that might be personal data, and the format and context features they are judged by.
 
-The generators aim at recall alone: they overlap, and most of what they propose is harmless.
+The generators aim at recall alone: they overlap, and most of what they propose is harmless. They
+also propose the card and phone numbers that the rules miss because another number adjoins them.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
-from chartsweep.llm.pii_rules import digits_of
+from chartsweep.llm.pii_rules import digits_of, is_card
 
 _AT = r"(?: ?[\[({<]at[\])}>] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({<]dot[\])}>] ?| dot |\.)"
+_ACCOUNT = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}"
+_DIALLED = r"(?:\+\d{1,3}[ .-])?(?:\(\d{2,5}\) ?|\+?\b\d{1,5}[ ./-]?)\d{2,8}"
 
 # Something that every candidate and every base span holds. Texts without it need no search.
 CLUE = r"(?i)[0-9@:=]|[\[({<]at|[\[({< ]dot[\])}> ]"
@@ -29,22 +32,28 @@ _GENERATORS = [
             rf"(?i)\b([\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[a-z]{{2,63}}+){{1,3}})",
             r"(?i)@|[\[({<]at|[\[({< ]dot[\])}> ]",
         ),
-        ("telephone", r"((?:\(\d{2,5}\) ?|\b\d{1,5}[ ./-]?)\d{2,8}(?:[ .-]\d{2,8}){0,3})\b", r"\d"),
+        *(("telephone", rf"({_DIALLED}(?:[ .-]\d{{2,8}}){{{n}}})\b", r"\d") for n in range(4)),
+        ("payment", r"\b(?=(\d{13,19}|\d{4}(?:[ .-]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})\b)", r"\d"),
         ("ssn", r"\b(\d{3}[ -]?\d{2}[ -]?\d{4})\b", r"\d"),
-        ("iban", r"\b([A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d[A-Z0-9]{0,2})?)\b", r"\d"),
+        ("iban", rf"\b({_ACCOUNT})\b", r"\d"),
+        ("iban", rf"\b({_ACCOUNT} ?\d[A-Z0-9]{{0,2}})\b", r"\d"),
         ("device", r"(?i)\b([0-9a-f]{1,4}(?:(?:::?|-)[0-9a-f]{1,4}){2,7})\b", r"[\d:]"),
         ("birthdate", r"\b(\d{4}-\d\d-\d\d|\d\d?[./-]\d\d?[./-]\d{4})\b", r"\d"),
         ("secret", r"(?<![\w+/-])((?=[A-Za-z_+/-]*+\d)[\w+/-]{20,}={0,2})", r"\d"),
+        ("secret", r"(?<![\w!])(?=[A-Za-z!]*+\d)(?=[\d!]*+[A-Za-z])([\w!]{6,19}+)\b", r"\d"),
         ("secret", r"""[:=] ?["']?([^\s"']{6,}+)""", r"[:=]"),
     )
 ]
 
+_CLUES = {clue for _, _, clue in _GENERATORS}
+
 LEARNED_KINDS = tuple(dict.fromkeys(kind for kind, _, _ in _GENERATORS))
 
 # Words that announce each kind, and words that announce a harmless number, in four languages.
 CUES = {
     "mailbox": "email mail contact write kontakt courriel correo",
     "telephone": "phone tel call mobile cell fax telefon handy téléphone portable teléfono móvil",
+    "payment": "card visa mastercard amex karte kreditkarte carte tarjeta",
     "ssn": "ssn social security taxpayer",
     "iban": "iban account bank konto compte cuenta",
     "device": "ip ipv6 mac host client address",
@@ -60,13 +69,15 @@ _CUE_WORDS = {kind: frozenset(words.split()) for kind, words in CUES.items()}
 _HARMLESS_WORDS = frozenset(HARMLESS_CUES.split())
 _CONTEXT = 48
 _WORD = re.compile(r"[^\W_]+")
+_NEIGHBOUR = re.compile(r" ?([0-9.+-]*)")
 _COUNTED = " -./:(@_"
 
 
 def candidates(text: str) -> Iterator[tuple[str, int, int]]:
     """The kind, start and end of every span that a generator proposes."""
+    held = {clue for clue in _CLUES if clue.search(text)}
     for kind, pattern, clue in _GENERATORS:
-        if clue.search(text):
+        if clue in held:
             for match in pattern.finditer(text):
                 if kind != "telephone" or len(digits_of(match[1])) >= 7:
                     yield kind, *match.span(1)
@@ -99,7 +110,8 @@ def _format(value: str) -> list[float]:
         sum(1 for _ in groupby(classes)) / size,
         *(counts[character] for character in _COUNTED),
         *(len(groups), groups[0], groups[-1], min(groups), max(groups)),
-        value[0] == "0",
+        *(value[0] == first for first in "0+"),
+        is_card(value),
         value.lower().count("dot"),
         checkable and iban_remainder(packed) == 1,
     ]
@@ -118,7 +130,8 @@ def _context(kind: str, before: str, after: str) -> list[float]:
         before.endswith(('"', "'")),
         before.endswith(tuple("-./#$€£_")),
         after[:1] in tuple("-./,:") and after[1:2].isalnum(),
-        len(digits_of(before[-3:] + after[:3])),
+        before.endswith(") "),
+        *(len(_NEIGHBOUR.match(side)[1]) for side in (before[::-1], after)),
     ]
 
 

@@ -1,8 +1,8 @@
 """Made-up sentences with known personal data, to train on where no labelled text is at hand.
 
-Each has one value: an identifier of some kind, or a decoy of a similar look. In the formats, ``#``
-is any digit, ``%`` a hexadecimal digit, ``?`` a letter or digit, ``^`` a capital or digit and ``~``
-a word.
+Each has one value, or two side by side: identifiers, or decoys of a similar look. In the formats,
+``#`` is any digit, ``%`` a hexadecimal digit, ``?`` a letter or digit, ``^`` a capital or digit and
+``~`` a word.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsweep.llm.pii_candidates import CUES, HARMLESS_CUES, iban_remainder
+from chartsweep.llm.pii_rules import is_card
 from chartsweep.llm.tasks import ship_library
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
@@ -23,7 +24,11 @@ _EXAMPLE = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
 # Formats that are personal data unless a word before them says otherwise.
 _TELLING = {
     "mailbox": ("~ at ~ dot com", "~.~ [at] ~ [dot] org", "~(at)~.net", "~## AT ~ DOT co DOT uk"),
-    "telephone": ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##"),
+    "telephone": (
+        *("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##"),
+        *("+# (###) ###-####", "+#-###-###-####", "+## ## #### ####", "+## ### #######"),
+    ),
+    "payment": ("4" + "#" * 15, "5### #### #### ####", "4###-####-####-####", "3### ###### #####"),
     "ssn": ("###-##-####",),
     "iban": ("DE" + "#" * 18, "FR" + "#" * 23, "GB^^^^" + "#" * 14, "ES" + "#" * 20),
     "device": (":".join(["%%%%"] * 8), "2001:%%%::%%%%:%%", ":".join(["%%"] * 6)),
@@ -43,6 +48,7 @@ _HARMLESS = (
     *("~", "~ ~", "~.", "~,", "~-~-~-~-20##", "~_~_~_v#_~", "https://~.com/~/~/####", "~ at ~.~"),
     *("19##-20##", "#.##.####", "# ### ###", "### ### ###.##", "1#:3#:0#", "##-##-##", "#.#######"),
     *("978-#-###-#####-#", "#" * 8, "#" * 13, "#### #### ####", "## ## ## ##", "PO##" + "#" * 12),
+    *("1##.##.#.1##", "##.1##.##.##", "#" * 16, "#### #### #### ####"),
     "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%",
 )
 
@@ -68,18 +74,27 @@ def made_up_examples(spark: SparkSession, count: int = 12_000, seed: int = 0) ->
 
 
 def _example(random: Random) -> dict:
-    kind, template, cue = _case(random)
+    text, spans = _prose(random), []
+    for place in range(random.choice([1, 1, 2])):
+        kind, template, cue = _case(random)
+        value = _value(kind, template, random)
+        cue = cue and random.choice([cue, cue, cue.title(), cue.upper(), f"{_word(random)}_{cue}"])
+        text += " " * place + (random.choice(_JOINTS).format(cue, value) if cue else value)
+        if kind:
+            start = text.rindex(value)
+            spans.append({"kind": kind, "start": start, "end": start + len(value)})
+    stop = "" if kind == "secret" else random.choice(["", "", ".", ","])
+    return {"text": text + stop + random.choice("  \n") + _prose(random), "spans": spans}
+
+
+def _value(kind: str | None, template: str, random: Random) -> str:
+    """A value of the format, with the check digits that its kind has or lacks."""
     value = _fill(template, random)
     if kind == "iban":
-        value = _with_check_digits(value, spaced=random.random() < 0.5)
-    cue = cue and random.choice([cue, cue, cue.title(), cue.upper(), f"{_word(random)}_{cue}"])
-    phrase = random.choice(_JOINTS).format(cue, value) if cue else value
-    before, after = _prose(random), random.choice([" ", " ", "\n"]) + _prose(random)
-    if kind != "secret":
-        after = random.choice(["", "", ".", ","]) + after
-    start = len(before) + phrase.rindex(value)
-    spans = [{"kind": kind, "start": start, "end": start + len(value)}] if kind else []
-    return {"text": before + phrase + after, "spans": spans}
+        return _with_check_digits(value, spaced=random.random() < 0.5)
+    while is_card(value) != (kind == "payment"):
+        value = _fill(template, random)
+    return value
 
 
 def _case(random: Random) -> tuple[str | None, str, str]:

@@ -49,7 +49,8 @@ def _is_address(value: str) -> bool:
     return all(map(_OCTET.fullmatch, value.split(".")))
 
 
-def _is_card(value: str) -> bool:
+def is_card(value: str) -> bool:
+    """Whether the digits of ``value`` are as many as a card's and pass the Luhn check."""
     digits = digits_of(value)
     weighted = (int(digit) << place % 2 for place, digit in enumerate(reversed(digits)))
     return 13 <= len(digits) <= 19 and sum(sum(divmod(each, 10)) for each in weighted) % 10 == 0
@@ -61,6 +62,6 @@ def _is_phone(value: str) -> bool:
 
 _CHECKED: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
     "ip": (_IP, _is_address),
-    "card": (_CARD, _is_card),
+    "card": (_CARD, is_card),
     "phone": (_PHONE, _is_phone),
 }

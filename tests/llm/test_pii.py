@@ -60,7 +60,12 @@ def test_base_spans_equal_a_plain_search():
 def test_held_out_examples_are_judged_well_and_with_honest_probabilities(spark, model):
     examples = made_up_examples(spark, 3000, seed=99).collect()
     found = model.spans(pa.array([row.text for row in examples]))
-    truth = {(at, *span) for at, row in enumerate(examples) for span in row.spans}
+    truth = {
+        (at, *span)
+        for at, row in enumerate(examples)
+        for span in row.spans
+        if not any(low <= span.start and span.end <= high for _, low, high in base_spans(row.text))
+    }
     chances = {
         (at, kind, start, end): chance
         for at, spans in enumerate(found)
@@ -93,11 +98,26 @@ def test_context_decides_between_equal_formats(model, text, expected):
     assert [kind for kind, *_ in spans] == ([expected] if expected else [])
 
 
+def test_numbers_that_hide_each_other_from_the_rules_are_found(model):
+    text = "Noted down +1 (202) 555-0143 4111111111111111 and left."
+    assert not list(base_spans(text))
+    (spans,) = model.spans(pa.array([text]))
+    found = [(kind, text[start:end]) for kind, start, end, _ in spans]
+    assert found == [("telephone", "+1 (202) 555-0143"), ("payment", "4111111111111111")]
+
+
 def test_prose_is_left_alone(model, data_dir):
     texts = [text for _, text in sample_rows(data_dir, "sf0.01")]
     for text, spans in zip(texts, model.spans(pa.array(texts))):
-        assert [span[:3] for span in spans if span[0] != "secret"] == list(plain_search(text))
-        assert sum(span[0] == "secret" for span in spans) == text.lower().count('token = "')
+        base = list(plain_search(text))
+        tokens = re.finditer(r'(?i)token = "(\w+)"', text)
+        hidden_cards = [
+            ("payment", *card.span())
+            for card in re.finditer(r"[0-9]{16}", text)
+            if not any(start <= card.start() and card.end() <= end for _, start, end in base)
+        ]
+        secrets = [("secret", *token.span(1)) for token in tokens]
+        assert [span[:3] for span in spans] == base + hidden_cards + secrets
 
 
 def test_long_runs_take_linear_time(model):
