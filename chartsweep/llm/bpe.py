@@ -10,8 +10,6 @@ Both directions are a single pass over the table, without a shuffle.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -19,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartsweep.llm.tasks import offsets_of, over_texts, ship_library, struct_of
+from chartsweep.llm.tasks import offsets_of, over_texts, resident, ship_library, struct_of
 from chartsweep.llm.vocabulary import TextEncoder, Vocabulary, byte_alphabet, share_tokenizer
 from chartsweep.llm.words import ID_LISTS
 
@@ -36,8 +34,8 @@ def encode_documents(documents: DataFrame, tokenizer: str, decode: bool = False)
     definition = share_tokenizer(documents.sparkSession, tokenizer)
 
     def compute(texts: pa.StringArray) -> pa.StructArray:
-        ids = _encoder(definition.value).encode(texts)
-        decoded = {"decoded": _decoder(definition.value).decode(ids)} if decode else {}
+        ids = resident(_encoder, definition.value).encode(texts)
+        decoded = {"decoded": resident(_decoder, definition.value).decode(ids)} if decode else {}
         return struct_of(ids=ids, **decoded)
 
     fields = "ids array<int>, decoded string" if decode else "ids array<int>"
@@ -52,7 +50,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """
     definition = share_tokenizer(encoded.sparkSession, tokenizer)
     ship_library(encoded.sparkSession)
-    decode = F.arrow_udf(lambda ids: _decoder(definition.value).decode(ids), "string")
+    decode = F.arrow_udf(lambda ids: resident(_decoder, definition.value).decode(ids), "string")
     return encoded.select("doc_id", decode("ids").alias("text"))
 
 
@@ -167,12 +165,10 @@ class OffsetTable:
         return pa.array([content.decode(errors="replace") for content in joined], pa.string())
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str) -> TextEncoder:
     vocabulary = Vocabulary(definition)
     return TextEncoder(vocabulary, Backtracker(vocabulary.symbols, vocabulary.merges).encode_all)
 
 
-@lru_cache(maxsize=1)
 def _decoder(definition: str) -> OffsetTable:
     return OffsetTable(Vocabulary(definition))

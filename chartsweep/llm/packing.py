@@ -8,7 +8,6 @@ draws batches of equal shape (Pouransari et al., "Dataset Decomposition", 2024).
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chartsweep.llm.tasks import offsets_of, over_texts, struct_of
+from chartsweep.llm.tasks import offsets_of, over_texts, resident, struct_of
 from chartsweep.llm.vocabulary import share_tokenizer
 from chartsweep.llm.words import ID_LISTS, Memo, split_words
 from chartsweep.operators.ordering import rank_rows
@@ -49,7 +48,7 @@ def decompose(
     definition = share_tokenizer(documents.sparkSession, tokenizer)
 
     def cut(texts: pa.StringArray) -> pa.ListArray:
-        ids = _memo(definition.value).encode_lists(split_words(texts))
+        ids = resident(_memo, definition.value).encode_lists(split_words(texts))
         return _binary_pieces(ids, max_length, end_id)
 
     return documents.select("doc_id", F.inline(over_texts(documents.sparkSession, cut, _PIECES)))
@@ -93,7 +92,6 @@ def _binary_pieces(lists: pa.ListArray, max_length: int, end_id: int) -> pa.List
     return pa.ListArray.from_arrays(offsets_of(per_document), pieces)
 
 
-@lru_cache(maxsize=1)
 def _memo(definition: str) -> Memo:
     # A task has one core; the library would start a thread for each of the machine's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

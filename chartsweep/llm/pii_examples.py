@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chartsweep.llm.pii_candidates import CUES, HARMLESS_CUES, iban_remainder
 from chartsweep.llm.pii_rules import is_card
 from chartsweep.llm.tasks import ship_library
+from chartsweep.sources.scratch import pin
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _EXAMPLE = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)})
@@ -70,7 +71,8 @@ def made_up_examples(spark: SparkSession, count: int = 12_000, seed: int = 0) ->
 
     returns = "text string, spans array<struct<kind: string, start: int, end: int>>"
     example = F.arrow_udf(invent, returns)("id").alias("example")
-    return spark.range(count).select(example).select("example.*")
+    # Written out, or a task that goes on in Python would start further workers, which never end.
+    return pin(spark.range(count).select(example).select("example.*"))
 
 
 def _example(random: Random) -> dict:

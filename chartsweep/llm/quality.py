@@ -26,6 +26,10 @@ from chartsweep.llm.text_features import FEATURE_BITS, FEATURES, MEASURES, Words
 SAMPLE_SIZE = 20_000
 THRESHOLD = 0.5
 
+# Features take some fifty times the memory of their text while they are being counted.
+_SLICE_BYTES = 1 << 20
+
+_DESCRIPTION = f"measures struct<{MEASURES}>, features {FEATURES}"
 _BIAS = 2**FEATURE_BITS
 _PART_SIZE = 1_000
 _STEPS, _STEP_SIZE, _MOMENTUM, _RIDGE = 120, 1.0, 0.93, 1e-5
@@ -47,7 +51,7 @@ class QualityModel:
             chances = logistic(_SparseRows(features).times(weights.value))
             return pa.array(chances * (features.value_lengths().to_numpy() > 0))
 
-        return over_texts(spark, compute, "double")
+        return over_texts(spark, compute, "double", _SLICE_BYTES)
 
 
 def fit_quality_model(
@@ -59,11 +63,11 @@ def fit_quality_model(
     a repeated row is in it once. Without any words to learn from, every text with words gets 0.5.
     """
     spark = documents.sparkSession
-    measures = over_texts(spark, lambda texts: Words(texts).measures(), MEASURES)
+    measures = over_texts(spark, lambda texts: Words(texts).measures(), MEASURES, _SLICE_BYTES)
     measured = documents.select(measures.alias("measures")).select("measures.*")
     labels = LabelModel.fit(measured, labellers)
     total, draw = labels.documents, F.xxhash64("doc_id", "text")
-    described = over_texts(spark, _describe, f"measures struct<{MEASURES}>, features {FEATURES}")
+    described = over_texts(spark, _describe, _DESCRIPTION, _SLICE_BYTES)
     parts = max(1, ceil(min(total, sample_size) / _PART_SIZE))
     examples = (
         documents.where(F.pmod(draw, F.lit(max(total, 1))) < sample_size)

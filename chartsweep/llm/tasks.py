@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from contextvars import Context
+from functools import lru_cache
 from io import BytesIO
 from itertools import pairwise
 from pathlib import Path
@@ -45,14 +47,19 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def over_texts(
-    spark: SparkSession, compute: Callable[[pa.StringArray], pa.Array], returns: str
+    spark: SparkSession,
+    compute: Callable[[pa.StringArray], pa.Array],
+    returns: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column that ``compute`` makes from slices of ``text``, in which it meets no null."""
     ship_library(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _make_room_for(returns)
         for batch in batches:
-            yield from map(compute, _slices(batch))
+            yield from map(compute, _slices(batch, slice_bytes))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)(F.make_valid_utf8(text_or_empty()))
 
@@ -70,8 +77,21 @@ def per_group(
     return groups.applyInArrow(lambda group: compute(group), returns)
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.StringArray]:
-    numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
+@lru_cache(maxsize=2)
+def resident[Built](build: Callable[[str], Built], definition: str) -> Built:
+    """What ``build`` makes of ``definition``, kept in a worker from one task to the next."""
+    return build(definition)
+
+
+@lru_cache(maxsize=1)
+def _make_room_for(returns: str) -> None:
+    """Drop what a worker keeps, each time it turns to computing a column of another type."""
+    resident.cache_clear()
+    gc.collect()
+
+
+def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.StringArray]:
+    numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // slice_bytes
     starts = np.flatnonzero(np.diff(numbers, prepend=-1))
     for start, end in pairwise([*starts, len(texts)]):
         yield texts[start:end].cast(pa.string())

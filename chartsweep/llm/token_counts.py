@@ -9,7 +9,6 @@ once and not shuffled.
 
 from __future__ import annotations
 
-from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartsweep.llm.documents import text_or_empty
-from chartsweep.llm.tasks import offsets_of, over_texts
+from chartsweep.llm.tasks import offsets_of, over_texts, resident
 from chartsweep.llm.vocabulary import TextEncoder, Vocabulary, share_tokenizer
 
 _STALE = -1
@@ -38,7 +37,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, limit: int = 2048) -> Dat
     definition = share_tokenizer(documents.sparkSession, tokenizer)
 
     def count(texts: pa.StringArray) -> pa.Array:
-        return _encoder(definition.value).encode(texts).value_lengths().cast(pa.int64())
+        return resident(_encoder, definition.value).encode(texts).value_lengths().cast(pa.int64())
 
     return documents.select(
         "doc_id",
@@ -124,7 +123,6 @@ def _without_overlaps(places: np.ndarray) -> np.ndarray:
     return places[(places - run_starts) % 2 == 0]
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str) -> TextEncoder:
     vocabulary = Vocabulary(definition)
     merger = ArrayMerger(vocabulary.symbols, vocabulary.merges)
