@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chartsweep.llm.documents import keep_winners, row_key, text_or_empty
 from chartsweep.llm.screen import Screen
-from chartsweep.operators.joins import keep_matching, look_up
+from chartsweep.operators.joins import look_up
 from chartsweep.sources.scratch import pin, pin_result
 
 PREFIX_BYTES = 64
@@ -68,8 +68,9 @@ def drop_exact_duplicates(documents: DataFrame, prefix_bytes: int = PREFIX_BYTES
 
 
 def _with_company(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows that agree with at least one other in ``columns``."""
-    return keep_matching(rows, rows.groupBy(*columns).count().where("count > 1").drop("count"))
+    """The rows that may agree with another in ``columns``. Only their counts are shuffled."""
+    shared, key = rows.groupBy(*columns).count().where("count > 1"), F.struct(*columns)
+    return Screen(shared, key).hits(rows, key)
 
 
 def _compare_in_full(documents: DataFrame, report: Column) -> DataFrame:
