@@ -2,7 +2,9 @@
 
 Each pass sorts the vectors of a label by a string of random-hyperplane bits and compares every
 vector with a window of its successors. Pairs are verified by their exact cosine, and those of all
-passes are united. Three things keep crowds of similar vectors from losing links or piling up:
+passes are united. What travels through the passes is a 16-byte sketch; a vector itself is fetched
+only where a neighbour's sketch is close. Three things keep crowds of similar vectors from losing
+links or piling up:
 
 * Identical vectors are merged first and carry their number as a weight.
 * Where more vectors share a prefix than a window holds, the rest of that run is compared too, in
@@ -67,10 +69,8 @@ def similar_vectors(
         passes = Passes.reaching(recall, threshold, largest, window, seed)
         nodes = pin(_place(nodes, passes, _pivots(nodes, passes, window)))
         tiles = _tiles(_partner_ranges(nodes, passes, window), block)
-        filled = look_up(tiles, nodes.select("node", "vector", "weight"), "node", how="inner")
-        found = "node binary, other binary, links long, stray boolean"
-        links = per_group(filled, ["pass", "group", "tile"], passes.compare, found)
-        return _report(rows, nodes, pin(links.unionByName(_links_in_balls(nodes))))
+        links = _links_in_tiles(tiles, nodes, passes).unionByName(_links_in_balls(nodes))
+        return _report(rows, nodes, pin(links))
 
     return pin_result(spark, build)
 
@@ -98,7 +98,7 @@ def _merge_copies(rows: DataFrame) -> DataFrame:
 def _place(nodes: DataFrame, passes: Passes, pivots: list[tuple[str, list[float]]]) -> DataFrame:
     place = F.arrow_udf(
         lambda groups, vectors: passes.place(groups, vectors, pivots),
-        "signatures array<long>, ball int",
+        "signatures array<long>, sketch binary, ball int",
     )
     return nodes.withColumn("place", place("group", "vector")).select(*nodes.columns, "place.*")
 
@@ -119,10 +119,10 @@ def _pivots(nodes: DataFrame, passes: Passes, window: int) -> list[tuple[str, li
 def _partner_ranges(nodes: DataFrame, passes: Passes, window: int) -> DataFrame:
     """Per pass and node, its ``rank`` and the ranks of its partners before and after it.
 
-    Only signatures are sorted. Within a run the members of a ball stand together.
+    Within a run the members of a ball stand together.
     """
     entries = nodes.select(
-        "node", "group", "ball", F.posexplode("signatures").alias("pass", "signature")
+        "node", "group", "ball", "sketch", F.posexplode("signatures").alias("pass", "signature")
     ).withColumn("prefix", F.shiftright("signature", SIGNATURE_BITS - passes.prefix_bits))
     ranked = rank_rows(entries, [*_RUN, "ball", "signature", "node"])
     run = Window.partitionBy(*_RUN)
@@ -135,7 +135,7 @@ def _partner_ranges(nodes: DataFrame, passes: Passes, window: int) -> DataFrame:
     )
     in_ball = f"ball != {NO_BALL} AND ball_first IS NOT NULL"
     return look_up(ranked, pin(stretches), *_RUN, "ball").selectExpr(
-        *("pass", "group", "node", "ball", "rank"),
+        *("pass", "group", "node", "sketch", "ball", "rank"),
         f"greatest(0, least(rank - {window}, run_first)) AS previous_first",
         f"if({in_ball}, ball_first, rank) - 1 AS previous_last",
         f"if({in_ball}, ball_last, rank) + 1 AS next_first",
@@ -144,7 +144,7 @@ def _partner_ranges(nodes: DataFrame, passes: Passes, window: int) -> DataFrame:
 
 
 def _tiles(ranges: DataFrame, block: int) -> DataFrame:
-    """Each node in every ``tile``, or pair of blocks of ranks, in which it has a partner."""
+    """Each node in every tile, or pair of blocks of ranks, in which it has a partner."""
 
     def blocks(side: str) -> str:
         spanned = f"sequence({side}_first div {block}, {side}_last div {block})"
@@ -152,13 +152,22 @@ def _tiles(ranges: DataFrame, block: int) -> DataFrame:
 
     partners = f"explode(array_union({blocks('previous')}, {blocks('next')})) AS partner"
     return ranges.selectExpr("*", f"rank div {block} AS own", partners).selectExpr(
-        *("pass", "group", "node", "ball", "rank", "next_first", "next_last"),
-        "sort_array(array(own, partner)) AS tile",
+        *("pass", "group", "node", "sketch", "ball", "rank", "next_first", "next_last"),
+        "least(own, partner) AS first_block",
+        "greatest(own, partner) AS second_block",
         "own <= partner AS asks",
         "own >= partner AS answers",
     )
 
 
+def _links_in_tiles(tiles: DataFrame, nodes: DataFrame, passes: Passes) -> DataFrame:
+    tile = ["pass", "group", "first_block", "second_block"]
+    wanted = per_group(tiles, tile, passes.shortlist, tiles.schema.simpleString()).drop("sketch")
+    filled = look_up(wanted, nodes.select("node", "vector", "weight"), "node", how="inner")
+    links = "node binary, other binary, links long, stray boolean"
+    return per_group(filled, tile, passes.compare, links)
+
+
 def _links_in_balls(nodes: DataFrame) -> DataFrame:
     members = nodes.where(F.col("ball") != NO_BALL).select("node", "ball", "weight")
     balls = members.groupBy("ball").agg(F.min("node").alias("other"), F.sum("weight").alias("rows"))

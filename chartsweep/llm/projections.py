@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -15,6 +15,7 @@ from chartsweep.llm.forest import Forest
 from chartsweep.llm.tasks import offsets_of, struct_of
 
 SIGNATURE_BITS = 48
+SKETCH_BITS = 128
 NO_BALL = -1
 
 # Vectors that are projected, or compared with their partners, in one matrix product.
@@ -23,49 +24,62 @@ _STRIP = 256
 
 @dataclass(frozen=True)
 class Passes:
-    """Sorted passes in which vectors that share the first ``prefix_bits`` are sure to meet."""
+    """Sorted passes in which vectors that share the first ``prefix_bits`` are sure to meet.
+
+    Two that meet are compared if their sketches differ in at most ``sketch_distance`` bits.
+    """
 
     threshold: float
     count: int
     prefix_bits: int
+    sketch_distance: int
     seed: int
 
     @classmethod
     def reaching(cls, recall: float, threshold: float, size: int, window: int, seed: int) -> Passes:
         """Passes that find a pair right at ``threshold`` with the chance ``recall``.
 
-        Among ``size`` vectors a prefix is shared by about one window. One hyperplane leaves two
-        vectors on the same side with the chance 1 - angle / pi.
+        Among ``size`` vectors a prefix is shared by about one window. A hyperplane parts two
+        vectors with the chance angle / pi. A tenth of the permitted misses goes to the sketches.
         """
+        parted, permitted = math.acos(threshold) / math.pi, 1 - recall
         prefix_bits = math.ceil(math.log2(max(1, size / window)))
-        missed = 1 - (1 - math.acos(threshold) / math.pi) ** prefix_bits
-        count = math.ceil(math.log(1 - recall) / math.log(missed)) if missed else 1
-        return cls(threshold, count, prefix_bits, seed)
-
-    def signatures(self, units: np.ndarray) -> np.ndarray:
-        """For each vector and pass, the sides of its hyperplanes as the bits of one number.
+        missed = 1 - (1 - parted) ** prefix_bits
+        count = math.ceil(math.log(0.9 * permitted) / math.log(missed)) if missed else 1
+        chances = [
+            math.comb(SKETCH_BITS, bits) * parted**bits * (1 - parted) ** (SKETCH_BITS - bits)
+            for bits in range(SKETCH_BITS, 0, -1)
+        ]
+        sketch_distance = int(np.sum(np.cumsum(chances) > 0.1 * permitted))
+        return cls(threshold, count, prefix_bits, sketch_distance, seed)
+
+    def project(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sides of hyperplanes that vectors lie on: one signature per pass, and a sketch.
 
         Both factors are rounded to whole numbers, so the products are exact and every machine
         gets the same signs.
         """
-        planes = _hyperplanes(self.seed, units.shape[1], self.count)
-        sides = (np.rint(units * 2**24) @ planes > 0).reshape(-1, self.count, SIGNATURE_BITS)
-        return sides @ (1 << np.arange(SIGNATURE_BITS)[::-1])
+        planes = _hyperplanes(self.seed, units.shape[1], SKETCH_BITS + self.count * SIGNATURE_BITS)
+        sketches, sides = np.hsplit(np.rint(units * 2**24) @ planes > 0, [SKETCH_BITS])
+        place_values = 1 << np.arange(SIGNATURE_BITS)[::-1]
+        signatures = sides.reshape(-1, self.count, SIGNATURE_BITS) @ place_values
+        return signatures, np.packbits(sketches, axis=1)
 
     def place(
         self, groups: pa.Array, vectors: pa.ListArray, pivots: Sequence[tuple[str, list[float]]]
     ) -> pa.StructArray:
-        """Each vector's ``signatures``, and as its ``ball`` the first pivot that is very near it.
+        """Each vector's ``signatures`` and ``sketch``, and as ``ball`` the first pivot very near.
 
         Very near is within half the threshold's angle, so any two members of a ball are linked.
         """
         signatures = np.zeros((len(vectors), self.count), np.int64)
+        sketches = np.zeros((len(vectors), SKETCH_BITS // 8), np.uint8)
         balls = np.full(len(vectors), NO_BALL, np.int32)
         sizes = vectors.value_lengths().to_numpy()
         for size in np.unique(sizes):
             alike = np.flatnonzero(sizes == size)
             for rows in np.split(alike, range(_STRIP, len(alike), _STRIP)):
-                signatures[rows] = self.signatures(unit_rows(vectors.take(rows)))
+                signatures[rows], sketches[rows] = self.project(unit_rows(vectors.take(rows)))
         inside = math.cos(math.acos(self.threshold) / 2) + 1e-9
         for group in {group for group, _ in pivots} & set(groups.unique().to_pylist()):
             rows = np.flatnonzero(pc.equal(groups, group))
@@ -75,7 +89,23 @@ class Passes:
             balls[rows] = np.where(near.any(axis=1), numbers[near.argmax(axis=1)], NO_BALL)
         bounds = offsets_of(np.full(len(vectors), self.count))
         lists = pa.ListArray.from_arrays(bounds, signatures.ravel())
-        return struct_of(signatures=lists, ball=balls)
+        sketch = pa.array(map(bytes, sketches), pa.binary())
+        return struct_of(signatures=lists, sketch=sketch, ball=balls)
+
+    def shortlist(self, tile: pa.Table) -> pa.Table:
+        """The rows of a tile whose sketch is close to a partner's; only they need their vectors."""
+        tile = tile.sort_by("rank")
+        words = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint64)
+        words = words.reshape(len(tile), -1).T
+
+        def close(rows: np.ndarray, others: slice) -> np.ndarray:
+            distances = sum(np.bitwise_count(word[rows, None] ^ word[others]) for word in words)
+            return distances <= self.sketch_distance
+
+        wanted = np.zeros(len(tile), bool)
+        for one, other in _similar_partners(tile, close):
+            wanted[one] = wanted[other] = True
+        return tile.filter(wanted)
 
     def compare(self, tile: pa.Table) -> pa.Table:
         """The links of a tile, as rows of ``node``, a connected ``other`` and a count of ``links``.
@@ -88,10 +118,14 @@ class Passes:
         units, weights = unit_rows(tile["vector"].chunk(0)), tile["weight"].to_numpy()
         links, forest, strays = np.zeros(len(tile), np.int64), Forest(len(tile)), []
         prefixes = np.full((len(tile), self.count), -1)
-        for one, other in self._verified_pairs(tile, units):
+
+        def close(rows: np.ndarray, others: slice) -> np.ndarray:
+            return units[rows] @ units[others].T >= self.threshold
+
+        for one, other in _similar_partners(tile, close):
             new = np.flatnonzero(np.bincount(np.concatenate([one, other])))
             new = new[prefixes[new, 0] < 0]
-            prefixes[new] = self.signatures(units[new]) >> SIGNATURE_BITS - self.prefix_bits
+            prefixes[new] = self.project(units[new])[0] >> SIGNATURE_BITS - self.prefix_bits
             first_pass = np.full(len(one), self.count)
             for number in reversed(range(self.count)):
                 first_pass[prefixes[one, number] == prefixes[other, number]] = number
@@ -106,25 +140,26 @@ class Passes:
         ends = {"node": tile["node"].take(near), "other": tile["node"].take(far)}
         return pa.table({**ends, "links": counts, "stray": np.arange(len(near)) >= len(linked)})
 
-    def _verified_pairs(
-        self, tile: pa.Table, units: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The places of the similar pairs: each asking row against its range of later ranks."""
-        rank, first, last, ball = (
-            tile[name].to_numpy() for name in ("rank", "next_first", "next_last", "ball")
-        )
-        asking = np.flatnonzero(tile["asks"].to_numpy())
-        earliest = np.argmax(np.append(tile["answers"].to_numpy(), True))
-        for start in range(0, len(asking), _STRIP):
-            rows = asking[start : start + _STRIP]
-            low = max(earliest, rank.searchsorted(first[rows].min()))
-            high = rank.searchsorted(last[rows].max(), side="right")
-            one, other = np.nonzero(units[rows] @ units[low:high].T >= self.threshold)
-            one, other = rows[one], other + low
-            in_range = (first[one] <= rank[other]) & (rank[other] <= last[one])
-            wanted = in_range & ((ball[one] == NO_BALL) | (ball[one] != ball[other]))
-            if wanted.any():
-                yield one[wanted], other[wanted]
+
+def _similar_partners(
+    tile: pa.Table, close: Callable[[np.ndarray, slice], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of the pairs that are ``close``: each asking row against its later partners."""
+    rank, first, last, ball = (
+        tile[name].to_numpy() for name in ("rank", "next_first", "next_last", "ball")
+    )
+    asking = np.flatnonzero(tile["asks"].to_numpy())
+    earliest = np.argmax(np.append(tile["answers"].to_numpy(), True))
+    for start in range(0, len(asking), _STRIP):
+        rows = asking[start : start + _STRIP]
+        low = max(earliest, rank.searchsorted(first[rows].min()))
+        high = rank.searchsorted(last[rows].max(), side="right")
+        one, other = np.nonzero(close(rows, slice(low, high)))
+        one, other = rows[one], other + low
+        in_range = (first[one] <= rank[other]) & (rank[other] <= last[one])
+        wanted = in_range & ((ball[one] == NO_BALL) | (ball[one] != ball[other]))
+        if wanted.any():
+            yield one[wanted], other[wanted]
 
 
 def unit_rows(vectors: pa.ListArray) -> np.ndarray:
@@ -135,6 +170,6 @@ def unit_rows(vectors: pa.ListArray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _hyperplanes(seed: int, size: int, passes: int) -> np.ndarray:
-    normals = np.random.default_rng([seed, size]).standard_normal((passes * SIGNATURE_BITS, size))
+def _hyperplanes(seed: int, size: int, count: int) -> np.ndarray:
+    normals = np.random.default_rng([seed, size]).standard_normal((count, size))
     return np.rint(normals.T * 2**10)
