@@ -114,7 +114,8 @@ def test_prose_is_left_alone(model, data_dir):
         hidden_cards = [
             ("payment", *card.span())
             for card in re.finditer(r"[0-9]{16}", text)
-            if not any(start <= card.start() and card.end() <= end for _, start, end in base)
+            if luhn(card[0])
+            and not any(start <= card.start() and card.end() <= end for _, start, end in base)
         ]
         secrets = [("secret", *token.span(1)) for token in tokens]
         assert [span[:3] for span in spans] == base + hidden_cards + secrets
