@@ -8,7 +8,7 @@ thing collected is one row per slice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,11 +22,18 @@ _SLICE = "_slice"
 _ROW_IN_SLICE = f"monotonically_increasing_id() & {2**33 - 1}"
 
 
-def rank_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``rank``, the number of rows that come earlier in ``order``, which must be unique."""
+def rank_rows(
+    rows: DataFrame, order: Sequence[str], sift: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Add ``rank``, the number of rows that come earlier in ``order``, which must be unique.
+
+    ``sift`` sees the sorted partitions before they are stored, and may leave out any row but the
+    last of each. The rows that it passes on keep their rank among all rows.
+    """
     in_order = _sliced(rows, order).sortWithinPartitions(*order)
-    sliced = pin(in_order.selectExpr("*", f"{_ROW_IN_SLICE} AS rank"))
-    (sizes,) = _per_slice(sliced, ["count(*)"])
+    numbered = in_order.selectExpr("*", f"{_ROW_IN_SLICE} AS rank")
+    sliced = pin(sift(numbered) if sift else numbered)
+    (sizes,) = _per_slice(sliced, ["max(rank) + 1"])
     return sliced.withColumn("rank", F.col("rank") + _sum_of_earlier(sizes)).drop(_SLICE)
 
 

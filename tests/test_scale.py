@@ -12,6 +12,7 @@ from chartsweep.codes.claims import validate_codes_asof
 from chartsweep.operators import deletes, paths, ranges
 from chartsweep.operators.joins import key_set
 from chartsweep.operators.keys import select_key_range
+from chartsweep.operators.ordering import rank_rows
 from chartsweep.operators.updates import stamp_deleted
 from chartsweep.queries.catalog import QUERIES
 from chartsweep.queries.code_sets import active_codes
@@ -63,6 +64,15 @@ def test_a_hot_key_is_split_among_tasks(spark, lopsided, case):
     assert "SortMergeJoin(skew=true)" in plan_of(digest)
 
 
+def test_sifted_rows_keep_their_rank_among_all_rows(spark):
+    def last_rows(rows):
+        return rows.mapInArrow(lambda batches: (batch[-1:] for batch in batches), rows.schema)
+
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = rank_rows(spark.range(999, -1, -1), ["id"], last_rows).collect()
+    assert 1 < len(ranked) <= 8 and all(row["rank"] == row["id"] for row in ranked)
+
+
 def test_ranges_that_all_overlap_are_never_paired_with_their_points(spark):
     """Pairing them up would make ten thousand million rows."""
     points = spark.range(1_000_000).selectExpr("id AS point", "1 AS n")
