@@ -2,9 +2,9 @@
 
 Each pass sorts the vectors of a label by a string of random-hyperplane bits and compares every
 vector with a window of its successors. Pairs are verified by their exact cosine, and those of all
-passes are united. What travels through the passes is a 16-byte sketch; a vector itself is fetched
-only where a neighbour's sketch is close. Three things keep crowds of similar vectors from losing
-links or piling up:
+passes are united. What is sorted is a 16-byte sketch. It goes no further than the sorting task
+unless a neighbour's sketch is close, and only then is the vector itself fetched. Three things keep
+crowds of similar vectors from losing links or piling up:
 
 * Identical vectors are merged first and carry their number as a weight.
 * Where more vectors share a prefix than a window holds, the rest of that run is compared too, in
@@ -20,7 +20,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartsweep.llm.projections import NO_BALL, SIGNATURE_BITS, Passes
+from chartsweep.llm.projections import NO_BALL, RUN, SIGNATURE_BITS, Passes
+from chartsweep.llm.screen import Screen
 from chartsweep.llm.tasks import per_group, ship_library
 from chartsweep.operators.graph import connected_components
 from chartsweep.operators.joins import look_up, union_all
@@ -30,8 +31,6 @@ from chartsweep.sources.scratch import pin, pin_result
 # The most balls, whose pivots every task gets. Smaller crowds are left to the tiles.
 MAX_BALLS = 256
 
-_RUN = ("pass", "group", "prefix")
-
 
 def similar_vectors(
     embeddings: DataFrame,
@@ -59,17 +58,18 @@ def similar_vectors(
     spark = embeddings.sparkSession
     ship_library(spark)
     group = F.concat_ws(":", F.size("embedding"), F.col("label").cast("string"))
-    node = F.when(_comparable(), _digest(group, F.col("embedding")))
-    rows = embeddings.select("vec_id", group, "embedding", node)
-    rows = rows.toDF("vec_id", "group", "vector", "node")
+    digest = F.when(_comparable(), _digest(group, F.col("embedding")))
+    rows = embeddings.select("vec_id", group, "embedding", digest)
+    rows = rows.toDF("vec_id", "group", "vector", "digest")
 
     def build() -> DataFrame:
         nodes = pin(_merge_copies(rows))
         largest = nodes.groupBy("group").count().agg(F.max("count")).first()[0] or 0
         passes = Passes.reaching(recall, threshold, largest, window, seed)
-        nodes = pin(_place(nodes, passes, _pivots(nodes, passes, window)))
-        tiles = _tiles(_partner_ranges(nodes, passes, window), block)
-        links = _links_in_tiles(tiles, nodes, passes).unionByName(_links_in_balls(nodes))
+        places = pin(_place(nodes, passes, _pivots(nodes, passes, window)).drop("vector", "digest"))
+        ranked = _sorted_passes(places, passes, window, block)
+        tiles = _tiles(_partner_ranges(ranked, window), block)
+        links = _links_in_tiles(tiles, nodes, passes).unionByName(_links_in_balls(places))
         return _report(rows, nodes, pin(links))
 
     return pin_result(spark, build)
@@ -87,11 +87,13 @@ def _digest(*values: Column) -> Column:
 
 
 def _merge_copies(rows: DataFrame) -> DataFrame:
+    """One row per distinct vector. Its number ``node`` is fixed only once the rows are pinned."""
     alike = (F.any_value(name).alias(name) for name in ("group", "vector"))
     return (
-        rows.where("node IS NOT NULL")
-        .groupBy("node")
+        rows.where("digest IS NOT NULL")
+        .groupBy("digest")
         .agg(*alike, F.count("*").alias("weight"), F.min("vec_id").alias("smallest_id"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
 
 
@@ -109,32 +111,42 @@ def _pivots(nodes: DataFrame, passes: Passes, window: int) -> list[tuple[str, li
     crowds = (
         _place(nodes, replace(passes, count=1), [])
         .groupBy("group", F.shiftright(F.col("signatures")[0], unused_bits).alias("prefix"))
-        .agg(F.count("*").alias("size"), F.min_by("vector", "node").alias("pivot"))
+        .agg(F.count("*").alias("size"), F.min_by("vector", "digest").alias("pivot"))
         .where(F.col("size") > window)
     )
     largest = crowds.orderBy(F.desc("size"), "group", "prefix").limit(MAX_BALLS)
     return [(crowd["group"], crowd["pivot"]) for crowd in largest.collect()]
 
 
-def _partner_ranges(nodes: DataFrame, passes: Passes, window: int) -> DataFrame:
-    """Per pass and node, its ``rank`` and the ranks of its partners before and after it.
+def _sorted_passes(places: DataFrame, passes: Passes, window: int, block: int) -> DataFrame:
+    """Per pass, the nodes that may have a link in it, each with its ``rank`` among all nodes.
 
     Within a run the members of a ball stand together.
     """
-    entries = nodes.select(
+    entries = places.select(
         "node", "group", "ball", "sketch", F.posexplode("signatures").alias("pass", "signature")
     ).withColumn("prefix", F.shiftright("signature", SIGNATURE_BITS - passes.prefix_bits))
-    ranked = rank_rows(entries, [*_RUN, "ball", "signature", "node"])
-    run = Window.partitionBy(*_RUN)
+
+    def sift(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(
+            lambda stretches: (passes.sift(each, window, block) for each in stretches), rows.schema
+        )
+
+    return rank_rows(entries, [*RUN, "ball", "signature", "sketch", "node"], sift)
+
+
+def _partner_ranges(ranked: DataFrame, window: int) -> DataFrame:
+    """Add the ranks of each row's partners before and after it."""
+    run = Window.partitionBy(*RUN)
     stretches = (
-        ranked.groupBy(*_RUN, "ball")
+        ranked.groupBy(*RUN, "ball")
         .agg(F.min("rank").alias("ball_first"), F.max("rank").alias("ball_last"))
         .withColumn("run_first", F.min("ball_first").over(run))
         .withColumn("run_last", F.max("ball_last").over(run))
         .where(f"run_last - run_first > {window}")
     )
     in_ball = f"ball != {NO_BALL} AND ball_first IS NOT NULL"
-    return look_up(ranked, pin(stretches), *_RUN, "ball").selectExpr(
+    return look_up(ranked, pin(stretches), *RUN, "ball").selectExpr(
         *("pass", "group", "node", "sketch", "ball", "rank"),
         f"greatest(0, least(rank - {window}, run_first)) AS previous_first",
         f"if({in_ball}, ball_first, rank) - 1 AS previous_last",
@@ -162,14 +174,16 @@ def _tiles(ranges: DataFrame, block: int) -> DataFrame:
 
 def _links_in_tiles(tiles: DataFrame, nodes: DataFrame, passes: Passes) -> DataFrame:
     tile = ["pass", "group", "first_block", "second_block"]
-    wanted = per_group(tiles, tile, passes.shortlist, tiles.schema.simpleString()).drop("sketch")
-    filled = look_up(wanted, nodes.select("node", "vector", "weight"), "node", how="inner")
-    links = "node binary, other binary, links long, stray boolean"
+    listed = per_group(tiles, tile, passes.shortlist, tiles.schema.simpleString())
+    wanted, node = pin(listed.drop("sketch")), F.col("node")
+    vectors = Screen(wanted, node).hits(nodes.select("node", "vector", "weight"), node)
+    filled = look_up(wanted, vectors, "node", how="inner")
+    links = "node long, other long, links long, stray boolean"
     return per_group(filled, tile, passes.compare, links)
 
 
-def _links_in_balls(nodes: DataFrame) -> DataFrame:
-    members = nodes.where(F.col("ball") != NO_BALL).select("node", "ball", "weight")
+def _links_in_balls(places: DataFrame) -> DataFrame:
+    members = places.where(F.col("ball") != NO_BALL).select("node", "ball", "weight")
     balls = members.groupBy("ball").agg(F.min("node").alias("other"), F.sum("weight").alias("rows"))
     return members.join(F.broadcast(balls), "ball").selectExpr(
         "node", "other", "rows - weight AS links", "false AS stray"
@@ -178,7 +192,7 @@ def _links_in_balls(nodes: DataFrame) -> DataFrame:
 
 def _report(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     facts = [
-        nodes.selectExpr("node", "smallest_id", "weight - 1 AS links"),
+        nodes.selectExpr("node", "digest", "smallest_id", "weight - 1 AS links"),
         links.where("NOT stray").select("node", "links"),
         links.where("stray").distinct().select("node", "links"),
         connected_components(links.select("node", "other")).select("node", "smallest"),
@@ -187,15 +201,16 @@ def _report(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
         union_all(facts)
         .groupBy("node")
         .agg(
+            F.min("digest").alias("digest"),
             F.sum("links").alias("n_links"),
             F.min("smallest_id").alias("smallest_id"),
             F.coalesce(F.min("smallest"), "node").alias("component"),
         )
     )
     names = by_node.groupBy("component").agg(F.min("smallest_id").alias("component_id"))
-    named = look_up(by_node, names, "component").select("node", "n_links", "component_id")
+    named = look_up(by_node, names, "component").select("digest", "n_links", "component_id")
     return (
-        look_up(rows.select("vec_id", "node"), named.where("n_links > 0"), "node")
+        look_up(rows.select("vec_id", "digest"), named.where("n_links > 0"), "digest")
         .select("vec_id", F.zeroifnull("n_links"), F.coalesce("component_id", "vec_id"))
         .toDF("vec_id", "n_links", "component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))

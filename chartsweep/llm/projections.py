@@ -18,6 +18,9 @@ SIGNATURE_BITS = 48
 SKETCH_BITS = 128
 NO_BALL = -1
 
+# What the rows of one run of a sorted pass have in common.
+RUN = ("pass", "group", "prefix")
+
 # Vectors that are projected, or compared with their partners, in one matrix product.
 _STRIP = 256
 
@@ -92,9 +95,33 @@ class Passes:
         sketch = pa.array(map(bytes, sketches), pa.binary())
         return struct_of(signatures=lists, sketch=sketch, ball=balls)
 
+    def sift(self, stretch: pa.RecordBatch, window: int, longest_run: int) -> pa.RecordBatch:
+        """A stretch of the sorted passes without the rows that no partner's sketch is close to.
+
+        Rows are passed on unjudged if they may have partners beyond the stretch, or if their run
+        is too long to compare here. So it makes no difference where the stretches are cut.
+        """
+        size, place = len(stretch), np.arange(len(stretch))
+        changes = np.any([pc.not_equal(stretch[name][1:], stretch[name][:-1]) for name in RUN], 0)
+        bounds = np.flatnonzero(np.r_[True, changes, True])
+        first, end = (side.repeat(np.diff(bounds)) for side in (bounds[:-1], bounds[1:]))
+        crowded = end - first > longest_run
+        at_edge = (first == 0) | (end == size) | (place < window) | (place + window >= size)
+        tile = {
+            "rank": place,
+            "next_first": place + 1,
+            "next_last": np.maximum(place + window, np.where(crowded, place, end - 1)),
+            **{name: stretch[name] for name in ("sketch", "ball")},
+            **dict.fromkeys(("asks", "answers"), np.ones(size, bool)),
+        }
+        return stretch.filter(crowded | at_edge | self._has_close_sketch(pa.table(tile)))
+
     def shortlist(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile whose sketch is close to a partner's; only they need their vectors."""
         tile = tile.sort_by("rank")
+        return tile.filter(self._has_close_sketch(tile))
+
+    def _has_close_sketch(self, tile: pa.Table) -> np.ndarray:
         words = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint64)
         words = words.reshape(len(tile), -1).T
 
@@ -105,7 +132,7 @@ class Passes:
         wanted = np.zeros(len(tile), bool)
         for one, other in _similar_partners(tile, close):
             wanted[one] = wanted[other] = True
-        return tile.filter(wanted)
+        return wanted
 
     def compare(self, tile: pa.Table) -> pa.Table:
         """The links of a tile, as rows of ``node``, a connected ``other`` and a count of ``links``.

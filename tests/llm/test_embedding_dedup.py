@@ -72,6 +72,32 @@ def test_a_hot_crowd_is_not_compared_pair_by_pair(spark, monkeypatch):
     assert sizes[1] < 3 * sizes[0]
 
 
+def test_rows_without_a_close_neighbour_end_in_the_sorting_task(spark, monkeypatch):
+    shares, sorted_passes = [], embedding_dedup._sorted_passes
+
+    def measured(places, passes, *sizes):
+        ranked = sorted_passes(places, passes, *sizes)
+        shares.append(ranked.count() / (passes.count * places.count()))
+        return ranked
+
+    monkeypatch.setattr(embedding_dedup, "_sorted_passes", measured)
+    random = np.random.default_rng(3)
+    lonely = random.normal(size=(2000, 64))
+    vectors = np.concatenate([lonely, lonely[:60] + 0.36 * random.normal(size=(60, 64))])
+    table = table_of(spark, vectors, np.zeros(len(vectors), int))
+    # So few passes that a link lost in one of them would not be found again in another.
+    settings = {"window": 8, "recall": 0.6}
+    whole = bag(similar_vectors(table, **settings))
+    cut_often = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, cut_often):
+        assert bag(similar_vectors(table, **settings)) == whole
+    assert sum(links for _, links, *_ in whole) > 40
+    assert shares[0] < 0.1 < shares[1]
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     lonely = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(place, vector, 1) for place, vector in enumerate(lonely)]
