@@ -2,6 +2,7 @@
 
 The generators aim at recall alone: they overlap, and most of what they propose is harmless. They
 also propose the card and phone numbers that the rules miss because another number adjoins them.
+A name is proposed only after a title, a greeting or a label; bare names in prose are not.
 """
 
 from __future__ import annotations
@@ -20,8 +21,22 @@ _DOT = r"(?: ?[\[({<]dot[\])}>] ?| dot |\.)"
 _ACCOUNT = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}"
 _DIALLED = r"(?:\+\d{1,3}[ .-])?(?:\(\d{2,5}\) ?|\+?\b\d{1,5}[ ./-]?)\d{2,8}"
 
+_UPPER, _LOWER = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
+_PROPER = rf"{_UPPER}(?:'{_UPPER})?{_LOWER}{{1,30}}+(?:-?{_UPPER}{_LOWER}{{1,30}}+)?"
+_PARTICLES = "(?: (?:de|del|der|des|du|la|van|von)){0,2}"
+_FULL_NAME = rf"{_PROPER}(?:(?: {_UPPER}\.|{_PARTICLES}) {_PROPER}){{0,2}}"
+
+# What leads up to a person's name, and words for a street by where the house number stands.
+_TITLES = r"(?:Mrs?|Ms|Mx|Dr|Prof|Mme|Mlle|Sra?)\.?|Miss|Herrn?|Frau|Monsieur|Madame|Señora?|Dear"
+_NAME_LABELS = "(?i:(?:sur|vor|nach)?name|nom|nombre|patient|signed by)(?: is| ist| est| es)?"
+_STREETS_LAST = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Court|Place|Terrace|Way"
+_STREETS_AFTER_NUMBER = "rue|avenue|boulevard|place|chemin|allée"
+_STREETS_FIRST = "Calle|Avenida|Plaza|Paseo"
+_STREET_ENDINGS = r"straße|strasse|str\.|weg|platz|gasse|allee"
+
 # Something that every candidate and every base span holds. Texts without it need no search.
-CLUE = r"(?i)[0-9@:=]|[\[({<]at|[\[({< ]dot[\])}> ]"
+_NAME_CLUE = f"(?:{_TITLES}|{_NAME_LABELS})[ :=\"']{{1,4}}{_UPPER}"
+CLUE = r"(?i:[0-9@:=]|[\[({<]at|[\[({< ]dot[\])}> ])|" + _NAME_CLUE
 
 # Per kind, a pattern whose first group is the span, and what a text must hold for it to be tried.
 _GENERATORS = [
@@ -42,6 +57,20 @@ _GENERATORS = [
         ("secret", r"(?<![\w+/-])((?=[A-Za-z_+/-]*+\d)[\w+/-]{20,}={0,2})", r"\d"),
         ("secret", r"(?<![\w!])(?=[A-Za-z!]*+\d)(?=[\d!]*+[A-Za-z])([\w!]{6,19}+)\b", r"\d"),
         ("secret", r"""[:=] ?["']?([^\s"']{6,}+)""", r"[:=]"),
+        (
+            "name",
+            rf"""(?<![A-Za-z])(?:(?:{_TITLES}) |{_NAME_LABELS}[ :="']{{1,4}}){{1,3}}({_FULL_NAME})""",
+            _UPPER,
+        ),
+        *(
+            ("street", rf"(?<!\w)({address})(?!\w)", r"\d")
+            for address in (
+                rf"\d{{1,5}}[A-Za-z]? (?:{_PROPER} |\d{{1,3}}[a-z]{{2}} ){{1,3}}(?:{_STREETS_LAST})",
+                rf"\d{{1,4}},? (?:{_STREETS_AFTER_NUMBER}){_PARTICLES} {_FULL_NAME}",
+                rf"(?:{_STREETS_FIRST}){_PARTICLES} {_FULL_NAME},? \d{{1,4}}",
+                rf"{_UPPER}{_LOWER}{{2,30}}?(?:{_STREET_ENDINGS}) \d{{1,4}}[a-z]?",
+            )
+        ),
     )
 ]
 
@@ -59,12 +88,18 @@ CUES = {
     "device": "ip ipv6 mac host client address",
     "birthdate": "born dob birth birthday geboren geburtsdatum naissance née nacimiento nacido",
     "secret": "password passwd pwd token secret key apikey bearer passwort passe contraseña",
+    "name": "mr mrs ms mx miss dr prof dear herr frau mme monsieur madame sr sra surname patient",
+    "street": "address lives resides deliver adresse anschrift wohnt habite dirección domicilio",
 }
 HARMLESS_CUES = (
     "order invoice isbn serial sku version build commit checksum sha md5 uuid ticket total "
-    "page published updated expires bestellung rechnung commande facture pedido factura"
+    "page published updated expires bestellung rechnung commande facture pedido factura "
+    "file product company project brand"
 )
 
+# Words that stand where a name would, but name nobody.
+ROLES = ("Sir", "Madam", "Customer", "Colleagues", "Friends", "Team", "All", "Reader", "President")
+
 _CUE_WORDS = {kind: frozenset(words.split()) for kind, words in CUES.items()}
 _HARMLESS_WORDS = frozenset(HARMLESS_CUES.split())
 _CONTEXT = 48
@@ -114,6 +149,7 @@ def _format(value: str) -> list[float]:
         is_card(value),
         value.lower().count("dot"),
         checkable and iban_remainder(packed) == 1,
+        value.rpartition(" ")[2] in ROLES,
     ]
 
 

@@ -1,8 +1,8 @@
 """Made-up sentences with known personal data, to train on where no labelled text is at hand.
 
 Each has one value, or two side by side: identifiers, or decoys of a similar look. In the formats,
-``#`` is any digit, ``%`` a hexadecimal digit, ``?`` a letter or digit, ``^`` a capital or digit and
-``~`` a word.
+``#`` is any digit, ``%`` a hexadecimal digit, ``?`` a letter or digit, ``^`` a capital or digit,
+``~`` a word and ``*`` a capitalised one.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsweep.llm.pii_candidates import CUES, HARMLESS_CUES, iban_remainder
+from chartsweep.llm.pii_candidates import CUES, HARMLESS_CUES, ROLES, iban_remainder
 from chartsweep.llm.pii_rules import is_card
 from chartsweep.llm.tasks import ship_library
 from chartsweep.sources.scratch import pin
@@ -34,6 +34,10 @@ _TELLING = {
     "iban": ("DE" + "#" * 18, "FR" + "#" * 23, "GB^^^^" + "#" * 14, "ES" + "#" * 20),
     "device": (":".join(["%%%%"] * 8), "2001:%%%::%%%%:%%", ":".join(["%%"] * 6)),
     "secret": ("AKIA" + "^" * 16, "ghp_" + "?" * 36, "sk_live_" + "?" * 24),
+    "street": (
+        *("## * Street", "###B * * Road", "#### * Avenue", "# * Lane", "### #th Ave", "*weg #"),
+        *("## rue de la *", "#, avenue * *", "*straße ##", "Calle * ##", "Avenida de *, ###"),
+    ),
 }
 
 # Formats that are personal data only after a word that announces their kind.
@@ -53,6 +57,14 @@ _HARMLESS = (
     "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%",
 )
 
+# Formats of names, sentences that make them a person's, and sentences that make them a thing's.
+_NAMES = ("*", "* *", "* *", "* * *", "*-* *", "* J. *", "* O'*", "* van der *", "* Mc*")
+_OF_PERSONS = (
+    *("Mr. {}", "Mrs {}", "Ms. {}", "Dr. {}", "Herr {}", "Mme {}", "Sra. {}", "Dear {}"),
+    *("my name is {}", "Name: {}", 'last_name = "{}"', "Patient: {}", "signed by {}"),
+)
+_OF_THINGS = ("{} name: {}", "{} name is {}", '{}_name = "{}"')
+
 _ALPHABETS = {
     "#": string.digits,
     "%": string.digits + "abcdef",
@@ -62,7 +74,7 @@ _ALPHABETS = {
 _JOINTS = ("{} {}", "{}: {}", "{} is {}", "{} number {}", '{} = "{}"', "{}={}", "{}. {}")
 
 
-def made_up_examples(spark: SparkSession, count: int = 12_000, seed: int = 0) -> DataFrame:
+def made_up_examples(spark: SparkSession, count: int = 15_000, seed: int = 0) -> DataFrame:
     """``count`` rows of ``text`` and its true ``spans``, the same for the same seed."""
     ship_library(spark)
 
@@ -76,12 +88,12 @@ def made_up_examples(spark: SparkSession, count: int = 12_000, seed: int = 0) ->
 
 
 def _example(random: Random) -> dict:
-    text, spans = _prose(random), []
-    for place in range(random.choice([1, 1, 2])):
-        kind, template, cue = _case(random)
+    text, spans, gap = _prose(random), [], ""
+    for _ in range(random.choice([1, 1, 2])):
+        kind, template, frame = _name_case(random) if random.random() < 0.12 else _case(random)
         value = _value(kind, template, random)
-        cue = cue and random.choice([cue, cue, cue.title(), cue.upper(), f"{_word(random)}_{cue}"])
-        text += " " * place + (random.choice(_JOINTS).format(cue, value) if cue else value)
+        text += gap + frame.format(value)
+        gap = ", " if template.endswith("*") or template in ROLES else " "
         if kind:
             start = text.rindex(value)
             spans.append({"kind": kind, "start": start, "end": start + len(value)})
@@ -99,8 +111,16 @@ def _value(kind: str | None, template: str, random: Random) -> str:
     return value
 
 
+def _name_case(random: Random) -> tuple[str | None, str, str]:
+    """Like ``_case``, for the name of a person, the name of a thing, or a mere role."""
+    template, personal = random.choice(_NAMES), random.choice(_OF_PERSONS)
+    impersonal = random.choice(_OF_THINGS).format(random.choice(HARMLESS_CUES.split()), "{}")
+    decoys = [(None, template, impersonal), (None, random.choice(ROLES), personal)]
+    return random.choice([("name", template, personal)] * 3 + decoys)
+
+
 def _case(random: Random) -> tuple[str | None, str, str]:
-    """The kind of an example's value if it is personal, its format, and the word before it."""
+    """The kind of an example's value if it is personal, its format, and the words around it."""
     harmless_cue = random.choice(HARMLESS_CUES.split())
     no_cue = random.choice(["", "", _word(random)])
     formats = random.choice([_TELLING, _AMBIGUOUS, _AMBIGUOUS, None])
@@ -113,15 +133,20 @@ def _case(random: Random) -> tuple[str | None, str, str]:
     else:
         cases = [(kind, own_cue), (kind, no_cue), (kind, no_cue)]
         cases += [(None, harmless_cue)] if kind in ("telephone", "ssn") else []
+        # Decoys that differ from cards in their check digit alone.
+        cases += [(None, no_cue)] * 2 if kind == "payment" else []
     kind, cue = random.choice(cases)
-    return kind, template, cue
+    cue = cue and random.choice([cue, cue, cue.title(), cue.upper(), f"{_word(random)}_{cue}"])
+    return kind, template, random.choice(_JOINTS).format(cue, "{}") if cue else "{}"
 
 
 def _fill(template: str, random: Random) -> str:
-    return "".join(
-        _word(random) if mark == "~" else random.choice(_ALPHABETS.get(mark, mark))
-        for mark in template
-    )
+    def drawn(mark: str) -> str:
+        if mark in "~*":
+            return _word(random).title() if mark == "*" else _word(random)
+        return random.choice(_ALPHABETS.get(mark, mark))
+
+    return "".join(map(drawn, template))
 
 
 def _with_check_digits(account: str, spaced: bool) -> str:

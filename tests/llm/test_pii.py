@@ -1,4 +1,4 @@
-"""All addresses, numbers and credentials here are made up for the tests."""
+"""All names, addresses, numbers and credentials here are made up for the tests."""
 
 from __future__ import annotations
 
@@ -98,6 +98,25 @@ def test_context_decides_between_equal_formats(model, text, expected):
     assert [kind for kind, *_ in spans] == ([expected] if expected else [])
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Seen today by Prof. Dr. Anna van der Berg.", {"name": "Anna van der Berg"}),
+        ("Hello, my name is Sean O'Neil and I write poems.", {"name": "Sean O'Neil"}),
+        ("Veuillez appeler Mme Éloïse Lefèvre demain.", {"name": "Éloïse Lefèvre"}),
+        ("Patient: Jo Q. Doe, 12B Elm Street", {"name": "Jo Q. Doe", "street": "12B Elm Street"}),
+        ("Sie wohnt in der Lindenstraße 14 am Fluss.", {"street": "Lindenstraße 14"}),
+        ("Il habite au 8 rue de la Source depuis mai.", {"street": "8 rue de la Source"}),
+        ("Vive en la Calle del Olmo, 27 desde mayo.", {"street": "Calle del Olmo, 27"}),
+        ("Dear Customer, the product name is Garden Helper.", {}),
+        ("Nobody knew the name. The rest took 5 ms. Then it ended.", {}),
+    ],
+)
+def test_introduced_names_and_street_addresses_are_found(model, text, expected):
+    (spans,) = model.spans(pa.array([text]))
+    assert {kind: text[start:end] for kind, start, end, _ in spans} == expected
+
+
 def test_numbers_that_hide_each_other_from_the_rules_are_found(model):
     text = "Noted down +1 (202) 555-0143 4111111111111111 and left."
     assert not list(base_spans(text))
@@ -122,7 +141,7 @@ def test_prose_is_left_alone(model, data_dir):
 
 
 def test_long_runs_take_linear_time(model):
-    runs = ["a", "1", "1.", "a@", "+1 ", "a.", "=", "1:", "a at ", "a-"]
+    runs = ["a", "1", "1.", "a@", "+1 ", "a.", "=", "1:", "a at ", "a-", "Dr. ", "Ab", "1 Ab "]
     texts = pa.array([run * (100_000 // len(run)) + " @ 1 :" for run in runs])
     started = time.process_time()
     model.spans(texts)
