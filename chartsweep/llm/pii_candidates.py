@@ -23,20 +23,21 @@ _DIALLED = r"(?:\+\d{1,3}[ .-])?(?:\(\d{2,5}\) ?|\+?\b\d{1,5}[ ./-]?)\d{2,8}"
 
 _UPPER, _LOWER = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
 _PROPER = rf"{_UPPER}(?:'{_UPPER})?{_LOWER}{{1,30}}+(?:-?{_UPPER}{_LOWER}{{1,30}}+)?"
+_ORDINAL = r"\d{1,3}[a-z]{2}"
 _PARTICLES = "(?: (?:de|del|der|des|du|la|van|von)){0,2}"
 _FULL_NAME = rf"{_PROPER}(?:(?: {_UPPER}\.|{_PARTICLES}) {_PROPER}){{0,2}}"
 
 # What leads up to a person's name, and words for a street by where the house number stands.
 _TITLES = r"(?:Mrs?|Ms|Mx|Dr|Prof|Mme|Mlle|Sra?)\.?|Miss|Herrn?|Frau|Monsieur|Madame|Señora?|Dear"
 _NAME_LABELS = "(?i:(?:sur|vor|nach)?name|nom|nombre|patient|signed by)(?: is| ist| est| es)?"
+_INTRODUCTION = f"""(?:(?:{_TITLES}) |{_NAME_LABELS}[ :="']{{1,4}})"""
 _STREETS_LAST = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Court|Place|Terrace|Way"
 _STREETS_AFTER_NUMBER = "rue|avenue|boulevard|place|chemin|allée"
 _STREETS_FIRST = "Calle|Avenida|Plaza|Paseo"
 _STREET_ENDINGS = r"straße|strasse|str\.|weg|platz|gasse|allee"
 
 # Something that every candidate and every base span holds. Texts without it need no search.
-_NAME_CLUE = f"(?:{_TITLES}|{_NAME_LABELS})[ :=\"']{{1,4}}{_UPPER}"
-CLUE = r"(?i:[0-9@:=]|[\[({<]at|[\[({< ]dot[\])}> ])|" + _NAME_CLUE
+CLUE = r"(?i:[0-9@:=]|[\[({<]at|[\[({< ]dot[\])}> ])|" + _INTRODUCTION + _UPPER
 
 # Per kind, a pattern whose first group is the span, and what a text must hold for it to be tried.
 _GENERATORS = [
@@ -57,15 +58,11 @@ _GENERATORS = [
         ("secret", r"(?<![\w+/-])((?=[A-Za-z_+/-]*+\d)[\w+/-]{20,}={0,2})", r"\d"),
         ("secret", r"(?<![\w!])(?=[A-Za-z!]*+\d)(?=[\d!]*+[A-Za-z])([\w!]{6,19}+)\b", r"\d"),
         ("secret", r"""[:=] ?["']?([^\s"']{6,}+)""", r"[:=]"),
-        (
-            "name",
-            rf"""(?<![A-Za-z])(?:(?:{_TITLES}) |{_NAME_LABELS}[ :="']{{1,4}}){{1,3}}({_FULL_NAME})""",
-            _UPPER,
-        ),
+        ("name", rf"(?<![A-Za-z]){_INTRODUCTION}{{1,3}}({_FULL_NAME})", _UPPER),
         *(
             ("street", rf"(?<!\w)({address})(?!\w)", r"\d")
             for address in (
-                rf"\d{{1,5}}[A-Za-z]? (?:{_PROPER} |\d{{1,3}}[a-z]{{2}} ){{1,3}}(?:{_STREETS_LAST})",
+                rf"\d{{1,5}}[A-Za-z]? (?:{_PROPER} |{_ORDINAL} ){{1,3}}(?:{_STREETS_LAST})",
                 rf"\d{{1,4}},? (?:{_STREETS_AFTER_NUMBER}){_PARTICLES} {_FULL_NAME}",
                 rf"(?:{_STREETS_FIRST}){_PARTICLES} {_FULL_NAME},? \d{{1,4}}",
                 rf"{_UPPER}{_LOWER}{{2,30}}?(?:{_STREET_ENDINGS}) \d{{1,4}}[a-z]?",
