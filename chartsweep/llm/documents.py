@@ -23,16 +23,20 @@ def row_key() -> Column:
 def keep_winners(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that stay by ``verdicts``, which has ``row_key``, ``group_size``, ``kept``.
 
-    Of rows that agree in id and text, one stays. Documents that the screen clears of having a
-    duplicate pass straight through; only the rest are shuffled.
+    Of rows that agree in id and text, one stays. Two screens settle most rows in the scan: one
+    passes those that surely have no duplicate, the other drops those that surely lose. Only the
+    rest are shuffled, so of a group of a million copies hardly more than its winner moves.
     """
+    doc_id = F.col("doc_id")
     contested = Screen(verdicts.where("group_size > 1"), F.col("row_key.doc_id"))
-    losers = verdicts.where("NOT kept").select("row_key").distinct()
+    losers = verdicts.where("NOT kept").select("row_key")
+    ids = contested.hits(documents.select(doc_id), doc_id)
+    hopeful = Screen(ids.exceptAll(losers.select("row_key.doc_id")), doc_id)
     winners = (
-        contested.hits(documents, F.col("doc_id"))
+        hopeful.hits(contested.hits(documents, doc_id), doc_id)
         .select(row_key().alias("row_key"), F.struct("*").alias("row"))
         .dropDuplicates(["row_key"])
-        .join(losers, "row_key", "left_anti")
+        .join(losers.distinct(), "row_key", "left_anti")
         .select("row.*")
     )
-    return contested.misses(documents, F.col("doc_id")).union(winners)
+    return contested.misses(documents, doc_id).union(winners)

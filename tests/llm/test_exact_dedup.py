@@ -61,6 +61,20 @@ def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark):
     assert bag(verdicts, "kept") == {True: 5}
 
 
+def test_the_losers_of_a_hot_group_are_dropped_before_any_shuffle(spark, monkeypatch):
+    passed, hits = [], Screen.hits
+
+    def recorded(screen, rows, key):
+        passed.append(hits(screen, rows, key))
+        return passed[-1]
+
+    monkeypatch.setattr(Screen, "hits", recorded)
+    table = spark.range(3000).selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text")
+    kept = drop_exact_duplicates(table)
+    assert bag(kept, "doc_id") == Counter(each for each in range(3000) if each % 3 or not each)
+    assert bag(passed[-1], "doc_id", "text") == {(0, "0"): 1}
+
+
 def test_a_screen_misses_no_key_and_few_others(spark):
     numbers = spark.range(200_000)
     screen = Screen(numbers.where("id < 100000"), F.col("id"))
