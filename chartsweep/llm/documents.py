@@ -30,8 +30,9 @@ def keep_winners(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     doc_id = F.col("doc_id")
     contested = Screen(verdicts.where("group_size > 1"), F.col("row_key.doc_id"))
     losers = verdicts.where("NOT kept").select("row_key")
-    ids = contested.hits(documents.select(doc_id), doc_id)
-    hopeful = Screen(ids.exceptAll(losers.select("row_key.doc_id")), doc_id)
+    entered = contested.hits(documents.selectExpr("doc_id", "1 AS rows"), doc_id)
+    tally = entered.union(losers.selectExpr("row_key.doc_id", "-1")).groupBy("doc_id")
+    hopeful = Screen(tally.agg(F.sum("rows").alias("staying")).where("staying > 0"), doc_id)
     winners = (
         hopeful.hits(contested.hits(documents, doc_id), doc_id)
         .select(row_key().alias("row_key"), F.struct("*").alias("row"))
