@@ -33,6 +33,9 @@ from chartsweep.sources.store import Edit, PublishConflict, Snapshot, TableStore
 # How often shared owners are judged afresh when other jobs keep adding members.
 _JUDGEMENTS = 10
 
+# The key sets of the rows that a table loses, and how many of those rows each of its files holds.
+_Finding = tuple[list[DataFrame], dict[str, int]]
+
 
 class Attempt:
     """The purge of the ``size`` smallest keys that are pending in ``before``.
@@ -63,8 +66,8 @@ class Attempt:
             later = map(self._store.snapshot, count(base.version + 1))
             purged = next(version for version in later if PurgeState.of(version).deleted)
         else:
-            base = self._publish_marks()
-            purged = self._publish_survivors(base, self._stage_survivors(base))
+            base, found = self._mark_while_searching()
+            purged = self._publish_survivors(base, self._stage_survivors(base, found))
             self._state, self._unpublished = PurgeState.of(purged), {}
         edits = [*self._stage_catch_up(base, purged), self._stage_shorter_list()]
         pending = self._state.pending - self._size
@@ -119,29 +122,33 @@ class Attempt:
             self._failures.append((error, table))
             raise
 
+    def _mark_while_searching(self) -> tuple[Snapshot, dict[str, _Finding]]:
+        """Publish the marks. What is found meanwhile holds unless another job has published too."""
+        before, dependents = self._before, self._cascade.tables[:-1]
+        if self._cascade.status is None:
+            return before, {}
+        searches = (partial(self._search, name, before, before) for name in dependents)
+        base, *found = run_all(self._store.spark, [self._publish_marks, *searches])
+        return base, dict(zip(dependents, found)) if base.version == before.version + 1 else {}
+
     def _publish_marks(self) -> Snapshot:
         base, cascade = self._before, self._cascade
-        if cascade.status is None:
-            return base
         with self._working_on(cascade.root):
             marks = stage_marks(self._store, base, cascade, self._work, self._state.span)
         return self._store.publish(base, [marks])
 
-    def _stage_survivors(self, base: Snapshot) -> list[Edit]:
+    def _stage_survivors(self, base: Snapshot, found: Mapping[str, _Finding]) -> list[Edit]:
         """Stage all tables, the root last, and return the edits to the logs that go with them."""
         *dependents, root = self._cascade.tables
 
-        def stage(name: str, touched: Mapping[str, int] | None = None) -> None:
-            self._unpublished[name] = self._stage_table(name, base, base, touched)
-
-        def search_root() -> dict[str, int]:
-            with self._working_on(root):
-                return self._search(base[root], self._doomed(root, base))
+        def stage(name: str, finding: _Finding | None) -> None:
+            self._unpublished[name] = self._stage_table(name, base, base, finding)
 
+        search_root = partial(self._search, root, base, base)
         steps = [search_root, self._stage_progress, partial(self._stage_stamps, base)]
-        steps += (partial(stage, name) for name in dependents)
-        touched, progress, stamps, *_ = run_all(self._store.spark, steps)
-        stage(root, touched)
+        steps += (partial(stage, name, found.get(name)) for name in dependents)
+        in_root, progress, stamps, *_ = run_all(self._store.spark, steps)
+        stage(root, in_root)
         return progress + stamps
 
     def _publish_survivors(self, base: Snapshot, logs: list[Edit]) -> Snapshot:
@@ -190,23 +197,22 @@ class Attempt:
             name, judged, self._keys(), audit_keys, span=self._state.span, pin=self._pins.pin
         )
 
-    def _search(self, scan: DataFrame, doomed: list[DataFrame]) -> dict[str, int]:
-        """The files to rewrite. A key set that is no pin is the work list itself."""
-        spans = [self._pins.spans.get(keys, self._state.span) for keys in doomed]
-        return files_holding(scan, doomed, spans)
+    def _search(self, name: str, judged: Snapshot, target: Snapshot) -> _Finding:
+        """A key set that is no pin is the work list itself, so all their bounds are known."""
+        with self._working_on(name):
+            doomed = self._doomed(name, judged)
+            spans = [self._pins.spans.get(keys, self._state.span) for keys in doomed]
+            return doomed, files_holding(target[name], doomed, spans) if doomed else {}
 
     def _stage_table(
-        self,
-        name: str,
-        judged: Snapshot,
-        target: Snapshot,
-        touched: Mapping[str, int] | None = None,
+        self, name: str, judged: Snapshot, target: Snapshot, finding: _Finding | None = None
     ) -> list[Edit]:
         """Stage ``target``'s table without the rows that the rules find when run on ``judged``."""
         cascade, state = self._cascade, self._state
+        doomed, touched = finding or self._search(name, judged, target)
+        if not doomed:
+            return []
         with self._working_on(name):
-            if not (doomed := self._doomed(name, judged)):
-                return []
             delete = stage_delete(self._store, target, name, doomed, touched)
             saves = state.options.keep_removed and name != cascade.root
             saved = [self._stage_saved(target, delete, doomed)] if saves else []

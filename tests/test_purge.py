@@ -258,6 +258,21 @@ def test_rows_that_arrive_meanwhile_stay_or_go_with_their_document(
     assert first_columns(store.snapshot()) == expected
 
 
+def test_rows_that_arrive_during_the_marking_are_searched_too(spark, purge, store, monkeypatch):
+    publish, writer = store.publish, TableStore(spark, store.root)
+
+    def publish_after_arrivals(*arguments):
+        monkeypatch.undo()
+        writer.append("doc_cpt", frame(spark, "doc_cpt", [(11, 1), (21, 2)]))
+        writer.append("doc_code_map", frame(spark, "doc_code_map", [11, 21, 30]))
+        return publish(*arguments)
+
+    purge.submit(frame(spark, "doc_id long", [2, 3]))
+    monkeypatch.setattr(store, "publish", publish_after_arrivals)
+    expected = survivors(doc_cpt=[10, 11, 60], doc_code_map=[10, 11, 99, None, 60])
+    assert first_columns(purge.resume().after) == expected
+
+
 def test_pending_keys_are_never_purged_by_other_rules(spark, purge, store):
     purge.submit(frame(spark, "doc_id int", [2]))
     with pytest.raises(UnfinishedPurge, match="other rules"):
