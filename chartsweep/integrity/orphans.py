@@ -82,7 +82,7 @@ def sweep_unused_audits(store: TableStore, cutoff: datetime) -> Snapshot:
 
     def unused(owners: str, key: str, members: DataFrame) -> DataFrame:
         old = base[owners].where(F.col("created_at") < moment(cutoff)).select(key)
-        return pin(drop_matching(old, key_set(members, key)))
+        return pin(drop_matching(old, key_set(members, key), even=True))
 
     with scratch_scope(spark):
         results, audits = base["audit_result"], base["audit_batch"]

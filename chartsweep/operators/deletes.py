@@ -15,7 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from chartsweep.operators.joins import drop_matching
+from chartsweep.operators.joins import drop_matching, look_up
 from chartsweep.operators.paths import (
     Hop,
     JoinColumns,
@@ -23,6 +23,7 @@ from chartsweep.operators.paths import (
     keys_via_pair,
     keys_via_parent,
     owner_keys,
+    purged_parents,
 )
 
 
@@ -52,8 +53,15 @@ def delete_via_any(link: DataFrame, paths: Sequence[Sequence[Hop]], keys: DataFr
 
 
 def delete_via_pair(link: DataFrame, left: Hop, right: Hop, keys: DataFrame) -> DataFrame:
-    """Remove the links whose two parents belong to the same purged key."""
-    return drop_matching(link, keys_via_pair(link, left, right, keys))
+    """Remove the links whose two parents belong to the same purged key.
+
+    A unique parent hands its key to the links without multiplying them, so they are read once.
+    """
+    first, second = (left, right) if left.unique else (right, left)
+    if not first.unique:
+        return drop_matching(link, keys_via_pair(link, left, right, keys))
+    owned = look_up(link, purged_parents(first, keys), *first.near)
+    return drop_matching(owned, purged_parents(second, keys)).drop("_root")
 
 
 def delete_guarded(table: DataFrame, keys: DataFrame, on: str, guards: Sequence[Hop]) -> DataFrame:
@@ -66,7 +74,7 @@ def delete_owner(
 ) -> DataFrame:
     """Remove owners shared by many keys as ``policy`` says; see ``owner_keys``."""
     doomed = owner_keys(path, keys, policy)
-    return owner if doomed is None else drop_matching(owner, doomed)
+    return owner if doomed is None else drop_matching(owner, doomed, even=True)
 
 
 def delete_group_members(table: DataFrame, member_ids: DataFrame, on: str) -> DataFrame:

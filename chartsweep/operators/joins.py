@@ -8,6 +8,7 @@ adaptive execution splits the partition of a hot key (or of null) among many tas
 so if both sides come straight from a shuffle and the next step does not count on their
 partitioning, which is not the case next to an aggregate on the same key. ``detached`` hides from
 Spark that the keys are the same, so that the join and the aggregate each get their own shuffle.
+A caller that knows the table to be ``even``, without a hot key, says so and saves the second one.
 """
 
 from __future__ import annotations
@@ -34,14 +35,14 @@ def key_set(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return values.where(filled).select(*map(detached, values.columns)).distinct()
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def keep_matching(rows: DataFrame, keys: DataFrame, *, even: bool = False) -> DataFrame:
     """The rows that match the key set, each as often as in the input."""
-    return _join(rows, keys, keys.columns, "left_semi")
+    return _join(rows, keys, keys.columns, "left_semi", even=even)
 
 
-def drop_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def drop_matching(rows: DataFrame, keys: DataFrame, *, even: bool = False) -> DataFrame:
     """The rows that do not match the key set, each as often as in the input."""
-    return _join(rows, keys, keys.columns, "left_anti")
+    return _join(rows, keys, keys.columns, "left_anti", even=even)
 
 
 def keep_matching_any(rows: DataFrame, key_sets: Sequence[DataFrame]) -> DataFrame:
@@ -98,13 +99,21 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def _join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, where: Column | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str,
+    where: Column | None = None,
+    even: bool = False,
 ) -> DataFrame:
     probes = {column: f"_probe_{place}" for place, column in enumerate(on)}
-    other = other.select(
-        *(detached(column, probe) for column, probe in probes.items()),
-        *(column for column in other.columns if column not in probes),
-    )
+    if even:
+        other = other.withColumnsRenamed(probes)
+    else:
+        other = other.select(
+            *(detached(column, probe) for column, probe in probes.items()),
+            *(column for column in other.columns if column not in probes),
+        )
     equal = F.expr(" AND ".join(f"`{column}` = {probe}" for column, probe in probes.items()))
     joined = rows.join(other, equal if where is None else equal & where, how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(*probes.values())

@@ -32,7 +32,7 @@ def count_keys(keys: DataFrame) -> DataFrame:
 
 def drain_keys(pending: DataFrame, done: DataFrame) -> DataFrame:
     """The work list without the keys in ``done``, which may hold nulls and repeats."""
-    return drop_matching(pending, key_set(done, *done.columns))
+    return drop_matching(pending, key_set(done, *done.columns), even=True)
 
 
 def next_batch(keys: DataFrame, size: int) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,19 +68,20 @@ def keys_via_parent(path: Sequence[Hop], keys: DataFrame) -> DataFrame:
     return keys
 
 
+def purged_parents(hop: Hop, keys: DataFrame) -> DataFrame:
+    """The ids of the parents that hold one of ``keys``, each with that key as ``_root``."""
+    (key,) = keys.columns
+    return hop.keys_of(keep_matching(hop.table, keys), F.col(key).alias("_root"))
+
+
 def keys_via_pair(link: DataFrame, left: Hop, right: Hop, keys: DataFrame) -> DataFrame:
     """The id pairs in ``link`` whose two parents belong to the same purged key.
 
     It starts from the links, since joining the parents to each other is quadratic per key.
     """
-    (key,) = keys.columns
-    left_ids, right_ids = (
-        hop.keys_of(keep_matching(hop.table, keys), F.col(key).alias("_root"))
-        for hop in (left, right)
-    )
     columns = list(dict.fromkeys([*left.near, *right.near]))
-    owned = look_up(link.select(*columns), left_ids, *left.near, how="inner")
-    return key_set(keep_matching(owned, right_ids), *columns)
+    owned = look_up(link.select(*columns), purged_parents(left, keys), *left.near, how="inner")
+    return key_set(keep_matching(owned, purged_parents(right, keys)), *columns)
 
 
 def guarded_keys(table: DataFrame, keys: DataFrame, guards: Sequence[Hop]) -> DataFrame:
@@ -88,7 +89,7 @@ def guarded_keys(table: DataFrame, keys: DataFrame, guards: Sequence[Hop]) -> Da
     columns = list(dict.fromkeys([*keys.columns, *(c for guard in guards for c in guard.near)]))
     guard_keys = [guard.keys_of(guard.table) for guard in guards]
     if columns == keys.columns:
-        return reduce(keep_matching, guard_keys, keys)
+        return reduce(partial(keep_matching, even=True), guard_keys, keys)
     return key_set(reduce(keep_matching, [keys, *guard_keys], table), *columns)
 
 

@@ -103,8 +103,9 @@ class Purge:
 
     def purge_keys(self, keys: DataFrame, options: PurgeOptions = _DEFAULTS) -> PurgeResult:
         """Purge a one-column list of any size. Null, unknown and repeated ids are harmless."""
-        listed = key_set(keys.toDF(self.cascade.key), self.cascade.key)
-        return self.run(keep_matching(self._root(), listed).select(self.cascade.key), options)
+        key = self.cascade.key
+        listed = keep_matching(self._root().select(key), key_set(keys.toDF(key), key), even=True)
+        return self.run(listed, options)
 
     def purge_marked(self, options: PurgeOptions = _DEFAULTS) -> PurgeResult:
         """Finish the keys that carry a mark although no work list has them, each in its mode."""

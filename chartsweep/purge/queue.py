@@ -59,7 +59,7 @@ def run_queue(purge: Purge, requests: DataFrame) -> QueueResult:
     Running it again after any failure finishes the stored work and gives the same accounts.
     """
     result = apply_requests(purge, requests, with_accounts=True)
-    accounts = keep_matching(result.after[ACCOUNTS], key_set(requests, "request_id"))
+    accounts = keep_matching(result.after[ACCOUNTS], key_set(requests, "request_id"), even=True)
     return QueueResult(result, accounts)
 
 
@@ -89,8 +89,8 @@ def new_requests(requests: DataFrame, base: Snapshot) -> DataFrame:
     """
     resolved = resolve_requests(requests)
     if handled := [base[name].select("request_id") for name in (GRANTED, REFUSED) if name in base]:
-        repeated = keep_matching(union_all(handled), key_set(requests, "request_id"))
-        resolved = drop_matching(resolved, repeated)
+        repeated = keep_matching(union_all(handled), key_set(requests, "request_id"), even=True)
+        resolved = drop_matching(resolved, repeated, even=True)
     return pin(resolved)
 
 

@@ -42,6 +42,16 @@ def test_pair_needs_both_parents_in_one_document_and_any_needs_one(spark, keys):
     assert bag(deletes.delete_via_any(links, [[left], [right]], keys)) == Counter([(3, 9)])
 
 
+@pytest.mark.parametrize("unique_first", [True, False])
+def test_pair_keeps_repeats_when_only_one_parent_is_unique(spark, keys, unique_first):
+    single = frame(spark, "a bigint, doc_id bigint", [(1, 2), (2, 3), (3, 1)])
+    shared = frame(spark, "b bigint, doc_id bigint", [(7, 2), (7, 2), (7, 3), (8, 3), (None, 2)])
+    parents = [Hop(single, "a", unique=True), Hop(shared, "b")][:: 1 if unique_first else -1]
+    kept = [(1, 8), (1, 8), (1, None), (None, 7), (3, 7)]
+    links = frame(spark, "a bigint, b bigint", [*kept, (1, 7), (1, 7), (2, 7), (2, 8)])
+    assert bag(deletes.delete_via_pair(links, *parents, keys)) == Counter(kept)
+
+
 def test_a_guard_row_may_belong_to_any_document(spark, keys):
     guard = Hop(frame(spark, "id bigint, doc_id bigint", [(5, 2), (5, 2)]), "id")
     table = frame(spark, "id bigint, doc_id bigint", [(5, 2), (5, 3), (5, 4), (6, 2), (None, 2)])

@@ -11,12 +11,12 @@ from chartsweep import DOCUMENTS, Purge, PurgeOptions
 from chartsweep.codes.claims import validate_codes_asof
 from chartsweep.operators import deletes, paths, ranges
 from chartsweep.operators.joins import key_set
-from chartsweep.operators.keys import select_key_range
+from chartsweep.operators.keys import drain_keys, select_key_range
 from chartsweep.operators.ordering import rank_rows
 from chartsweep.operators.updates import stamp_deleted
 from chartsweep.queries.catalog import QUERIES
 from chartsweep.queries.code_sets import active_codes
-from chartsweep.sources import files
+from chartsweep.sources import files, rewrites
 from chartsweep.sources.scratch import pin, scratch_path, scratch_scope
 from chartsweep.sources.tables import PlainDatabase
 from tests.databases import SMALL
@@ -64,6 +64,28 @@ def test_a_hot_key_is_split_among_tasks(spark, lopsided, case):
     assert "SortMergeJoin(skew=true)" in plan_of(digest)
 
 
+def shuffles_of(rows):
+    return plan_of(rows).count("Exchange hashpartitioning")
+
+
+def test_a_key_set_is_shuffled_once_to_meet_a_table_without_hot_keys(spark, lopsided):
+    with configured(spark, NO_BROADCAST):
+        pending = spark.range(10).toDF("doc_id")
+        assert shuffles_of(drain_keys(pending, lopsided.select("doc_id"))) == 2
+
+
+@pytest.mark.parametrize(("name", "most"), [("delete_via_pair", 8), ("delete_guarded_twice", 5)])
+def test_deletes_have_no_shuffle_to_spare(spark, data_dir, name, most):
+    with configured(spark, NO_BROADCAST):
+        assert shuffles_of(QUERIES[name](spark, str(data_dir / "sf0.001"))) <= most
+
+
+def test_a_purge_runs_no_job_for_key_bounds_that_it_knows(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(rewrites, "_within_bounds")
+    cascade = DOCUMENTS.restricted_to(["doc_icd", "doc_cpt", "doc_code_map"])
+    assert Purge(store_of(spark, tmp_path, SMALL), cascade).purge_range(1, 4).cleaned
+
+
 def test_sifted_rows_keep_their_rank_among_all_rows(spark):
     def last_rows(rows):
         return rows.mapInArrow(lambda batches: (batch[-1:] for batch in batches), rows.schema)
