@@ -97,6 +97,19 @@ def pin_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame
         return write_and_read(build(), path)
 
 
+def stored_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that ``build`` returns, kept under ``folder``, where a later run finds them again.
+
+    Each attempt writes a subfolder of its own, so one that broke off is neither read nor removed.
+    """
+    files.make_folder(spark, folder)
+    for attempt in files.names_in(spark, folder):
+        if files.exists(spark, f"{folder}/{attempt}/_SUCCESS"):
+            return spark.read.parquet(files.literal(f"{folder}/{attempt}"))
+    with scratch_scope(spark):
+        return write_and_read(build(), files.OwnFolder(spark, folder, "attempt").path)
+
+
 class SharedPins:
     """Pins for the threads of one job, where a plan that several of them need is computed once.
 
