@@ -79,17 +79,23 @@ class ByteRange:
         return block_end + len(BLANK_LINE) if closed else None
 
     def _member_end(self, offset: int) -> int | None:
-        member, front = zlib.decompressobj(_GZIP_FORMAT), b""
+        """Where a gzip member ends, if it holds exactly one record."""
+        member, front, size = zlib.decompressobj(_GZIP_FORMAT), b"", 0
         while not member.eof:
             chunk = self._read(offset, _CHUNK)
             try:
-                front = (front + member.decompress(chunk))[: len(_VERSION)]
+                content = member.decompress(chunk)
             except zlib.error:
                 return None
-            if not chunk or not _VERSION.startswith(front):
+            if BLANK_LINE not in front:
+                front += content
+            if not chunk or not _VERSION.startswith(front[: len(_VERSION)]):
                 return None
-            offset += len(chunk)
-        return offset - len(member.unused_data) if front == _VERSION else None
+            offset, size = offset + len(chunk), size + len(content)
+        header = front.partition(BLANK_LINE)[0] + BLANK_LINE
+        length = _LENGTH.search(header)
+        whole = length and size == len(header) + int(length[1]) + len(BLANK_LINE)
+        return offset - len(member.unused_data) if whole else None
 
 
 @contextmanager

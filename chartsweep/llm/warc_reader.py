@@ -49,7 +49,8 @@ def read_records(
     ``fields`` maps the header's names, in lower case, to their values. The payload of an HTTP
     message is its body as stored. Files may be plain or gzipped record by record; empty files and
     folders give no rows. A damaged file fails the job, or with ``strict`` off gives the records
-    before the damage. A task holds ``range_bytes`` and one record at a time.
+    before the damage; several records gzipped as one count as damage. A task holds ``range_bytes``
+    and one record at a time.
     """
     ship_library(spark)
 
