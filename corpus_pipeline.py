@@ -10,7 +10,7 @@ tables are treated as the package ``chartsweep.llm`` describes.
 from __future__ import annotations
 
 from argparse import ArgumentParser
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +20,12 @@ from chartsweep.llm import exact_dedup, packing, pii, quality, simhash
 from chartsweep.llm.queries import BYTE_TOKENIZER, PIECE_COLUMNS
 from chartsweep.llm.vocabulary import tokenizer_file
 from chartsweep.session import build_session
-from chartsweep.sources.files import require_fresh
-from chartsweep.sources.scratch import pin_result, scratch_scope
+from chartsweep.sources import files
+from chartsweep.sources.scratch import pin_result, scratch_scope, stored_once
 from chartsweep.sources.tables import scan_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a quality model fitted to ``docs`` rejects, null and blank texts included."""
@@ -67,9 +69,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir``.
 
     Each result is written as Parquet in the shared checkpoint folder and read again, so a lost
-    executor costs part of one stage. Only the last result stays there.
+    executor costs part of one stage. It is removed as soon as the next one is complete.
     """
-    return pin_result(spark, partial(_apply_stages, spark, sf_dir))
+
+    def result_of(stages: Sequence[tuple[str, Stage]]) -> DataFrame:
+        if not stages:
+            return scan_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return pin_result(spark, lambda: last(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result under ``folder`` and skip those found there.
+
+    The folder belongs to the database that it was first used for, which must not change meanwhile.
+    """
+    source, note = files.qualify(spark, sf_dir), f"{folder}/database.txt"
+    if not files.exists(spark, note):
+        files.write_text(spark, note, source)
+    if (owner := files.read_text(spark, note)) != source:
+        raise ValueError(f"The stages in {folder} are those of {owner}")
+    docs = scan_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
+    return docs
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -77,18 +102,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description=main.__doc__)
     parser.add_argument("database", help="a folder that holds documents.parquet")
     parser.add_argument("output")
+    parser.add_argument("--stages", help="a folder to keep each stage's result in, to resume from")
     args, spark = parser.parse_args(argv), build_session()
-    require_fresh(spark, args.output)
+    files.require_fresh(spark, args.output)
+    apply = partial(run_resumably, folder=args.stages) if args.stages else run
     with scratch_scope(spark):
-        packing.write_buckets(_apply_stages(spark, args.database), args.output)
-
-
-def _apply_stages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = scan_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = pin_result(spark, partial(stage, spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+        packing.write_buckets(apply(spark, args.database), args.output)
 
 
 if __name__ == "__main__":
