@@ -8,6 +8,8 @@ draws batches of equal shape (Pouransari et al., "Dataset Decomposition", 2024).
 from __future__ import annotations
 
 import os
+from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chartsweep.llm.tasks import offsets_of, over_texts, resident, struct_of
-from chartsweep.llm.vocabulary import share_tokenizer
+from chartsweep.llm.vocabulary import Vocabulary, share_tokenizer
 from chartsweep.llm.words import ID_LISTS, Memo, split_words
 from chartsweep.operators.ordering import rank_rows
 from chartsweep.sources.scratch import pin
@@ -24,32 +26,46 @@ from chartsweep.sources.scratch import pin
 MAX_LENGTH = 2048
 END_ID = 1
 
-_PIECES = "array<struct<start: long, length: long, doc_tokens: long, ids: binary>>"
+# Little-endian unsigned numbers of 32 and of 16 bits, as numpy names them.
+WIDE_IDS, NARROW_IDS = "<u4", "<u2"
+
+_PIECES = "array<struct<start: long, length: long, doc_tokens: long, ids_crc32: long, ids: binary>>"
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: str, max_length: int = MAX_LENGTH, end_id: int = END_ID
+    documents: DataFrame,
+    tokenizer: str,
+    max_length: int = MAX_LENGTH,
+    end_id: int = END_ID,
+    id_type: str = WIDE_IDS,
 ) -> DataFrame:
     """One row per sequence, with the columns of ``decompose`` and of ``bucket_pieces``."""
-    return bucket_pieces(decompose(documents, tokenizer, max_length, end_id))
+    return bucket_pieces(decompose(documents, tokenizer, max_length, end_id, id_type))
 
 
 def decompose(
-    documents: DataFrame, tokenizer: str, max_length: int = MAX_LENGTH, end_id: int = END_ID
+    documents: DataFrame,
+    tokenizer: str,
+    max_length: int = MAX_LENGTH,
+    end_id: int = END_ID,
+    id_type: str = WIDE_IDS,
 ) -> DataFrame:
-    """Per piece: ``doc_id``, its ``start`` and ``length``, the ``doc_tokens`` and its ``ids``.
+    """Per piece: ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids_crc32`` and ``ids``.
 
     A document is the ids of its whole text and then ``end_id``, so a null or empty text gives one
-    piece of length 1. Every id lies in exactly one piece. ``ids`` holds little-endian unsigned
-    32-bit numbers, ready for ``numpy.frombuffer``. A repeated row is packed as often as it occurs.
+    piece of length 1. Every id lies in exactly one piece. A repeated row is packed as often as it
+    occurs. ``ids`` is read by ``numpy.frombuffer(ids, id_type)``; a type too small for the
+    vocabulary is refused. The checksum is always that of ``WIDE_IDS``, however they are stored.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"The greatest length must be a power of two, not {max_length}")
     definition = share_tokenizer(documents.sparkSession, tokenizer)
+    if max(end_id, *Vocabulary(definition.value).tokens) > np.iinfo(id_type).max:
+        raise ValueError(f"The ids do not all fit the type {id_type}")
 
     def cut(texts: pa.StringArray) -> pa.ListArray:
         ids = resident(_memo, definition.value).encode_lists(split_words(texts))
-        return _binary_pieces(ids, max_length, end_id)
+        return _binary_pieces(ids, max_length, end_id, id_type)
 
     return documents.select("doc_id", F.inline(over_texts(documents.sparkSession, cut, _PIECES)))
 
@@ -60,6 +76,7 @@ def bucket_pieces(pieces: DataFrame) -> DataFrame:
     Sequences are numbered from 0 without gaps by bucket, ``doc_id`` and ``start``, so a bucket is
     one range of numbers however the input is stored. The offset is 0, as a piece fills its
     sequence. Only those three columns are sorted, in slices that split even the largest bucket.
+    The others are shuffled once, evenly, to meet their numbers.
     """
     bucket = F.bit_count(F.col("length") - 1)
     stored = pin(pieces.withColumns({"bucket": bucket, "piece": F.monotonically_increasing_id()}))
@@ -73,20 +90,22 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
     sequences.write.parquet(path, mode="errorifexists", partitionBy="bucket")
 
 
-def _binary_pieces(lists: pa.ListArray, max_length: int, end_id: int) -> pa.ListArray:
+def _binary_pieces(lists: pa.ListArray, max_length: int, end_id: int, id_type: str) -> pa.ListArray:
     bounds = lists.offsets.to_numpy().astype(np.int64)
-    ids = np.insert(lists.values.to_numpy(), bounds[1:], end_id).astype("<u4")
+    ids = np.insert(lists.values.to_numpy(), bounds[1:], end_id).astype(WIDE_IDS)
     totals = np.diff(bounds) + 1
     sizes = max_length >> np.arange(max_length.bit_length())
     counts = totals[:, None] // sizes
     counts[:, 1:] &= 1
     lengths = np.tile(sizes, len(totals)).repeat(counts.ravel())
     cuts, per_document = offsets_of(lengths), counts.sum(axis=1)
-    buffers = [None, pa.py_buffer(cuts * ids.itemsize), pa.py_buffer(ids)]
+    stored = ids.astype(id_type, copy=False)
+    buffers = [None, pa.py_buffer(cuts * stored.itemsize), pa.py_buffer(stored)]
     pieces = struct_of(
         start=cuts[:-1] - (np.cumsum(totals) - totals).repeat(per_document),
         length=lengths,
         doc_tokens=totals.repeat(per_document),
+        ids_crc32=np.array([crc32(ids[start:end]) for start, end in pairwise(cuts)], np.int64),
         ids=pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
     )
     return pa.ListArray.from_arrays(offsets_of(per_document), pieces)

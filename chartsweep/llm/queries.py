@@ -37,8 +37,7 @@ def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
     """Every piece of every document, with its sequence and the CRC-32 of its ids."""
     documents = scan_table(spark, location, "documents")
     pieces = packing.decompose(documents, tokenizer_file(BYTE_TOKENIZER))
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.bucket_pieces(summed).select(*PIECE_COLUMNS, "bucket")
+    return packing.bucket_pieces(pieces.drop("ids")).select(*PIECE_COLUMNS, "bucket")
 
 
 def archived_pages(spark: SparkSession, location: str) -> DataFrame:

@@ -51,9 +51,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its ``ids``. An empty text gives just the end id."""
-    sequences = packing.pack_documents(docs, tokenizer_file(BYTE_TOKENIZER))
-    return sequences.withColumn("ids_crc32", F.crc32("ids")).select(*PIECE_COLUMNS, "bucket", "ids")
+    """One row per training sequence, with its 16-bit ``ids``. An empty text gives the end id."""
+    tokenizer = tokenizer_file(BYTE_TOKENIZER)
+    sequences = packing.pack_documents(docs, tokenizer, id_type=packing.NARROW_IDS)
+    return sequences.select(*PIECE_COLUMNS, "bucket", "ids")
 
 
 STAGES = [

@@ -103,7 +103,7 @@ def test_the_pipeline_packs_only_what_all_stages_keep(spark, data_dir, tmp_path)
     corpus_pipeline.main([location, f"{tmp_path}/sequences"])
     ids = {}
     for piece in spark.read.parquet(f"{tmp_path}/sequences").orderBy("start").collect():
-        ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+        ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u2").tolist())
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
     texts = {doc_id: tokenizer.decode(each[:-1]) for doc_id, each in ids.items()}
     assert {doc_id for doc_id in texts if doc_id >= 1000} == {1000, 1003}

@@ -158,6 +158,21 @@ def test_sequence_numbers_do_not_depend_on_the_layout(spark, data_dir):
     assert bag(other, *numbering) == bag(report, *numbering)
 
 
+def test_narrow_ids_are_the_same_ids_under_the_same_checksum(spark):
+    rows, tokenizer = tricky_rows(), tokenizer_file(BYTE_TOKENIZER)
+    pieces = packing.decompose(documents(spark, rows), tokenizer, id_type=packing.NARROW_IDS)
+    assert bag(pieces) == Counter(
+        (*rest, zlib.crc32(ids), np.frombuffer(ids, "<u4").astype("<u2").tobytes())
+        for *rest, ids in expected_pieces(rows, 2048)
+    )
+
+
+def test_a_type_too_small_for_any_id_is_refused(spark):
+    for settings in ({"id_type": "<i2"}, {"id_type": packing.NARROW_IDS, "end_id": 2**16}):
+        with pytest.raises(ValueError, match="fit"):
+            packing.decompose(documents(spark, []), tokenizer_file(BYTE_TOKENIZER), **settings)
+
+
 def test_the_greatest_length_must_be_a_power_of_two(spark):
     with pytest.raises(ValueError, match="power of two"):
         packing.decompose(documents(spark, []), tokenizer_file(BYTE_TOKENIZER), 1000)
