@@ -27,17 +27,21 @@ class Screen:
 
     def hits(self, rows: DataFrame, key: Column) -> DataFrame:
         """The rows whose ``key`` may be among the screen's values."""
-        return self._probe(rows, key, "left_semi")
+        return self._probe(rows, key, "left_semi").select("row.*")
 
     def misses(self, rows: DataFrame, key: Column) -> DataFrame:
         """Exactly the rows that ``hits`` leaves out."""
-        return self._probe(rows, key, "left_anti")
+        return self._probe(rows, key, "left_anti").select("row.*")
+
+    def flag(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """All rows, with a column ``name`` that is true on those that ``hits`` gives."""
+        return self._probe(rows, key, "left").select("row.*", F.isnotnull("word").alias(name))
 
     def _probe(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
         word, bits = _address(F.col("key"))
         present = (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits)
         wrapped = rows.select(key.alias("key"), F.struct("*").alias("row"))
-        return wrapped.join(F.broadcast(self._words), present, how).select("row.*")
+        return wrapped.join(F.broadcast(self._words), present, how)
 
 
 def _address(key: Column) -> tuple[Column, Column]:

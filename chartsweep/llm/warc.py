@@ -19,6 +19,7 @@ from chartsweep.llm.warc_files import BLANK_LINE, write_file
 from chartsweep.llm.warc_reader import RANGE_BYTES, read_records
 from chartsweep.operators.joins import keep_matching, key_set, look_up
 from chartsweep.sources import files
+from chartsweep.sources.scratch import pin, scratch_scope
 
 MIN_REVISIT_BYTES = 100
 
@@ -40,8 +41,8 @@ def write_pages(
 
     Of equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a response
     and the others are revisits of it. Only the pages that a screen suspects of being such copies
-    are shuffled. Each task writes one file into the new ``folder``, and ``_SUCCESS`` appears there
-    when all are complete.
+    are shuffled, and those sure to be revisits without their payloads. Each task writes one file
+    into the new ``folder``, and ``_SUCCESS`` appears there when all are complete.
 
     Null html is an empty payload, a null url is ``about:blank``, and line breaks in a url are
     percent-encoded. A null id comes after all others. A repeated row gives the same record again,
@@ -51,11 +52,11 @@ def write_pages(
     ship_library(spark)
     files.require_fresh(spark, folder, files.input_locations([pages]))
     files.make_folder(spark, folder)
-    records = _with_originals(_described(pages), min_revisit_bytes).select(
-        _record((captured or datetime.now(UTC)).astimezone(UTC)).alias("record")
-    )
+    record = _record((captured or datetime.now(UTC)).astimezone(UTC)).alias("record")
     write = partial(_write_task, quote(files.qualify(spark, folder), safe=":/@"), compress)
-    written = records.mapInArrow(write, "size long").agg(F.sum("size")).first()[0]
+    with scratch_scope(spark):
+        records = _with_originals(_described(pages), min_revisit_bytes).select(record)
+        written = records.mapInArrow(write, "size long").agg(F.sum("size")).first()[0]
     files.write_text(spark, f"{folder}/_SUCCESS", "")
     return written or 0
 
@@ -94,29 +95,26 @@ def _described(pages: DataFrame) -> DataFrame:
     for character in "\r\n":
         url = F.replace(url, F.lit(character), F.lit(quote(character)))
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    described = pages.select("page_id", url, payload, F.sha2(payload, 256))
-    return described.toDF("page_id", "url", "payload", "digest").withColumn(
+    described = pages.select("page_id", url, payload, F.length(payload), F.sha2(payload, 256))
+    return described.toDF("page_id", "url", "payload", "size", "digest").withColumn(
         "page", F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "url")
     )
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add ``original``, which on a revisit is the ``page`` of its response."""
-    quick_hash = F.xxhash64("payload")
-    repeated = (
-        pages.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy(quick_hash.alias("quick_hash"))
-        .count()
-        .where("count > 1")
-    )
+    quick_hash, large = F.xxhash64("payload"), F.col("size") >= min_revisit_bytes
+    repeated = pages.where(large).groupBy(quick_hash.alias("quick_hash")).count().where("count > 1")
     screen = Screen(repeated, F.col("quick_hash"))
     suspects = screen.hits(pages, quick_hash)
-    firsts = (
-        suspects.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.min("page").alias("original"))
+    firsts = pin(suspects.where(large).groupBy("digest").agg(F.min("page").alias("original")))
+    lightened = (
+        Screen(firsts, F.col("original"))
+        .flag(suspects, F.col("page"), "may_be_first")
+        .withColumn("payload", F.when(F.col("may_be_first") | ~large, F.col("payload")))
+        .drop("may_be_first")
     )
-    judged = look_up(suspects, firsts, "digest").withColumn(
+    judged = look_up(lightened, firsts, "digest").withColumn(
         "original", F.nullif(F.col("original"), F.col("page"))
     )
     return screen.misses(pages, quick_hash).unionByName(judged, allowMissingColumns=True)
@@ -124,7 +122,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 def _record(captured: datetime) -> Column:
     is_revisit = F.isnotnull("original")
-    head = F.format_string(_HTTP_HEAD, F.length("payload"))
+    head = F.format_string(_HTTP_HEAD, "size")
     body = F.when(is_revisit, b"").otherwise(F.col("payload"))
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),

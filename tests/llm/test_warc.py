@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from chartsweep.llm import warc
 from chartsweep.llm.warc import read_pages, resolve_revisits, write_pages
 from chartsweep.llm.warc_files import write_file
 from chartsweep.llm.warc_reader import read_records
@@ -47,6 +48,13 @@ def test_damage_is_never_passed_over_in_silence(spark, tmp_path, range_bytes):
     assert bag(lenient, "payload") == {b"good": 2}
 
 
+@pytest.mark.parametrize("content", [record(b"one") + record(b"two"), record(b"cut short")[:-9]])
+def test_a_gzip_member_must_hold_exactly_one_record(spark, tmp_path, content):
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(content))
+    with pytest.raises(Exception, match="No whole record starts at offset 0"):
+        read_records(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_pages_come_back_whole_with_copies_as_revisits(spark, tmp_path, compress):
     large, small, quoting = "é" * 50, "x" * 99, record(b"quoted").decode() * 3
@@ -74,6 +82,22 @@ def test_pages_come_back_whole_with_copies_as_revisits(spark, tmp_path, compress
     assert b"".join(map(gzip.decompress, stored) if compress else stored).count(large.encode()) == 2
 
 
+def test_the_copies_of_a_hot_page_are_shuffled_without_their_payload(spark, tmp_path, monkeypatch):
+    moved, look_up = Counter(), warc.look_up
+
+    def recorded(rows, *arguments):
+        moved.update(bag(rows.where("payload IS NOT NULL"), "page_id"))
+        return look_up(rows, *arguments)
+
+    monkeypatch.setattr(warc, "look_up", recorded)
+    rows = [(number, None, f"{number if number % 3 else 0:150}") for number in range(900)]
+    write_pages(frame(spark, PAGES, rows), f"{tmp_path}/archives", compress=False)
+    assert moved == {0: 1}
+    stored = b"".join(path.read_bytes() for path in tmp_path.glob("archives/*.warc"))
+    assert stored.count(b"WARC-Type: revisit") == 299
+    assert stored.count(b"utf-8\r\nContent-Length: 150\r\n") == 900
+
+
 def test_an_existing_folder_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError):
         write_pages(frame(spark, PAGES, []), str(tmp_path))
