@@ -23,6 +23,9 @@ from chartsweep.llm.words import ID_LISTS
 
 _TABLE_ENTRIES = 1 << 18
 
+# Ids and decoded texts take many times the memory of their source while they are being made.
+_SLICE_BYTES = 2 << 20
+
 
 def encode_documents(documents: DataFrame, tokenizer: str, decode: bool = False) -> DataFrame:
     """Per row, ``doc_id`` and the ``ids`` of its whole text under the tokenizer file given.
@@ -39,7 +42,7 @@ def encode_documents(documents: DataFrame, tokenizer: str, decode: bool = False)
         return struct_of(ids=ids, **decoded)
 
     fields = "ids array<int>, decoded string" if decode else "ids array<int>"
-    encoded = over_texts(documents.sparkSession, compute, fields)
+    encoded = over_texts(documents.sparkSession, compute, fields, _SLICE_BYTES)
     return documents.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
 
 

@@ -66,10 +66,12 @@ def near_duplicate_texts(spark: SparkSession, location: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, location: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of what they decode to."""
     documents = scan_table(spark, location, "documents")
+    # By way of JSON, which unlike a cast makes no string object for every id.
+    written = F.replace(F.btrim(F.to_json("ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     return bpe.encode_documents(documents, tokenizer_file(WORD_TOKENIZER), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(written, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
