@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -131,6 +133,14 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows):
+    """For each shuffle in the plan of ``rows``, the names of the columns that it carries."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.select("*").explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", printed.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def local(path):
     """A location on the local file system, as a ``Path``."""
     return Path(path.removeprefix("file://"))
