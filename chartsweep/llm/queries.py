@@ -12,6 +12,7 @@ from chartsweep.llm import (
     bpe,
     embedding_dedup,
     exact_dedup,
+    filter_audit,
     packing,
     pii,
     quality,
@@ -123,6 +124,12 @@ def document_token_counts(spark: SparkSession, location: str) -> DataFrame:
     return token_counts.count_tokens(documents, tokenizer_file(WORD_TOKENIZER))
 
 
+def filter_interactions(spark: SparkSession, location: str) -> DataFrame:
+    """What five common filters remove from each source at each step of all their 120 orders."""
+    documents, labels = (scan_table(spark, location, name) for name in ("documents", "labels"))
+    return filter_audit.audit_filters(documents, labels)
+
+
 def _spans_of(*kinds: str) -> Column:
     return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 

@@ -22,6 +22,7 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "pages": "page_id long, url string, html string",
     "embeddings": "vec_id long, embedding array<float>, label int",
+    "labels": "doc_id long, quality int, toxic int",
 }
 
 REPORTS = [
@@ -35,6 +36,7 @@ REPORTS = [
     queries.quality_scores,
     queries.document_shards,
     queries.document_token_counts,
+    queries.filter_interactions,
     corpus_pipeline.run,
 ]
 
@@ -54,7 +56,9 @@ def test_empty_tables_give_empty_results(spark, tmp_path, report):
     assert report(spark, database(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize("report", [queries.archived_pages, queries.duplicate_texts])
+@pytest.mark.parametrize(
+    "report", [queries.archived_pages, queries.duplicate_texts, queries.filter_interactions]
+)
 def test_reports_equal_their_sql(spark, data_dir, tmp_path, report):
     texts = [text for _, text in ODD_ROWS] * 2
     pages = [(number, None, text) for number, text in enumerate(texts)]
