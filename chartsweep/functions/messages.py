@@ -10,6 +10,7 @@ RANGE_TOTAL = "Total number of documents in range (%s - %s) to delete:   %s "
 LIST_TOTAL = "Total number of documents to delete:   %s "
 PROGRESS = "CLEANED %s out of %s document(s) StartTime= %s"
 TABLE_DONE = "Table %s is done: %s row(s) removed"
+TABLE_SO_FAR = "Table %s has keys pending: %s row(s) removed so far"
 CLOSING = "CLEANED %s out of %s document(s) "
 FAILURE = "Error deleting MinDocID = %s - MaxDocID = %s.  Error message - %s"
 UNKNOWN_SCRIPT = "Script value %s is not in configuration"

@@ -47,8 +47,7 @@ def sweep_orphans(store: TableStore) -> Snapshot:
     A null never makes an orphan. Each table is matched against its dangling ids, which are few,
     rather than against its parent's ids, so its wide rows need no shuffle.
     """
-    spark, base = store.spark, store.snapshot()
-    documents = base["doc_master"].select("doc_id")
+    spark = store.spark
 
     def dangling(table: str, parent_ids: DataFrame) -> DataFrame:
         return pin(key_set(drop_matching(base[table], parent_ids), *parent_ids.columns))
@@ -62,12 +61,13 @@ def sweep_orphans(store: TableStore) -> Snapshot:
         broken = pin(_broken_memberships(base["doc_gsp"], documents))
         return stage_delete(store, base, "doc_gsp", [broken])
 
-    with scratch_scope(spark):
+    with store.writing() as base, scratch_scope(spark):
+        documents = base["doc_master"].select("doc_id")
         searches = [partial(dangling, name, documents) for name in _CODED_TABLES]
         lost = dict(zip(_CODED_TABLES, run_all(spark, searches)))
         deletes = [partial(stage_delete, store, base, name, [lost[name]]) for name in lost]
         edits = run_all(spark, [*deletes, partial(stage_links, lost), stage_memberships])
-    return store.publish(base, edits)
+        return store.publish(base, edits)
 
 
 def sweep_unused_audits(store: TableStore, cutoff: datetime) -> Snapshot:
@@ -78,22 +78,22 @@ def sweep_unused_audits(store: TableStore, cutoff: datetime) -> Snapshot:
     still be in the making. If another job changes a table that this was judged on, the sweep is
     refused with ``PublishConflict`` and can be repeated; so no row ever loses an owner it uses.
     """
-    spark, base = store.spark, store.snapshot()
+    spark = store.spark
 
     def unused(owners: str, key: str, members: DataFrame) -> DataFrame:
         old = base[owners].where(F.col("created_at") < moment(cutoff)).select(key)
         return pin(drop_matching(old, key_set(members, key), even=True))
 
-    with scratch_scope(spark):
+    with store.writing() as base, scratch_scope(spark):
         results, audits = base["audit_result"], base["audit_batch"]
         vanished = pin(drop_matching(key_set(results, "doc_id"), base["doc_master"][["doc_id"]]))
         empty = unused("audit_batch", "audit_id", drop_matching(results, vanished))
         idle = unused("audit_params", "batch_params_id", drop_matching(audits, empty))
         lost = zip(AUDIT_TABLES, (vanished, empty, idle))
         edits = run_all(spark, [partial(stage_delete, store, base, t, [keys]) for t, keys in lost])
-    judged_on = ("doc_master", "audit_result", "audit_batch")
-    premises = (base.relying_on(name, may_grow=False) for name in judged_on)
-    return store.publish(base, [*edits, *premises])
+        judged_on = ("doc_master", "audit_result", "audit_batch")
+        premises = (base.relying_on(name, may_grow=False) for name in judged_on)
+        return store.publish(base, [*edits, *premises])
 
 
 def _broken_memberships(doc_gsp: DataFrame, documents: DataFrame) -> DataFrame:

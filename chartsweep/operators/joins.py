@@ -45,10 +45,15 @@ def drop_matching(rows: DataFrame, keys: DataFrame, *, even: bool = False) -> Da
     return _join(rows, keys, keys.columns, "left_anti", even=even)
 
 
+def drop_matching_any(rows: DataFrame, key_sets: Sequence[DataFrame]) -> DataFrame:
+    """The rows that match none of the key sets, each as often as in the input."""
+    return reduce(drop_matching, key_sets, rows)
+
+
 def keep_matching_any(rows: DataFrame, key_sets: Sequence[DataFrame]) -> DataFrame:
     """The rows that match at least one key set, each as often as in the input."""
     found = [
-        reduce(drop_matching, key_sets[:place], keep_matching(rows, keys))
+        drop_matching_any(keep_matching(rows, keys), key_sets[:place])
         for place, keys in enumerate(key_sets)
     ]
     return union_all(found) if found else rows.limit(0)

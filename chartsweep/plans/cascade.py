@@ -8,15 +8,14 @@ worked on at the same time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, IntegralType
+from pyspark.sql.types import DataType, IntegralType, StructType
 
-from chartsweep.operators.joins import Span, drop_matching, keep_matching_any
+from chartsweep.operators.joins import Span, drop_matching_any, keep_matching_any
 from chartsweep.plans.rules import Child, ColumnName, Guarded, Link, Membership, Owner, Pair, Rule
 from chartsweep.sources.tables import Tables
 
@@ -75,9 +74,14 @@ class Cascade:
         archive = self.archive if self.archive and self.archive.table in names else None
         return replace(self, rules=rules, archive=archive)
 
+    def rules_of(self, table: str) -> list[Rule]:
+        """The distinct rules that remove rows of ``table``; the root has one for its own key."""
+        rules = [rule for rule in self._all_rules if rule.table == table]
+        return [rule for place, rule in enumerate(rules) if rule not in rules[:place]]
+
     def sources_of(self, table: str) -> set[str]:
         """The other tables that the rules of ``table`` are judged on."""
-        compared = (pair for rule in self._rules_of(table) for pair in rule.comparisons(self._key))
+        compared = (pair for rule in self.rules_of(table) for pair in rule.comparisons(self._key))
         return {name for pair in compared for name, _ in pair} - {table}
 
     @property
@@ -97,13 +101,19 @@ class Cascade:
 
     def check(self, tables: Tables) -> None:
         """Refuse unknown tables and columns, unlike key types and paths that miss the root."""
+        named = set().union(*(rule.tables for rule in self._all_rules))
+        named |= {self.archive.table} if self.archive else set()
+        self.check_schemas({name: tables[name].schema for name in named if name in tables})
+
+    def check_schemas(self, schemas: Mapping[str, StructType]) -> None:
+        """Like ``check``, for a caller that knows the schemas without listing any table."""
         compared = [pair for rule in self._all_rules for pair in rule.comparisons(self._key)]
         updated = [(self.root, self.status)] if self.status else []
         if self.archive:
             compared.append(((self.archive.table, self.archive.key), self._key))
             updated.append((self.archive.table, self.archive.stamp))
         compared += [(column, column) for column in updated]
-        faults = dict.fromkeys(filter(None, (self._fault(tables, *pair) for pair in compared)))
+        faults = dict.fromkeys(filter(None, (self._fault(schemas, *pair) for pair in compared)))
         if faults:
             raise InvalidCascade("; ".join(faults))
 
@@ -122,7 +132,7 @@ class Cascade:
         The sets that take joins to find go through ``pin``, if given, to be computed only once.
         """
         key_sets = []
-        for rule in self._rules_of(table):
+        for rule in self.rules_of(table):
             purged = audit_keys if rule.audit else keys
             found = None if purged is None else rule.doomed(tables, purged, span)
             if found is not None:
@@ -134,7 +144,7 @@ class Cascade:
     ) -> dict[str, DataFrame]:
         """Per table, the rows that a purge of the root keys ``keys`` leaves. Nothing is run."""
         return {
-            name: reduce(drop_matching, self.doomed(name, tables, keys, audit_keys), tables[name])
+            name: drop_matching_any(tables[name], self.doomed(name, tables, keys, audit_keys))
             for name in self.tables
         }
 
@@ -155,16 +165,14 @@ class Cascade:
     def _all_rules(self) -> list[Rule]:
         return [*self.rules, Child(self.root, self.key)]
 
-    def _rules_of(self, table: str) -> list[Rule]:
-        rules = [rule for rule in self._all_rules if rule.table == table]
-        return [rule for place, rule in enumerate(rules) if rule not in rules[:place]]
-
-    def _fault(self, tables: Tables, near: ColumnName, far: ColumnName) -> str | None:
+    def _fault(
+        self, schemas: Mapping[str, StructType], near: ColumnName, far: ColumnName
+    ) -> str | None:
         types = {}
         for table, column in (far, near):
-            if table not in tables:
+            if table not in schemas:
                 return f"unknown table {table}"
-            fields = {field.name.lower(): field.dataType for field in tables[table].schema}
+            fields = {field.name.lower(): field.dataType for field in schemas[table]}
             if column.lower() not in fields:
                 misses_root = ", so the rule misses the root" if self._key in types else ""
                 return f"unknown column {table}.{column}{misses_root}"

@@ -16,6 +16,8 @@ from chartsweep.sources.tables import Tables
 ColumnName = tuple[str, str]
 Comparison = tuple[ColumnName, ColumnName]
 
+_NO_ROOT = "", ""
+
 
 @dataclass(frozen=True)
 class Link:
@@ -58,6 +60,15 @@ class Rule(ABC):
     def comparisons(self, root: ColumnName) -> Iterator[Comparison]:
         """All pairs of columns that the rule equates, given the root's key column."""
 
+    @property
+    def tables(self) -> set[str]:
+        """The rule's own table and those that it is judged on."""
+        return {table for pair in self.comparisons(_NO_ROOT) for table, _ in pair} - {_NO_ROOT[0]}
+
+    def confined_to(self) -> list[Child]:
+        """For each table of which only the purged keys' own rows matter, the rule finding those."""
+        return []
+
     @property
     def is_direct(self) -> bool:
         """Whether the rule's key set is the work list itself, with nothing to work out."""
@@ -92,6 +103,14 @@ class Child(Rule):
     def comparisons(self, root: ColumnName) -> Iterator[Comparison]:
         return _along(self.table, self.path, self.key, root)
 
+    def confined_to(self) -> list[Child]:
+        tables = self.table, *(link.table for link in self.path)
+        return [Child(table, self.key, self.path[done:]) for done, table in enumerate(tables)]
+
+    def goes_like(self, other: Child) -> bool:
+        """Whether both rules lead from the same table along the same columns."""
+        return set(self.comparisons(_NO_ROOT)) == set(other.comparisons(_NO_ROOT))
+
     @property
     def is_direct(self) -> bool:
         return not self.path
@@ -114,6 +133,10 @@ class Guarded(Rule):
         for guard in self.guards:
             yield from guard.comparisons(self.table)
 
+    def confined_to(self) -> list[Child]:
+        guards_itself = any(guard.table == self.table for guard in self.guards)
+        return [] if guards_itself else [Child(self.table, self.key)]
+
     def widest(self) -> Rule:
         return Child(self.table, self.key, audit=self.audit)
 
@@ -137,6 +160,10 @@ class Pair(Rule):
         for parent in self.parents:
             yield from _along(self.table, [parent], self.key, root)
 
+    def confined_to(self) -> list[Child]:
+        parents = (Child(parent.table, self.key) for parent in self.parents)
+        return [Child(self.table, self.key, self.parents[:1]), *parents]
+
 
 @dataclass(frozen=True)
 class Owner(Rule):
@@ -151,6 +178,8 @@ class Owner(Rule):
             raise ValueError(f"The owner rule of {self.table} has no policy {self.policy!r}")
 
     def doomed(self, tables: Tables, keys: DataFrame, span: Span = None) -> DataFrame | None:
+        if self.policy == "keep":
+            return None
         path = [link.hop(tables) for link in self.path]
         return paths.owner_keys(path, keys.toDF(self.key), self.policy)
 

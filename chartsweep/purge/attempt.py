@@ -21,14 +21,16 @@ from chartsweep.operators.joins import keep_matching_any
 from chartsweep.operators.keys import drain_keys, next_batch
 from chartsweep.operators.ordering import rank_rows
 from chartsweep.purge.failures import failed_batch, log_failure
+from chartsweep.purge.id_folders import Reach
 from chartsweep.purge.marks import stage_marks, stage_stamps
 from chartsweep.purge.options import ARCHIVE, MODES
 from chartsweep.purge.state import PurgeState, pending_name, progress_name, saved_name
 from chartsweep.session import run_all
-from chartsweep.sources.clustering import keeping_order
-from chartsweep.sources.rewrites import files_holding, id_column, stage_delete
+from chartsweep.sources.clustering import file_for_file
+from chartsweep.sources.rewrites import files_holding, read_apart, stage_delete
 from chartsweep.sources.scratch import SharedPins
 from chartsweep.sources.store import Edit, PublishConflict, Snapshot, TableStore
+from chartsweep.sources.tables import Tables
 
 # How often shared owners are judged afresh when other jobs keep adding members.
 _JUDGEMENTS = 10
@@ -105,6 +107,18 @@ class Attempt:
         ranked = rank_rows(pending, [self._cascade.key])
         return ranked.where(F.col("rank") < self._size).drop("rank")
 
+    @cached_property
+    def _reach(self) -> Reach:
+        return Reach(self._keys(), self._state.span)
+
+    def _files_with(self, base: Snapshot, table: str, keys: DataFrame) -> dict[str, int]:
+        """The files that hold keys of the work list in the column that ``keys`` is named for."""
+        rows = self._reach.rows(base, table, *keys.columns)
+        return files_holding(rows, [keys], [self._state.span])
+
+    def _key_rows(self, doomed: list[DataFrame]) -> int:
+        return sum(self._pins.sizes.get(keys, self._size) for keys in doomed)
+
     def _keys(self, condition: str = "true") -> DataFrame:
         return self._work.where(condition).select(self._cascade.key)
 
@@ -134,7 +148,8 @@ class Attempt:
     def _publish_marks(self) -> Snapshot:
         base, cascade = self._before, self._cascade
         with self._working_on(cascade.root):
-            marks = stage_marks(self._store, base, cascade, self._work, self._state.span)
+            touched = self._files_with(base, cascade.root, self._keys())
+            marks = stage_marks(self._store, base, cascade, self._work, touched, self._size)
         return self._store.publish(base, [marks])
 
     def _stage_survivors(self, base: Snapshot, found: Mapping[str, _Finding]) -> list[Edit]:
@@ -191,7 +206,7 @@ class Attempt:
             return Edit(name, before.schema(name), removed=before.parts(name))
         return self._store.stage(name, drain_keys(before[name], self._keys()), before.parts(name))
 
-    def _doomed(self, name: str, judged: Snapshot) -> list[DataFrame]:
+    def _doomed(self, name: str, judged: Tables) -> list[DataFrame]:
         audit_keys = self._keys("with_audit") if self._state.any_audit else None
         return self._cascade.doomed(
             name, judged, self._keys(), audit_keys, span=self._state.span, pin=self._pins.pin
@@ -199,10 +214,17 @@ class Attempt:
 
     def _search(self, name: str, judged: Snapshot, target: Snapshot) -> _Finding:
         """A key set that is no pin is the work list itself, so all their bounds are known."""
+        rules = self._cascade.rules_of(name)
+        rules = [rule for rule in rules if self._state.any_audit or not rule.audit]
         with self._working_on(name):
-            doomed = self._doomed(name, judged)
+            tables = self._reach.tables_for(rules, judged)
+            doomed = self._doomed(name, tables)
+            if not doomed:
+                return [], {}
+            if target is not judged:
+                tables = self._reach.tables_for(rules, target)
             spans = [self._pins.spans.get(keys, self._state.span) for keys in doomed]
-            return doomed, files_holding(target[name], doomed, spans) if doomed else {}
+            return doomed, files_holding(tables[name], doomed, spans)
 
     def _stage_table(
         self, name: str, judged: Snapshot, target: Snapshot, finding: _Finding | None = None
@@ -213,7 +235,8 @@ class Attempt:
         if not doomed:
             return []
         with self._working_on(name):
-            delete = stage_delete(self._store, target, name, doomed, touched)
+            key_rows = self._key_rows(doomed)
+            delete = stage_delete(self._store, target, name, doomed, touched, key_rows)
             saves = state.options.keep_removed and name != cascade.root
             saved = [self._stage_saved(target, delete, doomed)] if saves else []
         self._table_done(name, state.removed.get(name, 0) + delete.matched)
@@ -221,18 +244,18 @@ class Attempt:
 
     def _stage_saved(self, target: Snapshot, delete: Edit, doomed: list[DataFrame]) -> Edit:
         """Stage the rows that ``delete`` removes, read from just the files that it replaces."""
-        name = delete.table
-        removed = keep_matching_any(target.read(name, delete.removed), doomed)
-        in_order = keeping_order(removed, id_column(name, doomed), len(delete.removed))
-        return self._store.stage(saved_name(name), in_order)
+        scan = read_apart(target, delete.table, delete.removed)
+        removed = file_for_file(scan, keep_matching_any, doomed, self._key_rows(doomed))
+        return self._store.stage(saved_name(delete.table), removed)
 
     def _stage_stamps(self, base: Snapshot) -> list[Edit]:
         archive = self._cascade.archive
         if archive is None or not self._state.any_archive:
             return []
-        keys = self._keys(f"mode = '{ARCHIVE.name}'")
+        keys, now = self._keys(f"mode = '{ARCHIVE.name}'").toDF(archive.key), self._started
         with self._working_on(archive.table):
-            return [stage_stamps(self._store, base, archive, keys, self._started)]
+            touched = self._files_with(base, archive.table, keys)
+            return [stage_stamps(self._store, base, archive, keys, now, touched, self._size)]
 
     def _stage_progress(self) -> list[Edit]:
         """Progress is a table, since there can be as many batches as keys."""

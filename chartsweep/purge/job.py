@@ -9,7 +9,7 @@ A purge publishes these versions of its store, and can be resumed from any of th
 
 All batches go through a table together, so their number has no bearing on the cost. The
 total, each finished table, any failure and the closing count are reported and put in the journal
-as they happen.
+as they happen. In a store with id folders, only the folders of the keys' ranges are opened.
 """
 
 from __future__ import annotations
@@ -30,12 +30,14 @@ from chartsweep.operators.joins import drop_matching, keep_matching, key_set, sp
 from chartsweep.operators.keys import select_key_range
 from chartsweep.plans.cascade import Cascade
 from chartsweep.purge.attempt import Attempt
+from chartsweep.purge.id_folders import Reach
 from chartsweep.purge.journal import FAILED, FINISHED, STARTED, TABLE_DONE, Journal, new_run
 from chartsweep.purge.options import ARCHIVE, MODES, PurgeOptions, marked_mode
 from chartsweep.purge.state import (
     PurgeState,
     UnfinishedPurge,
     pending_name,
+    progress_name,
     require_finished,
     saved_name,
 )
@@ -58,6 +60,12 @@ class PurgeResult:
     found: int
     cleaned: int
 
+    def progress(self) -> DataFrame | None:
+        """The stored rows of the batches that the run finished, in order, if it has written any."""
+        name = progress_name(self.cascade)
+        added = set(self.after.parts(name)) - set(self.before.parts(name))
+        return self.after.read(name, added).orderBy("done") if added else None
+
     def summary(self) -> DataFrame:
         """A ``change_summary`` of the run, with ``rows_stamped`` if there is an archive log."""
         archive = self.cascade.archive
@@ -74,7 +82,11 @@ class PurgeResult:
 
 
 class Purge:
-    """Purges of one store by one cascade. ``clock`` tells the time; ``report`` gets messages."""
+    """Purges of one store by one cascade.
+
+    ``clock`` tells the time. ``report`` gets the messages, and with ``each_batch`` also the
+    progress message of every batch, which is otherwise only stored.
+    """
 
     def __init__(
         self,
@@ -82,16 +94,20 @@ class Purge:
         cascade: Cascade,
         clock: Callable[[], datetime] = datetime.now,
         report: Callable[[str], None] = log.info,
+        each_batch: bool = False,
     ):
         self.store = store
         self.cascade = cascade
         self.clock = clock
         self.report = report
-        cascade.check(store.snapshot())
+        self.each_batch = each_batch
+        current = store.snapshot()
+        cascade.check_schemas({name: current.schema(name) for name in current})
 
     def purge_range(self, lo: Any, hi: Any, options: PurgeOptions = _DEFAULTS) -> PurgeResult:
         """Purge the root keys between inclusive bounds; null or reversed bounds purge nothing."""
-        total = self.submit(select_key_range(self._root(), self.cascade.key, lo, hi), options)
+        root = self._root(Reach(None, span_of(lo, hi)))
+        total = self.submit(select_key_range(root, self.cascade.key, lo, hi), options)
         self.report(render_message(messages.RANGE_TOTAL, lo, hi, total))
         return self._finish(options)
 
@@ -104,15 +120,16 @@ class Purge:
     def purge_keys(self, keys: DataFrame, options: PurgeOptions = _DEFAULTS) -> PurgeResult:
         """Purge a one-column list of any size. Null, unknown and repeated ids are harmless."""
         key = self.cascade.key
-        listed = keep_matching(self._root().select(key), key_set(keys.toDF(key), key), even=True)
-        return self.run(listed, options)
+        known = self._root(Reach(keys)).select(key)
+        return self.run(keep_matching(known, key_set(keys.toDF(key), key), even=True), options)
 
     def purge_marked(self, options: PurgeOptions = _DEFAULTS) -> PurgeResult:
         """Finish the keys that carry a mark although no work list has them, each in its mode."""
         if self.cascade.status is None:
             raise ValueError("The cascade declares no status column")
         mode = marked_mode(F.col(self.cascade.status)).alias("mode")
-        return self.run(self._root().select(self.cascade.key, mode).dropna(), options)
+        root = self.store.snapshot()[self.cascade.root]
+        return self.run(root.select(self.cascade.key, mode).dropna(), options)
 
     def run(self, work: DataFrame, options: PurgeOptions = _DEFAULTS) -> PurgeResult:
         """Submit a work list and purge all of it."""
@@ -130,17 +147,11 @@ class Purge:
         The optional columns ``mode`` and ``with_audit`` override ``options`` key by key. The
         edits ``alongside`` are published in the same version as the list, or not at all.
         """
-        base = self.store.snapshot()
-        require_finished(base)
-        listing, state = self._stage_work_list(base, work, options)
-        edits = [listing, *alongside]
-        if options.keep_removed:
-            # Root rows are saved now, while they still have their own status.
-            root, key = self.cascade.root, self.cascade.key
-            rows = keep_matching(within(base[root], key, state.span), listing.written.select(key))
-            edits.append(self.store.stage(saved_name(root), rows))
-            edits.append(self.store.stage(saved_name(listing.table), listing.written))
-        self.store.publish(base, edits, state.as_notes())
+        with self.store.writing() as base:
+            require_finished(base)
+            listing, state = self._stage_work_list(base, work, options)
+            saved = self._stage_saved_root(base, listing, state) if options.keep_removed else []
+            self.store.publish(base, [listing, *alongside, *saved], state.as_notes())
         self._record_standing(state, state.pending)
         return state.total
 
@@ -152,8 +163,11 @@ class Purge:
         """
         if limit is not None and limit < 0:
             raise ValueError(f"The limit must not be negative, but is {limit}")
-        before = after = self.store.snapshot()
-        start = PurgeState.of(before)
+        with self.store.writing() as before:
+            return self._resume(before, limit)
+
+    def _resume(self, before: Snapshot, limit: int | None) -> PurgeResult:
+        after, start = before, PurgeState.of(before)
         if start is None:
             return PurgeResult(self.cascade, before, after, found=0, cleaned=0)
         if start.cascade.to_json() != self.cascade.to_json():
@@ -165,16 +179,29 @@ class Purge:
                 after = self._attempt(after, size)
             cleaned += size
         self._record_standing(start, start.pending - cleaned)
+        result = PurgeResult(self.cascade, before, after, start.pending, cleaned)
+        if self.each_batch and (batches := result.progress()):
+            for (message,) in batches.select("message").toLocalIterator():
+                self.report(message)
         if start.options.messages == 1:
             done = start.total - start.pending + cleaned
             self.report(render_message(messages.CLOSING, done, start.total))
-        return PurgeResult(self.cascade, before, after, start.pending, cleaned)
+        return result
+
+    def _stage_saved_root(self, base: Snapshot, listing: Edit, state: PurgeState) -> list[Edit]:
+        """Root rows are saved with the work list, while they still have their own status."""
+        root, key = self.cascade.root, self.cascade.key
+        keys = listing.written.select(key)
+        near = within(Reach(keys, state.span).rows(base, root, key), key, state.span)
+        saved = {root: keep_matching(near, keys), listing.table: listing.written}
+        return [self.store.stage(saved_name(name), rows) for name, rows in saved.items()]
 
     def _stage_work_list(
         self, base: Snapshot, work: DataFrame, options: PurgeOptions
     ) -> tuple[Edit, PurgeState]:
         key, name = self.cascade.key, pending_name(self.cascade)
-        key_type = base[self.cascade.root].select(key).schema[0].dataType
+        fields = base.schema(self.cascade.root)
+        key_type = next(field.dataType for field in fields if field.name.lower() == key.lower())
         defaults = {"mode": options.mode, "with_audit": options.delete_audit == 1}
         settings = (
             setting if setting in work.columns else F.lit(value).alias(setting)
@@ -207,7 +234,8 @@ class Purge:
 
     def _attempt(self, before: Snapshot, size: int) -> Snapshot:
         state = PurgeState.of(before)
-        attempt = Attempt(self.store, before, size, self.clock(), partial(self._table_done, state))
+        table_done = partial(self._table_done, state, size == state.pending)
+        attempt = Attempt(self.store, before, size, self.clock(), table_done)
         try:
             return attempt.run()
         except Exception as error:
@@ -225,10 +253,12 @@ class Purge:
         if not pending:
             journal.record(FINISHED, root, total, render_message(messages.CLOSING, total, total))
 
-    def _table_done(self, state: PurgeState, table: str, rows: int) -> None:
-        Journal(self.store, state.run).record(TABLE_DONE, table, rows)
+    def _table_done(self, state: PurgeState, for_all_keys: bool, table: str, rows: int) -> None:
+        if for_all_keys:
+            Journal(self.store, state.run).record(TABLE_DONE, table, rows)
         if state.options.messages == 1:
-            self.report(render_message(messages.TABLE_DONE, table, rows))
+            template = messages.TABLE_DONE if for_all_keys else messages.TABLE_SO_FAR
+            self.report(render_message(template, table, rows))
 
     def _record_failure(self, state: PurgeState, attempt: Attempt, error: Exception) -> None:
         row, table = attempt.log_failure(self.clock(), str(error)), attempt.table_of(error)
@@ -244,5 +274,5 @@ class Purge:
             self.report(render_message(messages.CLOSING, 0, 0))
         return result
 
-    def _root(self) -> DataFrame:
-        return self.store.snapshot()[self.cascade.root]
+    def _root(self, reach: Reach) -> DataFrame:
+        return reach.rows(self.store.snapshot(), self.cascade.root, self.cascade.key)

@@ -3,7 +3,8 @@
     <root>/journal/<run>/<entry>.json
 
 A *run* lasts from the storing of a work list until its last key is done, through any failures and
-restarts. A table is done when its survivors are written; they become visible with all the others.
+restarts. A table is done when its survivors are written for the last of those keys; they become
+visible with all the others.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import time
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartsweep.sources import files
 from chartsweep.sources.store import Snapshot, TableStore
@@ -51,10 +53,16 @@ class Journal:
         files.write_text(self._spark, draft, json.dumps(entry | {"micros": time.time_ns() // 1000}))
         files.move(self._spark, draft, path)
 
-    def entries(self) -> DataFrame:
-        """The entries: ``recorded_at``, ``event``, ``table_name``, ``row_count``, ``message``.
+    def history(self) -> DataFrame:
+        """All entries: ``recorded_at``, ``event``, ``table_name``, ``row_count``, ``message``.
 
         The count is of documents, but for a finished table of the rows it has lost in this run.
         """
         stored = self._spark.read.json(files.literal(self._folder), _ENTRY)
         return stored.selectExpr("timestamp_micros(micros) AS recorded_at", "* EXCEPT (micros)")
+
+    def entries(self) -> DataFrame:
+        """The latest entry per event and table: a table can fail again, or lose late arrivals."""
+        history = self.history()
+        latest = F.max(F.struct(*history.columns)).alias("latest")
+        return history.groupBy("event", "table_name").agg(latest).select("latest.*")

@@ -2,36 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import Span
 from chartsweep.operators.updates import mark_status, stamp_deleted
 from chartsweep.plans.cascade import ArchiveLog, Cascade
 from chartsweep.purge.options import mark_of
+from chartsweep.sources.clustering import Change
 from chartsweep.sources.rewrites import files_holding, stage_rewrite
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
 
 def stage_marks(
-    store: TableStore, base: Snapshot, cascade: Cascade, work: DataFrame, span: Span = None
+    store: TableStore,
+    base: Snapshot,
+    cascade: Cascade,
+    work: DataFrame,
+    touched: Mapping[str, int] | None = None,
+    key_rows: int | None = None,
 ) -> Edit:
     """Stage the root with each key of ``work`` marked as its column ``mode`` says."""
-    mark = partial(
-        mark_status, keys=work, on=cascade.key, column=cascade.status, value=mark_of(F.col("mode"))
-    )
-    keys = [work.select(cascade.key)]
-    touched = files_holding(base[cascade.root], keys, [span])
-    return stage_rewrite(store, base, cascade.root, keys, mark, touched)
+
+    def mark(root: DataFrame, lists: Sequence[DataFrame]) -> DataFrame:
+        return mark_status(root, *lists, cascade.key, cascade.status, mark_of(F.col("mode")))
+
+    if touched is None:
+        touched = files_holding(base[cascade.root], [work.select(cascade.key)])
+    return stage_rewrite(store, base, cascade.root, [work], mark, touched, key_rows)
 
 
 def stage_stamps(
-    store: TableStore, base: Snapshot, archive: ArchiveLog, keys: DataFrame, now: datetime
+    store: TableStore,
+    base: Snapshot,
+    archive: ArchiveLog,
+    keys: DataFrame,
+    now: datetime,
+    touched: Mapping[str, int] | None = None,
+    key_rows: int | None = None,
 ) -> Edit:
     """Stage the archive log with ``now`` as the deletion time on all rows of ``keys``."""
-    keys = keys.toDF(archive.key)
-    stamp = partial(stamp_deleted, keys=keys, on=archive.key, column=archive.stamp, now=now)
-    return stage_rewrite(store, base, archive.table, [keys], stamp)
+    keys, stamp = keys.toDF(archive.key), stamping(archive, now)
+    return stage_rewrite(store, base, archive.table, [keys], stamp, touched, key_rows)
+
+
+def stamping(archive: ArchiveLog, now: datetime) -> Change:
+    """The change that stamps the archive log's rows of one key set."""
+    return lambda log, key_sets: stamp_deleted(log, *key_sets, archive.key, archive.stamp, now)

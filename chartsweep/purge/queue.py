@@ -12,18 +12,29 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import drop_matching, keep_matching, key_set, look_up, union_all
+from chartsweep.operators.joins import (
+    Span,
+    drop_matching,
+    keep_matching,
+    key_set,
+    look_up,
+    union_all,
+    within,
+)
+from chartsweep.plans.documents import DOCUMENTS
+from chartsweep.plans.rules import Child
 from chartsweep.purge.footprint import (
     ROW_COUNTS,
     document_rows,
     membership_documents,
     membership_sizes,
 )
+from chartsweep.purge.id_folders import Reach
 from chartsweep.purge.job import Purge, PurgeResult
 from chartsweep.purge.options import ARCHIVE, PurgeOptions
 from chartsweep.purge.requests import ACCEPTED, accepted, first_requests, refused, resolve_requests
 from chartsweep.session import run_all
-from chartsweep.sources.scratch import pin, scratch_scope
+from chartsweep.sources.scratch import SharedPins, pin, scratch_scope
 from chartsweep.sources.store import Snapshot
 from chartsweep.sources.tables import Tables
 
@@ -34,6 +45,7 @@ REFUSED = "refused_requests"
 # Batches belong to single requests, so a pass over many has no progress rows of its own.
 QUEUE_OPTIONS = PurgeOptions(messages=False)
 
+_DOCUMENT_COUNTS = {**ROW_COUNTS, "archive_log": "stamped_rows"}
 _COUNTS = (
     "documents",
     "icd_rows",
@@ -70,13 +82,14 @@ def apply_requests(purge: Purge, requests: DataFrame, with_accounts: bool = Fals
     no trace, or its documents are fixed and it will never be taken up again.
     """
     store, cascade = purge.store, purge.cascade
-    base = purge.resume().after
-    with scratch_scope(store.spark):
-        resolved = new_requests(requests, base)
-        owners = pin(first_requests(resolved, base[cascade.root].select(cascade.key)))
+    purge.resume()
+    with store.writing() as base, scratch_scope(store.spark):
+        resolved, pins = new_requests(requests, base), SharedPins()
+        owners = pins.pin(first_requests(resolved, base[cascade.root].select(cascade.key)))
         records = {GRANTED: accepted(resolved), REFUSED: refused(resolved)}
         if with_accounts:
-            records[ACCOUNTS] = request_accounts(resolved, owners, base)
+            owned = owned_rows(owners.select(cascade.key), pins.spans[owners], base)
+            records[ACCOUNTS] = request_accounts(resolved, owners, owned)
         staged = run_all(store.spark, [partial(store.stage, *each) for each in records.items()])
         purge.submit(owners, QUEUE_OPTIONS, [*staged, base.relying_on(GRANTED, may_grow=False)])
     return purge.resume()
@@ -94,9 +107,27 @@ def new_requests(requests: DataFrame, base: Snapshot) -> DataFrame:
     return pin(resolved)
 
 
+def owned_rows(documents: DataFrame, span: Span, base: Snapshot) -> Tables:
+    """Of each table that the accounts count, just the rows that go with ``documents``.
+
+    So the accounts of a short queue read few row groups, and group no other document's rows.
+    """
+    reach, pins = Reach(documents, span), SharedPins()
+
+    def rows_of(name: str) -> DataFrame:
+        (rule,) = DOCUMENTS.rules_of(name) or [Child(name, DOCUMENTS.key)]
+        tables = reach.tables_for([rule], base)
+        keys = documents if rule.is_direct else pins.pin(rule.doomed(tables, documents, span))
+        return keep_matching(within(tables[name], *keys.columns, pins.spans.get(keys, span)), keys)
+
+    names = [*_DOCUMENT_COUNTS, "doc_gsp"]
+    found = run_all(base.spark, [partial(rows_of, name) for name in names])
+    return {DOCUMENTS.root: documents, **dict(zip(names, found))}
+
+
 def request_accounts(resolved: DataFrame, owners: DataFrame, tables: Tables) -> DataFrame:
     """Per request, the rows that go with the documents it owns. No row counts for two requests."""
-    sizes = document_rows(tables, {**ROW_COUNTS, "archive_log": "stamped_rows"})
+    sizes = document_rows(tables, _DOCUMENT_COUNTS)
     by_document = sizes.join(owners, "doc_id").withColumns(
         {
             "audit_rows": F.when(F.col("with_audit"), F.col("audit_rows")),

@@ -20,8 +20,9 @@ from chartsweep.operators.joins import (
 from chartsweep.plans.cascade import Cascade
 from chartsweep.purge.state import pending_name, require_finished, saved_name
 from chartsweep.session import run_all
-from chartsweep.sources.clustering import keeping_order
-from chartsweep.sources.rewrites import files_holding, id_column, stage_delete
+from chartsweep.sources.clustering import in_ranges
+from chartsweep.sources.rewrites import files_holding, stage_delete
+from chartsweep.sources.schemas import ID_COLUMNS
 from chartsweep.sources.scratch import pin, pin_and_measure, scratch_scope
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
@@ -34,13 +35,12 @@ def restore(store: TableStore, cascade: Cascade, keys: DataFrame) -> Snapshot:
     are, and restoring twice adds nothing. Archive stamps are not undone, and keys that were purged
     without ``keep_removed`` hold no saved row back.
     """
-    base = store.snapshot()
-    require_finished(base)
-    if saved_name(pending_name(cascade)) not in base:
-        raise ValueError("No purge of this store has kept its removed rows")
-    with scratch_scope(store.spark):
+    with store.writing() as base, scratch_scope(store.spark):
+        require_finished(base)
+        if saved_name(pending_name(cascade)) not in base:
+            raise ValueError("No purge of this store has kept its removed rows")
         edits = _stage_restore(store, base, cascade, key_set(keys.toDF(cascade.key), cascade.key))
-    return store.publish(base, edits)
+        return store.publish(base, edits)
 
 
 def _stage_restore(
@@ -62,7 +62,8 @@ def _stage_restore(
         held = cascade.doomed(name, whole, purged, audited, span=staying_span, pin=pin)
         rows = base.read(saved, touched)
         asked, unasked = keep_matching_any(rows, reached), reduce(drop_matching, reached, rows)
-        in_order = partial(keeping_order, column=id_column(name, reached), files=len(touched))
+        id_column = ID_COLUMNS.get(name, reached[0].columns[0])
+        in_order = partial(in_ranges, columns=[id_column], files=len(touched))
         return [
             store.stage(name, in_order(reduce(drop_matching, held, asked))),
             store.stage(saved, in_order(unasked.union(keep_matching_any(asked, held))), touched),

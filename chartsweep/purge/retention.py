@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartsweep.functions.times import moment
-from chartsweep.operators.joins import drop_matching, look_up, union_all
+from chartsweep.operators.joins import drop_matching_any, look_up, union_all
 from chartsweep.session import run_all
-from chartsweep.sources.clustering import keeping_order
+from chartsweep.sources.clustering import file_for_file
 from chartsweep.sources.parts import Part
-from chartsweep.sources.rewrites import files_holding
+from chartsweep.sources.rewrites import files_holding, read_apart
 from chartsweep.sources.scratch import pin, scratch_scope
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 from chartsweep.sources.tables import Tables
@@ -54,8 +54,17 @@ class MonthlyLayout:
 
         Child rows that wait there move to the month of their root row when that arrives.
         """
+        with store.writing() as base:
+            return store.publish(base, self._stage_load(store, base, tables))
+
+    def expire(self, store: TableStore, cutoff: datetime) -> Snapshot:
+        """Publish the tables without the keys received before ``cutoff`` and their child rows."""
+        with store.writing() as base:
+            return store.publish(base, self._stage_expiry(store, base, cutoff))
+
+    def _stage_load(self, store: TableStore, base: Snapshot, tables: Tables) -> list[Edit]:
         month = F.date_format(F.col(self.received).cast("date"), "yyyy-MM")
-        base, root = store.snapshot(), tables[self.root].withColumn(MONTH, month)
+        root = tables[self.root].withColumn(MONTH, month)
         # A late child row belongs to the month of a root row that was loaded earlier.
         roots = (source[self.root] for source in (base, tables) if self.root in source)
         months = union_all(rows.select(self.key, month.alias(MONTH)) for rows in roots)
@@ -73,12 +82,9 @@ class MonthlyLayout:
             rows = rows.fillna(NO_MONTH, [MONTH]).hint("rebalance", MONTH)
             return store.stage(name, rows, refiled, folder_by=MONTH)
 
-        writes = [partial(stage, name) for name in self.tables]
-        return store.publish(base, run_all(store.spark, writes))
+        return run_all(store.spark, [partial(stage, name) for name in self.tables])
 
-    def expire(self, store: TableStore, cutoff: datetime) -> Snapshot:
-        """Publish the tables without the keys received before ``cutoff`` and their child rows."""
-        base = store.snapshot()
+    def _stage_expiry(self, store: TableStore, base: Snapshot, cutoff: datetime) -> list[Edit]:
         last_month = f"{cutoff.year:04}-{cutoff.month:02}"
         by_month = {name: _parts_by_month(base.parts(name)) for name in self.tables}
 
@@ -88,8 +94,7 @@ class MonthlyLayout:
             edits = [Edit(name, base.schema(name), removed=tuple(chain.from_iterable(expired)))]
             for month in months.keys() & {last_month, None}:
                 if touched := files_holding(base.read(name, months[month]), [keys]):
-                    survivors = drop_matching(base.read(name, touched), keys)
-                    rows = keeping_order(survivors, self.key, len(touched))
+                    rows = file_for_file(read_apart(base, name, touched), drop_matching_any, [keys])
                     rows = rows.withColumn(MONTH, F.lit(month)) if month else rows
                     edits.append(store.stage(name, rows, touched, MONTH if month else None))
             return edits
@@ -102,7 +107,7 @@ class MonthlyLayout:
         with scratch_scope(store.spark):
             keys = pin(root.where(F.col(self.received) < moment(cutoff)).select(self.key))
             staged = run_all(store.spark, [partial(stage, name, keys) for name in self.tables])
-        return store.publish(base, list(chain.from_iterable(staged)))
+        return list(chain.from_iterable(staged))
 
     def changes(self, before: Snapshot, after: Snapshot) -> DataFrame:
         """Per table and month, the rows in both versions and the ``action`` that explains them."""

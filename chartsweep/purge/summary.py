@@ -28,7 +28,7 @@ def table_totals(tables: Tables, names: Collection[str], **others: Tables) -> Da
     # One uncounted row per table keeps an empty table in the result.
     listed = parts[0].sparkSession.range(0, len(names), numPartitions=1).toDF("number")
     counts = (F.expr(f"count_if(place = {place}) AS {name}") for place, name in enumerate(counted))
-    totals = union_all([*parts, listed]).groupBy("number").agg(*counts, _exact_sum("id", "id_sum"))
+    totals = union_all([*parts, listed]).groupBy("number").agg(*counts, exact_sum("id", "id_sum"))
     table_name = F.lit(list(names))[F.col("number")].alias("table_name")
     return totals.select(table_name, *counted, "id_sum")
 
@@ -46,17 +46,23 @@ def change_summary(
     )
 
 
-def _labelled(rows: DataFrame, number: int, place: int) -> DataFrame:
-    """The rows reduced to what is totalled. A first column that is no number is hashed."""
+def first_as_number(rows: DataFrame) -> Column:
+    """The first column of ``rows``, hashed if it is no whole number."""
     first = rows.schema[0]
     as_number = "bigint" if isinstance(first.dataType, IntegralType) else "xxhash64"
-    value = f"{as_number}(`{first.name}`)" if place == 0 else "bigint(NULL)"
-    return rows.selectExpr(f"{number}L AS number", f"{place} AS place", f"{value} AS id")
+    return F.expr(f"{as_number}(`{first.name}`)")
 
 
-def _exact_sum(column: str, name: str) -> Column:
+def exact_sum(column: str, name: str) -> Column:
     """A sum of 64-bit values as a decimal, added 16 bits at a time since decimals add slowly."""
     digits = {shift: f"shiftright({column}, {shift}) & 65535" for shift in (0, 16, 32)}
     digits[48] = f"shiftright({column}, 48)"
     terms = (f"CAST(sum({digits[shift]}) AS decimal(19,0)) * {2**shift}BD" for shift in digits)
     return F.expr(f"CAST(coalesce({' + '.join(terms)}, 0) AS decimal(38,0)) AS {name}")
+
+
+def _labelled(rows: DataFrame, number: int, place: int) -> DataFrame:
+    """The rows reduced to what is totalled."""
+    labels = F.expr(f"{number}L AS number"), F.expr(f"{place} AS place")
+    value = first_as_number(rows) if place == 0 else F.expr("bigint(NULL)")
+    return rows.select(*labels, value.alias("id"))

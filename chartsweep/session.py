@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,6 +27,9 @@ SETTINGS = {
 
 CONCURRENT_ACTIONS = 8
 
+_twins: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
+_twins_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,6 +41,31 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``10m`` or ``-1`` in bytes."""
+    value = spark.conf.get(name).strip().lower().removesuffix("b")
+    return int(value.rstrip("kmgtp")) * 1024 ** ("kmgtp".find(value[-1]) + 1)
+
+
+def one_file_per_task(spark: SparkSession) -> SparkSession:
+    """A twin of the session whose scans never pack several files into one task.
+
+    That is a setting of the whole session, which other jobs may be using at the same time.
+    """
+    wanted = spark.conf.getAll
+    wanted["spark.sql.files.openCostInBytes"] = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    wanted.pop("spark.sql.files.maxPartitionNum", None)
+    with _twins_lock:
+        twin = _twins.get(spark) or _twins.setdefault(spark, spark.newSession())
+        present = twin.conf.getAll
+        for name in filter(twin.conf.isModifiable, present.keys() - wanted.keys()):
+            twin.conf.unset(name)
+        for name, value in wanted.items() - present.items():
+            if twin.conf.isModifiable(name) or not name.startswith("spark."):
+                twin.conf.set(name, value)
+    return twin
+
+
 def run_all(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run ``actions`` side by side; when all have ended, return their results or raise an error.
 

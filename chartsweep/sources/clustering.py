@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from math import ceil
 
@@ -11,9 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartsweep.operators.joins import union_all
-from chartsweep.session import run_all
+from chartsweep.session import run_all, size_setting
+from chartsweep.sources.id_ranges import with_range_folder
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
+# Drops or alters the rows that match some key sets, and passes on all their columns.
+Change = Callable[[DataFrame, Sequence[DataFrame]], DataFrame]
+
+_PLACE = "_place_in_scan"
+_KEY_BYTES = 8
+
 
 def in_ranges(rows: DataFrame, columns: Sequence[str], files: int = 0) -> DataFrame:
     """``rows`` sorted into ranges of ``columns``; a very frequent value fills several.
@@ -26,14 +33,34 @@ def in_ranges(rows: DataFrame, columns: Sequence[str], files: int = 0) -> DataFr
     return ranges.sortWithinPartitions(*columns)
 
 
-def keeping_order(rows: DataFrame, column: str, files: int) -> DataFrame:
-    """Joined rows from so many ``files``, put back into id ranges if the join shuffles them.
-
-    Where Spark broadcasts the other side, rows stay in their order and need no shuffle at all.
+def file_for_file(
+    scan: DataFrame,
+    change: Change,
+    key_sets: Sequence[DataFrame],
+    key_rows: int | None = None,
+    folders: Sequence[str] = (),
+) -> DataFrame:
+    """Apply ``change`` so that each task holds, in their order, the rows of one scanned file.
+
+    ``scan`` comes from the session ``one_file_per_task``. Written out, each new file then spans no
+    more ids than the one it replaces, so ranges that were apart stay apart, from untouched files
+    too. Key sets whose ``key_rows`` fit the session's broadcast limit go to the rows. Larger ones
+    are joined as Spark sees fit, and the rows then return to their places: the files are the same.
+    ``folders`` are the columns that the write is partitioned by.
     """
-    plan = rows._jdf.queryExecution().sparkPlan().toString()
-    shuffled = re.search("SortMergeJoin|ShuffledHashJoin", plan)
-    return in_ranges(rows, [column], files) if shuffled else rows
+    if key_rows is None:
+        key_rows = sum(keys.count() for keys in key_sets)
+    size = _KEY_BYTES * key_rows * max(len(keys.columns) for keys in key_sets)
+    small = size <= size_setting(scan.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    # The bits of this number from the 33rd up are the number of the task.
+    numbered = scan.withColumn(_PLACE, F.monotonically_increasing_id())
+    rows = change(numbered, list(map(F.broadcast, key_sets)) if small else key_sets)
+    if not small:
+        tasks = max(1, scan.rdd.getNumPartitions())
+        rows = rows.repartitionById(tasks, F.shiftright(_PLACE, 33).cast("int"))
+    if folders or not small:
+        rows = rows.sortWithinPartitions(*folders, _PLACE)
+    return rows.drop(_PLACE)
 
 
 def compact(
@@ -43,20 +70,22 @@ def compact(
 
     Each table is shuffled once. All rows of one id must share a file, however many they are; rows
     without an id come last and are spread. The old files stay current until all new ones are
-    complete, and rows appended meanwhile stay.
+    complete, and rows appended meanwhile stay. A table in id folders is compacted within each.
     """
-    base = store.snapshot()
     targets = dict.fromkeys(id_columns, target_rows) if type(target_rows) is int else target_rows
     if min(targets.values(), default=1) < 1:
         raise ValueError("The target size must be at least one row")
 
     def stage(table: str) -> Edit:
-        rows, column = base[table], F.col(id_columns[table])
-        order = column.asc_nulls_last(), F.when(column.isNull(), _row_hash(rows))
-        ranges = rows.repartitionByRange(max(1, ceil(rows.count() / targets[table])), *order)
-        return store.stage(table, ranges.sortWithinPartitions(order[0]), base.parts(table))
-
-    return store.publish(base, run_all(store.spark, [partial(stage, name) for name in id_columns]))
+        rows, folders = with_range_folder(base[table], base.files(table))
+        column, files = F.col(id_columns[table]), max(1, ceil(rows.count() / targets[table]))
+        order = *folders, column.asc_nulls_last()
+        ranges = rows.repartitionByRange(files, *order, F.when(column.isNull(), _row_hash(rows)))
+        return store.stage(table, ranges.sortWithinPartitions(*order), base.parts(table), *folders)
+
+    with store.writing() as base:
+        writes = [partial(stage, name) for name in id_columns]
+        return store.publish(base, run_all(store.spark, writes))
 
 
 def file_ranges(snapshot: Snapshot, id_columns: Mapping[str, str]) -> DataFrame:

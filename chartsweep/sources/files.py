@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # The end of a path inside a table's folder: partition folders, then a file that Spark has named
@@ -74,6 +75,26 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def walk(spark: SparkSession, location: str) -> Iterator[tuple[str, float]]:
+    """Every file at or below ``location``, hidden ones too, with the Unix time of its last change.
+
+    It takes several calls per file. What has vanished by the time it is reached is skipped.
+    """
+    system, path = _locate(spark, location)
+    try:
+        entries = system.listStatus(path)
+    except Py4JJavaError:
+        if system.exists(path):
+            raise
+        return
+    for entry in entries:
+        found = from_uri(entry.getPath().toUri().toString())
+        if entry.isDirectory():
+            yield from walk(spark, found)
+        else:
+            yield found, entry.getModificationTime() / 1000
+
+
 def require_fresh(spark: SparkSession, output: str, inputs: Iterable[str] = ()) -> None:
     """Refuse an output location that exists, or that lies inside one of ``inputs``.
 

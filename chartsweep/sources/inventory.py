@@ -1,55 +1,100 @@
 """What really lies in a store's folders, whether or not the current version uses it.
 
 A purge is final only when the files that still hold its rows are gone. These functions tell which
-those are and prove afterwards that none is left. They change nothing.
+those are and prove afterwards that none is left. They go by storage alone, and change nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from chartsweep.sources import files
-from chartsweep.sources.store import TableStore
+from chartsweep.sources import files, writes
+from chartsweep.sources.store import Snapshot, TableStore
 
 
 @dataclass(frozen=True)
 class UnusedFiles:
     """Data files that exist but are no part of the current version.
 
-    ``superseded`` ones lie in the store and served earlier versions. ``unpublished`` ones lie there
-    too, and belong to writes that failed or are under way. ``outside`` ones belong to the database
+    ``superseded`` ones served earlier versions, and ``aborted`` ones were left by writes that can
+    never be published; no job needs either. Those ``under_way`` are being written, or may still be
+    read by a job that is writing. ``outside`` ones are superseded too, but belong to the database
     that the store was started over.
     """
 
     superseded: list[str]
-    unpublished: list[str]
+    aborted: list[str]
+    under_way: list[str]
     outside: list[str]
 
 
-def unused_files(store: TableStore) -> UnusedFiles:
-    """List the store's folders once, and sort out the files that its current version lacks."""
-    spark, current = store.spark, store.snapshot()
-    manifests = f"{files.literal(store.root)}/versions/[0-9]*/manifest.json"
-    versions = spark.read.json(manifests, "version long, added array<string>")
-    added = versions.where(versions.version <= current.version).selectExpr("explode(added)")
-    published = {path for (path,) in added.collect()}
-    used = {path for table in current for path in current.files(table)}
+def unused_files(store: TableStore, needed_from: int | None = None) -> UnusedFiles:
+    """List the store's folders once, and sort out the files that its current version lacks.
+
+    The versions from ``needed_from`` on are treated as if a running job were reading them.
+    """
+    spark, root, first = store.spark, store.root, store.snapshot()
+    # In this order: a write that is no longer announced has published all that it ever will.
+    folders = writes.folders_by_write(spark, root)
+    announced = writes.announced(spark, root)
+    current = store.snapshot()
+    running = announced.keys() - set(current.notes.get(writes.GIVEN_UP, ()))
+    versions = first.version, needed_from, *map(announced.get, running)
+    oldest = store.snapshot(min(version for version in versions if version is not None))
+    added, in_current, in_oldest = _first_versions(store, current), _Used(current), _Used(oldest)
+    running_folders = tuple(f"{folder}/" for write in running for folder in folders[write])
+    inside = _data_files(spark, chain.from_iterable(folders.values()))
+    outside = files.files_below(spark, (path for path in added if not path.startswith(f"{root}/")))
 
-    def unused(locations: Iterable[str]) -> list[str]:
-        return [path for path in files.files_below(spark, locations) if path not in used]
+    def kind_of(path: str) -> str:
+        version = added.get(path, added.get(files.parent(path)))
+        if version is None:
+            return "under_way" if path.startswith(running_folders) else "aborted"
+        return "under_way" if version > oldest.version or path in in_oldest else "superseded"
 
-    inside = unused([f"{store.root}/tables"])
-    return UnusedFiles(
-        superseded=[path for path in inside if files.parent(path) in published],
-        unpublished=[path for path in inside if files.parent(path) not in published],
-        outside=unused(path for path in published if not path.startswith(f"{store.root}/")),
-    )
+    found = UnusedFiles([], [], [], [path for path in outside if kind_of(path) == "superseded"])
+    for path in inside:
+        if path not in in_current:
+            getattr(found, kind_of(path)).append(path)
+    return found
 
 
 def rows_on_storage(store: TableStore, table: str) -> DataFrame:
-    """The rows of ``table`` in all complete files under the store's root, current or not."""
-    present = files.files_below(store.spark, [f"{store.root}/tables/{table}"])
-    return store.snapshot().read(table, present)
+    """The rows of ``table`` in all readable files under the store's root, current or not."""
+    spark, folders = store.spark, writes.folders_by_write(store.spark, store.root, table)
+    present = map(files.literal, _data_files(spark, chain.from_iterable(folders.values())))
+    reader = spark.read.schema(store.snapshot().schema(table)).option("ignoreCorruptFiles", True)
+    return reader.parquet(*present)
+
+
+class _Used:
+    """The files of one version, known from its description without listing them."""
+
+    def __init__(self, snapshot: Snapshot):
+        parts = (part for table in snapshot for part in snapshot.parts(table))
+        self._lost = {part.path: frozenset(part.removed) for part in parts}
+
+    def __contains__(self, path: str) -> bool:
+        folder, _, name = path.rpartition("/")
+        return path in self._lost or name not in self._lost.get(folder, {name})
+
+
+def _first_versions(store: TableStore, current: Snapshot) -> dict[str, int]:
+    """Every part that was ever published, with the version that added it."""
+    manifests = f"{files.literal(store.root)}/versions/[0-9]*/manifest.json"
+    versions = store.spark.read.json(manifests, "version long, added array<string>")
+    published = versions.where(versions.version <= current.version)
+    return dict(published.selectExpr("explode(added)", "version").collect())
+
+
+def _data_files(spark: SparkSession, folders: Iterable[str]) -> list[str]:
+    """Spark's listing leaves out what the tasks of an unfinished write have stored so far."""
+    folders = list(folders)
+    attempts = [f"{each}/_temporary" for each in folders]
+    hidden = (files.walk(spark, each) for each in attempts if files.exists(spark, each))
+    uncommitted = (path for path, _ in chain.from_iterable(hidden) if path.endswith(".parquet"))
+    return sorted({*files.files_below(spark, folders), *uncommitted})

@@ -87,9 +87,13 @@ class StoredTable:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """A scan of the table. It fails if files were added to its folders or taken from them."""
-        scan = read_parts(self._spark, self.schema, self.parts)
-        expected = sum(part.files - len(part.removed) for part in self.parts)
+        """A scan of the whole table."""
+        return self.scan(self.parts)
+
+    def scan(self, parts: Sequence[Part]) -> DataFrame:
+        """A scan of some parts. It fails if files were added to their folders or taken away."""
+        scan = read_parts(self._spark, self.schema, parts)
+        expected = sum(part.files - len(part.removed) for part in parts)
         if (found := len(files.input_files(scan))) != expected:
             raise OSError(f"{self._description} names {expected} file(s), but there are {found}")
         return scan

@@ -2,23 +2,25 @@
 
 Ids rise with time and rows are stored as they arrive, so most purges touch few files. Finding
 those reads only the key columns, and only in the row groups whose statistics overlap the keys.
-All other files pass into the next version as they are, and the new ones keep the order of ids.
+All other files pass into the next version as they are. Each touched file is replaced by one with
+its surviving rows, in their order and in the same id folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import Span, drop_matching, keep_matching, union_all, within
+from chartsweep.operators.joins import Span, drop_matching_any, keep_matching, union_all, within
+from chartsweep.session import one_file_per_task
 from chartsweep.sources import files
-from chartsweep.sources.clustering import keeping_order
-from chartsweep.sources.schemas import ID_COLUMNS
+from chartsweep.sources.clustering import Change, file_for_file
+from chartsweep.sources.id_ranges import with_range_folder
+from chartsweep.sources.parts import read_parts
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
 # The types whose values come back unchanged from the bytes of their text.
@@ -32,14 +34,21 @@ def files_holding(
 
     ``spans`` gives the bounds of each key set's first column, where they are known already.
     """
+    counted = count_matches(scan, F.col("_metadata.file_path"), key_sets, spans)
+    return {files.from_uri(path): rows for path, rows in counted.items()}
+
+
+def count_matches(
+    scan: DataFrame, location: Column, key_sets: Sequence[DataFrame], spans: Sequence[Span] = ()
+) -> dict[str, int]:
+    """Like ``files_holding``, for any ``location`` of rows, such as a file or a partition."""
     matches = []
     for place, (keys, span) in enumerate(zip_longest(key_sets, spans)):
         near = within(scan, keys.columns[0], span) if span else _within_bounds(scan, keys)
-        located = near.withColumn("_file", F.col("_metadata.file_path"))
-        found = reduce(drop_matching, key_sets[:place], keep_matching(located, keys))
-        matches.append(found.select("_file"))
-    counted = union_all(matches).groupBy("_file").count().collect()
-    return {files.from_uri(path): rows for path, rows in sorted(counted)}
+        located = near.withColumn("_location", location)
+        found = drop_matching_any(keep_matching(located, keys), key_sets[:place])
+        matches.append(found.select("_location"))
+    return dict(sorted(union_all(matches).groupBy("_location").count().collect()))
 
 
 def stage_rewrite(
@@ -47,21 +56,23 @@ def stage_rewrite(
     base: Snapshot,
     table: str,
     key_sets: Sequence[DataFrame],
-    change: Callable[[DataFrame], DataFrame],
+    change: Change,
     touched: Mapping[str, int] | None = None,
+    key_rows: int | None = None,
 ) -> Edit:
     """Stage ``change``, which must leave alone every row that matches none of ``key_sets``.
 
-    A caller that has run ``files_holding`` itself passes the result as ``touched``.
+    A caller that has run ``files_holding`` itself passes the result as ``touched``, and one that
+    knows how many rows the key sets have at most passes that as ``key_rows``.
     """
     store.require_writable(table)
     if touched is None:
         touched = files_holding(base[table], key_sets)
     if not touched:
         return Edit(table, base.schema(table))
-    changed = change(base.read(table, touched))
-    rows = keeping_order(changed, id_column(table, key_sets), len(touched))
-    return replace(store.stage(table, rows, replacing=touched), matched=sum(touched.values()))
+    scan, folders = with_range_folder(read_apart(base, table, touched), touched)
+    rows = file_for_file(scan, change, key_sets, key_rows, folders)
+    return replace(store.stage(table, rows, touched, *folders), matched=sum(touched.values()))
 
 
 def stage_delete(
@@ -70,16 +81,15 @@ def stage_delete(
     table: str,
     key_sets: Sequence[DataFrame],
     touched: Mapping[str, int] | None = None,
+    key_rows: int | None = None,
 ) -> Edit:
     """Stage the removal of the rows that match any of ``key_sets``."""
-    return stage_rewrite(
-        store, base, table, key_sets, lambda rows: reduce(drop_matching, key_sets, rows), touched
-    )
+    return stage_rewrite(store, base, table, key_sets, drop_matching_any, touched, key_rows)
 
 
-def id_column(table: str, key_sets: Sequence[DataFrame]) -> str:
-    """The column that orders a table's files: the declared one, else the one it is changed by."""
-    return ID_COLUMNS.get(table, key_sets[0].columns[0])
+def read_apart(base: Snapshot, table: str, paths: Iterable[str]) -> DataFrame:
+    """Some files of a table, as ``file_for_file`` needs them."""
+    return read_parts(one_file_per_task(base.spark), base.schema(table), paths)
 
 
 def _within_bounds(scan: DataFrame, keys: DataFrame) -> DataFrame:

@@ -113,13 +113,15 @@ def stored_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]
 class SharedPins:
     """Pins for the threads of one job, where a plan that several of them need is computed once.
 
-    ``spans`` gives the bounds of the first column of each pin that has been handed out.
+    For each pin that has been handed out, ``spans`` gives the bounds of its first column and
+    ``sizes`` its number of rows.
     """
 
     def __init__(self) -> None:
         self.spans: dict[DataFrame, Span] = {}
+        self.sizes: dict[DataFrame, int] = {}
         self._locks: dict[int, Lock] = {}
-        self._pins: dict[int, list[tuple[DataFrame, DataFrame, Span]]] = defaultdict(list)
+        self._pins: dict[int, list[tuple[DataFrame, DataFrame, Span, int]]] = defaultdict(list)
 
     def pin(self, rows: DataFrame) -> DataFrame:
         """Like the function ``pin``, but reusing the pin of an equal plan."""
@@ -127,10 +129,11 @@ class SharedPins:
         with self._locks.setdefault(digest, Lock()):
             known = next((each for each in self._pins[digest] if each[0].sameSemantics(rows)), None)
             if known is None:
-                pinned, ends = pin_and_measure(rows, smallest=F.min(first), largest=F.max(first))
-                known = rows, pinned, span_of(**ends)
+                ends = {"smallest": F.min(first), "largest": F.max(first)}
+                pinned, measured = pin_and_measure(rows, size=F.count("*"), **ends)
+                known = rows, pinned, span_of(*map(measured.get, ends)), measured["size"]
                 self._pins[digest].append(known)
-        _, pinned, span = known
+        _, pinned, span, size = known
         renamed = pinned.toDF(*rows.columns)
-        self.spans[renamed] = span
+        self.spans[renamed], self.sizes[renamed] = span, size
         return renamed

@@ -52,12 +52,11 @@ def start_stream(
 
     def apply(portion: DataFrame, number: int) -> None:
         for attempts_left in reversed(range(_ATTEMPTS)):
-            base = store.snapshot()
-            if number <= base.notes.get(note, -1):
-                return
             try:
-                with scratch_scope(store.spark):
-                    store.publish(base, stage(portion, base), {note: number})
+                with store.writing() as base, scratch_scope(store.spark):
+                    if number > base.notes.get(note, -1):
+                        store.publish(base, stage(portion, base), {note: number})
+                return
             except PublishConflict:
                 if not attempts_left:
                     raise

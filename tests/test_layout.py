@@ -6,19 +6,25 @@ from collections import Counter
 from itertools import pairwise
 from math import ceil
 
+import pyarrow.parquet as pq
 import pytest
 
 from chartsweep import DOCUMENTS, Purge, PurgeOptions, TableStore
 from chartsweep.integrity.orphans import sweep_orphans
+from chartsweep.operators.joins import drop_matching_any
 from chartsweep.purge.marks import stage_marks
+from chartsweep.purge.queue import run_queue
 from chartsweep.purge.restore import restore
 from chartsweep.queries.storage import COMPACTED_TABLES, compact_tables
 from chartsweep.sources import files
-from chartsweep.sources.clustering import compact
-from chartsweep.sources.rewrites import files_holding, stage_delete
-from chartsweep.sources.schemas import ID_COLUMNS
+from chartsweep.sources.clustering import compact, file_for_file, file_ranges
+from chartsweep.sources.rewrites import files_holding, read_apart, stage_delete
+from chartsweep.sources.schemas import ID_COLUMNS, SCHEMAS
 from chartsweep.sources.tables import scan_table
-from tests.support import NO_BROADCAST, bag, configured, frame, local, write_file
+from chartsweep.streaming.portions import read_inbox
+from chartsweep.streaming.purges import stream_purge_requests
+from tests.databases import STAMP
+from tests.support import NO_BROADCAST, bag, configured, frame, local, shuffled_columns, write_file
 
 FILES, ROWS = 32, 200
 
@@ -74,6 +80,68 @@ def test_marks_and_the_orphan_sweep_keep_the_order_too(spark, store, a_tenth):
     assert_in_order(spark, swept, ["doc_icd", "doc_cpt", "doc_code_map", "doc_gsp"])
 
 
+@pytest.fixture
+def compacted(spark, tmp_path):
+    """Tables in 16 files each, whose sizes in bytes go up and down with the ids."""
+    rows_of = ROW_OF | {"doc_icd": lambda key: (key, key, str(key**3) * (key // ROWS * 7 % 16))}
+    for name, row_of in rows_of.items():
+        write_file(tmp_path / f"db/{name}.parquet", name, map(row_of, range(16 * ROWS)))
+    write_file(tmp_path / "db/audit_result.parquet", "audit_result", [])
+    names = [*ROW_OF, "audit_result"]
+    store = TableStore.over(spark, f"{tmp_path}/store", f"{tmp_path}/db", names)
+    compact(store, {name: ID_COLUMNS[name] for name in ROW_OF}, ROWS)
+    return store
+
+
+def assert_apart(snapshot, rows_left):
+    report = file_ranges(snapshot, {name: ID_COLUMNS[name] for name in ROW_OF})
+    found = report.orderBy("table_name", "file_no").collect()
+    assert [row.file_no for row in found] == [*range(16)] * len(ROW_OF)
+    assert all(one.max_id < other.min_id for one, other in pairwise(found) if other.file_no)
+    assert sum(row.row_count for row in found if row.table_name == "doc_code_map") == rows_left
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_every_job_leaves_compacted_ranges_apart(spark, compacted, tmp_path, settings):
+    def requests(first, step, script):
+        return [(key, STAMP, key, key, script) for key in range(first, 16 * ROWS, step)]
+
+    store, purge = compacted, Purge(compacted, DOCUMENTS.restricted_to(ROW_OF))
+    write_file(tmp_path / "inbox/0.parquet", "purge_requests", requests(52, 800, script=1))
+    arrivals = read_inbox(spark, f"{tmp_path}/inbox", SCHEMAS["purge_requests"])
+    with configured(spark, settings):
+        assert_apart(purge.purge_keys(spark.range(0, 16 * ROWS, 100)).after, 3168)
+        # These requests skip files, which a new file must not reach across.
+        queue = frame(spark, "purge_requests", requests(51, 400, script=2))
+        assert_apart(run_queue(purge, queue).purge.after, 3160)
+        stream_purge_requests(arrivals, purge).awaitTermination()
+        assert_apart(base := store.snapshot(), 3156)
+        vanished = spark.range(3, 16 * ROWS, 100).toDF("doc_id")
+        store.publish(base, [stage_delete(store, base, "doc_master", [vanished])])
+        assert_apart(sweep_orphans(store), 3124)
+
+
+def test_the_new_files_are_the_same_whichever_way_the_keys_are_joined(spark, store, a_tenth):
+    base, written = store.snapshot(), []
+    for settings in ({}, NO_BROADCAST):
+        with configured(spark, settings):
+            paths = files.input_files(stage_delete(store, base, "doc_cpt", [a_tenth]).written)
+        written.append(sorted(pq.read_table(local(path))["doc_id"].to_pylist() for path in paths))
+    firsts = range(0, FILES * ROWS, ROWS)
+    expected = [[key for key in range(first, first + ROWS) if key % 10] for first in firsts]
+    assert written == [expected, expected]
+
+
+def test_rows_are_shuffled_only_for_keys_beyond_the_broadcast_limit(spark, store, a_tenth):
+    base, shuffles = store.snapshot(), []
+    for limit in ("5k", "4k"):
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            scan = read_apart(base, "doc_icd", base.files("doc_icd"))
+            exchanges = shuffled_columns(file_for_file(scan, drop_matching_any, [a_tenth]))
+        shuffles.append(any("evidence" in columns for columns in exchanges))
+    assert shuffles == [False, True]
+
+
 def test_saving_and_restoring_rows_touch_only_their_files(spark, store, monkeypatch):
     stage, read = store.stage, {}
 

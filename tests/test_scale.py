@@ -14,12 +14,14 @@ from chartsweep.operators.joins import key_set
 from chartsweep.operators.keys import drain_keys, select_key_range
 from chartsweep.operators.ordering import rank_rows
 from chartsweep.operators.updates import stamp_deleted
+from chartsweep.purge.queue import owned_rows, request_accounts
+from chartsweep.purge.requests import first_requests, resolve_requests
 from chartsweep.queries.catalog import QUERIES
 from chartsweep.queries.code_sets import active_codes
 from chartsweep.sources import files, rewrites
 from chartsweep.sources.scratch import pin, scratch_path, scratch_scope
 from chartsweep.sources.tables import PlainDatabase
-from tests.databases import SMALL
+from tests.databases import SMALL, STAMP
 from tests.support import NO_BROADCAST, configured, frame, plan_of, store_of
 
 # Spark's defaults, with the sizes scaled down to the test data and no side small enough to send.
@@ -133,6 +135,19 @@ def test_the_span_reaches_both_scans_of_the_memberships(spark, data_dir):
         assert f"GreaterThanOrEqual({column},5), LessThanOrEqual({column},9)" in plan
 
 
+def test_the_accounts_of_a_queue_scan_no_table_beyond_the_span_of_its_keys(spark, tmp_path):
+    base = store_of(spark, tmp_path, SMALL).snapshot()
+    resolved = pin(resolve_requests(frame(spark, "purge_requests", [(1, STAMP, 2, 3, 2, 1, 1)])))
+    owners = pin(first_requests(resolved, base["doc_master"].select("doc_id")))
+    accounts = request_accounts(resolved, owners, owned_rows(owners[["doc_id"]], (2, 3), base))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(accounts)
+    scans = [line for line in plan.splitlines() if "/database/" in line]
+    assert len(scans) == plan.count("LeftSemi") >= 6
+    assert all(re.search("PushedFilters.*GreaterThanOrEqual.*LessThanOrEqual", s) for s in scans)
+    assert accounts.collect() == request_accounts(resolved, owners, base).collect()
+
+
 def test_the_failure_log_is_never_shuffled_on_its_two_modes(spark, data_dir):
     with configured(spark, NO_BROADCAST):
         plan = plan_of(QUERIES["failure_duration_fit"](spark, str(data_dir / "sf0.001")))

@@ -54,7 +54,7 @@ def test_a_write_that_fails_publishes_nothing(spark, store):
         store.replace(base, {"t": base["t"].limit(1), "u": failing})
     current = TableStore(spark, store.root).snapshot()
     assert (current.version, current["t"].count()) == (0, 6)
-    assert [local(path).parts[-3] for path in unused_files(store).unpublished] == ["t"]
+    assert [local(path).parts[-3] for path in unused_files(store).aborted] == ["t"]
 
 
 def test_writers_that_race_lose_no_rows(spark, store):
@@ -102,10 +102,11 @@ def test_only_files_that_the_store_object_staged_are_discarded(spark, store):
     rival = files.input_files(TableStore(spark, store.root).stage("u", first["u"]).written)
     assert TableStore(spark, store.root).discard_own_unused() == 0
     assert unused_files(store).superseded == list(superseded)
+    assert unused_files(store).under_way == sorted(abandoned + rival)
     assert [store.discard_own_unused(), store.discard_own_unused()] == [2, 0]
     assert not any(local(path).exists() for path in superseded + abandoned)
     left = unused_files(store)
-    assert (left.superseded, left.unpublished) == ([], list(rival))
+    assert (left.superseded, left.aborted, left.under_way) == ([], [], list(rival))
     assert left.outside == list(store.snapshot(0).files("u"))
     assert (bag(store.snapshot(0)["u"]), bag(store.snapshot()["u"])) == ({7: 1}, {2: 1})
 
