@@ -11,6 +11,7 @@ import pytest
 from chartsweep import DOCUMENTS, Cascade, Child, Purge, PurgeOptions, TableStore
 from chartsweep.plans.declared import declared_cascade
 from chartsweep.purge.journal import Journal
+from chartsweep.purge.late_rows import sweep_late_rows
 from chartsweep.purge.queue import ACCOUNTS, REFUSED, run_queue
 from chartsweep.purge.restore import restore
 from chartsweep.purge.retention import MonthlyLayout
@@ -202,6 +203,42 @@ def test_others_can_read_the_journal_while_the_purge_runs(spark, store):
     ]
 
 
+def test_a_purge_in_steps_and_with_failures_has_one_entry_per_event_and_table(spark, purge, store):
+    purge.submit(frame(spark, "doc_id bigint", [2, 3]))
+    purge.resume(limit=1)
+    journal = Journal.latest(store)
+    assert bag(journal.history(), "event") == {"started": 1}
+    for _ in range(2):
+        with pytest.raises(WriteRefused):
+            protecting(purge, "doc_master").resume()
+    purge.resume()
+    lost = {"doc_master": 2, "doc_icd": 2, "doc_cpt": 2, "doc_code_map": 3, "doc_gsp": 4}
+    assert bag(journal.entries(), "event", "table_name", "row_count") == Counter(
+        [("started", "doc_master", 2), ("failed", "doc_master", 1), ("finished", "doc_master", 2)]
+        + [("table_done", *entry) for entry in lost.items()]
+    )
+    assert bag(journal.history(), "event")["failed"] == 2
+
+
+def test_rows_that_arrive_after_a_purge_go_although_their_parents_went_first(spark, purge, store):
+    assert sweep_late_rows(store).version == 0
+    purge.purge_range(2, 3)
+    late = {
+        "doc_master": [3],
+        "doc_cpt": [(11, 1), (21, 2), (31, 3)],
+        "doc_code_map": [11, 20, 21, 31],
+        "doc_gsp": [(1, 7, 7, None, STAMP), (5, 2)],
+    }
+    for name, rows in late.items():
+        store.append(name, frame(spark, name, rows))
+    assert first_columns(sweep_late_rows(TableStore(spark, store.root))) == survivors(
+        doc_master=[1, 3, 4, 7],
+        doc_cpt=[10, 11, 31, 60],
+        doc_code_map=[10, 11, 31, 99, None, 60],
+        doc_gsp=[3, 3],
+    )
+
+
 @pytest.mark.parametrize("versions_published", [1, 2, 3])
 def test_a_killed_process_can_be_resumed(spark, purge, store, monkeypatch, versions_published):
     publish = store.publish
@@ -225,7 +262,7 @@ def test_a_limit_takes_the_smallest_keys_first(spark, purge, said):
     assert bag(purge.resume(limit=1).after[PENDING], "doc_id") == Counter([3])
     assert first_columns(purge.resume(limit=5).after) == survivors()
     assert [message for message in said if "CLEANED" in message or "doc_cpt" in message] == [
-        "Table doc_cpt is done: 1 row(s) removed",
+        "Table doc_cpt has keys pending: 1 row(s) removed so far",
         "CLEANED 1 out of 2 document(s) ",
         "Table doc_cpt is done: 2 row(s) removed",
         "CLEANED 2 out of 2 document(s) ",
