@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from chartsweep.plans.documents import DOCUMENTS
 from chartsweep.purge.job import Purge
 from chartsweep.purge.requests import resolve_requests
-from chartsweep.sources.scratch import scratch_path
+from chartsweep.sources.catalog import CatalogDatabase
+from chartsweep.sources.scratch import pin, scratch_path
 from chartsweep.sources.store import TableStore
 from chartsweep.sources.tables import Tables, only
 
@@ -46,7 +47,11 @@ def resolved_requests(tables: Tables) -> DataFrame:
 
 def working_store(spark: SparkSession, tables: Tables, *names: str) -> TableStore:
     """A new store in the scratch folder whose version 0 is the named tables."""
-    return TableStore.create(spark, scratch_path(spark, "store"), only(tables, names))
+    scans = only(tables, names)
+    # The files of a catalog table may be of any format, so its rows are copied.
+    if isinstance(tables, CatalogDatabase):
+        scans = {name: pin(rows) for name, rows in scans.items()}
+    return TableStore.create(spark, scratch_path(spark, "store"), scans)
 
 
 def working_purge(spark: SparkSession, tables: Tables, *more_names: str) -> Purge:

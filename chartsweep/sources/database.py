@@ -1,14 +1,22 @@
-"""Opening a location for reading, whether it is a plain database or a store."""
+"""Opening a location for reading, whether it is a plain database, a store or in the catalog."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from chartsweep.sources.catalog import CATALOG_PREFIX, CatalogDatabase
 from chartsweep.sources.store import TableStore
 from chartsweep.sources.tables import PlainDatabase, Tables
 
 
-def open_database(spark: SparkSession, location: str) -> Tables:
-    """The tables at ``location``; of a store, those of its current version."""
+def open_database(spark: SparkSession, location: str, version: int | None = None) -> Tables:
+    """The tables in a folder, or at ``catalog:<database>``.
+
+    Of a store they are those of ``version``, by default the current one.
+    """
+    if version is not None:
+        return TableStore(spark, location).snapshot(version)
+    if location.startswith(CATALOG_PREFIX):
+        return CatalogDatabase(spark, location.removeprefix(CATALOG_PREFIX))
     store = TableStore(spark, location)
     return store.snapshot() if store.exists() else PlainDatabase(spark, location)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartsweep.session import run_all
 from chartsweep.sources import files
+from chartsweep.sources.catalog import CATALOG_PREFIX, CatalogDatabase
 from chartsweep.sources.schemas import SCHEMAS
 
 Tables = Mapping[str, DataFrame]
@@ -24,9 +25,15 @@ def table_path(location: str, name: str) -> str:
 def scan_table(
     spark: SparkSession, location: str, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read a table with its declared schema, or with that of its files if it has none."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    table = reader.parquet(files.literal(table_path(location, name)))
+    """Read a table with its declared schema, or with that of its files if it has none.
+
+    At the location ``catalog:<database>`` it is read by name, with the schema the catalog has.
+    """
+    if location.startswith(CATALOG_PREFIX):
+        table = CatalogDatabase(spark, location.removeprefix(CATALOG_PREFIX))[name]
+    else:
+        reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+        table = reader.parquet(files.literal(table_path(location, name)))
     return table.select(*columns) if columns else table
 
 
