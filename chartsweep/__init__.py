@@ -1,11 +1,15 @@
 """Cascading purges and code-set maintenance for large sets of related Parquet tables, on Spark."""
 
+from chartsweep.integrity.comparison import compare_databases
 from chartsweep.plans.cascade import ArchiveLog, Cascade
 from chartsweep.plans.documents import DOCUMENTS
 from chartsweep.plans.rules import Child, Guarded, Link, Membership, Owner, Pair
+from chartsweep.purge.catalog import purge_database
+from chartsweep.purge.id_folders import sort_into_folders
 from chartsweep.purge.job import Purge, PurgeResult
 from chartsweep.purge.options import PurgeOptions
 from chartsweep.session import build_session
+from chartsweep.sources.database import open_database
 from chartsweep.sources.store import TableStore
 
 __all__ = [
@@ -23,4 +27,8 @@ __all__ = [
     "PurgeResult",
     "TableStore",
     "build_session",
+    "compare_databases",
+    "open_database",
+    "purge_database",
+    "sort_into_folders",
 ]
