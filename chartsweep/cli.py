@@ -7,28 +7,35 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from chartsweep.codes import changes, descriptions, notices, release
+from chartsweep.functions.times import moment
 from chartsweep.integrity import archive, orphans
+from chartsweep.integrity.comparison import compare_databases
 from chartsweep.plans.cascade import Cascade
 from chartsweep.plans.documents import DOCUMENTS
-from chartsweep.purge.job import Purge
+from chartsweep.purge import id_folders
+from chartsweep.purge.catalog import purge_database
+from chartsweep.purge.job import Purge, PurgeResult
 from chartsweep.purge.journal import Journal
+from chartsweep.purge.late_rows import sweep_late_rows
 from chartsweep.purge.options import DEFAULT_BATCH_SIZE, MODES, NORMAL, PurgeOptions
 from chartsweep.purge.queue import run_queue
 from chartsweep.purge.restore import restore
 from chartsweep.purge.retention import DOCUMENTS_BY_MONTH
-from chartsweep.purge.state import PurgeState, UnfinishedPurge, require_finished
+from chartsweep.purge.retirement import PATIENCE, release_files
+from chartsweep.purge.state import PurgeState, UnfinishedPurge, progress_name, require_finished
 from chartsweep.purge.summary import change_summary, table_totals
 from chartsweep.queries.catalog import QUERIES
 from chartsweep.session import build_session
 from chartsweep.sources import text_files
 from chartsweep.sources.clustering import compact, file_ranges
+from chartsweep.sources.database import open_database
 from chartsweep.sources.inventory import UnusedFiles, rows_on_storage, unused_files
 from chartsweep.sources.schemas import ID_COLUMNS, SCHEMAS
 from chartsweep.sources.store import PublishConflict, TableStore
@@ -39,6 +46,8 @@ from chartsweep.streaming.portions import read_inbox
 
 LOOKUP = "diagnosis_codes"
 
+_ANY_DATABASE = "a store, a folder of <table>.parquet, or catalog:<database>"
+
 # Each streaming job with the table whose rows it reads.
 _STREAM_INPUTS = {
     "purge-requests": "purge_requests",
@@ -90,13 +99,42 @@ def _status(spark: SparkSession, args: Namespace) -> None:
 
 
 def _unused_files(spark: SparkSession, args: Namespace) -> None:
-    """List the files that the current tables do not use; deleting them makes purges final."""
+    """List one kind of the files that the current tables do not use."""
     store = TableStore(spark, args.store)
     require_finished(store.snapshot())
     for path in getattr(unused_files(store), args.kind):
         print(path)
 
 
+def _release_files(spark: SparkSession, args: Namespace) -> None:
+    """List the files that no table or job will need again; deleting them makes purges final."""
+    for path in release_files(spark, args.store, timedelta(hours=args.patience)):
+        print(path)
+
+
+def _sort_into_folders(spark: SparkSession, args: Namespace) -> None:
+    """Keep the tables in one folder per id range, so that purges open only their own ranges."""
+    store, cascade = TableStore(spark, args.store), _cascade(args)
+    after = id_folders.sort_into_folders(store, cascade, args.ranges)
+    totals = id_folders.folder_totals(cascade.tables, row_count=after)
+    _show(totals.orderBy(*totals.columns))
+
+
+def _sort_arrivals(spark: SparkSession, args: Namespace) -> None:
+    """Move the rows that were appended since the last sorting into their id folders."""
+    print(f"Version {id_folders.sort_arrivals(TableStore(spark, args.store)).version} is sorted")
+
+
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """Show the keys whose rows differ between two databases, or two versions of a store."""
+    before = open_database(spark, args.before, args.before_version)
+    after = open_database(spark, args.after, args.after_version)
+    found = compare_databases(spark, before, after, dict(args.key))
+    for mismatch in found.mismatches:
+        print(mismatch)
+    _deliver(found.differences, args.output)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge tables into few files with separate id ranges."""
     store = TableStore(spark, args.store)
@@ -110,39 +148,56 @@ def _journal(spark: SparkSession, args: Namespace) -> None:
     """Show all that the latest purge has done so far, whether it is running or has ended."""
     store = TableStore(spark, args.store)
     journal = Journal(store, args.name) if args.name else Journal.latest(store)
-    _show(journal.entries().orderBy("recorded_at"))
+    _show(journal.history().orderBy("recorded_at"))
+
+
+def _progress(spark: SparkSession, args: Namespace) -> None:
+    """Show the finished batches of the store's purges, with their bounds and messages."""
+    current, name = TableStore(spark, args.store).snapshot(), progress_name(_cascade(args))
+    if name not in current:
+        raise FileNotFoundError(f"No purge has finished a batch in {args.store}")
+    batches = current[name].orderBy("started_at", "done")
+    _show(batches.where(batches["started_at"] >= moment(args.since)) if args.since else batches)
 
 
 def _purge_range(spark: SparkSession, args: Namespace) -> None:
     """Purge the documents between two inclusive ids."""
-    _show(_purge(spark, args).purge_range(args.lo, args.hi, _options(args)).summary())
+    _sum_up(_purge(spark, args).purge_range(args.lo, args.hi, _options(args)), args)
 
 
 def _purge_one(spark: SparkSession, args: Namespace) -> None:
     """Purge one document."""
-    _show(_purge(spark, args).purge_one(args.id, _options(args)).summary())
+    _sum_up(_purge(spark, args).purge_one(args.id, _options(args)), args)
 
 
 def _purge_keys(spark: SparkSession, args: Namespace) -> None:
     """Purge the documents on a stored list."""
-    _show(_purge(spark, args).purge_keys(spark.read.parquet(args.keys), _options(args)).summary())
+    _sum_up(_purge(spark, args).purge_keys(spark.read.parquet(args.keys), _options(args)), args)
 
 
 def _purge_marked(spark: SparkSession, args: Namespace) -> None:
     """Finish the documents that carry a purge mark, each in the mode of its mark."""
-    _show(_purge(spark, args).purge_marked(_options(args)).summary())
+    _sum_up(_purge(spark, args).purge_marked(_options(args)), args)
 
 
 def _purge_queue(spark: SparkSession, args: Namespace) -> None:
     """Run a queue of purge requests in one pass."""
     requests = spark.read.schema(SCHEMAS["purge_requests"]).parquet(args.requests)
-    _show(run_queue(_purge(spark, args), requests).purge.summary())
+    _sum_up(run_queue(_purge(spark, args), requests).purge, args)
+
+
+def _purge_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Purge the documents on a stored list from a database of the catalog."""
+    keys, cascade = spark.read.parquet(args.keys), _cascade(args)
+    done = purge_database(spark, args.database, cascade, keys, _options(args), args.now, _say)
+    for path in done.superseded:
+        print(f"Superseded, but still holding purged rows: {path}")
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Finish a purge that broke off, by the rules and options it was started with."""
     if state := PurgeState.of(TableStore(spark, args.store).snapshot()):
-        _show(_purge(spark, args, state.cascade).resume(args.limit).summary())
+        _sum_up(_purge(spark, args, state.cascade).resume(args.limit), args)
     else:
         print("No purge is pending")
 
@@ -177,6 +232,11 @@ def _sweep_orphans(spark: SparkSession, args: Namespace) -> None:
     _show(change_summary(before, orphans.sweep_orphans(store), orphans.SWEPT_TABLES))
 
 
+def _sweep_late_rows(spark: SparkSession, args: Namespace) -> None:
+    """Remove what writers have appended for the documents of the latest purge since it ended."""
+    print(f"Version {sweep_late_rows(TableStore(spark, args.store)).version} has no late rows")
+
+
 def _sweep_audits(spark: SparkSession, args: Namespace) -> None:
     """Remove results of vanished documents, and unused audits and parameters older than a time."""
     store = TableStore(spark, args.store)
@@ -242,21 +302,29 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a store or a plain database, which stays as it is."""
-    rows = QUERIES[args.name](spark, args.location)
-    if args.output:
-        rows.write.parquet(args.output)
+    """Run a ready-made query on a store or any other database, which stays as it is."""
+    _deliver(QUERIES[args.name](spark, args.location), args.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         _show(rows)
 
 
+def _sum_up(result: PurgeResult, args: Namespace) -> None:
+    if args.totals:
+        _show(result.summary())
+
+
 def _cascade(args: Namespace) -> Cascade:
     return Cascade.from_json(args.rules.read_text("utf-8")) if args.rules else DOCUMENTS
 
 
 def _purge(spark: SparkSession, args: Namespace, cascade: Cascade | None = None) -> Purge:
     store, cascade = TableStore(spark, args.store), cascade or _cascade(args)
-    return Purge(store, cascade, clock=lambda: args.now or datetime.now(), report=_say)
+    return Purge(store, cascade, lambda: args.now or datetime.now(), _say, each_batch=True)
 
 
 def _options(args: Namespace) -> PurgeOptions:
@@ -293,11 +361,14 @@ def _parser() -> ArgumentParser:
     clock.add_argument("--now", type=datetime.fromisoformat, help="run time (default: the present)")
     rules = ArgumentParser(add_help=False)
     rules.add_argument("--rules", type=Path, help="cascade as JSON (default: the document tables)")
-    purge = ArgumentParser(add_help=False, parents=[store, clock, rules])
-    purge.add_argument("--mode", choices=MODES, default=NORMAL.name)
+    totals = ArgumentParser(add_help=False)
+    totals.add_argument("--totals", action="store_true", help="then scan and total every table")
+    switches = ArgumentParser(add_help=False, parents=[clock, rules])
+    switches.add_argument("--mode", choices=MODES, default=NORMAL.name)
+    switches.add_argument("--audit", action="store_true", help="also apply the audit rules")
+    switches.add_argument("--quiet", action="store_true", help="no progress and no closing count")
+    purge = ArgumentParser(add_help=False, parents=[store, switches, totals])
     purge.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
-    purge.add_argument("--audit", action="store_true", help="also apply the audit rules")
-    purge.add_argument("--quiet", action="store_true", help="no progress and no closing count")
     purge.add_argument("--keep-removed", action="store_true", help="save the rows for a restore")
     noticed = ArgumentParser(add_help=False)
     noticed.add_argument("--notices", nargs="+", required=True, help="text files, oldest first")
@@ -310,10 +381,22 @@ def _parser() -> ArgumentParser:
     command(_status, store)
     kinds = [field.name for field in fields(UnusedFiles)]
     command(_unused_files, store)("--kind", choices=kinds, default=kinds[0])
+    hours, silence = PATIENCE / timedelta(hours=1), "give up writes that are silent for so long"
+    argument = command(_release_files, store)
+    argument("--patience", type=float, default=hours, metavar="HOURS", help=silence)
+    command(_sort_into_folders, store, rules)("ranges", type=int, help="the number of id ranges")
+    command(_sort_arrivals, store)
+    argument = command(_compare)
+    for side in ("before", "after"):
+        argument(side, help=_ANY_DATABASE)
+        argument(f"--{side}-version", type=int, help="of a store (default: the current one)")
+    argument("--key", nargs=2, action="append", default=[], metavar=("TABLE", "COLUMN"))
+    argument("--output", help="write the differences as Parquet instead of printing them")
     argument = command(_compact, store)
     argument("rows", type=int, help="the target size of a file")
     argument("--table", nargs=2, action="append", metavar=("NAME", "ID_COLUMN"))
     command(_journal, store)("--name", help="an earlier run, as named in <store>/journal")
+    command(_progress, store, rules)("--since", type=datetime.fromisoformat, help="a start time")
 
     argument = command(_purge_range, purge)
     argument("lo", type=int)
@@ -321,12 +404,18 @@ def _parser() -> ArgumentParser:
     command(_purge_one, purge)("id", type=int)
     command(_purge_keys, purge)("keys", help="Parquet with one column of ids")
     command(_purge_marked, purge)
-    command(_purge_queue, store, clock, rules)("requests", help="Parquet with purge requests")
-    command(_resume, store, clock)("--limit", type=int, help="only this many, the smallest first")
+    command(_purge_queue, store, clock, rules, totals)("requests", help="Parquet with requests")
+    unbatched = ArgumentParser(add_help=False, parents=[switches])
+    unbatched.set_defaults(batch_size=DEFAULT_BATCH_SIZE, keep_removed=False)
+    argument = command(_purge_catalog, unbatched)
+    argument("database", help="its name in the catalog")
+    argument("keys", help="Parquet with one column of ids")
+    command(_resume, store, clock, totals)("--limit", type=int, help="only so many, smallest first")
     command(_restore, store, rules)("keys", help="Parquet with one column of ids")
     command(_load_months, store)("database", help="a folder of <table>.parquet")
     command(_expire_months, store)("cutoff", type=datetime.fromisoformat)
     command(_sweep_orphans, store)
+    command(_sweep_late_rows, store)
     command(_sweep_audits, store)("cutoff", type=datetime.fromisoformat)
     command(_repair_stamps, store, clock)
 
@@ -347,7 +436,7 @@ def _parser() -> ArgumentParser:
     argument("--every", help="keep running at this interval, such as '1 minute'")
     argument("--files-per-portion", type=int)
     argument = command(_query)
-    argument("location", help="a store or a folder of <table>.parquet")
+    argument("location", help=_ANY_DATABASE)
     argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
     argument("--output", help="write the result as Parquet instead of printing it")
     return parser

@@ -1,23 +1,34 @@
-"""Upkeep of the files themselves: merging small ones, and getting rid of purged rows for good."""
+"""Where the rows lie: few files, id folders, catalog tables, and none left of purged rows."""
 
 from __future__ import annotations
 
+from contextlib import suppress
+from functools import partial
 from math import ceil
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartsweep.plans.documents import DOCUMENTS
+from chartsweep.purge.catalog import purge_database
+from chartsweep.purge.id_folders import IdFolders, folder_totals, sort_into_folders
 from chartsweep.purge.job import Purge
-from chartsweep.purge.summary import change_summary
-from chartsweep.queries.common import CORE_TABLES, expired_ids, working_store
+from chartsweep.purge.retirement import release_files
+from chartsweep.purge.summary import change_summary, table_totals
+from chartsweep.queries.common import CORE_TABLES, expired_ids, working_purge, working_store
+from chartsweep.session import run_all
+from chartsweep.sources.catalog import CatalogDatabase, sql_text
 from chartsweep.sources.clustering import compact, file_ranges
 from chartsweep.sources.database import open_database
 from chartsweep.sources.inventory import rows_on_storage
 from chartsweep.sources.schemas import ID_COLUMNS
+from chartsweep.sources.scratch import pin, scratch_path
+from chartsweep.sources.store import TableStore, WriteRefused
 from chartsweep.sources.tables import only
 
 COMPACTED_TABLES = ("doc_icd", "doc_cpt", "doc_code_map")
 SMALL_FILES, LARGE_FILES = 100, 16
+ID_RANGES = 16
 
 
 def compact_tables(spark: SparkSession, location: str) -> DataFrame:
@@ -31,15 +42,69 @@ def compact_tables(spark: SparkSession, location: str) -> DataFrame:
     return file_ranges(compact(store, id_columns, targets), id_columns)
 
 
+def purge_id_folders(spark: SparkSession, location: str) -> DataFrame:
+    """Sort the tables into id folders, and purge the middle document and then every hundredth id.
+
+    Returns one row per table and folder, with what each purge took from it and what is left.
+    """
+    purge = working_purge(spark, open_database(spark, location))
+    stored = sort_into_folders(purge.store, purge.cascade, ID_RANGES)
+    cuts = IdFolders.of(stored).ranges.cuts
+    first = purge.purge_one(cuts[len(cuts) // 2]).after if cuts else stored
+    second = purge.purge_keys(first["doc_master"].where("doc_id % 100 = 0").select("doc_id")).after
+    return folder_totals(CORE_TABLES, at_first=stored, midway=first, rows_after=second).selectExpr(
+        "table_name",
+        "range_no",
+        "at_first - midway AS deleted_first",
+        "midway - rows_after AS deleted_second",
+        "rows_after",
+        "id_sum",
+    )
+
+
+def purge_catalog_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Drill: copy the tables into a database of the catalog, and purge that by its name alone.
+
+    Returns each table's totals, and the rows that a view on it shows before and after. The database
+    lies in the scratch folder and is dropped at the end.
+    """
+    tables, name = only(open_database(spark, location), CORE_TABLES), f"drill_{uuid4().hex}"
+
+    def register(table: str) -> None:
+        tables[table].write.saveAsTable(f"{name}.{table}", format="parquet")
+        spark.sql(f"CREATE VIEW {name}.{table}_view AS SELECT * FROM {name}.{table}")
+
+    def views() -> dict[str, DataFrame]:
+        return {table: spark.table(f"{name}.{table}_view") for table in tables}
+
+    spark.sql(f"CREATE DATABASE {name} LOCATION {sql_text(scratch_path(spark, 'database'))}")
+    try:
+        run_all(spark, [partial(register, table) for table in tables])
+        seen = pin(table_totals(views(), tables).select("table_name", "row_count"))
+        purge_database(spark, name, DOCUMENTS.restricted_to(tables), expired_ids(tables))
+        totals = change_summary(tables, CatalogDatabase(spark, name), tables, in_view=views())
+        in_views = "row_count AS view_rows_before", "in_view AS view_rows_after"
+        return pin(totals.join(seen, "table_name").selectExpr(*totals.columns[:-1], *in_views))
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
 def retire_purged_files(spark: SparkSession, location: str) -> DataFrame:
-    """Purge a copy of the tables, remove the files it no longer uses, and count what is on storage.
+    """Drill: purge a copy at the second try, remove all unused files, and count what is on storage.
 
-    All those files were written by this run. Files of earlier runs are only ever listed.
+    This run has written those files, and so may remove them. A look at the location alone, as a
+    later run would take it, must then find nothing more to release.
     """
     tables = only(open_database(spark, location), CORE_TABLES)
-    store = working_store(spark, tables)
+    store, cascade = working_store(spark, tables), DOCUMENTS.restricted_to(tables)
     store.replace(store.snapshot(), tables)
-    after = Purge(store, DOCUMENTS.restricted_to(tables)).run(expired_ids(tables)).after
-    store.discard_own_unused()
+    hampered = TableStore(spark, store.root, protected={"doc_icd"})
+    with suppress(WriteRefused):
+        Purge(hampered, cascade).run(expired_ids(tables))
+    after = Purge(store, cascade).resume().after
+    for writer in (hampered, store):
+        writer.discard_own_unused()
+    if left := release_files(spark, store.root):
+        raise OSError(f"{len(left)} unused file(s) are left, such as {left[0]}")
     on_storage = {name: rows_on_storage(store, name) for name in tables}
     return change_summary(tables, after, CORE_TABLES, rows_on_storage=on_storage)

@@ -1,6 +1,41 @@
-"""What the exact query in ``storage`` returns, in DuckDB's SQL."""
+"""What the exact queries in ``storage`` return, in DuckDB's SQL."""
 
-from chartsweep.queries.common_sql import EXPIRED
+from chartsweep.queries.common_sql import EXPIRED, removed_with
 from chartsweep.queries.purges_sql import purge_of
 
 RETIRE_PURGED_FILES = f"SELECT *, rows_after AS rows_on_storage FROM ({purge_of(EXPIRED)})"
+
+PURGE_CATALOG_TABLES = f"""
+SELECT *, rows_deleted + rows_after AS view_rows_before, rows_after AS view_rows_after
+FROM ({purge_of(EXPIRED)})
+"""
+
+_OWNERS = {
+    "doc_code_map": "(SELECT doc_id FROM doc_cpt WHERE cpt_code_id = t.cpt_code_id)",
+    "doc_gsp": "NULL",
+}
+_FIRST = removed_with("SELECT cut FROM cuts WHERE k = 8")
+_SECOND = removed_with("SELECT doc_id FROM doc_master WHERE doc_id % 100 = 0")
+_JUDGED_ROWS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, #1 AS id, {_OWNERS.get(table, "doc_id")} AS owner,
+           CASE WHEN {_FIRST[table]} THEN 1 WHEN {_SECOND[table]} THEN 2 ELSE 0 END AS purged_by
+    FROM {table} t
+    """
+    for table in _FIRST
+)
+
+PURGE_ID_FOLDERS = f"""
+WITH placed AS (
+    SELECT doc_id, row_number() OVER (ORDER BY doc_id) AS place, count(*) OVER () AS n
+    FROM doc_master),
+cuts AS (SELECT k, doc_id AS cut FROM placed, range(1, 16) r(k) WHERE place = ceil(k * n / 16)),
+ranged AS (
+    SELECT *, if(owner IS NULL, -1, (SELECT count(*) FROM cuts WHERE cut < owner))::INT AS range_no
+    FROM ({_JUDGED_ROWS}))
+SELECT table_name, range_no, count(*) FILTER (purged_by = 1) AS deleted_first,
+       count(*) FILTER (purged_by = 2) AS deleted_second,
+       count(*) FILTER (purged_by = 0) AS rows_after,
+       coalesce(sum(id) FILTER (purged_by = 0), 0)::DECIMAL(38, 0) AS id_sum
+FROM ranged GROUP BY table_name, range_no
+"""

@@ -48,9 +48,10 @@ def test_deleting_the_listed_files_leaves_no_purged_row_in_the_store(spark, run,
     assert "doc_code_map" in run("compact", 2)
     assert "Table doc_icd is done: 2 row(s) removed" in run("purge-range", 2, 3)
     assert "table_done\tdoc_gsp\t4" in run("journal")
-    for path in run("unused-files").splitlines():
+    for path in run("release-files").splitlines():
         local(path).unlink()
-    assert run("unused-files") == run("unused-files", "--kind=unpublished") == ""
+    assert run("unused-files") == run("unused-files", "--kind=aborted") == ""
+    assert run("release-files") == run("unused-files", "--kind=under_way") == ""
     for name in SMALL:
         folder = f"{tmp_path}/store/tables/{name}"
         assert bag(spark.read.parquet(folder, recursiveFileLookup=True)) == table(name)
@@ -58,6 +59,32 @@ def test_deleting_the_listed_files_leaves_no_purged_row_in_the_store(spark, run,
     assert source == {path: path.read_bytes() for path in (tmp_path / "database").iterdir()}
 
 
+def test_every_batch_is_shown_before_the_closing_count_and_again_later(run):
+    assert "No purge has finished" in run("progress", status=1)
+    printed = run("purge-range", 1, 3, "--batch-size=2", "--now=2023-01-01", "--totals")
+    batches = [f"CLEANED {n} out of 3 document(s) StartTime= Jan  1 2023 12:00AM" for n in (2, 3)]
+    counts = [line for line in printed.splitlines() if "CLEANED" in line]
+    assert counts == [*batches, "CLEANED 3 out of 3 document(s) "]
+    assert "doc_master\t3\t2\t11" in printed
+    assert [line.split("\t")[-1] for line in run("progress").splitlines()] == ["message", *batches]
+    assert len(run("progress", "--since=2023-01-02").splitlines()) == 1
+
+
+def test_a_purge_in_id_folders_changes_only_its_own_keys(run, tmp_path):
+    assert "doc_cpt\t0\t2\t30" in run("sort-into-folders", 3)
+    run("purge-one", 3, "--quiet")
+    assert "no late rows" in run("sweep-late-rows") and "sorted" in run("sort-arrivals")
+    printed = run("compare", tmp_path / "store", "--before-version=0", "--key", "doc_cpt", "doc_id")
+    assert sorted(printed.splitlines()) == [
+        "doc_code_map\t30\tremoved\t1\t0",
+        "doc_cpt\t3\tremoved\t1\t0",
+        "doc_gsp\t4\tremoved\t1\t0",
+        "doc_master\t3\tremoved\t1\t0",
+        "doc_master_purge_pending: missing before, table after",
+        "table_name\trow_key\tchange_kind\trows_before\trows_after",
+    ]
+
+
 def test_reports_are_printed_in_full(spark, tmp_path, capsys):
     database = write_database(tmp_path, {"doc_master": range(250)})
     assert main(["query", database, "document_statuses"]) == 0
