@@ -2,7 +2,7 @@
 
 Each pass sorts the vectors of a label by a string of random-hyperplane bits and compares every
 vector with a window of its successors. Pairs are verified by their exact cosine, and those of all
-passes are united. What is sorted is a 16-byte sketch. It goes no further than the sorting task
+passes are united. What is sorted is a short sketch. It goes no further than the sorting task
 unless a neighbour's sketch is close, and only then is the vector itself fetched. Three things keep
 crowds of similar vectors from losing links or piling up:
 
@@ -11,26 +11,35 @@ crowds of similar vectors from losing links or piling up:
   tiles of bounded size. Links are counted where they are found, not listed.
 * The largest crowds are enclosed in *balls* so tight that all members are linked for certain.
   Members are then compared only with vectors outside their ball.
+
+The passes are fitted to how each label's vectors are spread; see ``pass_plans``.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import astuple, replace
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartsweep.llm.projections import NO_BALL, RUN, SIGNATURE_BITS, Passes
-from chartsweep.llm.screen import Screen
+from chartsweep.llm.pass_plans import SIGNATURE_BITS, Spread
+from chartsweep.llm.projections import NO_BALL, RUN, Passes, Pivots, unit_rows
 from chartsweep.llm.tasks import per_group, ship_library
 from chartsweep.operators.graph import connected_components
-from chartsweep.operators.joins import look_up, union_all
+from chartsweep.operators.joins import keep_matching, key_set, look_up, union_all
 from chartsweep.operators.ordering import rank_rows
-from chartsweep.sources.scratch import pin, pin_result
+from chartsweep.sources.scratch import pin, pin_and_measure, pin_result
 
 # The most balls, whose pivots every task gets. Smaller crowds are left to the tiles.
 MAX_BALLS = 256
 
+SAMPLE_SIZE = 1024
+
+_SURVEY = "group string, centre array<float>, wider array<double>, strangers array<long>"
+
 
 def similar_vectors(
     embeddings: DataFrame,
@@ -39,6 +48,7 @@ def similar_vectors(
     window: int = 64,
     recall: float = 0.999,
     block: int = 1024,
+    sample_size: int = SAMPLE_SIZE,
     seed: int = 0,
 ) -> DataFrame:
     """Per row of ``vec_id``, ``embedding`` and ``label``: its links and its group.
@@ -48,6 +58,7 @@ def similar_vectors(
     Rows link only if their labels and lengths are equal and their cosine, in double precision, is
     at least ``threshold``. There are as many passes as it takes to find a pair right at the
     threshold with the chance ``recall``; closer pairs are surer. A task holds two ``block``s.
+    The hashes are fitted to about ``sample_size`` vectors of each label, and applied to all.
 
     A row with a null label, or with a vector that is null, empty, zero or has a null or non-finite
     part, links with nothing. Repeated rows link with each other and share their verdict. A null
@@ -63,13 +74,17 @@ def similar_vectors(
     rows = rows.toDF("vec_id", "group", "vector", "digest")
 
     def build() -> DataFrame:
-        nodes = pin(_merge_copies(rows))
-        largest = nodes.groupBy("group").count().agg(F.max("count")).first()[0] or 0
-        passes = Passes.reaching(recall, threshold, largest, window, seed)
-        places = pin(_place(nodes, passes, _pivots(nodes, passes, window)).drop("vector", "digest"))
+        nodes, measured = pin_and_measure(_merge_copies(rows), size=F.count("*"))
+        survey = partial(_survey, threshold=threshold, recall=recall, window=window)
+        surveys = pin(per_group(_samples(nodes, window, sample_size), ["group"], survey, _SURVEY))
+        plan = _pooled(surveys, measured["size"], threshold).plan(recall, window)
+        passes = Passes(*astuple(plan), threshold, seed)
+        centred = look_up(nodes, surveys.select("group", "centre").dropna(), "group")
+        placed = _place(centred, passes, _pivots(centred, passes, window))
+        places = pin(placed.drop("vector", "digest", "centre"))
         ranked = _sorted_passes(places, passes, window, block)
         tiles = _tiles(_partner_ranges(ranked, window), block)
-        links = _links_in_tiles(tiles, nodes, passes).unionByName(_links_in_balls(places))
+        links = _links_in_tiles(tiles, centred, passes).unionByName(_links_in_balls(places))
         return _report(rows, nodes, pin(links))
 
     return pin_result(spark, build)
@@ -97,15 +112,51 @@ def _merge_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def _place(nodes: DataFrame, passes: Passes, pivots: list[tuple[str, list[float]]]) -> DataFrame:
+def _samples(nodes: DataFrame, window: int, sample_size: int) -> DataFrame:
+    """Some vectors, drawn by their digests, of each group that is larger than a window."""
+    sizes = pin(nodes.groupBy("group").count().where(F.col("count") > window))
+    sized = look_up(nodes.select("group", "digest", "vector"), sizes, "group", how="inner")
+    return sized.where(F.pmod(F.xxhash64("digest"), "count") < sample_size)
+
+
+def _survey(sample: pa.Table, threshold: float, recall: float, window: int) -> pa.Table:
+    """A group's ``centre``, if planes through it save a fifth of the work, and its spread."""
+    units = unit_rows(sample.sort_by("digest")["vector"].combine_chunks())
+    size, centre = sample["count"][0].as_py(), units.mean(axis=0).astype(np.float32)
+    plain, centred = (Spread.of(units, size, threshold, each) for each in (0 * centre, centre))
+    helps = centred.plan(recall, window).work < 0.8 * plain.plan(recall, window).work
+    spread = centred if helps else plain
+    return pa.table(
+        {
+            "group": sample["group"][:1],
+            "centre": pa.array([centre if helps else None], pa.list_(pa.float32())),
+            "wider": [spread.partners[::-1].cumsum()[::-1]],
+            "strangers": [np.rint(size * spread.strangers).astype(np.int64)],
+        }
+    )
+
+
+def _pooled(surveys: DataFrame, nodes: int, threshold: float) -> Spread:
+    """The strangers of all groups together, and partners as hard to find as those of any group."""
+    cells = surveys.select(F.posexplode(F.arrays_zip("wider", "strangers"))).groupBy("pos")
+    total = F.sum(F.col("col.strangers").cast("decimal(38, 0)"))
+    alone = Spread.of(np.ones((1, 1)), 1, threshold, np.zeros(1))
+    wider, strangers = alone.partners[::-1].cumsum()[::-1], alone.strangers
+    for place, share, pairs in cells.agg(F.max("col.wider"), total).collect():
+        wider[place], strangers[place] = max(wider[place], share), pairs / nodes
+    return Spread(-np.diff(wider, append=0), strangers)
+
+
+def _place(nodes: DataFrame, passes: Passes, pivots: Pivots) -> DataFrame:
     place = F.arrow_udf(
-        lambda groups, vectors: passes.place(groups, vectors, pivots),
+        lambda groups, vectors, centres: passes.place(groups, vectors, centres, pivots),
         "signatures array<long>, sketch binary, ball int",
     )
-    return nodes.withColumn("place", place("group", "vector")).select(*nodes.columns, "place.*")
+    placed = nodes.withColumn("place", place("group", "vector", "centre"))
+    return placed.select(*nodes.columns, "place.*")
 
 
-def _pivots(nodes: DataFrame, passes: Passes, window: int) -> list[tuple[str, list[float]]]:
+def _pivots(nodes: DataFrame, passes: Passes, window: int) -> Pivots:
     """One vector from each of the largest crowds: runs that stay long under a longer prefix."""
     unused_bits = max(0, SIGNATURE_BITS - passes.prefix_bits - 8)
     crowds = (
@@ -175,8 +226,9 @@ def _tiles(ranges: DataFrame, block: int) -> DataFrame:
 def _links_in_tiles(tiles: DataFrame, nodes: DataFrame, passes: Passes) -> DataFrame:
     tile = ["pass", "group", "first_block", "second_block"]
     listed = per_group(tiles, tile, passes.shortlist, tiles.schema.simpleString())
-    wanted, node = pin(listed.drop("sketch")), F.col("node")
-    vectors = Screen(wanted, node).hits(nodes.select("node", "vector", "weight"), node)
+    wanted = pin(listed.drop("sketch"))
+    vectors = nodes.select("node", "vector", "centre", "weight")
+    vectors = keep_matching(vectors, pin(key_set(wanted, "node")))
     filled = look_up(wanted, vectors, "node", how="inner")
     links = "node long, other long, links long, stray boolean"
     return per_group(filled, tile, passes.compare, links)

@@ -12,77 +12,58 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from chartsweep.llm.forest import Forest
+from chartsweep.llm.pass_plans import SIGNATURE_BITS, Plan
 from chartsweep.llm.tasks import offsets_of, struct_of
 
-SIGNATURE_BITS = 48
-SKETCH_BITS = 128
 NO_BALL = -1
 
 # What the rows of one run of a sorted pass have in common.
 RUN = ("pass", "group", "prefix")
 
+# The group and the vector of each ball.
+Pivots = Sequence[tuple[str, list[float]]]
+
 # Vectors that are projected, or compared with their partners, in one matrix product.
 _STRIP = 256
 
 
 @dataclass(frozen=True)
-class Passes:
-    """Sorted passes in which vectors that share the first ``prefix_bits`` are sure to meet.
-
-    Two that meet are compared if their sketches differ in at most ``sketch_distance`` bits.
-    """
+class Passes(Plan):
+    """A plan for finding the pairs with a cosine from ``threshold`` up, with its hyperplanes."""
 
     threshold: float
-    count: int
-    prefix_bits: int
-    sketch_distance: int
     seed: int
 
-    @classmethod
-    def reaching(cls, recall: float, threshold: float, size: int, window: int, seed: int) -> Passes:
-        """Passes that find a pair right at ``threshold`` with the chance ``recall``.
-
-        Among ``size`` vectors a prefix is shared by about one window. A hyperplane parts two
-        vectors with the chance angle / pi. A tenth of the permitted misses goes to the sketches.
-        """
-        parted, permitted = math.acos(threshold) / math.pi, 1 - recall
-        prefix_bits = math.ceil(math.log2(max(1, size / window)))
-        missed = 1 - (1 - parted) ** prefix_bits
-        count = math.ceil(math.log(0.9 * permitted) / math.log(missed)) if missed else 1
-        chances = [
-            math.comb(SKETCH_BITS, bits) * parted**bits * (1 - parted) ** (SKETCH_BITS - bits)
-            for bits in range(SKETCH_BITS, 0, -1)
-        ]
-        sketch_distance = int(np.sum(np.cumsum(chances) > 0.1 * permitted))
-        return cls(threshold, count, prefix_bits, sketch_distance, seed)
-
-    def project(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def project(self, vectors: pa.Array, centres: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sides of hyperplanes that vectors lie on: one signature per pass, and a sketch.
 
-        Both factors are rounded to whole numbers, so the products are exact and every machine
-        gets the same signs.
+        The planes go through each vector's centre, or the origin if that is null. Both factors are
+        rounded to whole numbers, so the products are exact and every machine gets the same signs.
         """
-        planes = _hyperplanes(self.seed, units.shape[1], SKETCH_BITS + self.count * SIGNATURE_BITS)
-        sketches, sides = np.hsplit(np.rint(units * 2**24) @ planes > 0, [SKETCH_BITS])
+        signatures = np.zeros((len(vectors), self.count), np.int64)
+        sketches = np.zeros((len(vectors), self.sketch_bits // 8), np.uint8)
+        sizes = vectors.value_lengths().to_numpy()
         place_values = 1 << np.arange(SIGNATURE_BITS)[::-1]
-        signatures = sides.reshape(-1, self.count, SIGNATURE_BITS) @ place_values
-        return signatures, np.packbits(sketches, axis=1)
+        for size in np.unique(sizes).tolist():
+            planes = _hyperplanes(self.seed, size, self.sketch_bits + self.count * SIGNATURE_BITS)
+            alike = np.flatnonzero(sizes == size)
+            for rows in np.split(alike, range(_STRIP, len(alike), _STRIP)):
+                moved, shifts = unit_rows(vectors.take(rows)), centres.take(rows)
+                moved[np.flatnonzero(shifts.is_valid())] -= np.reshape(shifts.flatten(), (-1, size))
+                sketch, sides = np.hsplit(np.rint(moved * 2**24) @ planes > 0, [self.sketch_bits])
+                signatures[rows] = sides.reshape(-1, self.count, SIGNATURE_BITS) @ place_values
+                sketches[rows] = np.packbits(sketch, axis=1)
+        return signatures, sketches
 
     def place(
-        self, groups: pa.Array, vectors: pa.ListArray, pivots: Sequence[tuple[str, list[float]]]
+        self, groups: pa.Array, vectors: pa.Array, centres: pa.Array, pivots: Pivots
     ) -> pa.StructArray:
         """Each vector's ``signatures`` and ``sketch``, and as ``ball`` the first pivot very near.
 
         Very near is within half the threshold's angle, so any two members of a ball are linked.
         """
-        signatures = np.zeros((len(vectors), self.count), np.int64)
-        sketches = np.zeros((len(vectors), SKETCH_BITS // 8), np.uint8)
+        signatures, sketches = self.project(vectors, centres)
         balls = np.full(len(vectors), NO_BALL, np.int32)
-        sizes = vectors.value_lengths().to_numpy()
-        for size in np.unique(sizes):
-            alike = np.flatnonzero(sizes == size)
-            for rows in np.split(alike, range(_STRIP, len(alike), _STRIP)):
-                signatures[rows], sketches[rows] = self.project(unit_rows(vectors.take(rows)))
         inside = math.cos(math.acos(self.threshold) / 2) + 1e-9
         for group in {group for group, _ in pivots} & set(groups.unique().to_pylist()):
             rows = np.flatnonzero(pc.equal(groups, group))
@@ -142,7 +123,8 @@ class Passes:
         several passes; it gets a ``stray`` row for each of its ends, to be made distinct.
         """
         tile = tile.sort_by("rank").combine_chunks()
-        units, weights = unit_rows(tile["vector"].chunk(0)), tile["weight"].to_numpy()
+        vectors, centres = tile["vector"].chunk(0), tile["centre"].chunk(0)
+        units, weights = unit_rows(vectors), tile["weight"].to_numpy()
         links, forest, strays = np.zeros(len(tile), np.int64), Forest(len(tile)), []
         prefixes = np.full((len(tile), self.count), -1)
 
@@ -152,7 +134,8 @@ class Passes:
         for one, other in _similar_partners(tile, close):
             new = np.flatnonzero(np.bincount(np.concatenate([one, other])))
             new = new[prefixes[new, 0] < 0]
-            prefixes[new] = self.project(units[new])[0] >> SIGNATURE_BITS - self.prefix_bits
+            signatures, _ = self.project(vectors.take(new), centres.take(new))
+            prefixes[new] = signatures >> SIGNATURE_BITS - self.prefix_bits
             first_pass = np.full(len(one), self.count)
             for number in reversed(range(self.count)):
                 first_pass[prefixes[one, number] == prefixes[other, number]] = number

@@ -5,9 +5,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chartsweep.llm import embedding_dedup
 from chartsweep.llm.embedding_dedup import similar_vectors
+from chartsweep.llm.pass_plans import SIGNATURE_BITS
 from tests.llm.corpora import components
 from tests.support import NO_BROADCAST, bag, configured, frame
 
@@ -57,6 +59,41 @@ def test_pairs_just_over_the_threshold_are_found_and_none_below_it(spark):
     assert links[True, 1] >= 0.995 * 4000 and links[True, 0] + links[True, 1] == 4000
 
 
+def with_a_common_direction(count, planted):
+    """Vectors with a mean cosine of 0.75, and partners at 0.9301 for the first ``planted``."""
+    random = np.random.default_rng(count)
+    units = 0.75**0.5 / 8 + random.normal(size=(count, 64)) / 16
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    axes = np.linalg.qr(np.stack([units[:planted], units[planted : 2 * planted]], axis=2)).Q
+    units[planted : 2 * planted] = 0.9301 * units[:planted] + (1 - 0.9301**2) ** 0.5 * axes[..., 1]
+    return units.astype(np.float32)
+
+
+def test_vectors_with_a_common_direction_keep_their_links(spark):
+    vectors = with_a_common_direction(5000, planted=1000)
+    exact = (vectors.astype(float) @ vectors.astype(float).T >= 0.93).sum(axis=1) - 1
+    found = similar_vectors(table_of(spark, vectors, np.zeros(5000, int))).orderBy("vec_id")
+    links = found.toArrow()["n_links"].to_numpy()
+    assert (links <= exact).all() and links.sum() >= 0.99 * exact.sum() >= 1980
+
+
+def test_their_comparisons_grow_far_slower_than_all_pairs(spark, monkeypatch):
+    def count_and_stop(places, passes, window, block):
+        entries = places.select(F.posexplode("signatures"))
+        runs = entries.groupBy("pos", F.shiftright("col", SIGNATURE_BITS - passes.prefix_bits))
+        (in_runs,) = runs.count().selectExpr("sum(count * (count - 1) / 2)").first()
+        raise StopIteration(in_runs / places.count() + passes.count * window)
+
+    def pairs_per_vector(count):
+        table = table_of(spark, with_a_common_direction(count, 0), np.zeros(count, int))
+        with pytest.raises(StopIteration) as stopped:
+            similar_vectors(table)
+        return stopped.value.value
+
+    monkeypatch.setattr(embedding_dedup, "_sorted_passes", count_and_stop)
+    assert pairs_per_vector(40_000) <= min(2 * pairs_per_vector(10_000), 0.7 * 40_000 / 2)
+
+
 def test_a_hot_crowd_is_not_compared_pair_by_pair(spark, monkeypatch):
     sizes, tiles = [], embedding_dedup._tiles
 
