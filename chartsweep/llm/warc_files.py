@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -19,9 +20,8 @@ _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _GZIP_LEVEL = 4
 _CHUNK = 1 << 14
 
-# A version line and its field lines. The limit on their number keeps a payload that is full of
-# such lines from taking quadratic time.
-_HEADER = re.compile(rb"WARC/1\.[01]\r\n(?:(?:[\w-]+:|[ \t])[^\r\n]*\r\n){1,1000}")
+_VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
+_FIELD_LINES = re.compile(rb"\n(?:(?:[\w-]++:|[ \t])[^\r\n]*+\r\n)*+")
 _LENGTH = re.compile(rb"\ncontent-length:[ \t]*([0-9]{1,18})[ \t]*\r", re.IGNORECASE)
 _FIELD = re.compile(r"\n([\w-]+):[ \t]*([^\r\n]*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
@@ -34,6 +34,7 @@ class ByteRange:
         self._file, self._size, self._start, self._end = file, file.size(), start, end
         self._held = file.read_at(min(end + _CHUNK, self._size) - start, start)
         self._zipped = file.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC
+        self._fields_end, self._lengths = -1, []
 
     def candidates(self) -> Iterator[tuple[int, int]]:
         """The offset of all that looks like a record, with that at which the next would start."""
@@ -63,20 +64,32 @@ class ByteRange:
         return self._held[place : place + length]
 
     def _record_end(self, offset: int) -> int | None:
+        """Offsets must be asked for in ascending order."""
+        version = self._read(offset, len(_VERSION_LINES[0]))
+        if version not in _VERSION_LINES:
+            return None
+        line_feed = offset + len(version) - 1
+        # A header that starts inside the last one shares its lines, which are not read again.
+        if line_feed >= self._fields_end:
+            self._fields_end, self._lengths = self._fields_after(line_feed)
+        own = bisect_left(self._lengths, (line_feed,))
+        if own == len(self._lengths) or self._read(self._fields_end, 2) != b"\r\n":
+            return None
+        block_end = self._fields_end + 2 + self._lengths[own][1]
+        closed = self._read(block_end, len(BLANK_LINE)) == BLANK_LINE
+        return block_end + len(BLANK_LINE) if closed else None
+
+    def _fields_after(self, line_feed: int) -> tuple[int, list[tuple[int, int]]]:
+        """Where the field lines end, and the offset and value of each length that they state."""
         wanted = 1 << 10
         while True:
-            front = self._read(offset, wanted)
-            header = _HEADER.match(front)
-            parsed = header.end() if header else len(b"WARC/1.0\r\n")
+            front = self._read(line_feed, wanted)
+            parsed = _FIELD_LINES.match(front).end()
             if len(front) < wanted or b"\n" in front[parsed:]:
                 break
             wanted *= 8
-        length = header and front.startswith(b"\r\n", parsed) and _LENGTH.search(header[0])
-        if not length:
-            return None
-        block_end = offset + parsed + 2 + int(length[1])
-        closed = self._read(block_end, len(BLANK_LINE)) == BLANK_LINE
-        return block_end + len(BLANK_LINE) if closed else None
+        stated = _LENGTH.finditer(front, 0, parsed)
+        return line_feed + parsed, [(line_feed + each.start(), int(each[1])) for each in stated]
 
     def _member_end(self, offset: int) -> int | None:
         """Where a gzip member ends, if it holds exactly one record."""
