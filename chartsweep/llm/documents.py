@@ -1,12 +1,10 @@
-"""What identifies a row of a document table, and applying verdicts about duplicates to it."""
+"""What identifies a row of a document table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartsweep.llm.screen import Screen
-
 
 def text_or_empty() -> Column:
     """The column ``text``, with null read as the empty text."""
@@ -18,26 +16,3 @@ def row_key() -> Column:
     return F.struct(
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content")
     )
-
-
-def keep_winners(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that stay by ``verdicts``, which has ``row_key``, ``group_size``, ``kept``.
-
-    Of rows that agree in id and text, one stays. Two screens settle most rows in the scan: one
-    passes those that surely have no duplicate, the other drops those that surely lose. Only the
-    rest are shuffled, so of a group of a million copies hardly more than its winner moves.
-    """
-    doc_id = F.col("doc_id")
-    contested = Screen(verdicts.where("group_size > 1"), F.col("row_key.doc_id"))
-    losers = verdicts.where("NOT kept").select("row_key")
-    entered = contested.hits(documents.selectExpr("doc_id", "1 AS rows"), doc_id)
-    tally = entered.union(losers.selectExpr("row_key.doc_id", "-1")).groupBy("doc_id")
-    hopeful = Screen(tally.agg(F.sum("rows").alias("staying")).where("staying > 0"), doc_id)
-    winners = (
-        hopeful.hits(contested.hits(documents, doc_id), doc_id)
-        .select(row_key().alias("row_key"), F.struct("*").alias("row"))
-        .dropDuplicates(["row_key"])
-        .join(losers.distinct(), "row_key", "left_anti")
-        .select("row.*")
-    )
-    return contested.misses(documents, doc_id).union(winners)

@@ -2,8 +2,9 @@
 
 Texts are equal if they are identical without their ASCII white space. Rows are grouped by that
 length, those that share a length by a hash of their first bytes, and only the rows that still
-have company are read again and hashed in full. No text is ever shuffled. Groups are only counted
-and joined back, so a text that makes up a third of the corpus is no harder than any other.
+have company are read again and hashed in full. No text is ever shuffled: rows are picked by their
+place in the files. Each step is an aggregate, so a text that makes up a third of the corpus is no
+harder than any other.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartsweep.llm.documents import keep_winners, row_key, text_or_empty
-from chartsweep.llm.screen import Screen
-from chartsweep.operators.joins import look_up
+from chartsweep.llm.documents import row_key, text_or_empty
+from chartsweep.llm.stored_rows import StoredRows
+from chartsweep.operators.joins import drop_matching, look_up
 from chartsweep.sources.scratch import pin, pin_result
 
 PREFIX_BYTES = 64
@@ -39,19 +40,18 @@ def exact_duplicates(
     verdict. ``details`` are further expressions over ``documents`` to report, by name.
     """
     report = F.struct("doc_id", *(value.alias(name) for name, value in details.items()))
-    outlines = pin(
-        documents.select(report.alias("report"), normalised_text().alias("content")).select(
-            "report",
-            F.length("content").alias("length"),
-            F.xxhash64(F.substring("content", 1, prefix_bytes)).alias("prefix"),
-        )
+    stored = StoredRows.of(documents)
+    outlines = _outlines(stored, prefix_bytes, report.alias("report"))
+    hashed = pin(_hashed(stored, _loners(outlines), report.alias("report")))
+    groups = hashed.groupBy("digest").agg(
+        F.min("claim").alias("best"), F.count("*").alias("group_size")
+    )
+    compared = look_up(hashed, groups, "digest").selectExpr(
+        "report", "best.key.doc_id AS keep_id", "group_size", "claim = best AS kept"
     )
-    same_length = _with_company(outlines.select("report.doc_id", "length", "prefix"), "length")
-    suspects = Screen(_with_company(same_length, "length", "prefix"), F.col("doc_id"))
-    alone = suspects.misses(outlines, F.col("report.doc_id")).selectExpr(
+    alone = drop_matching(outlines, hashed.select("place"), even=True).selectExpr(
         "report", "report.doc_id AS keep_id", "1L AS group_size", "true AS kept"
     )
-    compared = _compare_in_full(suspects.hits(documents, F.col("doc_id")), report)
     reported = (F.col("report")[name].alias(name) for name in details)
     return alone.unionByName(compared).select(
         "report.doc_id", "keep_id", "group_size", "kept", *reported
@@ -60,26 +60,36 @@ def exact_duplicates(
 
 def drop_exact_duplicates(documents: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
     """One row, with all its columns, of each group that ``exact_duplicates`` finds."""
+    stored = StoredRows.of(documents)
+
+    def staying() -> DataFrame:
+        loners = pin(_loners(_outlines(stored, prefix_bytes)))
+        first = F.min(F.struct("claim", "place"))["place"].alias("place")
+        return loners.union(_hashed(stored, loners).groupBy("digest").agg(first).select("place"))
+
+    return stored.at(pin_result(documents.sparkSession, staying))
+
 
-    def contested() -> DataFrame:
-        return exact_duplicates(documents, prefix_bytes, row_key=row_key()).where("group_size > 1")
+def _outlines(stored: StoredRows, prefix_bytes: int, *more: Column) -> DataFrame:
+    length, prefix = F.length("content"), F.xxhash64(F.substring("content", 1, prefix_bytes))
+    contents = stored.describe(normalised_text().alias("content"), *more)
+    return pin(contents.withColumns({"length": length, "prefix": prefix}).drop("content"))
 
-    return keep_winners(documents, pin_result(documents.sparkSession, contested))
 
+def _loners(outlines: DataFrame) -> DataFrame:
+    """The places of the rows with a length of their own, then of those with such a prefix."""
+    by_length = pin(_alone_in(outlines, "length"))
+    by_prefix = _alone_in(drop_matching(outlines, by_length.select("length")), "length", "prefix")
+    return by_length.select("place").union(by_prefix.select("place"))
 
-def _with_company(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows that may agree with another in ``columns``. Only their counts are shuffled."""
-    shared, key = rows.groupBy(*columns).count().where("count > 1"), F.struct(*columns)
-    return Screen(shared, key).hits(rows, key)
 
+def _alone_in(outlines: DataFrame, *columns: str) -> DataFrame:
+    place = F.expr("named_struct('file', min(place.file), 'row', min(place.row)) AS place")
+    return outlines.groupBy(*columns).agg(place, F.count("*").alias("rows")).where("rows = 1")
 
-def _compare_in_full(documents: DataFrame, report: Column) -> DataFrame:
+
+def _hashed(stored: StoredRows, loners: DataFrame, *more: Column) -> DataFrame:
+    """All other rows with their ``digest`` and their ``claim``, of which the smallest wins."""
     claim = F.struct((-F.length(text_or_empty())).alias("brevity"), row_key().alias("key"))
-    digest = F.unhex(F.sha2(normalised_text(), 256))
-    hashed = pin(documents.select(report, claim, digest).toDF("report", "claim", "digest"))
-    groups = hashed.groupBy("digest").agg(
-        F.min("claim").alias("best"), F.count("*").alias("group_size")
-    )
-    return look_up(hashed, groups, "digest").selectExpr(
-        "report", "best.key.doc_id AS keep_id", "group_size", "claim = best AS kept"
-    )
+    digest = F.unhex(F.sha2(normalised_text(), 256)).alias("digest")
+    return stored.except_at(loners, stored.place, claim.alias("claim"), digest, *more)

@@ -13,14 +13,15 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from chartsweep.llm.stored_rows import StoredRows, block_of
 from chartsweep.llm.tasks import offsets_of, over_texts, resident, struct_of
 from chartsweep.llm.vocabulary import Vocabulary, share_tokenizer
 from chartsweep.llm.words import ID_LISTS, Memo, split_words
-from chartsweep.operators.ordering import rank_rows
+from chartsweep.operators.ordering import rank_rows, running_totals
 from chartsweep.sources.scratch import pin
 
 MAX_LENGTH = 2048
@@ -29,6 +30,9 @@ END_ID = 1
 # Little-endian unsigned numbers of 32 and of 16 bits, as numpy names them.
 WIDE_IDS, NARROW_IDS = "<u4", "<u2"
 
+# Room for a number and its key for each of 32 buckets.
+_SHIFTS_BYTES = 512
+
 _PIECES = "array<struct<start: long, length: long, doc_tokens: long, ids_crc32: long, ids: binary>>"
 
 
@@ -39,8 +43,8 @@ def pack_documents(
     end_id: int = END_ID,
     id_type: str = WIDE_IDS,
 ) -> DataFrame:
-    """One row per sequence, with the columns of ``decompose`` and of ``bucket_pieces``."""
-    return bucket_pieces(decompose(documents, tokenizer, max_length, end_id, id_type))
+    """One row per sequence, with the columns of ``decompose`` and of ``bucket_in_place``."""
+    return bucket_in_place(decompose(documents, tokenizer, max_length, end_id, id_type))
 
 
 def decompose(
@@ -76,7 +80,7 @@ def bucket_pieces(pieces: DataFrame) -> DataFrame:
     Sequences are numbered from 0 without gaps by bucket, ``doc_id`` and ``start``, so a bucket is
     one range of numbers however the input is stored. The offset is 0, as a piece fills its
     sequence. Only those three columns are sorted, in slices that split even the largest bucket.
-    The others are shuffled once, evenly, to meet their numbers.
+    The others are shuffled once, evenly, to meet their numbers, so this is for reports without ids.
     """
     bucket = F.bit_count(F.col("length") - 1)
     stored = pin(pieces.withColumns({"bucket": bucket, "piece": F.monotonically_increasing_id()}))
@@ -85,6 +89,31 @@ def bucket_pieces(pieces: DataFrame) -> DataFrame:
     return stored.join(numbers, "piece").drop("piece").withColumn("offset", F.lit(0).cast("long"))
 
 
+def bucket_in_place(pieces: DataFrame) -> DataFrame:
+    """Like ``bucket_pieces``, but a bucket is numbered in the order in which its pieces are stored.
+
+    No piece is shuffled. Each task stores its own by bucket, so a block of rows needs only one
+    number per bucket: the difference between a row's index and its sequence.
+    """
+    bucket = F.bit_count(F.col("length") - 1)
+    labelled = pieces.withColumns({"bucket": bucket, "task": F.spark_partition_id()})
+    stored = StoredRows(pin(labelled.sortWithinPartitions("bucket", "doc_id", "start")))
+    stretches = (
+        stored.describe("bucket", "task")
+        .groupBy("bucket", "task", *block_of(F.col("place")))
+        .agg(F.count("*").alias("pieces"), F.min("place.row").alias("first_row"))
+    )
+    counted = running_totals(pin(stretches), ["bucket", "task", "file", "block"], ["pieces"])
+    shift = F.struct("bucket", F.col("pieces_before") - F.col("first_row"))
+    shifts = counted.groupBy("file", "block").agg(F.map_from_entries(F.collect_list(shift)))
+
+    def number(rows: DataFrame, shift_of: Column) -> DataFrame:
+        sequence_id, offset = stored.place["row"] + shift_of[F.col("bucket")], F.lit(0).cast("long")
+        return rows.withColumns({"sequence_id": sequence_id, "offset": offset}).drop("task")
+
+    return stored.annotated(shifts, _SHIFTS_BYTES, number)
+
+
 def write_buckets(sequences: DataFrame, path: str) -> None:
     """Write sequences to a new folder, with one subfolder per bucket."""
     sequences.write.parquet(path, mode="errorifexists", partitionBy="bucket")

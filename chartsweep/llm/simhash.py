@@ -11,11 +11,12 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from chartsweep.llm.documents import keep_winners, row_key
+from chartsweep.llm.documents import row_key
+from chartsweep.llm.stored_rows import StoredRows
 from chartsweep.llm.tasks import over_texts
 from chartsweep.llm.vantage import spanning_links
 from chartsweep.operators.graph import connected_components
@@ -38,14 +39,23 @@ def near_duplicates(
     links connect; its smallest id names it and is kept. Null, empty and blank texts have the
     fingerprint 0 and link like any other. Repeated rows count in ``group_size``.
     """
-    return _verdicts(documents, shingle_words, max_distance).drop("row_key")
+    spark = documents.sparkSession
+    rows = documents.select(*_described(spark, shingle_words))
+    return pin_result(spark, lambda: _group(pin(rows), max_distance).drop("row_key"))
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row, with all its columns, of each group that ``near_duplicates`` finds."""
-    return keep_winners(documents, _verdicts(documents, shingle_words, max_distance))
+    spark, stored = documents.sparkSession, StoredRows.of(documents)
+
+    def staying() -> DataFrame:
+        judged = _group(pin(stored.describe(*_described(spark, shingle_words))), max_distance)
+        once = judged.where("kept").groupBy("fingerprint").agg(F.min("place").alias("place"))
+        return once.select("place")
+
+    return stored.at(pin_result(spark, staying))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -70,13 +80,11 @@ def _fingerprints(texts: pa.StringArray, shingle_words: int) -> pa.Array:
     return pa.array([fingerprint(content, shingle_words) for content in contents], pa.int64())
 
 
-def _verdicts(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _described(spark: SparkSession, shingle_words: int) -> tuple[Column, Column]:
     if shingle_words < 1:
         raise ValueError(f"A shingle needs at least one word, not {shingle_words}")
-    spark = documents.sparkSession
     prints = over_texts(spark, partial(_fingerprints, shingle_words=shingle_words), "long")
-    rows = documents.select(row_key().alias("row_key"), prints.alias("fingerprint"))
-    return pin_result(spark, lambda: _group(pin(rows), max_distance))
+    return row_key().alias("row_key"), prints.alias("fingerprint")
 
 
 def _group(rows: DataFrame, max_distance: int) -> DataFrame:
@@ -95,5 +103,5 @@ def _group(rows: DataFrame, max_distance: int) -> DataFrame:
         "best.doc_id AS component_id",
         "rows AS group_size",
         "row_key = best AS kept",
-        "row_key",
+        *rows.drop("fingerprint").columns,
     )

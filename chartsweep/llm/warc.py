@@ -13,11 +13,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsweep.llm.screen import Screen
+from chartsweep.llm.stored_rows import StoredRows
 from chartsweep.llm.tasks import ship_library
 from chartsweep.llm.warc_files import BLANK_LINE, write_file
 from chartsweep.llm.warc_reader import RANGE_BYTES, read_records
-from chartsweep.operators.joins import keep_matching, key_set, look_up
+from chartsweep.operators.joins import keep_matching, key_set, look_up, union_all
 from chartsweep.sources import files
 from chartsweep.sources.scratch import pin, scratch_scope
 
@@ -40,9 +40,8 @@ def write_pages(
     """Write one record per row of ``page_id``, ``url`` and ``html``; return the bytes written.
 
     Of equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a response
-    and the others are revisits of it. Only the pages that a screen suspects of being such copies
-    are shuffled, and those sure to be revisits without their payloads. Each task writes one file
-    into the new ``folder``, and ``_SUCCESS`` appears there when all are complete.
+    and the others are revisits of it. The pages are read twice, and no payload is shuffled. Each
+    task writes one file into the new ``folder``, and ``_SUCCESS`` appears when all are complete.
 
     Null html is an empty payload, a null url is ``about:blank``, and line breaks in a url are
     percent-encoded. A null id comes after all others. A repeated row gives the same record again,
@@ -55,7 +54,7 @@ def write_pages(
     record = _record((captured or datetime.now(UTC)).astimezone(UTC)).alias("record")
     write = partial(_write_task, quote(files.qualify(spark, folder), safe=":/@"), compress)
     with scratch_scope(spark):
-        records = _with_originals(_described(pages), min_revisit_bytes).select(record)
+        records = _with_originals(StoredRows.of(pages), min_revisit_bytes).select(record)
         written = records.mapInArrow(write, "size long").agg(F.sum("size")).first()[0]
     files.write_text(spark, f"{folder}/_SUCCESS", "")
     return written or 0
@@ -90,34 +89,24 @@ def resolve_revisits(records: DataFrame, *inherited: str) -> DataFrame:
     return responses.unionByName(look_up(revisits, named, "original_id"), allowMissingColumns=True)
 
 
-def _described(pages: DataFrame) -> DataFrame:
+def _described() -> list[Column]:
     url = F.coalesce("url", F.lit("about:blank"))
     for character in "\r\n":
         url = F.replace(url, F.lit(character), F.lit(quote(character)))
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    described = pages.select("page_id", url, payload, F.length(payload), F.sha2(payload, 256))
-    return described.toDF("page_id", "url", "payload", "size", "digest").withColumn(
-        "page", F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "url")
-    )
+    page = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", url.alias("url"))
+    size, digest = F.length(payload).alias("size"), F.sha2(payload, 256).alias("digest")
+    return [page.alias("page"), payload.alias("payload"), size, digest]
 
 
-def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add ``original``, which on a revisit is the ``page`` of its response."""
-    quick_hash, large = F.xxhash64("payload"), F.col("size") >= min_revisit_bytes
-    repeated = pages.where(large).groupBy(quick_hash.alias("quick_hash")).count().where("count > 1")
-    screen = Screen(repeated, F.col("quick_hash"))
-    suspects = screen.hits(pages, quick_hash)
-    firsts = pin(suspects.where(large).groupBy("digest").agg(F.min("page").alias("original")))
-    lightened = (
-        Screen(firsts, F.col("original"))
-        .flag(suspects, F.col("page"), "may_be_first")
-        .withColumn("payload", F.when(F.col("may_be_first") | ~large, F.col("payload")))
-        .drop("may_be_first")
-    )
-    judged = look_up(lightened, firsts, "digest").withColumn(
-        "original", F.nullif(F.col("original"), F.col("page"))
-    )
-    return screen.misses(pages, quick_hash).unionByName(judged, allowMissingColumns=True)
+def _with_originals(pages: StoredRows, min_revisit_bytes: int) -> DataFrame:
+    """The responses with their ``payload``, and the revisits with their ``original`` page."""
+    outlines = pages.describe(*_described()).drop("payload")
+    large = pin(outlines.where(F.col("size") >= min_revisit_bytes))
+    groups = large.groupBy("digest").agg(F.min("page").alias("original"), F.count("*").alias("n"))
+    copies = look_up(large, pin(groups.where("n > 1").drop("n")), "digest", how="inner")
+    revisits = pin(copies.where("page != original"))
+    return union_all([pages.except_at(revisits, *_described()), revisits])
 
 
 def _record(captured: datetime) -> Column:
@@ -128,12 +117,12 @@ def _record(captured: datetime) -> Column:
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(F.col("page")),
         "WARC-Date": F.lit(f"{captured:%Y-%m-%dT%H:%M:%SZ}"),
-        "WARC-Target-URI": F.col("url"),
+        "WARC-Target-URI": F.col("page.url"),
         "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
         "WARC-Profile": F.when(is_revisit, _SAME_PAYLOAD),
         "WARC-Refers-To": F.when(is_revisit, _record_id(F.col("original"))),
         "WARC-Refers-To-Target-URI": F.col("original.url"),
-        "Page-ID": F.col("page_id"),
+        "Page-ID": F.col("page.page_id"),
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.length(head) + F.length(body),
     }

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from random import Random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
-from tests.support import frame
+from tests.support import frame, shuffled_columns
 
 # Further columns, named like those that the operators use for their own work and results.
 CLASHING = (
@@ -44,6 +47,19 @@ def sample_rows(data_dir, scale="sf0.001"):
     return list(zip(*table.to_pydict().values()))
 
 
+@contextmanager
+def noting_shuffles():
+    """The names of the columns that are shuffled for anything that is written inside the block."""
+    names, begin = set(), DataFrameWriter.__init__
+
+    def noting(writer, rows):
+        names.update(*shuffled_columns(rows))
+        begin(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", noting):
+        yield names
+
+
 def prose(seed, words=200):
     random = Random(seed)
     return " ".join(f"word{random.randrange(5000)}" for _ in range(words))

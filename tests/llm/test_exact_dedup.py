@@ -3,11 +3,12 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
+import pytest
 
+from chartsweep.llm import stored_rows
 from chartsweep.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from chartsweep.llm.screen import Screen
-from tests.llm.corpora import ODD_ROWS, VERY_LONG, documents
+from chartsweep.sources.scratch import pin
+from tests.llm.corpora import ODD_ROWS, VERY_LONG, documents, noting_shuffles
 from tests.support import NO_BROADCAST, bag, configured, plan_of
 
 ROWS = [
@@ -34,6 +35,12 @@ def groups_of(rows):
     return {content: (min(claims)[-1], len(claims)) for content, claims in groups.items()}
 
 
+def hashed_in_full(spark, verdicts):
+    parts = (spark.read.parquet(path) for path in verdicts.inputFiles())
+    hashed = (bag(part, "report.doc_id") for part in parts if "digest" in part.columns)
+    return sum(hashed, Counter())
+
+
 def test_every_row_learns_who_stays(spark):
     groups = groups_of(ROWS)
     with configured(spark, NO_BROADCAST):
@@ -55,29 +62,17 @@ def test_only_texts_that_share_length_and_prefix_are_hashed_in_full(spark):
     rows = [(1, "short"), (2, "a: same length"), (3, "b: same length")]
     rows += [(4, "same start, then one"), (5, "same start, then two")]
     verdicts = exact_duplicates(documents(spark, rows), prefix_bytes=4)
-    parts = (spark.read.parquet(path) for path in verdicts.inputFiles())
-    hashed = (bag(part, "report.doc_id") for part in parts if "digest" in part.columns)
-    assert sum(hashed, Counter()) == Counter([4, 5])
+    assert hashed_in_full(spark, verdicts) == Counter([4, 5])
     assert bag(verdicts, "kept") == {True: 5}
 
 
-def test_the_losers_of_a_hot_group_are_dropped_before_any_shuffle(spark, monkeypatch):
-    passed, hits = [], Screen.hits
-
-    def recorded(screen, rows, key):
-        passed.append(hits(screen, rows, key))
-        return passed[-1]
-
-    monkeypatch.setattr(Screen, "hits", recorded)
-    table = spark.range(3000).selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text")
-    kept = drop_exact_duplicates(table)
+@pytest.mark.parametrize("allowance", [stored_rows.BROADCAST_BYTES, 10_000])
+def test_no_text_is_shuffled_however_little_may_be_broadcast(spark, monkeypatch, allowance):
+    monkeypatch.setattr(stored_rows, "BROADCAST_BYTES", allowance)
+    numbers = spark.range(0, 3000, numPartitions=5)
+    table = pin(numbers.selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text"))
+    with noting_shuffles() as shuffled:
+        kept, verdicts = pin(drop_exact_duplicates(table)), exact_duplicates(table)
     assert bag(kept, "doc_id") == Counter(each for each in range(3000) if each % 3 or not each)
-    assert bag(passed[-1], "doc_id", "text") == {(0, "0"): 1}
-
-
-def test_a_screen_misses_no_key_and_few_others(spark):
-    numbers = spark.range(200_000)
-    screen = Screen(numbers.where("id < 100000"), F.col("id"))
-    hits, misses = screen.hits(numbers, F.col("id")), screen.misses(numbers, F.col("id"))
-    assert misses.where("id < 100000").isEmpty()
-    assert hits.count() == 200_000 - misses.count() < 100_100
+    assert "digest" in shuffled and not shuffled & {"text", "content"}
+    assert hashed_in_full(spark, verdicts) == Counter(range(0, 3000, 3))

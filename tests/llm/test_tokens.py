@@ -13,12 +13,13 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from chartsweep.llm import packing, token_counts, words
+from chartsweep.llm import packing, stored_rows, token_counts, words
 from chartsweep.llm.bpe import Backtracker, decode_documents, encode_documents
 from chartsweep.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, packed_sequences
 from chartsweep.llm.token_counts import ArrayMerger, count_tokens
 from chartsweep.llm.vocabulary import Vocabulary, tokenizer_file
-from tests.llm.corpora import ODD_ROWS, documents, sample_rows
+from chartsweep.sources.scratch import pin
+from tests.llm.corpora import ODD_ROWS, documents, noting_shuffles, sample_rows
 from tests.support import MANY_PARTITIONS, bag, configured, frame, plan_of
 
 BOTH = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
@@ -153,11 +154,25 @@ def test_sequence_numbers_do_not_depend_on_the_layout(spark, data_dir):
     expected = Counter((*rest, zlib.crc32(ids)) for *rest, ids in expected_pieces(rows, 2048))
     assert bag(report, "doc_id", "start", "length", "doc_tokens", "ids_crc32") == expected
     with configured(spark, MANY_PARTITIONS):
-        other = packing.pack_documents(documents(spark, rows[::-1]), tokenizer_file(BYTE_TOKENIZER))
+        pieces = packing.decompose(documents(spark, rows[::-1]), tokenizer_file(BYTE_TOKENIZER))
+        other = packing.bucket_pieces(pieces)
     numbering = ("doc_id", "start", "sequence_id")
     assert bag(other, *numbering) == bag(report, *numbering)
 
 
+@pytest.mark.parametrize("allowance", [stored_rows.BROADCAST_BYTES, 2000])
+def test_pieces_are_numbered_where_they_lie(spark, monkeypatch, allowance):
+    monkeypatch.setattr(stored_rows, "BROADCAST_BYTES", allowance)
+    pieces = spark.range(0, 150_000, numPartitions=3).selectExpr(
+        "id AS doc_id", "0 AS start", "shiftleft(1, int(id % 5)) AS length", "string(id) AS ids"
+    )
+    with noting_shuffles() as shuffled:
+        numbered = pin(packing.bucket_in_place(pieces))
+    assert "bucket" in shuffled and "ids" not in shuffled
+    in_place = "sequence_id = doc_id % 5 * 30000 + doc_id div 5 AND ids = string(doc_id)"
+    assert bag(numbered.selectExpr(in_place)) == {True: 150_000}
+
+
 def test_narrow_ids_are_the_same_ids_under_the_same_checksum(spark):
     rows, tokenizer = tricky_rows(), tokenizer_file(BYTE_TOKENIZER)
     pieces = packing.decompose(documents(spark, rows), tokenizer, id_type=packing.NARROW_IDS)

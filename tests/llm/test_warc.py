@@ -1,15 +1,17 @@
 from __future__ import annotations
 
 import gzip
+import time
 from collections import Counter
 from random import Random
 
 import pytest
 
-from chartsweep.llm import warc
+from chartsweep.llm import stored_rows
 from chartsweep.llm.warc import read_pages, resolve_revisits, write_pages
-from chartsweep.llm.warc_files import write_file
+from chartsweep.llm.warc_files import open_range, write_file
 from chartsweep.llm.warc_reader import read_records
+from tests.llm.corpora import noting_shuffles
 from tests.support import NO_BROADCAST, bag, configured, frame
 
 PAGES = "page_id long, url string, html string, payload string, digest string, original string"
@@ -55,6 +57,25 @@ def test_a_gzip_member_must_hold_exactly_one_record(spark, tmp_path, content):
         read_records(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("packed", [bytes, gzip.compress])
+def test_a_header_may_have_any_number_of_lines(spark, tmp_path, packed):
+    lines = b"".join(b"X-%d: quotes WARC/1.0\r\n" % number for number in range(5000))
+    long = record(b"body").replace(b"X-Note", lines + b"X-Note")
+    (tmp_path / "long.warc").write_bytes(packed(long) + packed(record(b"next")))
+    found = read_records(spark, str(tmp_path), 50_000).selectExpr("payload", "size(fields)")
+    assert bag(found) == {(b"body", 5003): 1, (b"next", 3): 1}
+
+
+def test_headers_that_start_inside_each_other_take_linear_time(tmp_path):
+    # A made-up payload in which every line starts a header that runs to its end.
+    content, path = record(b"X: WARC/1.0\r\n" * 200_000), tmp_path / "hostile.warc"
+    path.write_bytes(content)
+    started = time.process_time()
+    with open_range(path.as_uri(), 0, len(content)) as whole:
+        assert list(whole.candidates()) == [(0, len(content))]
+    assert time.process_time() - started < 10
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_pages_come_back_whole_with_copies_as_revisits(spark, tmp_path, compress):
     large, small, quoting = "é" * 50, "x" * 99, record(b"quoted").decode() * 3
@@ -82,17 +103,16 @@ def test_pages_come_back_whole_with_copies_as_revisits(spark, tmp_path, compress
     assert b"".join(map(gzip.decompress, stored) if compress else stored).count(large.encode()) == 2
 
 
-def test_the_copies_of_a_hot_page_are_shuffled_without_their_payload(spark, tmp_path, monkeypatch):
-    moved, look_up = Counter(), warc.look_up
-
-    def recorded(rows, *arguments):
-        moved.update(bag(rows.where("payload IS NOT NULL"), "page_id"))
-        return look_up(rows, *arguments)
-
-    monkeypatch.setattr(warc, "look_up", recorded)
-    rows = [(number, None, f"{number if number % 3 else 0:150}") for number in range(900)]
-    write_pages(frame(spark, PAGES, rows), f"{tmp_path}/archives", compress=False)
-    assert moved == {0: 1}
+@pytest.mark.parametrize("allowance", [stored_rows.BROADCAST_BYTES, 1])
+def test_no_payload_is_shuffled_however_little_may_be_broadcast(
+    spark, tmp_path, monkeypatch, allowance
+):
+    monkeypatch.setattr(stored_rows, "BROADCAST_BYTES", allowance)
+    html = "lpad(string(if(id % 3 = 0, 0, id)), 150) AS html"
+    pages = spark.range(0, 900, numPartitions=3).selectExpr("id AS page_id", "'' AS url", html)
+    with noting_shuffles() as shuffled:
+        write_pages(pages, f"{tmp_path}/archives", compress=False)
+    assert "digest" in shuffled and not shuffled & {"html", "payload"}
     stored = b"".join(path.read_bytes() for path in tmp_path.glob("archives/*.warc"))
     assert stored.count(b"WARC-Type: revisit") == 299
     assert stored.count(b"utf-8\r\nContent-Length: 150\r\n") == 900
