@@ -19,8 +19,8 @@ from chartsweep.llm.boosting import logistic
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-# With three votes each, this many labellers give at most 531,441 combinations to collect.
-MAX_LABELLERS = 12
+# With three votes each, this many labellers give at most 1,594,323 combinations to collect.
+MAX_LABELLERS = 13
 
 # What is believed before any votes are seen, with the weight of so many documents. It names the
 # two classes and keeps a tiny or uniform corpus from giving extreme estimates.
@@ -47,7 +47,7 @@ class Labeller:
         return F.when(informed & objects, BAD).when(informed & ~objects, GOOD).otherwise(ABSTAIN)
 
 
-# The two labellers that know only the habits of western languages abstain on other scripts.
+# The labellers that know only the habits of western languages abstain on other scripts.
 LABELLERS = (
     Labeller("few_plain_words", "if(non_latin < 0.3, plain < 0.7, NULL)", min_words=3),
     Labeller("loose_symbols", "letterless > 0.2", min_words=3),
@@ -57,6 +57,10 @@ LABELLERS = (
     Labeller("one_word_dominates", "top_word > 0.25", min_words=25),
     Labeller("repeated_phrases", "repeated_pairs > 0.7", min_words=12),
     Labeller("stammering", "echoes > 0.35", min_words=8),
+    Labeller("too_short", "size < 4"),
+    Labeller("endless_words", "if(non_latin < 0.3, size > 40 * words AND entropy < 5, NULL)"),
+    Labeller("odd_entropy", "if(size >= 12, entropy < 2 OR letter_entropy > 4.5, NULL)"),
+    Labeller("unpronounceable", "if(size >= 60 AND non_latin < 0.3, consonant_runs > 0.4, NULL)"),
 )
 
 

@@ -1,9 +1,9 @@
 """A quality classifier that needs no labelled data (after Ratner et al., 2016).
 
 Heuristic labellers vote on every document, and a label model weighs their votes. Its posterior
-probabilities then train a logistic scorer on hashed word features, which also judges the texts on
-which the labellers have little to say. Tasks train on parts of a sample side by side and their
-weights are averaged, so only vote tallies and weights ever leave the executors.
+probabilities then train a logistic scorer on hashed features of words and characters, which also
+judges the texts on which the labellers have little to say. Tasks train on parts of a sample side by
+side and their weights are averaged, so only vote tallies and weights ever leave the executors.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 
 from chartsweep.llm.boosting import logistic
 from chartsweep.llm.label_model import LABELLERS, Labeller, LabelModel
-from chartsweep.llm.tasks import over_texts, per_group, struct_of
+from chartsweep.llm.tasks import offsets_of, over_texts, per_group, struct_of
 from chartsweep.llm.text_features import FEATURE_BITS, FEATURES, MEASURES, Words
+from chartsweep.llm.variants import variant_of
 
 SAMPLE_SIZE = 20_000
 THRESHOLD = 0.5
@@ -29,7 +31,8 @@ THRESHOLD = 0.5
 # Features take some fifty times the memory of their text while they are being counted.
 _SLICE_BYTES = 1 << 20
 
-_DESCRIPTION = f"measures struct<{MEASURES}>, features {FEATURES}"
+_DESCRIPTIONS = f"array<struct<measures struct<{MEASURES}>, features {FEATURES}>>"
+_TEXTS_PER_VARIANT = 4
 _BIAS = 2**FEATURE_BITS
 _PART_SIZE = 1_000
 _STEPS, _STEP_SIZE, _MOMENTUM, _RIDGE = 120, 1.0, 0.93, 1e-5
@@ -60,19 +63,20 @@ def fit_quality_model(
     """Fit the label model to all documents, and the scorer to about ``sample_size`` of them.
 
     The sample goes by a hash of id and text, so it does not depend on how the table is stored, and
-    a repeated row is in it once. Without any words to learn from, every text with words gets 0.5.
+    a repeated row is in it once. A quarter of its texts also bring a variant along. Without any
+    words to learn from, every text with words gets 0.5.
     """
     spark = documents.sparkSession
     measures = over_texts(spark, lambda texts: Words(texts).measures(), MEASURES, _SLICE_BYTES)
     measured = documents.select(measures.alias("measures")).select("measures.*")
     labels = LabelModel.fit(measured, labellers)
     total, draw = labels.documents, F.xxhash64("doc_id", "text")
-    described = over_texts(spark, _describe, _DESCRIPTION, _SLICE_BYTES)
+    described = over_texts(spark, _describe, _DESCRIPTIONS, _SLICE_BYTES)
     parts = max(1, ceil(min(total, sample_size) / _PART_SIZE))
     examples = (
         documents.where(F.pmod(draw, F.lit(max(total, 1))) < sample_size)
-        .select(draw.alias("draw"), described.alias("described"))
-        .select("draw", "described.features", "described.measures.*")
+        .select(draw.alias("draw"), F.posexplode(described).alias("variant", "example"))
+        .selectExpr("draw ^ variant AS draw", "example.features", "example.measures.*")
         .select("draw", "features", labels.posterior().alias("target"))
         .dropDuplicates(["draw"])
         .withColumn("part", F.pmod(F.xxhash64("draw"), F.lit(parts)))
@@ -120,9 +124,15 @@ class _SparseRows:
         return np.append(sums, errors.sum())
 
 
-def _describe(texts: pa.StringArray) -> pa.StructArray:
-    words = Words(texts)
-    return struct_of(measures=words.measures(), features=words.features())
+def _describe(texts: pa.StringArray) -> pa.ListArray:
+    """The measures and features of each text, and then those of its variant if it gets one."""
+    families = [
+        [text] if crc32(text.encode()) % _TEXTS_PER_VARIANT else [text, variant_of(text)]
+        for text in texts.to_pylist()
+    ]
+    words = Words(pa.array([text for family in families for text in family], pa.string()))
+    described = struct_of(measures=words.measures(), features=words.features())
+    return pa.ListArray.from_arrays(offsets_of(list(map(len, families))), described)
 
 
 def _train(examples: pa.Table) -> pa.Table:

@@ -17,15 +17,15 @@ FEATURES = "array<struct<feature: int, value: float>>"
 MEASURES = (
     "words long, plain double, letterless double, decorated double, capitals double, "
     "function_words double, non_latin double, top_word double, repeated_pairs double, "
-    "echoes double"
+    "echoes double, size long, entropy double, letter_entropy double, consonant_runs double"
 )
 
 _PUNCTUATION = ".,;:!?\"'()[]«»“”„‘’¿¡…-–—"
-_MARKS = _PUNCTUATION + string.punctuation
+MARKS = _PUNCTUATION + string.punctuation
 _AFTER_LATIN = "\u0370"
 
 # The commonest function words of English, German, French and Spanish.
-_FUNCTION_WORDS = pa.array(
+FUNCTION_WORDS = tuple(
     """
     the of and to a in is that it for was on with as be by at this are from have not or but
     der die das und den von zu mit sich des auf für ist im dem nicht ein eine als auch
@@ -34,12 +34,22 @@ _FUNCTION_WORDS = pa.array(
     """.split()
 )
 
+# The sound of each byte. A character beyond ASCII has that of its first byte, and an accented Latin
+# letter is taken for a vowel.
+_AUDIBLE = 6
+_BLANK, _VOWEL, _CONSONANT, _DIGIT, _MARK, _FOREIGN, _SILENT = range(_AUDIBLE + 1)
+_SOUNDS = np.repeat(np.uint8([_MARK, _SILENT, _VOWEL, _FOREIGN]), [0x80, 0x40, 0x0D, 0x33])
+_SOUNDS[list(string.whitespace.encode())] = _BLANK
+_SOUNDS[list(string.digits.encode())] = _DIGIT
+_SOUNDS[list(string.ascii_letters.encode())] = _CONSONANT
+_SOUNDS[list(b"aeiouyAEIOUY")] = _VOWEL
+
 
 class Words:
     """The words of a batch of texts. Whatever concerns one word is worked out once for all."""
 
     def __init__(self, texts: pa.StringArray):
-        lists = pc.ascii_split_whitespace(texts)
+        self._texts, lists = texts, pc.ascii_split_whitespace(texts)
         coded = lists.flatten().dictionary_encode()
         self._distinct = coded.dictionary
         codes = coded.indices.to_numpy()
@@ -47,7 +57,7 @@ class Words:
         self._codes = codes[real].astype(np.int64)
         self._owners = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy())[real]
         self._counts = np.bincount(self._owners, minlength=len(texts))
-        self._cores = pc.utf8_trim(self._distinct, _MARKS)
+        self._cores = pc.utf8_trim(self._distinct, MARKS)
 
     def measures(self) -> pa.StructArray:
         """Each text's number of words, and the shares of them that show some trait.
@@ -55,9 +65,13 @@ class Words:
         A ``plain`` word is letters with at most one mark, and a ``decorated`` one has three marks
         or a doubled one. ``repeated_pairs`` are words that have followed their predecessor before,
         and ``echoes`` those that equal one of the three before them.
+
+        ``size`` counts the bytes of all words. ``entropy`` is that of the text's bytes and
+        ``letter_entropy`` that of its letters A to Z in either case, in bits. ``consonant_runs`` is
+        the share of all three Latin letters in a row that have no vowel.
         """
         letters = _values(pc.utf8_is_alpha(self._cores))
-        function_words = pc.is_in(pc.utf8_lower(self._cores), _FUNCTION_WORDS)
+        function_words = pc.is_in(pc.utf8_lower(self._cores), pa.array(FUNCTION_WORDS))
         initials = pc.utf8_slice_codeunits(self._cores, 0, 1)
         beyond_latin = pc.greater_equal(initials, _AFTER_LATIN)
         traits = {
@@ -77,31 +91,43 @@ class Words:
             top_word=top_word / np.maximum(self._counts, 1),
             repeated_pairs=self._share(self._repeated_pair_owners),
             echoes=self._share(self._owners[self._echo_distances > 0]),
+            **self._spelling,
         )
 
     def features(self) -> pa.ListArray:
-        """Each text's hashed features, valued at the square root of their share of its words.
+        """Each text's hashed features, valued at the square root of their share.
 
-        A word counts as itself, as its shape, as an echo of some distance, and as a repeat.
+        A word counts as itself, as its shape, as an echo of some distance, and as a repeat. Three
+        characters in a row count as their sounds. A text with words counts as its rough size, word
+        length and entropies.
         """
         contents = self._distinct.view(pa.binary()).to_pylist()
         identities = np.fromiter(map(xxh32_intdigest, contents), np.int64, len(contents))
         repeats = self._repeated_pair_owners
-        families = [
+        of_words = [
             (self._owners, identities[self._codes]),
             (self._owners, self._shapes[self._codes]),
             (self._owners, self._echo_distances),
             (repeats, (10 * self._share(repeats)).astype(np.int64)[repeats]),
         ]
+        families = [(owners, values, 1 / self._counts[owners]) for owners, values in of_words]
+        triples = self._sound_triples.reshape(len(self._counts), -1) * (self._counts > 0)[:, None]
+        owners, sounds = np.nonzero(triples)
+        families.append((owners, sounds, triples[owners, sounds] / triples.sum(axis=1)[owners]))
+        owners = np.flatnonzero(self._counts)
+        size, entropy, letter_entropy, _ = (each[owners] for each in self._spelling.values())
+        rough = np.log2(size), np.log2(size / self._counts[owners]), entropy, 2 * letter_entropy
+        families += [(owners, np.int64(each + 1e-9), np.ones(len(each))) for each in rough]
         keys = [
-            owners << FEATURE_BITS | _mixed(values << 2 | family, FEATURE_BITS)
-            for family, (owners, values) in enumerate(families)
+            owners << FEATURE_BITS | _mixed(values << 4 | family, FEATURE_BITS)
+            for family, (owners, values, _) in enumerate(families)
         ]
-        keys, uses = np.unique(np.concatenate(keys), return_counts=True)
+        keys, places = np.unique(np.concatenate(keys), return_inverse=True)
+        shares = np.bincount(places, np.concatenate([shares for *_, shares in families]))
         owners = keys >> FEATURE_BITS
         entries = struct_of(
             feature=(keys % 2**FEATURE_BITS).astype(np.int32),
-            value=np.sqrt(uses / self._counts[owners]).astype(np.float32),
+            value=np.sqrt(shares).astype(np.float32),
         )
         bounds = offsets_of(np.bincount(owners, minlength=len(self._counts)))
         return pa.ListArray.from_arrays(bounds, entries)
@@ -109,6 +135,30 @@ class Words:
     def _share(self, owners: np.ndarray) -> np.ndarray:
         return np.bincount(owners, minlength=len(self._counts)) / np.maximum(self._counts, 1)
 
+    @cached_property
+    def _spelling(self) -> dict[str, np.ndarray]:
+        data, bounds = utf8_bytes(self._texts)
+        tallies = _tallies(data, np.diff(bounds), 256)
+        letters = tallies[:, ord("A") : ord("Z") + 1] + tallies[:, ord("a") : ord("z") + 1]
+        latin = slice(_VOWEL, _CONSONANT + 1)
+        spelt = self._sound_triples[:, latin, latin, latin]
+        return {
+            "size": tallies @ (_SOUNDS != _BLANK),
+            "entropy": _entropy(tallies),
+            "letter_entropy": _entropy(letters),
+            "consonant_runs": spelt[:, 1, 1, 1] / np.maximum(spelt.sum(axis=(1, 2, 3)), 1),
+        }
+
+    @cached_property
+    def _sound_triples(self) -> np.ndarray:
+        """Per text, how often each three sounds follow each other; two blanks come first."""
+        sounds = _SOUNDS[utf8_bytes(pc.binary_join_element_wise("  ", self._texts, ""))[0]]
+        sounds, lengths = sounds[sounds != _SILENT], _values(pc.utf8_length(self._texts))
+        triples = (sounds[:-2] * _AUDIBLE + sounds[1:-1]) * _AUDIBLE + sounds[2:]
+        ends = np.cumsum(lengths + 2)[:-1]
+        own = np.delete(triples, np.concatenate([ends - 2, ends - 1]))
+        return _tallies(own, lengths, _AUDIBLE**3).reshape(-1, *[_AUDIBLE] * 3)
+
     @cached_property
     def _marks(self) -> np.ndarray:
         return _values(pc.utf8_length(self._distinct)) - _values(pc.utf8_length(self._cores))
@@ -149,6 +199,18 @@ def _values(array: pa.Array) -> np.ndarray:
     return array.to_numpy(zero_copy_only=False)
 
 
+def _tallies(symbols: np.ndarray, lengths: np.ndarray, kinds: int) -> np.ndarray:
+    """How often each symbol occurs in each of the consecutive stretches of ``lengths``."""
+    cells = np.repeat(np.arange(len(lengths)) * kinds, lengths) + symbols
+    return np.bincount(cells, minlength=len(lengths) * kinds).reshape(-1, kinds)
+
+
+def _entropy(tallies: np.ndarray) -> np.ndarray:
+    rows, columns = np.nonzero(tallies)
+    shares = tallies[rows, columns] / tallies.sum(axis=1)[rows]
+    return np.bincount(rows, shares * np.log2(1 / shares), len(tallies)).astype(float)
+
+
 def _mixed(values: np.ndarray, bits: int) -> np.ndarray:
     """Multiplicative hashing by the golden ratio, twice over so that all input bits count."""
     golden = np.uint64(0x9E3779B97F4A7C15)

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +10,27 @@ import pytest
 
 from chartsweep.llm.label_model import ABSTAIN, BAD, GOOD, LABELLERS, LabelModel
 from chartsweep.llm.quality import drop_low_quality, fit_quality_model, score_quality
+from chartsweep.llm.queries import quality_scores
 from chartsweep.llm.text_features import Words
 from chartsweep.sources.tables import scan_table
+from tests.llm import plain_quality as plain
 from tests.llm.corpora import ODD_ROWS, documents, sample_rows
-from tests.support import bag
+from tests.support import bag, write_file
+
+# Made-up junk, and made-up prose in Chinese, Japanese, Korean and Russian.
+JUNK = [
+    " ".join("".join(Random(n).choices(ascii_lowercase, k=2 + n % 8)) for n in range(500)),
+    "x",
+    "!" * 5000,
+    "a" * 20_000,
+    "啊" * 3000,
+]
+PROSE = [
+    "清晨，河边的市场渐渐热闹起来。卖菜的人把新鲜的蔬菜摆在木板上，孩子们从桥上跑过。",
+    "朝早く、川沿いの市場が少しずつにぎやかになります。店の人は新しい野菜を並べます。",
+    "이른 아침, 강가의 시장이 조금씩 활기를 띱니다. 상인들은 신선한 채소를 늘어놓습니다.",
+    "Рано утром рынок у реки постепенно оживает. Продавцы раскладывают свежие овощи.",
+]
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +95,24 @@ def test_odd_rows_are_scored_and_texts_without_words_go(spark):
     assert bag(scores.where("quality_score = 0"), "doc_id") == Counter([1, 2, 3, None])
     assert kept.columns == table.columns and not bag(kept) - bag(table)
     assert bag(kept, "doc_id") == bag(scores.where("kept"), "doc_id")
+
+
+def test_plain_junk_goes_and_prose_in_any_script_stays(spark, model):
+    scores = score_quality(documents(spark, list(enumerate([*JUNK, *PROSE]))), model)
+    assert [row.kept for row in scores.orderBy("doc_id").collect()] == [
+        *[False] * len(JUNK),
+        *[True] * len(PROSE),
+    ]
+
+
+def test_votes_estimates_and_scores_equal_a_plain_version(spark, data_dir, tmp_path):
+    extra = [*JUNK, *PROSE, *(text for _, text in ODD_ROWS[:-1]), "0123456789" * 50_000]
+    texts = [text for _, text in sample_rows(data_dir)] + extra
+    write_file(tmp_path / "documents.parquet", "doc_id long, text string", list(enumerate(texts)))
+    fitted = fit_quality_model(scan_table(spark, str(tmp_path), "documents"))
+    share, on_good, on_bad = plain.estimate([plain.votes(text or "") for text in texts])
+    found = [fitted.labels.good_share, *fitted.labels.on_good, *fitted.labels.on_bad]
+    assert found == pytest.approx([share, *on_good, *on_bad], abs=1e-6)
+    report = quality_scores(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = [plain.score(text or "", fitted.weights) for text in texts]
+    assert [row.quality_score for row in report] == pytest.approx(expected, abs=1e-5)
