@@ -36,6 +36,15 @@ _STREETS_AFTER_NUMBER = "rue|avenue|boulevard|place|chemin|allée"
 _STREETS_FIRST = "Calle|Avenida|Plaza|Paseo"
 _STREET_ENDINGS = r"straße|strasse|str\.|weg|platz|gasse|allee"
 
+# How the names of the months begin in English, and where they differ in German, French and Spanish.
+MONTHS = (
+    "jan feb mar apr may jun jul aug sep oct nov dec "
+    "mär mai okt dez fév avr jui aoû déc ene abr ago dic"
+)
+_MONTH = rf"(?i:{MONTHS.replace(' ', '|')}){_LOWER}{{0,7}}\.?"
+_DAY = r"\d\d?(?:st|nd|rd|th|er|\.)?"
+_WRITTEN_DATE = rf"(?:{_MONTH} {_DAY},?|{_DAY} (?:of |de )?{_MONTH}(?: de|,)?) \d{{4}}"
+
 # Something that every candidate and every base span holds. Texts without it need no search.
 CLUE = r"(?i:[0-9@:=]|[\[({<]at|[\[({< ]dot[\])}> ])|" + _INTRODUCTION + _UPPER
 
@@ -55,6 +64,7 @@ _GENERATORS = [
         ("iban", rf"\b({_ACCOUNT} ?\d[A-Z0-9]{{0,2}})\b", r"\d"),
         ("device", r"(?i)\b([0-9a-f]{1,4}(?:(?:::?|-)[0-9a-f]{1,4}){2,7})\b", r"[\d:]"),
         ("birthdate", r"\b(\d{4}-\d\d-\d\d|\d\d?[./-]\d\d?[./-]\d{4})\b", r"\d"),
+        ("birthdate", rf"\b({_WRITTEN_DATE})\b", r"\d"),
         ("secret", r"(?<![\w+/-])((?=[A-Za-z_+/-]*+\d)[\w+/-]{20,}={0,2})", r"\d"),
         ("secret", r"(?<![\w!])(?=[A-Za-z!]*+\d)(?=[\d!]*+[A-Za-z])([\w!]{6,19}+)\b", r"\d"),
         ("secret", r"""[:=] ?["']?([^\s"']{6,}+)""", r"[:=]"),
@@ -95,7 +105,14 @@ HARMLESS_CUES = (
 )
 
 # Words that stand where a name would, but name nobody.
-ROLES = ("Sir", "Madam", "Customer", "Colleagues", "Friends", "Team", "All", "Reader", "President")
+ROLES = (
+    *("Sir", "Madam", "Customer", "Colleagues", "Friends", "Team", "All", "Reader", "President"),
+    *("None", "Null", "Unknown", "True", "False", "Any", "Optional", "String", "The", "Name"),
+)
+
+# The cues that announce a secret even in source code, where a key or a token is mostly none.
+SURE_CUES = ("password", "passwd", "passwort", "contraseña")
+PASSWORD_MARKS = "!@#$%^&?+"
 
 _CUE_WORDS = {kind: frozenset(words.split()) for kind, words in CUES.items()}
 _HARMLESS_WORDS = frozenset(HARMLESS_CUES.split())
@@ -103,6 +120,8 @@ _CONTEXT = 48
 _WORD = re.compile(r"[^\W_]+")
 _NEIGHBOUR = re.compile(r" ?([0-9.+-]*)")
 _COUNTED = " -./:(@_"
+_CODE_MARKS = "()[]{}<>,;`\\*|"
+_SPELT = re.compile("[A-Z]?[a-z]{3,}|[A-Z]{3,}")
 
 
 def candidates(text: str) -> Iterator[tuple[str, int, int]]:
@@ -147,6 +166,10 @@ def _format(value: str) -> list[float]:
         value.lower().count("dot"),
         checkable and iban_remainder(packed) == 1,
         value.rpartition(" ")[2] in ROLES,
+        sum(counts[mark] for mark in _CODE_MARKS),
+        sum(map(len, _SPELT.findall(value))) / size,
+        max(counts.values()) / size,
+        " @" in value and "@ " not in value,
     ]
 
 
@@ -163,7 +186,14 @@ def _context(kind: str, before: str, after: str) -> list[float]:
         before.endswith(('"', "'")),
         before.endswith(tuple("-./#$€£_")),
         after[:1] in tuple("-./,:") and after[1:2].isalnum(),
+        after[:1] in tuple(PASSWORD_MARKS) and after[1:2].isalnum(),
+        before[-1:] in tuple(PASSWORD_MARKS) and before[-2:-1].isalnum(),
         before.endswith(") "),
+        before.rstrip(" ").endswith("="),
+        before.endswith(("name: ", "name : ")) and after.lstrip(" ").startswith(tuple(",)=|")),
+        after[:1].isalnum() or after.startswith(tuple("([_")),
+        "://" in before.rpartition(" ")[2],
+        any(word in SURE_CUES for word in nearest_first[:2]),
         *(len(_NEIGHBOUR.match(side)[1]) for side in (before[::-1], after)),
     ]
 

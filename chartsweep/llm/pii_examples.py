@@ -1,8 +1,9 @@
 """Made-up sentences with known personal data, to train on where no labelled text is at hand.
 
-Each has one value, or two side by side: identifiers, or decoys of a similar look. In the formats,
-``#`` is any digit, ``%`` a hexadecimal digit, ``?`` a letter or digit, ``^`` a capital or digit,
-``~`` a word and ``*`` a capitalised one.
+Each has one value, or two side by side: identifiers, or decoys of a similar look, many of them from
+source code and markup. In the formats, ``#`` is any digit, ``%`` a hexadecimal digit, ``?`` a
+letter or digit, ``^`` a capital or digit, ``!`` a mark, ``&`` a month, ``~`` a word, ``*`` a
+capitalised word and ``$`` one in capitals.
 """
 
 from __future__ import annotations
@@ -14,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsweep.llm.pii_candidates import CUES, HARMLESS_CUES, ROLES, iban_remainder
+from chartsweep.llm.pii_candidates import (
+    CUES,
+    HARMLESS_CUES,
+    MONTHS,
+    PASSWORD_MARKS,
+    ROLES,
+    SURE_CUES,
+    iban_remainder,
+)
 from chartsweep.llm.pii_rules import is_card
 from chartsweep.llm.tasks import ship_library
 from chartsweep.sources.scratch import pin
@@ -44,8 +53,11 @@ _TELLING = {
 _AMBIGUOUS = {
     "telephone": ("#" * 10, "###-####", "0### ######", "0## ########", "### ### ###"),
     "ssn": ("#" * 9, "### ## ####"),
-    "birthdate": ("19##-0#-1#", "20##-1#-2#", "1#.0#.19##", "0#/2#/19##", "#/#/200#"),
-    "secret": ("%" * 32, "%" * 40, "%" * 64, "?" * 12, "?" * 24, "~##!~", "~####"),
+    "birthdate": (
+        *("19##-0#-1#", "20##-1#-2#", "1#.0#.19##", "0#/2#/19##", "#/#/200#", "& #, 19##"),
+        *("& 1#th, 200#", "2# & 19##", "#. & 19##", "1# de & de 19##", "#th of & 19##"),
+    ),
+    "secret": ("%" * 32, "%" * 40, "%" * 64, "?" * 12, "?" * 24, "~##!~", "~####", "*#~!#", "*!##"),
 }
 
 # Formats that never are.
@@ -54,8 +66,19 @@ _HARMLESS = (
     *("19##-20##", "#.##.####", "# ### ###", "### ### ###.##", "1#:3#:0#", "##-##-##", "#.#######"),
     *("978-#-###-#####-#", "#" * 8, "#" * 13, "#### #### ####", "## ## ## ##", "PO##" + "#" * 12),
     *("1##.##.#.1##", "##.1##.##.##", "#" * 16, "#### #### #### ####"),
-    "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%",
+    *("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "AB## ^^^^ ^^^^ ^^^^", "CE## ^^^^ ^^^^ ^^^^ ^^^^"),
+)
+
+# What stands in source code and markup, where it is harmless whatever word comes before it.
+_CODE = (
+    *("~", "~,", "~_~", "~_~)", "_~_~_~", "~.~", "~.~_~.~", "~(~)", "~.~(~,", "~[#]", "~(##", "*"),
+    *("**", "_***", "*[~],", "~.~**(", "~.~([(#,", "*.$##_$", "$", "$_$,", "$_$_$_$", "+$_$_$"),
+    *("~##.~(", "~.~##", "~##_~_~_~_~", "~#[~]", "$##_$_$_$", "<~>", "{~}", "-~=~", "0x%%%%"),
+    *("=======", "-" * 30, "......", "~:`~.*`", "~/~/~#", "/~/~#.#/~", "~-#.#.#", "~-##", "#.####"),
+    *("https://~.com/*/~_~/~/#.#", "https://~.org/~/" + "%" * 40, "~ @~.~", "~ @~.~.~", "~ at ~.~"),
+    *("#:##:##", "##:##:##-0#:00", "0:00:00", ":".join(["00"] * 6), ":".join(["ffff"] * 4)),
 )
+_STATEMENTS = ("{} = {}", "{}={}", "{}: {}", '{} = "{}"', "'{}': '{}'", "{} == {}", "{} {}")
 
 # Formats of names, sentences that make them a person's, and sentences that make them a thing's.
 _NAMES = ("*", "* *", "* *", "* * *", "*-* *", "* J. *", "* O'*", "* van der *", "* Mc*")
@@ -63,18 +86,23 @@ _OF_PERSONS = (
     *("Mr. {}", "Mrs {}", "Ms. {}", "Dr. {}", "Herr {}", "Mme {}", "Sra. {}", "Dear {}"),
     *("my name is {}", "Name: {}", 'last_name = "{}"', "Patient: {}", "signed by {}"),
 )
-_OF_THINGS = ("{} name: {}", "{} name is {}", '{}_name = "{}"')
+_OF_THINGS = (
+    *("{} name: {}", "{} name is {}", '{}_name = "{}"', '"{}_name": "{}"'),
+    *("name = {1}", "name={1}(", "name: {1}[", "name: {1})", "name: {1} =", "name='{1}ID'"),
+)
 
 _ALPHABETS = {
     "#": string.digits,
+    "!": PASSWORD_MARKS,
     "%": string.digits + "abcdef",
     "?": string.digits + string.ascii_letters,
     "^": string.digits + string.ascii_uppercase,
 }
+_CASES = {"~": str.lower, "*": str.title, "$": str.upper}
 _JOINTS = ("{} {}", "{}: {}", "{} is {}", "{} number {}", '{} = "{}"', "{}={}", "{}. {}")
 
 
-def made_up_examples(spark: SparkSession, count: int = 15_000, seed: int = 0) -> DataFrame:
+def made_up_examples(spark: SparkSession, count: int = 20_000, seed: int = 0) -> DataFrame:
     """``count`` rows of ``text`` and its true ``spans``, the same for the same seed."""
     ship_library(spark)
 
@@ -90,7 +118,8 @@ def made_up_examples(spark: SparkSession, count: int = 15_000, seed: int = 0) ->
 def _example(random: Random) -> dict:
     text, spans, gap = _prose(random), [], ""
     for _ in range(random.choice([1, 1, 2])):
-        kind, template, frame = _name_case(random) if random.random() < 0.12 else _case(random)
+        (case,) = random.choices([_case, _name_case, _code_case], [62, 12, 26])
+        kind, template, frame = case(random)
         value = _value(kind, template, random)
         text += gap + frame.format(value)
         gap = ", " if template.endswith("*") or template in ROLES else " "
@@ -119,6 +148,17 @@ def _name_case(random: Random) -> tuple[str | None, str, str]:
     return random.choice([("name", template, personal)] * 3 + decoys)
 
 
+def _code_case(random: Random) -> tuple[str | None, str, str]:
+    """Like ``_case``, for a statement. Now and then it quotes a plain word as a password."""
+    if random.random() < 0.05:
+        return "secret", random.choice(["~~", "**"]), f'{random.choice(SURE_CUES)} = "{{}}"'
+    statement, word = random.choice(_STATEMENTS), _word(random)
+    cues = set(CUES["secret"].split()) - set(SURE_CUES if statement[-1] in "\"'" else ())
+    cue = random.choice(sorted(cues))
+    name = random.choice([word, cue, f"{word}_{cue}", f"{cue}_{word}", f"{cue} {word} {word}"])
+    return None, random.choice(_CODE), statement.format(name, "{}")
+
+
 def _case(random: Random) -> tuple[str | None, str, str]:
     """The kind of an example's value if it is personal, its format, and the words around it."""
     harmless_cue = random.choice(HARMLESS_CUES.split())
@@ -142,8 +182,11 @@ def _case(random: Random) -> tuple[str | None, str, str]:
 
 def _fill(template: str, random: Random) -> str:
     def drawn(mark: str) -> str:
-        if mark in "~*":
-            return _word(random).title() if mark == "*" else _word(random)
+        if mark == "&":
+            month = random.choice(MONTHS.split()) + _word(random)[: random.randrange(7)]
+            return random.choice([month, month.title()])
+        if mark in _CASES:
+            return _CASES[mark](_word(random))
         return random.choice(_ALPHABETS.get(mark, mark))
 
     return "".join(map(drawn, template))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 import time
 from collections import Counter
+from importlib import import_module
+from pydoc_data.topics import topics
 from random import Random
 
 import pyarrow as pa
@@ -85,6 +88,9 @@ def test_held_out_examples_are_judged_well_and_with_honest_probabilities(spark,
         ("Your order 2125550147 has been shipped.", None),
         ("The form lists 078-05-1120 under her name.", "ssn"),
         ("He was born on 1984-03-17 in a small town.", "birthdate"),
+        ("She was born on March 3, 1984 in a small town.", "birthdate"),
+        ("Er wurde geboren am 17. März 1979 in Ulm.", "birthdate"),
+        ("The bridge opened on March 3, 1984 to traffic.", None),
         ("The meeting moved to 1984-03-17 at short notice.", None),
         ("Pay into DE89 3704 0044 0532 0130 00 by Friday.", "iban"),
         ("Write to jane.doe [at] example [dot] org please.", "mailbox"),
@@ -117,6 +123,40 @@ def test_introduced_names_and_street_addresses_are_found(model, text, expected):
     assert {kind: text[start:end] for kind, start, end, _ in spans} == expected
 
 
+PLANTED = [
+    ("birthdate", "Our tester, born on {}, agreed.", "September 21, 1968"),
+    ("birthdate", "Date of birth: {}", "04/11/1990"),
+    ("telephone", "If it breaks, call {} and ask.", "(415) 555-0188"),
+    ("ssn", "His number {} was on the form.", "219-09-9999"),
+    ("iban", "Refunds go to {} within days.", "GB82 WEST 1234 5698 7654 32"),
+    ("mailbox", "Patches to {} are welcome.", "kim at example dot net"),
+    ("secret", 'DB_PASSWORD = "{}"', "Tr0ub4dor&3"),
+    ("secret", "export API_TOKEN={}", "xq7Lm2Vb9Rt4Kc8Zp1Ws6Hn3"),
+    ("device", "The laptop {} joined the network.", "3c:22:fb:91:0e:7d"),
+    ("name", "Reported by Dr. {} last week.", "Miriam Okafor"),
+    ("street", "Send it to {} by post.", "482 Maple Avenue"),
+]
+
+
+def test_spans_planted_in_real_prose_and_code_are_found_and_little_else(model):
+    modules = "argparse", "configparser", "dataclasses", "inspect", "logging", "netrc", "tokenize"
+    texts = [*topics.values(), *(inspect.getsource(import_module(name)) for name in modules)]
+    truth = set()
+    for number, text in enumerate(texts):
+        kind, sentence, value = PLANTED[number % len(PLANTED)]
+        cut = text.find("\n", len(text) // 2) + 1
+        texts[number] = f"{text[:cut]}{sentence.format(value)}\n{text[cut:]}"
+        truth.add((number, kind, value))
+    found = [
+        (number, kind, texts[number][start:end])
+        for number, spans in enumerate(model.spans(pa.array(texts)))
+        for kind, start, end, _ in spans
+        if kind not in BASE_KINDS
+    ]
+    right = len(truth.intersection(found))
+    assert right >= 0.95 * len(found) and right >= 0.95 * len(truth), truth ^ set(found)
+
+
 def test_numbers_that_hide_each_other_from_the_rules_are_found(model):
     text = "Noted down +1 (202) 555-0143 4111111111111111 and left."
     assert not list(base_spans(text))
