@@ -16,7 +16,7 @@ from chartsweep.llm.simhash import fingerprint
 from chartsweep.llm.vocabulary import tokenizer_file
 from chartsweep.sources.scratch import pin
 from tests.llm.corpora import ODD_ROWS, documents, sample_rows
-from tests.support import assert_matches_sql, bag, write_file
+from tests.support import assert_matches_sql, bag, frame, write_file
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -95,6 +95,33 @@ def test_every_stage_copes_with_odd_rows_and_keeps_the_columns(spark):
     assert bag(pack(spark, docs, "").where("start = 0"), "doc_id") == bag(docs, "doc_id")
 
 
+@pytest.mark.parametrize(
+    ("stage", "lost"),
+    [
+        (corpus_pipeline.drop_exact_copies, [1, 2, 5, 5, None, None]),
+        (corpus_pipeline.drop_near_copies, [2, 3, 5, 5, None, None]),
+        (corpus_pipeline.redact_personal_data, []),
+        (corpus_pipeline.pack_sequences, []),
+    ],
+)
+def test_each_later_stage_copes_with_the_odd_rows_itself(spark, stage, lost):
+    docs = pin(documents(spark, ODD_ROWS))
+    result = stage(spark, docs, "")
+    if stage is corpus_pipeline.pack_sequences:
+        result = result.where("start = 0")
+    else:
+        assert result.dtypes == docs.dtypes and not bag(result) - bag(docs)
+    assert bag(result, "doc_id") + Counter(lost) == bag(docs, "doc_id")
+
+
+def test_redaction_counts_the_characters_anew(spark):
+    # The address is made up.
+    rows = [(1, "🙂 ann@example.org", "en", "web", 17), (2, None, None, None, 5), (3, "")]
+    docs = frame(spark, SCHEMAS["documents"], rows)
+    redacted = corpus_pipeline.redact_personal_data(spark, docs, "")
+    assert set(bag(redacted, "text", "n_chars")) == {("🙂 [EMAIL]", 9), (None, None), ("", 0)}
+
+
 def test_the_pipeline_packs_only_what_all_stages_keep(spark, data_dir, tmp_path):
     rows = sample_rows(data_dir)
     plain = [text for _, text in rows if text.count(" the ") > 20 and text.isascii()]

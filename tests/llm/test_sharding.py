@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
+from chartsweep.llm.queries import document_shards
 from chartsweep.llm.sharding import assign_shards, jump_hash, moved_rows, shard_of, write_shards
-from tests.llm.corpora import ODD_ROWS, documents
-from tests.support import MANY_PARTITIONS, bag, configured
+from tests.llm.corpora import ODD_ROWS, documents, sample_rows
+from tests.support import MANY_PARTITIONS, bag, configured, write_file
 
 
 def jump_one_by_one(key, shards):
@@ -25,6 +28,19 @@ def test_arrays_jump_like_single_keys(shards):
     assert jump_hash(keys, shards).tolist() == expected
 
 
+def test_every_column_of_the_report_equals_a_plain_version(spark, data_dir, tmp_path):
+    rows = [*sample_rows(data_dir), *((-place, row[1]) for place, row in enumerate(ODD_ROWS, 1))]
+    write_file(tmp_path / "documents.parquet", "doc_id long, text string", rows)
+    hashes = {key: xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42) for key, _ in rows}
+    expected, filled = [], Counter()
+    for key, text in sorted(rows, key=lambda row: hashes[row[0]] ^ 2**63):
+        content = (text or "").encode()
+        shard, grown = (jump_one_by_one(hashes[key], shards) for shards in (8, 9))
+        expected.append((key, len(content) + 1, crc32(content), "key", shard, filled[shard], grown))
+        filled[shard] += 1
+    assert bag(document_shards(spark, str(tmp_path))) == Counter(expected)
+
+
 def test_a_new_shard_takes_its_share_and_nothing_else_moves(spark):
     rows = spark.range(45_000).toDF("doc_id")
     moves = bag(rows.select(shard_of(rows, 8).alias("old"), shard_of(rows, 9).alias("new")))
