@@ -52,9 +52,10 @@ class IdFolders:
         note = snapshot.notes.get(_NOTE)
         return note and cls(IdRanges(tuple(note["cuts"])), Cascade.from_json(note["cascade"]))
 
-    def as_notes(self) -> dict[str, Any]:
-        """The notes that publish the layout."""
-        return {_NOTE: {"cuts": list(self.ranges.cuts), "cascade": self.cascade.to_json()}}
+    def as_notes(self, base: Snapshot) -> dict[str, Any]:
+        """The notes that publish a sorting of ``base``. Two that run at once conflict in them."""
+        layout = {"cuts": list(self.ranges.cuts), "cascade": self.cascade.to_json()}
+        return {_NOTE: {**layout, "sorted": base.version}}
 
     @property
     def tables(self) -> list[str]:
@@ -192,7 +193,7 @@ def _publish(
     """Parents must still be as they were read, or their children could end up in other ranges."""
     writes = [partial(layout.stage, store, base, name, parts[name]) for name in parts]
     edits = run_all(store.spark, writes)
-    return store.publish(base, [*edits, *map(base.relying_on, parts)], layout.as_notes())
+    return store.publish(base, [*edits, *map(base.relying_on, parts)], layout.as_notes(base))
 
 
 def _unsorted(snapshot: Snapshot, table: str) -> bool:

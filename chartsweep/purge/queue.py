@@ -18,9 +18,11 @@ from chartsweep.operators.joins import (
     keep_matching,
     key_set,
     look_up,
+    span_of,
     union_all,
     within,
 )
+from chartsweep.operators.ranges import HI, LO
 from chartsweep.plans.documents import DOCUMENTS
 from chartsweep.plans.rules import Child
 from chartsweep.purge.footprint import (
@@ -34,7 +36,7 @@ from chartsweep.purge.job import Purge, PurgeResult
 from chartsweep.purge.options import ARCHIVE, PurgeOptions
 from chartsweep.purge.requests import ACCEPTED, accepted, first_requests, refused, resolve_requests
 from chartsweep.session import run_all
-from chartsweep.sources.scratch import SharedPins, pin, scratch_scope
+from chartsweep.sources.scratch import SharedPins, pin_and_measure, scratch_scope
 from chartsweep.sources.store import Snapshot
 from chartsweep.sources.tables import Tables
 
@@ -84,8 +86,11 @@ def apply_requests(purge: Purge, requests: DataFrame, with_accounts: bool = Fals
     store, cascade = purge.store, purge.cascade
     purge.resume()
     with store.writing() as base, scratch_scope(store.spark):
-        resolved, pins = new_requests(requests, base), SharedPins()
-        owners = pins.pin(first_requests(resolved, base[cascade.root].select(cascade.key)))
+        fresh, pins = new_requests(requests, base), SharedPins()
+        resolved, ends = pin_and_measure(fresh, smallest=F.min(LO), largest=F.max(HI))
+        asked = span_of(**ends)
+        root = within(Reach(None, asked).rows(base, cascade.root, cascade.key), cascade.key, asked)
+        owners = pins.pin(first_requests(resolved, root.select(cascade.key)))
         records = {GRANTED: accepted(resolved), REFUSED: refused(resolved)}
         if with_accounts:
             owned = owned_rows(owners.select(cascade.key), pins.spans[owners], base)
@@ -96,7 +101,7 @@ def apply_requests(purge: Purge, requests: DataFrame, with_accounts: bool = Fals
 
 
 def new_requests(requests: DataFrame, base: Snapshot) -> DataFrame:
-    """The requests that have no stored verdict yet, resolved and pinned.
+    """The requests that have no stored verdict yet, resolved.
 
     Run a second time, a request would take the documents that have come into its range since.
     """
@@ -104,7 +109,7 @@ def new_requests(requests: DataFrame, base: Snapshot) -> DataFrame:
     if handled := [base[name].select("request_id") for name in (GRANTED, REFUSED) if name in base]:
         repeated = keep_matching(union_all(handled), key_set(requests, "request_id"), even=True)
         resolved = drop_matching(resolved, repeated, even=True)
-    return pin(resolved)
+    return resolved
 
 
 def owned_rows(documents: DataFrame, span: Span, base: Snapshot) -> Tables:

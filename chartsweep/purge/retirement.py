@@ -33,5 +33,5 @@ def release_files(spark: SparkSession, location: str, patience: timedelta = PATI
     if silent - given_up:
         base = store.publish(base, [], {GIVEN_UP: sorted(given_up | silent)})
     purge = PurgeState.of(base)
-    unused = unused_files(store, needed_from=purge and purge.judged_on)
+    unused = unused_files(store, purge.judged_on if purge and purge.deleted else base.version)
     return sorted(unused.superseded + unused.aborted)

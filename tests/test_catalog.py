@@ -101,7 +101,7 @@ def test_what_is_unknown_is_refused_before_any_change(spark, name, keys):
     spark.sql(f"CREATE VIEW {name}.billed AS SELECT doc_id FROM {name}.doc_cpt")
     with pytest.raises(ValueError, match="no database"):
         purge_database(spark, "missing", DOCUMENTS, keys)
-    for rule in (Child("missing", "doc_id"), Child("billed", "doc_id"), Child("doc_cpt", "missing")):
+    for rule in (Child("missing", "doc_id"), Child("billed", "doc_id"), Child("doc_cpt", "other")):
         with pytest.raises(ValueError, match="unknown"):
             purge_database(spark, name, Cascade("doc_master", "doc_id", (rule,)), keys)
     assert not files.names_in(spark, CatalogDatabase(spark, name).location)
@@ -109,7 +109,8 @@ def test_what_is_unknown_is_refused_before_any_change(spark, name, keys):
 
 def test_a_write_that_fails_leaves_all_old_rows_readable(spark, name, source, keys, monkeypatch):
     def failing(rows, key_sets):
-        return rows.where("assert_true(rand() > 1) IS NULL" if "gsp_id" in rows.columns else "false")
+        fails = "assert_true(rand() > 1) IS NULL"
+        return rows.where(fails if "gsp_id" in rows.columns else "false")
 
     monkeypatch.setattr(catalog_purge, "drop_matching_any", failing)
     with pytest.raises(Exception, match="is not true"):
@@ -166,7 +167,8 @@ def test_only_touched_partitions_move_and_formats_stay(spark, new_database, tmp_
         rules = f"--rules={tmp_path}/rules.json"
         assert main(["purge-catalog", name, f"{tmp_path}/keys.parquet", rules]) == 0
     assert bag(database["notes"]) == Counter([(1, "kept", 1), (4, None, 1), (5, "far", 7)])
-    assert ["site=kept" in path for path in before & set(files.input_files(database["notes"]))] == [1]
+    (untouched,) = before & set(files.input_files(database["notes"]))
+    assert "site=kept" in untouched
     assert {"provider": "orc", "num_buckets": 3}.items() <= database.describe("cases").items()
     found = [database["cases"].where(f"id = {key}").count() for key in range(6)]
     assert found == [1, 1, 0, 0, 1, 1]

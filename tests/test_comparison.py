@@ -36,18 +36,19 @@ def group_by_group(before, after):
 @given(ROWS, ROWS, ROWS)
 def test_groups_differ_exactly_when_their_bags_of_rows_do(spark, shared, old, new):
     before, after = shared + old + [(50, None, "a")], new + shared[::-1] + [(50, "a", None)]
-    found = compare_databases(spark, *({"t": frame(spark, SCHEMA, rows)} for rows in (before, after)))
+    states = ({"t": frame(spark, SCHEMA, rows)} for rows in (before, after))
+    found = compare_databases(spark, *states)
     assert (found.mismatches, bag(found.differences)) == ([], group_by_group(before, after))
 
 
 def test_versions_of_a_store_read_only_the_keys_of_the_files_they_share(spark, tmp_path):
     kept = [(1, "a", None), (2, "b", None), (None, "c", None), (9, "d", None)]
-    touched, added = [(2, "gone", None), (3, "gone", None), (4, "e", None)], [(None, "new", None)]
+    touched, added = [(2, "x", None), (3, "x", None), (4, "e", None)], [(None, "new", None)]
     write_file(tmp_path / "db/t.parquet/kept.parquet", SCHEMA, kept)
     write_file(tmp_path / "db/t.parquet/touched.parquet", SCHEMA, touched)
     store = TableStore.over(spark, f"{tmp_path}/store", f"{tmp_path}/db", ["t"])
-    base = store.append("t", frame(spark, SCHEMA, added))
-    after = store.publish(base, [stage_delete(store, base, "t", [frame(spark, "one string", ["gone"])])])
+    base, gone = store.append("t", frame(spark, SCHEMA, added)), frame(spark, "one string", ["x"])
+    after = store.publish(base, [stage_delete(store, base, "t", [gone])])
     expected = group_by_group(kept + touched, kept + touched[2:] + added)
     for before in (open_database(spark, f"{tmp_path}/db"), open_database(spark, store.root, 0)):
         found = compare_databases(spark, before, after).differences
@@ -80,7 +81,7 @@ def test_tables_columns_and_types_that_only_one_state_has_are_reported(spark):
     [
         ("'a' COLLATE UTF8_LCASE", "'A' COLLATE UTF8_LCASE"),
         ("array('a', 'b')", "array('a, b')"),
-        ("map(1, array(TIMESTAMP '2020-01-01'))", "map(1, array(TIMESTAMP '2020-01-01 0:0:0.0001'))"),
+        ("map(1, TIMESTAMP '2020-01-01')", "map(1, TIMESTAMP '2020-01-01 00:00:00.0001')"),
     ],
 )
 def test_values_that_look_alike_differ_under_a_text_key(spark, old, new):

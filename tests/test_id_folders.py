@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from chartsweep import DOCUMENTS, Cascade, Child, Link, Purge, PurgeOptions, TableStore
 from chartsweep.plans.declared import declared_cascade
 from chartsweep.purge.id_folders import IdFolders, folder_totals, sort_arrivals, sort_into_folders
+from chartsweep.purge.queue import run_queue
 from chartsweep.sources import files, parts
 from chartsweep.sources.clustering import compact
 from chartsweep.sources.id_ranges import IdRanges, range_of, stored_range
-from chartsweep.sources.store import WriteRefused
-from tests.databases import HIGHEST, LOWEST, SMALL
+from chartsweep.sources.store import PublishConflict, WriteRefused
+from tests.databases import HIGHEST, LOWEST, SMALL, STAMP
 from tests.support import NO_BROADCAST, bag, configured, frame, local, store_of
 
 CODED = ("doc_master", "doc_icd", "doc_cpt", "doc_code_map", "archive_log")
@@ -36,7 +37,8 @@ def folders(snapshot, name):
 @pytest.mark.parametrize("cuts", [(), (5,), (LOWEST, 0, 0, 0, HIGHEST), tuple(range(0, 3000, 3))])
 def test_a_range_counts_the_cuts_below_an_id(spark, cuts):
     ids = [LOWEST, HIGHEST, *range(-2, 3003, 7), 0, 5, 6]
-    numbered = frame(spark, "id long", [None, *ids]).select("id", IdRanges(cuts).number(F.col("id")))
+    number = IdRanges(cuts).number(F.col("id"))
+    numbered = frame(spark, "id long", [None, *ids]).select("id", number)
     expected = [(key, sum(cut < key for cut in cuts)) for key in ids]
     assert bag(numbered) == Counter([(None, -1), *expected])
 
@@ -99,6 +101,28 @@ def test_survivors_keep_their_folder_and_ranges_between_the_keys_stay_shut(spark
     assert [range_of(files.parent(path)) for path in replaced] == [0, 0]
 
 
+def test_a_queue_and_its_accounts_open_only_the_ranges_it_asks_for(spark, store):
+    for path in (path for name in CODED for path in store.snapshot().files(name)):
+        if "range_no=1" not in path:
+            local(path).write_bytes(b"deliberately corrupted")
+    requests = frame(spark, "purge_requests", [(1, STAMP, 3, 4, 2, None, 1)])
+    result = run_queue(Purge(TableStore(spark, store.root), DOCUMENTS), requests)
+    assert bag(result.accounts) == {(1, True, 2, 1, 1, 1, 4, 2, 1): 1}
+
+
+def test_new_cuts_are_refused_if_rows_were_meanwhile_sorted_by_the_old(spark, store, monkeypatch):
+    publish, other = store.publish, TableStore(spark, store.root)
+
+    def publish_after_another_sorting(*arguments):
+        other.append("doc_icd", frame(spark, "doc_icd", [(107, 7)]))
+        sort_arrivals(other)
+        return publish(*arguments)
+
+    monkeypatch.setattr(store, "publish", publish_after_another_sorting)
+    with pytest.raises(PublishConflict):
+        sort_into_folders(store, DOCUMENTS.restricted_to(["doc_icd"]), 2)
+
+
 def test_a_failed_purge_leaves_every_folder_whole_and_can_be_resumed(spark, store):
     with pytest.raises(WriteRefused):
         Purge(TableStore(spark, store.root, protected=["doc_code_map"]), DOCUMENTS).purge_one(2)
