@@ -21,7 +21,7 @@ from chartsweep.session import run_all
 from chartsweep.sources.catalog import quoted
 from chartsweep.sources.scratch import pin_and_measure
 from chartsweep.sources.store import Snapshot
-from chartsweep.sources.tables import Tables
+from chartsweep.sources.tables import PlainDatabase, Tables
 
 _REPORT = "table_name string, row_key bigint, change_kind string, rows_before long, rows_after long"
 _SIDES = ("rows_before", "rows_after")
@@ -91,9 +91,12 @@ class _TablePair:
 
     def __init__(self, name: str, before: Tables, after: Tables, key: str | None):
         self._name, self._states = name, (before, after)
-        self._old, self._new = (
-            {field.name.lower(): field.dataType for field in state[name].schema}
+        self._scans = [
+            state.as_stored(name) if isinstance(state, PlainDatabase) else state[name]
             for state in self._states
+        ]
+        self._old, self._new = (
+            {field.name.lower(): field.dataType for field in scan.schema} for scan in self._scans
         )
         self._columns = [column for column in self._old if column in self._new]
         self._key = key.lower() if key else next(iter(self._columns), None)
@@ -138,7 +141,7 @@ class _TablePair:
             if both := old & new:
                 own = before.read(name, old - both), after.read(name, new - both)
                 return *own, after.read(name, both)
-        return before[name], after[name], None
+        return *self._scans, None
 
     def _spelled_types(self, column: str) -> list[str | None]:
         kinds = self._old.get(column), self._new.get(column)

@@ -61,6 +61,11 @@ class PlainDatabase(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._names)
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with every column that any of its files has, whatever is declared for it."""
+        path = files.literal(table_path(self._location, name))
+        return self._spark.read.parquet(path, mergeSchema=True)
+
 
 def only(tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:
     """The tables with the given names."""

@@ -76,6 +76,16 @@ def test_tables_columns_and_types_that_only_one_state_has_are_reported(spark):
             compare_databases(spark, before, after, keys)
 
 
+def test_a_declared_schema_hides_no_column_of_the_files(spark, tmp_path):
+    write_file(tmp_path / "old/doc_cpt.parquet", "cpt_code_id long, units int", [1])
+    write_file(tmp_path / "new/doc_cpt.parquet", "cpt_code_id long, payer string", [1])
+    states = (open_database(spark, f"{tmp_path}/{name}") for name in ("old", "new"))
+    assert list(map(str, compare_databases(spark, *states).mismatches)) == [
+        "doc_cpt.units: int before, missing after",
+        "doc_cpt.payer: missing before, string after",
+    ]
+
+
 @pytest.mark.parametrize(
     ("old", "new"),
     [
