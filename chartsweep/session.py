@@ -27,7 +27,8 @@ SETTINGS = {
 
 CONCURRENT_ACTIONS = 8
 
-_twins: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
+# Per session its twin, and the settings that the twin was last given.
+_twins: WeakKeyDictionary[SparkSession, tuple[SparkSession, dict[str, str]]] = WeakKeyDictionary()
 _twins_lock = Lock()
 
 
@@ -56,13 +57,13 @@ def one_file_per_task(spark: SparkSession) -> SparkSession:
     wanted["spark.sql.files.openCostInBytes"] = spark.conf.get("spark.sql.files.maxPartitionBytes")
     wanted.pop("spark.sql.files.maxPartitionNum", None)
     with _twins_lock:
-        twin = _twins.get(spark) or _twins.setdefault(spark, spark.newSession())
-        present = twin.conf.getAll
+        twin, present = _twins.get(spark) or (twin := spark.newSession(), twin.conf.getAll)
         for name in filter(twin.conf.isModifiable, present.keys() - wanted.keys()):
             twin.conf.unset(name)
         for name, value in wanted.items() - present.items():
             if twin.conf.isModifiable(name) or not name.startswith("spark."):
                 twin.conf.set(name, value)
+        _twins[spark] = twin, wanted
     return twin
 
 

@@ -44,14 +44,12 @@ def file_for_file(
 
     ``scan`` comes from the session ``one_file_per_task``. Written out, each new file then spans no
     more ids than the one it replaces, so ranges that were apart stay apart, from untouched files
-    too. Key sets whose ``key_rows`` fit the session's broadcast limit go to the rows. Larger ones
-    are joined as Spark sees fit, and the rows then return to their places: the files are the same.
-    ``folders`` are the columns that the write is partitioned by.
+    too. Key sets that fit the session's broadcast limit go to the rows. Larger ones are joined as
+    Spark sees fit, and the rows then return to their places: the files are the same. ``key_rows``
+    saves counting the keys, and ``folders`` are the columns that the write is partitioned by.
     """
-    if key_rows is None:
-        key_rows = sum(keys.count() for keys in key_sets)
-    size = _KEY_BYTES * key_rows * max(len(keys.columns) for keys in key_sets)
-    small = size <= size_setting(scan.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    limit = size_setting(scan.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    small = _key_bytes(key_sets, key_rows) <= limit
     # The bits of this number from the 33rd up are the number of the task.
     numbered = scan.withColumn(_PLACE, F.monotonically_increasing_id())
     rows = change(numbered, list(map(F.broadcast, key_sets)) if small else key_sets)
@@ -110,6 +108,20 @@ def file_ranges(snapshot: Snapshot, id_columns: Mapping[str, str]) -> DataFrame:
     )
 
 
+def _key_bytes(key_sets: Sequence[DataFrame], key_rows: int | None) -> int:
+    """The size of some key sets: a fixed amount per value, and the length of any text."""
+    columns = max(len(keys.columns) for keys in key_sets)
+    lengths = [
+        [f"octet_length(`{name}`)" for name, kind in keys.dtypes if re.match("string|binary", kind)]
+        for keys in key_sets
+    ]
+    if key_rows is not None and not any(lengths):
+        return _KEY_BYTES * columns * key_rows
+    widths = (" + ".join([str(_KEY_BYTES * columns), *each]) for each in lengths)
+    sizes = union_all(keys.selectExpr(f"{width} AS size") for keys, width in zip(key_sets, widths))
+    return sizes.agg(F.sum("size")).first()[0] or 0
+
+
 def _row_hash(rows: DataFrame) -> Column:
     hashable = (name for name, kind in rows.dtypes if not re.search("map<|variant", kind))
     return F.xxhash64(*(f"`{name}`" for name in hashable))

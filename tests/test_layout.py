@@ -142,6 +142,13 @@ def test_rows_are_shuffled_only_for_keys_beyond_the_broadcast_limit(spark, store
     assert shuffles == [False, True]
 
 
+def test_keys_of_text_count_with_their_length(spark, store):
+    base, long_keys = store.snapshot(), spark.range(9).selectExpr("repeat(id, 999) AS evidence")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        scan = read_apart(base, "doc_icd", base.files("doc_icd"))
+        assert shuffled_columns(file_for_file(scan, drop_matching_any, [long_keys], key_rows=9))
+
+
 def test_saving_and_restoring_rows_touch_only_their_files(spark, store, monkeypatch):
     stage, read = store.stage, {}
 
