@@ -1,20 +1,26 @@
-"""Writes the report of one operator on a whole table, to inspect a corpus before it is changed.
+"""Commands that apply one operator to a whole table and write the result to a new folder.
 
-    python -m chartsweep.llm <report> <database> <output>
+    python -m chartsweep.llm <command> <database> <output>
 """
 
 from __future__ import annotations
 
-from argparse import ArgumentParser
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
 
 from chartsweep.llm import queries
+from chartsweep.llm.chat import format_log
+from chartsweep.llm.manifest import Manifest
 from chartsweep.session import build_session
 from chartsweep.sources.files import require_fresh
 from chartsweep.sources.scratch import scratch_scope
+from chartsweep.sources.tables import scan_table
 
 REPORTS = (
     queries.quality_scores,
+    queries.filter_interactions,
     queries.duplicate_texts,
     queries.near_duplicate_texts,
     queries.near_duplicate_vectors,
@@ -28,18 +34,50 @@ REPORTS = (
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Write a report on a corpus as Parquet."""
+    """Write a report on a corpus, its manifest, or its formatted conversations."""
     parser = ArgumentParser(prog="chartsweep.llm", description=main.__doc__)
-    commands = parser.add_subparsers(required=True, metavar="report")
-    for report in REPORTS:
-        command = commands.add_parser(report.__name__, help=report.__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(named: Callable[..., object], **defaults: object) -> ArgumentParser:
+        command = commands.add_parser(named.__name__.strip("_"), help=named.__doc__)
         command.add_argument("database", help="a folder with one <table>.parquet per table")
         command.add_argument("output", help="a new folder outside the database")
-        command.set_defaults(report=report)
+        command.set_defaults(**{"run": named, **defaults})
+        return command
+
+    for report in REPORTS:
+        add(report, run=_report, report=report)
+    add(_write_manifest)
+    add(_unverified_documents).add_argument("--manifest", required=True, help="its folder")
+    add(_format_chats).add_argument("--table", default="chat_events", help="the event log")
     args, spark = parser.parse_args(argv), build_session()
     require_fresh(spark, args.output, [args.database])
     with scratch_scope(spark):
-        args.report(spark, args.database).write.parquet(args.output, mode="errorifexists")
+        args.run(spark, args)
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    args.report(spark, args.database).write.parquet(args.output, mode="errorifexists")
+
+
+def _write_manifest(spark: SparkSession, args: Namespace) -> None:
+    """The Merkle manifest of the documents; its root is printed."""
+    manifest = Manifest.of(scan_table(spark, args.database, "documents"))
+    manifest.write(args.output)
+    print(manifest.root)
+
+
+def _unverified_documents(spark: SparkSession, args: Namespace) -> None:
+    """Every document that was changed, lost or added since a manifest was written."""
+    documents = scan_table(spark, args.database, "documents")
+    failed = Manifest.read(spark, args.manifest).verify(documents).where("NOT verified")
+    failed.write.parquet(args.output, mode="errorifexists")
+
+
+def _format_chats(spark: SparkSession, args: Namespace) -> None:
+    """Every conversation of an event log as a training text, with its loss mask."""
+    events = scan_table(spark, args.database, args.table)
+    format_log(events).write.parquet(args.output, mode="errorifexists")
 
 
 if __name__ == "__main__":

@@ -10,13 +10,16 @@ import corpus_pipeline
 from chartsweep.llm.__main__ import main
 from chartsweep.sources import files
 from chartsweep.sources.scratch import scratch_path, scratch_scope
+from tests.llm.test_chat import EVENTS
 from tests.support import bag, local, write_file
 
+DOCUMENTS = "doc_id long, text string, source string, lang string, n_chars long"
+
 
 @pytest.fixture
 def database(spark, tmp_path):
     rows = [(number, f"text {number % 3}") for number in range(6)]
-    write_file(tmp_path / "db/documents.parquet", "doc_id long, text string", rows)
+    write_file(tmp_path / "db/documents.parquet", DOCUMENTS, rows)
     return f"{tmp_path}/db"
 
 
@@ -69,3 +72,23 @@ def test_a_report_is_written_to_a_new_folder_only(spark, database, tmp_path):
     assert bag(spark.read.parquet(command[-1]), "keep_id") == {0: 2, 1: 2, 2: 2}
     with pytest.raises(FileExistsError):
         main(command)
+
+
+def test_a_manifest_written_by_one_command_serves_another(spark, database, tmp_path, capsys):
+    main(["write_manifest", database, f"{tmp_path}/manifest"])
+    # Deliberately corrupted: one text is changed, and the last row is lost.
+    rows = [(number, f"text {number % 3}" if number else "other") for number in range(5)]
+    write_file(tmp_path / "copy/documents.parquet", DOCUMENTS, rows)
+    folders = f"{tmp_path}/copy", f"{tmp_path}/failed", f"--manifest={tmp_path}/manifest"
+    main(["unverified_documents", *folders])
+    root = capsys.readouterr().out.strip()
+    assert set(bag(spark.read.parquet(folders[1]), "doc_id", "root")) == {(0, root), (5, root)}
+
+
+def test_a_stored_event_log_is_formatted(spark, tmp_path):
+    # A made-up answer in two deltas.
+    events = [(1, 0, 0, seq, "delta", "assistant", text) for seq, text in enumerate(["He", "llo"])]
+    write_file(tmp_path / "db/chat_events.parquet", EVENTS, events)
+    main(["format_chats", f"{tmp_path}/db", f"{tmp_path}/texts"])
+    (row,) = spark.read.parquet(f"{tmp_path}/texts").collect()
+    assert [row.formatted[start:end] for start, end in row.loss_spans] == ["Hello"]
