@@ -10,7 +10,8 @@ three name a message, and its events take effect in the order of ``seq``:
 * ``delete`` withdraws it, until a later event other than a delta brings it back.
 
 The log is shuffled once, by conversation and *segment* of ``segment_turns`` turn numbers. Most
-conversations are one segment; one with a third of all rows is spread over many tasks.
+conversations are one segment; one with a third of all rows is spread over many tasks. All events
+of one turn number meet in one task.
 
 An event that is delivered again takes effect once, and one of another kind, or of none, is ignored.
 Events that tie in ``seq`` go in the order above, then by role and text; a null ``seq`` comes first.

@@ -34,7 +34,7 @@ _ROW_BYTES = 64
 
 
 class StoredRows:
-    """A ``scan`` of Parquet files that gives each stored row at most once."""
+    """A ``scan`` of Parquet files that gives each stored row exactly once."""
 
     def __init__(self, scan: DataFrame):
         stored = scan.metadataColumn("_metadata")
@@ -44,9 +44,12 @@ class StoredRows:
 
     @classmethod
     def of(cls, rows: DataFrame) -> StoredRows:
-        """Any rows. They are written out first unless each comes from a stored row of its own."""
+        """Any rows. Unless they are all rows of their files, each once, they are written out first.
+
+        After ``distinct``, for one, a row's place could differ from one reading to the next.
+        """
         with suppress(AnalysisException):
-            if files.input_files(rows) and (stored := cls(rows))._has_distinct_places():
+            if (paths := files.input_files(rows)) and (stored := cls(rows))._is_all_of(paths):
                 return stored
         return cls(pin(rows))
 
@@ -100,10 +103,12 @@ class StoredRows:
         bits = _bits(places).repartition("file", "block").groupBy("file", "block")
         return self.annotated(bits.agg(F.bitmap_construct_agg("bit")), BLOCK_ROWS // 8, choose)
 
-    def _has_distinct_places(self) -> bool:
-        repeats = F.count("*") - F.bitmap_count(F.bitmap_construct_agg("bit"))
-        blocks = _bits(self.describe()).groupBy("file", "block").agg(repeats.alias("repeats"))
-        return blocks.where("repeats > 0").isEmpty()
+    def _is_all_of(self, paths: tuple[str, ...]) -> bool:
+        sizes = F.count("*").alias("rows"), F.bitmap_count(F.bitmap_construct_agg("bit")).alias("n")
+        blocks = _bits(self.describe()).groupBy("file", "block").agg(*sizes)
+        rows, places = blocks.groupBy().sum("rows", "n").first()
+        reader = blocks.sparkSession.read.schema(f"{_NOTE} int").option("ignoreCorruptFiles", True)
+        return rows == places and (rows or 0) == reader.parquet(*map(files.literal, paths)).count()
 
 
 def block_of(place: Column) -> tuple[Column, Column]:

@@ -48,3 +48,11 @@ def test_rows_that_share_a_stored_row_or_have_none_get_places_of_their_own(spark
     for rows in (doubled, spark.range(13).where("id % 10 < 3")):
         stored = StoredRows.of(rows)
         assert bag(stored.at(stored.describe("id").where("id > 1"))) == Counter([2, 10, 11, 12])
+
+
+def test_rows_that_stand_for_any_of_several_are_fixed_first(spark):
+    scan = pin(spark.range(0, 60, numPartitions=6).selectExpr("id % 10 AS id"))
+    stored = StoredRows.of(scan.distinct())
+    assert set(files.input_files(stored.describe())).isdisjoint(files.input_files(scan))
+    again = StoredRows.of(stored.at(stored.describe("id").where("id > 2")))
+    assert bag(again.except_at(again.describe("id").where("id > 5"))) == Counter([3, 4, 5])
