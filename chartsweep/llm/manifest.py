@@ -127,7 +127,7 @@ class Manifest:
     def _proven(self, leaves: DataFrame, *more: str) -> DataFrame:
         summit = self.top.roots().withColumns({"subroot": F.col("digest"), "proof": no_steps()})
         subroots = self.top.with_paths(self.top.levels[0], summit)
-        crowns = subroots.selectExpr("below.*", "digest AS subroot", "proof")
+        crowns = pin(subroots.selectExpr("below.*", "digest AS subroot", "proof"))
         leaf, root = F.col("digest").alias("leaf"), F.lit(self.root).cast("string").alias("root")
         proven = self.sources.with_paths(leaves, crowns)
         return proven.select("doc_id", "source", leaf, "subroot", root, "proof", *more)
