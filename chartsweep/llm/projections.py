@@ -107,8 +107,9 @@ class Passes(Plan):
         words = words.reshape(len(tile), -1).T
 
         def close(rows: np.ndarray, others: slice) -> np.ndarray:
-            distances = sum(np.bitwise_count(word[rows, None] ^ word[others]) for word in words)
-            return distances <= self.sketch_distance
+            differing = (np.bitwise_count(word[rows, None] ^ word[others]) for word in words)
+            # The counts come as bytes, in which the sum for a long sketch would wrap around.
+            return sum(differing, np.uint16(0)) <= self.sketch_distance
 
         wanted = np.zeros(len(tile), bool)
         for one, other in _similar_partners(tile, close):

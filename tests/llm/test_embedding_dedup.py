@@ -4,12 +4,14 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chartsweep.llm import embedding_dedup
 from chartsweep.llm.embedding_dedup import similar_vectors
 from chartsweep.llm.pass_plans import SIGNATURE_BITS
+from chartsweep.llm.projections import NO_BALL, Passes
 from tests.llm.corpora import components
 from tests.support import NO_BROADCAST, bag, configured, frame
 
@@ -94,6 +96,16 @@ def test_their_comparisons_grow_far_slower_than_all_pairs(spark, monkeypatch):
     assert pairs_per_vector(40_000) <= min(2 * pairs_per_vector(10_000), 0.7 * 40_000 / 2)
 
 
+def test_long_sketches_that_differ_in_half_their_bits_are_not_close():
+    passes = Passes(1, 0, sketch_bits=512, sketch_distance=180, work=0, threshold=0.93, seed=0)
+    rows = [
+        {"rank": rank, "sketch": bytes([byte]) * 64, "next_first": rank + 1, "next_last": 2}
+        | {"ball": NO_BALL, "asks": True, "answers": True}
+        for rank, byte in enumerate([0b0000_0000, 0b1111_0000, 0b0000_0001])
+    ]
+    assert passes.shortlist(pa.Table.from_pylist(rows))["rank"].to_pylist() == [0, 2]
+
+
 def test_a_hot_crowd_is_not_compared_pair_by_pair(spark, monkeypatch):
     sizes, tiles = [], embedding_dedup._tiles
 
