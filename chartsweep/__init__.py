@@ -4,7 +4,7 @@ from chartsweep.integrity.comparison import compare_databases
 from chartsweep.plans.cascade import ArchiveLog, Cascade
 from chartsweep.plans.documents import DOCUMENTS
 from chartsweep.plans.rules import Child, Guarded, Link, Membership, Owner, Pair
-from chartsweep.purge.catalog import purge_database
+from chartsweep.purge.catalog import purge_database, resume_database
 from chartsweep.purge.id_folders import sort_into_folders
 from chartsweep.purge.job import Purge, PurgeResult
 from chartsweep.purge.options import PurgeOptions
@@ -30,5 +30,6 @@ __all__ = [
     "compare_databases",
     "open_database",
     "purge_database",
+    "resume_database",
     "sort_into_folders",
 ]

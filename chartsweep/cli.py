@@ -20,7 +20,8 @@ from chartsweep.integrity.comparison import compare_databases
 from chartsweep.plans.cascade import Cascade
 from chartsweep.plans.documents import DOCUMENTS
 from chartsweep.purge import id_folders
-from chartsweep.purge.catalog import purge_database
+from chartsweep.purge.catalog import purge_database, resume_database
+from chartsweep.purge.catalog_records import superseded_files
 from chartsweep.purge.job import Purge, PurgeResult
 from chartsweep.purge.journal import Journal
 from chartsweep.purge.late_rows import sweep_late_rows
@@ -188,12 +189,24 @@ def _purge_queue(spark: SparkSession, args: Namespace) -> None:
 
 def _purge_catalog(spark: SparkSession, args: Namespace) -> None:
     """Purge the documents on a stored list from a database of the catalog."""
-    keys, cascade = spark.read.parquet(args.keys), _cascade(args)
-    done = purge_database(spark, args.database, cascade, keys, _options(args), args.now, _say)
+    keys, cascade, options = spark.read.parquet(args.keys), _cascade(args), _options(args)
+    done = purge_database(spark, args.database, cascade, keys, options, args.now, _say, args.mark)
     for path in done.superseded:
         print(f"Superseded, but still holding purged rows: {path}")
 
 
+def _resume_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Finish a purge of a catalog database that broke off, as it was ordered."""
+    if not resume_database(spark, args.database, _say):
+        print("No purge is pending")
+
+
+def _superseded_files(spark: SparkSession, args: Namespace) -> None:
+    """List the files that purges have taken out of a catalog database and that still exist."""
+    for path in superseded_files(spark, args.database, args.outside):
+        print(path)
+
+
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Finish a purge that broke off, by the rules and options it was started with."""
     if state := PurgeState.of(TableStore(spark, args.store).snapshot()):
@@ -407,9 +420,14 @@ def _parser() -> ArgumentParser:
     command(_purge_queue, store, clock, rules, totals)("requests", help="Parquet with requests")
     unbatched = ArgumentParser(add_help=False, parents=[switches])
     unbatched.set_defaults(batch_size=DEFAULT_BATCH_SIZE, keep_removed=False)
-    argument = command(_purge_catalog, unbatched)
-    argument("database", help="its name in the catalog")
+    named = ArgumentParser(add_help=False)
+    named.add_argument("database", help="its name in the catalog")
+    argument = command(_purge_catalog, named, unbatched)
     argument("keys", help="Parquet with one column of ids")
+    argument("--mark", action="store_true", help="publish the status before any row goes")
+    command(_resume_catalog, named)
+    argument = command(_superseded_files, named)
+    argument("--outside", action="store_true", help="instead, those beyond the database's folder")
     command(_resume, store, clock, totals)("--limit", type=int, help="only so many, smallest first")
     command(_restore, store, rules)("keys", help="Parquet with one column of ids")
     command(_load_months, store)("database", help="a folder of <table>.parquet")

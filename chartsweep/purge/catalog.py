@@ -2,15 +2,16 @@
 
 A catalog has no transaction over several tables. So all survivors are written first, while every
 table still shows its old rows, and only then are the tables switched: each before those that its
-rules are judged on, and the root last. A run that stops between two tables is finished by running
-it again. Other jobs must not write to the tables during those few moments, and other sessions see
-the change after ``REFRESH TABLE``.
+rules are judged on, and the root last. A run that stops on the way, even between two partitions of
+one table, is finished from its record by ``resume_database`` or by the next purge. Other jobs must
+not write to the tables during those few moments, and other sessions see the change after
+``REFRESH TABLE``.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -21,9 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from chartsweep.functions import messages
 from chartsweep.functions.messages import render_message
 from chartsweep.operators.joins import drop_matching_any, keep_matching, key_set
+from chartsweep.operators.keys import next_batch
+from chartsweep.operators.updates import conform, mark_status
 from chartsweep.plans.cascade import Cascade, InvalidCascade
+from chartsweep.purge.catalog_records import FINISHED, MARKED, STAMPED, PurgeRecord
+from chartsweep.purge.failures import FAILURE_LOG, failed_batch, failure_entries
 from chartsweep.purge.marks import stamping
-from chartsweep.purge.options import ARCHIVE, PurgeOptions
+from chartsweep.purge.options import ARCHIVE, MODES, PurgeOptions
 from chartsweep.session import run_all
 from chartsweep.sources.catalog import CatalogDatabase
 from chartsweep.sources.catalog_rewrites import Replacement, require_files, stage_replacement
@@ -54,56 +59,158 @@ def purge_database(
     options: PurgeOptions = _DEFAULTS,
     now: datetime | None = None,
     report: Callable[[str], None] = log.info,
+    mark: bool = False,
 ) -> CatalogPurgeResult:
-    """Purge a one-column list of root keys from the database ``name``.
+    """Purge a one-column list of root keys from the database ``name``, after any pending purge.
 
     An unknown database, table or column is refused before anything is written. Null, unknown and
     repeated keys are harmless. In archive mode the log is stamped with ``now``, by default the
-    present. No status is marked and no row is saved, as the old files all stay.
+    present. With ``mark``, readers see the mode's status on the keys before any row goes, at the
+    price of writing the root twice. No row is saved, as the old files all stay.
+
+    A failure is reported and raised, and entered in ``failure_log`` if the database has one.
+    """
+    database = CatalogDatabase(spark, name)
+    record = PurgeRecord.new(database, cascade, options, now or datetime.now(), mark)
+    attempt = _Attempt(database, record, report)
+    resume_database(spark, name, report)
+    listed = key_set(keys.toDF(cascade.key), cascade.key)
+    return attempt.run(keep_matching(database[cascade.root][[cascade.key]], listed, even=True))
+
+
+def resume_database(
+    spark: SparkSession, name: str, report: Callable[[str], None] = log.info
+) -> list[CatalogPurgeResult]:
+    """Finish the purges of the database ``name`` that broke off, each as it was ordered.
+
+    Rows may have been inserted since. Those of purged keys go too, and all others stay. A result
+    counts only what this call has changed, and there is none if no purge was pending.
     """
     database = CatalogDatabase(spark, name)
-    cascade.check(database)
-    archive = cascade.archive if options.mode == ARCHIVE.name else None
-    order = [archive.table, *_switching_order(cascade)] if archive else _switching_order(cascade)
-    if len(set(order)) < len(order):
-        raise InvalidCascade(f"The archive log {archive.table} cannot also lose rows")
-    for table in order:
-        require_files(database, table)
-    for table in {*order, *cascade.evidence}:
-        spark.catalog.refreshTable(database.full_name(table))
-
-    def stage(table: str) -> Replacement | None:
-        if archive and table == archive.table:
-            key_sets, change = [work.toDF(archive.key)], stamping(archive, now or datetime.now())
-        else:
-            audited, change = work if options.delete_audit == 1 else None, drop_matching_any
-            key_sets = cascade.doomed(table, database, work, audited, span=span, pin=pins.pin)
+    return [
+        _Attempt(database, record, report).run(record.work_list())
+        for record in PurgeRecord.pending(database)
+    ]
+
+
+class _Attempt:
+    """One try at a purge. Setting it up checks the rules against the tables, and writes nothing."""
+
+    def __init__(
+        self, database: CatalogDatabase, record: PurgeRecord, report: Callable[[str], None]
+    ):
+        self._database, self._record, self._report = database, record, report
+        self._cascade = cascade = record.cascade
+        self._mode, self._pins = MODES[record.options.mode], SharedPins()
+        cascade.check(database)
+        if record.mark and cascade.status is None:
+            raise InvalidCascade("The cascade declares no status column")
+        self._log = cascade.archive.table if cascade.archive and self._mode is ARCHIVE else None
+        if self._log in cascade.tables:
+            raise InvalidCascade(f"The archive log {self._log} cannot also lose rows")
+        unstamped = [self._log] if self._log and not record.has_passed(STAMPED) else []
+        self._order = [*unstamped, *_switching_order(cascade)]
+        for table in self._order:
+            require_files(database, table)
+        for table in {*self._order, *cascade.evidence}:
+            database.spark.catalog.refreshTable(database.full_name(table))
+
+    def run(self, keys: DataFrame) -> CatalogPurgeResult:
+        """Purge ``keys``, which are distinct and not null."""
+        started = datetime.now()
+        with scratch_scope(self._database.spark):
+            work = self._pins.pin(keys)
+            total = self._pins.sizes[work]
+            self._report(render_message(messages.LIST_TOTAL, total))
+            try:
+                marked = self._mark(work)
+                switched = self._switch_all(work)
+            except Exception as error:
+                # A second failure must not hide the first from the caller.
+                try:
+                    self._log_failure(work, started, error)
+                except Exception:
+                    log.exception("The failure of the purge could not be recorded in full")
+                raise
+        self._record.note_passed(FINISHED)
+        self._tell(messages.CLOSING, total, total)
+        changed = {table: replacement.matched for table, replacement in switched.items()}
+        superseded = (path for each in (*marked, *switched.values()) for path in each.old_files)
+        return CatalogPurgeResult(total, changed, sorted(superseded))
+
+    def _mark(self, work: DataFrame) -> list[Replacement]:
+        if not self._record.mark or self._record.has_passed(MARKED):
+            return []
+        cascade = self._cascade
+
+        def marking(root: DataFrame, key_sets: Sequence[DataFrame]) -> DataFrame:
+            return mark_status(root, *key_sets, cascade.key, cascade.status, self._mode.mark)
+
+        span, total = self._pins.spans[work], self._pins.sizes[work]
+        marked = stage_replacement(self._database, cascade.root, [work], marking, [span], total)
+        if marked is None:
+            return []
+        self._commit(work, [marked])
+        marked.switch()
+        self._record.note_passed(MARKED)
+        return [marked]
+
+    def _switch_all(self, work: DataFrame) -> dict[str, Replacement]:
+        writes = [partial(self._stage, table, work) for table in self._order]
+        written = zip(self._order, run_all(self._database.spark, writes))
+        staged = {table: replacement for table, replacement in written if replacement}
+        if staged:
+            self._commit(work, list(staged.values()))
+        for table, replacement in staged.items():
+            replacement.switch()
+            if table == self._log:
+                self._record.note_passed(STAMPED)
+            else:
+                self._tell(messages.TABLE_DONE, table, replacement.matched)
+        return staged
+
+    def _stage(self, table: str, work: DataFrame) -> Replacement | None:
+        database, cascade, record, pins = self._database, self._cascade, self._record, self._pins
+        span, total = pins.spans[work], pins.sizes[work]
+        if table == self._log:
+            keys, stamp = work.toDF(cascade.archive.key), stamping(cascade.archive, record.now)
+            return stage_replacement(database, table, [keys], stamp, [span], total)
+        audited = work if record.options.delete_audit == 1 else None
+        found = cascade.doomed(table, database, work, audited, span=span, pin=pins.pin)
+        key_sets = [*found, *map(pins.pin, record.verdicts(table))]
         if not key_sets:
             return None
         spans = [pins.spans.get(each, span) for each in key_sets]
         key_rows = sum(pins.sizes.get(each, total) for each in key_sets)
-        return stage_replacement(database, table, key_sets, change, spans, key_rows)
-
-    with scratch_scope(spark):
-        pins, listed = SharedPins(), key_set(keys.toDF(cascade.key), cascade.key)
-        work = pins.pin(keep_matching(database[cascade.root][[cascade.key]], listed, even=True))
-        total, span = pins.sizes[work], pins.spans[work]
-        report(render_message(messages.LIST_TOTAL, total))
-        written = run_all(spark, [partial(stage, table) for table in order])
-    staged = {table: replacement for table, replacement in zip(order, written) if replacement}
-    for replacement in staged.values():
-        replacement.require_current()
-    tell = report if options.messages == 1 else log.debug
-    for table, replacement in staged.items():
-        replacement.switch()
-        if table in cascade.tables:
-            tell(render_message(messages.TABLE_DONE, table, replacement.matched))
-    tell(render_message(messages.CLOSING, total, total))
-    return CatalogPurgeResult(
-        total,
-        {table: replacement.matched for table, replacement in staged.items()},
-        sorted(path for replacement in staged.values() for path in replacement.old_files),
-    )
+        staged = stage_replacement(database, table, key_sets, drop_matching_any, spans, key_rows)
+        # Partitions switch one by one, so a current row can go before the history that it dooms.
+        gradual = staged and len(staged.moves) > 1
+        if gradual and table in cascade.evidence - cascade.relenting_tables:
+            record.keep_verdicts(table, (each for each in found if each in pins.sizes))
+        return staged
+
+    def _commit(self, work: DataFrame, replacements: Sequence[Replacement]) -> None:
+        """Look for other writers as late as possible, but while the purge can still be dropped."""
+        self._record.keep_work_list(work)
+        self._record.note_superseded(path for each in replacements for path in each.old_files)
+        for replacement in replacements:
+            replacement.require_current()
+        self._record.commit()
+
+    def _log_failure(self, work: DataFrame, started: datetime, error: Exception) -> None:
+        """Enter the first batch, as all batches go through the tables together."""
+        keys = next_batch(work, self._record.options.batch_size_in(self._mode)).drop("place")
+        batch = self._pins.pin(failed_batch(keys, self._mode))
+        for row in batch.collect():
+            self._report(render_message(messages.FAILURE, row.min_doc_id, row.max_doc_id, error))
+        if FAILURE_LOG in self._database:
+            entries = failure_entries(batch, started, datetime.now(), str(error))
+            entries = conform(entries, self._database[FAILURE_LOG].schema)
+            entries.write.insertInto(self._database.full_name(FAILURE_LOG))
+
+    def _tell(self, template: str, *values: object) -> None:
+        tell = self._report if self._record.options.messages == 1 else log.debug
+        tell(render_message(template, *values))
 
 
 def _switching_order(cascade: Cascade) -> list[str]:

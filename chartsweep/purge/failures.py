@@ -26,12 +26,7 @@ def log_failure(
 ) -> DataFrame:
     """Append one row for each of ``batches`` to the stored log, and return the rows as stored."""
     base = store.snapshot()
-    entries = batches.select(
-        *("script_name", "document_count", "min_doc_id", "max_doc_id"),
-        moment(failed).alias("action_date"),
-        elapsed_seconds(moment(started), moment(failed)).alias("duration"),
-        F.lit(error).alias("info_message"),
-    )
+    entries = failure_entries(batches, started, failed, error)
     if FAILURE_LOG in base:
         entries = conform(entries, base.schema(FAILURE_LOG))
     logged = store.stage(FAILURE_LOG, entries)
@@ -39,6 +34,18 @@ def log_failure(
     return logged.written
 
 
+def failure_entries(
+    batches: DataFrame, started: datetime, failed: datetime, error: str
+) -> DataFrame:
+    """The log's row for each of ``batches``."""
+    return batches.select(
+        *("script_name", "document_count", "min_doc_id", "max_doc_id"),
+        moment(failed).alias("action_date"),
+        elapsed_seconds(moment(started), moment(failed)).alias("duration"),
+        F.lit(error).alias("info_message"),
+    )
+
+
 def failed_batch(keys: DataFrame, mode: Mode) -> DataFrame:
     """One batch of keys as the log describes it; an empty batch cannot fail and gives no row."""
     (key,) = keys.columns

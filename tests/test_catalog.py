@@ -3,18 +3,31 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 from uuid import uuid4
 
 import pytest
 
-from chartsweep import DOCUMENTS, Cascade, Child, PurgeOptions, open_database, purge_database
+from chartsweep import (
+    DOCUMENTS,
+    Cascade,
+    Child,
+    Membership,
+    PurgeOptions,
+    open_database,
+    purge_database,
+    resume_database,
+)
 from chartsweep.cli import main
 from chartsweep.plans.declared import declared_cascade
 from chartsweep.purge import catalog as catalog_purge
+from chartsweep.purge.catalog_records import superseded_files
 from chartsweep.queries import deletes, purges
 from chartsweep.sources import files
 from chartsweep.sources.catalog import CatalogDatabase, sql_text
+from chartsweep.sources.catalog_rewrites import Replacement
+from chartsweep.sources.schemas import SCHEMAS
 from chartsweep.sources.store import PublishConflict
 from chartsweep.sources.tables import scan_table
 from tests.databases import SMALL
@@ -104,6 +117,8 @@ def test_what_is_unknown_is_refused_before_any_change(spark, name, keys):
     for rule in (Child("missing", "doc_id"), Child("billed", "doc_id"), Child("doc_cpt", "other")):
         with pytest.raises(ValueError, match="unknown"):
             purge_database(spark, name, Cascade("doc_master", "doc_id", (rule,)), keys)
+    with pytest.raises(ValueError, match="no status column"):
+        purge_database(spark, name, Cascade("doc_master", "doc_id"), keys, mark=True)
     assert not files.names_in(spark, CatalogDatabase(spark, name).location)
 
 
@@ -146,9 +161,72 @@ def test_rows_inserted_meanwhile_are_not_lost(spark, new_database, keys, monkeyp
     monkeypatch.setattr(catalog_purge, "stage_replacement", stage_and_insert)
     with pytest.raises(PublishConflict):
         purge_database(spark, name, Cascade("t", "id"), keys)
+    assert not resume_database(spark, name) and not superseded_files(spark, name)
     assert bag(spark.table(f"{name}.t")) == Counter([0, 1, 2, 3, 4, 9])
 
 
+def test_a_purge_that_dies_between_two_partitions_leaves_no_history_behind(
+    spark, new_database, keys, monkeypatch, capsys
+):
+    name, switch = new_database(), Replacement.switch
+    spark.range(5).write.saveAsTable(f"{name}.cases")
+    rows = [(10, 2, None), (10, 1, 2020), (10, 4, 2021), (11, 1, None), (11, 2, 2020)]
+    members = frame(spark, "member_id long, id long, ended int", rows)
+    members.write.saveAsTable(f"{name}.members", partitionBy="ended")
+    cascade = Cascade("cases", "id", (Membership("members", "member_id", ("id",), ended="ended"),))
+
+    def die_after_the_current_rows(replacement):
+        current = {clause: to for clause, to in replacement.moves.items() if "DEFAULT" in clause}
+        switch(replace(replacement, moves=current))
+        raise SystemExit
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Replacement, "switch", die_after_the_current_rows)
+        purge_database(spark, name, cascade, keys)
+    database = CatalogDatabase(spark, name)
+    assert bag(database["members"]) == Counter(rows[1:])
+    assert all("DEFAULT" in path for path in superseded_files(spark, name))
+    spark.sql(f"INSERT INTO {name}.members VALUES (12, 4, 2020), (13, 3, NULL)")
+
+    (resumed,) = resume_database(spark.newSession(), name)
+    assert (resumed.cleaned, resumed.changed) == (2, {"members": 3, "cases": 2})
+    assert main(["resume-catalog", name]) == main(["superseded-files", name]) == 0
+    nothing_pending, *superseded = capsys.readouterr().out.splitlines()
+    assert nothing_pending == "No purge is pending" and set(superseded) > set(resumed.superseded)
+    for path in superseded:
+        local(path).unlink()
+    assert not superseded_files(spark, name)
+    assert bag(database["members"]) == Counter([*rows[3:], (12, 4, 2020)])
+    assert bag(database["cases"]) == Counter([0, 1, 4])
+
+
+def test_a_failure_after_the_marks_is_logged_and_finished_as_ordered(
+    spark, name, source, keys, monkeypatch
+):
+    spark.createDataFrame([], SCHEMAS["failure_log"]).write.saveAsTable(f"{name}.failure_log")
+    database, archiving, said = CatalogDatabase(spark, name), PurgeOptions("archive"), []
+
+    def failing(rows, key_sets):
+        raise OSError("No space left")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="No space"):
+        patch.setattr(catalog_purge, "drop_matching_any", failing)
+        purge_database(spark, name, DOCUMENTS, keys, archiving, NOW, said.append, mark=True)
+    assert bag(database["doc_master"].where("status = -25"), "doc_id") == Counter([2, 3])
+    assert database["doc_icd"].count() == len(SMALL["doc_icd"])
+    logged = bag(database["failure_log"], "script_name", "min_doc_id", "max_doc_id", "info_message")
+    assert logged == {("Archive", 2, 2, "No space left"): 1}
+    assert said[-1].endswith("MinDocID = 2 - MaxDocID = 2.  Error message - No space left")
+
+    assert purge_database(spark, name, DOCUMENTS, frame(spark, "id int", [3, 4])).cleaned == 1
+    found, wanted = contents(database), expected(spark, source, DOCUMENTS, spark.range(2, 5))
+    assert {row[0]: row[2] for row in found.pop("archive_log")} == {2: NOW, 4: None, None: None}
+    assert found.items() <= wanted.items() and not resume_database(spark, name)
+    assert all(path.startswith(database.location) for path in superseded_files(spark, name))
+    external = superseded_files(spark, name, outside=True)
+    assert len(external) == 6 and {local(path).parent for path in external} == {local(source)}
+
+
 @pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
 def test_only_touched_partitions_move_and_formats_stay(spark, new_database, tmp_path, settings):
     name = new_database()
