@@ -32,15 +32,17 @@ REPORTS = (
     queries.archived_pages,
 )
 
+_TABLES = "a folder with one <table>.parquet per table"
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Write a report on a corpus, its manifest, or its formatted conversations."""
     parser = ArgumentParser(prog="chartsweep.llm", description=main.__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(named: Callable[..., object], **defaults: object) -> ArgumentParser:
+    def add(named: Callable, reads: str = _TABLES, **defaults: object) -> ArgumentParser:
         command = commands.add_parser(named.__name__.strip("_"), help=named.__doc__)
-        command.add_argument("database", help="a folder with one <table>.parquet per table")
+        command.add_argument("database", help=reads)
         command.add_argument("output", help="a new folder outside the database")
         command.set_defaults(**{"run": named, **defaults})
         return command
@@ -49,6 +51,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         add(report, run=_report, report=report)
     add(_write_manifest)
     add(_unverified_documents).add_argument("--manifest", required=True, help="its folder")
+    compare = add(_changed_documents, reads="the folder of the later manifest")
+    compare.add_argument("--since", required=True, help="the folder of the earlier manifest")
     add(_format_chats).add_argument("--table", default="chat_events", help="the event log")
     args, spark = parser.parse_args(argv), build_session()
     require_fresh(spark, args.output, [args.database])
@@ -74,6 +78,12 @@ def _unverified_documents(spark: SparkSession, args: Namespace) -> None:
     failed.write.parquet(args.output, mode="errorifexists")
 
 
+def _changed_documents(spark: SparkSession, args: Namespace) -> None:
+    """Every document in which two stored manifests differ; neither corpus is read."""
+    changes = Manifest.read(spark, args.database).changes_since(Manifest.read(spark, args.since))
+    changes.write.parquet(args.output, mode="errorifexists")
+
+
 def _format_chats(spark: SparkSession, args: Namespace) -> None:
     """Every conversation of an event log as a training text, with its loss mask."""
     events = scan_table(spark, args.database, args.table)

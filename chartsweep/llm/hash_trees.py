@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import union_all
+from chartsweep.operators.joins import keep_matching, union_all
 from chartsweep.sources.scratch import pin
 
 _NODE = ("tree", "position", "width", "digest")
@@ -62,6 +62,25 @@ class HashTrees:
             parents = [runs.descend(union_all([rooted, *parents]), level)]
         return parents[0]
 
+    def unshared_leaves(self, other: HashTrees) -> DataFrame:
+        """The leaves that only these trees (``side`` 1) or the others (-1) have at their position.
+
+        Both are walked from their roots down, and nothing below a node that both have is compared.
+        They must have the same fanout, and no two trees of one side may have a leaf in common.
+        """
+        sides, unshared = {1: self.levels, -1: other.levels}, None
+        parent = F.expr(f"position div {self.fanout}")
+        twins = F.count("*").over(Window.partitionBy("position", "digest"))
+        for height in reversed(range(max(map(len, sides.values())))):
+            reaching = (side for side, levels in sides.items() if height < len(levels))
+            nodes = union_all(sides[n][height].withColumn("side", F.lit(n)) for n in reaching)
+            if unshared is not None:
+                parents = unshared.selectExpr("side", "tree", "position AS parent")
+                children = keep_matching(nodes.withColumn("parent", parent), parents)
+                nodes = nodes.where("width = 1").unionByName(children.drop("parent"))
+            unshared = pin(nodes.withColumn("twins", twins).where("twins = 1").drop("twins"))
+        return unshared
+
 
 def no_steps() -> Column:
     """The proof of a root."""

@@ -114,6 +114,26 @@ class Manifest:
         verified = F.coalesce(F.col("folded_root") == F.lit(self.root), F.lit(False))
         return report.withColumn("verified", verified)
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Per ``doc_id`` that differs: its ``change``, ``rows_added`` and ``rows_removed``.
+
+        Neither corpus is needed. An id that has only gained rows is ``added``, one that has only
+        lost some ``removed``, and any other ``changed``; repeats count. Equal subtrees are skipped,
+        so edits and appends cost little. A row that comes or goes in the middle of a source shifts
+        the later leaves of that source, which are then compared, but not reported.
+        """
+        if (tuple(self.fields), self.top.fanout) != (tuple(earlier.fields), earlier.top.fanout):
+            raise ValueError("Manifests can be compared only if their fields and fanouts are equal")
+        if not {"doc_id", "source"} <= set(self.fields):
+            raise ValueError("Manifests can be compared only if they seal doc_id and source")
+        walk = partial(self.sources.unshared_leaves, earlier.sources)
+        leaves = pin_result(self.top.levels[0].sparkSession, walk)
+        gains = leaves.groupBy("doc_id", "digest").agg(F.sum("side").alias("gain"))
+        counts = "sum(greatest(gain, 0)) AS rows_added", "sum(greatest(-gain, 0)) AS rows_removed"
+        change = "if(rows_removed = 0, 'added', if(rows_added = 0, 'removed', 'changed')) AS change"
+        by_id = gains.where("gain != 0").groupBy("doc_id").agg(*map(F.expr, counts))
+        return by_id.selectExpr("doc_id", change, "rows_added", "rows_removed")
+
     def _pair_with(self, documents: DataFrame) -> DataFrame:
         """The first level with the leaf ``found`` for each node, and the ids that fit no node."""
         shown = _leaves(documents, self.fields).select(_identity(), "leaf").distinct()

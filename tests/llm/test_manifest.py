@@ -1,9 +1,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
+from chartsweep.llm import hash_trees
+from chartsweep.llm.__main__ import main
 from chartsweep.llm.manifest import Manifest
 from tests.llm.corpora import CLASHING, ODD_ROWS
 from tests.llm.merkle import folded, leaf_of, proofs_of
@@ -61,6 +64,55 @@ def test_a_stored_manifest_tells_changed_missing_and_added_documents(spark, tmp_
         manifest.write(f"{tmp_path}/manifest")
 
 
+def changes_between(before, after):
+    gained, lost = Counter(after) - Counter(before), Counter(before) - Counter(after)
+    added, removed = (Counter(row[0] for row in rows.elements()) for rows in (gained, lost))
+    names = {(True, False): "added", (False, True): "removed", (True, True): "changed"}
+    return Counter(
+        (doc_id, names[doc_id in added, doc_id in removed], added[doc_id], removed[doc_id])
+        for doc_id in added + removed
+    )
+
+
+def test_two_stored_manifests_differ_as_their_rows_do(spark, tmp_path):
+    def rows(source, ids, text="x"):
+        return [(doc_id, source, "en", 1, text) for doc_id in ids]
+
+    shared = [*rows("same", range(20)), *rows("grown", [30]), *rows("twice", [200] * 3)]
+    shared += rows(None, [300, *range(302, 312)])
+    before = [*shared, *rows(None, [301, None]), *rows("gone", [400, 401])]
+    after = [*shared, *rows(None, [None], None), *rows("grown", range(31, 70))]
+    after += [*rows("twice", [200] * 3), *rows("", [400])]
+    earlier, later, output = (f"{tmp_path}/{name}" for name in ("earlier", "later", "changes"))
+    Manifest.of(corpus(spark, before), fanout=3).write(earlier)
+    Manifest.of(corpus(spark, after), fanout=3).write(later)
+    with configured(spark, NO_BROADCAST):
+        main(["changed_documents", later, output, "--since", earlier])
+    assert bag(spark.read.parquet(output)) == changes_between(before, after)
+
+    manifest, empty = Manifest.read(spark, earlier), Manifest.of(corpus(spark, []), fanout=3)
+    assert bag(empty.changes_since(manifest)) == changes_between(before, [])
+    assert manifest.changes_since(manifest).isEmpty()
+    unsealed = replace(manifest, fields=["text"])
+    for other in (manifest, unsealed):
+        with pytest.raises(ValueError, match="can be compared only"):
+            unsealed.changes_since(other)
+
+
+def test_one_edit_is_found_by_comparing_one_run_per_level(spark, monkeypatch):
+    compared, keep_matching = [], hash_trees.keep_matching
+
+    def counted(nodes, parents):
+        compared.append(keep_matching(nodes, parents).count())
+        return keep_matching(nodes, parents)
+
+    table = corpus(spark, [(number, "a", "en", 1, "x") for number in range(16**3)])
+    edited = table.drop("text").selectExpr("*", "if(doc_id = 1234, 'y', 'x') AS text")
+    monkeypatch.setattr(hash_trees, "keep_matching", counted)
+    changes = Manifest.of(edited).changes_since(Manifest.of(table))
+    assert bag(changes) == {(1234, "changed", 1, 1): 1} and compared == [2 * 16] * 3
+
+
 def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark):
     row = (1, None, None, None, None)
     assert Manifest.of(corpus(spark, [row])).root == leaf_of(row)
