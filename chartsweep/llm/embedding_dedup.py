@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from chartsweep.llm.pass_plans import SIGNATURE_BITS, Spread
 from chartsweep.llm.projections import NO_BALL, RUN, Passes, Pivots, unit_rows
-from chartsweep.llm.tasks import per_group, ship_library
+from chartsweep.llm.tasks import per_group, per_small_group, ship_library
 from chartsweep.operators.graph import connected_components
 from chartsweep.operators.joins import keep_matching, key_set, look_up, union_all
 from chartsweep.operators.ordering import rank_rows
@@ -225,13 +225,13 @@ def _tiles(ranges: DataFrame, block: int) -> DataFrame:
 
 def _links_in_tiles(tiles: DataFrame, nodes: DataFrame, passes: Passes) -> DataFrame:
     tile = ["pass", "group", "first_block", "second_block"]
-    listed = per_group(tiles, tile, passes.shortlist, tiles.schema.simpleString())
+    listed = per_small_group(tiles, tile, passes.shortlist, tiles.schema.simpleString())
     wanted = pin(listed.drop("sketch"))
     vectors = nodes.select("node", "vector", "centre", "weight")
     vectors = keep_matching(vectors, pin(key_set(wanted, "node")))
     filled = look_up(wanted, vectors, "node", how="inner")
     links = "node long, other long, links long, stray boolean"
-    return per_group(filled, tile, passes.compare, links)
+    return per_small_group(filled, tile, passes.compare, links)
 
 
 def _links_in_balls(places: DataFrame) -> DataFrame:

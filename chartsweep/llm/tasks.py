@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextvars import Context
 from functools import lru_cache
 from io import BytesIO
@@ -77,6 +77,37 @@ def per_group(
     return groups.applyInArrow(lambda group: compute(group), returns)
 
 
+def per_small_group(
+    rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], pa.Table], returns: str
+) -> DataFrame:
+    """Like ``per_group``, for groups that cost less to compute than to hand over one by one.
+
+    They reach Python in shared batches and are cut apart there. No key may be null, and
+    ``compute`` must give exactly the columns of ``returns``, in their order.
+    """
+    ship_library(rows.sparkSession)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun: list[pa.RecordBatch] = []
+        for batch in filter(len, batches):
+            table = pa.Table.from_batches([*begun, batch]).combine_chunks()
+            *ended, last = (table[start:end] for start, end in pairwise(run_bounds(table, keys)))
+            begun = last.to_batches()
+            if ended:
+                yield from pa.concat_tables(map(compute, ended)).combine_chunks().to_batches()
+        if begun:
+            yield from compute(pa.Table.from_batches(begun)).to_batches()
+
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).mapInArrow(apply, returns)
+
+
+def run_bounds(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """The offsets that bound the runs of consecutive rows with equal ``keys``."""
+    changes = np.any([pc.not_equal(rows[key][1:], rows[key][:-1]) for key in keys], axis=0)
+    return np.flatnonzero(np.r_[True, changes, True])
+
+
 @lru_cache(maxsize=2)
 def resident[Built](build: Callable[[str], Built], definition: str) -> Built:
     """What ``build`` makes of ``definition``, kept in a worker from one task to the next."""
