@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from chartsweep.llm.forest import Forest
 from chartsweep.llm.pass_plans import SIGNATURE_BITS, Plan
-from chartsweep.llm.tasks import offsets_of, struct_of
+from chartsweep.llm.tasks import offsets_of, run_bounds, struct_of, utf8_bytes
 
 NO_BALL = -1
 
@@ -23,6 +23,9 @@ RUN = ("pass", "group", "prefix")
 # The group and the vector of each ball.
 Pivots = Sequence[tuple[str, list[float]]]
 
+# Batches of pairs, as the places of their first and of their second rows.
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 # Vectors that are projected, or compared with their partners, in one matrix product.
 _STRIP = 256
 
@@ -43,16 +46,16 @@ class Passes(Plan):
         signatures = np.zeros((len(vectors), self.count), np.int64)
         sketches = np.zeros((len(vectors), self.sketch_bits // 8), np.uint8)
         sizes = vectors.value_lengths().to_numpy()
-        place_values = 1 << np.arange(SIGNATURE_BITS)[::-1]
+        byte_values = 1 << np.arange(0, SIGNATURE_BITS, 8)[::-1]
         for size in np.unique(sizes).tolist():
             planes = _hyperplanes(self.seed, size, self.sketch_bits + self.count * SIGNATURE_BITS)
             alike = np.flatnonzero(sizes == size)
             for rows in np.split(alike, range(_STRIP, len(alike), _STRIP)):
                 moved, shifts = unit_rows(vectors.take(rows)), centres.take(rows)
                 moved[np.flatnonzero(shifts.is_valid())] -= np.reshape(shifts.flatten(), (-1, size))
-                sketch, sides = np.hsplit(np.rint(moved * 2**24) @ planes > 0, [self.sketch_bits])
-                signatures[rows] = sides.reshape(-1, self.count, SIGNATURE_BITS) @ place_values
-                sketches[rows] = np.packbits(sketch, axis=1)
+                sides = np.packbits(np.rint(moved * 2**24) @ planes > 0, axis=1)
+                sketches[rows], rest = np.hsplit(sides, [self.sketch_bits // 8])
+                signatures[rows] = rest.reshape(len(rows), self.count, -1) @ byte_values
         return signatures, sketches
 
     def place(
@@ -83,38 +86,47 @@ class Passes(Plan):
         is too long to compare here. So it makes no difference where the stretches are cut.
         """
         size, place = len(stretch), np.arange(len(stretch))
-        changes = np.any([pc.not_equal(stretch[name][1:], stretch[name][:-1]) for name in RUN], 0)
-        bounds = np.flatnonzero(np.r_[True, changes, True])
+        bounds = run_bounds(stretch, RUN)
         first, end = (side.repeat(np.diff(bounds)) for side in (bounds[:-1], bounds[1:]))
         crowded = end - first > longest_run
         at_edge = (first == 0) | (end == size) | (place < window) | (place + window >= size)
-        tile = {
-            "rank": place,
-            "next_first": place + 1,
-            "next_last": np.maximum(place + window, np.where(crowded, place, end - 1)),
-            **{name: stretch[name] for name in ("sketch", "ball")},
-            **dict.fromkeys(("asks", "answers"), np.ones(size, bool)),
-        }
-        return stretch.filter(crowded | at_edge | self._has_close_sketch(pa.table(tile)))
+        words, ball = _sketch_words(stretch["sketch"]), stretch["ball"].to_numpy()
+        last = np.where(crowded, place, end - 1)
+        wanted = crowded | at_edge
+        for one, other in self._close_successors(words, window, last):
+            unsettled = _not_in_one_ball(ball, one, other)
+            wanted[one[unsettled]] = wanted[other[unsettled]] = True
+        return stretch.filter(wanted)
+
+    def _close_successors(self, words: np.ndarray, window: int, last: np.ndarray) -> Pairs:
+        """The close sketches among each row's next ``window``, and those up to the place ``last``.
+
+        All rows take one step at a time, so no pair is compared that is not wanted.
+        """
+        for step in range(1, window + 1):
+            rows = np.flatnonzero(self._close(words[:, :-step], words[:, step:]))
+            yield rows, rows + step
+        rows, step = np.arange(len(last)), window + 1
+        while len(rows := rows[rows + step <= last[rows]]):
+            close = rows[self._close(words.take(rows, axis=1), words.take(rows + step, axis=1))]
+            yield close, close + step
+            step += 1
 
     def shortlist(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile whose sketch is close to a partner's; only they need their vectors."""
         tile = tile.sort_by("rank")
-        return tile.filter(self._has_close_sketch(tile))
-
-    def _has_close_sketch(self, tile: pa.Table) -> np.ndarray:
-        words = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint64)
-        words = words.reshape(len(tile), -1).T
+        words, wanted = _sketch_words(tile["sketch"].combine_chunks()), np.zeros(len(tile), bool)
 
         def close(rows: np.ndarray, others: slice) -> np.ndarray:
-            differing = (np.bitwise_count(word[rows, None] ^ word[others]) for word in words)
-            # The counts come as bytes, in which the sum for a long sketch would wrap around.
-            return sum(differing, np.uint16(0)) <= self.sketch_distance
+            return self._close(words.take(rows, axis=1)[:, :, None], words[:, None, others])
 
-        wanted = np.zeros(len(tile), bool)
         for one, other in _similar_partners(tile, close):
             wanted[one] = wanted[other] = True
-        return wanted
+        return tile.filter(wanted)
+
+    def _close(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        # The counts come as bytes, in which the sum for a long sketch would wrap around.
+        return np.bitwise_count(one ^ other).sum(axis=0, dtype=np.uint16) <= self.sketch_distance
 
     def compare(self, tile: pa.Table) -> pa.Table:
         """The links of a tile, as rows of ``node``, a connected ``other`` and a count of ``links``.
@@ -137,9 +149,7 @@ class Passes(Plan):
             new = new[prefixes[new, 0] < 0]
             signatures, _ = self.project(vectors.take(new), centres.take(new))
             prefixes[new] = signatures >> SIGNATURE_BITS - self.prefix_bits
-            first_pass = np.full(len(one), self.count)
-            for number in reversed(range(self.count)):
-                first_pass[prefixes[one, number] == prefixes[other, number]] = number
+            first_pass = _first_shared(prefixes, one, other)
             ours, stray = first_pass == tile["pass"][0].as_py(), first_pass == self.count
             forest.link(one[ours], other[ours])
             for near, far in ((one, other), (other, one)):
@@ -152,9 +162,31 @@ class Passes(Plan):
         return pa.table({**ends, "links": counts, "stray": np.arange(len(near)) >= len(linked)})
 
 
-def _similar_partners(
-    tile: pa.Table, close: Callable[[np.ndarray, slice], np.ndarray]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _sketch_words(sketches: pa.Array) -> np.ndarray:
+    """Equally long sketches as the columns of a matrix of 64-bit words."""
+    data, _ = utf8_bytes(sketches.cast(pa.binary()))
+    return np.ascontiguousarray(data.view(np.uint64).reshape(len(sketches), -1).T)
+
+
+def _first_shared(prefixes: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Per pair of rows, the first column in which they agree, or else the number of columns."""
+    count = prefixes.shape[1]
+    first, apart = np.full(len(one), count), np.arange(len(one))
+    step = max(1, _STRIP**2 // len(one))
+    for start in range(0, count, step):
+        some = prefixes[:, start : start + step]
+        agree = some[one[apart]] == some[other[apart]]
+        met = agree.any(axis=1)
+        first[apart[met]] = start + agree[met].argmax(axis=1)
+        apart = apart[~met]
+    return first
+
+
+def _not_in_one_ball(ball: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return (ball[one] == NO_BALL) | (ball[one] != ball[other])
+
+
+def _similar_partners(tile: pa.Table, close: Callable[[np.ndarray, slice], np.ndarray]) -> Pairs:
     """The places of the pairs that are ``close``: each asking row against its later partners."""
     rank, first, last, ball = (
         tile[name].to_numpy() for name in ("rank", "next_first", "next_last", "ball")
@@ -168,7 +200,7 @@ def _similar_partners(
         one, other = np.nonzero(close(rows, slice(low, high)))
         one, other = rows[one], other + low
         in_range = (first[one] <= rank[other]) & (rank[other] <= last[one])
-        wanted = in_range & ((ball[one] == NO_BALL) | (ball[one] != ball[other]))
+        wanted = in_range & _not_in_one_ball(ball, one, other)
         if wanted.any():
             yield one[wanted], other[wanted]
 

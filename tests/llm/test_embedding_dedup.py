@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +107,29 @@ def test_long_sketches_that_differ_in_half_their_bits_are_not_close():
     assert passes.shortlist(pa.Table.from_pylist(rows))["rank"].to_pylist() == [0, 2]
 
 
+@pytest.mark.parametrize("size", [1, 3, 900])
+def test_sifting_keeps_exactly_the_rows_that_may_have_a_close_partner(size):
+    random, window, longest = np.random.default_rng(size), 5, 40
+    prefixes = np.sort(random.geometric(0.06, size))
+    bits, balls = random.integers(2, size=(size, 512)), random.integers(NO_BALL, 2, size)
+    sketches = list(map(bytes, np.packbits(bits, axis=1)))
+    columns = {"rank": range(size), "prefix": prefixes, "ball": balls, "sketch": sketches}
+    stretch = pa.record_batch({"pass": [0] * size, "group": ["a"] * size, **columns})
+
+    runs = Counter(prefixes)
+    unjudged = {prefixes[0], prefixes[-1], *(run for run in runs if runs[run] > longest)}
+    expected = {*range(size)[:window], *range(size)[-window:]}
+    expected.update(row for row in range(size) if prefixes[row] in unjudged)
+    for one, other in combinations(range(size), 2):
+        in_run = prefixes[one] == prefixes[other] and runs[prefixes[one]] <= longest
+        partners = (in_run or other - one <= window) and not NO_BALL != balls[one] == balls[other]
+        if partners and (bits[one] != bits[other]).sum() <= 232:
+            expected |= {one, other}
+
+    passes = Passes(1, 0, sketch_bits=512, sketch_distance=232, work=0, threshold=0.93, seed=0)
+    assert passes.sift(stretch, window, longest)["rank"].to_pylist() == sorted(expected)
+
+
 def test_a_hot_crowd_is_not_compared_pair_by_pair(spark, monkeypatch):
     sizes, tiles = [], embedding_dedup._tiles
 
