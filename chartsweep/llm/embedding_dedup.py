@@ -157,16 +157,21 @@ def _place(nodes: DataFrame, passes: Passes, pivots: Pivots) -> DataFrame:
 
 
 def _pivots(nodes: DataFrame, passes: Passes, window: int) -> Pivots:
-    """One vector from each of the largest crowds: runs that stay long under a longer prefix."""
-    unused_bits = max(0, SIGNATURE_BITS - passes.prefix_bits - 8)
+    """One vector from each of the largest crowds: runs that stay long under a longer prefix.
+
+    A crowd is counted by its members' lots alone, and just the vector with the lowest is fetched.
+    """
+    unused_bits, lot = max(0, SIGNATURE_BITS - passes.prefix_bits - 8), F.xxhash64("digest")
     crowds = (
         _place(nodes, replace(passes, count=1), [])
         .groupBy("group", F.shiftright(F.col("signatures")[0], unused_bits).alias("prefix"))
-        .agg(F.count("*").alias("size"), F.min_by("vector", "digest").alias("pivot"))
+        .agg(F.count("*").alias("size"), F.min(lot).alias("lot"))
         .where(F.col("size") > window)
     )
     largest = crowds.orderBy(F.desc("size"), "group", "prefix").limit(MAX_BALLS)
-    return [(crowd["group"], crowd["pivot"]) for crowd in largest.collect()]
+    lots = [crowd["lot"] for crowd in largest.collect()]
+    drawn = nodes.where(lot.isin(lots)).select(lot, "group", "vector").collect() if lots else []
+    return [tuple(pivot) for _, *pivot in sorted(drawn, key=lambda row: lots.index(row[0]))]
 
 
 def _sorted_passes(places: DataFrame, passes: Passes, window: int, block: int) -> DataFrame:
