@@ -22,6 +22,7 @@ from chartsweep.plans.documents import DOCUMENTS
 from chartsweep.purge import id_folders
 from chartsweep.purge.catalog import purge_database, resume_database
 from chartsweep.purge.catalog_records import superseded_files
+from chartsweep.purge.catalog_turns import abandoned_files
 from chartsweep.purge.job import Purge, PurgeResult
 from chartsweep.purge.journal import Journal
 from chartsweep.purge.late_rows import sweep_late_rows
@@ -197,13 +198,14 @@ def _purge_catalog(spark: SparkSession, args: Namespace) -> None:
 
 def _resume_catalog(spark: SparkSession, args: Namespace) -> None:
     """Finish a purge of a catalog database that broke off, as it was ordered."""
-    if not resume_database(spark, args.database, _say):
+    if not resume_database(spark, args.database, _say, args.take_over):
         print("No purge is pending")
 
 
 def _superseded_files(spark: SparkSession, args: Namespace) -> None:
-    """List the files that purges have taken out of a catalog database and that still exist."""
-    for path in superseded_files(spark, args.database, args.outside):
+    """List the files that purges of a catalog database have replaced, or written in vain."""
+    abandoned = [] if args.outside else abandoned_files(spark, args.database)
+    for path in sorted({*superseded_files(spark, args.database, args.outside), *abandoned}):
         print(path)
 
 
@@ -425,7 +427,8 @@ def _parser() -> ArgumentParser:
     argument = command(_purge_catalog, named, unbatched)
     argument("keys", help="Parquet with one column of ids")
     argument("--mark", action="store_true", help="publish the status before any row goes")
-    command(_resume_catalog, named)
+    argument = command(_resume_catalog, named)
+    argument("--take-over", action="store_true", help="from a purge whose process was killed")
     argument = command(_superseded_files, named)
     argument("--outside", action="store_true", help="instead, those beyond the database's folder")
     command(_resume, store, clock, totals)("--limit", type=int, help="only so many, smallest first")

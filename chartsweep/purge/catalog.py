@@ -3,9 +3,9 @@
 A catalog has no transaction over several tables. So all survivors are written first, while every
 table still shows its old rows, and only then are the tables switched: each before those that its
 rules are judged on, and the root last. A run that stops on the way, even between two partitions of
-one table, is finished from its record by ``resume_database`` or by the next purge. Other jobs must
-not write to the tables during those few moments, and other sessions see the change after
-``REFRESH TABLE``.
+one table, is finished from its record by ``resume_database`` or by the next purge. Purges take
+turns by themselves. Other jobs must not write to the tables during those few moments, and other
+sessions see the change after ``REFRESH TABLE``.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from chartsweep.operators.keys import next_batch
 from chartsweep.operators.updates import conform, mark_status
 from chartsweep.plans.cascade import Cascade, InvalidCascade
 from chartsweep.purge.catalog_records import FINISHED, MARKED, STAMPED, PurgeRecord
+from chartsweep.purge.catalog_turns import Turn
 from chartsweep.purge.failures import FAILURE_LOG, failed_batch, failure_entries
 from chartsweep.purge.marks import stamping
 from chartsweep.purge.options import ARCHIVE, MODES, PurgeOptions
@@ -68,27 +69,43 @@ def purge_database(
     present. With ``mark``, readers see the mode's status on the keys before any row goes, at the
     price of writing the root twice. No row is saved, as the old files all stay.
 
-    A failure is reported and raised, and entered in ``failure_log`` if the database has one.
+    While another purge has the database, this one is refused with ``DatabaseBusy``. A later failure
+    is reported and raised, and entered in ``failure_log`` if the database has one.
     """
     database = CatalogDatabase(spark, name)
     record = PurgeRecord.new(database, cascade, options, now or datetime.now(), mark)
     attempt = _Attempt(database, record, report)
-    resume_database(spark, name, report)
     listed = key_set(keys.toDF(cascade.key), cascade.key)
-    return attempt.run(keep_matching(database[cascade.root][[cascade.key]], listed, even=True))
+    with Turn(database) as turn:
+        _finish_pending(database, turn, report)
+        spark.catalog.refreshTable(database.full_name(cascade.root))
+        known = keep_matching(database[cascade.root][[cascade.key]], listed, even=True)
+        return attempt.run(known, turn)
 
 
 def resume_database(
-    spark: SparkSession, name: str, report: Callable[[str], None] = log.info
+    spark: SparkSession,
+    name: str,
+    report: Callable[[str], None] = log.info,
+    take_over: bool = False,
 ) -> list[CatalogPurgeResult]:
     """Finish the purges of the database ``name`` that broke off, each as it was ordered.
 
     Rows may have been inserted since. Those of purged keys go too, and all others stay. A result
     counts only what this call has changed, and there is none if no purge was pending.
+
+    A purge whose process was killed still has the database, until a call with ``take_over``.
     """
     database = CatalogDatabase(spark, name)
+    with Turn(database, take_over) as turn:
+        return _finish_pending(database, turn, report)
+
+
+def _finish_pending(
+    database: CatalogDatabase, turn: Turn, report: Callable[[str], None]
+) -> list[CatalogPurgeResult]:
     return [
-        _Attempt(database, record, report).run(record.work_list())
+        _Attempt(database, record, report).run(record.work_list(), turn)
         for record in PurgeRecord.pending(database)
     ]
 
@@ -112,19 +129,19 @@ class _Attempt:
         self._order = [*unstamped, *_switching_order(cascade)]
         for table in self._order:
             require_files(database, table)
-        for table in {*self._order, *cascade.evidence}:
-            database.spark.catalog.refreshTable(database.full_name(table))
 
-    def run(self, keys: DataFrame) -> CatalogPurgeResult:
+    def run(self, keys: DataFrame, turn: Turn) -> CatalogPurgeResult:
         """Purge ``keys``, which are distinct and not null."""
-        started = datetime.now()
-        with scratch_scope(self._database.spark):
+        database, started = self._database, datetime.now()
+        for table in {*self._order, *self._cascade.evidence}:
+            database.spark.catalog.refreshTable(database.full_name(table))
+        with scratch_scope(database.spark):
             work = self._pins.pin(keys)
             total = self._pins.sizes[work]
             self._report(render_message(messages.LIST_TOTAL, total))
             try:
-                marked = self._mark(work)
-                switched = self._switch_all(work)
+                marked = self._mark(work, turn)
+                switched = self._switch_all(work, turn)
             except Exception as error:
                 # A second failure must not hide the first from the caller.
                 try:
@@ -138,7 +155,7 @@ class _Attempt:
         superseded = (path for each in (*marked, *switched.values()) for path in each.old_files)
         return CatalogPurgeResult(total, changed, sorted(superseded))
 
-    def _mark(self, work: DataFrame) -> list[Replacement]:
+    def _mark(self, work: DataFrame, turn: Turn) -> list[Replacement]:
         if not self._record.mark or self._record.has_passed(MARKED):
             return []
         cascade = self._cascade
@@ -147,34 +164,36 @@ class _Attempt:
             return mark_status(root, *key_sets, cascade.key, cascade.status, self._mode.mark)
 
         span, total = self._pins.spans[work], self._pins.sizes[work]
-        marked = stage_replacement(self._database, cascade.root, [work], marking, [span], total)
+        stage = partial(stage_replacement, self._database, cascade.root, turn.new_folder)
+        marked = stage([work], marking, [span], total)
         if marked is None:
             return []
-        self._commit(work, [marked])
-        marked.switch()
+        self._commit(work, [marked], turn)
+        turn.switch(marked)
         self._record.note_passed(MARKED)
         return [marked]
 
-    def _switch_all(self, work: DataFrame) -> dict[str, Replacement]:
-        writes = [partial(self._stage, table, work) for table in self._order]
+    def _switch_all(self, work: DataFrame, turn: Turn) -> dict[str, Replacement]:
+        writes = [partial(self._stage, table, work, turn) for table in self._order]
         written = zip(self._order, run_all(self._database.spark, writes))
         staged = {table: replacement for table, replacement in written if replacement}
         if staged:
-            self._commit(work, list(staged.values()))
+            self._commit(work, list(staged.values()), turn)
         for table, replacement in staged.items():
-            replacement.switch()
+            turn.switch(replacement)
             if table == self._log:
                 self._record.note_passed(STAMPED)
             else:
                 self._tell(messages.TABLE_DONE, table, replacement.matched)
         return staged
 
-    def _stage(self, table: str, work: DataFrame) -> Replacement | None:
+    def _stage(self, table: str, work: DataFrame, turn: Turn) -> Replacement | None:
         database, cascade, record, pins = self._database, self._cascade, self._record, self._pins
         span, total = pins.spans[work], pins.sizes[work]
+        stage = partial(stage_replacement, database, table, turn.new_folder)
         if table == self._log:
             keys, stamp = work.toDF(cascade.archive.key), stamping(cascade.archive, record.now)
-            return stage_replacement(database, table, [keys], stamp, [span], total)
+            return stage([keys], stamp, [span], total)
         audited = work if record.options.delete_audit == 1 else None
         found = cascade.doomed(table, database, work, audited, span=span, pin=pins.pin)
         key_sets = [*found, *map(pins.pin, record.verdicts(table))]
@@ -182,15 +201,16 @@ class _Attempt:
             return None
         spans = [pins.spans.get(each, span) for each in key_sets]
         key_rows = sum(pins.sizes.get(each, total) for each in key_sets)
-        staged = stage_replacement(database, table, key_sets, drop_matching_any, spans, key_rows)
+        staged = stage(key_sets, drop_matching_any, spans, key_rows)
         # Partitions switch one by one, so a current row can go before the history that it dooms.
         gradual = staged and len(staged.moves) > 1
         if gradual and table in cascade.evidence - cascade.relenting_tables:
             record.keep_verdicts(table, (each for each in found if each in pins.sizes))
         return staged
 
-    def _commit(self, work: DataFrame, replacements: Sequence[Replacement]) -> None:
+    def _commit(self, work: DataFrame, replacements: Sequence[Replacement], turn: Turn) -> None:
         """Look for other writers as late as possible, but while the purge can still be dropped."""
+        turn.require_held()
         self._record.keep_work_list(work)
         self._record.note_superseded(path for each in replacements for path in each.old_files)
         for replacement in replacements:

@@ -129,11 +129,8 @@ def superseded_files(spark: SparkSession, name: str, outside: bool = False) -> l
         for path in json.loads(files.read_text(spark, note))
         if path.startswith(f"{database.location}/") != outside
     }
-    left = noted.intersection(files.files_below(spark, set(map(files.parent, noted))))
-    for table in database if left else ():
-        spark.catalog.refreshTable(database.full_name(table))
-        left.difference_update(files.input_files(database[table]))
-    return sorted(left)
+    present = files.files_below(spark, set(map(files.parent, noted)))
+    return database.unused_among(noted.intersection(present))
 
 
 def _entries(spark: SparkSession, folder: str) -> list[str]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import cached_property
 from typing import Any
 
@@ -52,6 +52,14 @@ class CatalogDatabase(Mapping[str, DataFrame]):
         described = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(table)} AS JSON")
         return json.loads(described.first()[0])
 
+    def unused_among(self, paths: Iterable[str]) -> list[str]:
+        """Those of some files that no table of the database reads at present."""
+        left = set(paths)
+        for table in self if left else ():
+            self.spark.catalog.refreshTable(self.full_name(table))
+            left.difference_update(files.input_files(self[table]))
+        return sorted(left)
+
     @cached_property
     def _names(self) -> list[str]:
         def listed(kind: str) -> set[str]:

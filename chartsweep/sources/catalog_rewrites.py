@@ -8,7 +8,7 @@ partitioned table only the partitions with an affected row are read in full and
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -34,13 +34,14 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Replacement:
     """New files, not yet in use, for the rows of ``table`` that meet the condition ``chosen``.
 
-    ``moves`` has a new folder per ``PARTITION`` clause; the empty clause is the whole table.
+    ``moves`` has a place in ``folder`` per ``PARTITION`` clause; the empty one is the whole table.
     ``matched`` counts the rows that were changed, and ``old_files`` are those that were read.
     """
 
     spark: SparkSession
     table: str
     chosen: Column
+    folder: str
     moves: Mapping[str, str]
     matched: int
     old_files: tuple[str, ...]
@@ -51,9 +52,10 @@ class Replacement:
         if files.input_files(self.spark.table(self.table).where(self.chosen)) != self.old_files:
             raise PublishConflict(f"Another job has changed {self.table}")
 
-    def switch(self) -> None:
-        """Point the catalog at the new files."""
+    def switch(self, check: Callable[[], None]) -> None:
+        """Point the catalog at the new files. ``check`` can stop it before each partition."""
         for clause, folder in self.moves.items():
+            check()
             self.spark.sql(f"ALTER TABLE {self.table} {clause} SET LOCATION {sql_text(folder)}")
         self.spark.catalog.refreshTable(self.table)
 
@@ -68,12 +70,16 @@ def require_files(database: CatalogDatabase, table: str) -> None:
 def stage_replacement(
     database: CatalogDatabase,
     table: str,
+    new_folder: Callable[[str], str],
     key_sets: Sequence[DataFrame],
     change: Change,
     spans: Sequence[Span] = (),
     key_rows: int | None = None,
 ) -> Replacement | None:
-    """Write what ``change`` makes of a table; ``None`` if no row matches any of ``key_sets``."""
+    """Write what ``change`` makes of a table; ``None`` if no row matches any of ``key_sets``.
+
+    ``new_folder`` gives a place for the table's files, under a name that is used nowhere else.
+    """
     spark, name = database.spark, database.full_name(table)
     columns = database.describe(table).get("partition_columns", [])
     partition = _partition_key(columns)
@@ -84,7 +90,7 @@ def stage_replacement(
     apart.catalog.refreshTable(name)
     scan = apart.table(name).where(chosen)
     old_files = files.input_files(scan)
-    folder = files.OwnFolder(spark, database.location, table).path
+    folder = new_folder(table)
     twin = database.full_name(folder.rpartition("/")[2].replace("-", "_"))
     files.make_folder(spark, folder)
     spark.sql(f"CREATE TABLE {twin} LIKE {name} LOCATION {sql_text(folder)}")
@@ -98,7 +104,7 @@ def stage_replacement(
     moves = {_clause(old): f"{folder}/{written.get(key, old)}" for key, old in listed.items()}
     for emptied in listed.keys() - written.keys():
         files.make_folder(spark, f"{folder}/{listed[emptied]}")
-    return Replacement(spark, name, chosen, moves, sum(touched.values()), old_files)
+    return Replacement(spark, name, chosen, folder, moves, sum(touched.values()), old_files)
 
 
 def _partition_key(columns: Sequence[str]) -> Column:

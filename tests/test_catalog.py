@@ -23,7 +23,9 @@ from chartsweep.cli import main
 from chartsweep.plans.declared import declared_cascade
 from chartsweep.purge import catalog as catalog_purge
 from chartsweep.purge.catalog_records import superseded_files
+from chartsweep.purge.catalog_turns import DatabaseBusy, Turn, abandoned_files
 from chartsweep.queries import deletes, purges
+from chartsweep.session import run_all
 from chartsweep.sources import files
 from chartsweep.sources.catalog import CatalogDatabase, sql_text
 from chartsweep.sources.catalog_rewrites import Replacement
@@ -175,9 +177,9 @@ def test_a_purge_that_dies_between_two_partitions_leaves_no_history_behind(
     members.write.saveAsTable(f"{name}.members", partitionBy="ended")
     cascade = Cascade("cases", "id", (Membership("members", "member_id", ("id",), ended="ended"),))
 
-    def die_after_the_current_rows(replacement):
+    def die_after_the_current_rows(replacement, check):
         current = {clause: to for clause, to in replacement.moves.items() if "DEFAULT" in clause}
-        switch(replace(replacement, moves=current))
+        switch(replace(replacement, moves=current), check)
         raise SystemExit
 
     with monkeypatch.context() as patch, pytest.raises(SystemExit):
@@ -196,10 +198,76 @@ def test_a_purge_that_dies_between_two_partitions_leaves_no_history_behind(
     for path in superseded:
         local(path).unlink()
     assert not superseded_files(spark, name)
+    assert not database.unused_among(files.files_below(spark, [database.location]))
     assert bag(database["members"]) == Counter([*rows[3:], (12, 4, 2020)])
     assert bag(database["cases"]) == Counter([0, 1, 4])
 
 
+@pytest.fixture
+def noted(spark, new_database):
+    """A database of six cases with a note each, and its cascade."""
+    name = new_database()
+    spark.range(6).write.saveAsTable(f"{name}.cases")
+    notes = spark.range(6).selectExpr("id", "id % 2 AS odd")
+    notes.write.saveAsTable(f"{name}.notes", partitionBy="odd")
+    return name, Cascade("cases", "id", (Child("notes", "id"),))
+
+
+def assert_only_left(spark, name, ids):
+    for table in CatalogDatabase(spark, name).values():
+        assert bag(table, "id") == Counter(ids)
+
+
+def test_a_running_purge_keeps_out_others_and_its_files_are_spared(spark, noted, keys):
+    (name, cascade), refused = noted, []
+
+    def try_another(message):
+        if "is done" in message:
+            with pytest.raises(DatabaseBusy, match=spark.sparkContext.applicationId) as refusal:
+                purge_database(spark, name, cascade, spark.range(1))
+            refused.append(refusal)
+            assert not abandoned_files(spark, name)
+
+    purge_database(spark, name, cascade, keys, report=try_another)
+    assert len(refused) == 2 and purge_database(spark, name, cascade, spark.range(1)).cleaned == 1
+    assert_only_left(spark, name, [1, 4, 5])
+    assert not abandoned_files(spark, name)
+
+
+def test_a_slow_purge_that_was_taken_over_brings_no_row_back(spark, noted, keys):
+    name, cascade = noted
+
+    def overtake(message):
+        if "notes is done" in message:
+            assert main(["resume-catalog", name, "--take-over"]) == 0
+            purge_database(spark, name, cascade, spark.range(1))
+
+    with pytest.raises(PublishConflict, match="taken over"):
+        purge_database(spark, name, cascade, keys, report=overtake)
+    assert_only_left(spark, name, [1, 4, 5])
+    stale = spark.read.parquet(*map(files.literal, abandoned_files(spark, name)))
+    assert bag(stale) == Counter([0, 1, 4, 5]) and not resume_database(spark, name)
+
+
+def test_of_many_claims_one_wins_and_lasts_until_it_is_taken_over(spark, new_database):
+    name = new_database()
+    database = CatalogDatabase(spark, name)
+
+    def claim():
+        try:
+            return Turn(database)
+        except DatabaseBusy:
+            return None
+
+    (winner,) = filter(None, run_all(spark, [claim] * 8))
+    winner.require_held()
+    with pytest.raises(DatabaseBusy):
+        resume_database(spark, name)
+    assert resume_database(spark, name, take_over=True) == resume_database(spark, name) == []
+    with pytest.raises(PublishConflict, match="taken over"):
+        winner.require_held()
+
+
 def test_a_failure_after_the_marks_is_logged_and_finished_as_ordered(
     spark, name, source, keys, monkeypatch
 ):
