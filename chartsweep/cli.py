@@ -39,8 +39,9 @@ from chartsweep.sources import text_files
 from chartsweep.sources.clustering import compact, file_ranges
 from chartsweep.sources.database import open_database
 from chartsweep.sources.inventory import UnusedFiles, rows_on_storage, unused_files
+from chartsweep.sources.merging import merge_small_files
 from chartsweep.sources.schemas import ID_COLUMNS, SCHEMAS
-from chartsweep.sources.store import PublishConflict, TableStore
+from chartsweep.sources.store import PublishConflict, Snapshot, TableStore
 from chartsweep.sources.tables import PlainDatabase
 from chartsweep.streaming import codes as code_streams
 from chartsweep.streaming import purges as purge_streams
@@ -139,10 +140,19 @@ def _compare(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge tables into few files with separate id ranges."""
+    _rearrange(spark, args, compact)
+
+
+def _merge_small_files(spark: SparkSession, args: Namespace) -> None:
+    """Like compact, but rewrite only the files that are small or overlap."""
+    _rearrange(spark, args, merge_small_files)
+
+
+def _rearrange(spark: SparkSession, args: Namespace, job: Callable[..., Snapshot]) -> None:
     store = TableStore(spark, args.store)
     declared = {name: ID_COLUMNS[name] for name in store.snapshot() if name in ID_COLUMNS}
     id_columns = dict(args.table) if args.table else declared
-    ranges = file_ranges(compact(store, id_columns, args.rows), id_columns)
+    ranges = file_ranges(job(store, id_columns, args.rows), id_columns)
     _show(ranges.orderBy("table_name", "file_no"))
 
 
@@ -407,9 +417,10 @@ def _parser() -> ArgumentParser:
         argument(f"--{side}-version", type=int, help="of a store (default: the current one)")
     argument("--key", nargs=2, action="append", default=[], metavar=("TABLE", "COLUMN"))
     argument("--output", help="write the differences as Parquet instead of printing them")
-    argument = command(_compact, store)
-    argument("rows", type=int, help="the target size of a file")
-    argument("--table", nargs=2, action="append", metavar=("NAME", "ID_COLUMN"))
+    for rearranging in (_compact, _merge_small_files):
+        argument = command(rearranging, store)
+        argument("rows", type=int, help="the target size of a file")
+        argument("--table", nargs=2, action="append", metavar=("NAME", "ID_COLUMN"))
     command(_journal, store)("--name", help="an earlier run, as named in <store>/journal")
     command(_progress, store, rules)("--since", type=datetime.fromisoformat, help="a start time")
 
