@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from chartsweep.llm import queries
 from chartsweep.llm.chat import format_log
@@ -50,6 +51,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     for report in REPORTS:
         add(report, run=_report, report=report)
     add(_write_manifest)
+    revise = add(_revise_manifest, reads="a folder whose documents.parquet has the new rows")
+    revise.add_argument("--manifest", required=True, help="the folder of the earlier manifest")
+    revise.add_argument("--withdrawn", help="Parquet with the doc_id of the documents that go")
+    prove = add(_prove_documents, reads="the folder of a manifest")
+    prove.add_argument("--ids", type=int, nargs="+", required=True, help="the documents to prove")
     add(_unverified_documents).add_argument("--manifest", required=True, help="its folder")
     compare = add(_changed_documents, reads="the folder of the later manifest")
     compare.add_argument("--since", required=True, help="the folder of the earlier manifest")
@@ -71,6 +77,22 @@ def _write_manifest(spark: SparkSession, args: Namespace) -> None:
     print(manifest.root)
 
 
+def _revise_manifest(spark: SparkSession, args: Namespace) -> None:
+    """The manifest after a delivery, without reading the older texts; its root is printed."""
+    withdrawn = spark.read.parquet(args.withdrawn) if args.withdrawn else None
+    delivered = scan_table(spark, args.database, "documents")
+    manifest = Manifest.read(spark, args.manifest).revised(delivered, withdrawn)
+    manifest.write(args.output)
+    print(manifest.root)
+
+
+def _prove_documents(spark: SparkSession, args: Namespace) -> None:
+    """The proofs that a few documents belong to a stored manifest."""
+    wanted = spark.range(1).select(F.explode(F.lit(args.ids)).alias("doc_id"))
+    proofs = Manifest.read(spark, args.database).proofs(wanted)
+    proofs.write.parquet(args.output, mode="errorifexists")
+
+
 def _unverified_documents(spark: SparkSession, args: Namespace) -> None:
     """Every document that was changed, lost or added since a manifest was written."""
     documents = scan_table(spark, args.database, "documents")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import keep_matching, union_all
+from chartsweep.operators.joins import keep_matching, key_set, union_all
 from chartsweep.sources.scratch import pin
 
 _NODE = ("tree", "position", "width", "digest")
@@ -62,6 +62,16 @@ class HashTrees:
             parents = [runs.descend(union_all([rooted, *parents]), level)]
         return parents[0]
 
+    def around(self, leaves: DataFrame) -> HashTrees:
+        """Just what the proofs of some of the leaves need: for each, one run per level."""
+
+        def needed(height: int, level: DataFrame) -> DataFrame:
+            run = F.expr(f"position div {self.fanout ** (height + 1)} AS run")
+            numbered = level.withColumn("run", F.expr(f"position div {self.fanout}"))
+            return pin(keep_matching(numbered, key_set(leaves, "tree", run), even=True).drop("run"))
+
+        return HashTrees([needed(*each) for each in enumerate(self.levels)], self.fanout)
+
     def unshared_leaves(self, other: HashTrees) -> DataFrame:
         """The leaves that only these trees (``side`` 1) or the others (-1) have at their position.
 

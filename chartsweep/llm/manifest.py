@@ -14,14 +14,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsweep.llm.hash_trees import HashTrees, fold_proof, no_steps
-from chartsweep.operators.joins import look_up, union_all
+from chartsweep.operators.joins import keep_matching, look_up, union_all
 from chartsweep.operators.ordering import rank_rows
 from chartsweep.session import run_all
 from chartsweep.sources import files
@@ -49,7 +49,11 @@ class Manifest:
         """Read the documents once and build their trees. No text is shuffled."""
         if fanout < 2 or not fields:
             raise ValueError("A manifest needs a field, and at least two children per parent")
-        ranked = pin_result(documents.sparkSession, lambda: _ranked(_leaves(documents, fields)))
+        return cls._over(_leaves(documents, fields), fields, fanout)
+
+    @classmethod
+    def _over(cls, unranked: DataFrame, fields: Sequence[str], fanout: int) -> Manifest:
+        ranked = pin_result(unranked.sparkSession, lambda: _ranked(unranked))
         # A source's tree is known by the rank of its first leaf.
         extent = F.min("rank").alias("tree"), F.count("*").alias("width")
         extents = ranked.groupBy("name").agg(*extent)
@@ -93,12 +97,31 @@ class Manifest:
         summary["levels"] = {name: len(levels) for name, levels in tiers.items()}
         files.write_text(spark, f"{folder}/{_SUMMARY}", json.dumps(summary))
 
-    def proofs(self) -> DataFrame:
+    def revised(self, delivered: DataFrame, withdrawn: DataFrame | None = None) -> Manifest:
+        """The manifest of the corpus after a change, for which only ``delivered`` texts are read.
+
+        Those documents take the place of all earlier rows with their id, in whatever source. The
+        earlier rows of the ``withdrawn`` ids, a table with ``doc_id``, go. A null id is an id like
+        any other, and unknown or repeated withdrawals are harmless.
+        """
+        fresh = pin(_leaves(delivered, self.fields))
+        named = [fresh] if withdrawn is None else [fresh, withdrawn]
+        gone = union_all(each.select(_identity()) for each in named).distinct()
+        listed = self.sources.levels[0].select("*", _identity(), F.col("digest").alias("leaf"))
+        kept = listed.join(gone, "identity", "left_anti").select(*fresh.columns)
+        return self._over(kept.unionByName(fresh), self.fields, self.top.fanout)
+
+    def proofs(self, wanted: DataFrame | None = None) -> DataFrame:
         """Per leaf: ``doc_id``, ``source``, ``leaf``, ``subroot``, ``root`` and ``proof``.
 
-        ``hash_trees.fold_proof`` leads from the leaf to the root.
+        ``hash_trees.fold_proof`` leads from the leaf to the root. Given the ``wanted`` ids, a table
+        with ``doc_id``, only their paths are worked out; a null or unknown one gets no row.
         """
-        return self._proven(self.sources.levels[0])
+        if wanted is None:
+            return self._proven(self.sources.levels[0])
+        ids = pin(wanted.select("doc_id").distinct())
+        near = self.sources.around(pin(keep_matching(self.sources.levels[0], ids)))
+        return keep_matching(replace(self, sources=near).proofs(), ids)
 
     def verify(self, documents: DataFrame) -> DataFrame:
         """Hold a table against the manifest: ``proofs`` with ``folded_root`` and ``verified``.

@@ -10,7 +10,7 @@ from chartsweep.llm.__main__ import main
 from chartsweep.llm.manifest import Manifest
 from tests.llm.corpora import CLASHING, ODD_ROWS
 from tests.llm.merkle import folded, leaf_of, proofs_of
-from tests.support import MANY_PARTITIONS, NO_BROADCAST, bag, configured, frame
+from tests.support import MANY_PARTITIONS, NO_BROADCAST, bag, configured, frame, write_file
 
 # In UTF-8 the emoji sorts after the wide letter, and in UTF-16 before it.
 SOURCES = (None, "", "B", "a", "é", "Ａ", "🙂")
@@ -22,12 +22,16 @@ def corpus(spark, rows):
     return table.selectExpr("*", *(f"'x' AS `{name}`" for name in names))
 
 
-def assert_proves(manifest, rows, fanout):
-    found = Counter(
+def listed(proofs):
+    return Counter(
         (row.doc_id, row.source, row.leaf, row.subroot, row.root, tuple(map(tuple, row.proof)))
-        for row in manifest.proofs().collect()
+        for row in proofs.collect()
     )
-    assert found == Counter((*row[:2], *rest) for row, *rest in proofs_of(rows, fanout))
+
+
+def assert_proves(manifest, rows, fanout):
+    expected = Counter((*row[:2], *rest) for row, *rest in proofs_of(rows, fanout))
+    assert listed(manifest.proofs()) == expected
 
 
 def test_trees_of_every_shape_equal_those_built_row_by_row(spark):
@@ -64,6 +68,35 @@ def test_a_stored_manifest_tells_changed_missing_and_added_documents(spark, tmp_
         manifest.write(f"{tmp_path}/manifest")
 
 
+def test_a_few_proofs_take_one_run_per_level_each(spark, tmp_path):
+    rows = [(number, "large", "en", 1, "x") for number in range(16 * 16 * 2 + 1)]
+    rows += [(-1, None, "en", 1, "lone"), (300, "b", None, None, None), (None, "b", "en", 0, "")]
+    manifest, folders = Manifest.of(corpus(spark, rows)), (f"{tmp_path}/in", f"{tmp_path}/out")
+    manifest.write(folders[0])
+    ids = [-1, 300, 300, 512, 2**40]
+    main(["prove_documents", *folders, "--ids", *map(str, ids)])
+    expected = Counter((*row[:2], *rest) for row, *rest in proofs_of(rows) if row[0] in ids)
+    assert listed(spark.read.parquet(folders[1])) == expected and len(expected) == 4
+    near = manifest.sources.around(manifest.sources.levels[0].where("doc_id = 77"))
+    assert [level.count() for level in near.levels] == [16, 16, 3, 1]
+
+
+def test_a_revised_manifest_is_that_of_the_revised_corpus(spark, tmp_path, capsys):
+    kept = [(number, SOURCES[number % 3], "en", 1, "x") for number in range(20)]
+    replaced = [(30, "a", "en", 1, "x"), (30, "a", "en", 1, "y"), (None, "B", "en", 1, "x")]
+    delivered = [(30, "🙂", None, None, None), (None, "", "en", 0, ""), *[(-5, "B", "", 1, "z")] * 2]
+    earlier = corpus(spark, [*kept, *replaced, (40, "emptied", "en", 1, "x")])
+    Manifest.of(earlier, fanout=3).write(f"{tmp_path}/earlier")
+    corpus(spark, delivered).write.parquet(f"{tmp_path}/new/documents.parquet")
+    write_file(tmp_path / "withdrawn.parquet", "doc_id int", [40, 40, 30, 999])
+    options = f"--manifest={tmp_path}/earlier", f"--withdrawn={tmp_path}/withdrawn.parquet"
+    with configured(spark, NO_BROADCAST):
+        main(["revise_manifest", f"{tmp_path}/new", f"{tmp_path}/later", *options])
+    later = Manifest.read(spark, f"{tmp_path}/later")
+    assert_proves(later, kept + delivered, 3)
+    assert capsys.readouterr().out.strip() == later.root == later.revised(corpus(spark, [])).root
+
+
 def changes_between(before, after):
     gained, lost = Counter(after) - Counter(before), Counter(before) - Counter(after)
     added, removed = (Counter(row[0] for row in rows.elements()) for rows in (gained, lost))
