@@ -9,6 +9,10 @@ so if both sides come straight from a shuffle and the next step does not count o
 partitioning, which is not the case next to an aggregate on the same key. ``detached`` hides from
 Spark that the keys are the same, so that the join and the aggregate each get their own shuffle.
 A caller that knows the table to be ``even``, without a hot key, says so and saves the second one.
+
+Spark judges a stored key set by its compressed files, which can be a thirtieth of the hash table
+that the driver has to build for a broadcast. So a side that may be large is counted, and goes
+through ``shuffled_if_many`` or ``SharedPins.for_joins`` before it is joined.
 """
 
 from __future__ import annotations
@@ -19,9 +23,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartsweep.operators.packed_keys import holds, is_packed
+from chartsweep.session import broadcast_limit
+
 # The smallest and the largest of some whole-number keys, where they are known.
 Span = tuple[int, int] | None
 
+# About what a key takes in the hash table of a join, and how many keys any driver has room for.
+_HASHED_KEY_BYTES = 100
+_FEW_KEYS = 100_000
+
 
 def detached(column: str, name: str | None = None) -> Column:
     """The value of ``column``, as an expression that carries no known partitioning."""
@@ -35,6 +46,21 @@ def key_set(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return values.where(filled).select(*map(detached, values.columns)).distinct()
 
 
+def are_many(keys: DataFrame, size: int) -> bool:
+    """Whether ``size`` rows of ``keys`` are too many to broadcast one by one."""
+    return size > _FEW_KEYS and size * _HASHED_KEY_BYTES > broadcast_limit(keys.sparkSession)
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """``rows``, to be shuffled for their next join however small Spark takes them to be."""
+    return rows.hint("merge")
+
+
+def shuffled_if_many(rows: DataFrame, size: int) -> DataFrame:
+    """Like ``shuffled``, unless their ``size`` in rows is safe to broadcast."""
+    return shuffled(rows) if are_many(rows, size) else rows
+
+
 def keep_matching(rows: DataFrame, keys: DataFrame, *, even: bool = False) -> DataFrame:
     """The rows that match the key set, each as often as in the input."""
     return _join(rows, keys, keys.columns, "left_semi", even=even)
@@ -112,13 +138,18 @@ def _join(
     even: bool = False,
 ) -> DataFrame:
     probes = {column: f"_probe_{place}" for place, column in enumerate(on)}
-    if even:
+    packed = is_packed(other)
+    if even or packed:
         other = other.withColumnsRenamed(probes)
     else:
         other = other.select(
             *(detached(column, probe) for column, probe in probes.items()),
             *(column for column in other.columns if column not in probes),
         )
-    equal = F.expr(" AND ".join(f"`{column}` = {probe}" for column, probe in probes.items()))
+    tests = (
+        holds(probe, column) if packed else f"`{column}` = {probe}"
+        for column, probe in probes.items()
+    )
+    equal = F.expr(" AND ".join(tests))
     joined = rows.join(other, equal if where is None else equal & where, how)
     return joined if how in ("left_semi", "left_anti") else joined.drop(*probes.values())

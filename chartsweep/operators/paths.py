@@ -22,6 +22,7 @@ from chartsweep.operators.joins import (
     union_all,
     within,
 )
+from chartsweep.operators.packed_keys import is_packed
 
 OWNER_POLICIES = ("keep", "any", "orphaned")
 
@@ -89,7 +90,8 @@ def guarded_keys(table: DataFrame, keys: DataFrame, guards: Sequence[Hop]) -> Da
     columns = list(dict.fromkeys([*keys.columns, *(c for guard in guards for c in guard.near)]))
     guard_keys = [guard.keys_of(guard.table) for guard in guards]
     if columns == keys.columns:
-        return reduce(partial(keep_matching, even=True), guard_keys, keys)
+        key_sets = [*guard_keys, keys] if is_packed(keys) else [keys, *guard_keys]
+        return reduce(partial(keep_matching, even=True), key_sets)
     return key_set(reduce(keep_matching, [keys, *guard_keys], table), *columns)
 
 

@@ -117,11 +117,14 @@ class Attempt:
         return files_holding(rows, [keys], [self._state.span])
 
     def _key_rows(self, doomed: list[DataFrame]) -> int:
-        return sum(self._pins.sizes.get(keys, self._size) for keys in doomed)
+        return self._pins.plain_rows(doomed, self._size)
 
     def _keys(self, condition: str = "true") -> DataFrame:
         return self._work.where(condition).select(self._cascade.key)
 
+    def _keys_to_join(self, condition: str = "true") -> DataFrame:
+        return self._pins.for_joins(self._keys(condition), self._size)
+
     def _state_after(self, edits: Sequence[Edit], **changes: int | None) -> PurgeState:
         removed = Counter(self._state.removed)
         for edit in edits:
@@ -148,7 +151,7 @@ class Attempt:
     def _publish_marks(self) -> Snapshot:
         base, cascade = self._before, self._cascade
         with self._working_on(cascade.root):
-            touched = self._files_with(base, cascade.root, self._keys())
+            touched = self._files_with(base, cascade.root, self._keys_to_join())
             marks = stage_marks(self._store, base, cascade, self._work, touched, self._size)
         return self._store.publish(base, [marks])
 
@@ -207,10 +210,9 @@ class Attempt:
         return self._store.stage(name, drain_keys(before[name], self._keys()), before.parts(name))
 
     def _doomed(self, name: str, judged: Tables) -> list[DataFrame]:
-        audit_keys = self._keys("with_audit") if self._state.any_audit else None
-        return self._cascade.doomed(
-            name, judged, self._keys(), audit_keys, span=self._state.span, pin=self._pins.pin
-        )
+        audit_keys = self._keys_to_join("with_audit") if self._state.any_audit else None
+        keys, pin = self._keys_to_join(), self._pins.pin_for_joins
+        return self._cascade.doomed(name, judged, keys, audit_keys, span=self._state.span, pin=pin)
 
     def _search(self, name: str, judged: Snapshot, target: Snapshot) -> _Finding:
         """A key set that is no pin is the work list itself, so all their bounds are known."""
@@ -252,10 +254,11 @@ class Attempt:
         archive = self._cascade.archive
         if archive is None or not self._state.any_archive:
             return []
-        keys, now = self._keys(f"mode = '{ARCHIVE.name}'").toDF(archive.key), self._started
+        keys = self._keys_to_join(f"mode = '{ARCHIVE.name}'").toDF(archive.key)
+        now, key_rows = self._started, self._key_rows([keys])
         with self._working_on(archive.table):
             touched = self._files_with(base, archive.table, keys)
-            return [stage_stamps(self._store, base, archive, keys, now, touched, self._size)]
+            return [stage_stamps(self._store, base, archive, keys, now, touched, key_rows)]
 
     def _stage_progress(self) -> list[Edit]:
         """Progress is a table, since there can be as many batches as keys."""

@@ -26,7 +26,14 @@ from pyspark.sql import functions as F
 
 from chartsweep.functions import messages
 from chartsweep.functions.messages import render_message
-from chartsweep.operators.joins import drop_matching, keep_matching, key_set, span_of, within
+from chartsweep.operators.joins import (
+    drop_matching,
+    keep_matching,
+    key_set,
+    shuffled_if_many,
+    span_of,
+    within,
+)
 from chartsweep.operators.keys import select_key_range
 from chartsweep.plans.cascade import Cascade
 from chartsweep.purge.attempt import Attempt
@@ -74,7 +81,8 @@ class PurgeResult:
         stamped = {}
         if self.cleaned:
             key, pending = self.cascade.key, pending_name(self.cascade)
-            done = drop_matching(self.before[pending], self.after[pending].select(key))
+            left = shuffled_if_many(self.after[pending].select(key), self.found - self.cleaned)
+            done = shuffled_if_many(drop_matching(self.before[pending], left), self.cleaned)
             keys = done.where(F.col("mode") == ARCHIVE.name).select(F.col(key).alias(archive.key))
             stamped[archive.table] = keep_matching(self.after[archive.table], keys)
         names = dict.fromkeys([*self.cascade.tables, archive.table])

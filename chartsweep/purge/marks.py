@@ -13,6 +13,7 @@ from chartsweep.plans.cascade import ArchiveLog, Cascade
 from chartsweep.purge.options import mark_of
 from chartsweep.sources.clustering import Change
 from chartsweep.sources.rewrites import files_holding, stage_rewrite
+from chartsweep.sources.scratch import SharedPins
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
 
@@ -27,11 +28,14 @@ def stage_marks(
     """Stage the root with each key of ``work`` marked as its column ``mode`` says."""
 
     def mark(root: DataFrame, lists: Sequence[DataFrame]) -> DataFrame:
-        return mark_status(root, *lists, cascade.key, cascade.status, mark_of(F.col("mode")))
+        return mark_status(root, *lists, cascade.key, cascade.status, F.col("_mark"))
 
     if touched is None:
         touched = files_holding(base[cascade.root], [work.select(cascade.key)])
-    return stage_rewrite(store, base, cascade.root, [work], mark, touched, key_rows)
+    marks = work.groupBy(cascade.key).agg(F.min(mark_of(F.col("mode"))).alias("_mark"))
+    pins = SharedPins()
+    lists = [pins.for_joins(marks, key_rows, labels=1)]
+    return stage_rewrite(store, base, cascade.root, lists, mark, touched, pins.plain_rows(lists))
 
 
 def stage_stamps(

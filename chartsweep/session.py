@@ -48,6 +48,11 @@ def size_setting(spark: SparkSession, name: str) -> int:
     return int(value.rstrip("kmgtp")) * 1024 ** ("kmgtp".find(value[-1]) + 1)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that one side of a join may have to be broadcast; negative if none may be."""
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
 def one_file_per_task(spark: SparkSession) -> SparkSession:
     """A twin of the session whose scans never pack several files into one task.
 

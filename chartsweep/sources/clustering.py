@@ -10,9 +10,11 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import union_all
-from chartsweep.session import run_all, size_setting
+from chartsweep.operators.joins import are_many, shuffled, union_all
+from chartsweep.operators.packed_keys import is_packed
+from chartsweep.session import broadcast_limit, run_all
 from chartsweep.sources.id_ranges import with_range_folder
+from chartsweep.sources.scratch import SharedPins
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
 # Drops or alters the rows that match some key sets, and passes on all their columns.
@@ -44,15 +46,21 @@ def file_for_file(
 
     ``scan`` comes from the session ``one_file_per_task``. Written out, each new file then spans no
     more ids than the one it replaces, so ranges that were apart stay apart, from untouched files
-    too. Key sets that fit the session's broadcast limit go to the rows. Larger ones are joined as
-    Spark sees fit, and the rows then return to their places: the files are the same. ``key_rows``
-    saves counting the keys, and ``folders`` are the columns that the write is partitioned by.
+    too. Key sets that fit the session's broadcast limit go to the rows. Larger ones meet them in a
+    shuffle, and the rows then return to their places: the files are the same. A caller whose key
+    sets come from ``SharedPins.for_joins`` passes their ``plain_rows`` as ``key_rows``. ``folders``
+    are the columns that the write is partitioned by.
     """
-    limit = size_setting(scan.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    small = _key_bytes(key_sets, key_rows) <= limit
+    if key_rows is None:
+        pins = SharedPins()
+        key_sets = list(map(pins.for_joins, key_sets))
+        key_rows = pins.plain_rows(key_sets)
+    plain, limit = [k for k in key_sets if not is_packed(k)], broadcast_limit(scan.sparkSession)
+    small = not plain or not are_many(scan, key_rows) and _key_bytes(plain, key_rows) <= limit
+    hinted = [F.broadcast(k) if small or is_packed(k) else shuffled(k) for k in key_sets]
     # The bits of this number from the 33rd up are the number of the task.
     numbered = scan.withColumn(_PLACE, F.monotonically_increasing_id())
-    rows = change(numbered, list(map(F.broadcast, key_sets)) if small else key_sets)
+    rows = change(numbered, hinted)
     if not small:
         tasks = max(1, scan.rdd.getNumPartitions())
         rows = rows.repartitionById(tasks, F.shiftright(_PLACE, 33).cast("int"))
@@ -108,14 +116,14 @@ def file_ranges(snapshot: Snapshot, id_columns: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _key_bytes(key_sets: Sequence[DataFrame], key_rows: int | None) -> int:
+def _key_bytes(key_sets: Sequence[DataFrame], key_rows: int) -> int:
     """The size of some key sets: a fixed amount per value, and the length of any text."""
     columns = max(len(keys.columns) for keys in key_sets)
     lengths = [
         [f"octet_length(`{name}`)" for name, kind in keys.dtypes if re.match("string|binary", kind)]
         for keys in key_sets
     ]
-    if key_rows is not None and not any(lengths):
+    if not any(lengths):
         return _KEY_BYTES * columns * key_rows
     widths = (" + ".join([str(_KEY_BYTES * columns), *each]) for each in lengths)
     sizes = union_all(keys.selectExpr(f"{width} AS size") for keys, width in zip(key_sets, widths))

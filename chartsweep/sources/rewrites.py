@@ -21,6 +21,7 @@ from chartsweep.sources import files
 from chartsweep.sources.clustering import Change, file_for_file
 from chartsweep.sources.id_ranges import with_range_folder
 from chartsweep.sources.parts import read_parts
+from chartsweep.sources.scratch import SharedPins
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
 # The types whose values come back unchanged from the bytes of their text.
@@ -32,7 +33,8 @@ def files_holding(
 ) -> dict[str, int]:
     """The files of ``scan`` with rows that match a key set, and how many such rows each has.
 
-    ``spans`` gives the bounds of each key set's first column, where they are known already.
+    ``spans`` gives the bounds of each key set's first column, where they are known already. A
+    caller that passes them has measured its key sets, and takes them from ``SharedPins.for_joins``.
     """
     counted = count_matches(scan, F.col("_metadata.file_path"), key_sets, spans)
     return {files.from_uri(path): rows for path, rows in counted.items()}
@@ -42,11 +44,11 @@ def count_matches(
     scan: DataFrame, location: Column, key_sets: Sequence[DataFrame], spans: Sequence[Span] = ()
 ) -> dict[str, int]:
     """Like ``files_holding``, for any ``location`` of rows, such as a file or a partition."""
-    matches = []
+    matches, ready = [], key_sets if spans else list(map(SharedPins().for_joins, key_sets))
     for place, (keys, span) in enumerate(zip_longest(key_sets, spans)):
         near = within(scan, keys.columns[0], span) if span else _within_bounds(scan, keys)
         located = near.withColumn("_location", location)
-        found = drop_matching_any(keep_matching(located, keys), key_sets[:place])
+        found = drop_matching_any(keep_matching(located, ready[place]), ready[:place])
         matches.append(found.select("_location"))
     return dict(sorted(union_all(matches).groupBy("_location").count().collect()))
 
@@ -62,8 +64,8 @@ def stage_rewrite(
 ) -> Edit:
     """Stage ``change``, which must leave alone every row that matches none of ``key_sets``.
 
-    A caller that has run ``files_holding`` itself passes the result as ``touched``, and one that
-    knows how many rows the key sets have at most passes that as ``key_rows``.
+    A caller that has run ``files_holding`` itself passes the result as ``touched``, and
+    ``key_rows`` is as for ``file_for_file``.
     """
     store.require_writable(table)
     if touched is None:

@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 An intermediate that is used twice, or whose lineage must be cut, is written as Parquet. That
-survives the loss of any executor, and it tells Spark the true size, so that a small result is
+survives the loss of any executor, and it tells Spark the stored size, so that a small result is
 broadcast without first shuffling the table it is joined to.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -18,7 +18,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import Span, span_of
+from chartsweep.operators.joins import Span, are_many, shuffled, span_of
+from chartsweep.operators.packed_keys import BLOCK_BYTES, can_pack, is_packed, pack
+from chartsweep.session import broadcast_limit
 from chartsweep.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -129,7 +131,8 @@ class SharedPins:
         with self._locks.setdefault(digest, Lock()):
             known = next((each for each in self._pins[digest] if each[0].sameSemantics(rows)), None)
             if known is None:
-                ends = {"smallest": F.min(first), "largest": F.max(first)}
+                value = F.lit(None).cast("bigint") if is_packed(rows) else first
+                ends = {"smallest": F.min(value), "largest": F.max(value)}
                 pinned, measured = pin_and_measure(rows, size=F.count("*"), **ends)
                 known = rows, pinned, span_of(*map(measured.get, ends)), measured["size"]
                 self._pins[digest].append(known)
@@ -137,3 +140,35 @@ class SharedPins:
         renamed = pinned.toDF(*rows.columns)
         self.spans[renamed], self.sizes[renamed] = span, size
         return renamed
+
+    def for_joins(self, keys: DataFrame, most: int | None = None, labels: int = 0) -> DataFrame:
+        """A key set in a form that the driver has room for, to be used as a join's right side.
+
+        Few keys stay as they are. Many whole numbers are packed and broadcast if their blocks fit
+        the session's limit, and any others are shuffled. Keys that are no pin are counted, unless
+        they are known to be ``most`` at most. The last ``labels`` columns are no part of the key
+        and have few values.
+        """
+        if is_packed(keys):
+            return keys
+        size, ready = self.sizes.get(keys, most), keys
+        if size is None:
+            size = keys.count()
+        if are_many(keys, size):
+            ready, limit = shuffled(keys), broadcast_limit(keys.sparkSession)
+            if limit > 0 and len(keys.columns) == 1 + labels and can_pack(keys):
+                blocks = self.pin(pack(keys))
+                if self.sizes[blocks] * BLOCK_BYTES <= limit:
+                    ready = F.broadcast(blocks)
+        self.sizes[ready] = size
+        if keys in self.spans:
+            self.spans[ready] = self.spans[keys]
+        return ready
+
+    def pin_for_joins(self, keys: DataFrame) -> DataFrame:
+        """Compute a key set once, and return it as ``for_joins`` does."""
+        return self.for_joins(self.pin(keys))
+
+    def plain_rows(self, key_sets: Iterable[DataFrame], most: int = 0) -> int:
+        """The rows of those key sets that are not packed; ``most`` for one of unknown size."""
+        return sum(self.sizes.get(keys, most) for keys in key_sets if not is_packed(keys))
