@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartsweep.functions import messages
 from chartsweep.functions.messages import render_message
-from chartsweep.operators.joins import drop_matching_any, keep_matching, key_set
+from chartsweep.operators.joins import drop_matching_any, keep_matching, key_set, shuffled
 from chartsweep.operators.keys import next_batch
 from chartsweep.operators.updates import conform, mark_status
 from chartsweep.plans.cascade import Cascade, InvalidCascade
@@ -75,7 +75,7 @@ def purge_database(
     database = CatalogDatabase(spark, name)
     record = PurgeRecord.new(database, cascade, options, now or datetime.now(), mark)
     attempt = _Attempt(database, record, report)
-    listed = key_set(keys.toDF(cascade.key), cascade.key)
+    listed = shuffled(key_set(keys.toDF(cascade.key), cascade.key))
     with Turn(database) as turn:
         _finish_pending(database, turn, report)
         spark.catalog.refreshTable(database.full_name(cascade.root))
@@ -163,9 +163,9 @@ class _Attempt:
         def marking(root: DataFrame, key_sets: Sequence[DataFrame]) -> DataFrame:
             return mark_status(root, *key_sets, cascade.key, cascade.status, self._mode.mark)
 
-        span, total = self._pins.spans[work], self._pins.sizes[work]
+        span, key_sets = self._pins.spans[work], [self._pins.for_joins(work)]
         stage = partial(stage_replacement, self._database, cascade.root, turn.new_folder)
-        marked = stage([work], marking, [span], total)
+        marked = stage(key_sets, marking, [span], self._pins.plain_rows(key_sets))
         if marked is None:
             return []
         self._commit(work, [marked], turn)
@@ -189,19 +189,19 @@ class _Attempt:
 
     def _stage(self, table: str, work: DataFrame, turn: Turn) -> Replacement | None:
         database, cascade, record, pins = self._database, self._cascade, self._record, self._pins
-        span, total = pins.spans[work], pins.sizes[work]
+        span, total, listed = pins.spans[work], pins.sizes[work], pins.for_joins(work)
         stage = partial(stage_replacement, database, table, turn.new_folder)
         if table == self._log:
-            keys, stamp = work.toDF(cascade.archive.key), stamping(cascade.archive, record.now)
-            return stage([keys], stamp, [span], total)
-        audited = work if record.options.delete_audit == 1 else None
-        found = cascade.doomed(table, database, work, audited, span=span, pin=pins.pin)
-        key_sets = [*found, *map(pins.pin, record.verdicts(table))]
+            keys, stamp = listed.toDF(cascade.archive.key), stamping(cascade.archive, record.now)
+            return stage([keys], stamp, [span], pins.plain_rows([keys], total))
+        audited = listed if record.options.delete_audit == 1 else None
+        found = cascade.doomed(table, database, listed, audited, span=span, pin=pins.pin)
+        key_sets = [pins.for_joins(each) if each in pins.sizes else each for each in found]
+        key_sets += map(pins.pin_for_joins, record.verdicts(table))
         if not key_sets:
             return None
         spans = [pins.spans.get(each, span) for each in key_sets]
-        key_rows = sum(pins.sizes.get(each, total) for each in key_sets)
-        staged = stage(key_sets, drop_matching_any, spans, key_rows)
+        staged = stage(key_sets, drop_matching_any, spans, pins.plain_rows(key_sets, total))
         # Partitions switch one by one, so a current row can go before the history that it dooms.
         gradual = staged and len(staged.moves) > 1
         if gradual and table in cascade.evidence - cascade.relenting_tables:

@@ -88,3 +88,17 @@ def test_a_long_range_is_purged_by_a_small_driver(small_driver, database, tmp_pa
     store = TableStore.over(small_driver, f"{tmp_path}/store", database, list(ROW_OF))
     summary = Purge(store, DOCUMENTS.restricted_to(ROW_OF)).purge_range(1, 150_000).summary()
     assert bag(summary, "rows_deleted") == {150_000: 5, 0: 1}
+
+
+def test_catalog_tables_are_marked_and_purged_by_a_small_driver(small_driver, database):
+    spark, names = small_driver, ("doc_master", "doc_cpt", "doc_code_map")
+    tables, cascade = PlainDatabase(spark, database), DOCUMENTS.restricted_to(names)
+    spark.sql("CREATE DATABASE many_keys")
+    try:
+        for name in names:
+            tables[name].write.saveAsTable(f"many_keys.{name}")
+        result = purge_database(spark, "many_keys", cascade, expired_ids(tables), mark=True)
+        assert result.changed == dict.fromkeys(names, EXPIRED)
+        assert {spark.table(f"many_keys.{name}").count() for name in names} == {SIZE - EXPIRED}
+    finally:
+        spark.sql("DROP DATABASE many_keys CASCADE")
