@@ -1,7 +1,8 @@
 """Following relationships outwards from the purged keys.
 
 Whatever its shape, a dependency comes down to a key set over some columns of the dependent
-table. Working that set out touches id columns only, so the wide rows meet a single join.
+table. Working that set out touches id columns only, so the wide rows meet a single join. The
+ids of guards and of a pair's parents are never counted, so they are shuffled and not broadcast.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from chartsweep.operators.joins import (
     keep_matching,
     key_set,
     look_up,
+    shuffled,
     union_all,
     within,
 )
@@ -81,18 +83,21 @@ def keys_via_pair(link: DataFrame, left: Hop, right: Hop, keys: DataFrame) -> Da
     It starts from the links, since joining the parents to each other is quadratic per key.
     """
     columns = list(dict.fromkeys([*left.near, *right.near]))
-    owned = look_up(link.select(*columns), purged_parents(left, keys), *left.near, how="inner")
-    return key_set(keep_matching(owned, purged_parents(right, keys)), *columns)
+    first, second = (shuffled(purged_parents(hop, keys)) for hop in (left, right))
+    owned = look_up(link.select(*columns), first, *left.near, how="inner")
+    return key_set(keep_matching(owned, second), *columns)
 
 
 def guarded_keys(table: DataFrame, keys: DataFrame, guards: Sequence[Hop]) -> DataFrame:
     """The values of the key and guard columns for which every guard has a row."""
     columns = list(dict.fromkeys([*keys.columns, *(c for guard in guards for c in guard.near)]))
     guard_keys = [guard.keys_of(guard.table) for guard in guards]
+    key_sets = [keys, *map(shuffled, guard_keys)]
     if columns == keys.columns:
-        key_sets = [*guard_keys, keys] if is_packed(keys) else [keys, *guard_keys]
+        if guard_keys and is_packed(keys):
+            key_sets[:2] = guard_keys[0], keys
         return reduce(partial(keep_matching, even=True), key_sets)
-    return key_set(reduce(keep_matching, [keys, *guard_keys], table), *columns)
+    return key_set(reduce(keep_matching, key_sets, table), *columns)
 
 
 def owner_keys(path: Sequence[Hop], keys: DataFrame, policy: str) -> DataFrame | None:

@@ -102,3 +102,7 @@ def test_catalog_tables_are_marked_and_purged_by_a_small_driver(small_driver, da
         assert {spark.table(f"many_keys.{name}").count() for name in names} == {SIZE - EXPIRED}
     finally:
         spark.sql("DROP DATABASE many_keys CASCADE")
+
+
+def test_guards_and_pairs_are_judged_by_a_small_driver(small_driver, database):
+    assert_right(small_driver, database, "purge_declared_rules")
