@@ -106,3 +106,11 @@ def test_catalog_tables_are_marked_and_purged_by_a_small_driver(small_driver, da
 
 def test_guards_and_pairs_are_judged_by_a_small_driver(small_driver, database):
     assert_right(small_driver, database, "purge_declared_rules")
+
+
+def test_guards_on_the_key_itself_are_judged_by_a_small_driver(small_driver, database, tmp_path):
+    guards = Link("doc_cpt", "doc_id"), Link("doc_gsp", "doc_id")
+    cascade = Cascade("doc_master", "doc_id", (Guarded("doc_icd", "doc_id", guards),))
+    store = TableStore.over(small_driver, f"{tmp_path}/store", database, list(ROW_OF))
+    summary = Purge(store, cascade).run(expired_ids(store.snapshot())).summary()
+    assert bag(summary, "rows_deleted") == {EXPIRED: 2}
