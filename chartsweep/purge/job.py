@@ -49,7 +49,7 @@ from chartsweep.purge.state import (
     saved_name,
 )
 from chartsweep.purge.summary import change_summary
-from chartsweep.sources.scratch import scratch_scope
+from chartsweep.sources.scratch import SharedPins, scratch_scope
 from chartsweep.sources.store import Edit, Premise, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
@@ -201,8 +201,10 @@ class Purge:
         root, key = self.cascade.root, self.cascade.key
         keys = listing.written.select(key)
         near = within(Reach(keys, state.span).rows(base, root, key), key, state.span)
-        saved = {root: keep_matching(near, keys), listing.table: listing.written}
-        return [self.store.stage(saved_name(name), rows) for name, rows in saved.items()]
+        with scratch_scope(self.store.spark):
+            listed = keep_matching(near, SharedPins().for_joins(keys, state.total))
+            saved = {root: listed, listing.table: listing.written}
+            return [self.store.stage(saved_name(name), rows) for name, rows in saved.items()]
 
     def _stage_work_list(
         self, base: Snapshot, work: DataFrame, options: PurgeOptions

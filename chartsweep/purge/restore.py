@@ -7,23 +7,15 @@ from functools import partial, reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import (
-    Span,
-    drop_matching,
-    keep_matching,
-    keep_matching_any,
-    key_set,
-    span_of,
-)
+from chartsweep.operators.joins import drop_matching, keep_matching, keep_matching_any, key_set
 from chartsweep.plans.cascade import Cascade
 from chartsweep.purge.state import pending_name, require_finished, saved_name
 from chartsweep.session import run_all
 from chartsweep.sources.clustering import in_ranges
 from chartsweep.sources.rewrites import files_holding, stage_delete
 from chartsweep.sources.schemas import ID_COLUMNS
-from chartsweep.sources.scratch import pin, pin_and_measure, scratch_scope
+from chartsweep.sources.scratch import SharedPins, scratch_scope
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
 
@@ -46,17 +38,23 @@ def restore(store: TableStore, cascade: Cascade, keys: DataFrame) -> Snapshot:
 def _stage_restore(
     store: TableStore, base: Snapshot, cascade: Cascade, keys: DataFrame
 ) -> list[Edit]:
-    key, saved_list = cascade.key, saved_name(pending_name(cascade))
-    wanted, wanted_span = _pin_with_span(key_set(keep_matching(base[saved_list], keys), key), key)
-    staying, staying_span = _pin_with_span(drop_matching(base[saved_list], wanted), key)
-    purged, audited = staying.select(key), staying.where("with_audit").select(key)
+    key, saved_list, pins = cascade.key, saved_name(pending_name(cascade)), SharedPins()
+    pin = pins.pin_for_joins
+    wanted = pin(key_set(keep_matching(base[saved_list], pin(keys)), key))
+    staying = pins.pin(drop_matching(base[saved_list], wanted))
+    wanted_span, staying_span = pins.spans[wanted], pins.spans[staying]
+    purged, audited = (
+        pins.for_joins(rows.select(key), pins.sizes[staying])
+        for rows in (staying, staying.where("with_audit"))
+    )
     names = [name for name in cascade.tables if saved_name(name) in base]
     whole = ChainMap({name: base[name].unionByName(base[saved_name(name)]) for name in names}, base)
 
     def move_back(name: str) -> list[Edit]:
         saved = saved_name(name)
         reached = cascade.widest().doomed(name, whole, wanted, wanted, span=wanted_span, pin=pin)
-        touched = reached and files_holding(base[saved], reached)
+        spans = [pins.spans.get(each, wanted_span) for each in reached]
+        touched = reached and files_holding(base[saved], reached, spans)
         if not touched:
             return []
         held = cascade.doomed(name, whole, purged, audited, span=staying_span, pin=pin)
@@ -69,11 +67,9 @@ def _stage_restore(
             store.stage(saved, in_order(unasked.union(keep_matching_any(asked, held))), touched),
         ]
 
-    shorten = partial(stage_delete, store, base, saved_list, [wanted])
+    def shorten() -> Edit:
+        touched = files_holding(base[saved_list], [wanted], [wanted_span])
+        return stage_delete(store, base, saved_list, [wanted], touched, pins.plain_rows([wanted]))
+
     shortened, *moved = run_all(store.spark, [shorten, *(partial(move_back, n) for n in names)])
     return [shortened, *chain.from_iterable(moved)]
-
-
-def _pin_with_span(rows: DataFrame, key: str) -> tuple[DataFrame, Span]:
-    pinned, ends = pin_and_measure(rows, smallest=F.min(key), largest=F.max(key))
-    return pinned, span_of(**ends)

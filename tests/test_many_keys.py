@@ -114,3 +114,7 @@ def test_guards_on_the_key_itself_are_judged_by_a_small_driver(small_driver, dat
     store = TableStore.over(small_driver, f"{tmp_path}/store", database, list(ROW_OF))
     summary = Purge(store, cascade).run(expired_ids(store.snapshot())).summary()
     assert bag(summary, "rows_deleted") == {EXPIRED: 2}
+
+
+def test_many_documents_are_saved_and_restored_by_a_small_driver(small_driver, database):
+    assert_right(small_driver, database, "purge_restore")
