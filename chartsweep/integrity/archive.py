@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartsweep.functions.times import elapsed_seconds, run_time
-from chartsweep.operators.joins import flag_matching, look_up, union_all
+from chartsweep.operators.joins import (
+    flag_matching,
+    keep_matching,
+    look_up,
+    shuffled_if_many,
+    union_all,
+)
+from chartsweep.session import run_all
+from chartsweep.sources.scratch import SharedPins, pin, pin_result
 from chartsweep.sources.store import TableStore
 from chartsweep.sources.tables import Tables, only
 
@@ -71,30 +80,43 @@ def repair_stamps(store: TableStore, now: datetime | None = None) -> DataFrame:
 
 
 def remains(tables: Tables) -> DataFrame:
-    """Per document recorded as deleted and table, the ``rows_left`` that should not be there."""
-    deleted = (
+    """Per document recorded as deleted and table, the ``rows_left`` that should not be there.
+
+    Each table is narrowed to those documents and counted in a job of its own, so that no task holds
+    the ids of several tables. Only the counts meet the dates.
+    """
+    return pin_result(tables["archive_log"].sparkSession, lambda: _remains(tables))
+
+
+def _remains(tables: Tables) -> DataFrame:
+    pins = SharedPins()
+    deleted = pins.pin(
         tables["archive_log"]
         .dropna(subset=["doc_id", "deleted_date"])
         .groupBy("doc_id")
         .agg(F.max("deleted_date").alias("deleted_date"))
     )
+    documents = pins.for_joins(deleted.select("doc_id"), pins.sizes[deleted])
+
+    def total(name: str, rows: DataFrame) -> DataFrame:
+        counted = rows.groupBy("doc_id").agg(F.sum("count").alias("rows_left"))
+        return pin(counted.select("doc_id", F.lit(name).alias("table_name"), "rows_left"))
 
-    def of_deleted(rows: DataFrame) -> DataFrame:
-        return look_up(rows, deleted, "doc_id", how="inner")
+    def rows_left(name: str, rows: DataFrame) -> DataFrame:
+        return total(name, keep_matching(rows, documents).withColumn("count", F.lit(1)))
+
+    def links_left() -> DataFrame:
+        parents = pins.pin(keep_matching(tables["doc_cpt"], documents)[["cpt_code_id", "doc_id"]])
+        size = pins.sizes[parents]
+        ids = pins.for_joins(parents.select("cpt_code_id"), size)
+        links = keep_matching(tables["doc_code_map"], ids).groupBy("cpt_code_id").count()
+        return total("doc_code_map", links.join(shuffled_if_many(parents, size), "cpt_code_id"))
 
     named = "explode(array(doc_id, nullif(gsp_group_id, doc_id))) AS doc_id"
     owned = {
         **only(tables, ("doc_master", "doc_icd", "doc_cpt", "audit_result")),
         "doc_gsp": tables["doc_gsp"].selectExpr(named),
     }
-    left = {name: of_deleted(rows).withColumn("count", F.lit(1)) for name, rows in owned.items()}
-    links = tables["doc_code_map"].groupBy("cpt_code_id").count()
-    left["doc_code_map"] = links.join(of_deleted(tables["doc_cpt"]), "cpt_code_id")
-    return (
-        union_all(
-            rows.select("doc_id", F.lit(name).alias("table_name"), "count", "deleted_date")
-            for name, rows in left.items()
-        )
-        .groupBy("doc_id", "table_name")
-        .agg(F.sum("count").alias("rows_left"), F.max("deleted_date").alias("deleted_date"))
-    )
+    counts = [links_left, *(partial(rows_left, *each) for each in owned.items())]
+    left = union_all(run_all(deleted.sparkSession, counts))
+    return look_up(left, shuffled_if_many(deleted, pins.sizes[deleted]), "doc_id")

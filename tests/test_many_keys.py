@@ -118,3 +118,8 @@ def test_guards_on_the_key_itself_are_judged_by_a_small_driver(small_driver, dat
 
 def test_many_documents_are_saved_and_restored_by_a_small_driver(small_driver, database):
     assert_right(small_driver, database, "purge_restore")
+
+
+def test_remains_are_counted_table_by_table_and_joined_once(small_driver, database):
+    rows = assert_right(small_driver, database, "purge_verify")
+    assert "Union" not in plan_of(rows)
