@@ -31,6 +31,7 @@ from chartsweep.queries.common import (
 )
 from chartsweep.sources.database import open_database
 from chartsweep.sources.inventory import unused_files
+from chartsweep.sources.scratch import SharedPins
 from chartsweep.sources.store import TableStore, WriteRefused
 
 log = logging.getLogger(__name__)
@@ -108,11 +109,11 @@ def write_table_versions(spark: SparkSession, location: str) -> DataFrame:
     tables = open_database(spark, location)
     cascade = DOCUMENTS.restricted_to(("doc_master", "doc_icd", "doc_cpt"))
     store = working_store(spark, tables, *cascade.tables)
-    current = store.snapshot()
+    current, pins = store.snapshot(), SharedPins()
     for cutoff in VERSION_CUTOFFS:
-        keys = discharged_before(current["doc_master"], cutoff)
+        keys = pins.for_joins(discharged_before(current["doc_master"], cutoff))
         current = store.replace(current, cascade.survivors(current, keys))
-    emptied = cascade.survivors(current, current["doc_master"].select("doc_id"))
+    emptied = cascade.survivors(current, pins.for_joins(current["doc_master"].select("doc_id")))
     with suppress(WriteRefused):
         TableStore(spark, store.root, protected=cascade.tables[1:]).replace(current, emptied)
     unused = unused_files(store)

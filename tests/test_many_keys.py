@@ -123,3 +123,16 @@ def test_many_documents_are_saved_and_restored_by_a_small_driver(small_driver, d
 def test_remains_are_counted_table_by_table_and_joined_once(small_driver, database):
     rows = assert_right(small_driver, database, "purge_verify")
     assert "Union" not in plan_of(rows)
+
+
+def test_versions_are_written_without_shuffling_their_rows(spark, database, monkeypatch):
+    stage, shuffles = TableStore.stage, []
+
+    def noting_shuffles(store, table, rows, *arguments):
+        shuffles.extend(shuffled_columns(rows))
+        return stage(store, table, rows, *arguments)
+
+    monkeypatch.setattr(TableStore, "stage", noting_shuffles)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert_right(spark, database, "write_table_versions")
+    assert shuffles == []
