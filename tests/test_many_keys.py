@@ -136,3 +136,7 @@ def test_versions_are_written_without_shuffling_their_rows(spark, database, monk
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         assert_right(spark, database, "write_table_versions")
     assert shuffles == []
+
+
+def test_a_failed_run_and_its_retry_are_journalled_by_a_small_driver(small_driver, database):
+    assert_right(small_driver, database, "purge_run_journal")
