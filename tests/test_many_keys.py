@@ -140,3 +140,7 @@ def test_versions_are_written_without_shuffling_their_rows(spark, database, monk
 
 def test_a_failed_run_and_its_retry_are_journalled_by_a_small_driver(small_driver, database):
     assert_right(small_driver, database, "purge_run_journal")
+
+
+def test_a_large_purge_is_made_final_by_a_small_driver(small_driver, database):
+    assert_right(small_driver, database, "retire_purged_files")
