@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from chartsweep.operators.joins import drop_matching, within
+from chartsweep.operators.joins import drop_matching, shuffled, within
 from chartsweep.purge.state import PurgeState, pending_name, require_finished
 from chartsweep.session import run_all
-from chartsweep.sources.rewrites import stage_delete
-from chartsweep.sources.scratch import SharedPins, pin, scratch_scope
+from chartsweep.sources.rewrites import files_holding, stage_delete
+from chartsweep.sources.scratch import SharedPins, scratch_scope
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 from chartsweep.sources.tables import Tables
 
@@ -27,15 +27,22 @@ def sweep_late_rows(store: TableStore) -> Snapshot:
             return current
         state, pins = PurgeState.of(versions[0]), SharedPins()
         cascade, key = state.cascade, state.cascade.key
-        present = within(current[cascade.root], key, state.span).select(key)
-        work = pin(drop_matching(versions[0][pending_name(cascade)], present, even=True))
-        audited = work.where("with_audit").select(key) if state.any_audit else None
+        span, pin = state.span, pins.pin_for_joins
+        present = shuffled(within(current[cascade.root], key, span).select(key))
+        work = pins.pin(drop_matching(versions[0][pending_name(cascade)], present, even=True))
+        size = pins.sizes[work]
+        keys = pins.for_joins(work[[key]], size)
+        audited = pins.for_joins(work.where("with_audit")[[key]], size) if state.any_audit else None
         ever = _rows_ever_held(versions, {*cascade.tables, *cascade.evidence})
 
         def stage(name: str) -> Edit:
-            doomed = cascade.doomed(name, ever, work[[key]], audited, span=state.span, pin=pins.pin)
-            unchanged = Edit(name, current.schema(name))
-            return stage_delete(store, current, name, doomed) if doomed else unchanged
+            doomed = cascade.doomed(name, ever, keys, audited, span=span, pin=pin)
+            if not doomed:
+                return Edit(name, current.schema(name))
+            spans = [pins.spans.get(each, span) for each in doomed]
+            touched = files_holding(current[name], doomed, spans)
+            key_rows = pins.plain_rows(doomed, size)
+            return stage_delete(store, current, name, doomed, touched, key_rows)
 
         names = (name for name in cascade.tables[:-1] if name not in cascade.relenting_tables)
         edits = run_all(store.spark, [partial(stage, name) for name in names])

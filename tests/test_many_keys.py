@@ -144,3 +144,12 @@ def test_a_failed_run_and_its_retry_are_journalled_by_a_small_driver(small_drive
 
 def test_a_large_purge_is_made_final_by_a_small_driver(small_driver, database):
     assert_right(small_driver, database, "retire_purged_files")
+
+
+def test_late_rows_of_a_large_purge_are_swept_by_a_small_driver(small_driver, database, tmp_path):
+    names = ["doc_master", "doc_cpt", "doc_code_map"]
+    store = TableStore.over(small_driver, f"{tmp_path}/store", database, names)
+    Purge(store, DOCUMENTS.restricted_to(names)).run(small_driver.range(0, SIZE, 2).toDF("doc_id"))
+    store.append("doc_code_map", frame(small_driver, "doc_code_map", [(2, -1), (3, -1)]))
+    links = sweep_late_rows(store)["doc_code_map"]
+    assert bag(links.where("icd_code_id < 0"), "cpt_code_id") == {3: 1}
