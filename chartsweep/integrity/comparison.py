@@ -1,9 +1,10 @@
 """Comparing two states of a database row by row, to prove what a job has changed and what not.
 
 Rows of the earlier state count -1 and those of the later +1, and equal rows cancel in one
-aggregation. That needs no join, so null and hot keys cost nothing extra, and long values are
-shuffled as their SHA-256. Between versions of a store, the files that both use cancel unread; only
-their key column is scanned, to count the unchanged rows of the keys that differ.
+aggregation, which has more tasks the more rows there are. Rows are dealt out by all their values,
+so null and hot keys cost nothing extra, and long values are shuffled as their SHA-256. Between
+versions of a store, the files that both use cancel unread. Then the key columns alone are scanned,
+to count the rows of just the keys that differ.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +21,14 @@ from pyspark.sql import types as T
 from chartsweep.operators.joins import keep_matching, span_of, union_all, within
 from chartsweep.session import run_all
 from chartsweep.sources.catalog import quoted
-from chartsweep.sources.scratch import pin_and_measure
+from chartsweep.sources.scratch import SharedPins, pin_and_measure
 from chartsweep.sources.store import Snapshot
 from chartsweep.sources.tables import PlainDatabase, Tables
 
 _REPORT = "table_name string, row_key bigint, change_kind string, rows_before long, rows_after long"
 _SIDES = ("rows_before", "rows_after")
 _DIGEST_BYTES = 32
+_ROWS_PER_TASK = 500_000
 
 # JSON would by default cut times to milliseconds and leave out a field that is null.
 _EXACT_JSON = {
@@ -112,36 +115,31 @@ class _TablePair:
                 yield Mismatch(self._name, column, old, new)
 
     def differences(self, key_type: str) -> DataFrame:
-        *sides, unchanged = self._rows()
+        sides = self._own_rows()
         key = F.col(quoted(self._key)).cast(key_type).alias("row_key")
         others = (column for column in self._columns if column != self._key)
         values = [self._comparable(each).alias(f"value_{n}") for n, each in enumerate(others)]
-        counted = union_all(
-            rows.select(key, *values, F.lit(1).alias(side)) for side, rows in zip(_SIDES, sides)
+        signed = union_all(
+            rows.select(key, *values, F.lit(sign).alias("sign"))
+            for sign, rows in zip((-1, 1), sides)
         )
-        sums = [F.zeroifnull(F.sum(side)).alias(side) for side in _SIDES]
-        groups = (
-            counted.groupBy(*counted.columns[: len(values) + 1])
-            .agg(*sums)
-            .groupBy("row_key")
-            .agg(F.expr("bool_or(rows_before != rows_after) AS differs"), *sums)
-            .where("differs")
+        keys = union_all(
+            rows.select(key, F.lit(1).alias(side)) for side, rows in zip(_SIDES, self._scans)
         )
-        if unchanged is not None:
-            groups = _with_unchanged(groups, unchanged.select(key)).groupBy("row_key").agg(*sums)
+        counts = (F.count(side).alias(side) for side in _SIDES)
+        groups = _among(keys, _differing_keys(signed)).groupBy("row_key").agg(*counts)
         kind = "if(rows_before = 0, 'added', if(rows_after = 0, 'removed', 'changed'))"
         name = F.lit(self._name).alias("table_name")
         return groups.select(name, "row_key", F.expr(kind).alias("change_kind"), *_SIDES)
 
-    def _rows(self) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-        """The rows of each state's own files, and those of any files that both use."""
+    def _own_rows(self) -> list[DataFrame]:
+        """The rows of each state, without those of any files that both use."""
         name, (before, after) = self._name, self._states
         if isinstance(before, Snapshot) and isinstance(after, Snapshot):
             old, new = set(before.files(name)), set(after.files(name))
             if both := old & new:
-                own = before.read(name, old - both), after.read(name, new - both)
-                return *own, after.read(name, both)
-        return *self._scans, None
+                return [before.read(name, old - both), after.read(name, new - both)]
+        return self._scans
 
     def _spelled_types(self, column: str) -> list[str | None]:
         kinds = self._old.get(column), self._new.get(column)
@@ -161,12 +159,20 @@ class _TablePair:
         return F.when(F.length(content) < _DIGEST_BYTES, content).otherwise(digest)
 
 
-def _with_unchanged(groups: DataFrame, keys: DataFrame) -> DataFrame:
-    """``groups``, and a row that counts on both sides for each of ``keys`` that is among them."""
+def _differing_keys(signed: DataFrame) -> DataFrame:
+    """Each ``row_key``, null included, with a row whose copies do not cancel by their ``sign``."""
+    content, tasks = signed.columns[:-1], ceil(signed.count() / _ROWS_PER_TASK)
+    if tasks > int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        signed = signed.repartition(tasks, *content)
+    balances = signed.groupBy(*content).agg(F.sum("sign").alias("balance"))
+    return balances.where("balance != 0").select("row_key").distinct()
+
+
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``row_key`` is one of ``keys``; here null equals null."""
     ends = {"smallest": F.min("row_key"), "largest": F.max("row_key")}
-    groups, measured = pin_and_measure(groups, nulls=F.count_if(F.isnull("row_key")), **ends)
-    near = within(keys, "row_key", span_of(*map(measured.get, ends)))
-    matching = keep_matching(near, groups.select("row_key"))
-    if measured["nulls"]:
-        matching = matching.union(keys.where("row_key IS NULL"))
-    return union_all([groups, matching.withColumns(dict.fromkeys(_SIDES, F.lit(1)))])
+    keys, measured = pin_and_measure(keys, size=F.count("*"), filled=F.count("row_key"), **ends)
+    near = within(rows, "row_key", span_of(*map(measured.get, ends)))
+    matching = keep_matching(near, SharedPins().for_joins(keys, measured["size"]))
+    has_null = measured["filled"] < measured["size"]
+    return matching.union(rows.where("row_key IS NULL")) if has_null else matching

@@ -153,3 +153,18 @@ def test_late_rows_of_a_large_purge_are_swept_by_a_small_driver(small_driver, da
     store.append("doc_code_map", frame(small_driver, "doc_code_map", [(2, -1), (3, -1)]))
     links = sweep_late_rows(store)["doc_code_map"]
     assert bag(links.where("icd_code_id < 0"), "cpt_code_id") == {3: 1}
+
+
+def test_a_comparison_has_more_tasks_for_more_rows(spark, monkeypatch):
+    measure, plans = comparison.pin_and_measure, []
+
+    def noting_plan(rows, **measures):
+        plans.append(plan_of(rows))
+        return measure(rows, **measures)
+
+    monkeypatch.setattr(comparison, "pin_and_measure", noting_plan)
+    before = spark.range(2_500_000).withColumn("n", F.lit(0))
+    after = before.withColumn("n", F.expr("int(id = 7)"))
+    found = compare_databases(spark, {"t": before}, {"t": after}).differences
+    assert bag(found) == {("t", 7, "changed", 1, 1): 1}
+    assert any(", 10), REPARTITION_BY_NUM" in plan for plan in plans)
