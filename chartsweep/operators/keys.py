@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chartsweep.operators.joins import drop_matching, key_set
 from chartsweep.operators.ordering import rank_rows, top_rows
+from chartsweep.operators.packed_keys import is_packed
 from chartsweep.sources.scratch import write_and_read
 
 
@@ -31,8 +32,9 @@ def count_keys(keys: DataFrame) -> DataFrame:
 
 
 def drain_keys(pending: DataFrame, done: DataFrame) -> DataFrame:
-    """The work list without the keys in ``done``, which may hold nulls and repeats."""
-    return drop_matching(pending, key_set(done, *done.columns), even=True)
+    """The work list without the keys in ``done``, packed or with any nulls and repeats."""
+    finished = done if is_packed(done) else key_set(done, *done.columns)
+    return drop_matching(pending, finished, even=True)
 
 
 def next_batch(keys: DataFrame, size: int) -> DataFrame:

@@ -207,7 +207,8 @@ class Attempt:
         name, before = pending_name(self._cascade), self._before
         if self._size == self._state.pending:
             return Edit(name, before.schema(name), removed=before.parts(name))
-        return self._store.stage(name, drain_keys(before[name], self._keys()), before.parts(name))
+        pending = drain_keys(before[name], self._keys_to_join())
+        return self._store.stage(name, pending, before.parts(name))
 
     def _doomed(self, name: str, judged: Tables) -> list[DataFrame]:
         audit_keys = self._keys_to_join("with_audit") if self._state.any_audit else None

@@ -168,3 +168,7 @@ def test_a_comparison_has_more_tasks_for_more_rows(spark, monkeypatch):
     found = compare_databases(spark, {"t": before}, {"t": after}).differences
     assert bag(found) == {("t", 7, "changed", 1, 1): 1}
     assert any(", 10), REPARTITION_BY_NUM" in plan for plan in plans)
+
+
+def test_a_long_work_list_is_resumed_by_a_small_driver(small_driver, database):
+    assert_right(small_driver, database, "purge_resume")
