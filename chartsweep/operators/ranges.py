@@ -18,7 +18,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartsweep.operators.joins import detached, look_up, span_of, union_all, within
+from chartsweep.operators.joins import detached, look_up, shuffled, span_of, union_all, within
 from chartsweep.operators.ordering import rank_rows, running_totals
 from chartsweep.sources.scratch import pin
 
@@ -189,6 +189,9 @@ def _in_blocks(points: DataFrame, key: str, blocks: DataFrame, by: Sequence[str]
     def probe(some_blocks: DataFrame, shifts: Sequence[int]) -> DataFrame:
         block = F.expr(f"shiftright(bigint({key}), _shift)")
         probes = near.withColumn("_shift", _each_of(shifts)).withColumn("_block", block)
+        # Blocks compress so well that Spark would take millions of them for a small table.
+        if sum(counts.get(shift, 0) for shift in shifts) > _FEW_BLOCKS:
+            some_blocks = shuffled(some_blocks)
         # Spark sizes the probes as if they had not multiplied. In an outer join, which the
         # null-safe filter keeps it, they can never be the side that is broadcast.
         found = look_up(probes, some_blocks.withColumn("_found", F.col("_shift")), *by, *_BLOCK)

@@ -172,3 +172,11 @@ def test_a_comparison_has_more_tasks_for_more_rows(spark, monkeypatch):
 
 def test_a_long_work_list_is_resumed_by_a_small_driver(small_driver, database):
     assert_right(small_driver, database, "purge_resume")
+
+
+def test_the_blocks_of_very_many_ranges_are_not_broadcast(spark):
+    spans = spark.range(40_000).selectExpr("id * 16 AS lo", "lo + 14 AS hi", "id")
+    points = spark.range(160).toDF("point")
+    covered = ranges.cover(points, "point", spans, [F.min("id").alias("id")])
+    assert "Broadcast" not in plan_of(covered)
+    assert bag(covered, "id") == dict.fromkeys(range(10), 15)
