@@ -38,7 +38,7 @@ SMALL_DRIVER = {
 }
 
 ROW_OF = {
-    "doc_master": lambda n: (n, 1, "imaging-2019" * (n % 2), None, date(2020 - n % 4, 6, 1)),
+    "doc_master": lambda n: (n, 1, "imaging-2019" * (n % 8 < 4), None, date(2020 - n % 4, 6, 1)),
     "doc_icd": lambda n: (n, n, None, None, n),
     "doc_cpt": lambda n: (n, n),
     "doc_code_map": lambda n: (n, n),
