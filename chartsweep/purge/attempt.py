@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import logging
+from collections import ChainMap, Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
@@ -20,6 +21,7 @@ from chartsweep.operators.batches import assign_batches, batch_bounds, batch_pro
 from chartsweep.operators.joins import keep_matching_any
 from chartsweep.operators.keys import drain_keys, next_batch
 from chartsweep.operators.ordering import rank_rows
+from chartsweep.plans.rules import Rule
 from chartsweep.purge.failures import failed_batch, log_failure
 from chartsweep.purge.id_folders import Reach
 from chartsweep.purge.marks import stage_marks, stage_stamps
@@ -27,14 +29,19 @@ from chartsweep.purge.options import ARCHIVE, MODES
 from chartsweep.purge.state import PurgeState, pending_name, progress_name, saved_name
 from chartsweep.session import run_all
 from chartsweep.sources.clustering import file_for_file
-from chartsweep.sources.rewrites import files_holding, read_apart, stage_delete
+from chartsweep.sources.rewrites import files_holding, files_holding_each, read_apart, stage_delete
 from chartsweep.sources.scratch import SharedPins
 from chartsweep.sources.store import Edit, PublishConflict, Snapshot, TableStore
 from chartsweep.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 # How often shared owners are judged afresh when other jobs keep adding members.
 _JUDGEMENTS = 10
 
+# From so many tables that hold the purged key alike, they are searched in one scan.
+_SHARED_SEARCH = 4
+
 # The key sets of the rows that a table loses, and how many of those rows each of its files holds.
 _Finding = tuple[list[DataFrame], dict[str, int]]
 
@@ -58,6 +65,7 @@ class Attempt:
         self._state = PurgeState.of(before)
         self._cascade = self._state.cascade
         self._pins = SharedPins()
+        self._joinable: dict[str, DataFrame] = {}
         self._unpublished: dict[str, list[Edit]] = {}
         self._failures: list[tuple[Exception, str]] = []
 
@@ -123,7 +131,9 @@ class Attempt:
         return self._work.where(condition).select(self._cascade.key)
 
     def _keys_to_join(self, condition: str = "true") -> DataFrame:
-        return self._pins.for_joins(self._keys(condition), self._size)
+        if condition not in self._joinable:
+            self._joinable[condition] = self._pins.for_joins(self._keys(condition), self._size)
+        return self._joinable[condition]
 
     def _state_after(self, edits: Sequence[Edit], **changes: int | None) -> PurgeState:
         removed = Counter(self._state.removed)
@@ -139,14 +149,14 @@ class Attempt:
             self._failures.append((error, table))
             raise
 
-    def _mark_while_searching(self) -> tuple[Snapshot, dict[str, _Finding]]:
+    def _mark_while_searching(self) -> tuple[Snapshot, Mapping[str, _Finding]]:
         """Publish the marks. What is found meanwhile holds unless another job has published too."""
-        before, dependents = self._before, self._cascade.tables[:-1]
+        before = self._before
         if self._cascade.status is None:
             return before, {}
-        searches = (partial(self._search, name, before, before) for name in dependents)
+        searches = (partial(self._search_group, names, before) for names in self._groups(before))
         base, *found = run_all(self._store.spark, [self._publish_marks, *searches])
-        return base, dict(zip(dependents, found)) if base.version == before.version + 1 else {}
+        return base, ChainMap(*found) if base.version == before.version + 1 else {}
 
     def _publish_marks(self) -> Snapshot:
         base, cascade = self._before, self._cascade
@@ -215,10 +225,37 @@ class Attempt:
         keys, pin = self._keys_to_join(), self._pins.pin_for_joins
         return self._cascade.doomed(name, judged, keys, audit_keys, span=self._state.span, pin=pin)
 
+    def _rules_of(self, name: str) -> list[Rule]:
+        rules = self._cascade.rules_of(name)
+        return [rule for rule in rules if self._state.any_audit or not rule.audit]
+
+    def _groups(self, base: Snapshot) -> Iterator[list[str]]:
+        """The dependent tables, those together that lose their rows by one and the same column."""
+        alike = defaultdict(list)
+        for name in self._cascade.tables[:-1]:
+            match self._rules_of(name):
+                case [rule] if rule.is_direct:
+                    key = next(f for f in base.schema(name) if f.name.lower() == rule.key.lower())
+                    alike[key.simpleString(), rule.key, rule.audit].append(name)
+                case _:
+                    yield [name]
+        for names in alike.values():
+            yield from [names] if len(names) >= _SHARED_SEARCH else ([name] for name in names)
+
+    def _search_group(self, names: Sequence[str], base: Snapshot) -> dict[str, _Finding]:
+        if len(names) > 1:
+            try:
+                doomed, reach = self._doomed(names[0], base), self._reach
+                scans = {name: reach.tables_for(self._rules_of(name), base)[name] for name in names}
+                touched = files_holding_each(scans, *doomed, self._state.span)
+                return {name: (doomed, touched[name]) for name in names}
+            except Exception as error:
+                log.warning("Searching table by table, to tell which one is at fault: %s", error)
+        return {name: self._search(name, base, base) for name in names}
+
     def _search(self, name: str, judged: Snapshot, target: Snapshot) -> _Finding:
         """A key set that is no pin is the work list itself, so all their bounds are known."""
-        rules = self._cascade.rules_of(name)
-        rules = [rule for rule in rules if self._state.any_audit or not rule.audit]
+        rules = self._rules_of(name)
         with self._working_on(name):
             tables = self._reach.tables_for(rules, judged)
             doomed = self._doomed(name, tables)

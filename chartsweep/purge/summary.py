@@ -3,21 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from chartsweep.operators.joins import union_all
+from chartsweep.sources.scratch import pin
 from chartsweep.sources.tables import Tables
 
+# Each task of a job reports to the driver on all scans of that job, not only on its own.
+_TABLES_PER_JOB = 10
+
 
 def table_totals(tables: Tables, names: Collection[str], **others: Tables) -> DataFrame:
     """Per ``table_name``, its ``row_count`` and ``id_sum``, the sum of its first column.
 
     A count alone would not show that the wrong rows went. Each of ``others`` adds a column with
-    the row count of its table of that name, 0 if it has none.
+    the row count of its table of that name, 0 if it has none. Many tables are totalled right away,
+    a few at a time.
     """
+    if len(names) > _TABLES_PER_JOB:
+        groups = batched(names, _TABLES_PER_JOB)
+        return union_all(pin(table_totals(tables, group, **others)) for group in groups)
     counted = {"row_count": tables, **others}
     parts = [
         _labelled(source[name], number, place)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from itertools import count
 from threading import Lock
 from typing import TypeVar
 from weakref import WeakKeyDictionary
@@ -27,6 +29,8 @@ SETTINGS = {
 
 CONCURRENT_ACTIONS = 8
 
+_ACTIONS_PER_RELEASE = 12
+
 # Per session its twin, and the settings that the twin was last given.
 _twins: WeakKeyDictionary[SparkSession, tuple[SparkSession, dict[str, str]]] = WeakKeyDictionary()
 _twins_lock = Lock()
@@ -72,15 +76,34 @@ def one_file_per_task(spark: SparkSession) -> SparkSession:
     return twin
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Have Spark drop the broadcasts, plans and shuffle files of the actions that have ended.
+
+    It keeps them until the driver's JVM has collected their handles, and a busy JVM grows its heap
+    rather than do that. Spark asks for such a collection itself, but only every half hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def run_all(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run ``actions`` side by side; when all have ended, return their results or raise an error.
 
     A cascade writes many tables of very different sizes. Submitted one after another, the
-    small ones would leave the cluster idle.
+    small ones would leave the cluster idle. What a long list of actions leaves on the driver is
+    released along the way.
     """
+    ended = count(1)
+
+    def run(action: Callable[[], Result]) -> Result:
+        result = action()
+        if next(ended) % _ACTIONS_PER_RELEASE == 0:
+            release_finished(spark)
+        return result
+
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         outcomes = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(run), action)
             for action in actions
         ]
     return [outcome.result() for outcome in outcomes]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
-from itertools import zip_longest
+from itertools import chain, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,20 @@ def files_holding(
     return {files.from_uri(path): rows for path, rows in counted.items()}
 
 
+def files_holding_each(
+    scans: Mapping[str, DataFrame], keys: DataFrame, span: Span
+) -> dict[str, dict[str, int]]:
+    """``files_holding`` per table, for measured keys and tables that store their column alike.
+
+    All files are searched in one scan, so the driver plans one job and sends out the keys once.
+    """
+    paths = {name: files.input_files(scan) for name, scan in scans.items()}
+    schema = next(iter(scans.values())).select(*keys.columns).schema
+    together = read_parts(keys.sparkSession, schema, set(chain.from_iterable(paths.values())))
+    found = files_holding(together, [keys], [span])
+    return {name: {path: found[path] for path in paths[name] if path in found} for name in scans}
+
+
 def count_matches(
     scan: DataFrame, location: Column, key_sets: Sequence[DataFrame], spans: Sequence[Span] = ()
 ) -> dict[str, int]:
