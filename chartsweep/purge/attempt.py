@@ -18,7 +18,7 @@ from chartsweep.functions import messages
 from chartsweep.functions.messages import format_message
 from chartsweep.functions.times import format_datetime, moment
 from chartsweep.operators.batches import assign_batches, batch_bounds, batch_progress
-from chartsweep.operators.joins import keep_matching_any
+from chartsweep.operators.joins import are_many, keep_matching_any
 from chartsweep.operators.keys import drain_keys, next_batch
 from chartsweep.operators.ordering import rank_rows
 from chartsweep.plans.rules import Rule
@@ -27,7 +27,7 @@ from chartsweep.purge.id_folders import Reach
 from chartsweep.purge.marks import stage_marks, stage_stamps
 from chartsweep.purge.options import ARCHIVE, MODES
 from chartsweep.purge.state import PurgeState, pending_name, progress_name, saved_name
-from chartsweep.session import run_all
+from chartsweep.session import release_finished, run_all
 from chartsweep.sources.clustering import file_for_file
 from chartsweep.sources.rewrites import files_holding, files_holding_each, read_apart, stage_delete
 from chartsweep.sources.scratch import SharedPins
@@ -76,8 +76,11 @@ class Attempt:
             later = map(self._store.snapshot, count(base.version + 1))
             purged = next(version for version in later if PurgeState.of(version).deleted)
         else:
+            self._make_room()
             base, found = self._mark_while_searching()
+            self._make_room()
             purged = self._publish_survivors(base, self._stage_survivors(base, found))
+            self._make_room()
             self._state, self._unpublished = PurgeState.of(purged), {}
         edits = [*self._stage_catch_up(base, purged), self._stage_shorter_list()]
         pending = self._state.pending - self._size
@@ -135,6 +138,11 @@ class Attempt:
             self._joinable[condition] = self._pins.for_joins(self._keys(condition), self._size)
         return self._joinable[condition]
 
+    def _make_room(self) -> None:
+        """With many keys, each step leaves large broadcasts behind, and so does a failed try."""
+        if are_many(self._work, self._size):
+            release_finished(self._store.spark)
+
     def _state_after(self, edits: Sequence[Edit], **changes: int | None) -> PurgeState:
         removed = Counter(self._state.removed)
         for edit in edits:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from importlib import import_module
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from chartsweep import DOCUMENTS, Cascade, Guarded, Link, Purge, TableStore, com
 from chartsweep.integrity import comparison
 from chartsweep.operators import joins, ranges
 from chartsweep.operators.packed_keys import is_packed, pack
+from chartsweep.purge import attempt
 from chartsweep.purge.catalog import purge_database
 from chartsweep.purge.late_rows import sweep_late_rows
 from chartsweep.queries.catalog import QUERIES
@@ -142,6 +144,18 @@ def test_a_failed_run_and_its_retry_are_journalled_by_a_small_driver(small_drive
     assert_right(small_driver, database, "purge_run_journal")
 
 
+@pytest.mark.parametrize(("keys", "versions"), [(1_000, []), (150_000, [1, 2, 3])])
+def test_the_steps_of_a_large_purge_start_on_a_cleared_driver(
+    spark, database, tmp_path, monkeypatch, keys, versions
+):
+    names, seen = ["doc_master", "doc_cpt"], []
+    store = TableStore.over(spark, f"{tmp_path}/store", database, names)
+    release = Mock(side_effect=lambda _: seen.append(store.snapshot().version))
+    monkeypatch.setattr(attempt, "release_finished", release)
+    summary = Purge(store, DOCUMENTS.restricted_to(names)).purge_range(1, keys).summary()
+    assert (bag(summary, "rows_deleted"), seen) == ({keys: 2}, versions)
+
+
 def test_a_large_purge_is_made_final_by_a_small_driver(small_driver, database):
     assert_right(small_driver, database, "retire_purged_files")
 
