@@ -24,8 +24,8 @@ from chartsweep.operators.ordering import rank_rows
 from chartsweep.plans.rules import Rule
 from chartsweep.purge.failures import failed_batch, log_failure
 from chartsweep.purge.id_folders import Reach
-from chartsweep.purge.marks import stage_marks, stage_stamps
-from chartsweep.purge.options import ARCHIVE, MODES
+from chartsweep.purge.marks import stage_marks, stage_stamps, without_mark
+from chartsweep.purge.options import ARCHIVE, MODES, NORMAL
 from chartsweep.purge.state import PurgeState, pending_name, progress_name, saved_name
 from chartsweep.session import release_finished, run_all
 from chartsweep.sources.clustering import file_for_file
@@ -167,9 +167,13 @@ class Attempt:
         return base, ChainMap(*found) if base.version == before.version + 1 else {}
 
     def _publish_marks(self) -> Snapshot:
+        """Files whose keys have their mark already, as after a failure, are not written again."""
         base, cascade = self._before, self._cascade
         with self._working_on(cascade.root):
-            touched = self._files_with(base, cascade.root, self._keys_to_join())
+            rows = self._reach.rows(base, cascade.root, cascade.key)
+            if not self._state.any_archive:
+                rows = without_mark(rows, cascade.status, NORMAL)
+            touched = files_holding(rows, [self._keys_to_join()], [self._state.span])
             marks = stage_marks(self._store, base, cascade, self._work, touched, self._size)
         return self._store.publish(base, [marks])
 

@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 
 from chartsweep.operators.updates import mark_status, stamp_deleted
 from chartsweep.plans.cascade import ArchiveLog, Cascade
-from chartsweep.purge.options import mark_of
+from chartsweep.purge.options import Mode, mark_of
 from chartsweep.sources.clustering import Change
 from chartsweep.sources.rewrites import files_holding, stage_rewrite
 from chartsweep.sources.scratch import SharedPins
 from chartsweep.sources.store import Edit, Snapshot, TableStore
 
 
+def without_mark(root: DataFrame, status: str, mode: Mode) -> DataFrame:
+    """The rows whose ``status`` the mark of ``mode`` would change."""
+    mark = F.lit(mode.mark).cast(root.select(status).schema[0].dataType)
+    return root.where(~F.col(status).eqNullSafe(mark))
+
+
 def stage_marks(
     store: TableStore,
     base: Snapshot,
@@ -32,6 +38,8 @@ def stage_marks(
 
     if touched is None:
         touched = files_holding(base[cascade.root], [work.select(cascade.key)])
+    if not touched:
+        return stage_rewrite(store, base, cascade.root, [], mark, touched)
     marks = work.groupBy(cascade.key).agg(F.min(mark_of(F.col("mode"))).alias("_mark"))
     pins = SharedPins()
     lists = [pins.for_joins(marks, key_rows, labels=1)]
